@@ -68,7 +68,8 @@ def estimate_frequent(df: DataFrame, name: str, min_share: float, error: float)
     partial = values.groupBy("_group").agg(
         F.call_function("approx_top_k_accumulate", F.col(name), tracked).alias("sketch"), F.count("*").alias("n_total")
     )
-    whole = partial.agg(
+    # With a constant key, no rows make no group. Spark can't combine zero sketches.
+    whole = partial.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("n_total").alias("n_total"),
     )

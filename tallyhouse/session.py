@@ -16,11 +16,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even when the next aggregate then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The streams never drop late rows, so their state grows with the feed and has to live off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Streams and graph passes run the same stages again and again; the default of 100 has them compiled each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression takes longer than building the plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -34,6 +31,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def local_session(cores: int, memory: str = "6g") -> SparkSession:
+    """A session on this machine alone, for development and tests."""
+    settings = {
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    return build_session(f"local[{cores}]", settings)
+
+
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions together, so that one fills the cores that another leaves idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

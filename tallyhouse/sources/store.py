@@ -107,6 +107,8 @@ class Transaction(Snapshot):
 
     def delete(self, name: str, keys: DataFrame) -> None:
         """Remove the rows that equal a row of ``keys`` in its columns, rewriting only the parts that hold any."""
+        if not self.paths(name):
+            return
         part_of_row = F.element_at(F.split("_metadata.file_path", "/"), -2)
         hits = self.read(name).select(*keys.columns, part_of_row.alias("_part")).join(keys, keys.columns, "left_semi")
         touched = hits.agg(F.collect_set("_part")).first()[0]

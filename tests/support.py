@@ -1,4 +1,4 @@
-"""Helpers for comparing results."""
+"""Helpers for building small inputs and comparing results."""
 
 from __future__ import annotations
 
@@ -9,9 +9,11 @@ from collections.abc import Iterable
 from functools import cache
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from tallyhouse.sources.schemas import TABLE_SCHEMAS
+from tallyhouse.sources.schemas import TABLE_SCHEMAS, as_struct
 
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -31,6 +33,24 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def arrow_table(schema: str, records: Iterable[tuple | dict]) -> pa.Table:
+    """Rows under a DDL schema or the name of an input table. A dict may leave out the columns that are null."""
+    struct = as_struct(TABLE_SCHEMAS.get(schema, schema))
+    named = [record if isinstance(record, dict) else dict(zip(struct.names, record)) for record in records]
+    return pa.Table.from_pylist(named, to_arrow_schema(struct))
+
+
+def frame(schema: str, records: Iterable[tuple | dict] = ()) -> DataFrame:
+    """``arrow_table`` as a DataFrame."""
+    return SparkSession.active().createDataFrame(arrow_table(schema, records), TABLE_SCHEMAS.get(schema, schema))
+
+
+def values_of(expression: Column, kind: str, inputs: Iterable[object]) -> list:
+    """An expression over the column ``x``, evaluated for each input."""
+    numbered = frame(f"n int, x {kind}", enumerate(inputs)).repartition(1)
+    return [value for _, value in sorted(rows(numbered.select("n", expression)))]
+
+
 def rows(df: DataFrame) -> list[tuple]:
     """A frame's rows in its own order."""
     return [tuple(row) for row in df.collect()]
