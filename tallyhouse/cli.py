@@ -120,7 +120,8 @@ def stream(job: str, landing: str, store: str, data: str | None = None, every: s
         "call-counts": ("indicator_calls", calls.count_calls),
         "enrolments": ("course_enrolments", enrolments.upsert_enrolments),
     }
-    for name, step in {"course-figures": enrolments.update_course_figures, "screening": enrolments.screen_entries}.items():
+    with_static_tables = {"course-figures": enrolments.update_course_figures, "screening": enrolments.screen_entries}
+    for name, step in with_static_tables.items():
         if job == name and not data:
             raise SystemExit(f"The {name} job needs --data, the folder with the static tables")
         jobs[name] = ("course_enrolments", partial(step, open_records(spark, data)))

@@ -1,39 +1,39 @@
 """List cells: text that holds one list of flat records, written as JSON or as a Python literal.
 
-A cell is never run as code. Its whole text is matched against the two notations, a Python literal is respelled as
-JSON, and Spark's JSON reader does the rest. Every repetition in the patterns is possessive, so matching takes linear
-time and constant stack however long a cell is.
+A cell is never run as code. One pass of a regular expression checks its whole text and, for a Python literal, copies
+the wanted fields into JSON; Spark's JSON reader does the rest. Every repeated group is possessive, so matching takes
+linear time and constant stack however long a cell is.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.names import column
 
 _GAP = r"[ \t\r\n]*+"
+_COLON = f"{_GAP}:{_GAP}"
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
-_JSON_TEXT = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
-_PYTHON_ESCAPE = r"\\(?:x\p{XDigit}{2}|u\p{XDigit}{4}|U00(?:0\p{XDigit}|10)\p{XDigit}{4}|[0-7]{1,3}+|[^xuUN\x00])"
-_PYTHON_TEXT = "|".join(rf"{quote}(?:[^{quote}\\\r\n\x00]++|{_PYTHON_ESCAPE})*+{quote}" for quote in "'\"")
-
-# What JSON writes for Python's bare words, and for the comma that Python allows before a closing bracket.
-_BARE_TOKENS = {"None": "null", "True": "true", "False": "false", ",": ""}
-
 
-def _list_pattern(text: str, words: str, trailing_comma: bool) -> str:
-    def enclosed(opener: str, item: str, closer: str) -> str:
-        comma = f",{_GAP}" if trailing_comma else f",{_GAP}(?!{closer})"
-        return f"{opener}{_GAP}(?:{item}{_GAP}(?:{comma}|(?={closer})))*+{closer}"
-
-    record = enclosed(r"\{", f"(?:{text}){_GAP}:{_GAP}(?:{text}|{_NUMBER}|{words})", r"\}")
-    return r"\A" + _GAP + enclosed(r"\[", record, r"\]") + _GAP + r"\z"
+_JSON_TEXT = r'"[^"\\\x00-\x1f]*(?:\\(?:["\\/bfnrt]|u\p{XDigit}{4})[^"\\\x00-\x1f]*)*+"'
+_JSON_FIELD = f"{_JSON_TEXT}{_COLON}(?:{_JSON_TEXT}|{_NUMBER}|null|true|false){_GAP}"
+_JSON_RECORD = rf"\{{{_GAP}(?:{_JSON_FIELD}(?:,{_GAP}{_JSON_FIELD})*+)?\}}{_GAP}"
+_JSON_LIST = rf"\A{_GAP}\[{_GAP}(?:{_JSON_RECORD}(?:,{_GAP}{_JSON_RECORD})*+)?\]{_GAP}\z"
 
+_PYTHON_ESCAPE = r"\\(?:x\p{XDigit}{2}|u\p{XDigit}{4}|U00(?:0\p{XDigit}|10)\p{XDigit}{4}|[0-7]{1,3}+|[^xuUN\x00])"
+_PYTHON_TEXT = "|".join(
+    rf"{quote}[^{quote}\\\r\n\x00]*(?:{_PYTHON_ESCAPE}[^{quote}\\\r\n\x00]*)*+{quote}" for quote in "'\""
+)
+_PYTHON_VALUE = f"{_PYTHON_TEXT}|{_NUMBER}|None|True|False"
 
-_JSON_LIST = _list_pattern(_JSON_TEXT, "null|true|false", trailing_comma=False)
-_PYTHON_LIST = _list_pattern(_PYTHON_TEXT, "None|True|False", trailing_comma=True)
-_UP_TO_BARE_TOKEN = rf"""\G((?:[^'"NTF,]++|{_PYTHON_TEXT}|,(?!{_GAP}[\]}}]))*+)([NTF,])"""
+# Each copied value is marked with NUL, which no readable cell holds. These replacements then respell Python's bare
+# words, fill in absent fields and take the marks off all other values.
+_RESPELLINGS = {"\0None": "null", "\0True": "true", "\0False": "false", "\0 ": "null", "\0": ""}
 
 
 def decode_records(cell: Column | str, fields: str) -> Column:
@@ -42,7 +42,7 @@ def decode_records(cell: Column | str, fields: str) -> Column:
     A null or unreadable cell gives null. A field that a record lacks is null, and fields not asked for are skipped.
     """
     cell = column(cell)
-    json_text = F.when(cell.rlike(_JSON_LIST), cell).when(cell.rlike(_PYTHON_LIST), _python_as_json(cell))
+    json_text = F.when(cell.rlike(_JSON_LIST), cell).otherwise(_python_as_json(cell, StructType.fromDDL(fields).names))
     options = {"allowSingleQuotes": "true", "allowUnquotedControlChars": "true"}
     return F.from_json(json_text, f"array<struct<{fields}>>", options)
 
@@ -62,12 +62,22 @@ def first_field(records: Column | str, field: str) -> Column:
     return F.get(column(records), 0).getField(field)
 
 
-def _python_as_json(cell: Column) -> Column:
-    """One scan that skips quoted text marks the bare tokens with NUL, which no readable cell holds."""
-    text = F.regexp_replace(cell, _UP_TO_BARE_TOKEN, "$1\x00$2")
-    for token, spelling in _BARE_TOKENS.items():
-        text = F.replace(text, F.lit("\x00" + token), F.lit(spelling))
-    pieces = F.regexp_extract_all(text, F.lit(rf"[^\\]++|{_PYTHON_ESCAPE}"), 0)
+def _python_as_json(cell: Column, names: Sequence[str]) -> Column:
+    """The named fields of a Python literal as JSON, or broken JSON if the cell is no such literal.
+
+    Each match is one record and starts where the last one ended. The closing bracket is copied only from the very end
+    of the cell, and at the first flaw the rest is swallowed without it.
+    """
+    wanted = [f"""(?:'{key}'|"{key}"){_COLON}({_PYTHON_VALUE})""" for key in map(re.escape, names)]
+    field = "|".join([*wanted, f"(?:{_PYTHON_TEXT}){_COLON}(?:{_PYTHON_VALUE})"])
+    record = rf"\{{{_GAP}(?:(?:{field}){_GAP}(?:,{_GAP}|(?=\}})))*+\}}{_GAP}"
+    before, after = rf"(?:\A{_GAP}\[{_GAP}|(?!\A))", rf"(?:,?{_GAP}(\]){_GAP}\z|,{_GAP})"
+    copies = ",".join(f'"{name}":\0${group} ' for group, name in enumerate(names, start=1))
+    text = F.regexp_replace(cell, rf"(?s)\G(?:{before}{record}{after}|.+)", f"{{{copies}}}${len(names) + 1},")
+    for marked, spelling in _RESPELLINGS.items():
+        text = F.replace(text, F.lit(marked), F.lit(spelling))
+    text = F.concat(F.lit("["), F.rtrim(text, F.lit(",")))
+    pieces = F.regexp_extract_all(text, F.lit(rf"[^\\]+|{_PYTHON_ESCAPE}"), 0)
     return F.when(cell.contains("\\"), F.array_join(F.transform(pieces, _escape_as_json), "")).otherwise(text)
 
 
@@ -87,4 +97,5 @@ def _escape_as_json(piece: Column) -> Column:
 
 def _code_point_as_json(code: Column) -> Column:
     high, low = F.shiftright(code - 0x10000, 10) + 0xD800, code % 0x400 + 0xDC00
-    return F.when(code > 0xFFFF, F.format_string(r"\u%04x\u%04x", high, low)).otherwise(F.format_string(r"\u%04x", code))
+    surrogate_pair = F.format_string(r"\u%04x\u%04x", high, low)
+    return F.when(code > 0xFFFF, surrogate_pair).otherwise(F.format_string(r"\u%04x", code))

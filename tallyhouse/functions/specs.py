@@ -39,7 +39,7 @@ def parse_sort_spec(spec: str | None, allowed: Sequence[str]) -> list[Column]:
     if not spec:
         return []
     if not re.fullmatch(_sort_pattern(allowed), spec):
-        raise ValueError(f"Expected comma-separated keys out of {', '.join(allowed)}, each with +, - or no sign: {spec!r}")
+        raise ValueError(f"Expected comma-separated, optionally signed keys out of {', '.join(allowed)}: {spec!r}")
     return [
         column(token[1:]).desc_nulls_last() if token[0] == "-" else column(token.removeprefix("+")).asc_nulls_last()
         for token in spec.split(",")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,12 @@ def total(amount: Column | str) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0))
 
 
+def aggregate_rows(df: DataFrame, rows: Iterable[Mapping[str, object]]) -> DataFrame:
+    """Several result rows from one pass over a table. Each row maps column names to aggregates or constants."""
+    records = [F.struct(*[F.lit(value).alias(name) for name, value in row.items()]) for row in rows]
+    return df.agg(F.array(*records).alias("_rows")).select(F.inline("_rows"))
+
+
 def value_counts(df: DataFrame, name: str, weight: str | None = None) -> DataFrame:
     """Each non-null value of a column with its ``count``. A row counts ``weight`` times if that column is named."""
     occurrences = F.sum(weight) if weight else F.count("*")
@@ -34,7 +40,7 @@ def value_shares(df: DataFrame, name: str, weight: str | None = None) -> DataFra
 
 
 def cohort_share(df: DataFrame, keys: Sequence[str], member: str, in_cohort: Column) -> DataFrame:
-    """Per group: ``n_members`` distinct members, ``n_cohort`` of them in the cohort, and the truncated ``cohort_pct``."""
+    """Per group: ``n_members`` distinct members, ``n_cohort`` of them in the cohort, and a truncated ``cohort_pct``."""
     members = df.where(F.col(member).isNotNull()).groupBy(*keys, member).agg(F.bool_or(in_cohort).alias("_in"))
     counts = members.groupBy(*keys).agg(F.count("*").alias("n_members"), F.count_if("_in").alias("n_cohort"))
     return counts.withColumn("cohort_pct", int_percent("n_cohort", "n_members"))

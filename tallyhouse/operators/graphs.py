@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import summary_for_join
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import RollingTable, materialize
 
 
 def chain_ends(links: DataFrame) -> DataFrame:
@@ -81,9 +81,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges never grows. Neighbours are reduced to their minimum by an aggregate, never gathered into a list.
     """
     ordered = edges.select(F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low"))
-    links = materialize(ordered.where(F.col("high") != F.col("low")).distinct())
+    table = RollingTable()
+    links = table.advance(ordered.where(F.col("high") != F.col("low")).distinct())
     while not _are_stars(links):
-        links = materialize(_small_stars(materialize(_large_stars(links))))
+        links = table.advance(_large_stars(links))
+        links = table.advance(_small_stars(links))
     return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
@@ -95,7 +97,8 @@ def _double_walks(links: DataFrame) -> DataFrame:
     ``reached_by`` counts the walks so far that pass the node, and ``landed_on`` tells whether any stopped just before
     it. In the result only endless walks have a ``next``, and they land exactly on the nodes of their loops.
     """
-    walks = materialize(
+    table = RollingTable()
+    walks = table.advance(
         links.select(
             "node",
             F.col("parent").alias("next"),
@@ -108,9 +111,9 @@ def _double_walks(links: DataFrame) -> DataFrame:
     )
     before = None
     while True:
-        walks = materialize(_double_once(walks))
-        unfinished = walks.where(F.col("next").isNotNull())
-        n_open, n_landings, n_lowered = unfinished.agg(F.count("*"), F.count_if("landed_on"), F.count_if("lowered")).first()
+        walks = table.advance(_double_once(walks))
+        progress = [F.count("*"), F.count_if("landed_on"), F.count_if("lowered")]
+        n_open, n_landings, n_lowered = walks.where(F.col("next").isNotNull()).agg(*progress).first()
         if n_open == 0 or (before == (n_open, n_landings) and n_lowered == 0):
             return walks
         before = (n_open, n_landings)

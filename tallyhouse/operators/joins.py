@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import column
+from tallyhouse.sources.scratch import materialize
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -26,6 +27,15 @@ def summary_for_join(df: DataFrame, keys: Sequence[str], *aggregates: Column) ->
     return grouped.agg(F.count("*").alias("_rows"), *aggregates).drop("_hash", "_rows")
 
 
+def join_for_grouping(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A join on keys that may be hot, whose result will be grouped by those keys and more.
+
+    Spark would do such an aggregate inside the join's partitions, and to keep them intact it would leave a hot key in
+    one task. Replacing each key by an equal expression makes it forget the partitioning, so the key can be split.
+    """
+    return left.join(right, list(keys), how).withColumns({key: F.greatest(key, key) for key in keys})
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on ``keys`` in which null matches null."""
     aliases = {key: f"_key{place}" for place, key in enumerate(keys)}
@@ -74,24 +84,23 @@ def divide(df: DataFrame, required: DataFrame, keys: Sequence[str]) -> DataFrame
 
 
 def partners_in_group(df: DataFrame, group: Sequence[str], member: str, tile: int = 256) -> DataFrame:
-    """For reports about pairs: the rows of a group side by side, as structs ``a`` and ``b`` with the lower member in ``a``.
+    """For reports whose rows are pairs: two rows of a group side by side as ``a`` and ``b``, the lower member first.
 
-    ``df`` has one row per group and member and is read three times, so a costly input should be materialized. A
-    group of more than ``tile`` members is cut into blocks of about that size, and each pair of blocks is a join key
-    of its own. The work for a large group thus spreads over the cluster, and no pair is left out.
+    ``df`` has one row per group and member and is read several times, so a costly input should be materialized. A
+    group of more than ``tile`` members is cut into blocks of about that size, and each two blocks meet under a join
+    key of their own. No task holds a large group, its work spreads over the cluster, and no pair is left out.
     """
-    sizes = summary_for_join(df, group, F.ceil(F.count("*") / tile).cast("int").alias("_blocks"))
-    blocked = (
-        df.join(sizes.where(F.col("_blocks") > 1), list(group), "left")
-        .withColumn("_blocks", F.coalesce("_blocks", F.lit(1)))
-        .select(
-            *group,
-            F.struct(*[name for name in df.columns if name not in group]).alias("_row"),
-            F.pmod(F.xxhash64(member), "_blocks").cast("int").alias("_own"),
-            F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_other"),
-        )
-    )
-    left = blocked.withColumnsRenamed({"_row": "a", "_own": "_block_a", "_other": "_block_b"})
-    right = blocked.withColumnsRenamed({"_row": "b", "_own": "_block_b", "_other": "_block_a"})
-    pairs = left.join(right, [*group, "_block_a", "_block_b"])
-    return pairs.where(F.col("a")[member] < F.col("b")[member]).select(*group, "a", "b")
+    large = materialize(df.groupBy(*group).agg(F.ceil(F.count("*") / tile).alias("_blocks")).where("_blocks > 1"))
+    members = F.collect_list(F.struct(*[name for name in df.columns if name not in group])).alias("_rows")
+    small = join_for_grouping(df, large, group, "left_anti").groupBy(*group).agg(members).where("size(_rows) > 1")
+    block = F.pmod(F.xxhash64(member), "_blocks").alias("_block")
+    blocks = join_for_grouping(df, large, group).groupBy(*group, "_blocks", block).agg(members)
+
+    def tiles(own: str, other: str) -> DataFrame:
+        every_block = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias(f"_block_{other}")
+        return blocks.select(*group, F.col("_rows").alias(own), F.col("_block").alias(f"_block_{own}"), every_block)
+
+    tiled = tiles("a", "b").join(tiles("b", "a"), [*group, "_block_a", "_block_b"]).select(*group, "a", "b")
+    facing = small.select(*group, F.col("_rows").alias("a"), F.col("_rows").alias("b")).unionByName(tiled)
+    pairs = facing.withColumn("a", F.explode("a")).withColumn("b", F.explode("b"))
+    return pairs.where(F.col("a")[member] < F.col("b")[member])

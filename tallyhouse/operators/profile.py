@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegralType, NumericType
 
 from tallyhouse.functions.names import column
 from tallyhouse.functions.numeric import nan_to_null
-from tallyhouse.operators.aggregates import total
+from tallyhouse.operators.aggregates import aggregate_rows, total
 from tallyhouse.operators.joins import union_all
-from tallyhouse.sources.catalog import literal_rows
 
 
 def summarize(df: DataFrame, names: Sequence[str], weight: str | None = None) -> DataFrame:
@@ -22,58 +21,49 @@ def summarize(df: DataFrame, names: Sequence[str], weight: str | None = None) ->
     """
     copies = F.col(weight) if weight else F.lit(1)
 
-    def summary(name: str):
+    def summary(name: str) -> dict[str, Column | str]:
         value = nan_to_null(column(name).cast("double"))
         n_values = total(F.when(value.isNotNull(), copies))
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            total(copies).alias("n_rows"),
-            n_values.alias("n_values"),
-            F.min(value).alias("min_value"),
-            F.max(value).alias("max_value"),
-            nan_to_null(F.try_divide(F.sum(value * copies), n_values)).alias("mean_value"),
-        )
+        return {
+            "column_name": name,
+            "n_rows": total(copies),
+            "n_values": n_values,
+            "min_value": F.min(value),
+            "max_value": F.max(value),
+            "mean_value": nan_to_null(F.try_divide(F.sum(value * copies), n_values)),
+        }
 
-    return df.agg(F.array(*map(summary, names)).alias("columns")).select(F.inline("columns"))
+    return aggregate_rows(df, map(summary, names))
 
 
 def describe_columns(df: DataFrame) -> DataFrame:
     """Each column's position, its kind (integer, float or text), and the numbers of rows and of values."""
     descriptions = [
-        F.struct(
-            F.lit(position).alias("position"),
-            F.lit(field.name).alias("column_name"),
-            F.lit(_kind(field.dataType)).alias("kind"),
-            F.count("*").alias("n_rows"),
-            F.count(column(field.name)).alias("n_values"),
-        )
+        {
+            "position": position,
+            "column_name": field.name,
+            "kind": _kind(field.dataType),
+            "n_rows": F.count("*"),
+            "n_values": F.count(nan_to_null(field.name) if _kind(field.dataType) == "float" else column(field.name)),
+        }
         for position, field in enumerate(df.schema, start=1)
     ]
-    return df.agg(F.array(*descriptions).alias("columns")).select(F.inline("columns"))
+    return aggregate_rows(df, descriptions)
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Exact numbers of rows, nulls and distinct values for every column of some flat tables.
-
-    All cells go through one shared aggregate, so each table is scanned once however many columns it has.
-    """
-    columns = [(table, name) for table, df in tables.items() for name in df.columns]
-    slots = {pair: slot for slot, pair in enumerate(columns)}
-
-    def cells(table: str, df: DataFrame) -> DataFrame:
-        texts = F.array(*[column(name).cast("string") for name in df.columns])
-        places = df.select(F.posexplode(texts).alias("place", "text"))
-        return places.select((F.col("place") + slots[table, df.columns[0]]).alias("slot"), "text")
-
-    values = union_all(cells(table, df) for table, df in tables.items()).groupBy("slot", "text").count()
-    counts = values.groupBy("slot").agg(
-        F.sum("count").alias("n_rows"),
-        total(F.when(F.col("text").isNull(), F.col("count"))).alias("n_null"),
-        F.count("text").alias("n_distinct"),
-    )
-    labels = [(slot, *pair) for pair, slot in slots.items()]
-    every_column = literal_rows(counts.sparkSession, labels, "slot int, table_name string, column_name string")
-    return every_column.join(counts, "slot", "left").drop("slot").fillna(0)
+    """Exact numbers of rows, nulls and distinct values for every column of some tables, in one scan of each."""
+
+    def counts(table: str, name: str) -> dict[str, Column | str]:
+        return {
+            "table_name": table,
+            "column_name": name,
+            "n_rows": F.count("*"),
+            "n_null": F.count_if(column(name).isNull()),
+            "n_distinct": F.count_distinct(column(name)),
+        }
+
+    return union_all(aggregate_rows(df, [counts(table, name) for name in df.columns]) for table, df in tables.items())
 
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:

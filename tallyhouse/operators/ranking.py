@@ -27,7 +27,7 @@ def top_k_with_ties(df: DataFrame, measure: str, k: int, keys: Sequence[str] = (
     """Per group, the rows that fewer than ``k`` others beat, with their ``place``. Ties share a place and leave gaps.
 
     Places are worked out on the counts of each group's ``k`` highest values and joined back. No task has to hold a
-    group, even if most of it ties. Rows without a measure are not ranked.
+    group, even if most of it ties, but ``df`` is read twice. Rows without a measure are not ranked.
     """
     ranked = df.where(F.col(measure).isNotNull())
     counts = ranked.groupBy(*keys, measure).agg(F.count("*").alias("_tied"))
@@ -36,15 +36,18 @@ def top_k_with_ties(df: DataFrame, measure: str, k: int, keys: Sequence[str] = (
         highest = counts.withColumn("_nth", F.row_number().over(best_first)).where(F.col("_nth") <= k)
     else:
         highest = counts.orderBy(F.desc(measure)).limit(k)
-    places = highest.withColumn("place", F.sum("_tied").over(best_first) - F.col("_tied") + 1).where(F.col("place") <= k)
-    return join_null_safe(ranked, places.select(*keys, measure, F.col("place").cast("int")), [*keys, measure])
+    place = (F.sum("_tied").over(best_first) - F.col("_tied") + 1).alias("place")
+    places = highest.select(*keys, measure, place).where(F.col("place") <= k)
+    return join_null_safe(ranked, places.withColumn("place", F.col("place").cast("int")), [*keys, measure])
 
 
 def argmax_rows(df: DataFrame, keys: Sequence[str], measure: str, *others: Column) -> DataFrame:
     """Every row that ties for the highest measure of its group, or of the table if there are no keys.
 
-    ``others`` are further aggregates of the group to put beside its winners.
+    ``others`` are further aggregates of the group to put beside its winners. ``df`` is read twice.
     """
+    if not keys and not others:
+        return df.where(F.col(measure) == df.agg(F.max(measure)).scalar())
     best = df.groupBy(*keys).agg(F.max(measure).alias(measure), *others).where(F.col(measure).isNotNull())
     return join_null_safe(df, best, [*keys, measure])
 

@@ -38,9 +38,8 @@ def estimate_overlaps(df: DataFrame, period: str, member: str) -> DataFrame:
         def overlap(b):
             either = F.theta_sketch_estimate(F.theta_union(a["sketch"], b["sketch"], SKETCH_BITS))
             both = F.theta_sketch_estimate(F.theta_intersection(a["sketch"], b["sketch"]))
-            return F.struct(
-                a[period].alias(f"{period}_a"), b[period].alias(f"{period}_b"), either.alias("n_either"), both.alias("n_both")
-            )
+            periods = [a[period].alias(f"{period}_a"), b[period].alias(f"{period}_b")]
+            return F.struct(*periods, either.alias("n_either"), both.alias("n_both"))
 
         return F.transform(F.slice("periods", place + 2, F.size("periods")), overlap)
 

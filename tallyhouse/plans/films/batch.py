@@ -11,7 +11,7 @@ from tallyhouse.plans.films.preparation import FilmTables, finished_films
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources.csv_files import read_csv
 from tallyhouse.sources.schemas import TABLE_SCHEMAS
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.store import Snapshot, TableStore
 
 
@@ -28,6 +28,7 @@ def join_exports(spark: SparkSession, movies_csv: str, credits_csv: str, output:
     return TableStore(spark, output).publish({"joined": joined}, formats={"joined": "csv"}).read("joined")
 
 
+@scratch_scope()
 def run_film_job(spark: SparkSession, movies_csv: str, credits_csv: str, output: str) -> Snapshot:
     """Publish the joined exports, the finished film table, the ten largest casts and the data of three charts.
 

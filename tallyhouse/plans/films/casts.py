@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.records import decode_field, decode_records
-from tallyhouse.operators.aggregates import total
+from tallyhouse.operators.aggregates import aggregate_rows, total
 from tallyhouse.operators.columns import drop_zero, explode_delimited
 from tallyhouse.operators.joins import summary_for_join
 from tallyhouse.operators.ranking import first_rows
+from tallyhouse.operators.sizing import spread
 from tallyhouse.operators.sketches import estimate_frequent
 from tallyhouse.plans.films.preparation import FilmTables
 
@@ -22,7 +23,8 @@ CREDIT_LIST_CELLS = ("cast_list", "crew_list")
 
 def cast_records(credits: DataFrame) -> DataFrame:
     """One typed row per cast record, with its place in the list. An unreadable cell gives no rows."""
-    records = credits.select("movie_id", F.posexplode(decode_records("cast_list", CAST_FIELDS)).alias("pos", "record"))
+    record = F.posexplode(decode_records("cast_list", CAST_FIELDS)).alias("pos", "record")
+    records = spread(credits).select("movie_id", record)
     return records.select("movie_id", "pos", "record.*").withColumnsRenamed(
         {"character": "character_name", "id": "performer_id", "name": "performer_name"}
     )
@@ -50,7 +52,7 @@ def top_tokens(cleaned: FilmTables, k: int = 10) -> DataFrame:
 
 def frequent_characters(credits: DataFrame, min_share: float = 0.004, error: float = 0.001) -> DataFrame:
     """Estimate the character names that make up at least ``min_share`` of all, without a count for every name."""
-    names = credits.select(F.explode(decode_field("cast_list", "character")).alias("character_name"))
+    names = spread(credits).select(F.explode(decode_field("cast_list", "character")).alias("character_name"))
     return estimate_frequent(names, "character_name", min_share, error)
 
 
@@ -61,16 +63,16 @@ def list_cell_health(tables: FilmTables) -> DataFrame:
 
 
 def _cell_health(df: DataFrame, table: str, names: Sequence[str]) -> DataFrame:
-    sized = df.withColumns({f"n_{name}": F.array_size(decode_records(name, "id bigint")) for name in names})
+    sized = spread(df).withColumns({f"n_{name}": F.array_size(decode_records(name, "id bigint")) for name in names})
     counts = [
-        F.struct(
-            F.lit(f"{table}.{name}").alias("column_path"),
-            (F.count("*") - F.count(name)).alias("n_null"),
-            (F.count(name) - F.count(f"n_{name}")).alias("n_unreadable"),
-            F.count_if(F.col(f"n_{name}") == 0).alias("n_empty"),
-            F.count_if(F.col(f"n_{name}") > 0).alias("n_filled"),
-            total(f"n_{name}").alias("n_records"),
-        )
+        {
+            "column_path": f"{table}.{name}",
+            "n_null": F.count("*") - F.count(name),
+            "n_unreadable": F.count(name) - F.count(f"n_{name}"),
+            "n_empty": F.count_if(F.col(f"n_{name}") == 0),
+            "n_filled": F.count_if(F.col(f"n_{name}") > 0),
+            "n_records": total(f"n_{name}"),
+        }
         for name in names
     ]
-    return sized.agg(F.array(*counts).alias("columns")).select(F.inline("columns"))
+    return aggregate_rows(sized, counts)

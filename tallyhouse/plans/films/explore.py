@@ -9,6 +9,7 @@ from tallyhouse.functions.dates import day_first, parse_date
 from tallyhouse.functions.numeric import nan_to_null
 from tallyhouse.functions.records import decode_field, decode_records, first_field, pluck_sorted
 from tallyhouse.operators import aggregates, columns, ranking
+from tallyhouse.operators.sizing import spread
 from tallyhouse.plans.films.preparation import KEPT_COLUMNS, FilmTables
 from tallyhouse.sources.catalog import read_table
 
@@ -97,7 +98,7 @@ def busiest_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 def crew_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every crew record of the credits as a typed row."""
     records = decode_records("crew_list", "id bigint, name string, dept string, job string")
-    return read_table(spark, data_dir, "credits").select("movie_id", F.inline(records))
+    return spread(read_table(spark, data_dir, "credits")).select("movie_id", F.inline(records))
 
 
 def company_lists(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import DATE_FORMATS, day_first, parse_date
 from tallyhouse.functions.records import decode_records, pluck_sorted
 from tallyhouse.operators.columns import drop_zero, keep_columns, minmax_scale, set_key, with_relative_gain
-from tallyhouse.operators.joins import join_null_safe, natural_join, summary_for_join
+from tallyhouse.operators.joins import join_for_grouping, join_null_safe, natural_join, summary_for_join
 from tallyhouse.operators.numbering import with_total_before
 from tallyhouse.operators.profile import summarize
+from tallyhouse.operators.sizing import spread
 from tallyhouse.sources.catalog import read_table
 
 # The columns that the analysis keeps.
@@ -68,12 +69,12 @@ class FilmTables:
         m + n rows instead of m * n.
         """
         copies = summary_for_join(self.credits, ["movie_id"], F.count("*").alias("n_films"))
-        return _budgeted(self.movies).join(copies, "movie_id")
+        return join_for_grouping(_budgeted(self.movies), copies, ["movie_id"])
 
     def weighted_credits(self) -> DataFrame:
         """Each ``credits`` row that is part of a film, once, with ``n_films``."""
         copies = summary_for_join(_budgeted(self.movies), ["movie_id"], F.count("*").alias("n_films"))
-        return self.credits.join(copies, "movie_id")
+        return join_for_grouping(self.credits, copies, ["movie_id"])
 
     def with_clean_cast(self) -> FilmTables:
         """Replace ``cast_list`` by its character names, sorted and comma-joined; an unreadable cell becomes null.
@@ -81,7 +82,7 @@ class FilmTables:
         Done before the join, this decodes each cell once and shuffles a fraction of its text.
         """
         characters = pluck_sorted(decode_records("cast_list", "character string"), "character")
-        return FilmTables(self.movies, self.credits.withColumn("cast_list", characters))
+        return FilmTables(self.movies, spread(self.credits).withColumn("cast_list", characters))
 
 
 def prepare(tables: FilmTables) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.specs import is_sort_spec, top_spec_count
 from tallyhouse.operators.merge import assign_ids, earliest_rows
+from tallyhouse.operators.sizing import spread
 from tallyhouse.plans.indicators.responses import YEARS, entries_of, with_records
 from tallyhouse.sources.store import Snapshot, TableStore
 
@@ -64,7 +65,7 @@ def with_import_content(calls: DataFrame, years: tuple[int, int] = YEARS, keep_z
         "indicator_value": F.get("records", 0)["indicator"]["value"],
         "entries": entries_of(F.col("records"), years, keep_zero),
     }
-    parsed = with_records(calls, F.when(worth_parsing, F.col("response")))
+    parsed = with_records(spread(calls), F.when(worth_parsing, F.col("response")))
     return parsed.withColumns(content).drop("response", "records")
 
 
@@ -79,6 +80,15 @@ def successful_imports(attempts: DataFrame) -> DataFrame:
     return attempts.where("importable").drop("importable")
 
 
+def entries_by_id(headers: DataFrame, attempts: DataFrame) -> DataFrame:
+    """One row per entry of the calls that created ``headers``, under the collection's ``id``.
+
+    Choosing and numbering collections on their headers alone lets the bulky entries be shuffled just once, here.
+    """
+    contents = successful_imports(attempts).select("call_id", "entries").dropDuplicates(["call_id"])
+    return contents.join(headers.select("call_id", "id"), "call_id").select("id", F.inline("entries"))
+
+
 def first_imports(calls: DataFrame, with_entries: bool = True) -> DataFrame:
     """The collections of a log in which deletes are ignored: per code, its earliest successful import."""
     imports = successful_imports(import_attempts(calls))

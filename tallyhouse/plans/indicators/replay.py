@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import summary_for_join
 from tallyhouse.operators.merge import assign_ids
 from tallyhouse.operators.numbering import with_total_before
-from tallyhouse.plans.indicators.calls import CALL_ORDER, with_import_content, with_refusal
+from tallyhouse.plans.indicators.calls import CALL_ORDER, entries_by_id, with_import_content, with_refusal
 from tallyhouse.plans.indicators.store import CollectionStore
 from tallyhouse.sources.scratch import materialize
 
@@ -27,10 +28,10 @@ def with_spell(calls: DataFrame) -> DataFrame:
     return with_total_before(calls, ["indicator_code", *CALL_ORDER], is_delete, "spell")
 
 
-def lifetimes(timeline: DataFrame) -> DataFrame:
-    """One row per collection ever created: its spell, its creating call and whether it was ``deleted``."""
+def lifetimes(timeline: DataFrame, *details: str) -> DataFrame:
+    """One row per collection ever created: its spell, its creating call with ``details``, and if it was ``deleted``."""
     spells = timeline.groupBy(*_SPELL).agg(
-        F.min(F.when(F.col("importable"), F.struct(*CALL_ORDER))).alias("creator"),
+        F.min(F.when(F.col("importable"), F.struct(*CALL_ORDER, *details))).alias("creator"),
         F.bool_or(F.col("verb") == "delete").alias("deleted"),
     )
     return spells.where(F.col("creator").isNotNull()).select(*_SPELL, "creator.*", "deleted")
@@ -56,10 +57,11 @@ def replay_calls(calls: DataFrame, store: CollectionStore) -> DataFrame:
     The replay starts from nothing, and ``store`` is left holding the collections that are live at the end.
     """
     parsed = materialize(with_import_content(with_refusal(calls)).drop("top_spec", "sort_spec", "given"))
-    timeline = with_spell(parsed.drop("indicator_value", "entries").distinct())
-    contents = parsed.where("importable").select("call_id", "indicator_value", "entries").dropDuplicates(["call_id"])
-    collections = assign_ids(lifetimes(timeline).join(contents, "call_id"), CALL_ORDER)
-    store.restore(collections.where(~F.col("deleted")).drop("spell", "deleted"), highest_id=collections.count())
+    timeline = with_spell(parsed.drop("entries").distinct())
+    collections = assign_ids(lifetimes(timeline, "indicator_value"), CALL_ORDER)
+    entries = materialize(entries_by_id(collections, parsed))
+    live = collections.where(~F.col("deleted")).drop("spell", "deleted")
+    store.restore(live, entries.join(live, "id", "left_semi"), highest_id=collections.count())
 
     creators = collections.select(*_SPELL, "id", F.struct(*CALL_ORDER).alias("creator"))
     live_id = F.when(F.col("creator") <= F.struct(*CALL_ORDER), F.col("id"))
@@ -67,22 +69,21 @@ def replay_calls(calls: DataFrame, store: CollectionStore) -> DataFrame:
     answered = (
         timeline.join(creators, _SPELL, "left")
         .withColumns({"id": live_id, "country": asked_country})
-        .join(_answerable(collections), ["id", "verb", "obs_year", "country"], "left")
+        .join(_answerable(entries), ["id", "verb", "obs_year", "country"], "left")
         .withColumn("status", _status())
     )
     reached = F.col("status").isin(OK, CREATED) & (F.col("verb") != "list")
     return answered.select("call_id", "verb", "status", F.when(reached, F.col("id")).alias("id"))
 
 
-def _answerable(collections: DataFrame) -> DataFrame:
+def _answerable(entries: DataFrame) -> DataFrame:
     """The ``value`` and ``rank`` questions for which each collection has data. A ``rank`` question has no country."""
     questions = F.array(
         F.struct(F.lit("value").alias("verb"), F.col("country")),
         F.struct(F.lit("rank").alias("verb"), F.lit("").alias("country")),
     )
-    entries = collections.select("id", F.inline("entries"))
-    answerable = entries.select("id", F.col("year").alias("obs_year"), F.inline(questions)).distinct()
-    return answerable.withColumn("has_data", F.lit(True))
+    answerable = entries.select("id", F.col("year").alias("obs_year"), F.inline(questions))
+    return summary_for_join(answerable, answerable.columns, F.lit(True).alias("has_data"))
 
 
 def _status() -> Column:

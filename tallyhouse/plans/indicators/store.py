@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,13 +13,15 @@ from tallyhouse.plans.indicators import reads
 from tallyhouse.plans.indicators.calls import (
     CALL_ORDER,
     calls_with_verb,
+    entries_by_id,
     import_attempts,
     is_valid_code,
     successful_imports,
 )
 from tallyhouse.plans.indicators.responses import YEARS
+from tallyhouse.session import run_concurrently
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.store import TableStore, Transaction
+from tallyhouse.sources.store import TableStore
 
 SCHEMAS = {
     "headers": """
@@ -57,10 +61,12 @@ class CollectionStore:
         attempts = materialize(import_attempts(calls, years, keep_zero))
         with self.tables.transaction() as change:
             highest_before = change.properties["highest_id"]
-            new = absent_rows(change.read("headers"), successful_imports(attempts), ["indicator_code"], CALL_ORDER)
+            candidates = successful_imports(attempts).drop("entries")
+            new = absent_rows(change.read("headers"), candidates, ["indicator_code"], CALL_ORDER)
             created = assign_ids(new, CALL_ORDER, after=highest_before)
             if n_created := created.count():
-                _append(change, created.withColumn("run", F.lit(run)))
+                change.append("entries", entries_by_id(created, attempts))
+                change.append("headers", created.withColumn("run", F.lit(run)))
                 change.properties["highest_id"] += n_created
             return _import_statuses(attempts, change.read("headers"), highest_before)
 
@@ -76,8 +82,8 @@ class CollectionStore:
             first_deletes = earliest_rows(deletes, ["indicator_code"], CALL_ORDER)
             removed = materialize(first_deletes.join(stored, "indicator_code").select("call_id", "id"))
             with_entries = removed.join(change.read("entries"), "id", "left")
-            for name in SCHEMAS:
-                change.delete(name, removed.select("id"))
+            ids = removed.select("id")
+            run_concurrently(self.tables.spark, [partial(change.delete, name, ids) for name in SCHEMAS])
         sizes = with_entries.groupBy("call_id", "id").agg(F.count("pos").alias("entries_removed"))
         return deletes.join(sizes, "call_id", "left").select(
             "call_id",
@@ -87,12 +93,12 @@ class CollectionStore:
             F.coalesce("entries_removed", F.lit(0)).alias("entries_removed"),
         )
 
-    def restore(self, collections: DataFrame, highest_id: int) -> None:
-        """Make numbered collections the store's whole content."""
+    def restore(self, headers: DataFrame, entries: DataFrame, highest_id: int) -> None:
+        """Replace the store's whole content."""
         with self.tables.transaction() as change:
-            for name, schema in SCHEMAS.items():
-                change.create(name, schema, replace=True)
-            _append(change, collections)
+            for name, rows in {"entries": entries, "headers": headers}.items():
+                change.create(name, SCHEMAS[name], replace=True)
+                change.append(name, rows)
             change.properties["highest_id"] = highest_id
 
     def list(self, order: str | None = None) -> DataFrame:
@@ -128,11 +134,6 @@ class CollectionStore:
         return labels.join(snapshot.read("entries"), "id")
 
 
-def _append(change: Transaction, collections: DataFrame) -> None:
-    change.append("entries", collections.select("id", F.inline("entries")))
-    change.append("headers", collections.drop("entries"))
-
-
 def _import_statuses(attempts: DataFrame, headers: DataFrame, highest_before: int) -> DataFrame:
     stored = headers.select("indicator_code", "id", "called_at", F.col("call_id").alias("created_by"))
     calls = attempts.select("call_id", "indicator_code", "importable").distinct()

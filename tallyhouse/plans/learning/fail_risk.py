@@ -7,8 +7,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import summary_for_join
-from tallyhouse.plans.university.records import PASS_MARK
+from tallyhouse.plans.university.records import PASS_MARK, with_course
 from tallyhouse.sources.catalog import Catalog, literal_rows
 from tallyhouse.sources.scratch import materialize
 
@@ -24,15 +23,14 @@ def describe_enrolments(records: Catalog, last_known_year: int) -> DataFrame:
     ``subject_edge`` is how far the subject's marks lay above all marks, and ``student_edge`` how far the student's lay
     above those of the same subjects and years. Marks after ``last_known_year`` enter no feature.
     """
-    dated = records.marks.dropna(subset=["mark"]).join(records.course_terms.dropna(subset=["year"]), "course_id")
-    marked = materialize(dated.select("student_id", "course_id", "subject_id", "year", "mark"))
-    known = marked.withColumn("known", F.when(F.col("year") <= last_known_year, F.col("mark")))
-    centred = known.withColumn("above_all", F.col("known") - (known.agg(F.avg("known")).first()[0] or 0.0))
-    peer_level = (F.sum("above_all") / (F.count("above_all") + _SUBJECT_PRIOR)).alias("peer_level")
-    with_peers = centred.join(summary_for_join(centred, ["subject_id", "year"], peer_level), ["subject_id", "year"])
-    students = _mean_of_earlier_years(with_peers, "student", F.col("above_all") - F.col("peer_level"), _STUDENT_PRIOR)
-    subjects = _mean_of_earlier_years(centred, "subject", F.col("above_all"), _SUBJECT_PRIOR)
-    described = marked.join(subjects, ["subject_id", "year"]).join(students, ["student_id", "year"])
+    dated = records.course_terms.dropna(subset=["year"])
+    marked = materialize(with_course(records.marks.dropna(subset=["mark"]), dated, "subject_id", "year"))
+    known = F.when(F.col("year") <= last_known_year, F.col("mark"))
+    above_all = known - (marked.agg(F.avg(known)).first()[0] or 0.0)
+    subjects = materialize(_yearly_means(marked, "subject", above_all, _SUBJECT_PRIOR))
+    with_subject = marked.join(subjects, ["subject_id", "year"])
+    students = _yearly_means(with_subject, "student", above_all - F.col("subject_level"), _STUDENT_PRIOR)
+    described = with_subject.join(materialize(students.drop("student_level")), ["student_id", "year"])
     return described.select("student_id", "course_id", "year", (F.col("mark") < PASS_MARK).alias("failed"), *FEATURES)
 
 
@@ -44,7 +42,8 @@ def train_model(examples: DataFrame, model_path: str) -> None:
     """
     cells = examples.groupBy("failed", *[F.round(name).alias(name) for name in FEATURES]).count()
     neutral = literal_rows(cells.sparkSession, [(failed, 0, 0, 1) for failed in (False, True)], cells.schema)
-    weighted = cells.unionByName(neutral).select(F.col("failed").cast("double").alias("label"), _vector(), "count")
+    label = F.col("failed").cast("double").alias("label")
+    weighted = materialize(cells.unionByName(neutral)).select(label, _vector(), "count")
     LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-4).fit(weighted).save(model_path)
 
 
@@ -62,13 +61,14 @@ def predict_failures(records: Catalog, model_path: str, last_known_year: int = 2
     return score_enrolments(described.where(F.col("year") > last_known_year), model_path)
 
 
-def _mean_of_earlier_years(marks: DataFrame, entity: str, value: Column, prior: int) -> DataFrame:
-    """Per entity and year, the shrunken mean of a value over the years before. The window holds a row per year."""
+def _yearly_means(marks: DataFrame, entity: str, value: Column, prior: int) -> DataFrame:
+    """Per entity and year, the shrunken mean of a value in that year (its level) and in the years before (its edge)."""
     key = f"{entity}_id"
     yearly = marks.groupBy(key, "year").agg(F.sum(value).alias("sum"), F.count(value).alias("n"))
     earlier = Window.partitionBy(key).orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
-    mean = F.sum("sum").over(earlier) / (F.sum("n").over(earlier) + prior)
-    return yearly.select(key, "year", F.coalesce(mean, F.lit(0.0)).alias(f"{entity}_edge"))
+    level = F.col("sum") / (F.col("n") + prior)
+    edge = F.coalesce(F.sum("sum").over(earlier) / (F.sum("n").over(earlier) + prior), F.lit(0.0))
+    return yearly.select(key, "year", level.alias(f"{entity}_level"), edge.alias(f"{entity}_edge"))
 
 
 def _vector() -> Column:

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import join_null_safe, summary_for_join
+from tallyhouse.operators.joins import join_for_grouping, join_null_safe, summary_for_join
 from tallyhouse.operators.numbering import with_row_number
+from tallyhouse.plans.university.records import with_course
 from tallyhouse.sources.catalog import Catalog
 from tallyhouse.sources.scratch import materialize
 
@@ -29,18 +30,20 @@ def suggest_subjects(records: Catalog, current: tuple[int, str], upcoming: tuple
     """
     year, term = current
     courses = records.course_terms
-    past = records.course_enrolments.join(courses.where(F.col("year") <= year), "course_id")
-    history = materialize(past.select("student_id", "subject_id", "semester_id", "year", "term").distinct())
+    past = courses.where(F.col("year") <= year)
+    history = with_course(records.course_enrolments, past, "subject_id", "semester_id", "year", "term")
     offered = courses.where((F.col("year") == upcoming[0]) & (F.col("term") == upcoming[1]))
-    candidates = offered.select("subject_id").distinct()
-    taken = (
-        history.join(candidates, "subject_id", "left_semi")
+    candidates = materialize(offered.select("subject_id").distinct())
+    taken = materialize(
+        join_for_grouping(history, candidates, ["subject_id"], "left_semi")
         .groupBy("student_id", "subject_id")
         .agg(F.pow(F.lit(_YEARLY_DECAY), year - F.max("year")).alias("weight"))
     )
     anchor = F.min_by("subject_id", F.xxhash64("student_id", "semester_id", "subject_id")).alias("anchor")
-    anchors = history.groupBy("student_id", "semester_id").agg(anchor).drop("semester_id")
-    students = history.where((F.col("year") == year) & (F.col("term") == term)).select("student_id").distinct()
+    is_current = F.bool_or((F.col("year") == year) & (F.col("term") == term)).alias("is_current")
+    semesters = materialize(history.groupBy("student_id", "semester_id").agg(anchor, is_current))
+    anchors = semesters.select("student_id", "anchor")
+    students = semesters.where("is_current").select("student_id").distinct()
     advisers = anchors.join(students, "student_id", "left_semi").unionByName(students, allowMissingColumns=True)
 
     votes = _nominations(advisers, _rankings(anchors, taken, candidates), taken, k)
@@ -64,11 +67,13 @@ def _nominations(advisers: DataFrame, rankings: DataFrame, taken: DataFrame, k:
     n_taken = summary_for_join(taken, ["student_id"], F.count("*").alias("n_taken"))
     deepest = F.least(F.col("first") + F.coalesce("n_taken", F.lit(0)) + (k - 1), F.col("last"))
     say = F.when(F.col("anchor").isNull(), _POPULARITY_SAY).otherwise(1.0)
+    # Decimals add up to the same score in any order, so that equal scores stay equal.
+    vote = (say * F.try_divide("weight", "whole")).cast("decimal(18,15)")
     return (
         join_null_safe(advisers, summary_for_join(rankings, ["anchor"], *extent), ["anchor"])
         .join(n_taken, "student_id", "left")
         .withColumn("slot", F.explode(F.sequence("first", deepest)))
         .join(rankings.drop("anchor"), "slot")
         .join(taken, ["student_id", "subject_id"], "left_anti")
-        .select("student_id", "subject_id", (say * F.try_divide("weight", "whole")).cast("decimal(18,15)").alias("vote"))
+        .select("student_id", "subject_id", vote.alias("vote"))
     )

@@ -10,6 +10,7 @@ from tallyhouse.operators import audit
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.university import constraints
 from tallyhouse.sources.catalog import Catalog
+from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.store import Snapshot, TableStore
 
 
@@ -50,6 +51,7 @@ def check_foreign_keys(records: Catalog, output: str) -> DataFrame:
     return _publish_violations(audit.audit_foreign_keys(records, constraints.FOREIGN_KEYS), output, "missing_keys")
 
 
+@scratch_scope()
 def run_audits(records: Catalog, output: str) -> Snapshot:
     """Run every audit and publish all summaries and findings in one commit."""
     keys = audit.audit_keys(records, constraints.KEYS)

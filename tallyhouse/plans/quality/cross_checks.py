@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import union_all
-from tallyhouse.operators.reconcile import count_differences, reconcile, reconcile_value, register_verdict_function
+from tallyhouse.operators.reconcile import count_differences, reconcile_many, reconcile_value, register_verdict_function
 from tallyhouse.plans.university.records import ENROLMENT_KEY, MARK_RANGE, PASS_MARK, RATING_RANGE, VERSION_ORDER
 from tallyhouse.sources.catalog import Catalog
 from tallyhouse.sources.scratch import materialize
@@ -20,14 +20,19 @@ def compare_versions(feed: DataFrame) -> DataFrame:
     """
     ends = materialize(_first_and_last(feed, "mark", "grade"))
     history = feed.select(*ENROLMENT_KEY, "mark", "grade")
-    first, last = ends.select(*ENROLMENT_KEY, "first.*"), ends.select(*ENROLMENT_KEY, "last.*")
+    tables = {
+        "history": history,
+        "distinct": history.distinct().toDF("student", "course", "score", "result"),
+        "first": ends.select(*ENROLMENT_KEY, "first.*"),
+        "last": ends.select(*ENROLMENT_KEY, "last.*"),
+    }
     comparisons = {
-        "same": (history, history.distinct().toDF("student", "course", "score", "result")),
-        "superset": (history, last),
-        "subset": (last, history),
-        "changed": (last, first),
+        "same": ("history", "distinct"),
+        "superset": ("history", "last"),
+        "subset": ("last", "history"),
+        "changed": ("last", "first"),
     }
-    return union_all(_named(name, reconcile(*sides)) for name, sides in comparisons.items())
+    return reconcile_many(tables, comparisons)
 
 
 def spot_checks(feed: DataFrame) -> DataFrame:

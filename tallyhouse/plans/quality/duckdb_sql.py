@@ -6,7 +6,8 @@ from collections.abc import Iterable
 def with_verdict(counts: str, name: str) -> str:
     """Add a verdict column to a query that has ``n_excess`` and ``n_missing``."""
     return f"""SELECT *, CASE
-        WHEN n_excess > 0 AND n_missing > 0 THEN 'incorrect result tuples' WHEN n_excess > 0 THEN 'too many result tuples'
+        WHEN n_excess > 0 AND n_missing > 0 THEN 'incorrect result tuples'
+        WHEN n_excess > 0 THEN 'too many result tuples'
         WHEN n_missing > 0 THEN 'missing result tuples' ELSE 'correct' END AS {name} FROM ({counts})"""
 
 
@@ -40,7 +41,8 @@ MISSING_VALUES = _over_lists(
 )
 
 RULE_BREACHES = _over_lists(
-    f"""SELECT '{path}' AS column_path, count({path}) AS n_checked, count(*) FILTER (NOT ({path} {rule})) AS n_violations
+    f"""SELECT '{path}' AS column_path, count({path}) AS n_checked,
+               count(*) FILTER (NOT ({path} {rule})) AS n_violations
         FROM {_table(path)}"""
     for path, rule in {
         "course_enrolments.mark": "BETWEEN 0 AND 100",

@@ -319,7 +319,8 @@ PREREQUISITE_CLOSURE = f"""
         UNION ALL
         SELECT DISTINCT r.code, step.required_code, r.hops + 1
         FROM reached r JOIN {_REQUIREMENTS} step ON step.subject_code = r.required_code
-        WHERE NOT EXISTS (FROM recurring.reached old WHERE old.code = r.code AND old.required_code = step.required_code))
+        WHERE NOT EXISTS (
+            FROM recurring.reached old WHERE old.code = r.code AND old.required_code = step.required_code))
     SELECT *, required_code IN (SELECT subject_code FROM subjects) AS known FROM reached"""
 
 EXPORTED_SUBJECTS = "SELECT * FROM subjects"
@@ -336,7 +337,8 @@ CLASS_SIZES_BY_YEAR = f"""
     GROUP BY acad_year"""
 
 STUDENT_ROLL = """
-    SELECT person_id AS student_id, NULL::TIMESTAMP AS recorded_at, NULL::BIGINT AS entry_id FROM people WHERE is_student
+    SELECT person_id AS student_id, NULL::TIMESTAMP AS recorded_at, NULL::BIGINT AS entry_id
+    FROM people WHERE is_student
     UNION ALL
     SELECT student_id, recorded_at, entry_id FROM course_enrolments
     WHERE student_id NOT IN (SELECT person_id FROM people WHERE is_student)
@@ -377,7 +379,8 @@ ACTIVE_PROGRAM_ENROLMENTS = """
         WHERE e.student_id = p.student_id AND c.semester_id = p.semester_id)"""
 
 UNSTAFFED_COURSES = """
-    SELECT course_id, subject_id, semester_id FROM courses WHERE course_id NOT IN (SELECT course_id FROM course_staff)"""
+    SELECT course_id, subject_id, semester_id FROM courses
+    WHERE course_id NOT IN (SELECT course_id FROM course_staff)"""
 
 HEAVY_SUBJECTS = "SELECT subject_id, subject_code, uoc FROM subjects QUALIFY uoc > avg(uoc) OVER ()"
 
@@ -438,6 +441,6 @@ MARKING_PROGRESS = with_marks("""
     SELECT course_id, (100 * count(mark) // count(*))::INT AS marked_pct FROM marks GROUP BY course_id""")
 
 ENTRY_STATES = """
-    SELECT entry_id,
-           CASE WHEN grade IS NULL THEN 'enrolled' WHEN mark >= 50 THEN 'passed' WHEN mark < 50 THEN 'failed' END AS state
+    SELECT entry_id, CASE
+        WHEN grade IS NULL THEN 'enrolled' WHEN mark >= 50 THEN 'passed' WHEN mark < 50 THEN 'failed' END AS state
     FROM course_enrolments"""

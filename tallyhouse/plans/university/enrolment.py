@@ -9,8 +9,9 @@ from tallyhouse.functions.numeric import int_percent
 from tallyhouse.operators.aggregates import distinct_reach
 from tallyhouse.operators.joins import partners_in_group, summary_for_join
 from tallyhouse.operators.merge import latest_rows
+from tallyhouse.operators.sizing import as_lookup
 from tallyhouse.operators.sketches import distinct_sketches, estimate_distinct, estimate_overlaps
-from tallyhouse.plans.university.records import ENROLMENT_KEY, RATING_RANGE, VERSION_ORDER, within
+from tallyhouse.plans.university.records import ENROLMENT_KEY, RATING_RANGE, VERSION_ORDER, with_course, within
 from tallyhouse.sources.catalog import Catalog
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import TableStore
@@ -31,7 +32,7 @@ def courses_without_program(records: Catalog) -> DataFrame:
     """The semesters in which a student took courses for credit without being in any program."""
     semester = ["student_id", "semester_id"]
     taken = records.course_enrolments.select(*ENROLMENT_KEY).distinct()
-    credited = taken.join(records.course_subjects.where(F.col("uoc") > 0), "course_id")
+    credited = with_course(taken, records.course_subjects.where(F.col("uoc") > 0), "semester_id", "uoc")
     loads = credited.groupBy(*semester).agg(F.count("*").alias("n_courses"), F.sum("uoc").alias("uoc"))
     return loads.join(records.program_enrolments.select(*semester).distinct(), semester, "left_anti")
 
@@ -56,15 +57,17 @@ def program_mix_by_year(records: Catalog) -> DataFrame:
 
 def subject_combinations(records: Catalog) -> DataFrame:
     """For each two subject codes that are taken in one semester, the students who do so and the international ones."""
-    taken = records.course_enrolments.join(records.course_subjects, "course_id")
-    loads = taken.select("student_id", "semester_id", "code").distinct()
-    types = records.student_types.select("student_id", (F.col("stype") == "intl").alias("is_intl"))
-    typed = materialize(loads.join(types, "student_id", "left"))
-    combinations = partners_in_group(typed, ["student_id", "semester_id"], "code").select(
-        F.col("a.code").alias("code_a"), F.col("b.code").alias("code_b"), "student_id", "a.is_intl"
+    taken = with_course(records.course_enrolments, records.course_subjects, "semester_id", "code")
+    loads = materialize(taken.select("student_id", "semester_id", "code").distinct())
+    together = partners_in_group(loads, ["student_id", "semester_id"], "code")
+    international = as_lookup(records.student_types.where(F.col("stype") == "intl"), "student_id", "stype")
+    return (
+        together.selectExpr("a.code AS code_a", "b.code AS code_b", "student_id")
+        .distinct()
+        .join(international, "student_id", "left")
+        .groupBy("code_a", "code_b")
+        .agg(F.count("*").alias("n_students"), F.count("stype").alias("n_intl"))
     )
-    counts = [F.count("*").alias("n_students"), F.count_if("is_intl").alias("n_intl")]
-    return combinations.distinct().groupBy("code_a", "code_b").agg(*counts)
 
 
 def teaching_load(records: Catalog) -> DataFrame:
@@ -96,8 +99,9 @@ def estimate_unit_headcounts(records: Catalog, output: str) -> DataFrame:
     One sketch per unit and year is published as the table ``student_sketches``. All figures come from that table,
     so any other span of years can be had later without reading the enrolments again.
     """
-    taught = records.course_enrolments.join(records.offerings.dropna(subset=["unit_code", "year"]), "course_id")
-    tables = {"student_sketches": distinct_sketches(taught, ["unit_code", "year"], "student_id")}
+    keys = ["unit_code", "year"]
+    taught = with_course(records.course_enrolments, records.offerings.dropna(subset=keys), *keys)
+    tables = {"student_sketches": distinct_sketches(taught, keys, "student_id")}
     stored = TableStore(taught.sparkSession, output).publish(tables).read("student_sketches")
     periods = stored.withColumn("period", F.explode(F.array(F.col("year").cast("string"), F.lit("all"))))
     return estimate_distinct(periods, ["unit_code", "period"], "n_students")

@@ -44,7 +44,8 @@ def class_sizes_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     register_views({"marks": records.marks, "course_terms": records.course_terms})
     spark.sql(
         """CREATE OR REPLACE TEMPORARY VIEW class_sizes (course, year, n_students) AS
-           SELECT course_id, year, count(*) FROM marks JOIN course_terms USING (course_id) GROUP BY course_id, year"""
+           SELECT course_id, year, n FROM (SELECT course_id, count(*) AS n FROM marks GROUP BY course_id)
+           JOIN course_terms USING (course_id)"""
     )
     return spark.sql("SELECT year, count(*) AS n_courses, max(n_students) AS largest FROM class_sizes GROUP BY year")
 
@@ -55,7 +56,8 @@ def student_roll(spark: SparkSession, data_dir: str) -> DataFrame:
     known = records.people.where("is_student").selectExpr(
         "person_id AS student_id", "CAST(NULL AS timestamp_ntz) AS recorded_at", "CAST(NULL AS bigint) AS entry_id"
     )
-    return merge.insert_if_absent(known, records.course_enrolments.select(*known.columns), ["student_id"], VERSION_ORDER)
+    seen = records.course_enrolments.select(*known.columns)
+    return merge.insert_if_absent(known, seen, ["student_id"], VERSION_ORDER)
 
 
 def feed_without_staff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,7 +201,9 @@ def student_pass_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_taught_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subjects with at least three courses that each had at least two teachers."""
     records = open_records(spark, data_dir)
-    return aggregates.nested_threshold(records.courses, records.course_staff, "subject_id", "course_id", "staff_id", 3, 2)
+    return aggregates.nested_threshold(
+        records.courses, records.course_staff, "subject_id", "course_id", "staff_id", min_children=3, min_members=2
+    )
 
 
 def best_marks_by_term(spark: SparkSession, data_dir: str) -> DataFrame:

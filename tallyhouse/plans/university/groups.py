@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.graphs import chain_ends
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.joins import join_for_grouping, union_all
 from tallyhouse.sources.catalog import Catalog, literal_rows
 from tallyhouse.sources.scratch import materialize
 
@@ -48,9 +48,9 @@ def expand_groups(records: Catalog, groups: DataFrame, listed: DataFrame) -> Dat
         votes = own.withColumn("against", F.lit(False))
         if levels:
             votes = votes.unionByName(levels[-1].selectExpr("parent_id AS group_id", "member_id", "negated AS against"))
-        tally = votes.join(placed.where(F.col("depth") == depth), "group_id").groupBy(*placed.columns, "member_id")
-        admitted = tally.agg(((F.count("*") >= F.col("quorum")) & ~F.bool_or("against")).alias("admitted"))
-        levels.append(materialize(admitted.where("admitted")))
+        cast = join_for_grouping(votes, placed.where(F.col("depth") == depth), ["group_id"])
+        admitted = ((F.count("*") >= F.col("quorum")) & ~F.bool_or("against")).alias("admitted")
+        levels.append(materialize(cast.groupBy(*placed.columns, "member_id").agg(admitted).where("admitted")))
     return union_all(levels).join(objects, ["kind", "member_id"]).select("group_id", "kind", "member_id", "code")
 
 

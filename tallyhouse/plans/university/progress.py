@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.aggregates import pivot_max, total
-from tallyhouse.operators.joins import summary_for_join
+from tallyhouse.operators.aggregates import pivot_max
+from tallyhouse.operators.joins import join_for_grouping, summary_for_join
 from tallyhouse.operators.merge import latest_rows
 from tallyhouse.operators.nesting import nest_json, with_unpacked
 from tallyhouse.operators.ranking import top_k_with_ties
@@ -23,6 +23,7 @@ from tallyhouse.plans.university.records import (
     academic_standing,
     mean_marks,
     pass_counts,
+    with_course,
 )
 from tallyhouse.sources.catalog import Catalog
 from tallyhouse.sources.scratch import materialize
@@ -36,13 +37,14 @@ TRANSCRIPT_FIELDS = "starts date, code string, mark int, grade string"
 
 def honours_lists(records: Catalog, min_marks: int = 3, k: int = 10) -> DataFrame:
     """The ``k`` best rounded mean marks of every semester, with ties."""
-    marks = records.marks.join(records.course_terms, "course_id")
+    marks = with_course(records.marks, records.course_terms, "semester_id")
     return top_k_with_ties(mean_marks(marks, ["semester_id", "student_id"], min_marks), "avg_mark", k, ["semester_id"])
 
 
 def standing_history(records: Catalog) -> DataFrame:
     """Every student's standing in each semester with a mark, beside their standing in the one before."""
-    counts = pass_counts(records.marks.join(records.course_terms, "course_id"), ["student_id", "semester_id", "starts"])
+    marks = with_course(records.marks, records.course_terms, "semester_id", "starts")
+    counts = pass_counts(marks, ["student_id", "semester_id", "starts"])
     in_time = Window.partitionBy("student_id").orderBy("starts", "semester_id")
     return (
         counts.withColumn("standing", academic_standing(F.col("attempts"), F.col("passes")))
@@ -58,7 +60,8 @@ def weighted_average_marks(records: Catalog) -> DataFrame:
     student has no mark in it.
     """
     semester = ["student_id", "semester_id", "starts"]
-    credited = records.marks.dropna(subset=["mark"]).join(records.offerings.where(F.col("uoc") > 0), "course_id")
+    for_credit = records.offerings.where(F.col("uoc") > 0)
+    credited = with_course(records.marks.dropna(subset=["mark"]), for_credit, "semester_id", "starts", "uoc")
     entries = credited.select(*semester, (F.col("mark") * F.col("uoc").cast("bigint")).alias("points"), "uoc")
     sums = (
         entries.unionByName(records.program_terms.select(*semester), allowMissingColumns=True)
@@ -86,29 +89,25 @@ def pass_rates_by_term(records: Catalog, terms: Sequence[str] = TERMS) -> DataFr
 
 def prerequisite_coverage(records: Catalog, pass_mark: int = PASS_MARK) -> DataFrame:
     """Per subject, its enrolments and those whose student had passed every required code in an earlier semester."""
-    sittings = materialize(
-        records.marks.join(records.offerings, "course_id")
-        .groupBy("student_id", "subject_id", "code", "starts")
-        .agg(F.count("*").alias("n_enrolments"), F.bool_or(F.col("mark") >= pass_mark).alias("passed"))
-    )
-    passes = summary_for_join(sittings.where("passed"), ["student_id", "code"], F.min("starts").alias("passed_in"))
+    taken = materialize(with_course(records.marks, records.offerings, "subject_id", "code", "starts"))
     subjects = records.subjects.select("subject_id", required_codes().alias("codes"))
     subjects = subjects.withColumn("n_required", F.size("codes"))
     demands = subjects.select("subject_id", "n_required", F.explode("codes").alias("code"))
+    demanded = summary_for_join(demands, ["code"])
+    passed = join_for_grouping(taken.where(F.col("mark") >= pass_mark), demanded, ["code"], "left_semi")
     covered = (
-        sittings.drop("code")
+        taken.drop("code")
         .join(demands, "subject_id")
-        .join(passes, ["student_id", "code"])
-        .where(F.col("passed_in") < F.col("starts"))
-        .groupBy("student_id", "subject_id", "starts", "n_required", F.col("n_enrolments").alias("n_covered"))
-        .count()
-        .where(F.col("count") == F.col("n_required"))
+        .join(summary_for_join(passed, ["student_id", "code"], F.min("starts").alias("passed")), ["student_id", "code"])
+        .where(F.col("passed") < F.col("starts"))
+        .groupBy(*ENROLMENT_KEY, "subject_id", "n_required")
+        .agg((F.count("*") == F.col("n_required")).alias("is_covered"))
     )
     counts = (
-        sittings.select("subject_id", "n_enrolments")
-        .unionByName(covered.select("subject_id", "n_covered"), allowMissingColumns=True)
+        taken.select("subject_id", "starts")
+        .unionByName(covered.select("subject_id", "is_covered"), allowMissingColumns=True)
         .groupBy("subject_id")
-        .agg(total("n_enrolments").alias("n_enrolments"), total("n_covered").alias("n_covered"))
+        .agg(F.count("starts").alias("n_enrolments"), F.count_if("is_covered").alias("n_covered"))
     )
     n_covered = F.when(F.col("n_required") == 0, F.col("n_enrolments")).otherwise(F.col("n_covered"))
     return subjects.drop("codes").join(counts, "subject_id", "left").withColumn("n_covered", n_covered).fillna(0)
@@ -121,7 +120,7 @@ def publish_transcripts(records: Catalog, output: str) -> DataFrame:
     transcript has one object per course, however many versions the feed holds.
     """
     results = latest_rows(records.course_enrolments, ENROLMENT_KEY, VERSION_ORDER, keep=["mark", "grade"])
-    described = results.join(records.offerings, "course_id")
+    described = with_course(results, records.offerings, "starts", "code")
     packed = nest_json(described, ["student_id"], ["starts", "code", "mark", "grade"], "transcript")
     stored = TableStore(packed.sparkSession, output).publish({"transcripts": packed}).read("transcripts")
     mark_sum = F.aggregate(

@@ -11,6 +11,7 @@ from tallyhouse.operators.profile import profile_tables
 from tallyhouse.operators.reconcile import Check
 from tallyhouse.plans.university import reports
 from tallyhouse.plans.university.records import HELPER_VIEWS, open_records
+from tallyhouse.session import run_concurrently
 from tallyhouse.sources.catalog import Catalog, register_views
 from tallyhouse.sources.store import TableStore
 
@@ -36,9 +37,13 @@ STANDARD_REPORTS: dict[str, Report] = {
 
 
 def register_report_views(records: Catalog, edition: Mapping[str, Report] = STANDARD_REPORTS) -> dict[str, DataFrame]:
-    """Register the helper views, and on top of them one view per report, for use from SQL."""
+    """Register the helper views, and on top of them one view per report, for use from SQL.
+
+    The views show the input files as they are now; register them again after those have changed.
+    """
     layered = records.extended(register_views({name: records[name] for name in HELPER_VIEWS}))
-    return register_views({name: report(layered) for name, report in edition.items()})
+    built = run_concurrently(records.people.sparkSession, [partial(report, layered) for report in edition.values()])
+    return register_views(dict(zip(edition, built)))
 
 
 def run_reports(

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numeric import int_percent, rounded_ratio
 from tallyhouse.operators.aggregates import success_rate
+from tallyhouse.operators.joins import join_for_grouping
 from tallyhouse.operators.merge import latest_rows
+from tallyhouse.operators.sizing import as_lookup
 from tallyhouse.sources.catalog import Catalog
 
 # An enrolment is a student in a course. The feed may hold several versions of it, and the last in this order counts.
@@ -33,13 +35,18 @@ def within(name: str, bounds: tuple[int, int]) -> Column:
     return F.when(F.col(name).between(*bounds), F.col(name)).alias(name)
 
 
+def with_course(rows: DataFrame, courses: DataFrame, *columns: str) -> DataFrame:
+    """The rows whose course is among ``courses``, a table or view with one row per course, with some of its columns."""
+    return rows.join(as_lookup(courses, "course_id", *columns), "course_id")
+
+
 def current_marks(feed: DataFrame, courses: DataFrame | None = None) -> DataFrame:
     """Each enrolment once, with the ``mark`` of its latest version; an impossible mark counts as none.
 
     With ``courses``, the feed is narrowed to those before its versions are resolved.
     """
     if courses is not None:
-        feed = feed.join(courses, "course_id", "left_semi")
+        feed = join_for_grouping(feed, as_lookup(courses, "course_id"), ["course_id"], "left_semi")
     versions = feed.select(*ENROLMENT_KEY, *VERSION_ORDER, within("mark", MARK_RANGE))
     return latest_rows(versions, ENROLMENT_KEY, VERSION_ORDER, keep=["mark"])
 

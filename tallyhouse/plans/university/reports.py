@@ -11,8 +11,16 @@ from tallyhouse.operators.aggregates import cohort_share, nested_threshold, pivo
 from tallyhouse.operators.joins import co_occurring, divide
 from tallyhouse.operators.nesting import list_rows
 from tallyhouse.operators.ranking import argmax_rows, top_k_with_ties
-from tallyhouse.plans.university.records import PASS_MARK, academic_standing, current_marks, mean_marks, pass_counts
+from tallyhouse.plans.university.records import (
+    PASS_MARK,
+    academic_standing,
+    current_marks,
+    mean_marks,
+    pass_counts,
+    with_course,
+)
 from tallyhouse.sources.catalog import Catalog
+from tallyhouse.sources.scratch import materialize
 
 
 def rooms_used(records: Catalog, room_type: str, code: str, year: int, term: str) -> DataFrame:
@@ -34,7 +42,8 @@ def teachers_of(records: Catalog, student_name: str) -> DataFrame:
 
 def co_enrolled(records: Catalog, codes: Sequence[str], stype: str = "intl") -> DataFrame:
     """The students of one type who took all the given subject codes in the same semester."""
-    taken = records.course_enrolments.join(records.offerings, "course_id")
+    courses = records.offerings.where(F.col("code").isin(*codes))
+    taken = with_course(records.course_enrolments, courses, "semester_id", "code")
     students = _of_type(records, co_occurring(taken, "student_id", "semester_id", "code", codes), stype)
     return _with_person(records, students, "student_id").select("campus_no", "name").distinct()
 
@@ -51,7 +60,7 @@ def cohort_programs(records: Catalog, stype: str = "intl", bounds: tuple[int, in
 def best_minimum(records: Catalog, more_than: int = 20) -> DataFrame:
     """The courses with the highest minimum mark among those with more than ``more_than`` marks."""
     courses = records.marks.groupBy("course_id").agg(F.count("mark").alias("n_marks"), F.min("mark").alias("lowest"))
-    winners = argmax_rows(courses.where(F.col("n_marks") > more_than), [], "lowest")
+    winners = argmax_rows(materialize(courses.where(F.col("n_marks") > more_than)), [], "lowest")
     return records.offerings.join(winners, "course_id").select("code", "name", "semester")
 
 
@@ -110,7 +119,7 @@ def peak_years(records: Catalog, stype: str = "intl") -> DataFrame:
 def top_students(records: Catalog, year: int, term: str, min_marks: int = 3, k: int = 10) -> DataFrame:
     """A semester's ``k`` best students by rounded mean mark, best first, with all who tie with the last."""
     marks = current_marks(records.course_enrolments, _in_term(records.course_terms, year, term))
-    best = top_k_with_ties(mean_marks(marks, ["student_id"], min_marks), "avg_mark", k)
+    best = top_k_with_ties(materialize(mean_marks(marks, ["student_id"], min_marks)), "avg_mark", k)
     named = _with_person(records, best, "student_id").select("campus_no", "name", "avg_mark")
     return named.orderBy(F.desc("avg_mark"), "campus_no")
 
@@ -136,7 +145,8 @@ def pass_rates(
     All years with marks are shown, as two digits. Of several courses in a term, the highest rate is shown.
     """
     in_terms = F.col("term").isin(*terms)
-    family = records.offerings.where(F.col("code").startswith(code_prefix) & in_terms)
+    offered = records.offerings.where(F.col("code").startswith(code_prefix) & in_terms)
+    family = materialize(offered.select("course_id", "code", "name", "year", "term"))
     required = records.terms.where(F.col("year").between(*years) & in_terms).select("year", "term")
     regular = family.join(divide(family, required, ["code"]), "code", "left_semi")
     rates = pass_counts(current_marks(records.course_enrolments, family), ["course_id"], pass_mark)

@@ -56,7 +56,6 @@ def with_inferred_types(text: DataFrame) -> DataFrame:
 
 
 def _type_width(value: Column) -> Column:
-    whole_width = (
-        F.when(value.try_cast("bigint").isNotNull(), 0).when(value.try_cast("decimal(38,0)").isNotNull(), 1).otherwise(2)
-    )
+    fits_bigint, fits_decimal = (value.try_cast(kind).isNotNull() for kind in _WIDENING_TYPES[:2])
+    whole_width = F.when(fits_bigint, 0).when(fits_decimal, 1).otherwise(2)
     return F.when(value.rlike(_WHOLE_NUMBER), whole_width).when(value.rlike(_NUMBER), 2).when(value.isNotNull(), 3)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import join_null_safe
+from tallyhouse.operators.joins import join_for_grouping, join_null_safe, summary_for_join
 from tallyhouse.operators.merge import earliest_rows, latest_rows
 from tallyhouse.sources.store import Snapshot, Transaction
 
@@ -55,7 +55,7 @@ def within_span(stored: DataFrame, batch: DataFrame, name: str) -> DataFrame:
 def rows_with_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows whose key occurs in a batch. The first key column is the one by which files are skipped."""
     nearby = within_span(stored, batch, keys[0])
-    return nearby.join(batch.select(*keys), list(keys), "left_semi").select(*stored.columns)
+    return join_for_grouping(nearby, summary_for_join(batch, keys), keys, "left_semi").select(*stored.columns)
 
 
 def append_unseen(change: Transaction, name: str, batch: DataFrame, clustered_by: str) -> DataFrame:

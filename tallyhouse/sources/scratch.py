@@ -25,15 +25,13 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder under the shared root. It is removed when the application ends."""
-    folder = TemporaryFolder(spark, shared_root(spark), label)
-    _SCOPED_FOLDERS.get([]).append(folder)
-    return folder.path
+    """A new, empty folder under the shared root. It is removed when the application or the enclosing scope ends."""
+    return _new_folder(spark, label).path
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made in a ``with`` block at its end, as a job that runs for months has to."""
+    """Remove the scratch folders made in a ``with`` block at its end. Frames that read them must not outlive it."""
     folders: list[TemporaryFolder] = []
     token = _SCOPED_FOLDERS.set(folders)
     try:
@@ -51,7 +49,30 @@ def materialize(df: DataFrame) -> DataFrame:
     steps read single columns, and gives the planner a measured size where a checkpoint keeps the old estimate, which
     in a loop of joins grows without bound.
     """
-    spark = df.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _write(df, _new_folder(df.sparkSession, "step"))
+
+
+class RollingTable:
+    """The state of a loop: a scratch table of which only the newest version takes up space."""
+
+    def __init__(self) -> None:
+        self._folder: TemporaryFolder | None = None
+
+    def advance(self, df: DataFrame) -> DataFrame:
+        """Materialize the next version, which may be computed from the previous one, and remove the previous one."""
+        previous, self._folder = self._folder, _new_folder(df.sparkSession, "pass")
+        written = _write(df, self._folder)
+        if previous:
+            previous.discard()
+        return written
+
+
+def _new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, shared_root(spark), label)
+    _SCOPED_FOLDERS.get([]).append(folder)
+    return folder
+
+
+def _write(df: DataFrame, folder: TemporaryFolder) -> DataFrame:
+    df.write.parquet(folder.path, mode="append")
+    return df.sparkSession.read.schema(df.schema).parquet(folder.path)

@@ -160,9 +160,9 @@ class TableStore:
 
     def publish(self, tables: Mapping[str, DataFrame], formats: Mapping[str, str] | None = None) -> Snapshot:
         """Write several tables side by side, as Parquet unless ``formats`` says otherwise, and replace them as one."""
-        formats = formats or {}
+        formats = dict.fromkeys(tables, "parquet") | dict(formats or {})
         with self.transaction() as change:
-            writes = [partial(change.replace, name, rows, formats.get(name, "parquet")) for name, rows in tables.items()]
+            writes = [partial(change.replace, name, rows, formats[name]) for name, rows in tables.items()]
             run_concurrently(self.spark, writes)
         return self.snapshot()
 

@@ -45,7 +45,7 @@ def update_course_figures(records: Catalog, change: Transaction, entries: DataFr
     arrived = MARKS.upsert(change, versions)
     tallies = _moves(rows_with_keys(stored, arrived, ENROLMENT_KEY), arrived)
     if COURSE_FIGURES.name in change:
-        touched = COURSE_FIGURES.read(change, only=arrived.select("course_id").distinct())
+        touched = COURSE_FIGURES.read(change, only=arrived)
         tallies = tallies.unionByName(touched.select("course_id", F.inline("mark_counts")))
     codes = records.course_subjects.select("course_id", "code")
     revise(change, COURSE_FIGURES, _figures(tallies).join(codes, "course_id", "left"))

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import json
 from datetime import date, datetime, timedelta
+from operator import itemgetter
 from pathlib import Path
 from random import Random
 
@@ -14,7 +15,11 @@ import pyarrow.parquet as pq
 
 from tests.support import arrow_table
 
-TEXTS = [None, "", " ", "a", "B", "a, b", "None", "O'Hara", 'say "True"', "'\"", "a\\", "\\N", "x\r\ny", "\t", "é\xa0", "😀"]
+TEXTS = [None, "", " ", "a", "B", "a, b", "None", "O'Hara", '"True"', "'\"", "a\\", "\\N", "x\r\n", "\t", "é\xa0", "😀"]
+VERBS = ["import", "import", "delete", "list", "get", "value", "value", "rank", "rank", "IMPORT"]
+TOP_SPECS = [None, "", "2", "+1", "-2", "007", "100", "101", "0", "-0", " 2", "2\n", "--1", "٣"]
+SORT_SPECS = [None, "", "id", "+id,-id", "-creation_time,indicator", "id,", "ID", "idid", "id\n"]
+DATES = ["2015-03-04", "03/04/2015", "25/4/2015", "2015-02-30", "2015-3-4", " 2015-03-04", "1/2/15", "1999-12-31", None]
 CODES = ["INFX9310", "INFX9020", "INFX9001", "ABCD1000", "ABCD2000", "WXYZ9000"]
 UNITS = ["U1", "U2", "U3", "U4", "U5"]
 
@@ -38,7 +43,6 @@ def film_tables(rng: Random) -> dict[str, list[dict]]:
         text = rng.choice([repr, json.dumps])(records)
         return rng.choice([text] * 7 + [None, "", text[:-1]])
 
-    dates = ["2015-03-04", "03/04/2015", "25/4/2015", "2015-02-30", "2015-3-4", " 2015-03-04", "1/2/15", "1999-12-31", None]
     movies = [
         {
             "movie_id": rng.randrange(30),
@@ -50,7 +54,7 @@ def film_tables(rng: Random) -> dict[str, list[dict]]:
             "original_language": rng.choice([None, "", "en", "EN", "fr"]),
             "production_companies": cell("name"),
             "production_countries": cell("name"),
-            "release_date": rng.choice(dates),
+            "release_date": rng.choice(DATES),
             "runtime": rng.choice([None, 90.0, 120.5]),
             "spoken_languages": cell("name"),
             "vote_average": rng.choice([None, 5.5, 8.0]),
@@ -60,7 +64,7 @@ def film_tables(rng: Random) -> dict[str, list[dict]]:
         for _ in range(60)
     ]
     credits = [
-        {"movie_id": rng.randrange(34), "cast_list": cell("character", "name", "photo"), "crew_list": cell("job", "dept")}
+        {"movie_id": rng.randrange(34), "cast_list": cell("character", "name", "photo"), "crew_list": cell("job")}
         for _ in range(50)
     ]
     return {"movies": _with_copies(rng, movies), "credits": _with_copies(rng, credits)}
@@ -85,13 +89,13 @@ def call_log(rng: Random, n_calls: int = 400) -> list[dict]:
     calls = [
         {
             "call_id": call_id,
-            "called_at": datetime(2020, 3, 8, 2) + timedelta(days=5 * rng.randrange(3), seconds=rng.randrange(9) * 900.25),
-            "verb": rng.choice(["import", "import", "delete", "list", "get", "value", "value", "rank", "rank", "IMPORT"]),
-            "indicator_code": rng.choice(["A", "B", "C", "a", "A "] * 3 + [None, "", " \t", " ", "A?", "D", "E"]),
+            "called_at": datetime(2020, 3, rng.choice([8, 13, 18]), 2) + timedelta(seconds=rng.randrange(9) * 900.25),
+            "verb": rng.choice(VERBS),
+            "indicator_code": rng.choice(["A", "B", "C", "a", "A "] * 3 + [None, "", " \t", "\u2003", "A?", "D", "E"]),
             "obs_year": rng.choice([None, 2012, 2016, 2016, 2018]),
             "country": rng.choice(countries),
-            "top_spec": rng.choice([None, "", "2", "+1", "-2", "007", "100", "101", "0", "-0", " 2", "2\n", "--1", "٣"]),
-            "sort_spec": rng.choice([None, "", "id", "+id,-id", "-creation_time,indicator", "id,", "ID", "idid", "id\n"]),
+            "top_spec": rng.choice(TOP_SPECS),
+            "sort_spec": rng.choice(SORT_SPECS),
             "response": response(),
         }
         for call_id in range(n_calls)
@@ -99,6 +103,11 @@ def call_log(rng: Random, n_calls: int = 400) -> list[dict]:
     return _with_copies(rng, calls)
 
 
+def in_call_order(calls: list[dict]) -> list[dict]:
+    """Each call of a log once, in the order in which they take effect."""
+    return sorted({call["call_id"]: call for call in calls}.values(), key=itemgetter("called_at", "call_id"))
+
+
 def enrolment_feed(rng: Random, n_entries: int, n_students: int, n_courses: int) -> list[dict]:
     entries = [
         {
@@ -119,12 +128,18 @@ def university_tables(rng: Random) -> dict[str, list]:
     def some(element) -> list | None:
         return rng.choice([None, [], [element()], [element(), element(), None], [element()] * 2])
 
+    def unit() -> str | None:
+        return rng.choice([*UNITS, "U9", None])
+
+    def homepage() -> str | None:
+        return rng.choice([None, "http://", "https://"])
+
     def day() -> date | None:
         return rng.choice([None] + [date(2011, 12, 1) + timedelta(days=rng.randrange(500))] * 9)
 
     def role() -> dict:
         return {
-            "unit_code": rng.choice([*UNITS, "U9", None]),
+            "unit_code": unit(),
             "role_name": rng.choice(["Dean", "Dean", "dean", None]),
             "is_primary": rng.choice([True, True, False, None]),
             "start_date": rng.choice([None, date(2001, 1, 1)]),
@@ -149,7 +164,9 @@ def university_tables(rng: Random) -> dict[str, list]:
         fields = ("subject_code", "vtype", "int_equiv", "ext_equiv")
         return {name: rng.choice([None, "", "exemption"]) for name in fields}
 
-    terms = [(2010, "S1"), (2011, "S1"), (2011, "S1"), (2012, "S2"), (2013, "S1"), (None, "S1"), (1911, "S2"), (2011, "X1")]
+    terms = [(2010, "S1"), (2011, "S1"), (2011, "S1"), (2012, "S2"), (2013, "S1")]
+    terms += [(None, "S1"), (1911, "S2"), (2011, "X1")]
+    mentions = [*CODES, "NONE0000", "xABCD1000", "abcd1000"]
     people = [
         {
             "person_id": person_id,
@@ -174,10 +191,10 @@ def university_tables(rng: Random) -> dict[str, list]:
             "subject_code": CODES[subject_id % len(CODES)],
             "subject_name": rng.choice(["Logic", "Logic ", "n" * 65]),
             "uoc": rng.choice([None, -6, 0, 3, 6, 6, 6]),
-            "offered_by": rng.choice([*UNITS, "U9", None]),
+            "offered_by": unit(),
             "career": rng.choice([None, "UG", "ug"]),
             "syllabus": rng.choice(TEXTS),
-            "prereq_text": rng.choice([None, " or ".join(rng.sample([*CODES, "NONE0000", "xABCD1000", "abcd1000"], 2))]),
+            "prereq_text": rng.choice([None, " or ".join(rng.sample(mentions, 2))]),
             "equivalent_group": rng.choice([None] * 6 + [1, 2]),
             "replaces_id": rng.choice([None, rng.randrange(16), rng.randrange(16)]),
         }
@@ -191,17 +208,15 @@ def university_tables(rng: Random) -> dict[str, list]:
             for number, (year, term) in enumerate(terms)
         ],
         "orgunits": [
-            (code, rng.choice(["Faculty", "Faculty", "School"]), code, rng.choice([None, "Faculty of Engineering"]),
-             some(lambda: rng.choice([*UNITS, "U9"])))
-            for code in UNITS
+            (code, kind, code, rng.choice([None, "Faculty of Engineering"]), some(unit))
+            for code, kind in zip(UNITS, ["Faculty", "Faculty", "School", "Faculty", "School"])
         ],
         "programs": [
-            (number, rng.choice(["3978", "0042"]), "Arts", rng.choice([None, -1, 96]), rng.choice([*UNITS, "U9", None]), "RS")
+            (number, rng.choice(["3978", "0042"]), "Arts", rng.choice([None, -1, 96]), unit(), "RS")
             for number in range(8)
         ],
         "courses": [
-            (number, rng.choice([0, 0, 1, rng.randrange(15)]), rng.randrange(9), rng.choice([None, "http://", "https://"]),
-             some(meeting))
+            (number, rng.choice([0, 0, 1, rng.randrange(15)]), rng.randrange(9), homepage(), some(meeting))
             for number in range(90)
         ],
         "course_staff": _with_copies(

@@ -22,7 +22,8 @@ def test_queries_are_listed_and_can_be_written(spark, tmp_path, capsys):
 
 def test_the_audit_publishes_its_findings(spark, tmp_path, capsys):
     main(["audit", data_dir("sf0.001"), str(tmp_path)])
-    assert_matches_sql(TableStore(spark, str(tmp_path)).read("key_summary"), quality_sql.KEY_SUMMARY, data_dir("sf0.001"))
+    summary = TableStore(spark, str(tmp_path)).read("key_summary")
+    assert_matches_sql(summary, quality_sql.KEY_SUMMARY, data_dir("sf0.001"))
     main(["show", str(tmp_path), "missing_keys"])
     assert f"{tmp_path}/missing_keys/" in capsys.readouterr().out
 

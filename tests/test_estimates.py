@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,7 +53,7 @@ def test_success_quantiles(spark):
                   WHERE success_impact IS NOT NULL GROUP BY language""")
     )
     estimates = rows(films.success_quantiles(spark, data_dir("sf0.1")))
-    assert bag(row[:2] for row in estimates) == bag((language, pct) for language in values for pct in (5, 25, 50, 75, 95))
+    assert bag(row[:2] for row in estimates) == bag(product(values, (5, 25, 50, 75, 95)))
     for language, pct, n_films, estimate in estimates:
         places = [place for place, value in enumerate(values[language], start=1) if value == estimate]
         assert n_films == len(values[language])
@@ -63,7 +64,8 @@ def assert_frequent(estimates: list[tuple], truth: Counter) -> None:
     total, reported = truth.total(), {name: count for name, count, _ in estimates}
     assert {n_total for _, _, n_total in estimates} == {total}
     assert {name for name, count in truth.items() if count > 0.005 * total} <= reported.keys()
-    assert all(truth[name] >= 0.003 * total and abs(count - truth[name]) <= 0.001 * total for name, count in reported.items())
+    for name, count in reported.items():
+        assert truth[name] >= 0.003 * total and abs(count - truth[name]) <= 0.001 * total
 
 
 def test_frequent_characters(spark):

@@ -60,7 +60,7 @@ def test_a_much_repeated_id_is_counted_without_forming_its_pairs(spark):
 
 
 def test_nan_counts_as_a_missing_amount():
-    movie = {"genres": "[{'name': 'Farce'}]", "release_date": "2015-01-01", "original_language": "en", "vote_average": 5.0}
+    movie = dict(genres="[{'name': 'Farce'}]", release_date="2015-01-01", original_language="en", vote_average=5.0)
     tables = films(movie | {"revenue": float("nan")}, movie | {"revenue": 3.0})
     assert rows(charts.genre_year_leaders(tables)) == [("Farce", 2015, 1, 2.0, 1)]
     assert bag(charts.language_series(tables)) == bag([("en", 0, 5.0, None, 2), ("en", 1, 5.0, 2.0, 2)])

@@ -44,12 +44,14 @@ def test_parse_date_takes_the_first_format_that_gives_a_real_date():
         "29/02/2016": date(2016, 2, 29),
         "1500-03-01": date(1500, 3, 1),
     }
-    bad = ["29/02/2015", "2015-02-30", "2015-3-4", "1/2/15", "2015", " 2015-03-04", "2015-03-04\n", "0000-01-01", "", None]
+    bad = ["29/02/2015", "2015-02-30", "0000-01-01", "2015-3-4", "1/2/15", "2015"]
+    bad += [" 2015-03-04", "2015-03-04\n", "", None]
     assert values_of(parse_date("x"), "string", [*cases, *bad]) == [*cases.values(), *[None] * len(bad)]
 
 
 def test_parse_date_takes_other_numeric_formats():
-    assert values_of(day_first(parse_date("x", ["dd.MM.yyyy"])), "string", ["03.04.2015", "03x04x2015"]) == ["03/04/2015", None]
+    printed = day_first(parse_date("x", ["dd.MM.yyyy"]))
+    assert values_of(printed, "string", ["03.04.2015", "03x04x2015"]) == ["03/04/2015", None]
     with pytest.raises(ValueError):
         parse_date("x", ["d MMM yyyy"])
 

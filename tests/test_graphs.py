@@ -16,7 +16,8 @@ def tangled_parents() -> dict[int, int | None]:
     ring = {100 + step: 100 + (step + 1) % 37 for step in range(37)}
     tail_into_ring = {200 + step: 201 + step for step in range(20)} | {220: 110}
     hub = {node: 300 for node in range(301, 340)} | {300: None}
-    return chain | ring | tail_into_ring | hub | {400: 400} | {node: rng.randrange(500, 562) for node in range(500, 560)}
+    at_random = {node: rng.randrange(500, 562) for node in range(500, 560)}
+    return chain | ring | tail_into_ring | hub | {400: 400} | at_random
 
 
 SHAPES = {
@@ -56,7 +57,8 @@ def distances(edges: list[tuple[int, int]], start: int) -> dict[int, int]:
 
 def test_shortest_paths_agree_with_breadth_first_search():
     rng = Random(13)
-    edges = [(rng.randrange(30), rng.randrange(30)) for _ in range(45)] + [(n, 100 + (n + 1) % 20) for n in range(100, 120)]
+    ring = [(node, 100 + (node + 1) % 20) for node in range(100, 120)]
+    edges = [(rng.randrange(30), rng.randrange(30)) for _ in range(45)] + ring
     expected = [(start, *path) for start in {source for source, _ in edges} for path in distances(edges, start).items()]
     assert bag(shortest_paths(frame("source int, target int", [*edges, (1, None)]))) == bag(expected)
 

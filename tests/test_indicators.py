@@ -14,7 +14,7 @@ from tallyhouse.plans.indicators.calls import screen_calls
 from tallyhouse.plans.indicators.replay import replay_calls
 from tallyhouse.plans.indicators.responses import parse_envelopes
 from tallyhouse.plans.indicators.store import CollectionStore
-from tests.messy import call_log
+from tests.messy import call_log, in_call_order
 from tests.support import bag, frame, rows
 
 
@@ -85,7 +85,8 @@ def test_import_delete_and_import_again_never_reuses_an_id(store):
         return [row[1:] for row in sorted(rows(answers.select("call_id", "status", "id")))]
 
     imports = log(("import", "X", SERIES), ("import", "X", SERIES), ("import", "X?", SERIES), ("import", "X", "[{}]"))
-    assert outcomes(store.import_calls(imports)) == [("created", 1), ("exists", 1), ("invalid", None), ("not_found", None)]
+    first_time = outcomes(store.import_calls(imports))
+    assert first_time == [("created", 1), ("exists", 1), ("invalid", None), ("not_found", None)]
     version = store.tables.snapshot().version
     assert outcomes(store.import_calls(imports))[:2] == [("exists", 1), ("exists", 1)]
     assert store.tables.snapshot().version == version
@@ -106,7 +107,8 @@ def test_reading_a_store(store):
         store.list("+size")
 
     documents = reads.as_documents(store.fetch(frame("id bigint", [(1,), (2,), (2,), (3,)])))
-    assert dict(rows(documents.select("id", "entries"))) == {1: [("A", 2012, 1.5), ("D", 2012, 9), ("A", 2012, 1.5)], 2: []}
+    entries = dict(rows(documents.select("id", "entries")))
+    assert entries == {1: [("A", 2012, 1.5), ("D", 2012, 9), ("A", 2012, 1.5)], 2: []}
 
     asked = [(1, "D", "2"), (2, "d", "-1"), (3, "B", "1000")]
     requests = frame("call_id int, country string, top_spec string", asked).selectExpr(
@@ -118,7 +120,8 @@ def test_reading_a_store(store):
 
 
 def test_zeros_and_other_years_are_kept_on_request(store):
-    store.import_calls(log(("import", "X", response(("A", "1999", 0), ("A", "2012", 1)))), years=(1990, 1999), keep_zero=True)
+    calls = log(("import", "X", response(("A", "1999", 0), ("A", "2012", 1))))
+    store.import_calls(calls, years=(1990, 1999), keep_zero=True)
     assert rows(store.tables.read("entries")) == [(1, 0, "A", 1999, 0.0)]
 
 
@@ -142,7 +145,8 @@ def test_a_stop_between_the_two_writes_loses_nothing_and_skips_no_id(store, monk
 def test_screening_puts_every_call_in_exactly_one_table(tmp_path):
     calls = frame("indicator_calls", call_log(Random(3)))
     screened = screen_calls(calls, str(tmp_path))
-    assert bag(screened.read("accepted")) + bag(screened.read("refused").drop("argument", "given")) == bag(calls.distinct())
+    refused = screened.read("refused").drop("argument", "given")
+    assert bag(screened.read("accepted")) + bag(refused) == bag(calls.distinct())
 
 
 def usable_entries(call: dict) -> set | None:
@@ -157,7 +161,7 @@ def usable_entries(call: dict) -> set | None:
 
 def answer_one_by_one(calls: list[dict], refused: set[int]) -> tuple[dict, dict]:
     live, answers, n_created = {}, {}, 0
-    for call in sorted({call["call_id"]: call for call in calls}.values(), key=lambda c: (c["called_at"], c["call_id"])):
+    for call in in_call_order(calls):
         verb, code, is_bad = call["verb"], call["indicator_code"], call["call_id"] in refused
         collection, entries = live.get(code, (None, set()))
         countries = {country for year, country in entries if year == call["obs_year"]}
@@ -186,7 +190,8 @@ def test_replay_agrees_with_answering_the_calls_one_by_one(store, tmp_path, conf
     answers, live = answer_one_by_one(calls, {row.call_id for row in refused.collect()})
     assert {status for _, status, _ in answers.values()} == {200, 201, 400, 404}
 
-    assert bag(replay_calls(frame("indicator_calls", calls), store)) == bag((key, *answer) for key, answer in answers.items())
+    replayed = replay_calls(frame("indicator_calls", calls), store)
+    assert bag(replayed) == bag((call_id, *answer) for call_id, answer in answers.items())
     assert dict(rows(store.list().select("indicator", "id"))) == {code: number for code, (number, _) in live.items()}
     stored = set(rows(store.tables.read("entries").select("id", "year", "country")))
     assert stored == {(number, *entry) for number, entries in live.values() for entry in entries}

@@ -50,7 +50,7 @@ def test_revenue_beats_the_mean_without_seeing_the_test_films(spark):
     movies = read_table(spark, data_dir("sf0.1"), "movies")
     predicted = predict_revenue(movies).collect()
     guess = fmean(math.log(film.revenue) for film in predicted if film.split == "train")
-    held_out = [(math.log(film.revenue), math.log(film.predicted_revenue)) for film in predicted if film.split == "test"]
+    held_out = [(math.log(actual), math.log(ours)) for _, split, actual, ours in predicted if split == "test"]
     assert median(abs(a - b) for a, b in held_out) < 0.55 * median(abs(a - guess) for a, _ in held_out)
 
     inflated = movies.withColumn("revenue", F.expr("if(movie_id % 5 = 0, revenue * 100, revenue)"))
@@ -59,7 +59,7 @@ def test_revenue_beats_the_mean_without_seeing_the_test_films(spark):
 
 def test_revenue_is_finite_for_absurd_and_missing_features():
     odd = [None, float("nan"), float("inf"), -5.0, 1e300]
-    movies = [{"movie_id": n, "budget": 1e6, "revenue": x, "popularity": x, "vote_average": x} for n, x in enumerate(odd)]
+    movies = [dict(movie_id=n, budget=1e6, revenue=x, popularity=x, vote_average=x) for n, x in enumerate(odd)]
     predicted = predict_revenue(frame("movies", [*movies, {"movie_id": 9, "budget": float("inf")}])).collect()
     assert len(predicted) == 6 and all(0 < film.predicted_revenue < math.inf for film in predicted)
 
@@ -74,10 +74,11 @@ def test_forecast_beats_the_last_value_without_seeing_the_last_year(spark):
 
 
 def check_suggestions(suggestions: list[tuple], folder: str) -> list[bool]:
-    """Check that each student's list is complete and valid, and tell for those who took a new subject if it was in it."""
+    """Check that each list is complete and valid. Returns, per student who took a new subject, whether theirs hit."""
     database = duckdb_over(folder)
     courses = "courses JOIN semesters USING (semester_id)"
-    offered = {row[0] for row in database.sql(f"SELECT subject_id FROM {courses} WHERE acad_year = 2013 AND term = 'S1'").fetchall()}
+    offers = database.sql(f"SELECT subject_id FROM {courses} WHERE acad_year = 2013 AND term = 'S1'")
+    offered = {subject for (subject,) in offers.fetchall()}
     taken = f"SELECT student_id, subject_id, acad_year, term FROM {courses} JOIN course_enrolments USING (course_id)"
     history, upcoming, students, lists = defaultdict(set), defaultdict(set), set(), defaultdict(dict)
     for student, subject, year, term in database.sql(f"{taken} WHERE acad_year IS NOT NULL").fetchall():
@@ -94,7 +95,8 @@ def check_suggestions(suggestions: list[tuple], folder: str) -> list[bool]:
         allowed = offered - history[student]
         assert lists[student].keys() <= allowed
         assert sorted(lists[student].values()) == list(range(1, min(5, len(allowed)) + 1))
-    return [bool(upcoming[student] & lists[student].keys()) for student in students if upcoming[student] - history[student]]
+    continuing = [student for student in students if upcoming[student] - history[student]]
+    return [bool(upcoming[student] & lists[student].keys()) for student in continuing]
 
 
 def test_suggestions_mostly_hit_without_seeing_the_next_year(spark):

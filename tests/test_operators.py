@@ -44,7 +44,8 @@ def test_explode_delimited_keeps_empty_tokens_and_takes_the_separator_literally(
 
 def test_conform_fills_only_absent_columns_and_refuses_unknown_ones():
     schema, defaults = as_struct("a bigint, b boolean, c boolean, d date"), {"b": False, "c": True}
-    assert rows(columns.conform(frame("b string, a string", [(None, "7")]), schema, defaults)) == [(7, None, True, None)]
+    conformed = columns.conform(frame("b string, a string", [(None, "7")]), schema, defaults)
+    assert rows(conformed) == [(7, None, True, None)]
     with pytest.raises(ValueError):
         columns.conform(frame("z int"), schema)
 
@@ -74,7 +75,8 @@ def test_divide_keeps_the_keys_that_lack_no_required_row(required):
     rng = Random(3)
     offered = [(rng.randrange(12), rng.choice([0, 1, 2, None])) for _ in range(60)]
     expected = {(key,) for key, _ in offered if all((key, item) in offered for item in required)}
-    assert bag(joins.divide(frame("k int, item int", offered), frame("item int", zip(required)), ["k"])) == bag(expected)
+    quotient = joins.divide(frame("k int, item int", offered), frame("item int", zip(required)), ["k"])
+    assert bag(quotient) == bag(expected)
 
 
 def test_partners_are_complete_when_a_large_group_is_cut_into_tiles():
@@ -86,11 +88,13 @@ def test_partners_are_complete_when_a_large_group_is_cut_into_tiles():
 
 def test_value_shares_skip_nulls_and_honour_weights():
     df = frame("x string, n int", [("a", 1), ("b", 10), ("b", 5), (None, 99)])
-    assert bag(aggregates.value_shares(df, "x", weight="n")) == bag([("a", 1, Decimal("6.3")), ("b", 15, Decimal("93.8"))])
+    shares = aggregates.value_shares(df, "x", weight="n")
+    assert bag(shares) == bag([("a", 1, Decimal("6.3")), ("b", 15, Decimal("93.8"))])
 
 
 def test_cohort_share_counts_each_member_once():
-    df = frame("g int, m int, abroad boolean", [(1, 1, True), (1, 1, True), (1, 2, None), (1, 3, False), (1, None, True)])
+    members = [(1, 1, True), (1, 1, True), (1, 2, None), (1, 3, False), (1, None, True)]
+    df = frame("g int, m int, abroad boolean", members)
     assert rows(aggregates.cohort_share(df, ["g"], "m", F.col("abroad"))) == [(1, 3, 1, 33)]
 
 
@@ -105,7 +109,8 @@ def test_distinct_reach_equals_the_size_of_the_union():
     links = {(rng.randrange(10), rng.randrange(9)) for _ in range(25)}
     members = {(rng.randrange(8), rng.randrange(30)) for _ in range(50)} | {(0, member) for member in range(20)}
     reach = {owner: {m for g, m in members if (owner, g) in links} for owner, _ in links}
-    counted = aggregates.distinct_reach(frame("o int, g int", links), frame("g int, m int", members), "o", "g", "m", "n")
+    inputs = frame("o int, g int", links), frame("g int, m int", members)
+    counted = aggregates.distinct_reach(*inputs, "o", "g", "m", "n")
     assert dict(rows(counted)) == {owner: len(reached) for owner, reached in reach.items() if reached}
 
 
@@ -115,7 +120,8 @@ def test_top_k_and_argmax_keep_every_tie(keys):
     scores = [(index, rng.choice([1, 2, None]), rng.choice([None, *range(12)])) for index in range(60)]
 
     def place(row):
-        return 1 + sum(other[2] is not None and other[2] > row[2] and (not keys or other[1] == row[1]) for other in scores)
+        rivals = [score for _, group, score in scores if score is not None and (not keys or group == row[1])]
+        return 1 + sum(score > row[2] for score in rivals)
 
     placed = [(*row, place(row)) for row in scores if row[2] is not None]
     df = frame("id int, g int, score int", scores).repartition(3)

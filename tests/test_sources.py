@@ -65,7 +65,8 @@ def test_scratch_tables_lie_under_the_shared_root(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     def session(settings: dict) -> SimpleNamespace:
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_root(session({"spark.checkpoint.dir": "hdfs:///scratch"})) == "hdfs:///scratch"
     with pytest.raises(RuntimeError):

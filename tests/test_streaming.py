@@ -20,7 +20,7 @@ from tallyhouse.sources.files import Folder
 from tallyhouse.sources.store import Snapshot, TableStore
 from tallyhouse.streaming import calls, enrolments
 from tallyhouse.streaming.runner import read_feed, start_stream
-from tests.messy import call_log, enrolment_feed, university_tables
+from tests.messy import call_log, enrolment_feed, in_call_order, university_tables
 from tests.support import arrow_table, bag, frame, rows
 
 CALLS = call_log(Random(8))
@@ -64,10 +64,6 @@ def records():
     return Catalog({name: frame(name, content) for name, content in tables.items()}).extended(HELPER_VIEWS)
 
 
-def calls_in_order() -> list[dict]:
-    return sorted({call["call_id"]: call for call in CALLS}.values(), key=lambda call: (call["called_at"], call["call_id"]))
-
-
 def latest_entries() -> list[dict]:
     in_order = sorted(ENTRIES, key=lambda entry: (entry["recorded_at"], entry["entry_id"]))
     return list({(entry["student_id"], entry["course_id"]): entry for entry in in_order}.values())
@@ -81,7 +77,7 @@ def test_the_earliest_import_wins_even_if_it_arrives_last(run_with_crashes):
 def test_collection_states(run_with_crashes):
     successful = {row.call_id for row in successful_imports(import_attempts(frame("indicator_calls", CALLS))).collect()}
     live, created, deleted = {}, Counter(), Counter()
-    for call in calls_in_order():
+    for call in in_call_order(CALLS):
         code = call["indicator_code"]
         if call["call_id"] in successful and code not in live:
             live[code] = call["call_id"]
@@ -96,7 +92,7 @@ def test_collection_states(run_with_crashes):
 def test_hourly_call_counts(run_with_crashes, configure):
     configure({"spark.sql.session.timeZone": "Asia/Kolkata"})
     hours = defaultdict(list)
-    for call in calls_in_order():
+    for call in in_call_order(CALLS):
         hours[call["called_at"].replace(minute=0, second=0, microsecond=0), call["verb"]].append(call["indicator_code"])
     result = calls.current_call_counts(run_with_crashes("indicator_calls", CALLS, calls.count_calls))
     assert bag(result) == bag((*key, len(codes), len(set(codes) - {None})) for key, codes in hours.items())

@@ -26,7 +26,7 @@ def records(**tables: list) -> Catalog:
 
 def feed(marks: dict[tuple[int, int], int | None]) -> list[dict]:
     return [
-        {"entry_id": entry, "student_id": student, "course_id": course, "mark": mark, "recorded_at": datetime(2011, 7, 1)}
+        dict(entry_id=entry, student_id=student, course_id=course, mark=mark, recorded_at=datetime(2011, 7, 1))
         for entry, ((student, course), mark) in enumerate(marks.items())
     ]
 
@@ -94,7 +94,8 @@ def test_pass_rates_tell_no_pass_from_no_mark_and_take_the_better_course():
         ("INFX9001", "Regular", "03", Decimal("0.00"), None),
         ("INFX9001", "Regular", "20", Decimal("0.58"), None),
     ]
-    assert [row[0] for row in rows(reports.pass_rates(catalog, "INFX90", (1990, 1991)))] == ["INFX9001"] * 2 + ["INFX9002"]
+    nothing_required = reports.pass_rates(catalog, "INFX90", (1990, 1991))
+    assert [row.code for row in nothing_required.collect()] == ["INFX9001", "INFX9001", "INFX9002"]
 
 
 def test_classes_that_touch_or_alternate_do_not_clash():
@@ -102,8 +103,12 @@ def test_classes_that_touch_or_alternate_do_not_clash():
         hours = {"day_of_week": 1, "start_hour": start_hour, "end_hour": start_hour + 2}
         return [{"room_no": "R", **hours, "start_date": first, "end_date": date(2013, 1, 14), "repeats": repeats}]
 
-    timetables = [mondays(9, date(2012, 12, 17), 2), mondays(9, date(2012, 12, 18), 2), mondays(11, date(2012, 12, 1), 1)]
-    timetables.append(mondays(8, date(2012, 12, 31), 2))
+    timetables = [
+        mondays(9, date(2012, 12, 17), repeats=2),
+        mondays(9, date(2012, 12, 18), repeats=2),
+        mondays(11, date(2012, 12, 1), repeats=1),
+        mondays(8, date(2012, 12, 31), repeats=2),
+    ]
     classes = records(courses=[(number, 1, 1, None, own) for number, own in enumerate(timetables)]).classes
     assert rows(timetable.room_clashes(classes)) == [("R", 0, 3, 2, date(2012, 12, 31))]
     assert bag(timetable.room_usage(classes)) == bag([("R", 2012, 18, 17, 1), ("R", 2013, 10, 9, 1)])
@@ -164,7 +169,7 @@ def catalogue():
 def test_groups_combine_lists_patterns_queries_and_exclusions(catalogue):
     groups = [
         ("core", "subject", None, None, "and", None, None),
-        ("six units", "subject", "query", "SELECT subject_id FROM subjects WHERE subject_name <> '{C}'", None, None, "core"),
+        ("named", "subject", "query", "SELECT subject_id FROM subjects WHERE subject_name < '{C}'", None, None, "core"),
         ("either", "subject", "enumerated", None, "or", False, "core"),
         ("level nine", "subject", "pattern", "COMP9###, ####9000,COMP1", None, False, "either"),
         ("maths", "subject", "pattern", "MATH####", None, True, "core"),
@@ -177,7 +182,7 @@ def test_groups_combine_lists_patterns_queries_and_exclusions(catalogue):
     members = expand_groups(catalogue, frame(GROUPS_SCHEMA, groups), listed).select("group_id", "member_id")
     expected = {
         "core": [1, 2],
-        "six units": [1, 2, 4],
+        "named": [1, 2, 4],
         "either": [1, 2, 3, 4],
         "level nine": [2, 3, 4],
         "maths": [4],
