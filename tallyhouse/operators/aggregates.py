@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numeric import int_percent, rounded_ratio
 from tallyhouse.operators.joins import summary_for_join
+from tallyhouse.operators.lookups import join_lookup
 
 
 def total(amount: Column | str) -> Column:
@@ -59,9 +60,12 @@ def nested_threshold(
 ) -> DataFrame:
     """The parents with at least ``min_children`` children that each have at least ``min_members`` distinct members.
 
-    ``children`` has one row per parent and child. Members are counted before the join, so it has no hot key.
+    ``children`` has one row per child. Members are counted only for the parents that have enough children at all.
     """
-    sizes = members.groupBy(child).agg(F.count_distinct(member).alias("_members"))
+    families = summary_for_join(children, [parent], F.count("*").alias("_size")).where(F.col("_size") >= min_children)
+    contenders = children.join(families, parent, "left_semi").select(child)
+    counted = join_lookup(members.select(child, member), contenders, child, "left_semi")
+    sizes = counted.groupBy(child).agg(F.count_distinct(member).alias("_members"))
     large = children.join(sizes.where(F.col("_members") >= min_members), child, "left_semi")
     return large.groupBy(parent).agg(F.count("*").alias("n_children")).where(F.col("n_children") >= min_children)
 

@@ -101,6 +101,8 @@ def partners_in_group(df: DataFrame, group: Sequence[str], member: str, tile: in
         return blocks.select(*group, F.col("_rows").alias(own), F.col("_block").alias(f"_block_{own}"), every_block)
 
     tiled = tiles("a", "b").join(tiles("b", "a"), [*group, "_block_a", "_block_b"]).select(*group, "a", "b")
+    # Tiles are small but yield many pairs, so they must not be merged into few tasks on account of their size.
+    tiled = tiled.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     facing = small.select(*group, F.col("_rows").alias("a"), F.col("_rows").alias("b")).unionByName(tiled)
     pairs = facing.withColumn("a", F.explode("a")).withColumn("b", F.explode("b"))
     return pairs.where(F.col("a")[member] < F.col("b")[member])

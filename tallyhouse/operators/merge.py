@@ -10,17 +10,17 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.numbering import with_row_number
 
 
-def latest_rows(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """Per key, the row that comes last by ``order_by``: all its columns, or only the keys and those in ``keep``.
+def latest_rows(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Per key, the row that comes last by ``order_by``.
 
     This is an aggregate rather than a window, so the versions of a hot key shrink to one per task before the shuffle.
     """
-    return _pick_rows(df, keys, order_by, keep, F.max_by)
+    return _pick_rows(df, keys, order_by, F.max)
 
 
-def earliest_rows(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+def earliest_rows(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Like ``latest_rows``, for the row that comes first."""
-    return _pick_rows(df, keys, order_by, keep, F.min_by)
+    return _pick_rows(df, keys, order_by, F.min)
 
 
 def merge_latest(target: DataFrame, batch: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -31,9 +31,10 @@ def merge_latest(target: DataFrame, batch: DataFrame, keys: Sequence[str], order
     """
     both = target.withColumn("_incoming", F.lit(False)).unionByName(batch.withColumn("_incoming", F.lit(True)))
     action = F.when(F.bool_and("_incoming"), "inserted").when(F.bool_or("_incoming"), "updated").otherwise("kept")
-    values = F.struct(*[name for name in target.columns if name not in keys])
-    merged = both.groupBy(*keys).agg(F.max_by(values, F.struct(*order_by)).alias("_row"), action.alias("merge_action"))
-    return merged.select(*keys, "_row.*", "merge_action")
+    version = _version(target.columns, keys, order_by)
+    merged = both.groupBy(*keys).agg(F.max(version).alias("_row"), action.alias("merge_action"))
+    values = [name for name in target.columns if name not in keys]
+    return merged.select("*", "_row.*").select(*keys, *values, "merge_action")
 
 
 def absent_rows(target: DataFrame, incoming: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -56,10 +57,11 @@ def delete_by_key(target: DataFrame, keys: DataFrame) -> DataFrame:
     return target.join(keys, keys.columns, "left_anti").select(*target.columns)
 
 
-def _pick_rows(
-    df: DataFrame, keys: Sequence[str], order_by: Sequence[str], keep: Sequence[str], pick: Callable[..., Column]
-) -> DataFrame:
-    names = [*keys, *keep] if keep else df.columns
-    values = F.struct(*[name for name in names if name not in keys])
-    picked = df.groupBy(*keys).agg(pick(values, F.struct(*order_by)).alias("_row"))
-    return picked.select(*[name if name in keys else F.col("_row")[name].alias(name) for name in names])
+def _pick_rows(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], pick: Callable[..., Column]) -> DataFrame:
+    picked = df.groupBy(*keys).agg(pick(_version(df.columns, keys, order_by)).alias("_row"))
+    return picked.select(*keys, "_row.*").select(*df.columns)
+
+
+def _version(names: Sequence[str], keys: Sequence[str], order_by: Sequence[str]) -> Column:
+    """A row's values as one struct that sorts by ``order_by``. The other values settle any tie, so retries agree."""
+    return F.struct(*order_by, *[name for name in names if name not in (*keys, *order_by)])

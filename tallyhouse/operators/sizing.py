@@ -3,9 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from tallyhouse.sources.scratch import materialize
 
 # Spark starts a task per 4 MiB of a small input. Decoding text is worth a task for much less of it, compressed.
 _BYTES_PER_SPLIT = 4 * 2**20
@@ -18,15 +15,9 @@ def input_bytes(df: DataFrame) -> int:
     return sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
 
 
-def as_lookup(df: DataFrame, *columns: str) -> DataFrame:
-    """Some columns of a filter or join of tables with unique keys, made ready to be joined with a much larger table.
-
-    Spark takes the size of a join for the product of its inputs, so it would shuffle the large table before finding
-    out that it needn't. If even the inputs are within ``spark.sql.autoBroadcastJoinThreshold``, the result is
-    broadcast. Otherwise it is written down, and Spark broadcasts or shuffles it according to its measured size.
-    """
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return (F.broadcast if input_bytes(df) <= limit else materialize)(df.select(*columns))
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether all that a frame reads is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return input_bytes(df) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 # A sketch with 2^14 entries has a standard error of about 0.8%.
@@ -14,6 +14,9 @@ SKETCH_BITS = 14
 # Per-task summaries are merged in this many groups first, so that no task merges those of a whole large scan.
 _MERGE_GROUPS = 256
 
+# The number of evenly spaced ranks at which a quantile sketch is read.
+_QUANTILE_POINTS = 500
+
 
 def distinct_sketches(df: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
     """One HyperLogLog ``sketch`` of at most 8 KiB per group. Sketches can be stored and combined later."""
@@ -31,11 +34,12 @@ def estimate_overlaps(df: DataFrame, period: str, member: str) -> DataFrame:
     Each period is reduced to one theta sketch, and only sketches are paired. Periods are calendar units such as
     years, so their number doesn't grow with the data.
     """
-    sketches = df.groupBy(period).agg(F.theta_sketch_agg(member, SKETCH_BITS).alias("sketch"))
+    partial = _by_merge_group(df, period).agg(F.theta_sketch_agg(member, SKETCH_BITS).alias("sketch"))
+    sketches = partial.groupBy(period).agg(F.theta_union_agg("sketch", SKETCH_BITS).alias("sketch"))
     calendar = sketches.agg(F.sort_array(F.collect_list(F.struct(period, "sketch"))).alias("periods"))
 
-    def overlaps(a, place):
-        def overlap(b):
+    def overlaps(a: Column, place: Column) -> Column:
+        def overlap(b: Column) -> Column:
             either = F.theta_sketch_estimate(F.theta_union(a["sketch"], b["sketch"], SKETCH_BITS))
             both = F.theta_sketch_estimate(F.theta_intersection(a["sketch"], b["sketch"]))
             periods = [a[period].alias(f"{period}_a"), b[period].alias(f"{period}_b")]
@@ -48,13 +52,33 @@ def estimate_overlaps(df: DataFrame, period: str, member: str) -> DataFrame:
 
 
 def estimate_quantiles(
-    df: DataFrame, keys: Sequence[str], measure: str, percents: Sequence[int], accuracy: int = 1000
+    df: DataFrame, keys: Sequence[str], measure: str, percents: Sequence[int], weight: str | None = None
 ) -> DataFrame:
-    """Per group and ``pct``, a value whose rank is off by at most ``1 / accuracy``, with the exact ``n_values``."""
-    quantiles = F.percentile_approx(measure, [percent / 100 for percent in percents], accuracy)
-    summaries = df.groupBy(*keys).agg(F.count(measure).alias("n_values"), quantiles.alias("_quantiles"))
-    placed = summaries.select(*keys, "n_values", F.posexplode("_quantiles").alias("_place", measure))
-    return placed.select(*keys, F.lit(list(percents))[F.col("_place")].alias("pct"), "n_values", measure)
+    """Per group and ``pct``, one of its values whose rank is off by at most 0.3%, with the exact ``n_values``.
+
+    A row counts ``weight`` times if that column is named, without being repeated: it enters one sketch for each binary
+    digit of its weight. Every sketch is read at evenly spaced ranks, and these few points are merged by weight.
+    """
+    copies = (F.col(weight) if weight else F.lit(1)).cast("bigint")
+    digit = F.explode(F.sequence(F.lit(0), F.length(F.bin(copies)) - 1))
+    ranks = F.expr(f"array({', '.join(f'{(point + 0.5) / _QUANTILE_POINTS}D' for point in range(_QUANTILE_POINTS))})")
+    points = (
+        df.dropna(subset=[measure])
+        .withColumn("_digit", digit)
+        .where(F.bit_get(copies, "_digit") == 1)
+        .groupBy(*keys, "_digit")
+        .agg(F.expr("shiftleft(count(*), _digit) AS _mass"), F.percentile_approx(measure, ranks, 1000).alias("_points"))
+        .select(*keys, "_mass", F.explode("_points").alias(measure))
+    )
+    group = Window.partitionBy(*keys)
+    masses = {"_so_far": F.sum("_mass").over(group.orderBy(measure)), "_all": F.sum("_mass").over(group)}
+    return (
+        points.withColumns(masses)
+        .withColumn("pct", F.explode(F.lit(list(percents))))
+        .where(F.col("_so_far") / F.col("_all") >= F.col("pct") / 100)
+        .groupBy(*keys, "pct")
+        .agg(F.expr(f"max(_all) DIV {_QUANTILE_POINTS} AS n_values"), F.min(measure).alias(measure))
+    )
 
 
 def estimate_frequent(df: DataFrame, name: str, min_share: float, error: float) -> DataFrame:
@@ -63,8 +87,8 @@ def estimate_frequent(df: DataFrame, name: str, min_share: float, error: float)
     One pass keeps a frequent-items sketch whose ``n_occurrences`` are within ``error * n_total`` of the truth.
     """
     tracked, kept = F.lit(math.ceil(4 / error)), F.lit(math.ceil(1 / (min_share - error)))
-    values = df.where(F.col(name).isNotNull()).withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS)
-    partial = values.groupBy("_group").agg(
+    values = df.where(F.col(name).isNotNull())
+    partial = _by_merge_group(values).agg(
         F.call_function("approx_top_k_accumulate", F.col(name), tracked).alias("sketch"), F.count("*").alias("n_total")
     )
     # With a constant key, no rows make no group. Spark can't combine zero sketches.
@@ -85,3 +109,7 @@ def sample_per_group(df: DataFrame, keys: Sequence[str], size: int, seed: int) -
     """
     lottery = Window.partitionBy(*keys).orderBy(F.xxhash64(F.lit(seed), *df.columns), *df.columns)
     return df.withColumn("_draw", F.row_number().over(lottery)).where(F.col("_draw") <= size).drop("_draw")
+
+
+def _by_merge_group(df: DataFrame, *keys: str) -> GroupedData:
+    return df.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy(*keys, "_group")

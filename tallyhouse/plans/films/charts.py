@@ -49,8 +49,9 @@ def sampled_series(tables: FilmTables, size: int = 100, seed: int = 0) -> DataFr
 
 def success_quantiles(tables: FilmTables, percents: Sequence[int] = (5, 25, 50, 75, 95)) -> DataFrame:
     """Estimated quantiles of success per original language. A few tiny budgets make the mean useless."""
-    points = _points(tables.films()).dropna(subset=["language", "success_impact"])
-    return estimate_quantiles(points, ["language"], "success_impact", percents).withColumnRenamed("n_values", "n_films")
+    movies = tables.weighted_movies().withColumnRenamed("original_language", "language").dropna(subset=["language"])
+    quantiles = estimate_quantiles(movies, ["language"], "success_impact", percents, weight="n_films")
+    return quantiles.withColumnRenamed("n_values", "n_films")
 
 
 def genre_year_leaders(tables: FilmTables) -> DataFrame:

@@ -24,7 +24,7 @@ def describe_enrolments(records: Catalog, last_known_year: int) -> DataFrame:
     above those of the same subjects and years. Marks after ``last_known_year`` enter no feature.
     """
     dated = records.course_terms.dropna(subset=["year"])
-    marked = materialize(with_course(records.marks.dropna(subset=["mark"]), dated, "subject_id", "year"))
+    marked = materialize(with_course(records, records.marks.dropna(subset=["mark"]), dated, "subject_id", "year"))
     known = F.when(F.col("year") <= last_known_year, F.col("mark"))
     above_all = known - (marked.agg(F.avg(known)).first()[0] or 0.0)
     subjects = materialize(_yearly_means(marked, "subject", above_all, _SUBJECT_PRIOR))

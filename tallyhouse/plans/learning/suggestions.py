@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_for_grouping, join_null_safe, summary_for_join
 from tallyhouse.operators.numbering import with_row_number
-from tallyhouse.plans.university.records import with_course
+from tallyhouse.plans.university.records import attendance
 from tallyhouse.sources.catalog import Catalog
 from tallyhouse.sources.scratch import materialize
 
@@ -31,7 +31,7 @@ def suggest_subjects(records: Catalog, current: tuple[int, str], upcoming: tuple
     year, term = current
     courses = records.course_terms
     past = courses.where(F.col("year") <= year)
-    history = with_course(records.course_enrolments, past, "subject_id", "semester_id", "year", "term")
+    history = attendance(records, past, "subject_id", "semester_id", "year", "term")
     offered = courses.where((F.col("year") == upcoming[0]) & (F.col("term") == upcoming[1]))
     candidates = materialize(offered.select("subject_id").distinct())
     taken = materialize(

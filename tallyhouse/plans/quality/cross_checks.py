@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.reconcile import count_differences, reconcile_many, reconcile_value, register_verdict_function
-from tallyhouse.plans.university.records import ENROLMENT_KEY, MARK_RANGE, PASS_MARK, RATING_RANGE, VERSION_ORDER
+from tallyhouse.plans.university.records import (
+    ENROLMENT_KEY,
+    MARK_RANGE,
+    PASS_MARK,
+    RATING_RANGE,
+    VERSION_ORDER,
+    attendance,
+)
 from tallyhouse.sources.catalog import Catalog
 from tallyhouse.sources.scratch import materialize
 
@@ -69,7 +76,7 @@ def register_semester_checks(records: Catalog) -> None:
 
     It has one row per semester, which compares the students in its courses with the students in a program.
     """
-    in_courses = records.course_enrolments.join(records.courses, "course_id").select("semester_id", "student_id")
+    in_courses = attendance(records, records.courses, "semester_id").select("semester_id", "student_id")
     in_programs = records.program_enrolments.select("semester_id", "student_id")
     differences = count_differences(in_courses, in_programs, per=["semester_id"])
     every_semester = records.semesters.select("semester_id", "semester_name").join(differences, "semester_id", "left")
@@ -85,9 +92,8 @@ def register_semester_checks(records: Catalog) -> None:
 
 def _first_and_last(feed: DataFrame, *names: str) -> DataFrame:
     """Per enrolment, some columns of its earliest version as ``first`` and of its latest as ``last``."""
-    values, version = F.struct(*names), F.struct(*VERSION_ORDER)
-    ends = [F.min_by(values, version).alias("first"), F.max_by(values, version).alias("last")]
-    return feed.groupBy(*ENROLMENT_KEY).agg(*ends)
+    first, last = (pick(F.struct(*VERSION_ORDER, *names)).dropFields(*VERSION_ORDER) for pick in (F.min, F.max))
+    return feed.groupBy(*ENROLMENT_KEY).agg(first.alias("first"), last.alias("last"))
 
 
 def _named(name: str, outcome: DataFrame) -> DataFrame:

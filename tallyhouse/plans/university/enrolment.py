@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numeric import int_percent
 from tallyhouse.operators.aggregates import distinct_reach
 from tallyhouse.operators.joins import partners_in_group, summary_for_join
-from tallyhouse.operators.merge import latest_rows
-from tallyhouse.operators.sizing import as_lookup
 from tallyhouse.operators.sketches import distinct_sketches, estimate_distinct, estimate_overlaps
-from tallyhouse.plans.university.records import ENROLMENT_KEY, RATING_RANGE, VERSION_ORDER, with_course, within
+from tallyhouse.plans.university.records import (
+    ENROLMENT_KEY,
+    RATING_RANGE,
+    attendance,
+    current_results,
+    with_course,
+    within,
+)
 from tallyhouse.sources.catalog import Catalog
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import TableStore
@@ -32,7 +37,7 @@ def courses_without_program(records: Catalog) -> DataFrame:
     """The semesters in which a student took courses for credit without being in any program."""
     semester = ["student_id", "semester_id"]
     taken = records.course_enrolments.select(*ENROLMENT_KEY).distinct()
-    credited = with_course(taken, records.course_subjects.where(F.col("uoc") > 0), "semester_id", "uoc")
+    credited = with_course(records, taken, records.course_subjects.where(F.col("uoc") > 0), "semester_id", "uoc")
     loads = credited.groupBy(*semester).agg(F.count("*").alias("n_courses"), F.sum("uoc").alias("uoc"))
     return loads.join(records.program_enrolments.select(*semester).distinct(), semester, "left_anti")
 
@@ -57,10 +62,10 @@ def program_mix_by_year(records: Catalog) -> DataFrame:
 
 def subject_combinations(records: Catalog) -> DataFrame:
     """For each two subject codes that are taken in one semester, the students who do so and the international ones."""
-    taken = with_course(records.course_enrolments, records.course_subjects, "semester_id", "code")
+    taken = attendance(records, records.course_subjects, "semester_id", "code")
     loads = materialize(taken.select("student_id", "semester_id", "code").distinct())
     together = partners_in_group(loads, ["student_id", "semester_id"], "code")
-    international = as_lookup(records.student_types.where(F.col("stype") == "intl"), "student_id", "stype")
+    international = records.student_types.where(F.col("stype") == "intl")
     return (
         together.selectExpr("a.code AS code_a", "b.code AS code_b", "student_id")
         .distinct()
@@ -72,8 +77,7 @@ def subject_combinations(records: Catalog) -> DataFrame:
 
 def teaching_load(records: Catalog) -> DataFrame:
     """Per staff member: courses, subjects, distinct students, and the mean rating that those enrolments gave."""
-    versions = records.course_enrolments.select(*ENROLMENT_KEY, *VERSION_ORDER, within("stueval", RATING_RANGE))
-    enrolments = materialize(latest_rows(versions, ENROLMENT_KEY, VERSION_ORDER, keep=["stueval"]))
+    enrolments = materialize(current_results(records.course_enrolments, within("stueval", RATING_RANGE)))
     duties = records.course_staff.select("staff_id", "course_id").distinct()
     duties = materialize(duties.join(records.courses.select("course_id", "subject_id"), "course_id"))
     ratings = [F.sum("stueval").alias("stars"), F.count("stueval").alias("votes")]
@@ -100,7 +104,7 @@ def estimate_unit_headcounts(records: Catalog, output: str) -> DataFrame:
     so any other span of years can be had later without reading the enrolments again.
     """
     keys = ["unit_code", "year"]
-    taught = with_course(records.course_enrolments, records.offerings.dropna(subset=keys), *keys)
+    taught = attendance(records, records.offerings.dropna(subset=keys), *keys)
     tables = {"student_sketches": distinct_sketches(taught, keys, "student_id")}
     stored = TableStore(taught.sparkSession, output).publish(tables).read("student_sketches")
     periods = stored.withColumn("period", F.explode(F.array(F.col("year").cast("string"), F.lit("all"))))

@@ -9,7 +9,7 @@ from tallyhouse.functions.numeric import int_percent, rounded_ratio
 from tallyhouse.operators import aggregates, joins, merge, ranking
 from tallyhouse.operators.nesting import list_rows
 from tallyhouse.plans.university.progress import TERMS
-from tallyhouse.plans.university.records import PASS_MARK, VERSION_ORDER, open_records, pass_counts
+from tallyhouse.plans.university.records import PASS_MARK, VERSION_ORDER, attendance, open_records, pass_counts
 from tallyhouse.sources.catalog import read_table, register_views
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.store import TableStore
@@ -123,7 +123,7 @@ def people_who_taught(spark: SparkSession, data_dir: str) -> DataFrame:
 def active_program_enrolments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The program enrolments whose student took a course in that same semester."""
     records, semester = open_records(spark, data_dir), ["student_id", "semester_id"]
-    studied = records.course_enrolments.join(records.courses, "course_id").select(*semester).distinct()
+    studied = attendance(records, records.courses, "semester_id").select(*semester).distinct()
     return records.program_enrolments.join(studied, semester, "left_semi").select("enrolment_id", *semester)
 
 
@@ -143,7 +143,7 @@ def heavy_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
 def convenors_who_tutor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staff who were both a convenor and a tutor within one semester."""
     records = open_records(spark, data_dir)
-    duties = records.course_staff.join(records.courses, "course_id")
+    duties = records.course_staff.distinct().join(records.courses, "course_id")
     return joins.co_occurring(duties, "staff_id", "semester_id", "role_name", ["Convenor", "Tutor"])
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.aggregates import cohort_share
 from tallyhouse.operators.graphs import chain_ends, chain_totals, connected_components, shortest_paths
 from tallyhouse.operators.joins import summary_for_join
-from tallyhouse.plans.university.records import with_course
+from tallyhouse.plans.university.records import attendance
 from tallyhouse.sources.catalog import Catalog
 
 # A subject code in free text: four capitals and four digits that are not part of a longer word.
@@ -78,7 +78,7 @@ def equivalence_classes(records: Catalog) -> DataFrame:
     classes = subjects.join(labels.withColumnRenamed("node", "subject_id"), "subject_id", "left").select(
         "subject_id", F.coalesce("component", "subject_id").alias("class_id")
     )
-    taken = with_course(records.course_enrolments, records.courses.join(classes, "subject_id"), "class_id")
+    taken = attendance(records, records.courses.join(classes, "subject_id"), "class_id")
     members = classes.unionByName(taken.select("class_id", "student_id").distinct(), allowMissingColumns=True)
     counts = [F.count("subject_id").alias("class_size"), F.count("student_id").alias("n_students")]
     sized = classes.join(summary_for_join(members, ["class_id"], *counts), "class_id")

@@ -12,15 +12,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.aggregates import pivot_max
 from tallyhouse.operators.joins import join_for_grouping, summary_for_join
-from tallyhouse.operators.merge import latest_rows
 from tallyhouse.operators.nesting import nest_json, with_unpacked
 from tallyhouse.operators.ranking import top_k_with_ties
 from tallyhouse.plans.university.hierarchies import required_codes
 from tallyhouse.plans.university.records import (
     ENROLMENT_KEY,
     PASS_MARK,
-    VERSION_ORDER,
     academic_standing,
+    current_results,
     mean_marks,
     pass_counts,
     with_course,
@@ -37,13 +36,13 @@ TRANSCRIPT_FIELDS = "starts date, code string, mark int, grade string"
 
 def honours_lists(records: Catalog, min_marks: int = 3, k: int = 10) -> DataFrame:
     """The ``k`` best rounded mean marks of every semester, with ties."""
-    marks = with_course(records.marks, records.course_terms, "semester_id")
+    marks = with_course(records, records.marks, records.course_terms, "semester_id")
     return top_k_with_ties(mean_marks(marks, ["semester_id", "student_id"], min_marks), "avg_mark", k, ["semester_id"])
 
 
 def standing_history(records: Catalog) -> DataFrame:
     """Every student's standing in each semester with a mark, beside their standing in the one before."""
-    marks = with_course(records.marks, records.course_terms, "semester_id", "starts")
+    marks = with_course(records, records.marks, records.course_terms, "semester_id", "starts")
     counts = pass_counts(marks, ["student_id", "semester_id", "starts"])
     in_time = Window.partitionBy("student_id").orderBy("starts", "semester_id")
     return (
@@ -61,7 +60,7 @@ def weighted_average_marks(records: Catalog) -> DataFrame:
     """
     semester = ["student_id", "semester_id", "starts"]
     for_credit = records.offerings.where(F.col("uoc") > 0)
-    credited = with_course(records.marks.dropna(subset=["mark"]), for_credit, "semester_id", "starts", "uoc")
+    credited = with_course(records, records.marks.dropna(subset=["mark"]), for_credit, "semester_id", "starts", "uoc")
     entries = credited.select(*semester, (F.col("mark") * F.col("uoc").cast("bigint")).alias("points"), "uoc")
     sums = (
         entries.unionByName(records.program_terms.select(*semester), allowMissingColumns=True)
@@ -89,7 +88,7 @@ def pass_rates_by_term(records: Catalog, terms: Sequence[str] = TERMS) -> DataFr
 
 def prerequisite_coverage(records: Catalog, pass_mark: int = PASS_MARK) -> DataFrame:
     """Per subject, its enrolments and those whose student had passed every required code in an earlier semester."""
-    taken = materialize(with_course(records.marks, records.offerings, "subject_id", "code", "starts"))
+    taken = materialize(with_course(records, records.marks, records.offerings, "subject_id", "code", "starts"))
     subjects = records.subjects.select("subject_id", required_codes().alias("codes"))
     subjects = subjects.withColumn("n_required", F.size("codes"))
     demands = subjects.select("subject_id", "n_required", F.explode("codes").alias("code"))
@@ -119,8 +118,8 @@ def publish_transcripts(records: Catalog, output: str) -> DataFrame:
     Returns the stored rows with ``n_entries`` and ``mark_sum`` taken from the unpacked text, as control totals. A
     transcript has one object per course, however many versions the feed holds.
     """
-    results = latest_rows(records.course_enrolments, ENROLMENT_KEY, VERSION_ORDER, keep=["mark", "grade"])
-    described = with_course(results, records.offerings, "starts", "code")
+    results = current_results(records.course_enrolments, "mark", "grade")
+    described = with_course(records, results, records.offerings, "starts", "code")
     packed = nest_json(described, ["student_id"], ["starts", "code", "mark", "grade"], "transcript")
     stored = TableStore(packed.sparkSession, output).publish({"transcripts": packed}).read("transcripts")
     mark_sum = F.aggregate(

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numeric import int_percent, rounded_ratio
 from tallyhouse.operators.aggregates import success_rate
-from tallyhouse.operators.joins import join_for_grouping
+from tallyhouse.operators.lookups import join_lookup
 from tallyhouse.operators.merge import latest_rows
-from tallyhouse.operators.sizing import as_lookup
 from tallyhouse.sources.catalog import Catalog
 
 # An enrolment is a student in a course. The feed may hold several versions of it, and the last in this order counts.
@@ -35,20 +34,27 @@ def within(name: str, bounds: tuple[int, int]) -> Column:
     return F.when(F.col(name).between(*bounds), F.col(name)).alias(name)
 
 
-def with_course(rows: DataFrame, courses: DataFrame, *columns: str) -> DataFrame:
-    """The rows whose course is among ``courses``, a table or view with one row per course, with some of its columns."""
-    return rows.join(as_lookup(courses, "course_id", *columns), "course_id")
+def current_results(feed: DataFrame, *values: Column | str) -> DataFrame:
+    """Each enrolment once, with some values of its latest version."""
+    versions = feed.select(*ENROLMENT_KEY, *VERSION_ORDER, *values)
+    return latest_rows(versions, ENROLMENT_KEY, VERSION_ORDER).drop(*VERSION_ORDER)
 
 
-def current_marks(feed: DataFrame, courses: DataFrame | None = None) -> DataFrame:
-    """Each enrolment once, with the ``mark`` of its latest version; an impossible mark counts as none.
+def marks_in(records: Catalog, courses: DataFrame) -> DataFrame:
+    """The view ``marks`` for a few courses. The feed is narrowed to them before its versions are resolved."""
+    feed = join_lookup(records.course_enrolments, courses.select("course_id"), "course_id", "left_semi")
+    return current_results(feed, within("mark", MARK_RANGE))
 
-    With ``courses``, the feed is narrowed to those before its versions are resolved.
-    """
-    if courses is not None:
-        feed = join_for_grouping(feed, as_lookup(courses, "course_id"), ["course_id"], "left_semi")
-    versions = feed.select(*ENROLMENT_KEY, *VERSION_ORDER, within("mark", MARK_RANGE))
-    return latest_rows(versions, ENROLMENT_KEY, VERSION_ORDER, keep=["mark"])
+
+def with_course(records: Catalog, enrolments: DataFrame, courses: DataFrame, *columns: str) -> DataFrame:
+    """The enrolments whose course is among ``courses``, a view with one row per course, with some of its columns."""
+    lookup = courses.select("course_id", *columns)
+    return join_lookup(enrolments, lookup, "course_id", keys_from=records.course_enrolments)
+
+
+def attendance(records: Catalog, courses: DataFrame, *columns: str) -> DataFrame:
+    """Who took which of ``courses``, with a row for every version and copy: for jobs that count distinct students."""
+    return with_course(records, records.course_enrolments.select(*ENROLMENT_KEY), courses, *columns)
 
 
 def pass_counts(marks: DataFrame, keys: list[str], pass_mark: int = PASS_MARK) -> DataFrame:
@@ -120,7 +126,7 @@ def _program_terms(records: Catalog) -> DataFrame:
 
 
 def _marks(records: Catalog) -> DataFrame:
-    return current_marks(records.course_enrolments)
+    return current_results(records.course_enrolments, within("mark", MARK_RANGE))
 
 
 def _affiliations(records: Catalog) -> DataFrame:
@@ -149,7 +155,7 @@ HELPER_VIEWS = {
     "course_terms": _course_terms,
     "offerings": _offerings,
     "program_terms": _program_terms,
-    # Every enrolment with its current mark.
+    # Every enrolment with its current mark; an impossible mark counts as none.
     "marks": _marks,
     # The elements of list columns as rows.
     "affiliations": _affiliations,

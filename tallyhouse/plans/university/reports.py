@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.aggregates import cohort_share, nested_threshold, pivot_max
 from tallyhouse.operators.joins import co_occurring, divide
+from tallyhouse.operators.lookups import join_lookup
 from tallyhouse.operators.nesting import list_rows
 from tallyhouse.operators.ranking import argmax_rows, top_k_with_ties
 from tallyhouse.plans.university.records import (
     PASS_MARK,
     academic_standing,
-    current_marks,
+    attendance,
+    marks_in,
     mean_marks,
     pass_counts,
-    with_course,
 )
 from tallyhouse.sources.catalog import Catalog
 from tallyhouse.sources.scratch import materialize
@@ -35,15 +36,15 @@ def teachers_of(records: Catalog, student_name: str) -> DataFrame:
     namesakes = records.persons.where(F.col("is_student") & (F.col("name") == student_name))
     ambiguous = F.raise_error(F.lit(f"Several students are named {student_name}"))
     student_id = namesakes.agg(F.when(F.count("*") > 1, ambiguous).otherwise(F.max("person_id"))).scalar()
-    taken = records.course_enrolments.where(F.col("student_id") == student_id)
-    staff = records.course_staff.join(taken, "course_id", "left_semi").select("staff_id").distinct()
+    taken = records.course_enrolments.where(F.col("student_id") == student_id).select("course_id").distinct()
+    staff = join_lookup(records.course_staff, taken, "course_id", "left_semi").select("staff_id").distinct()
     return _with_person(records, staff, "staff_id").select("campus_no", "name")
 
 
 def co_enrolled(records: Catalog, codes: Sequence[str], stype: str = "intl") -> DataFrame:
     """The students of one type who took all the given subject codes in the same semester."""
     courses = records.offerings.where(F.col("code").isin(*codes))
-    taken = with_course(records.course_enrolments, courses, "semester_id", "code")
+    taken = attendance(records, courses, "semester_id", "code")
     students = _of_type(records, co_occurring(taken, "student_id", "semester_id", "code", codes), stype)
     return _with_person(records, students, "student_id").select("campus_no", "name").distinct()
 
@@ -90,7 +91,9 @@ def role_holders(records: Catalog, role: str = "Dean", unit_type: str = "Faculty
     in_units = held.join(records.units.where(F.col("unit_type") == unit_type), "unit_code")
     appointments = in_units.selectExpr("person_id AS staff_id", "start_date AS starting", "unit AS school").distinct()
     loads = (
-        records.course_staff.join(appointments, "staff_id", "left_semi")
+        join_lookup(records.course_staff, appointments.select("staff_id").distinct(), "staff_id", "left_semi")
+        .select("staff_id", "course_id")
+        .distinct()
         .join(records.course_subjects, "course_id")
         .groupBy("staff_id")
         .agg(F.count_distinct("subject_id").alias("num_subjects"))
@@ -118,7 +121,7 @@ def peak_years(records: Catalog, stype: str = "intl") -> DataFrame:
 
 def top_students(records: Catalog, year: int, term: str, min_marks: int = 3, k: int = 10) -> DataFrame:
     """A semester's ``k`` best students by rounded mean mark, best first, with all who tie with the last."""
-    marks = current_marks(records.course_enrolments, _in_term(records.course_terms, year, term))
+    marks = marks_in(records, _in_term(records.course_terms, year, term))
     best = top_k_with_ties(materialize(mean_marks(marks, ["student_id"], min_marks)), "avg_mark", k)
     named = _with_person(records, best, "student_id").select("campus_no", "name", "avg_mark")
     return named.orderBy(F.desc("avg_mark"), "campus_no")
@@ -126,7 +129,7 @@ def top_students(records: Catalog, year: int, term: str, min_marks: int = 3, k:
 
 def intake_standing(records: Catalog, year: int, term: str, intake: str, pass_mark: int = PASS_MARK) -> DataFrame:
     """The academic standing after a semester of the students whose campus number starts with ``intake``."""
-    marks = current_marks(records.course_enrolments, _in_term(records.course_terms, year, term))
+    marks = marks_in(records, _in_term(records.course_terms, year, term))
     students = _with_person(records, pass_counts(marks, ["student_id"], pass_mark), "student_id")
     return students.where(F.col("campus_no").cast("string").startswith(intake)).select(
         "campus_no", "name", academic_standing(F.col("attempts"), F.col("passes")).alias("academic_standing")
@@ -149,7 +152,7 @@ def pass_rates(
     family = materialize(offered.select("course_id", "code", "name", "year", "term"))
     required = records.terms.where(F.col("year").between(*years) & in_terms).select("year", "term")
     regular = family.join(divide(family, required, ["code"]), "code", "left_semi")
-    rates = pass_counts(current_marks(records.course_enrolments, family), ["course_id"], pass_mark)
+    rates = pass_counts(marks_in(records, family), ["course_id"], pass_mark)
     rated = regular.join(rates, "course_id").withColumn("year", F.substr(F.col("year").cast("string"), F.lit(3)))
     names = {term: f"{term.lower()}_ps_rate" for term in terms}
     return pivot_max(rated, ["code", "name", "year"], "term", names, "rate").orderBy("code", "name", "year")

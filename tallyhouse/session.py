@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash rather than sort a join if each partition of its smaller side turns out to be within this size.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # With more groups than this in a task, a sketch aggregate falls back to sorting its input. The default is 128.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Streams and graph passes run the same stages again and again; the default of 100 has them compiled each time.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression takes longer than building the plan.

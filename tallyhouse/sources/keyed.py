@@ -6,9 +6,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_for_grouping, join_null_safe, summary_for_join
+from tallyhouse.operators.lookups import within_span
 from tallyhouse.operators.merge import earliest_rows, latest_rows
 from tallyhouse.sources.store import Snapshot, Transaction
 
@@ -43,15 +43,6 @@ class KeyedTable:
         return (earliest_rows if self.keep_earliest else latest_rows)(rows, self.keys, self.order_by)
 
 
-def within_span(stored: DataFrame, batch: DataFrame, name: str) -> DataFrame:
-    """The stored rows whose value in a column lies between the batch's lowest and highest.
-
-    The bounds reach the Parquet reader. If the column follows arrival, as times and running ids do, old files are
-    skipped, and a batch costs what its own span holds rather than what the table holds.
-    """
-    return stored.where(F.col(name).between(batch.agg(F.min(name)).scalar(), batch.agg(F.max(name)).scalar()))
-
-
 def rows_with_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows whose key occurs in a batch. The first key column is the one by which files are skipped."""
     nearby = within_span(stored, batch, keys[0])

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numeric import rounded_ratio
 from tallyhouse.operators.aggregates import total
+from tallyhouse.operators.lookups import within_span
 from tallyhouse.plans.university.loads import ENROLMENTS, with_outcome
 from tallyhouse.plans.university.records import ENROLMENT_KEY, MARK_RANGE, PASS_MARK, VERSION_ORDER, within
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources.catalog import Catalog
-from tallyhouse.sources.keyed import KeyedTable, rows_with_keys, within_span
+from tallyhouse.sources.keyed import KeyedTable, rows_with_keys
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import Snapshot, Transaction
 from tallyhouse.streaming.counters import add_counts, revise

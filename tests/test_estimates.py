@@ -60,6 +60,17 @@ def test_success_quantiles(spark):
         assert min(abs(place - n_films * pct / 100) for place in places) <= n_films / 100 + 1
 
 
+def test_weighted_quantiles_never_repeat_a_row():
+    weights = [1 + value % 7 for value in range(30_000)]
+    heavy = [("heavy", float(value), 10**12 if value == 7 else 3) for value in range(100)]
+    df = frame("g string, x double, n bigint", [("even", float(x), n) for x, n in enumerate(weights)] + heavy)
+    estimates = rows(sketches.estimate_quantiles(df.repartition(4), ["g"], "x", [5, 50, 95], weight="n"))
+    assert bag(row for row in estimates if row[0] == "heavy") == bag(("heavy", p, 10**12 + 297, 7) for p in (5, 50, 95))
+    for _, pct, n_values, estimate in (row for row in estimates if row[0] == "even"):
+        assert n_values == sum(weights)
+        assert sum(weights[: int(estimate)]) / n_values == pytest.approx(pct / 100, abs=0.003)
+
+
 def assert_frequent(estimates: list[tuple], truth: Counter) -> None:
     total, reported = truth.total(), {name: count for name, count, _ in estimates}
     assert {n_total for _, _, n_total in estimates} == {total}

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_for_grouping, summary_for_join
-from tallyhouse.operators.sizing import as_lookup, spread
+from tallyhouse.operators.lookups import join_lookup
+from tallyhouse.operators.sizing import spread
 from tallyhouse.plans.films import queries as films
 from tallyhouse.plans.indicators import queries as indicators
 from tallyhouse.plans.indicators.replay import with_spell
 from tallyhouse.plans.university import queries as university
-from tallyhouse.plans.university.records import open_records
+from tallyhouse.plans.university.records import attendance, open_records
 from tests.support import bag, data_dir
 
 
@@ -45,20 +46,25 @@ def test_no_filter_repeats_a_costly_decoding(spark, query, n_parses):
 
 def test_versions_are_combined_before_the_shuffle(spark):
     text = plan(open_records(spark, data_dir("sf0.01")).marks)
-    assert text.count("Exchange") == 1 and text.index("Exchange") < text.index("partial_max_by")
+    assert text.count("Exchange") == 1 and text.index("Exchange") < text.index("partial_max")
 
 
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, configure):
     records = open_records(spark, data_dir("sf0.001"))
-
-    def joined() -> DataFrame:
-        return records.course_enrolments.join(as_lookup(records.offerings, "course_id", "code"), "course_id")
-
-    assert re.search(r"BroadcastHashJoin \[course_id.*BuildRight", plan(joined()))
-    broadcast_rows = bag(joined())
+    assert re.search(r"BroadcastHashJoin \[course_id.*BuildRight", plan(attendance(records, records.offerings, "code")))
     configure({"spark.sql.autoBroadcastJoinThreshold": "100"})
-    assert "Broadcast" not in plan(joined())
-    assert bag(joined()) == broadcast_rows
+    assert "Broadcast" not in plan(attendance(records, records.offerings, "code"))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_gives_the_plain_result_with_identical_rows_in_several_tasks(spark, configure, how):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    keys = "CASE id % 4 WHEN 0 THEN 7 WHEN 1 THEN 999 WHEN 2 THEN id END AS key"
+    facts, lookup = spark.range(0, 1200, numPartitions=8).selectExpr(keys), spark.range(5, 500).selectExpr("id AS key")
+    joined = join_lookup(facts, lookup, "key", how)
+    assert bag(joined) == bag(facts.join(lookup, "key", how))
+    placed = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert len({task for key, task in placed if key == (999 if how == "left_anti" else 7)}) > 1
 
 
 def test_only_an_input_with_too_few_splits_is_spread(spark):

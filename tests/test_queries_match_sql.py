@@ -24,7 +24,9 @@ def messy_dir(tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", RESTATED)
-def test_query_matches_sql(spark, messy_dir, name):
+def test_query_matches_sql(spark, messy_dir, configure, name):
     query, sql, given_dir = named_queries()[name], RESTATED[name], data_dir("sf0.01")
     assert assert_matches_sql(query(spark, given_dir), sql, given_dir) > 0
+    # Without broadcasts and with every partition kept, small tables take the paths that large ones do.
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     assert_matches_sql(query(spark, messy_dir), sql, messy_dir)
