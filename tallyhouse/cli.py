@@ -73,6 +73,12 @@ def show(store: str, table: str) -> None:
     snapshot.read(table).show()
 
 
+def stale(store: str) -> None:
+    """List the old versions and unfinished writes in a store, which may be removed while no job is using it."""
+    for path in TableStore(build_session(), store).snapshot().stale_paths():
+        print(path)
+
+
 def films(movies: str, credits: str, output: str) -> None:
     """Publish the film table, the largest casts and the chart data from two CSV exports."""
     run_film_job(build_session(), movies, credits, output).read("top_cast").orderBy("position").show()
@@ -129,7 +135,20 @@ def stream(job: str, landing: str, store: str, data: str | None = None, every: s
     start_stream(read_feed(spark, landing, table), TableStore(spark, store), step, every).awaitTermination()
 
 
-_COMMANDS = (queries, query, show, films, import_calls, delete_calls, restore, load_enrolments, reports, audit, stream)
+_COMMANDS = (
+    queries,
+    query,
+    show,
+    stale,
+    films,
+    import_calls,
+    delete_calls,
+    restore,
+    load_enrolments,
+    reports,
+    audit,
+    stream,
+)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

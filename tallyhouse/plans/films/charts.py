@@ -15,6 +15,7 @@ from tallyhouse.operators.numbering import with_row_number
 from tallyhouse.operators.ranking import argmax_rows
 from tallyhouse.operators.sketches import estimate_quantiles, sample_per_group
 from tallyhouse.plans.films.preparation import FilmTables
+from tallyhouse.sources.scratch import materialize
 
 _POINT = ("language", "movie_id", "vote_average", "success_impact")
 
@@ -37,7 +38,7 @@ def language_series(tables: FilmTables) -> DataFrame:
 def spoken_series(tables: FilmTables) -> DataFrame:
     """Rating against success, one series per first spoken language. Films without one are left out."""
     language = first_field(decode_records("spoken_languages", "name string"), "name")
-    return series_points(with_computed_once(tables.films(), "language", language).select(*_POINT), "language")
+    return series_points(materialize(tables.films().withColumn("language", language).select(*_POINT)), "language")
 
 
 def sampled_series(tables: FilmTables, size: int = 100, seed: int = 0) -> DataFrame:

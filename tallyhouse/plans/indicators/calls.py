@@ -50,7 +50,7 @@ def screen_calls(calls: DataFrame, output: str) -> Snapshot:
     """Publish each call once: in ``accepted``, or in ``refused`` with the name and value of its bad argument."""
     judged, refused = with_refusal(calls), F.col("argument").isNotNull()
     tables = {"accepted": judged.where(~refused).select(*calls.columns), "refused": judged.where(refused)}
-    once_each = {name: rows.dropDuplicates(["call_id"]) for name, rows in tables.items()}
+    once_each = {name: rows.distinct() for name, rows in tables.items()}
     return TableStore(calls.sparkSession, output).publish(once_each)
 
 

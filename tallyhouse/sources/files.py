@@ -19,6 +19,12 @@ class Folder:
         """Whether the folder holds a file of this name."""
         return self._system.exists(self._child(name))
 
+    def names(self) -> list[str]:
+        """What the folder holds; nothing if it doesn't exist."""
+        if not self._system.exists(self._path):
+            return []
+        return [status.getPath().getName() for status in self._system.listStatus(self._path)]
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._child(name))

@@ -4,7 +4,7 @@ Plain Spark writes can't replace a table safely or update two tables as one. Her
 a *part*, and takes effect only when a small commit file lists it::
 
     <root>/<table>/<part>/...        ordinary Parquet, CSV or JSON files
-    <root>/_commits/<version>.json   each table's schema and parts
+    <root>/_commits/<version>.json   each table's schema and parts, with the number of appends that each part holds
 
 A job that stops part way leaves the last commit as it was, and a frame that is being read stays valid because nothing
 is overwritten or deleted. A store expects one writer at a time.
@@ -55,13 +55,27 @@ class Snapshot:
         return name in self._tables
 
     def paths(self, name: str) -> list[str]:
-        """The folders that hold a table's rows, for readers that don't use this library."""
+        """The folders and files that hold a table's rows, for readers that don't use this library."""
         return [f"{self.store.root}/{name}/{part}" for part in self._tables[name]["parts"]]
 
     def read(self, name: str) -> DataFrame:
         """All rows of a table."""
         return self._read_parts(name, self._tables[name]["parts"])
 
+    def stale_paths(self) -> list[str]:
+        """What lies in the tables' folders without being part of this commit: old versions and unfinished writes.
+
+        Those of the newest commit can be removed while no job is using the store. The library leaves that to its user.
+        """
+        stale = []
+        for name, table in self._tables.items():
+            listed = {f"{name}/{part}" for part in table["parts"]}
+            parents = {name} | {path.rpartition("/")[0] for path in listed}
+            for parent in parents:
+                children = Folder(self.store.spark, f"{self.store.root}/{parent}").names()
+                stale += {f"{parent}/{child}" for child in children} - listed - parents
+        return sorted(f"{self.store.root}/{path}" for path in stale)
+
     def _schema(self, name: str) -> StructType:
         return StructType.fromJson(self._tables[name]["schema"])
 
@@ -106,13 +120,20 @@ class Transaction(Snapshot):
         return self.append(name, rows)
 
     def delete(self, name: str, keys: DataFrame) -> None:
-        """Remove the rows that equal a row of ``keys`` in its columns, rewriting only the parts that hold any."""
-        if not self.paths(name):
+        """Remove the rows that equal a row of ``keys`` in its columns, rewriting only the files that hold any.
+
+        The other files of their parts stay where they are, and are listed one by one from then on.
+        """
+        parts, rows = self._tables[name]["parts"], self.read(name)
+        if not parts:
             return
-        part_of_row = F.element_at(F.split("_metadata.file_path", "/"), -2)
-        hits = self.read(name).select(*keys.columns, part_of_row.alias("_part")).join(keys, keys.columns, "left_semi")
-        touched = hits.agg(F.collect_set("_part")).first()[0]
+        located = rows.select(*keys.columns, F.substring_index("_metadata.file_path", "/", -2).alias("_file"))
+        touched = located.join(keys, keys.columns, "left_semi").agg(F.collect_set("_file")).first()[0]
         if touched:
+            broken_up = {part: parts.pop(part) for part in parts.keys() & {file.split("/")[0] for file in touched}}
+            for part, file in (path.split("/")[-2:] for path in rows.inputFiles()):
+                if part in broken_up:
+                    parts[f"{part}/{file}"] = broken_up[part]
             self._rewrite(name, touched, partial(delete_by_key, keys=keys))
 
     def compact(self, name: str, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:

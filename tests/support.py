@@ -63,7 +63,8 @@ def bag(source: DataFrame | Iterable[tuple]) -> Counter:
 
 def assert_matches_sql(df: DataFrame, sql: str, folder: str) -> int:
     """Check a frame's column names, types and rows against DuckDB's, and return the number of rows."""
-    relation = duckdb_over(folder).sql(sql)
+    cursor = duckdb_over(folder).cursor()
+    relation = cursor.sql(sql)
     types = [str(kind).lower() for kind in relation.types]
     assert df.dtypes == [(name, _SPARK_TYPE_NAMES.get(kind, kind)) for name, kind in zip(relation.columns, types)]
     actual, expected = bag(df), bag(relation.fetchall())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -19,14 +20,25 @@ RESTATED = {
 
 
 @pytest.fixture(scope="module")
-def messy_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("messy"), seed=1)
+def comparisons(spark, request, tmp_path_factory):
+    """The selected comparisons, run a few at a time because one alone leaves most cores idle."""
+    queries, given_dir = named_queries(), data_dir("sf0.01")
+    messy_dir = write_tables(tmp_path_factory.mktemp("messy"), seed=1)
+    # Without broadcasts and with every partition kept, small tables take the paths that large ones do.
+    as_if_large = spark.newSession()
+    as_if_large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    as_if_large.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+    def compare(name: str) -> None:
+        assert assert_matches_sql(queries[name](spark, given_dir), RESTATED[name], given_dir) > 0
+        assert_matches_sql(queries[name](as_if_large, messy_dir), RESTATED[name], messy_dir)
+
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", RESTATED)
-def test_query_matches_sql(spark, messy_dir, configure, name):
-    query, sql, given_dir = named_queries()[name], RESTATED[name], data_dir("sf0.01")
-    assert assert_matches_sql(query(spark, given_dir), sql, given_dir) > 0
-    # Without broadcasts and with every partition kept, small tables take the paths that large ones do.
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    assert_matches_sql(query(spark, messy_dir), sql, messy_dir)
+def test_query_matches_sql(comparisons, name):
+    comparisons[name].result()

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import shutil
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,14 +69,28 @@ def test_declared_types_and_defaults(store):
     assert (store.read("t").columns, rows(store.read("t"))) == (["other"], [])
 
 
-def test_delete_rewrites_only_the_parts_that_hold_a_key(store):
+def test_delete_rewrites_only_the_files_that_hold_a_key(spark, store):
+    with store.transaction() as change:
+        change.append("t", numbers(-1))
+        change.append("t", spark.range(0, 6, numPartitions=3).toDF("n"))
+    files = set(store.read("t").inputFiles())
+    for key in (0, 2, 3, 9):
+        with store.transaction() as change:
+            change.delete("t", numbers(key))
+    assert bag(store.read("t")) == bag([(-1,), (1,), (4,), (5,)])
+    assert len(files & set(store.read("t").inputFiles())) == 2
+
+
+def test_removing_the_stale_paths_leaves_exactly_the_current_rows(spark, store):
+    store.publish({"t": numbers(7)})
+    store.publish({"t": spark.range(0, 4, numPartitions=2).toDF("n")})
+    store.write_part("t", numbers(8), "parquet")
     with store.transaction() as change:
-        change.append("t", numbers(1, 2))
-        change.append("t", numbers(3, 4))
-        untouched, touched = change.paths("t")
-        change.delete("t", numbers(4, 9))
-    assert bag(store.read("t")) == bag([(1,), (2,), (3,)])
-    assert untouched in store.snapshot().paths("t") and touched not in store.snapshot().paths("t")
+        change.delete("t", numbers(0))
+    for path in map(Path, store.snapshot().stale_paths()):
+        shutil.rmtree(path) if path.is_dir() else path.unlink()
+    on_disk = spark.read.parquet(f"{store.root}/t/*")
+    assert bag(store.read("t")) == bag(on_disk) == bag([(1,), (2,), (3,)])
 
 
 def test_deleting_from_an_empty_table_does_nothing(store):
