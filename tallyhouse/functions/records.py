@@ -31,9 +31,9 @@ _PYTHON_TEXT = "|".join(
 )
 _PYTHON_VALUE = f"{_PYTHON_TEXT}|{_NUMBER}|None|True|False"
 
-# Each copied value is marked with NUL, which no readable cell holds. These replacements then respell Python's bare
-# words, fill in absent fields and take the marks off all other values.
-_RESPELLINGS = {"\0None": "null", "\0True": "true", "\0False": "false", "\0 ": "null", "\0": ""}
+# Each copied value is marked with \N, an escape that no readable cell holds. These replacements then respell Python's
+# bare words, fill in absent fields and take the marks off all other values.
+_RESPELLINGS = {r":\NNone": ":null", r":\NTrue": ":true", r":\NFalse": ":false", r":\N ": ":null", r":\N": ":"}
 
 
 def decode_records(cell: Column | str, fields: str) -> Column:
@@ -72,7 +72,7 @@ def _python_as_json(cell: Column, names: Sequence[str]) -> Column:
     field = "|".join([*wanted, f"(?:{_PYTHON_TEXT}){_COLON}(?:{_PYTHON_VALUE})"])
     record = rf"\{{{_GAP}(?:(?:{field}){_GAP}(?:,{_GAP}|(?=\}})))*+\}}{_GAP}"
     before, after = rf"(?:\A{_GAP}\[{_GAP}|(?!\A))", rf"(?:,?{_GAP}(\]){_GAP}\z|,{_GAP})"
-    copies = ",".join(f'"{name}":\0${group} ' for group, name in enumerate(names, start=1))
+    copies = ",".join(rf'"{name}":\\N${group} ' for group, name in enumerate(names, start=1))
     text = F.regexp_replace(cell, rf"(?s)\G(?:{before}{record}{after}|.+)", f"{{{copies}}}${len(names) + 1},")
     for marked, spelling in _RESPELLINGS.items():
         text = F.replace(text, F.lit(marked), F.lit(spelling))

@@ -15,7 +15,8 @@ from tallyhouse.operators.numbering import with_row_number
 
 def first_rows(df: DataFrame, order_by: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows with their ``position``. Each task keeps its best ``k``, so nothing is sorted in full."""
-    return df.orderBy(*order_by).limit(k).select(F.row_number().over(Window.orderBy(*order_by)).alias("position"), "*")
+    first = df.orderBy(*order_by).limit(k).coalesce(1).sortWithinPartitions(*order_by)
+    return first.select((F.monotonically_increasing_id() + 1).cast("int").alias("position"), "*")
 
 
 def most_frequent(df: DataFrame, name: str, k: int, weight: str | None = None) -> DataFrame:
@@ -26,19 +27,19 @@ def most_frequent(df: DataFrame, name: str, k: int, weight: str | None = None) -
 def top_k_with_ties(df: DataFrame, measure: str, k: int, keys: Sequence[str] = ()) -> DataFrame:
     """Per group, the rows that fewer than ``k`` others beat, with their ``place``. Ties share a place and leave gaps.
 
-    Places are worked out on the counts of each group's ``k`` highest values and joined back. No task has to hold a
-    group, even if most of it ties, but ``df`` is read twice. Rows without a measure are not ranked.
+    The places come from exactly ``k`` rows of each group, to which every task cuts its share, and are joined back by
+    value. No task has to hold a group, even if most of it ties, but ``df`` is read twice. Rows without a measure are
+    not ranked.
     """
     ranked = df.where(F.col(measure).isNotNull())
-    counts = ranked.groupBy(*keys, measure).agg(F.count("*").alias("_tied"))
-    best_first = Window.partitionBy(*keys).orderBy(F.desc(measure))
+    values, best_first = ranked.select(*keys, measure), F.desc(measure)
     if keys:
-        highest = counts.withColumn("_nth", F.row_number().over(best_first)).where(F.col("_nth") <= k)
+        position = F.row_number().over(Window.partitionBy(*keys).orderBy(best_first))
+        leaders = values.withColumn("position", position).where(F.col("position") <= k)
     else:
-        highest = counts.orderBy(F.desc(measure)).limit(k)
-    place = (F.sum("_tied").over(best_first) - F.col("_tied") + 1).alias("place")
-    places = highest.select(*keys, measure, place).where(F.col("place") <= k)
-    return join_null_safe(ranked, places.withColumn("place", F.col("place").cast("int")), [*keys, measure])
+        leaders = first_rows(values, [best_first], k)
+    places = leaders.groupBy(*keys, measure).agg(F.min("position").alias("place"))
+    return join_null_safe(ranked, places, [*keys, measure])
 
 
 def argmax_rows(df: DataFrame, keys: Sequence[str], measure: str, *others: Column) -> DataFrame:

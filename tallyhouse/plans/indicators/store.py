@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import iso_stamp
 from tallyhouse.operators.merge import absent_rows, assign_ids, earliest_rows
+from tallyhouse.operators.ranking import top_bottom
 from tallyhouse.plans.indicators import reads
 from tallyhouse.plans.indicators.calls import (
     CALL_ORDER,
@@ -21,7 +22,7 @@ from tallyhouse.plans.indicators.calls import (
 from tallyhouse.plans.indicators.responses import YEARS
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.store import TableStore
+from tallyhouse.sources.store import TableStore, Transaction
 
 SCHEMAS = {
     "headers": """
@@ -82,8 +83,7 @@ class CollectionStore:
             first_deletes = earliest_rows(deletes, ["indicator_code"], CALL_ORDER)
             removed = materialize(first_deletes.join(stored, "indicator_code").select("call_id", "id"))
             with_entries = removed.join(change.read("entries"), "id", "left")
-            ids = removed.select("id")
-            run_concurrently(self.tables.spark, [partial(change.delete, name, ids) for name in SCHEMAS])
+            _remove(change, removed)
         sizes = with_entries.groupBy("call_id", "id").agg(F.count("pos").alias("entries_removed"))
         return deletes.join(sizes, "call_id", "left").select(
             "call_id",
@@ -93,6 +93,14 @@ class CollectionStore:
             F.coalesce("entries_removed", F.lit(0)).alias("entries_removed"),
         )
 
+    def delete(self, ids: DataFrame) -> DataFrame:
+        """Remove the collections in a column ``id``. Returns each distinct id as ``deleted`` or ``not_found``."""
+        with self.tables.transaction() as change:
+            stored = change.read("headers").select("id", F.lit("deleted").alias("status"))
+            outcomes = materialize(ids.select("id").distinct().join(stored, "id", "left"))
+            _remove(change, outcomes)
+        return outcomes.fillna("not_found", ["status"])
+
     def restore(self, headers: DataFrame, entries: DataFrame, highest_id: int) -> None:
         """Replace the store's whole content."""
         with self.tables.transaction() as change:
@@ -133,6 +141,25 @@ class CollectionStore:
         labels = snapshot.read("headers").select("id", "indicator_code", "indicator_value")
         return labels.join(snapshot.read("entries"), "id")
 
+    def value(self, collection_id: int, year: int, country: str) -> DataFrame:
+        """A collection's first entry for a year and country, if any. ``reads.lookup_values`` answers many at once."""
+        return self._year(collection_id, year).where(F.col("country") == country).orderBy("pos").limit(1).drop("pos")
+
+    def rank(self, collection_id: int, year: int, spec: str | None = None) -> DataFrame:
+        """A collection's entries for a year: all in source order, the largest ``N`` or the smallest ``-N``.
+
+        Raises ``ValueError`` for a bad spec. ``reads.rank_years`` answers many requests at once.
+        """
+        return top_bottom(self._year(collection_id, year), "value", spec, source_order=["pos"]).drop("pos")
+
+    def _year(self, collection_id: int, year: int) -> DataFrame:
+        return self.observations().where((F.col("id") == collection_id) & (F.col("year") == year))
+
+
+def _remove(change: Transaction, collections: DataFrame) -> None:
+    ids = collections.select("id")
+    run_concurrently(ids.sparkSession, [partial(change.delete, name, ids) for name in SCHEMAS])
+
 
 def _import_statuses(attempts: DataFrame, headers: DataFrame, highest_before: int) -> DataFrame:
     stored = headers.select("indicator_code", "id", "called_at", F.col("call_id").alias("created_by"))

@@ -37,7 +37,8 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | st
     """Read CSV files whose fields may span lines. A wrong header or a malformed record is an error.
 
     Without a schema, one extra pass over all records finds each column's type, and every empty field is null.
-    A file with multi-line fields can't be split, so a large export should consist of many files.
+    A file with multi-line fields can't be split, so a large export should consist of many files. In a file whose
+    own lines end in CRLF, Spark reads a CRLF inside a field as LF.
     """
     reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False)
     if schema is not None:

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numeric import rounded_ratio
 from tallyhouse.operators.aggregates import total
 from tallyhouse.operators.lookups import within_span
+from tallyhouse.operators.merge import latest_rows
 from tallyhouse.plans.university.loads import ENROLMENTS, with_outcome
 from tallyhouse.plans.university.records import ENROLMENT_KEY, MARK_RANGE, PASS_MARK, VERSION_ORDER, within
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources.catalog import Catalog
-from tallyhouse.sources.keyed import KeyedTable, rows_with_keys
+from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import Snapshot, Transaction
 from tallyhouse.streaming.counters import add_counts, revise
@@ -44,7 +45,7 @@ def update_course_figures(records: Catalog, change: Transaction, entries: DataFr
     change.create(MARKS.name, versions.schema)
     stored = change.read(MARKS.name)
     arrived = MARKS.upsert(change, versions)
-    tallies = _moves(rows_with_keys(stored, arrived, ENROLMENT_KEY), arrived)
+    tallies = _moves(within_span(stored, arrived, "student_id"), arrived)
     if COURSE_FIGURES.name in change:
         touched = COURSE_FIGURES.read(change, only=arrived)
         tallies = tallies.unionByName(touched.select("course_id", F.inline("mark_counts")))
@@ -84,15 +85,13 @@ def current_outcome_counts(snapshot: Snapshot) -> DataFrame:
 
 
 def _moves(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """For each enrolment of a batch, one student more at its current mark and one less at its previous mark."""
-    version = F.struct(*VERSION_ORDER, "mark")
-    both = stored.withColumn("is_stored", F.lit(True)).unionByName(arrived, allowMissingColumns=True)
-    ends = both.groupBy(*ENROLMENT_KEY).agg(
-        F.max(F.when(F.col("is_stored"), version)).alias("before"), F.max(version).alias("after")
-    )
-    joined = F.struct(F.col("after.mark"), F.lit(1).alias("n"))
-    left = F.struct(F.col("before.mark"), F.when(F.col("before").isNull(), 0).otherwise(-1).alias("n"))
-    return ends.select("course_id", F.inline(F.array(joined, left)))
+    """For each version that takes effect, one student more at its mark and one less at the mark that it replaces."""
+    key, version = list(ENROLMENT_KEY), F.struct(*VERSION_ORDER, "mark")
+    replaced = latest_rows(stored.join(arrived, key, "left_semi"), key, VERSION_ORDER)
+    paired = arrived.join(replaced.select(*key, version.alias("before")), key, "left")
+    came, went = F.struct("mark", F.lit(1).alias("n")), F.struct("before.mark", F.lit(-1).alias("n"))
+    moves = F.when(F.col("before").isNull(), F.array(came)).when(version > F.col("before"), F.array(came, went))
+    return paired.select("course_id", F.inline(moves))
 
 
 def _figures(tallies: DataFrame) -> DataFrame:

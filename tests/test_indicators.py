@@ -119,6 +119,20 @@ def test_reading_a_store(store):
     assert sorted(rows(ranked)) == [(1, 1, "D"), (1, 2, "A"), (2, 1, "A")]
 
 
+def test_a_single_collection_is_addressed_by_its_id(store):
+    store.import_calls(log(("import", "X", SERIES), ("import", "Y", SERIES)))
+    assert rows(store.value(2, 2012, "A")) == [(2, "Y", "Label", "A", 2012, 1.5)]
+    assert rows(store.value(2, 2012, "B")) == rows(store.rank(3, 2012)) == []
+    ranked = {spec: [row.country for row in store.rank(1, 2012, spec).collect()] for spec in (None, "1", "2", "-2")}
+    assert ranked == {None: ["A", "D", "A"], "1": ["D"], "2": ["D", "A"], "-2": ["A", "A"]}
+    with pytest.raises(ValueError):
+        store.rank(1, 2012, "--1")
+
+    assert bag(store.delete(frame("id bigint", [(1,), (1,), (7,)]))) == bag([(1, "deleted"), (7, "not_found")])
+    assert rows(store.delete(frame("id bigint", [(1,)]))) == [(1, "not_found")]
+    assert rows(store.tables.read("entries").select("id").distinct()) == rows(store.list().select("id")) == [(2,)]
+
+
 def test_zeros_and_other_years_are_kept_on_request(store):
     calls = log(("import", "X", response(("A", "1999", 0), ("A", "2012", 1))))
     store.import_calls(calls, years=(1990, 1999), keep_zero=True)

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.records import decode_field, decode_records, first_field, pluck_sorted
 from tests.support import values_of
 
-TRICKY_PIECES = ["None", "True", "False", ",", "]", "}", "'", '"', "\\", "\\x41", "\x00", "\n", " ", "\U000e0001", "$1"]
-texts = st.lists(st.sampled_from(TRICKY_PIECES) | st.text(max_size=3), max_size=6).map("".join)
+PIECES = ["None", "True", "False", ",", "]", "}", "'", '"']
+PIECES += ["\\", "\\x41", ":\\N", "\x00", "\n", " ", "\U000e0001", "$1"]
+texts = st.lists(st.sampled_from(PIECES) | st.text(max_size=3), max_size=6).map("".join)
 records = st.fixed_dictionaries(
     {},
     optional={

@@ -135,6 +135,13 @@ def test_top_bottom_breaks_ties_by_source_order_in_both_directions(spec, expecte
     assert [pos for pos, _ in rows(ranking.top_bottom(df, "x", spec, ["pos"]))] == expected
 
 
+@pytest.mark.parametrize("k", [3, 50])
+def test_first_rows_are_numbered_in_order_even_if_there_are_fewer_than_k(spark, configure, k):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    first = ranking.first_rows(spark.range(0, 20, numPartitions=4), [F.desc("id")], k)
+    assert rows(first) == list(enumerate(range(19, -1, -1), start=1))[:k]
+
+
 def test_sort_by_spec_delivers_numbered_rows_in_order():
     df = frame("id int, a int, b string", [(1, 1, "b"), (2, None, "a"), (3, 2, "a"), (5, 1, "B"), (4, 1, "B")])
     ordered = ranking.sort_by_spec(df, "-a,b", ["a", "b"], tie_break="id")
