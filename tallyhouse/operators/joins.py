@@ -95,14 +95,15 @@ def partners_in_group(df: DataFrame, group: Sequence[str], member: str, tile: in
     small = join_for_grouping(df, large, group, "left_anti").groupBy(*group).agg(members).where("size(_rows) > 1")
     block = F.pmod(F.xxhash64(member), "_blocks").alias("_block")
     blocks = join_for_grouping(df, large, group).groupBy(*group, "_blocks", block).agg(members)
+    meeting, n_tasks = [*group, "_block_a", "_block_b"], int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def tiles(own: str, other: str) -> DataFrame:
+    def side(own: str, other: str) -> DataFrame:
+        """Blocks are small but yield many pairs. A fixed number of tasks keeps Spark from merging them by size."""
         every_block = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias(f"_block_{other}")
-        return blocks.select(*group, F.col("_rows").alias(own), F.col("_block").alias(f"_block_{own}"), every_block)
+        copies = blocks.select(*group, F.col("_rows").alias(own), F.col("_block").alias(f"_block_{own}"), every_block)
+        return copies.repartition(n_tasks, *meeting)
 
-    tiled = tiles("a", "b").join(tiles("b", "a"), [*group, "_block_a", "_block_b"]).select(*group, "a", "b")
-    # Tiles are small but yield many pairs, so they must not be merged into few tasks on account of their size.
-    tiled = tiled.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tiled = side("a", "b").join(side("b", "a"), meeting).select(*group, "a", "b")
     facing = small.select(*group, F.col("_rows").alias("a"), F.col("_rows").alias("b")).unionByName(tiled)
     pairs = facing.withColumn("a", F.explode("a")).withColumn("b", F.explode("b"))
     return pairs.where(F.col("a")[member] < F.col("b")[member])

@@ -16,7 +16,7 @@ HOT_SHARE = 0.005
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", keys_from: DataFrame | None = None
 ) -> DataFrame:
-    """An inner, left, semi or anti join with ``lookup``, a filter or join of tables with unique keys.
+    """An inner, left, semi or anti join with ``lookup``, which has one row per key and no more rows than its inputs.
 
     Spark takes the size of a join for the product of its inputs, and would shuffle ``rows`` before finding out that
     it needn't. So the lookup is broadcast if even its inputs are small, and otherwise written down and measured. If

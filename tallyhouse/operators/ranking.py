@@ -1,4 +1,8 @@
-"""Sorting, and picking the best rows with or without ties."""
+"""Sorting, and picking the best rows with or without ties.
+
+The operators that keep ties read their input twice. Materialize it first if it is costly, or if its measure is a
+floating-point sum, which may come out differently each time.
+"""
 
 from __future__ import annotations
 
@@ -28,8 +32,7 @@ def top_k_with_ties(df: DataFrame, measure: str, k: int, keys: Sequence[str] = (
     """Per group, the rows that fewer than ``k`` others beat, with their ``place``. Ties share a place and leave gaps.
 
     The places come from exactly ``k`` rows of each group, to which every task cuts its share, and are joined back by
-    value. No task has to hold a group, even if most of it ties, but ``df`` is read twice. Rows without a measure are
-    not ranked.
+    value. No task has to hold a group, even if most of it ties. Rows without a measure are not ranked.
     """
     ranked = df.where(F.col(measure).isNotNull())
     values, best_first = ranked.select(*keys, measure), F.desc(measure)
@@ -45,7 +48,7 @@ def top_k_with_ties(df: DataFrame, measure: str, k: int, keys: Sequence[str] = (
 def argmax_rows(df: DataFrame, keys: Sequence[str], measure: str, *others: Column) -> DataFrame:
     """Every row that ties for the highest measure of its group, or of the table if there are no keys.
 
-    ``others`` are further aggregates of the group to put beside its winners. ``df`` is read twice.
+    ``others`` are further aggregates of the group to put beside its winners.
     """
     if not keys and not others:
         return df.where(F.col(measure) == df.agg(F.max(measure)).scalar())

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import DATE_FORMATS, day_first, parse_date
 from tallyhouse.functions.records import decode_records, pluck_sorted
 from tallyhouse.operators.columns import drop_zero, keep_columns, minmax_scale, set_key, with_relative_gain
-from tallyhouse.operators.joins import join_for_grouping, join_null_safe, natural_join, summary_for_join
+from tallyhouse.operators.joins import join_null_safe, natural_join
+from tallyhouse.operators.lookups import join_lookup
 from tallyhouse.operators.numbering import with_total_before
 from tallyhouse.operators.profile import summarize
 from tallyhouse.operators.sizing import spread
@@ -68,13 +69,11 @@ class FilmTables:
         Totals over this frame equal those over ``films()``, but an id that both exports repeat m and n times costs
         m + n rows instead of m * n.
         """
-        copies = summary_for_join(self.credits, ["movie_id"], F.count("*").alias("n_films"))
-        return join_for_grouping(_budgeted(self.movies), copies, ["movie_id"])
+        return _with_matches(_budgeted(self.movies), self.credits)
 
     def weighted_credits(self) -> DataFrame:
         """Each ``credits`` row that is part of a film, once, with ``n_films``."""
-        copies = summary_for_join(_budgeted(self.movies), ["movie_id"], F.count("*").alias("n_films"))
-        return join_for_grouping(self.credits, copies, ["movie_id"])
+        return _with_matches(self.credits, _budgeted(self.movies))
 
     def with_clean_cast(self) -> FilmTables:
         """Replace ``cast_list`` by its character names, sorted and comma-joined; an unreadable cell becomes null.
@@ -118,6 +117,10 @@ def measure_summary(tables: FilmTables) -> DataFrame:
     return summarize(scaled, ["budget", "success_impact", "popularity"], weight="n_films")
 
 
+def _with_matches(rows: DataFrame, others: DataFrame) -> DataFrame:
+    return join_lookup(rows, others.groupBy("movie_id").agg(F.count("*").alias("n_films")), "movie_id")
+
+
 def _budgeted(rows: DataFrame) -> DataFrame:
     kept = drop_zero(keep_columns(rows, KEPT_COLUMNS), "budget")
     return set_key(with_relative_gain(kept, "revenue", "budget", "success_impact"), "movie_id")

@@ -119,6 +119,17 @@ YEARLY_EXTREMES = with_log(
     )
 )
 
+PENDING_REVISIONS = with_log("""
+    WITH cells AS (
+        SELECT call_id, country, year, arg_min(value, pos) AS value FROM kept WHERE country IS NOT NULL GROUP BY ALL),
+    newest AS (
+        SELECT DISTINCT ON (indicator_code) * FROM successes ORDER BY indicator_code, called_at DESC, call_id DESC)
+    SELECT indicator_code, country, year, old.value AS stored_value, new.value AS latest_value,
+           CASE WHEN old.value IS NULL THEN 'added' WHEN new.value IS NULL THEN 'withdrawn' ELSE 'revised' END AS change
+    FROM (FROM collections JOIN cells USING (call_id)) old
+    FULL JOIN (FROM newest JOIN cells USING (call_id)) new USING (indicator_code, country, year)
+    WHERE old.value IS DISTINCT FROM new.value""")
+
 FILLED_RECORDS = with_log("SELECT * FROM records WHERE value <> 0")
 
 PERIOD_YEARS = with_log(r"""

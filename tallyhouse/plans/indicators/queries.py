@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.indicators import reads
+from tallyhouse.plans.indicators import reads, revisions
 from tallyhouse.plans.indicators.calls import (
     calls_with_verb,
     first_imports,
@@ -84,6 +84,11 @@ def yearly_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reads.extremes(observations(first_imports(_calls(spark, data_dir))))
 
 
+def pending_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored values that the provider has since revised, added or withdrawn."""
+    return revisions.pending_revisions(_calls(spark, data_dir))
+
+
 def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "indicator_calls")
 

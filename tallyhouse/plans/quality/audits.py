@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.rules import exactly_one
 from tallyhouse.operators import audit
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.joins import summary_for_join, union_all
 from tallyhouse.plans.university import constraints
 from tallyhouse.sources.catalog import Catalog
-from tallyhouse.sources.scratch import scratch_scope
+from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.store import Snapshot, TableStore
 
 
@@ -41,6 +41,18 @@ def ambiguous_variations(records: Catalog) -> DataFrame:
     return broken.select("enrolment_id", "pos", "student_id", "subject_code", problem.alias("problem"))
 
 
+def inconsistent_credit(records: Catalog) -> DataFrame:
+    """The external subjects that were credited as more than one subject code, with the students who got each.
+
+    Students who bring the same subject from elsewhere should be given the same credit for it.
+    """
+    decisions = records.variations.dropna(subset=["ext_equiv", "subject_code"])
+    n_students = F.count_distinct("student_id").alias("n_students")
+    outcomes = materialize(decisions.groupBy("ext_equiv", "subject_code").agg(n_students))
+    variety = summary_for_join(outcomes, ["ext_equiv"], F.count("*").alias("n_codes"))
+    return outcomes.join(variety.where(F.col("n_codes") > 1), "ext_equiv")
+
+
 def check_keys(records: Catalog, output: str) -> DataFrame:
     """Publish each repeated key value with its count as ``repeated_keys``, and return one summary row per key."""
     return _publish_violations(audit.audit_keys(records, constraints.KEYS), output, "repeated_keys")
@@ -61,6 +73,7 @@ def run_audits(records: Catalog, output: str) -> Snapshot:
         "rule_breaches": rule_breaches(records),
         "overlong_texts": overlong_texts(records),
         "ambiguous_variations": ambiguous_variations(records),
+        "inconsistent_credit": inconsistent_credit(records),
         "key_summary": keys.summary,
         "repeated_keys": keys.violations,
         "foreign_key_summary": foreign_keys.summary,

@@ -85,6 +85,14 @@ AMBIGUOUS_VARIATIONS = _over_lists(
     ]
 )
 
+INCONSISTENT_CREDIT = _over_lists(
+    [
+        """SELECT ext_equiv, subject_code, count(DISTINCT student_id) AS n_students,
+                  count(*) OVER (PARTITION BY ext_equiv) AS n_codes
+           FROM variations WHERE ext_equiv IS NOT NULL AND subject_code IS NOT NULL GROUP BY 1, 2 QUALIFY n_codes > 1"""
+    ]
+)
+
 KEY_SUMMARY = _over_lists(
     f"""SELECT '{name}' AS key_name, coalesce(sum(n), 0)::BIGINT AS n_rows,
                coalesce(sum(n) FILTER (incomplete), 0)::BIGINT AS n_null,

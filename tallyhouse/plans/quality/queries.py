@@ -34,6 +34,11 @@ def ambiguous_variations(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.ambiguous_variations(open_records(spark, data_dir))
 
 
+def inconsistent_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """External subjects for which different students were given different credit."""
+    return audits.inconsistent_credit(open_records(spark, data_dir))
+
+
 def overlong_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Texts over their length limit."""
     return audits.overlong_texts(open_records(spark, data_dir))

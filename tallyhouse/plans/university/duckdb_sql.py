@@ -208,6 +208,23 @@ PREREQUISITE_COVERAGE = with_marks(f"""
             WHERE t.subject_id = s.subject_id) AS n_covered
     FROM subjects s""")
 
+_CREDIT = with_marks("""
+    WITH passed AS (
+        SELECT student_id, subject_code, max(uoc) AS uoc FROM marks JOIN courses USING (course_id)
+        JOIN subjects USING (subject_id) WHERE mark >= 50 AND uoc > 0 GROUP BY ALL),
+    granted AS (
+        SELECT student_id, program_id, subject_code, max(uoc) AS uoc
+        FROM (SELECT student_id, program_id, unnest(variations, max_depth := 2) FROM program_enrolments)
+        JOIN subjects USING (subject_code) ANTI JOIN passed USING (student_id, subject_code)
+        WHERE vtype = 'advstanding' AND uoc > 0 GROUP BY ALL)
+    SELECT DISTINCT student_id, program_id, uoc AS uoc_required,
+           (SELECT coalesce(sum(uoc), 0) FROM passed p WHERE p.student_id = e.student_id)::BIGINT AS uoc_passed,
+           (SELECT coalesce(sum(uoc), 0) FROM granted g
+            WHERE g.student_id = e.student_id AND g.program_id = e.program_id)::BIGINT AS uoc_granted
+    FROM program_enrolments e JOIN programs USING (program_id)""")
+
+DEGREE_PROGRESS = f"SELECT *, uoc_passed + uoc_granted >= uoc_required AS complete FROM ({_CREDIT})"
+
 TRANSCRIPTS = with_marks(f"""
     SELECT student_id,
            to_json(list({{'starts': start_date, 'code': subject_code, 'mark': mark, 'grade': grade}}
@@ -257,6 +274,11 @@ ROOM_USAGE = f"""
            count(*) FILTER (n > 1) AS double_booked_hours
     FROM (SELECT room_no, day, hour, count(*) AS n FROM {_BOOKED_HOURS} GROUP BY ALL) GROUP BY ALL"""
 
+OVERFULL_COURSES = """
+    SELECT course_id, count(DISTINCT student_id) AS n_students, max(capacity) AS seats
+    FROM course_enrolments JOIN (SELECT course_id, unnest(classes, max_depth := 2) FROM courses) USING (course_id)
+    WHERE capacity >= 0 GROUP BY course_id HAVING n_students > seats"""
+
 ROOM_CLASHES = f"""
     WITH booked AS (SELECT DISTINCT * FROM {_BOOKED_HOURS})
     SELECT room_no, a.course_id AS course_a, b.course_id AS course_b, count(*) AS clash_hours, min(day) AS first_date

@@ -1,4 +1,4 @@
-"""How students do over time: honours, standing, averages, transcripts and prerequisites.
+"""How students do over time: honours, standing, averages, prerequisites, credit and transcripts.
 
 Marks are summed per student and semester before any window, so a student's window holds at most a row per semester.
 """
@@ -112,6 +112,36 @@ def prerequisite_coverage(records: Catalog, pass_mark: int = PASS_MARK) -> DataF
     return subjects.drop("codes").join(counts, "subject_id", "left").withColumn("n_covered", n_covered).fillna(0)
 
 
+def degree_progress(records: Catalog, pass_mark: int = PASS_MARK) -> DataFrame:
+    """For each student and program that they were in, the credit that it requires and the credit that they hold.
+
+    A subject code counts once, however often it was passed. Advanced standing adds the credit of a code that the
+    student hasn't passed, in the program that granted it; exemptions and substitutions carry none.
+    """
+    student, membership, credit = ["student_id"], ["student_id", "program_id"], F.max("uoc").alias("uoc")
+    passes = records.marks.where(F.col("mark") >= pass_mark)
+    credited = with_course(records, passes, records.course_subjects.where(F.col("uoc") > 0), "code", "uoc")
+    passed = materialize(credited.groupBy(*student, "code").agg(credit))
+    granted = (
+        records.variations.where(F.col("vtype") == "advstanding")
+        .select(*membership, F.col("subject_code").alias("code"))
+        .distinct()
+        .join(passed, [*student, "code"], "left_anti")
+        .join(summary_for_join(records.subject_versions.where(F.col("uoc") > 0), ["code"], credit), "code")
+        .groupBy(*membership)
+        .agg(F.sum("uoc").alias("uoc_granted"))
+    )
+    return (
+        records.program_enrolments.select(*membership)
+        .distinct()
+        .join(records.programs.selectExpr("program_id", "uoc AS uoc_required"), "program_id")
+        .join(passed.groupBy(*student).agg(F.sum("uoc").alias("uoc_passed")), student, "left")
+        .join(granted, membership, "left")
+        .fillna(0, ["uoc_passed", "uoc_granted"])
+        .withColumn("complete", F.col("uoc_passed") + F.col("uoc_granted") >= F.col("uoc_required"))
+    )
+
+
 def publish_transcripts(records: Catalog, output: str) -> DataFrame:
     """Publish each student's current results as one JSON array in the table ``transcripts``.
 

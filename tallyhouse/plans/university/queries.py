@@ -117,6 +117,11 @@ def prerequisite_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return progress.prerequisite_coverage(open_records(spark, data_dir))
 
 
+def degree_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The credit that each student has passed and been granted, against what their programs require."""
+    return progress.degree_progress(open_records(spark, data_dir))
+
+
 def transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each student's results as one stored JSON transcript."""
     return progress.publish_transcripts(open_records(spark, data_dir), scratch_folder(spark, "transcripts"))
@@ -167,6 +172,12 @@ def room_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
     return timetable.room_clashes(open_records(spark, data_dir).classes)
 
 
+def overfull_courses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The courses whose students don't fit into their largest room."""
+    records = open_records(spark, data_dir)
+    return timetable.overfull_courses(records.courses, records.course_enrolments)
+
+
 def supervisor_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staff member's place in the line of supervision."""
     return hierarchies.supervisor_chains(open_records(spark, data_dir).people)

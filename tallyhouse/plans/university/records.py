@@ -138,8 +138,8 @@ def _classes(records: Catalog) -> DataFrame:
 
 
 def _variations(records: Catalog) -> DataFrame:
-    elements = records.program_enrolments.select("enrolment_id", "student_id", F.posexplode("variations"))
-    return elements.select("enrolment_id", "pos", "student_id", "col.*")
+    elements = records.program_enrolments.select("enrolment_id", "student_id", "program_id", F.posexplode("variations"))
+    return elements.select("enrolment_id", "pos", "student_id", "program_id", "col.*")
 
 
 HELPER_VIEWS = {
