@@ -1,6 +1,6 @@
 """Hierarchies and graphs of any depth, loops included.
 
-Each algorithm is a loop of joins whose number of passes grows with the logarithm of the depth, not with the depth.
+Each algorithm is a loop of joins that gets through a long chain in a logarithmic number of passes.
 Every pass is written to shared scratch space, so a lost executor costs part of one pass.
 """
 
@@ -9,9 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.aggregates import total
 from tallyhouse.operators.joins import summary_for_join
 from tallyhouse.sources.scratch import RollingTable, materialize
 
+# A pass of the closure takes more than one hop only if its join yields at most this many rows per known path.
+_MAX_JOIN_GROWTH = 8
+
 
 def chain_ends(links: DataFrame) -> DataFrame:
     """Follow each ``node`` along ``parent`` until the parent is null or unknown.
@@ -59,17 +63,18 @@ def chain_totals(links: DataFrame) -> DataFrame:
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """The transitive closure of ``source`` to ``target``, with the least number of ``hops``.
 
-    A node on a cycle reaches itself. When all paths of up to n hops are known, each shortest path of up to 2n hops is
-    one of exactly n hops followed by a known one, so only those are joined.
+    A node on a cycle reaches itself. When all paths of up to n hops are known, each shortest path of up to n + s hops
+    is one of exactly n hops followed by one of at most s. A stride s of n doubles the reach, which suits long chains.
+    Around a hub it would find every pair many times over, so the stride is cut to what keeps the join small.
     """
     newest = paths = materialize(edges.select("source", "target").dropna().distinct().withColumn("hops", F.lit(1)))
     reach = 1
-    while not (longest := newest.where(F.col("hops") == reach)).isEmpty():
-        onward = paths.withColumnRenamed("source", "via")
+    while stride := _affordable_stride(longest := newest.where(F.col("hops") == reach), paths):
+        onward = paths.where(F.col("hops") <= stride).withColumnRenamed("source", "via")
         longer = longest.select("source", F.col("target").alias("via")).join(onward, "via")
         shortest = longer.groupBy("source", "target").agg((F.min("hops") + reach).alias("hops"))
         newest = materialize(shortest.join(paths, ["source", "target"], "left_anti"))
-        paths, reach = paths.unionByName(newest), reach * 2
+        paths, reach = paths.unionByName(newest), reach + stride
     return paths
 
 
@@ -153,6 +158,19 @@ def _with_loop_label(walks: DataFrame) -> DataFrame:
     return walks.select("node", "next").join(labels, "next")
 
 
+def _affordable_stride(longest: DataFrame, paths: DataFrame) -> int:
+    """By how many hops to extend the longest paths; 0 if none goes on. Collects one row per power of two."""
+    arrivals = summary_for_join(longest, ["target"], F.count("*").alias("n")).toDF("source", "arrivals")
+    costs = paths.join(arrivals, "source", "left").groupBy(F.length(F.bin("hops")).alias("band"))
+    bands = sorted(costs.agg(F.max("hops"), F.count("*"), total("arrivals")).collect())
+    budget = _MAX_JOIN_GROWTH * sum(n_paths for _, _, n_paths, _ in bands)
+    stride, join_size = 1, 0
+    for _, hops, _, n_joined in bands:
+        join_size += n_joined
+        stride = hops if join_size <= budget else stride
+    return stride if join_size else 0
+
+
 def _large_stars(links: DataFrame) -> DataFrame:
     """Point each node's higher neighbours at the lowest node around it."""
     lowest = summary_for_join(links, ["high"], F.min("low").alias("lowest")).withColumnRenamed("high", "low")

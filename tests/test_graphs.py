@@ -55,10 +55,12 @@ def distances(edges: list[tuple[int, int]], start: int) -> dict[int, int]:
     return found
 
 
-def test_shortest_paths_agree_with_breadth_first_search():
+@pytest.mark.parametrize("n_spokes", [0, 60])
+def test_shortest_paths_agree_with_breadth_first_search(n_spokes):
     rng = Random(13)
+    hub = [edge for spoke in range(200, 200 + n_spokes) for edge in ((spoke, 100), (100, spoke))]
     ring = [(node, 100 + (node + 1) % 20) for node in range(100, 120)]
-    edges = [(rng.randrange(30), rng.randrange(30)) for _ in range(45)] + ring
+    edges = [(rng.randrange(30), rng.randrange(30)) for _ in range(45)] + ring + hub
     expected = [(start, *path) for start in {source for source, _ in edges} for path in distances(edges, start).items()]
     assert bag(shortest_paths(frame("source int, target int", [*edges, (1, None)]))) == bag(expected)
 
