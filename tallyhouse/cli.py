@@ -37,6 +37,20 @@ _QUERY_MODULES = {
     "learning": (learning_queries,),
 }
 
+_ARGUMENT_HELP = {
+    "name": "a name that the queries command lists",
+    "data": "the folder that holds the input tables as <table>.parquet",
+    "output": "the folder to write to",
+    "store": "the folder of a table store",
+    "table": "the name of a table in the store",
+    "movies": "the movies export: a CSV file or a folder of them",
+    "credits": "the credits export: a CSV file or a folder of them",
+    "dumps": "the folder that holds one dump per table, named after the table",
+    "job": "collections, collection-states, call-counts, enrolments, course-figures or screening",
+    "landing": "the folder in which new Parquet files arrive",
+    "every": "the time between batches, such as '1 minute'",
+}
+
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every ready-made query under a name such as ``university.pass_rates``."""
@@ -157,9 +171,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     commands = parser.add_subparsers(required=True, metavar="command")
     for command in _COMMANDS:
         options = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__)
+        options.description = command.__doc__
         options.set_defaults(command=command)
         for name, parameter in inspect.signature(command).parameters.items():
-            options.add_argument(name if parameter.default is parameter.empty else f"--{name}")
+            flag = name if parameter.default is parameter.empty else f"--{name}"
+            options.add_argument(flag, help=_ARGUMENT_HELP[name])
     chosen = vars(parser.parse_args(arguments))
     chosen.pop("command")(**chosen)
 

@@ -13,8 +13,9 @@ from tallyhouse.operators.aggregates import total
 from tallyhouse.operators.joins import summary_for_join
 from tallyhouse.sources.scratch import RollingTable, materialize
 
-# A pass of the closure takes more than one hop only if its join yields at most this many rows per known path.
+# A pass of the closure takes more than one hop only if its join yields few rows per known path, or few at all.
 _MAX_JOIN_GROWTH = 8
+_SMALL_JOIN = 1_000_000
 
 
 def chain_ends(links: DataFrame) -> DataFrame:
@@ -163,7 +164,7 @@ def _affordable_stride(longest: DataFrame, paths: DataFrame) -> int:
     arrivals = summary_for_join(longest, ["target"], F.count("*").alias("n")).toDF("source", "arrivals")
     costs = paths.join(arrivals, "source", "left").groupBy(F.length(F.bin("hops")).alias("band"))
     bands = sorted(costs.agg(F.max("hops"), F.count("*"), total("arrivals")).collect())
-    budget = _MAX_JOIN_GROWTH * sum(n_paths for _, _, n_paths, _ in bands)
+    budget = max(_MAX_JOIN_GROWTH * sum(n_paths for _, _, n_paths, _ in bands), _SMALL_JOIN)
     stride, join_size = 1, 0
     for _, hops, _, n_joined in bands:
         join_size += n_joined

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import column
+from tallyhouse.operators.sizing import shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
 
@@ -86,7 +87,7 @@ def divide(df: DataFrame, required: DataFrame, keys: Sequence[str]) -> DataFrame
 def partners_in_group(df: DataFrame, group: Sequence[str], member: str, tile: int = 256) -> DataFrame:
     """For reports whose rows are pairs: two rows of a group side by side as ``a`` and ``b``, the lower member first.
 
-    ``df`` has one row per group and member and is read several times, so a costly input should be materialized. A
+    ``df`` has one row per non-null group and member. It is read several times, so materialize it if it is costly. A
     group of more than ``tile`` members is cut into blocks of about that size, and each two blocks meet under a join
     key of their own. No task holds a large group, its work spreads over the cluster, and no pair is left out.
     """
@@ -95,7 +96,7 @@ def partners_in_group(df: DataFrame, group: Sequence[str], member: str, tile: in
     small = join_for_grouping(df, large, group, "left_anti").groupBy(*group).agg(members).where("size(_rows) > 1")
     block = F.pmod(F.xxhash64(member), "_blocks").alias("_block")
     blocks = join_for_grouping(df, large, group).groupBy(*group, "_blocks", block).agg(members)
-    meeting, n_tasks = [*group, "_block_a", "_block_b"], int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    meeting, n_tasks = [*group, "_block_a", "_block_b"], shuffle_partitions(df)
 
     def side(own: str, other: str) -> DataFrame:
         """Blocks are small but yield many pairs. A fixed number of tasks keeps Spark from merging them by size."""

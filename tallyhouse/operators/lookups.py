@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.sizing import fits_broadcast
+from tallyhouse.operators.sizing import fits_broadcast, shuffle_partitions
 from tallyhouse.operators.sketches import estimate_frequent
 from tallyhouse.sources.scratch import materialize
 
@@ -47,7 +47,7 @@ def _join_salted(rows: DataFrame, lookup: DataFrame, key: str, how: str, keys_fr
     Adaptive execution judges skew by compressed size, and so overlooks a mass of identical rows. No hash of their
     content could separate those either, but their partition does, and it stays the same when a task is retried.
     """
-    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = shuffle_partitions(rows)
     hot_keys = materialize(estimate_frequent(keys_from, key, HOT_SHARE, HOT_SHARE / 5)).agg(F.collect_list(key))
     is_hot = F.array_contains(hot_keys.scalar(), F.col(key))
     salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0))

@@ -20,6 +20,11 @@ def fits_broadcast(df: DataFrame) -> bool:
     return input_bytes(df) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Deal out a small input over the cores before costly work on each row. A large one already has enough splits."""
     size, cores = input_bytes(df), df.sparkSession.sparkContext.defaultParallelism

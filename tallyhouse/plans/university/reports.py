@@ -62,7 +62,7 @@ def best_minimum(records: Catalog, more_than: int = 20) -> DataFrame:
     """The courses with the highest minimum mark among those with more than ``more_than`` marks."""
     courses = records.marks.groupBy("course_id").agg(F.count("mark").alias("n_marks"), F.min("mark").alias("lowest"))
     winners = argmax_rows(materialize(courses.where(F.col("n_marks") > more_than)), [], "lowest")
-    return records.offerings.join(winners, "course_id").select("code", "name", "semester")
+    return join_lookup(records.offerings, winners, "course_id", "left_semi").select("code", "name", "semester")
 
 
 def headcounts(records: Catalog, year: int, term: str, stream: str, unit: str, program_code: str) -> DataFrame:
@@ -98,7 +98,7 @@ def role_holders(records: Catalog, role: str = "Dean", unit_type: str = "Faculty
         .groupBy("staff_id")
         .agg(F.count_distinct("subject_id").alias("num_subjects"))
     )
-    holders = _with_person(records, appointments.join(loads, "staff_id"), "staff_id")
+    holders = _with_person(records, loads, "staff_id").join(appointments, "staff_id")
     return holders.select("name", "school", "email", "starting", "num_subjects")
 
 
@@ -167,4 +167,4 @@ def _of_type(records: Catalog, df: DataFrame, stype: str) -> DataFrame:
 
 
 def _with_person(records: Catalog, df: DataFrame, id_column: str) -> DataFrame:
-    return df.join(records.persons.withColumnRenamed("person_id", id_column), id_column)
+    return join_lookup(records.persons.withColumnRenamed("person_id", id_column), df, id_column)

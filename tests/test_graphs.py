@@ -55,7 +55,7 @@ def distances(edges: list[tuple[int, int]], start: int) -> dict[int, int]:
     return found
 
 
-@pytest.mark.parametrize("n_spokes", [0, 60])
+@pytest.mark.parametrize("n_spokes", [0, 150])
 def test_shortest_paths_agree_with_breadth_first_search(n_spokes):
     rng = Random(13)
     hub = [edge for spoke in range(200, 200 + n_spokes) for edge in ((spoke, 100), (100, spoke))]
