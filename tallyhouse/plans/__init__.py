@@ -1,5 +1,5 @@
 """The jobs, one package per subject area.
 
-In each package, ``queries`` holds ready-to-run functions of ``(spark, data_dir)``, ``duckdb_sql`` restates their
-results in SQL for the tests, and the other modules hold the logic, which works on DataFrames from any source.
+In each package, ``queries`` and ``explore`` hold ready-to-run functions of ``(spark, data_dir)``, and ``duckdb_sql``
+restates their results for the tests. The other modules hold the logic, which works on DataFrames from any source.
 """

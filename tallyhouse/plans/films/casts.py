@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.records import decode_field, decode_records
 from tallyhouse.operators.aggregates import aggregate_rows, total
 from tallyhouse.operators.columns import drop_zero, explode_delimited
-from tallyhouse.operators.joins import summary_for_join
+from tallyhouse.operators.lookups import join_lookup
 from tallyhouse.operators.ranking import first_rows
 from tallyhouse.operators.sizing import spread
 from tallyhouse.operators.sketches import estimate_frequent
@@ -36,8 +36,9 @@ def top_by_cast(cleaned: FilmTables, k: int = 10) -> DataFrame:
     Films that share a title are added up, and a character name with a comma in it counts as two.
     """
     n_tokens = F.array_size(F.split("cast_list", ","))
-    per_id = summary_for_join(cleaned.credits, ["movie_id"], F.sum(n_tokens).alias("n_characters"))
-    films = drop_zero(cleaned.movies, "budget").join(per_id, "movie_id").dropna(subset=["title", "n_characters"])
+    per_id = cleaned.credits.groupBy("movie_id").agg(F.sum(n_tokens).alias("n_characters"))
+    titles = drop_zero(cleaned.movies, "budget").select("movie_id", "title")
+    films = join_lookup(titles, per_id, "movie_id").dropna()
     per_title = films.groupBy("title").agg(F.sum("n_characters").alias("n_characters"))
     return first_rows(per_title, [F.desc("n_characters"), "title"], k)
 

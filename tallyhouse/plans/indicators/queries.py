@@ -38,7 +38,8 @@ def collection_listing(spark: SparkSession, data_dir: str, order: str = "-creati
 def fetched_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each collection that a ``get`` call names as a JSON document, and list the documents' entries."""
     calls = _calls(spark, data_dir)
-    requested = numbered_imports(calls).join(calls.where("verb = 'get'"), "indicator_code", "left_semi")
+    named = calls.where("verb = 'get'").select("indicator_code").distinct()
+    requested = numbered_imports(calls).join(named, "indicator_code", "left_semi")
     return reads.document_rows(reads.export_documents(requested, scratch_folder(spark, "documents")))
 
 

@@ -12,29 +12,36 @@ from tallyhouse.operators import sketches
 from tallyhouse.plans.films import duckdb_sql
 from tallyhouse.plans.films import queries as films
 from tallyhouse.plans.university import queries as university
+from tests.messy import write_tables
 from tests.support import bag, data_dir, duckdb_over, frame, rows
 
 
-def exact(sql: str) -> list[tuple]:
-    return duckdb_over(data_dir("sf0.1")).sql(sql).fetchall()
+@pytest.fixture(scope="module", params=["given", "messy"])
+def folder(request, tmp_path_factory):
+    return data_dir("sf0.1") if request.param == "given" else write_tables(tmp_path_factory.mktemp("messy"), seed=4)
 
 
-def test_unit_headcounts(spark):
+@pytest.fixture
+def exact(folder):
+    return lambda sql: duckdb_over(folder).sql(sql).fetchall()
+
+
+def test_unit_headcounts(spark, folder, exact):
     truth = exact("""
         SELECT offered_by, coalesce(acad_year::VARCHAR, 'all'), count(DISTINCT student_id)
         FROM course_enrolments JOIN courses USING (course_id) JOIN subjects USING (subject_id)
         JOIN semesters USING (semester_id) WHERE offered_by IS NOT NULL AND acad_year IS NOT NULL
         GROUP BY offered_by, ROLLUP (acad_year)""")
-    estimates = {row[:2]: row[2] for row in rows(university.estimated_unit_headcounts(spark, data_dir("sf0.1")))}
+    estimates = {row[:2]: row[2] for row in rows(university.estimated_unit_headcounts(spark, folder))}
     assert estimates == pytest.approx({row[:2]: row[2] for row in truth}, rel=0.04, abs=2)
 
 
-def test_retention_between_years(spark):
+def test_retention_between_years(spark, folder, exact):
     students = exact("""
         SELECT acad_year, list(student_id) FROM program_enrolments JOIN semesters USING (semester_id)
         WHERE acad_year IS NOT NULL GROUP BY acad_year""")
     years = {year: set(ids) for year, ids in students}
-    estimates = rows(university.estimated_retention(spark, data_dir("sf0.1")))
+    estimates = rows(university.estimated_retention(spark, folder))
     assert bag(row[:2] for row in estimates) == bag((a, b) for a in years for b in years if a < b)
     for a, b, n_either, n_both in estimates:
         either, both = len(years[a] | years[b]), len(years[a] & years[b])
@@ -47,12 +54,12 @@ def test_overlaps_of_sets_larger_than_a_sketch(spark):
     assert (n_either, n_both) == pytest.approx((500_000, 100_000), abs=15_000)
 
 
-def test_success_quantiles(spark):
+def test_success_quantiles(spark, folder, exact):
     values = dict(
         exact(f"""SELECT language, list(success_impact ORDER BY success_impact) FROM ({duckdb_sql.LANGUAGE_SERIES})
                   WHERE success_impact IS NOT NULL GROUP BY language""")
     )
-    estimates = rows(films.success_quantiles(spark, data_dir("sf0.1")))
+    estimates = rows(films.success_quantiles(spark, folder))
     assert bag(row[:2] for row in estimates) == bag(product(values, (5, 25, 50, 75, 95)))
     for language, pct, n_films, estimate in estimates:
         places = [place for place, value in enumerate(values[language], start=1) if value == estimate]
@@ -79,9 +86,9 @@ def assert_frequent(estimates: list[tuple], truth: Counter) -> None:
         assert truth[name] >= 0.003 * total and abs(count - truth[name]) <= 0.001 * total
 
 
-def test_frequent_characters(spark):
-    names = films.cast_records(spark, data_dir("sf0.1")).select("character_name").dropna()
-    assert_frequent(rows(films.frequent_characters(spark, data_dir("sf0.1"))), Counter(name for (name,) in rows(names)))
+def test_frequent_characters(spark, folder):
+    names = films.cast_records(spark, folder).select("character_name").dropna()
+    assert_frequent(rows(films.frequent_characters(spark, folder)), Counter(name for (name,) in rows(names)))
 
 
 def test_frequent_values_among_very_many_rare_ones(spark):
@@ -94,10 +101,10 @@ def test_frequent_values_among_very_many_rare_ones(spark):
     assert rows(sketches.estimate_frequent(df.where(F.col("name").isNull()), "name", 0.004, 0.001)) == []
 
 
-def test_each_language_is_sampled_evenly(spark):
+def test_each_language_is_sampled_evenly(spark, folder, exact):
     points = exact(f"""SELECT DISTINCT * EXCLUDE (series_size) FROM ({duckdb_sql.LANGUAGE_SERIES})
                        WHERE vote_average IS NOT NULL AND success_impact IS NOT NULL""")
-    sample = rows(films.sampled_series(spark, data_dir("sf0.1")))
+    sample = rows(films.sampled_series(spark, folder))
     assert len(set(sample)) == len(sample) and {row[:4] for row in sample} <= set(points)
     for language, size in Counter(point[0] for point in points).items():
         own, drawn = ([row for row in source if row[0] == language] for source in (points, sample))

@@ -4,22 +4,26 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from datetime import datetime
+from itertools import product
 from statistics import fmean, median
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.indicators.calls import first_imports, observations
+from tallyhouse.plans.indicators.duckdb_sql import YEAR_TABLE
 from tallyhouse.plans.learning import queries
 from tallyhouse.plans.learning.fail_risk import predict_failures
 from tallyhouse.plans.learning.forecast import forecast_last_year
 from tallyhouse.plans.learning.regression import fit_linear
 from tallyhouse.plans.learning.revenue import predict_revenue
 from tallyhouse.plans.learning.suggestions import suggest_subjects
-from tallyhouse.plans.university.records import open_records
-from tallyhouse.sources.catalog import read_table
+from tallyhouse.plans.university.duckdb_sql import with_marks
+from tallyhouse.plans.university.records import HELPER_VIEWS, open_records
+from tallyhouse.sources.catalog import Catalog, read_table
 from tests.messy import write_tables
-from tests.support import bag, data_dir, duckdb_over, frame, rows
+from tests.support import assert_matches_sql, bag, data_dir, duckdb_over, frame, rows
 
 
 def last_by_key(predictions: list[tuple], n_keys: int) -> dict:
@@ -113,5 +117,62 @@ def test_suggestions_mostly_hit_without_seeing_the_next_year(spark):
 def test_predictions_are_complete_on_messy_tables(spark, tmp_path):
     folder = write_tables(tmp_path, seed=3)
     check_suggestions(rows(queries.subject_suggestions(spark, folder)), folder)
-    for query in (queries.fail_risks, queries.revenue_estimates, queries.indicator_forecasts):
-        assert all(math.isfinite(row[-1]) for row in rows(query(spark, folder)))
+    known_columns = {
+        queries.fail_risks: with_marks("""
+            SELECT student_id, course_id, mark < 50 AS failed
+            FROM marked JOIN courses USING (course_id) JOIN semesters USING (semester_id) WHERE acad_year >= 2012"""),
+        queries.revenue_estimates: """
+            SELECT movie_id, if(revenue IS NULL, 'unknown', if(movie_id % 5 = 0, 'test', 'train')) AS split, revenue
+            FROM (SELECT movie_id, max(revenue) FILTER (revenue > 0) AS revenue FROM movies
+                  WHERE budget > 0 GROUP BY movie_id)""",
+        queries.indicator_forecasts: f"""
+            SELECT indicator_code, country, y2016 AS last_value, y2017 AS actual FROM ({YEAR_TABLE})
+            WHERE y2015 > 0 AND y2016 > 0""",
+    }
+    for query, sql in known_columns.items():
+        predicted = query(spark, folder)
+        assert assert_matches_sql(predicted.drop(predicted.columns[-1]), sql, folder) > 0
+        assert all(0 < row[-1] < math.inf for row in rows(predicted))
+
+
+def test_steady_growth_is_carried_on_despite_gaps_and_negative_values():
+    rates = {f"Country {number}": 0.8 + number / 50 for number in range(20)}
+    years = (2012, 2014, 2015, 2016, 2017)
+    entries = [("X", name, 0, year, 100 * rates[name] ** (year - 2012)) for name, year in product(rates, years)]
+    entries += [("X", "Country 0", 0, 2013, -1.0), ("X", "Country 1", 9, 2016, 1e9), ("X", None, 0, 2016, 1.0)]
+    schema = "indicator_code string, country string, pos int, year int, value double"
+    forecasts = forecast_last_year(frame(schema, entries)).collect()
+    assert len(forecasts) == 20 and all(row.forecast == pytest.approx(row.actual, rel=1e-2) for row in forecasts)
+
+
+def planted_records(results: list[tuple[int, int, int, int | None]]) -> Catalog:
+    """Records of (student, year, subject, mark), in which subjects 0 to 9 run in the first term of every year."""
+    tables = {
+        "semesters": [(year, year, "S1") for year in range(2009, 2014)],
+        "courses": [(year * 10 + subject, subject, year) for year in range(2009, 2014) for subject in range(10)],
+        "course_enrolments": [
+            (entry, student, year * 10 + subject, mark, None, None, datetime(year, 7, 1))
+            for entry, (student, year, subject, mark) in enumerate(results)
+        ],
+    }
+    return Catalog({name: frame(name, content) for name, content in tables.items()}).extended(HELPER_VIEWS)
+
+
+def test_weak_students_are_flagged_and_an_unseen_one_lies_between(tmp_path):
+    results = [
+        (student, year, subject, 35 + 40 * (student % 2) + (student + year + subject) % 10)
+        for student, year, subject in product(range(12), range(2009, 2013), range(3))
+    ]
+    unseen, unmarked, impossible = (99, 2012, 9, 60), (0, 2012, 8, None), (1, 2012, 8, 250)
+    scored = predict_failures(planted_records([*results, unseen, unmarked, impossible]), str(tmp_path / "model"))
+    by_risk = scored.orderBy("fail_probability").collect()
+    assert [row.failed for row in by_risk] == [False] * 19 + [True] * 18
+    assert by_risk[18].student_id == 99
+
+
+def test_students_are_pointed_to_the_rest_of_their_own_field():
+    graduates = [(student, 2011, student % 2 * 3 + step, None) for student in range(40) for step in range(3)]
+    nearly_done = [(72, 2012, subject, None) for subject in range(9)]
+    records = planted_records([*graduates, *nearly_done, (70, 2012, 0, None), (71, 2012, 4, None), (71, 2012, 4, 50)])
+    suggested = suggest_subjects(records, current=(2012, "S1"), upcoming=(2013, "S1"), k=2)
+    assert bag(suggested.drop("position")) == bag([(70, 1), (70, 2), (71, 3), (71, 5), (72, 9)])
