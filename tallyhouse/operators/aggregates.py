@@ -85,7 +85,7 @@ def pivot_max(
 def series_points(df: DataFrame, label: str) -> DataFrame:
     """The rows that have a label, each with ``series_size``, the number of rows with the same label."""
     points = df.where(F.col(label).isNotNull())
-    return points.join(summary_for_join(points, [label], F.count("*").alias("series_size")), label)
+    return join_lookup(points, points.groupBy(label).agg(F.count("*").alias("series_size")), label)
 
 
 def distinct_reach(links: DataFrame, members: DataFrame, owner: str, group: str, member: str, name: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Row numbers and running totals over a whole table.
+"""Sorts, row numbers and running totals over a whole table.
 
 A window without partitions would move every row into one task. Here the rows are cut into ranges of the sort order,
 each range is worked on by itself, and only one total per range is brought together. The ranges are written down
@@ -21,10 +21,15 @@ from tallyhouse.sources.scratch import materialize
 _ROWS_PER_PARTITION = 2**33
 
 
+def sort_evenly(df: DataFrame, *order_by: Column | str) -> DataFrame:
+    """Sort so that a mass of tied rows isn't left to one task: ties go by the partition that they came from."""
+    return df.withColumn("_origin", F.spark_partition_id()).orderBy(*order_by, "_origin").drop("_origin")
+
+
 def with_row_number(df: DataFrame, order_by: Sequence[Column | str], name: str, after: int = 0) -> DataFrame:
     """Add the numbers ``after + 1``, ``after + 2``, ... in the given order, as the first column."""
     places = {"_range": F.spark_partition_id(), "_index": F.monotonically_increasing_id() % _ROWS_PER_PARTITION}
-    ranges = materialize(df.orderBy(*order_by).withColumns(places))
+    ranges = materialize(sort_evenly(df, *order_by).withColumns(places))
     number = _total_of_earlier_ranges(ranges, F.lit(1)) + F.col("_index") + (after + 1)
     return ranges.select(number.alias(name), *map(column, df.columns))
 

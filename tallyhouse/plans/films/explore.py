@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import day_first, parse_date
 from tallyhouse.functions.numeric import nan_to_null
 from tallyhouse.functions.records import decode_field, decode_records, first_field, pluck_sorted
-from tallyhouse.operators import aggregates, columns, ranking
+from tallyhouse.operators import aggregates, columns, numbering, ranking
 from tallyhouse.operators.sizing import spread
 from tallyhouse.plans.films.preparation import KEPT_COLUMNS, FilmTables
 from tallyhouse.sources.catalog import read_table
@@ -74,7 +74,7 @@ def runtime_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def movies_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """All movies, highest revenue first and missing revenue last."""
     movies = _movies(spark, data_dir, "title", nan_to_null("revenue").alias("revenue"))
-    return movies.orderBy(F.desc_nulls_last("revenue"), "movie_id")
+    return numbering.sort_evenly(movies, F.desc_nulls_last("revenue"), "movie_id")
 
 
 def sorted_movies(spark: SparkSession, data_dir: str, order: str = "-vote_count,+title") -> DataFrame:

@@ -17,7 +17,7 @@ from tallyhouse.functions.records import decode_records, pluck_sorted
 from tallyhouse.operators.columns import drop_zero, keep_columns, minmax_scale, set_key, with_relative_gain
 from tallyhouse.operators.joins import join_null_safe, natural_join
 from tallyhouse.operators.lookups import join_lookup
-from tallyhouse.operators.numbering import with_total_before
+from tallyhouse.operators.numbering import sort_evenly, with_total_before
 from tallyhouse.operators.profile import summarize
 from tallyhouse.operators.sizing import spread
 from tallyhouse.sources.catalog import read_table
@@ -93,7 +93,7 @@ def prepare(tables: FilmTables) -> DataFrame:
 def finished_films(tables: FilmTables, formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """The prepared films, newest first and undated last, with the release date as day/month/year."""
     dated = prepare(tables).withColumn("release_date", parse_date("release_date", formats))
-    newest_first = dated.orderBy(F.desc_nulls_last("release_date"), "movie_id")
+    newest_first = sort_evenly(dated, F.desc_nulls_last("release_date"), "movie_id")
     return newest_first.withColumn("release_date", day_first("release_date"))
 
 
@@ -106,9 +106,9 @@ def release_ranking(tables: FilmTables, formats: Sequence[str] = DATE_FORMATS) -
     per_date = tables.weighted_movies().groupBy(released).agg(F.sum("n_films").alias("n_films"))
     later = with_total_before(per_date, [F.desc_nulls_last("released")], F.col("n_films"), "n_later")
     ranked = join_null_safe(tables.films().select("movie_id", "title", released), later, ["released"])
-    return ranked.select(
+    return sort_evenly(ranked, "n_later", "movie_id").select(
         (F.col("n_later") + 1).alias("release_rank"), "movie_id", "title", day_first("released").alias("release_date")
-    ).orderBy("release_rank", "movie_id")
+    )
 
 
 def measure_summary(tables: FilmTables) -> DataFrame:

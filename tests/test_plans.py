@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_for_grouping, summary_for_join
 from tallyhouse.operators.lookups import join_lookup
+from tallyhouse.operators.numbering import sort_evenly
 from tallyhouse.operators.sizing import spread
 from tallyhouse.plans.films import queries as films
 from tallyhouse.plans.indicators import queries as indicators
@@ -89,6 +90,14 @@ def test_a_hot_join_key_is_split_even_without_the_tuned_session(spark, configure
     assert "skew=true" in plan(grouped)
 
 
+def test_identical_rows_are_sorted_in_several_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    mostly_tied = spark.range(0, 4000, numPartitions=8).selectExpr("if(id % 100 = 0, id, 2000) AS n")
+    placed = sort_evenly(mostly_tied, "n").withColumn("task", F.spark_partition_id()).collect()
+    assert [row.n for row in placed] == sorted(row.n for row in placed)
+    assert len({row.task for row in placed if row.n == 2000}) == 4
+
+
 def test_the_calls_of_one_code_are_replayed_in_several_tasks(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     calls = spark.range(4000).selectExpr(
