@@ -76,7 +76,7 @@ def _python_as_json(cell: Column, names: Sequence[str]) -> Column:
     text = F.regexp_replace(cell, rf"(?s)\G(?:{before}{record}{after}|.+)", f"{{{copies}}}${len(names) + 1},")
     for marked, spelling in _RESPELLINGS.items():
         text = F.replace(text, F.lit(marked), F.lit(spelling))
-    text = F.concat(F.lit("["), F.rtrim(text, F.lit(",")))
+    text = F.concat(F.lit("["), F.btrim(text, F.lit(",")))
     pieces = F.regexp_extract_all(text, F.lit(rf"[^\\]+|{_PYTHON_ESCAPE}"), 0)
     return F.when(cell.contains("\\"), F.array_join(F.transform(pieces, _escape_as_json), "")).otherwise(text)
 

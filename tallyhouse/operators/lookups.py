@@ -35,10 +35,12 @@ def join_lookup(
 def within_span(rows: DataFrame, other: DataFrame, name: str) -> DataFrame:
     """The rows whose value in a column lies between the lowest and the highest in ``other``.
 
-    The bounds reach the Parquet reader. If the column follows arrival, as times and running ids do, most files are
-    skipped, and a join costs what its span holds rather than what the table holds.
+    If the column follows arrival, as dates and running ids do, most Parquet files are skipped, and a join costs what
+    its span holds rather than what the table holds. The two bounds are fetched first, because only constants reach
+    the reader, and as text, which keeps Python's time zone out of it. Spark skips no files by ``timestamp_ntz``.
     """
-    return rows.where(F.col(name).between(other.agg(F.min(name)).scalar(), other.agg(F.max(name)).scalar()))
+    bounds = other.agg(F.min(name).cast("string"), F.max(name).cast("string")).first()
+    return rows.where(F.col(name).between(*[F.lit(bound).cast(other.schema[name].dataType) for bound in bounds]))
 
 
 def _join_salted(rows: DataFrame, lookup: DataFrame, key: str, how: str, keys_from: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from tallyhouse.streaming.counters import add_counts, revise
 
 COLLECTIONS = KeyedTable("collection_entries", ("indicator_code",), CALL_ORDER, keep_earliest=True)
 STATES = KeyedTable("collection_states", ("indicator_code",), ("as_of",))
-HOURLY_COUNTS = KeyedTable("hourly_counts", ("window_start", "verb"), ("as_of",))
+HOURLY_COUNTS = KeyedTable("hourly_counts", ("day", "window_start", "verb"), ("as_of",))
 
 
 def import_collections(change: Transaction, calls: DataFrame) -> None:
@@ -55,17 +55,19 @@ def count_calls(change: Transaction, calls: DataFrame) -> None:
     """Count distinct calls and distinct indicator codes per clock hour and verb.
 
     A call is two sightings in its hour, one of its id and one of its code. Only first sightings add to the counts.
+    Both tables carry the day, by which a batch skips the files of all other days.
     """
     sightings = F.array(
         F.struct("call_id", F.lit(None).cast("string").alias("indicator_code")),
         F.struct(F.lit(None).cast("bigint").alias("call_id"), "indicator_code"),
     )
     hourly = calls.withColumn("window_start", F.window("called_at", "1 hour")["start"])
-    new = append_unseen(change, "sightings", hourly.select("window_start", "verb", F.inline(sightings)), "window_start")
+    dated = hourly.withColumn("day", F.col("called_at").cast("date"))
+    new = append_unseen(change, "sightings", dated.select(*HOURLY_COUNTS.keys, F.inline(sightings)), clustered_by="day")
     counts = [F.count("call_id").alias("n_calls"), F.count("indicator_code").alias("n_indicators")]
-    add_counts(change, HOURLY_COUNTS, new.groupBy("window_start", "verb").agg(*counts))
+    add_counts(change, HOURLY_COUNTS, new.groupBy(*HOURLY_COUNTS.keys).agg(*counts))
 
 
 def current_call_counts(snapshot: Snapshot) -> DataFrame:
     """The counts kept by ``count_calls``."""
-    return HOURLY_COUNTS.read(snapshot).drop("as_of")
+    return HOURLY_COUNTS.read(snapshot).drop("day", "as_of")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.keyed import KeyedTable
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import Transaction
 
 
@@ -17,6 +18,7 @@ def revise(change: Transaction, table: KeyedTable, rows: DataFrame) -> None:
 def add_counts(change: Transaction, table: KeyedTable, increments: DataFrame) -> None:
     """Add a batch's counts, one row per key, to the stored ones. Only the keys that it touches are read and written."""
     if table.name in change:
+        increments = materialize(increments)
         both = table.read(change, only=increments).drop("as_of").unionByName(increments)
         sums = [F.sum(name).alias(name) for name in increments.columns if name not in table.keys]
         increments = both.groupBy(*table.keys).agg(*sums)

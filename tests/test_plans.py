@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_for_grouping, summary_for_join
-from tallyhouse.operators.lookups import join_lookup
+from tallyhouse.operators.lookups import join_lookup, within_span
 from tallyhouse.operators.numbering import sort_evenly
 from tallyhouse.operators.sizing import spread
 from tallyhouse.plans.films import queries as films
@@ -17,6 +17,7 @@ from tallyhouse.plans.indicators import queries as indicators
 from tallyhouse.plans.indicators.replay import with_spell
 from tallyhouse.plans.university import queries as university
 from tallyhouse.plans.university.records import attendance, open_records
+from tallyhouse.sources.scratch import materialize
 from tests.support import bag, data_dir
 
 
@@ -68,6 +69,23 @@ def test_a_salted_join_gives_the_plain_result_with_identical_rows_in_several_tas
     assert len({task for key, task in placed if key == (999 if how == "left_anti" else 7)}) > 1
 
 
+@pytest.mark.parametrize("name", ["id", "day"])
+def test_files_outside_a_span_are_not_read(spark, configure, name):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    table = materialize(spark.range(0, 1000, numPartitions=10).selectExpr("id", "date_from_unix_date(id) AS day"))
+    narrowed = within_span(table, table.where("id IN (125, 134)"), name)
+    assert len(narrowed.collect()) == 10
+    scan = narrowed._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 100
+
+
+def test_a_span_of_times_is_exact_in_a_daylight_saving_gap(spark, configure):
+    configure({"spark.sql.session.timeZone": "America/Los_Angeles"})
+    at = "timestampadd(MINUTE, id, TIMESTAMP_NTZ '2020-03-08 00:00:00.000001') AS at"
+    table = spark.range(1000).selectExpr("id", at)
+    assert within_span(table, table.where("id IN (125, 134)"), "at").count() == 10
+
+
 def test_only_an_input_with_too_few_splits_is_spread(spark):
     assert "Exchange" in plan(spread(spark.range(10**5)))
     assert "Exchange" not in plan(spread(spark.range(10))) + plan(spread(spark.range(10**9)))
