@@ -55,8 +55,19 @@ def map_texts(
 
 def share(spark: SparkSession, model: T) -> Callable[[], T]:
     """Broadcast a model of bounded size together with the code of its classes. Tasks call the result to get it."""
-    pickled = spark.sparkContext.broadcast(cloudpickle.dumps(model))
-    return lambda: cloudpickle.loads(pickled.value)
+    return once_per_worker(spark, lambda: model)
+
+
+def once_per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
+    """Broadcast a function. A Python worker keeps a broadcast between tasks, and with it what the function built."""
+    held = spark.sparkContext.broadcast({"build": cloudpickle.dumps(build)})
+
+    def get() -> T:
+        if "built" not in held.value:
+            held.value["built"] = cloudpickle.loads(held.value["build"])()
+        return held.value["built"]
+
+    return get
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import Words, bounds_of, lists, map_texts, records, slices, split_words
+from tallyhouse.llm.batches import Words, bounds_of, lists, map_texts, records, share, slices, split_words
 from tallyhouse.llm.exchange import class_bigrams, exchange_classes
 from tallyhouse.llm.expressions import text_or_empty
 from tallyhouse.sources.scratch import materialize

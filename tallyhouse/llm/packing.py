@@ -8,6 +8,7 @@ length goes, so the whole corpus is packed as one, with a single shuffle.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -15,12 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import bounds_of, lists, map_texts, pack, records
+from tallyhouse.llm.batches import bounds_of, lists, map_texts, once_per_worker, pack, records
 from tallyhouse.llm.patterns import Layout, plan_layouts
-from tallyhouse.llm.tokenizer import ChunkCache, ChunkEncoder, share_tokenizer
+from tallyhouse.llm.tokenizer import ChunkCache, ChunkEncoder, read_tokenizer
 from tallyhouse.operators.sizing import shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
+_PIECES = "array<struct<piece int, start bigint, length bigint, ids binary>>"
 _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
 
 
@@ -34,13 +36,12 @@ def cut_pieces(docs: DataFrame, capacity: int, end_id: int, tokenizer: str | Non
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token")
-    definition = share_tokenizer(docs.sparkSession, tokenizer)
+    definition = read_tokenizer(tokenizer)
 
-    def start():
-        return partial(_pieces, ChunkCache(ChunkEncoder(definition.value)), capacity, end_id)
+    def build() -> Callable[[pa.Array], pa.Array]:
+        return partial(_pieces, ChunkCache(ChunkEncoder(definition)), capacity, end_id)
 
-    pieces = map_texts("text", start, "array<struct<piece int, start bigint, length bigint, ids binary>>")
-    return docs.select("doc_id", F.inline(pieces))
+    return docs.select("doc_id", F.inline(map_texts("text", once_per_worker(docs.sparkSession, build), _PIECES)))
 
 
 def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:

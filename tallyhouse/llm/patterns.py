@@ -26,8 +26,8 @@ def plan_layouts(histogram: np.ndarray) -> list[Layout]:
 
     Repeat counts for all patterns of up to three pieces that fill a sequence are fitted to the histogram and rounded,
     and the remaining pieces are packed by best fit. A pair that fills a sequence is always a good choice, but a triple
-    may use up pieces that would have filled gaps elsewhere. So triples, or just those without a piece of over half a
-    sequence, are left to best fit too if that saves sequences.
+    may use up pieces that would have filled gaps elsewhere. So the triples are left to best fit too if that saves
+    sequences.
     """
     capacity = len(histogram) - 1
     step = -(-capacity // MAX_LENGTH_CLASSES)
@@ -35,9 +35,8 @@ def plan_layouts(histogram: np.ndarray) -> list[Layout]:
     patterns = filling_patterns(size)
     demand = np.bincount(-(-np.arange(capacity + 1) // step), histogram)[: size + 1]
     repeats = np.rint(fit_repeats(patterns, demand)).astype(np.int64)
-    is_pair = patterns[:, 2] == 0
     plans = []
-    for allowed in (True, is_pair | (2 * patterns[:, 0] > size), is_pair):
+    for allowed in (True, patterns[:, 2] == 0):
         chosen = np.flatnonzero((repeats > 0) & allowed)
         remaining = histogram.tolist()
         layouts = [each for row in chosen for each in _take(patterns[row].tolist(), int(repeats[row]), step, remaining)]

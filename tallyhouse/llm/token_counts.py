@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache, partial
 from itertools import pairwise
 from operator import sub
@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyhouse.functions.names import column
-from tallyhouse.llm.batches import bounds_of, lists, map_texts, records, unpack
+from tallyhouse.llm.batches import bounds_of, lists, map_texts, once_per_worker, records, unpack
 from tallyhouse.llm.expressions import with_fields
-from tallyhouse.llm.tokenizer import ChunkCache, share_tokenizer
+from tallyhouse.llm.tokenizer import ChunkCache, read_tokenizer
 
 
 def count_tokens(
@@ -42,13 +42,13 @@ def count_tokens(
     """
     if any(budget < 0 for budget in budgets):
         raise ValueError("A token budget can't be negative")
-    definition = share_tokenizer(docs.sparkSession, tokenizer)
+    definition = read_tokenizer(tokenizer)
 
-    def start():
-        return partial(_answers, ChunkCache(partial(map, PrefixCounter(definition.value).steps)), budgets, keep_table)
+    def build() -> Callable[[pa.Array], pa.Array]:
+        return partial(_answers, ChunkCache(partial(map, PrefixCounter(definition).steps)), budgets, keep_table)
 
     fields = "n_tokens bigint, chars_within array<bigint>" + ", prefix_tokens array<int>" * keep_table
-    return with_fields(docs, map_texts("text", start, fields))
+    return with_fields(docs, map_texts("text", once_per_worker(docs.sparkSession, build), fields))
 
 
 def tokens_in_prefix(n_chars: Column | int, table: Column | str = "prefix_tokens") -> Column:

@@ -1,7 +1,7 @@
-"""Byte-level BPE tokenizers, applied once to each distinct chunk of a task's texts.
+"""Byte-level BPE tokenizers, applied once to each distinct chunk of the texts that a worker sees.
 
-A chunk is a word with the white space before it. These tokenizers never merge across the end of a word, so the tokens
-of a text, and of any prefix of it, are those of its chunks one after the other.
+A chunk is a word with the white space before it, or the punctuation after it. These tokenizers never merge across the
+ends of chunks, so the tokens of a text, and of any prefix of it, are those of its chunks one after the other.
 """
 
 from __future__ import annotations
@@ -14,8 +14,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.batches import bounds_of, index_words, pack, unpack
@@ -25,12 +23,13 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 # The code points of Unicode's white space beyond ASCII. A word doesn't end in one of these.
 WIDE_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 
-_CACHE_BYTES = 96 * 2**20
+_PUNCTUATION = ",.!?"
+_CACHE_BYTES = 128 * 2**20
 _BYTES_PER_ENTRY = 130
 
 
-def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast[str]:
-    """Send a tokenizer's JSON file to the executors. The default is ``DEFAULT_FILE`` in the folder ``TOKENIZER_DIR``.
+def read_tokenizer(path: str | None = None) -> str:
+    """The text of a tokenizer's JSON file. The default is ``DEFAULT_FILE`` in the folder ``TOKENIZER_DIR``.
 
     Raises ``ValueError`` for any tokenizer but a plain byte-level BPE, since only that may be applied by chunk.
     """
@@ -42,11 +41,11 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast[s
         splitter.get("add_prefix_space") or not splitter.get("use_regex", True),
         *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")),
         *(token[flag] for token in parts["added_tokens"] for flag in ("lstrip", "rstrip", "single_word")),
-        *(character.isspace() for token in parts["added_tokens"] for character in token["content"]),
+        *(sign.isspace() or sign in _PUNCTUATION for token in parts["added_tokens"] for sign in token["content"]),
     ]
     if (model.get("type"), splitter.get("type")) != ("BPE", "ByteLevel") or any(extras):
         raise ValueError(f"{path or DEFAULT_FILE} is not a plain byte-level BPE tokenizer")
-    return spark.sparkContext.broadcast(definition)
+    return definition
 
 
 class ChunkCache:
@@ -68,8 +67,8 @@ class ChunkCache:
 
     def _look_up(self, chunks: list[bytes]) -> list[bytes]:
         while self._size > _CACHE_BYTES:
-            # Frequent chunks turn up early, so the older half is the one to keep.
-            self._known = dict(islice(self._known.items(), len(self._known) // 2))
+            # Frequent chunks turn up early, so the older ones are the ones to keep.
+            self._known = dict(islice(self._known.items(), len(self._known) * 3 // 4))
             self._size = _footprint(self._known)
         missing = [chunk for chunk in chunks if chunk not in self._known]
         computed = dict(zip(missing, self._compute(missing), strict=True))
@@ -107,7 +106,7 @@ def _footprint(entries: dict[bytes, bytes]) -> int:
 
 
 def _chunk_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Cut UTF-8 where a text ends, and where ASCII white space follows a character that isn't white space."""
+    """Cut UTF-8 between texts, and where ASCII white space or, after a letter a to z, punctuation ends a word."""
     blank = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = blank[1:] & ~blank[:-1]
@@ -115,5 +114,7 @@ def _chunk_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     last_three = sum(data[np.maximum(unsure - back, 0)].astype(np.int32) << 8 * (back - 1) for back in (1, 2, 3))
     wide = [int.from_bytes(chr(space).encode()) for space in WIDE_SPACES]
     is_cut[unsure[np.isin(last_three, wide) | np.isin(last_three & 0xFFFF, wide)]] = False
+    signs = np.flatnonzero(np.logical_or.reduce([data[1:] == sign for sign in _PUNCTUATION.encode()]))
+    is_cut[signs + 1] = (data[signs] >= ord("a")) & (data[signs] <= ord("z"))
     is_cut[text_bounds] = True
     return np.flatnonzero(is_cut)

@@ -1,19 +1,20 @@
 """A toxicity classifier that is trained not to mind which group a sentence mentions.
 
-Each word has a logit, linear in its hashed character n-grams, and the odds of a text's distinct words add up. So one
-insult counts as much in a long text as in a short one. Training pairs each labelled sentence that names a group with
-copies that name others, and penalises the difference in logits, after Garg et al., "Counterfactual Fairness in Text
+The model is a noisy OR: the character n-grams of a text's distinct words add up to its evidence, and no weight is
+negative, so clean prose can't dilute an insult. Training pairs each labelled sentence that names a group with a copy
+that names another, and penalises the change in evidence, after Garg et al., "Counterfactual Fairness in Text
 Classification through Robustness" (2019). A group that is often abused then doesn't become a sign of abuse itself.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,63 +34,67 @@ IDENTITY_TERMS = (
 )
 
 _ORDERS = (5, 6)
-_HASH_BITS = 22
-# The logit of a word about which nothing is known, and of a text without words.
-_NEUTRAL = -12.0
-_N_STEPS = 120
-_STEP_SIZE = 0.1
+_HASH_BITS = 62
+_N_STEPS = 60
+_N_FOLDS = 5
+# The evidence of a text without any known n-gram, and the price of a unit of weight.
+_BASE_EVIDENCE = 0.01
+_SPARSITY = 1.0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The weight of each hashed n-gram, which has a fixed size."""
+    """The weights of hashed n-grams, and the intercept and slope that turn the log of evidence into a logit."""
 
+    ngrams: np.ndarray
     weights: np.ndarray
+    calibration: np.ndarray
     alphabet: Alphabet
 
     def scores(self, texts: pa.Array) -> pa.Array:
         """The probability that each text is toxic."""
-        bags = _Bags(self.alphabet, texts)
-        return pa.array(_sigmoid(bags.logits(self.weights[bags.features])[0]))
+        evidence = _Occurrences(self.alphabet, texts, self.ngrams).by_text(self.weights)
+        return pa.array(_sigmoid(_log_evidence(evidence) @ self.calibration))
 
 
 def learn_toxicity(
     docs: DataFrame,
     labels: DataFrame,
-    max_rows: int = 8000,
-    max_bytes: int = 12 * 2**20,
-    fairness: float = 1.0,
+    max_rows: int = 10_000,
+    max_bytes: int = 16 * 2**20,
+    fairness: float = 4.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
 ) -> ToxicityModel:
     """Fit to the documents whose ``toxic`` in ``labels`` is 0 or 1. ``fairness`` weighs the counterfactual penalty.
 
-    The fit uses a random sample of at most ``max_rows`` whole texts and ``max_bytes``, up to half of it toxic, which is
-    all that is broadcast or collected. Equal texts count once, and as toxic if any label says so. Null and other
-    labels teach nothing, and without toxic examples no text is found toxic.
-    """
-    texts, toxic = _training_sample(docs, labels, max_rows // 2, max_bytes // 2)
-    pairs = list(counterfactuals(texts, identity_terms))
-    alphabet = Alphabet()
-    bags = _Bags(alphabet, pa.array([*texts, *(sentence for pair in pairs for sentence in pair)], pa.string()))
-    used, places = np.unique(bags.features, return_inverse=True)
-
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        logits, shares = bags.logits(weights[places])
-        originals, swapped = logits[len(texts) :].reshape(-1, 2).T
-        pull = fairness * np.tanh(originals - swapped)
-        slopes = np.concatenate([_sigmoid(logits[: len(texts)]) - toxic, np.column_stack([pull, -pull]).ravel()])
-        return np.bincount(places, bags.feature_slopes(slopes, shares), len(used))
+    The fit uses a random sample of at most ``max_rows`` whole texts and ``max_bytes``, up to a quarter of it toxic.
+    That bounds what is broadcast and collected, the model included. Scores are calibrated by cross-validation.
 
-    weights = np.zeros(2**_HASH_BITS, np.float32)
-    weights[used] = _descend(gradient, len(used))
-    return ToxicityModel(weights, alphabet)
+    Equal texts count once, and as toxic if any label says so. Null and other labels teach nothing, and without toxic
+    examples no text is found toxic.
+    """
+    texts, toxic = _training_sample(docs, labels, max_rows, max_bytes)
+    sentences = [sentence for pair in counterfactuals(texts, identity_terms) for sentence in pair]
+    alphabet, examples = Alphabet(), pa.array([*texts, *sentences], pa.string())
+    in_toxic = _Occurrences(alphabet, examples.take(np.flatnonzero(toxic)))
+    found = _Occurrences(alphabet, examples, in_toxic.ngrams[in_toxic.by_ngram(toxic[toxic > 0]) >= 2])
+    # An n-gram that is no more frequent in the toxic examples than in the many clean ones isn't worth fitting.
+    telling = found.ngrams[found.by_ngram(np.pad(2 * toxic - 1, (0, len(sentences)))) > 0]
+    found = _Occurrences(alphabet, examples, telling)
+
+    folds, unseen_evidence = np.arange(len(texts)) % _N_FOLDS, np.zeros(len(texts))
+    for fold in range(_N_FOLDS):
+        evidence = found.by_text(_fit_weights(found, toxic, folds != fold, fairness))
+        unseen_evidence[folds == fold] = evidence[: len(texts)][folds == fold]
+    weights = _fit_weights(found, toxic, folds >= 0, fairness)
+    return ToxicityModel(telling, weights, _calibrate(unseen_evidence, toxic), alphabet)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
     """Add ``score``, from 0 to 1, and ``predicted``, which is 1 from ``threshold`` up. Nothing is shuffled.
 
-    The score depends on the whole text and on nothing else. A null or empty text scores nearly 0. Every row, repeated
-    or not, gives one row.
+    The score depends on the whole text and on nothing else. A null or empty text has the lowest score there is. Every
+    row, repeated or not, gives one row.
     """
     shared = share(docs.sparkSession, model)
     scored = with_fields(docs, F.struct(map_texts("text", lambda: shared().scores, "double").alias("score")))
@@ -99,7 +104,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
 def counterfactuals(texts: Sequence[str], identity_terms: Sequence[Sequence[str]]) -> Iterator[tuple[str, str]]:
     """Each sentence that names a group, with a copy in which every such term is swapped for another of its kind."""
     others = {term: [other for other in kind if other != term] for kind in identity_terms if kind[1:] for term in kind}
-    random, word = np.random.default_rng(0), re.compile(r"\w+")
+    random, word = np.random.default_rng(0), re.compile(r"[^\W\d_]+")
 
     def swap(match: re.Match) -> str:
         return random.choice(others[match[0]]) if match[0] in others else match[0]
@@ -110,50 +115,77 @@ def counterfactuals(texts: Sequence[str], identity_terms: Sequence[Sequence[str]
                 yield sentence, word.sub(swap, sentence)
 
 
-class _Bags:
-    """Texts as sets of words, and words as lists of ``features``."""
+class _Occurrences:
+    """A sparse matrix of texts by ``ngrams``: in how many distinct words of a text an n-gram stands."""
 
-    def __init__(self, alphabet: Alphabet, texts: pa.Array):
+    def __init__(self, alphabet: Alphabet, texts: pa.Array, ngrams: np.ndarray | None = None):
         words, _ = alphabet.split(texts)
-        self._n_texts, self._n_words = len(texts), len(words.distinct)
-        uses = np.sort(words.owners() * self._n_words + words.index)
-        self._text_of_use, self._word_of_use = np.divmod(uses[run_starts(uses)], max(self._n_words, 1))
-        ngrams = hashed_ngrams(words.distinct, _ORDERS, _HASH_BITS)
-        self._word_of_feature, self.features = map(np.concatenate, zip(*ngrams))
-
-    def logits(self, feature_weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's logit, and the share that each of its words has in its odds."""
-        word_logits = np.bincount(self._word_of_feature, feature_weights, self._n_words)
-        odds = np.exp(np.clip(word_logits, -50, 50))[self._word_of_use]
-        totals = 1.0 + np.bincount(self._text_of_use, odds, self._n_texts)
-        return _NEUTRAL + np.log(totals), odds / totals[self._text_of_use]
-
-    def feature_slopes(self, text_slopes: np.ndarray, shares: np.ndarray) -> np.ndarray:
-        """From a loss's derivative by each text's logit, its derivative by each of the ``features``."""
-        word_slopes = np.bincount(self._word_of_use, text_slopes[self._text_of_use] * shares, self._n_words)
-        return word_slopes[self._word_of_feature]
+        self._n_texts, self._n_words = len(texts), max(len(words.distinct), 1)
+        spelled_in, hashes = map(np.concatenate, zip(*hashed_ngrams(words.distinct, _ORDERS, _HASH_BITS)))
+        self.ngrams = np.unique(hashes) if ngrams is None else ngrams
+        places = pc.index_in(hashes, pa.array(self.ngrams)).fill_null(-1).to_numpy()
+        self._word_of_part, self._ngram_of_part = spelled_in[places >= 0], places[places >= 0]
+        matters = np.bincount(self._word_of_part, minlength=self._n_words).astype(bool)[words.index]
+        uses = np.sort(words.owners()[matters] * self._n_words + words.index[matters])
+        self._text_of_use, self._word_of_use = np.divmod(uses[run_starts(uses)], self._n_words)
+
+    def by_text(self, ngram_values: np.ndarray) -> np.ndarray:
+        """For each text, the sum of the values of its n-grams."""
+        by_word = np.bincount(self._word_of_part, ngram_values[self._ngram_of_part], self._n_words)
+        return np.bincount(self._text_of_use, by_word[self._word_of_use], self._n_texts)
+
+    def by_ngram(self, text_values: np.ndarray) -> np.ndarray:
+        """For each n-gram, the sum of the values of the texts that it occurs in."""
+        by_word = np.bincount(self._word_of_use, text_values[self._text_of_use], self._n_words)
+        return np.bincount(self._ngram_of_part, by_word[self._word_of_part], len(self.ngrams))
 
 
 def _training_sample(docs: DataFrame, labels: DataFrame, n_rows: int, n_bytes: int) -> tuple[list[str], np.ndarray]:
-    """Up to so many rows and bytes of each class, in the order of a hash of their ids."""
-    drawn = labels.select("doc_id", F.col("toxic").cast("int"), F.xxhash64("doc_id").alias("draw"))
-    clean, toxic = (drawn.where(F.col("toxic") == label).orderBy("draw").limit(n_rows) for label in (0, 1))
-    texts = docs.select("doc_id", text_or_empty().alias("text")).where(F.octet_length("text") <= n_bytes)
-    examples = texts.join(F.broadcast(clean.union(toxic)), "doc_id")
-    examples = examples.groupBy("text").agg(F.max("toxic").alias("toxic"), F.min("draw").alias("draw"))
+    """The first texts of each class in the order of a hash of their ids, and their labels."""
+    drawn = labels.select("doc_id", F.col("toxic").cast("double"), F.xxhash64("doc_id").alias("draw"))
+    clean = drawn.where("toxic = 0").orderBy("draw").limit(n_rows - n_rows // 4)
+    chosen = clean.union(drawn.where("toxic = 1").orderBy("draw").limit(n_rows // 4))
+    allowance = F.when(F.col("toxic") == 1, n_bytes // 4).otherwise(n_bytes - n_bytes // 4)
+    examples = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
+    distinct = examples.groupBy("text").agg(F.max("toxic").alias("toxic"), F.min("draw").alias("draw"))
     filled = F.sum(F.octet_length("text")).over(Window.partitionBy("toxic").orderBy("draw"))
-    sample = examples.withColumn("filled", filled).where(F.col("filled") <= n_bytes).toArrow().sort_by("draw")
+    fitting = distinct.where(F.octet_length("text") <= allowance).withColumn("filled", filled)
+    sample = fitting.where(F.col("filled") <= allowance).toArrow().sort_by("draw")
     return sample["text"].to_pylist(), sample["toxic"].to_numpy()
 
 
-def _descend(gradient: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
-    weights, momentum = np.zeros(size), np.zeros(size)
+def _fit_weights(found: _Occurrences, toxic: np.ndarray, is_used: np.ndarray, fairness: float) -> np.ndarray:
+    """Minimize the log loss of the used texts, the price of the weights, and the log cosh of each pair's change.
+
+    That sum is convex. Each step scales a weight by the ratio of what pulls it up to what pulls it down, so weights
+    stay positive without a step size. The rows of ``found`` are the labelled texts and then the sentence pairs.
+    """
+    padding = 0, len(found.by_text(np.zeros(len(found.ngrams)))) - len(toxic)
+    down = _SPARSITY + found.by_ngram(np.pad((1 - toxic) * is_used, padding))
+    support = found.by_ngram(np.pad(toxic * is_used, padding))
+    weights = (support >= 2) * (support / down) ** 2
+    weights *= toxic.sum() / max(weights @ support, 1)
     for _ in range(_N_STEPS):
-        slopes = gradient(weights)
-        momentum = 0.8 * momentum + slopes / max(np.abs(slopes).max(initial=0), 0.01)
-        weights -= _STEP_SIZE * momentum
+        labelled, paired = np.split(found.by_text(weights), [len(toxic)])
+        up = found.by_ngram(np.pad(toxic * is_used / np.expm1(np.minimum(_BASE_EVIDENCE + labelled, 50)), padding))
+        change = fairness * np.tanh(paired[::2] - paired[1::2])
+        unfair = found.by_ngram(np.pad(np.outer(change, [1, -1]).ravel(), (len(toxic), 0)))
+        weights *= np.sqrt((up + np.maximum(-unfair, 0)) / (down + np.maximum(unfair, 0)))
     return weights
 
 
+def _calibrate(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Logistic regression on the log of evidence. With few examples it stays near odds equal to the evidence."""
+    inputs, usual = _log_evidence(evidence), np.array([0.0, 1.0])
+    line, steepest = usual, inputs.T @ inputs / 4 + np.eye(2)
+    for _ in range(2000):
+        line = line - np.linalg.solve(steepest, inputs.T @ (_sigmoid(inputs @ line) - toxic) + 0.1 * (line - usual))
+    return line if line[1] > 0 else usual
+
+
+def _log_evidence(evidence: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.ones(len(evidence)), np.log(_BASE_EVIDENCE + evidence)])
+
+
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-logits))
