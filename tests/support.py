@@ -7,6 +7,7 @@ import os
 from collections import Counter
 from collections.abc import Iterable
 from functools import cache
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -27,9 +28,8 @@ def data_dir(name: str) -> str:
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each table in a folder."""
     connection = duckdb.connect()
-    for name in TABLE_SCHEMAS:
-        path = f"{folder}/{name}.parquet"
-        connection.read_parquet(f"{path}/*.parquet" if os.path.isdir(path) else path).create_view(name)
+    for path in Path(folder).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 
