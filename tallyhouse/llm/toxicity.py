@@ -73,7 +73,7 @@ def learn_toxicity(
     Equal texts count once, and as toxic if any label says so. Null and other labels teach nothing, and without toxic
     examples no text is found toxic.
     """
-    texts, toxic = _training_sample(docs, labels, max_rows, max_bytes)
+    texts, toxic = training_sample(docs, labels, max_rows, max_bytes)
     sentences = [sentence for pair in counterfactuals(texts, identity_terms) for sentence in pair]
     alphabet, examples = Alphabet(), pa.array([*texts, *sentences], pa.string())
     in_toxic = _Occurrences(alphabet, examples.take(np.flatnonzero(toxic)))
@@ -140,7 +140,7 @@ class _Occurrences:
         return np.bincount(self._ngram_of_part, by_word[self._word_of_part], len(self.ngrams))
 
 
-def _training_sample(docs: DataFrame, labels: DataFrame, n_rows: int, n_bytes: int) -> tuple[list[str], np.ndarray]:
+def training_sample(docs: DataFrame, labels: DataFrame, n_rows: int, n_bytes: int) -> tuple[list[str], np.ndarray]:
     """The first texts of each class in the order of a hash of their ids, and their labels."""
     drawn = labels.select("doc_id", F.col("toxic").cast("double"), F.xxhash64("doc_id").alias("draw"))
     clean = drawn.where("toxic = 0").orderBy("draw").limit(n_rows - n_rows // 4)
