@@ -12,7 +12,7 @@ def exchange_classes(bigrams: np.ndarray, n_classes: int, max_sweeps: int = 12)
     """A class for each row of a square matrix of bigram counts, whose row and column sums agree.
 
     Row 0, the text boundary, has class 0 to itself. The commonest rows start in a class each and all others in the
-    last. Then each row in turn moves to the class where it raises the likelihood most, until none moves.
+    last. Then each row in turn moves to the class where it raises the likelihood most, until hardly any moves.
     """
     sizes = bigrams.sum(axis=1)
     movable = [row for row in np.argsort(-sizes, kind="stable").tolist() if row and sizes[row]]
@@ -32,7 +32,7 @@ def exchange_classes(bigrams: np.ndarray, n_classes: int, max_sweeps: int = 12)
             best = 1 + gains[1:].argmax()
             classes[row] = best if gains[best] > gains[own] + 1e-6 else own
             _add(pairs, classes[row], after, before, loops)
-        if np.array_equal(classes, earlier):
+        if np.count_nonzero(classes != earlier) <= len(movable) // 100:
             break
     return classes
 
@@ -52,7 +52,7 @@ def _add(pairs: np.ndarray, target: int, after: np.ndarray, before: np.ndarray,
 def _gains(pairs: np.ndarray, after: np.ndarray, before: np.ndarray, loops: float) -> np.ndarray:
     """The gain in log-likelihood from adding a word with these neighbours to each class."""
     diagonal = pairs.diagonal()
-    crossing = _growth(pairs, after[None, :]).sum(axis=1) + _growth(pairs, before[:, None]).sum(axis=0)
+    crossing = sum(_growth(lines[n > 0], n[n > 0, None]).sum(axis=0) for lines, n in ((pairs.T, after), (pairs, before)))
     within = _growth(diagonal, after + before + loops) - _growth(diagonal, after) - _growth(diagonal, before)
     return crossing + within - 2 * _growth(pairs.sum(axis=1) + before, after.sum() + loops)
 

@@ -34,7 +34,7 @@ def repeated_words(text: Column, width: int = REPEAT_WINDOW) -> Column:
 
     def hashed_windows(words: Column) -> Column:
         firsts = F.slice(words, 1, F.greatest(F.size(words) - (width - 1), F.lit(0)))
-        return F.transform(firsts, lambda _, start: F.xxhash64(F.slice(words, start + 1, width)))
+        return F.transform(firsts, lambda _, start: F.xxhash64(*[words[start + step] for step in range(width)]))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, at: Column) -> Column:
@@ -61,7 +61,7 @@ def _lines(text: Column) -> Column:
 # In these patterns \s is ASCII white space, so \S+ is a word.
 MEASURES: Mapping[str, Callable[[Column], Column]] = {
     "n_words": word_count,
-    "word_chars": lambda text: F.length(text) - match_count(text, r"\s"),
+    "word_chars": lambda text: F.length(F.regexp_replace(F.replace(text, F.lit(" ")), r"\s", "")),
     "n_symbols": lambda text: match_count(text, "[#*$%&|<>]"),
     "n_lines": lambda text: F.size(_lines(text)),
     "n_dup_lines": lambda text: let(_lines(text), lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import map_texts, run_starts, share
+from tallyhouse.llm.batches import map_texts, run_starts, share, slices
 from tallyhouse.llm.expressions import text_or_empty, with_fields
 from tallyhouse.llm.letters import Alphabet, hashed_ngrams
 
@@ -76,10 +76,10 @@ def learn_toxicity(
     texts, toxic = training_sample(docs, labels, max_rows, max_bytes)
     sentences = [sentence for pair in counterfactuals(texts, identity_terms) for sentence in pair]
     alphabet, examples = Alphabet(), pa.array([*texts, *sentences], pa.string())
-    in_toxic = _Occurrences(alphabet, examples.take(np.flatnonzero(toxic)))
-    found = _Occurrences(alphabet, examples, in_toxic.ngrams[in_toxic.by_ngram(toxic[toxic > 0]) >= 2])
+    in_toxic = _repeated_ngrams(alphabet, examples.take(np.flatnonzero(toxic)))
     # An n-gram that is no more frequent in the toxic examples than in the many clean ones isn't worth fitting.
-    telling = found.ngrams[found.by_ngram(np.pad(2 * toxic - 1, (0, len(sentences)))) > 0]
+    surplus = _Occurrences(alphabet, examples[: len(texts)], in_toxic).by_ngram(2 * toxic - 1)
+    telling = in_toxic[surplus > 0]
     found = _Occurrences(alphabet, examples, telling)
 
     folds, unseen_evidence = np.arange(len(texts)) % _N_FOLDS, np.zeros(len(texts))
@@ -118,26 +118,42 @@ def counterfactuals(texts: Sequence[str], identity_terms: Sequence[Sequence[str]
 class _Occurrences:
     """A sparse matrix of texts by ``ngrams``: in how many distinct words of a text an n-gram stands."""
 
-    def __init__(self, alphabet: Alphabet, texts: pa.Array, ngrams: np.ndarray | None = None):
-        words, _ = alphabet.split(texts)
-        self._n_texts, self._n_words = len(texts), max(len(words.distinct), 1)
-        spelled_in, hashes = map(np.concatenate, zip(*hashed_ngrams(words.distinct, _ORDERS, _HASH_BITS)))
-        self.ngrams = np.unique(hashes) if ngrams is None else ngrams
-        places = pc.index_in(hashes, pa.array(self.ngrams)).fill_null(-1).to_numpy()
-        self._word_of_part, self._ngram_of_part = spelled_in[places >= 0], places[places >= 0]
-        matters = np.bincount(self._word_of_part, minlength=self._n_words).astype(bool)[words.index]
-        uses = np.sort(words.owners()[matters] * self._n_words + words.index[matters])
-        self._text_of_use, self._word_of_use = np.divmod(uses[run_starts(uses)], self._n_words)
+    def __init__(self, alphabet: Alphabet, texts: pa.Array, ngrams: np.ndarray):
+        self.n_texts, self._n_words, self._n_ngrams = 0, 0, len(ngrams)
+        parts, uses = [np.empty((2, 0), np.int32)], [np.empty((2, 0), np.int32)]
+        for words, _ in map(alphabet.split, slices(texts)):
+            n_words = max(len(words.distinct), 1)
+            spelled_in, hashes = _ngrams_of(words.distinct)
+            places = pc.index_in(hashes, pa.array(ngrams)).fill_null(-1).to_numpy()
+            spelled_in, places = spelled_in[places >= 0], places[places >= 0]
+            matters = np.bincount(spelled_in, minlength=n_words).astype(bool)[words.index]
+            pairs = np.sort(words.owners()[matters] * n_words + words.index[matters])
+            text, word = np.divmod(pairs[run_starts(pairs)], n_words)
+            parts.append(np.array([self._n_words + spelled_in, places], np.int32))
+            uses.append(np.array([self.n_texts + text, self._n_words + word], np.int32))
+            self.n_texts, self._n_words = self.n_texts + len(words.bounds) - 1, self._n_words + n_words
+        self._word_of_part, self._ngram_of_part = np.hstack(parts)
+        self._text_of_use, self._word_of_use = np.hstack(uses)
 
     def by_text(self, ngram_values: np.ndarray) -> np.ndarray:
         """For each text, the sum of the values of its n-grams."""
         by_word = np.bincount(self._word_of_part, ngram_values[self._ngram_of_part], self._n_words)
-        return np.bincount(self._text_of_use, by_word[self._word_of_use], self._n_texts)
+        return np.bincount(self._text_of_use, by_word[self._word_of_use], self.n_texts)
 
     def by_ngram(self, text_values: np.ndarray) -> np.ndarray:
         """For each n-gram, the sum of the values of the texts that it occurs in."""
         by_word = np.bincount(self._word_of_use, text_values[self._text_of_use], self._n_words)
-        return np.bincount(self._ngram_of_part, by_word[self._word_of_part], len(self.ngrams))
+        return np.bincount(self._ngram_of_part, by_word[self._word_of_part], self._n_ngrams)
+
+
+def _ngrams_of(words: pa.Array) -> Iterator[np.ndarray]:
+    return map(np.concatenate, zip(*hashed_ngrams(words, _ORDERS, _HASH_BITS)))
+
+
+def _repeated_ngrams(alphabet: Alphabet, texts: pa.Array) -> np.ndarray:
+    _, hashes = _ngrams_of(alphabet.split(texts)[0].distinct)
+    ngrams = pc.unique(hashes).to_numpy()
+    return ngrams[_Occurrences(alphabet, texts, ngrams).by_ngram(np.ones(len(texts))) >= 2]
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, n_rows: int, n_bytes: int) -> tuple[list[str], np.ndarray]:
@@ -160,7 +176,7 @@ def _fit_weights(found: _Occurrences, toxic: np.ndarray, is_used: np.ndarray, fa
     That sum is convex. Each step scales a weight by the ratio of what pulls it up to what pulls it down, so weights
     stay positive without a step size. The rows of ``found`` are the labelled texts and then the sentence pairs.
     """
-    padding = 0, len(found.by_text(np.zeros(len(found.ngrams)))) - len(toxic)
+    padding = 0, found.n_texts - len(toxic)
     down = _SPARSITY + found.by_ngram(np.pad((1 - toxic) * is_used, padding))
     support = found.by_ngram(np.pad(toxic * is_used, padding))
     weights = (support >= 2) * (support / down) ** 2
