@@ -94,10 +94,11 @@ def distinct_reach(links: DataFrame, members: DataFrame, owner: str, group: str,
     An owner's largest group contributes its size, and only the members of the other groups are listed and checked
     against it. A group with very many owners and very many members therefore isn't multiplied out.
     """
-    sizes = summary_for_join(members, [group], F.count("*").alias("_size"))
-    largest = summary_for_join(links.join(sizes, group), [owner], F.max(F.struct("_size", group)).alias("_largest"))
-    others = links.join(largest, owner).where(F.col(group) != F.col("_largest")[group])
-    elsewhere = others.join(members, group).select(owner, F.col("_largest")[group].alias(group), member)
+    sizes = members.groupBy(group).agg(F.count("*").alias("_size"))
+    sized = join_lookup(links, sizes, group)
+    largest = summary_for_join(sized, [owner], F.max(F.struct("_size", group)).alias("_largest"))
+    others = links.join(largest, owner).where(F.col(group) != F.col("_largest")[group]).select(group, owner, "_largest")
+    elsewhere = join_lookup(members, others, group).select(owner, F.col("_largest")[group].alias(group), member)
     extra = elsewhere.join(members, [group, member], "left_anti").distinct().select(owner, F.lit(1).alias(name))
     counted = largest.select(owner, F.col("_largest._size").alias(name)).unionByName(extra)
     return counted.groupBy(owner).agg(F.sum(name).alias(name))

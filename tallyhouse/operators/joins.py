@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import column
+from tallyhouse.operators.lookups import join_requests, join_tiled
 from tallyhouse.operators.sizing import shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
@@ -44,24 +45,35 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def natural_join(left: DataFrame, right: DataFrame, null_safe: bool = False) -> DataFrame:
+def natural_join(left: DataFrame, right: DataFrame, null_safe: bool = False, tiled: bool = False) -> DataFrame:
     """Inner join on every shared column name; those columns come first, once.
 
-    With ``null_safe`` missing keys match each other; otherwise they match nothing. Raises ``ValueError`` if no name is
-    shared, where SQL would pair every row with every other.
+    With ``null_safe`` missing keys match each other; otherwise they match nothing. Set ``tiled`` if both sides may
+    repeat a key many times. Raises ``ValueError`` if no name is shared, where SQL would pair all rows.
     """
     shared = [name for name in left.columns if name in right.columns]
     if not shared:
         raise ValueError("The two tables share no column name to join on")
-    joined = join_null_safe(left, right, shared) if null_safe else left.join(right, shared)
+    if tiled:
+        key = F.struct(*map(column, shared))
+        keyed = [side.withColumn("_key", key).drop(*shared) for side in (left, right)]
+        complete = F.array_min(F.array(*[F.col("_key")[name].isNotNull() for name in shared]))
+        joined = join_tiled(*[side.where(complete | null_safe) for side in keyed], "_key")
+        joined = joined.select("*", "_key.*").drop("_key")
+    else:
+        joined = join_null_safe(left, right, shared) if null_safe else left.join(right, shared)
     return joined.select(*map(column, shared), *[column(name) for name in joined.columns if name not in shared])
 
 
 def lookup_first(df: DataFrame, requests: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
-    """Each request joined with the first row of ``df`` that has its key. Requests without a match give no row."""
+    """Each request joined with the first row of ``df`` that has its key. Requests without a match give no row.
+
+    Only the requested keys are aggregated. The first column of ``requests`` should tell them apart.
+    """
     values = F.struct(*[name for name in df.columns if name not in keys])
-    firsts = summary_for_join(df, keys, F.min_by(values, order_by).alias("_row"))
-    return requests.join(firsts.select(*keys, "_row.*"), list(keys))
+    wanted = join_for_grouping(df, summary_for_join(requests, keys), keys, "left_semi")
+    firsts = wanted.groupBy(*keys).agg(F.min_by(values, order_by).alias("_row"))
+    return join_requests(requests, firsts.select(*keys, "_row.*"), keys, row_id=requests.columns[0])
 
 
 def co_occurring(df: DataFrame, entity: str, period: str, item: str, items: Collection[object]) -> DataFrame:

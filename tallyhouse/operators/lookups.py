@@ -1,35 +1,62 @@
-"""Joining a large table, in which a key may be hot, with a table that has one row per key."""
+"""Joins in which one key may hold a large share of the rows.
+
+Adaptive execution splits a hot key by the compressed size of its input. It overlooks a mass of identical rows, and
+small rows that each have many matches. These joins salt their keys instead. They are lazy and the same at every size,
+and whether a side is small enough to broadcast is left to Spark.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.sizing import fits_broadcast, shuffle_partitions
-from tallyhouse.operators.sketches import estimate_frequent
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.functions.names import column
+from tallyhouse.operators.sizing import shuffle_partitions
 
-# A key with this share of the rows is hot, so there are at most a few hundred. Adaptive execution handles lesser skew.
-HOT_SHARE = 0.005
+N_SALTS = 8
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", keys_from: DataFrame | None = None
+    rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner", n_salts: int = N_SALTS
+) -> DataFrame:
+    """An inner, left, semi or anti join with a much smaller ``lookup``, which is repeated for every salt.
+
+    A row's salt comes from the number of its partition. Unlike a hash, that separates identical rows, and unlike a
+    random number it stays the same when a task is retried.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    salted = rows.withColumn("_salt", _salt(keys, F.spark_partition_id(), n_salts))
+    return salted.join(_repeated(lookup, n_salts), [*keys, "_salt"], how).drop("_salt")
+
+
+def join_requests(
+    requests: DataFrame, answers: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner"
 ) -> DataFrame:
-    """An inner, left, semi or anti join with ``lookup``, which has one row per key and no more rows than its inputs.
+    """An inner or left join of small rows that have large answers, salted by ``row_id``.
 
-    Spark takes the size of a join for the product of its inputs, and would shuffle ``rows`` before finding out that
-    it needn't. So the lookup is broadcast if even its inputs are small, and otherwise written down and measured. If
-    it is still too large, the join is a shuffle in which hot keys are salted. Finding them takes a scan of the key
-    in ``rows``, or in ``keys_from`` if a table with much the same keys is cheaper to read.
+    The number of tasks is fixed, or Spark would merge them by the size of the requests before the answers are added.
     """
-    if not fits_broadcast(lookup):
-        lookup = materialize(lookup)
-        if how in ("inner", "left_semi"):
-            rows = within_span(rows, lookup, key)
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), key, how)
-    return _join_salted(rows, lookup, key, how, rows if keys_from is None else keys_from)
+    salted = requests.withColumn("_salt", _salt(keys, F.hash(row_id), N_SALTS))
+    dealt = salted.repartition(shuffle_partitions(requests), *keys, "_salt")
+    return dealt.join(_repeated(answers, N_SALTS), [*keys, "_salt"], how).drop("_salt")
+
+
+def join_tiled(left: DataFrame, right: DataFrame, key: str, pairs_per_tile: int = 100_000) -> DataFrame:
+    """An inner join on a key that both sides repeat. A key gets as many salts as its number of pairs calls for."""
+    sizes = left.groupBy(key).agg(F.count("*").alias("_left")).join(right.groupBy(key).count(), key)
+    n_tasks = shuffle_partitions(left)
+    n_tiles = F.least(F.ceil(F.col("_left") / pairs_per_tile * F.col("count")), "_left", F.lit(4 * n_tasks))
+    hot = sizes.select(key, n_tiles.alias("_tiles")).where("_tiles > 1")
+
+    def dealt(rows: DataFrame, tile: Column) -> DataFrame:
+        sized = join_lookup(rows, hot, key, "left").fillna(1, "_tiles")
+        return sized.withColumn("_tile", tile).drop("_tiles").repartition(n_tasks, key, "_tile")
+
+    own_tile = F.pmod(F.xxhash64(*map(column, left.columns), F.spark_partition_id()), "_tiles")
+    every_tile = F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1))
+    return dealt(left, own_tile).join(dealt(right, every_tile), [key, "_tile"]).drop("_tile")
 
 
 def within_span(rows: DataFrame, other: DataFrame, name: str) -> DataFrame:
@@ -43,16 +70,11 @@ def within_span(rows: DataFrame, other: DataFrame, name: str) -> DataFrame:
     return rows.where(F.col(name).between(*[F.lit(bound).cast(other.schema[name].dataType) for bound in bounds]))
 
 
-def _join_salted(rows: DataFrame, lookup: DataFrame, key: str, how: str, keys_from: DataFrame) -> DataFrame:
-    """A hot key's rows are salted with the number of their partition, and its lookup row is repeated for every salt.
+def _salt(keys: Sequence[str], seed: Column, n_salts: int) -> Column:
+    """A row with a null key matches nothing, so it may take any salt and go to any task."""
+    has_null = F.array_max(F.array(*[column(key).isNull() for key in keys]))
+    return F.when(has_null, seed).otherwise(F.pmod(seed, F.lit(n_salts)))
 
-    Adaptive execution judges skew by compressed size, and so overlooks a mass of identical rows. No hash of their
-    content could separate those either, but their partition does, and it stays the same when a task is retried.
-    """
-    n_salts = shuffle_partitions(rows)
-    hot_keys = materialize(estimate_frequent(keys_from, key, HOT_SHARE, HOT_SHARE / 5)).agg(F.collect_list(key))
-    is_hot = F.array_contains(hot_keys.scalar(), F.col(key))
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0))
-    repeated = lookup.withColumn("_salt", F.when(is_hot, n_salts - 1).otherwise(0))
-    repeated = repeated.withColumn("_salt", F.explode(F.sequence(F.lit(0), "_salt")))
-    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+
+def _repeated(lookup: DataFrame, n_salts: int) -> DataFrame:
+    return lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))

@@ -1,32 +1,16 @@
-"""Choices that depend on how large an input is."""
+"""How many tasks work is dealt to."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# Spark starts a task per 4 MiB of a small input. Decoding text is worth a task for much less of it, compressed.
-_BYTES_PER_SPLIT = 4 * 2**20
-_BYTES_PER_COSTLY_TASK = 2**17
-
-
-def input_bytes(df: DataFrame) -> int:
-    """The size of all the files and tables that a frame reads. A source of unknown size counts as huge."""
-    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
-
-
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether all that a frame reads is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return input_bytes(df) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
 
 def shuffle_partitions(df: DataFrame) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Deal out a small input over the cores before costly work on each row. A large one already has enough splits."""
-    size, cores = input_bytes(df), df.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // _BYTES_PER_COSTLY_TASK)
-    return df.repartition(tasks) if tasks >= 2 * (1 + size // _BYTES_PER_SPLIT) else df
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal out a scan that has too few splits to fill the cores, before costly work on each row."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if not scan.isStreaming and 2 * scan.rdd.getNumPartitions() <= cores else scan

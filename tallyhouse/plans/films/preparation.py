@@ -102,13 +102,13 @@ def release_ranking(tables: FilmTables, formats: Sequence[str] = DATE_FORMATS) -
 
     Ranks are summed from the number of films per date, so the films themselves never pass through a window.
     """
-    released = parse_date("release_date", formats).alias("released")
-    per_date = tables.weighted_movies().groupBy(released).agg(F.sum("n_films").alias("n_films"))
-    later = with_total_before(per_date, [F.desc_nulls_last("released")], F.col("n_films"), "n_later")
-    ranked = join_null_safe(tables.films().select("movie_id", "title", released), later, ["released"])
-    return sort_evenly(ranked, "n_later", "movie_id").select(
-        (F.col("n_later") + 1).alias("release_rank"), "movie_id", "title", day_first("released").alias("release_date")
-    )
+    # Inside a struct, a missing date joins like any other.
+    day = F.struct(parse_date("release_date", formats).alias("released")).alias("day")
+    per_day = tables.weighted_movies().groupBy(day).agg(F.sum("n_films").alias("n_films"))
+    later = with_total_before(per_day, [F.desc("day")], F.col("n_films"), "n_later")
+    ranked = join_lookup(tables.films().select("movie_id", "title", day), later, "day")
+    rank, release_date = (F.col("n_later") + 1).alias("release_rank"), day_first(F.col("day.released"))
+    return sort_evenly(ranked, "n_later", "movie_id").select(rank, "movie_id", "title", release_date.alias("release_date"))
 
 
 def measure_summary(tables: FilmTables) -> DataFrame:

@@ -105,6 +105,6 @@ def title_and_date_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     budgets = movies.select("movie_id", "title", "release_date", "budget")
     votes = movies.select("title", "release_date", "vote_count")
     return union_all(
-        natural_join(budgets, votes, null_safe).select(F.lit(null_safe).alias("null_safe"), "*")
+        natural_join(budgets, votes, null_safe, tiled=True).select(F.lit(null_safe).alias("null_safe"), "*")
         for null_safe in (False, True)
     )

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.lookups import join_lookup
 from tallyhouse.plans.university.records import PASS_MARK, with_course
 from tallyhouse.sources.catalog import Catalog, literal_rows
 from tallyhouse.sources.scratch import materialize
@@ -24,11 +25,11 @@ def describe_enrolments(records: Catalog, last_known_year: int) -> DataFrame:
     above those of the same subjects and years. Marks after ``last_known_year`` enter no feature.
     """
     dated = records.course_terms.dropna(subset=["year"])
-    marked = materialize(with_course(records, records.marks.dropna(subset=["mark"]), dated, "subject_id", "year"))
+    marked = materialize(with_course(records.marks.dropna(subset=["mark"]), dated, "subject_id", "year"))
     known = F.when(F.col("year") <= last_known_year, F.col("mark"))
     above_all = known - (marked.agg(F.avg(known)).first()[0] or 0.0)
     subjects = materialize(_yearly_means(marked, "subject", above_all, _SUBJECT_PRIOR))
-    with_subject = marked.join(subjects, ["subject_id", "year"])
+    with_subject = join_lookup(marked, subjects, ["subject_id", "year"])
     students = _yearly_means(with_subject, "student", above_all - F.col("subject_level"), _STUDENT_PRIOR)
     described = with_subject.join(materialize(students.drop("student_level")), ["student_id", "year"])
     return described.select("student_id", "course_id", "year", (F.col("mark") < PASS_MARK).alias("failed"), *FEATURES)

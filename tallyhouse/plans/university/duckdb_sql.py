@@ -223,7 +223,8 @@ _CREDIT = with_marks("""
             WHERE g.student_id = e.student_id AND g.program_id = e.program_id)::BIGINT AS uoc_granted
     FROM program_enrolments e JOIN programs USING (program_id)""")
 
-DEGREE_PROGRESS = f"SELECT *, uoc_passed + uoc_granted >= uoc_required AS complete FROM ({_CREDIT})"
+DEGREE_PROGRESS = f"""
+    SELECT *, if(uoc_required < 0, NULL, uoc_passed + uoc_granted >= uoc_required) AS complete FROM ({_CREDIT})"""
 
 TRANSCRIPTS = with_marks(f"""
     SELECT student_id,

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numeric import int_percent
 from tallyhouse.operators.aggregates import distinct_reach
-from tallyhouse.operators.joins import partners_in_group, summary_for_join
+from tallyhouse.operators.joins import partners_in_group
+from tallyhouse.operators.lookups import join_lookup
 from tallyhouse.operators.sketches import distinct_sketches, estimate_distinct, estimate_overlaps
 from tallyhouse.plans.university.records import (
     ENROLMENT_KEY,
@@ -37,7 +38,7 @@ def courses_without_program(records: Catalog) -> DataFrame:
     """The semesters in which a student took courses for credit without being in any program."""
     semester = ["student_id", "semester_id"]
     taken = records.course_enrolments.select(*ENROLMENT_KEY).distinct()
-    credited = with_course(records, taken, records.course_subjects.where(F.col("uoc") > 0), "semester_id", "uoc")
+    credited = with_course(taken, records.course_subjects.where(F.col("uoc") > 0), "semester_id", "uoc")
     loads = credited.groupBy(*semester).agg(F.count("*").alias("n_courses"), F.sum("uoc").alias("uoc"))
     return loads.join(records.program_enrolments.select(*semester).distinct(), semester, "left_anti")
 
@@ -82,7 +83,7 @@ def teaching_load(records: Catalog) -> DataFrame:
     duties = materialize(duties.join(records.courses.select("course_id", "subject_id"), "course_id"))
     ratings = [F.sum("stueval").alias("stars"), F.count("stueval").alias("votes")]
     loads = (
-        duties.join(summary_for_join(enrolments, ["course_id"], *ratings), "course_id", "left")
+        join_lookup(duties, enrolments.groupBy("course_id").agg(*ratings), "course_id", "left")
         .groupBy("staff_id")
         .agg(
             F.count("*").alias("n_courses"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numeric import int_percent, rounded_ratio
 from tallyhouse.operators import aggregates, joins, merge, ranking
+from tallyhouse.operators.lookups import join_lookup
 from tallyhouse.operators.nesting import list_rows
 from tallyhouse.plans.university.progress import TERMS
 from tallyhouse.plans.university.records import PASS_MARK, VERSION_ORDER, attendance, open_records, pass_counts
@@ -92,8 +93,9 @@ def staff_supervisors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staff member with their supervisor's name, if they have a known supervisor."""
     people = read_table(spark, data_dir, "people")
     supervisors = people.selectExpr("person_id AS supervisor_id", "full_name AS supervisor")
-    staff = people.where("is_staff").join(supervisors, "supervisor_id", "left")
-    return staff.select("person_id", "full_name", "supervisor")
+    staff = people.where("is_staff").select("person_id", "full_name", "supervisor_id")
+    named = supervisors.join(staff.select("supervisor_id").distinct(), "supervisor_id", "left_semi")
+    return join_lookup(staff, named, "supervisor_id", "left").select("person_id", "full_name", "supervisor")
 
 
 def courses_per_subject(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.aggregates import pivot_max
-from tallyhouse.operators.joins import join_for_grouping, summary_for_join
+from tallyhouse.operators.joins import summary_for_join
+from tallyhouse.operators.lookups import join_lookup
 from tallyhouse.operators.nesting import nest_json, with_unpacked
 from tallyhouse.operators.ranking import top_k_with_ties
 from tallyhouse.plans.university.hierarchies import required_codes
@@ -36,13 +37,13 @@ TRANSCRIPT_FIELDS = "starts date, code string, mark int, grade string"
 
 def honours_lists(records: Catalog, min_marks: int = 3, k: int = 10) -> DataFrame:
     """The ``k`` best rounded mean marks of every semester, with ties."""
-    marks = with_course(records, records.marks, records.course_terms, "semester_id")
+    marks = with_course(records.marks, records.course_terms, "semester_id")
     return top_k_with_ties(mean_marks(marks, ["semester_id", "student_id"], min_marks), "avg_mark", k, ["semester_id"])
 
 
 def standing_history(records: Catalog) -> DataFrame:
     """Every student's standing in each semester with a mark, beside their standing in the one before."""
-    marks = with_course(records, records.marks, records.course_terms, "semester_id", "starts")
+    marks = with_course(records.marks, records.course_terms, "semester_id", "starts")
     counts = pass_counts(marks, ["student_id", "semester_id", "starts"])
     in_time = Window.partitionBy("student_id").orderBy("starts", "semester_id")
     return (
@@ -60,7 +61,7 @@ def weighted_average_marks(records: Catalog) -> DataFrame:
     """
     semester = ["student_id", "semester_id", "starts"]
     for_credit = records.offerings.where(F.col("uoc") > 0)
-    credited = with_course(records, records.marks.dropna(subset=["mark"]), for_credit, "semester_id", "starts", "uoc")
+    credited = with_course(records.marks.dropna(subset=["mark"]), for_credit, "semester_id", "starts", "uoc")
     entries = credited.select(*semester, (F.col("mark") * F.col("uoc").cast("bigint")).alias("points"), "uoc")
     sums = (
         entries.unionByName(records.program_terms.select(*semester), allowMissingColumns=True)
@@ -88,15 +89,13 @@ def pass_rates_by_term(records: Catalog, terms: Sequence[str] = TERMS) -> DataFr
 
 def prerequisite_coverage(records: Catalog, pass_mark: int = PASS_MARK) -> DataFrame:
     """Per subject, its enrolments and those whose student had passed every required code in an earlier semester."""
-    taken = materialize(with_course(records, records.marks, records.offerings, "subject_id", "code", "starts"))
+    taken = materialize(with_course(records.marks, records.offerings, "subject_id", "code", "starts"))
     subjects = records.subjects.select("subject_id", required_codes().alias("codes"))
     subjects = subjects.withColumn("n_required", F.size("codes"))
     demands = subjects.select("subject_id", "n_required", F.explode("codes").alias("code"))
-    demanded = summary_for_join(demands, ["code"])
-    passed = join_for_grouping(taken.where(F.col("mark") >= pass_mark), demanded, ["code"], "left_semi")
+    passed = join_lookup(taken.where(F.col("mark") >= pass_mark), demands.select("code").distinct(), "code", "left_semi")
     covered = (
-        taken.drop("code")
-        .join(demands, "subject_id")
+        join_lookup(taken.drop("code"), demands, "subject_id")
         .join(summary_for_join(passed, ["student_id", "code"], F.min("starts").alias("passed")), ["student_id", "code"])
         .where(F.col("passed") < F.col("starts"))
         .groupBy(*ENROLMENT_KEY, "subject_id", "n_required")
@@ -116,11 +115,12 @@ def degree_progress(records: Catalog, pass_mark: int = PASS_MARK) -> DataFrame:
     """For each student and program that they were in, the credit that it requires and the credit that they hold.
 
     A subject code counts once, however often it was passed. Advanced standing adds the credit of a code that the
-    student hasn't passed, in the program that granted it; exemptions and substitutions carry none.
+    student hasn't passed, in the program that granted it; exemptions and substitutions carry none. ``complete`` is null
+    if the program's requirement is missing or negative.
     """
     student, membership, credit = ["student_id"], ["student_id", "program_id"], F.max("uoc").alias("uoc")
     passes = records.marks.where(F.col("mark") >= pass_mark)
-    credited = with_course(records, passes, records.course_subjects.where(F.col("uoc") > 0), "code", "uoc")
+    credited = with_course(passes, records.course_subjects.where(F.col("uoc") > 0), "code", "uoc")
     passed = materialize(credited.groupBy(*student, "code").agg(credit))
     granted = (
         records.variations.where(F.col("vtype") == "advstanding")
@@ -138,7 +138,7 @@ def degree_progress(records: Catalog, pass_mark: int = PASS_MARK) -> DataFrame:
         .join(passed.groupBy(*student).agg(F.sum("uoc").alias("uoc_passed")), student, "left")
         .join(granted, membership, "left")
         .fillna(0, ["uoc_passed", "uoc_granted"])
-        .withColumn("complete", F.col("uoc_passed") + F.col("uoc_granted") >= F.col("uoc_required"))
+        .withColumn("complete", F.expr("CASE WHEN uoc_required >= 0 THEN uoc_passed + uoc_granted >= uoc_required END"))
     )
 
 
@@ -149,7 +149,7 @@ def publish_transcripts(records: Catalog, output: str) -> DataFrame:
     transcript has one object per course, however many versions the feed holds.
     """
     results = current_results(records.course_enrolments, "mark", "grade")
-    described = with_course(records, results, records.offerings, "starts", "code")
+    described = with_course(results, records.offerings, "starts", "code")
     packed = nest_json(described, ["student_id"], ["starts", "code", "mark", "grade"], "transcript")
     stored = TableStore(packed.sparkSession, output).publish({"transcripts": packed}).read("transcripts")
     mark_sum = F.aggregate(

@@ -40,21 +40,22 @@ def current_results(feed: DataFrame, *values: Column | str) -> DataFrame:
     return latest_rows(versions, ENROLMENT_KEY, VERSION_ORDER).drop(*VERSION_ORDER)
 
 
-def marks_in(records: Catalog, courses: DataFrame) -> DataFrame:
-    """The view ``marks`` for a few courses. The feed is narrowed to them before its versions are resolved."""
+def marks_in(records: Catalog, courses: DataFrame, students: DataFrame | None = None) -> DataFrame:
+    """The view ``marks`` for some courses and students. The feed is narrowed to them before versions are resolved."""
     feed = join_lookup(records.course_enrolments, courses.select("course_id"), "course_id", "left_semi")
+    if students is not None:
+        feed = join_lookup(feed, students.select("student_id"), "student_id", "left_semi")
     return current_results(feed, within("mark", MARK_RANGE))
 
 
-def with_course(records: Catalog, enrolments: DataFrame, courses: DataFrame, *columns: str) -> DataFrame:
+def with_course(enrolments: DataFrame, courses: DataFrame, *columns: str) -> DataFrame:
     """The enrolments whose course is among ``courses``, a view with one row per course, with some of its columns."""
-    lookup = courses.select("course_id", *columns)
-    return join_lookup(enrolments, lookup, "course_id", keys_from=records.course_enrolments)
+    return join_lookup(enrolments, courses.select("course_id", *columns), "course_id")
 
 
 def attendance(records: Catalog, courses: DataFrame, *columns: str) -> DataFrame:
     """Who took which of ``courses``, with a row for every version and copy: for jobs that count distinct students."""
-    return with_course(records, records.course_enrolments.select(*ENROLMENT_KEY), courses, *columns)
+    return with_course(records.course_enrolments.select(*ENROLMENT_KEY), courses, *columns)
 
 
 def pass_counts(marks: DataFrame, keys: list[str], pass_mark: int = PASS_MARK) -> DataFrame:
@@ -142,6 +143,14 @@ def _variations(records: Catalog) -> DataFrame:
     return elements.select("enrolment_id", "pos", "student_id", "program_id", "col.*")
 
 
+def _streams(records: Catalog) -> DataFrame:
+    return records.program_enrolments.select("enrolment_id", F.inline("streams"))
+
+
+def _owners(records: Catalog) -> DataFrame:
+    return records.orgunits.select("unit_code", F.explode("owners").alias("owner"))
+
+
 HELPER_VIEWS = {
     # Tables under the column names that the reports use.
     "persons": _persons,
@@ -150,6 +159,9 @@ HELPER_VIEWS = {
     "degrees": _degrees,
     "terms": _terms,
     "subject_versions": _subject_versions,
+    # The two kinds of people that other tables refer to.
+    "students": lambda records: records.people.where("is_student"),
+    "staff": lambda records: records.people.where("is_staff"),
     # Courses with a known subject, a known semester, or both, and program enrolments with a known semester.
     "course_subjects": _course_subjects,
     "course_terms": _course_terms,
@@ -161,4 +173,6 @@ HELPER_VIEWS = {
     "affiliations": _affiliations,
     "classes": _classes,
     "variations": _variations,
+    "streams": _streams,
+    "owners": _owners,
 }

@@ -21,7 +21,6 @@ from tallyhouse.plans.university.records import (
     pass_counts,
 )
 from tallyhouse.sources.catalog import Catalog
-from tallyhouse.sources.scratch import materialize
 
 
 def rooms_used(records: Catalog, room_type: str, code: str, year: int, term: str) -> DataFrame:
@@ -61,8 +60,8 @@ def cohort_programs(records: Catalog, stype: str = "intl", bounds: tuple[int, in
 def best_minimum(records: Catalog, more_than: int = 20) -> DataFrame:
     """The courses with the highest minimum mark among those with more than ``more_than`` marks."""
     courses = records.marks.groupBy("course_id").agg(F.count("mark").alias("n_marks"), F.min("mark").alias("lowest"))
-    winners = argmax_rows(materialize(courses.where(F.col("n_marks") > more_than)), [], "lowest")
-    return join_lookup(records.offerings, winners, "course_id", "left_semi").select("code", "name", "semester")
+    winners = argmax_rows(courses.where(F.col("n_marks") > more_than), [], "lowest")
+    return records.offerings.join(winners, "course_id", "left_semi").select("code", "name", "semester")
 
 
 def headcounts(records: Catalog, year: int, term: str, stream: str, unit: str, program_code: str) -> DataFrame:
@@ -121,19 +120,19 @@ def peak_years(records: Catalog, stype: str = "intl") -> DataFrame:
 
 def top_students(records: Catalog, year: int, term: str, min_marks: int = 3, k: int = 10) -> DataFrame:
     """A semester's ``k`` best students by rounded mean mark, best first, with all who tie with the last."""
-    marks = marks_in(records, _in_term(records.course_terms, year, term))
-    best = top_k_with_ties(materialize(mean_marks(marks, ["student_id"], min_marks)), "avg_mark", k)
+    marks = marks_in(records, _courses_in(records, year, term))
+    best = top_k_with_ties(mean_marks(marks, ["student_id"], min_marks), "avg_mark", k)
     named = _with_person(records, best, "student_id").select("campus_no", "name", "avg_mark")
     return named.orderBy(F.desc("avg_mark"), "campus_no")
 
 
 def intake_standing(records: Catalog, year: int, term: str, intake: str, pass_mark: int = PASS_MARK) -> DataFrame:
     """The academic standing after a semester of the students whose campus number starts with ``intake``."""
-    marks = marks_in(records, _in_term(records.course_terms, year, term))
-    students = _with_person(records, pass_counts(marks, ["student_id"], pass_mark), "student_id")
-    return students.where(F.col("campus_no").cast("string").startswith(intake)).select(
-        "campus_no", "name", academic_standing(F.col("attempts"), F.col("passes")).alias("academic_standing")
-    )
+    in_intake = F.col("campus_no").cast("string").startswith(intake)
+    students = records.persons.where(in_intake).withColumnRenamed("person_id", "student_id")
+    counts = pass_counts(marks_in(records, _courses_in(records, year, term), students), ["student_id"], pass_mark)
+    standing = academic_standing(F.col("attempts"), F.col("passes")).alias("academic_standing")
+    return counts.join(students, "student_id").select("campus_no", "name", standing)
 
 
 def pass_rates(
@@ -148,11 +147,12 @@ def pass_rates(
     All years with marks are shown, as two digits. Of several courses in a term, the highest rate is shown.
     """
     in_terms = F.col("term").isin(*terms)
-    offered = records.offerings.where(F.col("code").startswith(code_prefix) & in_terms)
-    family = materialize(offered.select("course_id", "code", "name", "year", "term"))
+    in_family = F.col("code").startswith(code_prefix)
+    family = records.offerings.where(in_family & in_terms).select("course_id", "code", "name", "year", "term")
     required = records.terms.where(F.col("year").between(*years) & in_terms).select("year", "term")
     regular = family.join(divide(family, required, ["code"]), "code", "left_semi")
-    rates = pass_counts(marks_in(records, family), ["course_id"], pass_mark)
+    courses = records.courses.join(records.subject_versions.where(in_family), "subject_id", "left_semi")
+    rates = pass_counts(marks_in(records, courses), ["course_id"], pass_mark)
     rated = regular.join(rates, "course_id").withColumn("year", F.substr(F.col("year").cast("string"), F.lit(3)))
     names = {term: f"{term.lower()}_ps_rate" for term in terms}
     return pivot_max(rated, ["code", "name", "year"], "term", names, "rate").orderBy("code", "name", "year")
@@ -162,9 +162,14 @@ def _in_term(df: DataFrame, year: int, term: str) -> DataFrame:
     return df.where((F.col("year") == year) & (F.col("term") == term))
 
 
+def _courses_in(records: Catalog, year: int, term: str) -> DataFrame:
+    """As a semi join, which Spark knows to be no larger than the courses."""
+    return records.courses.join(_in_term(records.terms, year, term), "semester_id", "left_semi")
+
+
 def _of_type(records: Catalog, df: DataFrame, stype: str) -> DataFrame:
     return df.join(records.student_types.where(F.col("stype") == stype), "student_id", "left_semi")
 
 
 def _with_person(records: Catalog, df: DataFrame, id_column: str) -> DataFrame:
-    return join_lookup(records.persons.withColumnRenamed("person_id", id_column), df, id_column)
+    return df.join(records.persons.withColumnRenamed("person_id", id_column), id_column)

@@ -53,9 +53,9 @@ def test_versions_are_combined_before_the_shuffle(spark):
 
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, configure):
     records = open_records(spark, data_dir("sf0.001"))
-    assert re.search(r"BroadcastHashJoin \[course_id.*BuildRight", plan(attendance(records, records.offerings, "code")))
+    assert re.search(r"BroadcastHashJoin \[course_id.*BuildRight", plan(attendance(records, records.courses)))
     configure({"spark.sql.autoBroadcastJoinThreshold": "100"})
-    assert "Broadcast" not in plan(attendance(records, records.offerings, "code"))
+    assert "Broadcast" not in plan(attendance(records, records.courses))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -87,8 +87,8 @@ def test_a_span_of_times_is_exact_in_a_daylight_saving_gap(spark, configure):
 
 
 def test_only_an_input_with_too_few_splits_is_spread(spark):
-    assert "Exchange" in plan(spread(spark.range(10**5)))
-    assert "Exchange" not in plan(spread(spark.range(10))) + plan(spread(spark.range(10**9)))
+    assert "Exchange" in plan(spread(spark.range(0, 100, numPartitions=1)))
+    assert "Exchange" not in plan(spread(spark.range(0, 100, numPartitions=3)))
 
 
 def test_a_hot_join_key_is_split_even_without_the_tuned_session(spark, configure):
