@@ -43,6 +43,17 @@ def join_requests(
     return dealt.join(_repeated(answers, N_SALTS), [*keys, "_salt"], how).drop("_salt")
 
 
+def with_group_summary(df: DataFrame, keys: Sequence[str], row_id: str, *aggregates: Column) -> DataFrame:
+    """Each row with a non-null key beside aggregates of its group, as a window would give them, but salted.
+
+    The aggregate notes which of 16 salts its group uses, so a summary is repeated no more often than it is needed.
+    """
+    salted = df.withColumn("_salt", F.pmod(F.hash(row_id), F.lit(16)))
+    summaries = salted.groupBy(*keys).agg(F.expr("bit_or(shiftleft(1, _salt)) AS _used"), *aggregates)
+    used = F.array_remove(F.array(*[F.when(F.bit_get("_used", F.lit(n)) == 1, n).otherwise(-1) for n in range(16)]), -1)
+    return salted.join(summaries.withColumn("_salt", F.explode(used)), [*keys, "_salt"]).drop("_salt", "_used")
+
+
 def join_tiled(left: DataFrame, right: DataFrame, key: str, pairs_per_tile: int = 100_000) -> DataFrame:
     """An inner join on a key that both sides repeat. A key gets as many salts as its number of pairs calls for."""
     sizes = left.groupBy(key).agg(F.count("*").alias("_left")).join(right.groupBy(key).count(), key)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import DATE_FORMATS, day_first, parse_date
 from tallyhouse.functions.records import decode_records, pluck_sorted
 from tallyhouse.operators.columns import drop_zero, keep_columns, minmax_scale, set_key, with_relative_gain
-from tallyhouse.operators.joins import join_null_safe, natural_join
+from tallyhouse.operators.joins import natural_join
 from tallyhouse.operators.lookups import join_lookup
 from tallyhouse.operators.numbering import sort_evenly, with_total_before
 from tallyhouse.operators.profile import summarize
@@ -107,8 +107,9 @@ def release_ranking(tables: FilmTables, formats: Sequence[str] = DATE_FORMATS) -
     per_day = tables.weighted_movies().groupBy(day).agg(F.sum("n_films").alias("n_films"))
     later = with_total_before(per_day, [F.desc("day")], F.col("n_films"), "n_later")
     ranked = join_lookup(tables.films().select("movie_id", "title", day), later, "day")
-    rank, release_date = (F.col("n_later") + 1).alias("release_rank"), day_first(F.col("day.released"))
-    return sort_evenly(ranked, "n_later", "movie_id").select(rank, "movie_id", "title", release_date.alias("release_date"))
+    rank = (F.col("n_later") + 1).alias("release_rank")
+    release_date = day_first(F.col("day.released")).alias("release_date")
+    return sort_evenly(ranked, "n_later", "movie_id").select(rank, "movie_id", "title", release_date)
 
 
 def measure_summary(tables: FilmTables) -> DataFrame:

@@ -93,7 +93,8 @@ def prerequisite_coverage(records: Catalog, pass_mark: int = PASS_MARK) -> DataF
     subjects = records.subjects.select("subject_id", required_codes().alias("codes"))
     subjects = subjects.withColumn("n_required", F.size("codes"))
     demands = subjects.select("subject_id", "n_required", F.explode("codes").alias("code"))
-    passed = join_lookup(taken.where(F.col("mark") >= pass_mark), demands.select("code").distinct(), "code", "left_semi")
+    demanded = demands.select("code").distinct()
+    passed = join_lookup(taken.where(F.col("mark") >= pass_mark), demanded, "code", "left_semi")
     covered = (
         join_lookup(taken.drop("code"), demands, "subject_id")
         .join(summary_for_join(passed, ["student_id", "code"], F.min("starts").alias("passed")), ["student_id", "code"])

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -58,10 +58,14 @@ class RollingTable:
     def __init__(self) -> None:
         self._folder: TemporaryFolder | None = None
 
-    def advance(self, df: DataFrame) -> DataFrame:
-        """Materialize the next version, which may be computed from the previous one, and remove the previous one."""
+    def advance(self, df: DataFrame, step: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
+        """Materialize the next version, which may be computed from the previous one, and remove the previous one.
+
+        With a ``step``, the next version is its result for ``df``, and the scratch tables that it makes are removed.
+        """
         previous, self._folder = self._folder, _new_folder(df.sparkSession, "pass")
-        written = _write(df, self._folder)
+        with scratch_scope():
+            written = _write(step(df), self._folder)
         if previous:
             previous.discard()
         return written
