@@ -37,10 +37,11 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | st
     """Read CSV files whose fields may span lines. A wrong header or a malformed record is an error.
 
     Without a schema, one extra pass over all records finds each column's type, and every empty field is null.
-    A file with multi-line fields can't be split, so a large export should consist of many files. In a file whose
-    own lines end in CRLF, Spark reads a CRLF inside a field as LF.
+    A file with multi-line fields can't be split, so a large export should consist of many files. Their records may
+    end in LF or in CRLF, but all alike.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False)
+    ending = _line_ending(spark, path)
+    reader = spark.read.options(**_DIALECT, lineSep=ending, multiLine=True, mode="FAILFAST", enforceSchema=False)
     if schema is not None:
         return reader.schema(schema).csv(path, nullValue=_NULL_MARKER)
     return with_inferred_types(reader.csv(path))
@@ -56,6 +57,12 @@ def with_inferred_types(text: DataFrame) -> DataFrame:
     return text.select(*[column(name).cast(kind).alias(name) for name, kind in zip(text.columns, types)])
 
 
+def _line_ending(spark: SparkSession, path: str | list[str]) -> str:
+    """How a header ends. Left to find that out by itself, the reader would also turn CRLF inside quotes into LF."""
+    header = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0").first()
+    return "\r\n" if header and header.value.endswith("\r") else "\n"
+
+
 def _type_width(value: Column) -> Column:
     fits_bigint, fits_decimal = (value.try_cast(kind).isNotNull() for kind in _WIDENING_TYPES[:2])
     whole_width = F.when(fits_bigint, 0).when(fits_decimal, 1).otherwise(2)

@@ -27,7 +27,7 @@ records = st.fixed_dictionaries(
 )
 
 
-@settings(max_examples=12, deadline=None, derandomize=True, database=None)
+@settings(max_examples=12, deadline=None, derandomize=True)
 @given(st.lists(st.lists(records, max_size=4), min_size=20, max_size=40))
 def test_any_list_decodes_to_itself_in_every_notation(lists):
     spellings = (repr, ascii, json.dumps, lambda value: json.dumps(value, ensure_ascii=False, indent=1))

@@ -79,3 +79,32 @@ def test_a_scope_removes_only_the_folders_made_inside_it(spark):
         inside = Path(scratch_folder(spark, "inside").removeprefix("file:"))
         assert inside.exists()
     assert outside.exists() and not inside.exists()
+
+
+def test_line_breaks_in_fields_survive_a_file_whose_records_end_in_crlf(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'n,s\r\n1,"x\r\ny"\r\n2,"x\ny\r"\r\n3,bare\r\n4,\r\n5,""\r\n6,"\r\n"')
+    (tmp_path / "b.csv").write_bytes(b'n,s\n7,"x\r\ny"\n8,bare\n')
+    texts = ["x\r\ny", "x\ny\r", "bare", None, "", "\r\n", "x\r\ny", "bare"]
+    with_crlf, with_lf = (read_csv(spark, str(tmp_path / name), "n int, s string") for name in ("a.csv", "b.csv"))
+    assert bag(with_crlf.union(with_lf)) == bag(enumerate(texts, 1))
+    with pytest.raises(Exception, match="CSV header"):
+        read_csv(spark, str(tmp_path), "n int, s string").collect()
+
+
+@pytest.mark.parametrize(
+    ("kind", "field"),
+    [
+        ("date", "2011"),
+        ("date", "2011-03-01 junk"),
+        ("boolean", "yes"),
+        ("boolean", "1"),
+        ("int", " 7"),
+        ("double", "3d"),
+        ("decimal(4,2)", "0.505"),
+        ("timestamp_ntz", "2011-03"),
+    ],
+)
+def test_a_dump_field_must_have_the_whole_shape_of_its_type(spark, tmp_path, kind, field):
+    (tmp_path / "dump").write_text(f"{field}\n")
+    with pytest.raises(Exception, match="Dump column x is"):
+        read_dump(spark, str(tmp_path / "dump"), f"x {kind}").collect()
