@@ -7,7 +7,9 @@ from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
@@ -23,12 +25,19 @@ SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Streams and graph passes run the same stages again and again; the default of 100 has them compiled each time.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Keep stream state on disk and outside the heap, so that it can outgrow memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Recording the Python call site of every expression takes longer than building the plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 MAX_CONCURRENT_JOBS = 8
 
+# What a query raises if it can't be planned or fails while it runs.
+QUERY_ERRORS = (PySparkException, Py4JJavaError)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with ``SETTINGS``. Without ``master``, the one given to spark-submit applies."""
@@ -54,3 +63,12 @@ def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def root_cause(error: Exception) -> str:
+    """The first line of what went wrong, without the stack traces and wrappers around it."""
+    if isinstance(error, Py4JJavaError):
+        error = error.java_exception
+        while error.getCause() is not None:
+            error = error.getCause()
+    return str(error).strip().partition("\n")[0]

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from tallyhouse.operators.joins import join_for_grouping, join_null_safe, summary_for_join
+from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.operators.lookups import within_span
-from tallyhouse.operators.merge import earliest_rows, latest_rows
-from tallyhouse.sources.store import Snapshot, Transaction
+from tallyhouse.sources.store import Snapshot, TableKey, Transaction
 
 
 @dataclass(frozen=True)
@@ -26,27 +25,20 @@ class KeyedTable:
     order_by: tuple[str, ...]
     keep_earliest: bool = False
 
-    def read(self, snapshot: Snapshot, only: DataFrame | None = None) -> DataFrame:
-        """The current rows: all of them, or those whose key occurs in ``only``."""
-        rows = snapshot.read(self.name)
-        if only is not None:
-            rows = rows_with_keys(rows, only, self.keys)
-        return self._winners(rows) if len(snapshot.paths(self.name)) > 1 else rows
+    def declare(self, change: Transaction, schema: StructType | str) -> None:
+        """Create the table if it is absent. Its key is committed with it, so that every reader applies it."""
+        change.create(self.name, schema, key=TableKey(self.keys, self.order_by, self.keep_earliest))
 
     def upsert(self, change: Transaction, batch: DataFrame) -> DataFrame:
         """Merge a batch into the table and return what was written for it, one row per key."""
-        written = change.append(self.name, self._winners(batch))
-        change.compact(self.name, self._winners)
+        self.declare(change, batch.schema)
+        written = change.append(self.name, batch)
+        change.compact(self.name)
         return written
 
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        return (earliest_rows if self.keep_earliest else latest_rows)(rows, self.keys, self.order_by)
-
-
-def rows_with_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose key occurs in a batch. The first key column is the one by which files are skipped."""
-    nearby = within_span(stored, batch, keys[0])
-    return join_for_grouping(nearby, summary_for_join(batch, keys), keys, "left_semi").select(*stored.columns)
+    def read(self, snapshot: Snapshot, only: DataFrame | None = None) -> DataFrame:
+        """The current rows: all of them, or those whose key occurs in ``only``."""
+        return snapshot.read(self.name, only)
 
 
 def append_unseen(change: Transaction, name: str, batch: DataFrame, clustered_by: str) -> DataFrame:

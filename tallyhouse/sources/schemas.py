@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 TABLE_SCHEMAS = {
     "movies": """
@@ -13,6 +13,8 @@ TABLE_SCHEMAS = {
     "indicator_calls": """
         call_id bigint, called_at timestamp_ntz, verb string, indicator_code string, obs_year int, country string,
         top_spec string, sort_spec string, response string""",
+    "indicator_pages": """
+        landing_id bigint, fetch_id bigint, fetched_at timestamp_ntz, indicator_code string, response string""",
     "people": """
         person_id bigint, campus_no bigint, given_name string, family_name string, full_name string, email string,
         gender string, birthday date, origin string, is_student boolean, stype string, is_staff boolean,
@@ -41,6 +43,19 @@ TABLE_SCHEMAS = {
         streams array<struct<stream_code: string, stream_name: string>>,
         variations array<struct<subject_code: string, vtype: string, int_equiv: string, ext_equiv: string>>,
         notes string""",
+    "academic_groups": """
+        group_id bigint, group_name string, kind string, logic string, defined_by string, negated boolean,
+        parent_id bigint, definition string""",
+    "group_members": "group_id bigint, subject_id bigint, program_id bigint, stream_code string",
+}
+
+# Each list column, which flat files hold as a table of its own, and the table that it belongs to.
+CHILD_TABLES = {
+    "classes": "courses",
+    "affiliations": "people",
+    "streams": "program_enrolments",
+    "variations": "program_enrolments",
+    "owners": "orgunits",
 }
 
 
@@ -50,5 +65,10 @@ def as_struct(schema: StructType | str) -> StructType:
 
 
 def flat_schema(table: str) -> StructType:
-    """A table's declared columns without its lists, which flat files can't hold."""
-    return StructType([field for field in as_struct(TABLE_SCHEMAS[table]) if not isinstance(field.dataType, ArrayType)])
+    """A table's columns without its lists, which flat files can't hold; for a child table, its parent's key first."""
+    fields = as_struct(TABLE_SCHEMAS[CHILD_TABLES.get(table, table)])
+    if table not in CHILD_TABLES:
+        return StructType([field for field in fields if not isinstance(field.dataType, ArrayType)])
+    element = fields[table].dataType.elementType
+    own = element if isinstance(element, StructType) else [StructField(table.removesuffix("s"), element)]
+    return StructType([fields[0], *own])

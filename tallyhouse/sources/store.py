@@ -4,7 +4,7 @@ Plain Spark writes can't replace a table safely or update two tables as one. Her
 a *part*, and takes effect only when a small commit file lists it::
 
     <root>/<table>/<part>/...        ordinary Parquet, CSV or JSON files
-    <root>/_commits/<version>.json   each table's schema and parts, with the number of appends that each part holds
+    <root>/_commits/<version>.json   each table's schema, key and parts, with the number of appends that each part holds
 
 A job that stops part way leaves the last commit as it was, and a frame that is being read stays valid because nothing
 is overwritten or deleted. A store expects one writer at a time.
@@ -13,17 +13,19 @@ is overwritten or deleted. A store expects one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.columns import conform
-from tallyhouse.operators.merge import delete_by_key
+from tallyhouse.operators.joins import join_for_grouping, summary_for_join
+from tallyhouse.operators.lookups import within_span
+from tallyhouse.operators.merge import delete_by_key, earliest_rows, latest_rows
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources.catalog import literal_rows
 from tallyhouse.sources.csv_files import read_csv, write_csv
@@ -42,6 +44,14 @@ _READERS = {
 _WRITERS = {"parquet": lambda df, path: df.write.parquet(path), "csv": write_csv, "json": write_json}
 
 
+class TableKey(NamedTuple):
+    """Of the rows that agree in ``columns``, the last by ``order_by`` counts, or the first if ``keep_earliest``."""
+
+    columns: Sequence[str]
+    order_by: Sequence[str]
+    keep_earliest: bool = False
+
+
 class Snapshot:
     """The tables of a store, and the ``properties`` kept with them, as of one commit."""
 
@@ -55,26 +65,38 @@ class Snapshot:
         return name in self._tables
 
     def paths(self, name: str) -> list[str]:
-        """The folders and files that hold a table's rows, for readers that don't use this library."""
+        """The folders that hold a table's rows. Those of a table with a key may hold older versions as well."""
         return [f"{self.store.root}/{name}/{part}" for part in self._tables[name]["parts"]]
 
-    def read(self, name: str) -> DataFrame:
-        """All rows of a table."""
-        return self._read_parts(name, self._tables[name]["parts"])
+    def read(self, name: str, only: DataFrame | None = None) -> DataFrame:
+        """The rows of a table; of one with a key, the row that counts for each key.
+
+        With ``only``, just the rows whose key occurs there. Files are skipped by the first key column.
+        """
+        table = self._tables[name]
+        rows = self._read_parts(name, table["parts"])
+        if only is not None:
+            keys = table["key"]["columns"]
+            nearby = within_span(rows, only, keys[0])
+            rows = join_for_grouping(nearby, summary_for_join(only, keys), keys, "left_semi").select(*rows.columns)
+        return self._current(name, rows) if len(table["parts"]) > 1 else rows
 
     def stale_paths(self) -> list[str]:
         """What lies in the tables' folders without being part of this commit: old versions and unfinished writes.
 
         Those of the newest commit can be removed while no job is using the store. The library leaves that to its user.
         """
-        stale = []
-        for name, table in self._tables.items():
-            listed = {f"{name}/{part}" for part in table["parts"]}
-            parents = {name} | {path.rpartition("/")[0] for path in listed}
-            for parent in parents:
-                children = Folder(self.store.spark, f"{self.store.root}/{parent}").names()
-                stale += {f"{parent}/{child}" for child in children} - listed - parents
-        return sorted(f"{self.store.root}/{path}" for path in stale)
+        return sorted(
+            f"{self.store.root}/{name}/{part}"
+            for name, table in self._tables.items()
+            for part in Folder(self.store.spark, f"{self.store.root}/{name}").names()
+            if part not in table["parts"]
+        )
+
+    def _current(self, name: str, rows: DataFrame) -> DataFrame:
+        if not (key := self._tables[name].get("key")):
+            return rows
+        return (earliest_rows if key["keep_earliest"] else latest_rows)(rows, key["columns"], key["order_by"])
 
     def _schema(self, name: str) -> StructType:
         return StructType.fromJson(self._tables[name]["schema"])
@@ -96,6 +118,7 @@ class Transaction(Snapshot):
         defaults: Mapping[str, object] | None = None,
         file_format: str = "parquet",
         replace: bool = False,
+        key: TableKey | None = None,
     ) -> None:
         """Declare an empty table. An existing one is left as it is, unless ``replace`` is set."""
         if replace or name not in self:
@@ -103,6 +126,7 @@ class Transaction(Snapshot):
                 "schema": as_struct(schema).toNullable().jsonValue(),
                 "defaults": dict(defaults or {}),
                 "format": file_format,
+                "key": key and key._asdict(),
                 "parts": {},
             }
 
@@ -110,7 +134,8 @@ class Transaction(Snapshot):
         """Add rows, converted to the table's types, and return them as written. A new table takes their types."""
         self.create(name, rows.schema)
         table = self._tables[name]
-        part = self.store.write_part(name, conform(rows, self._schema(name), table["defaults"]), table["format"])
+        typed = conform(rows, self._schema(name), table["defaults"])
+        part = self.store.write_part(name, self._current(name, typed), table["format"])
         table["parts"][part] = 1
         return self._read_parts(name, [part])
 
@@ -120,30 +145,18 @@ class Transaction(Snapshot):
         return self.append(name, rows)
 
     def delete(self, name: str, keys: DataFrame) -> None:
-        """Remove the rows that equal a row of ``keys`` in its columns, rewriting only the files that hold any.
+        """Remove the rows that equal a row of ``keys`` in its columns, by an anti join into a new version."""
+        if parts := list(self._tables[name]["parts"]):
+            self._rewrite(name, parts, lambda rows: delete_by_key(self._current(name, rows), keys))
 
-        The other files of their parts stay where they are, and are listed one by one from then on.
-        """
-        parts, rows = self._tables[name]["parts"], self.read(name)
-        if not parts:
-            return
-        located = rows.select(*keys.columns, F.substring_index("_metadata.file_path", "/", -2).alias("_file"))
-        touched = located.join(keys, keys.columns, "left_semi").agg(F.collect_set("_file")).first()[0]
-        if touched:
-            broken_up = {part: parts.pop(part) for part in parts.keys() & {file.split("/")[0] for file in touched}}
-            for part, file in (path.split("/")[-2:] for path in rows.inputFiles()):
-                if part in broken_up:
-                    parts[f"{part}/{file}"] = broken_up[part]
-            self._rewrite(name, touched, partial(delete_by_key, keys=keys))
-
-    def compact(self, name: str, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+    def compact(self, name: str) -> None:
         """Fold the newest parts together once there are enough that stem from equally many appends.
 
         Called after each append, this keeps both the number of parts and the rewrites of a row logarithmic.
         """
         appends = self._tables[name]["parts"]
         while len(newest := list(appends)[-FOLD_WIDTH:]) == FOLD_WIDTH and appends[newest[0]] <= appends[newest[-1]]:
-            self._rewrite(name, newest, combine)
+            self._rewrite(name, newest, partial(self._current, name))
 
     def _rewrite(self, name: str, parts: list[str], change: Callable[[DataFrame], DataFrame]) -> None:
         table = self._tables[name]

@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep tables current from the call log and the enrolment feed.
 
-Rows may come twice or months late, and none may be lost, so there is no watermark and state never expires. The state
-is therefore kept in tables that are committed together with the results, where a batch can be combined before it is
-shuffled and where it can be queried. Each job's result is the same for any arrival order, batching or restart.
+Rows may come twice or months late, and none may be lost, so there is no watermark and state never expires. State that
+is looked up by a key in no particular order lives in Spark's state store. State whose key follows arrival, such as a
+day, lives in tables that are committed with the results. Each job's result is the same for any arrival order, batching
+or restart.
 """

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.indicators.calls import (
@@ -12,10 +12,10 @@ from tallyhouse.plans.indicators.calls import (
     successful_imports,
     with_import_content,
 )
-from tallyhouse.plans.indicators.replay import collection_states
-from tallyhouse.sources.keyed import KeyedTable, append_unseen, rows_with_keys
+from tallyhouse.sources.keyed import KeyedTable, append_unseen
 from tallyhouse.sources.store import Snapshot, Transaction
 from tallyhouse.streaming.counters import add_counts, revise
+from tallyhouse.streaming.runner import StatefulStep
 
 COLLECTIONS = KeyedTable("collection_entries", ("indicator_code",), CALL_ORDER, keep_earliest=True)
 STATES = KeyedTable("collection_states", ("indicator_code",), ("as_of",))
@@ -32,18 +32,28 @@ def current_entries(snapshot: Snapshot) -> DataFrame:
     return observations(COLLECTIONS.read(snapshot).select("indicator_code", "call_id", "entries"))
 
 
-def track_collections(change: Transaction, calls: DataFrame) -> None:
+def track_collections(span_seconds: int = 600) -> StatefulStep:
     """Keep track of which collections are live.
 
-    A late call can change the meaning of all later ones, so the imports and deletes are kept, without their
-    responses, and the state of each code that the batch touches is worked out again.
+    A late call can change the meaning of all later ones, so the imports and deletes are kept, without responses, by
+    code and span of time. A batch sums up the spans that it touches, and a code's state follows from its summaries.
     """
-    parsed = with_import_content(calls.where(F.col("verb").isin("import", "delete")))
-    effective = parsed.where(F.col("importable") | (F.col("verb") == "delete"))
-    arrived = change.append("changes", effective.select("indicator_code", *CALL_ORDER, "verb", "importable").distinct())
-    change.compact("changes")
-    histories = rows_with_keys(change.read("changes"), arrived, ["indicator_code"]).distinct()
-    revise(change, STATES, collection_states(histories))
+
+    def aggregate(calls: DataFrame) -> DataFrame:
+        parsed = with_import_content(calls.where(F.col("verb").isin("import", "delete")))
+        effective = parsed.where(F.col("importable") | (F.col("verb") == "delete"))
+        span = F.expr(f"timestampdiff(SECOND, TIMESTAMP_NTZ '0001-01-01', called_at) DIV {span_seconds}").alias("span")
+        in_order = F.sort_array(F.collect_set(F.struct(*CALL_ORDER, "importable"))).alias("calls")
+        spans = effective.groupBy("indicator_code", span).agg(in_order)
+        return spans.groupBy("indicator_code").agg(F.collect_set(_span_summary()).alias("spans"))
+
+    def commit(change: Transaction, codes: DataFrame) -> None:
+        states = codes.select("indicator_code", F.inline(F.array(_state_after(F.sort_array("spans")))))
+        n_deleted = (F.col("n_created") - F.col("live").cast("int")).alias("n_deleted")
+        created = states.where("n_created > 0")
+        revise(change, STATES, created.select("indicator_code", "live", "n_created", n_deleted, "live_call_id"))
+
+    return StatefulStep(aggregate, commit)
 
 
 def current_states(snapshot: Snapshot) -> DataFrame:
@@ -71,3 +81,35 @@ def count_calls(change: Transaction, calls: DataFrame) -> None:
 def current_call_counts(snapshot: Snapshot) -> DataFrame:
     """The counts kept by ``count_calls``."""
     return HOURLY_COUNTS.read(snapshot).drop("day", "as_of")
+
+
+def _span_summary() -> Column:
+    """What a span's ``calls`` do if no collection is live before them. Its fullest summary sorts first."""
+    calls = F.col("calls")
+    creations = F.filter(calls, lambda call, at: call["importable"] & ((at == 0) | ~F.get(calls, at - 1)["importable"]))
+    return F.struct(
+        "span",
+        (-F.size(calls)).alias("precedence"),
+        calls[0]["importable"].alias("starts_with_import"),
+        F.element_at(calls, -1)["importable"].alias("ends_live"),
+        F.size(creations).alias("n_created"),
+        F.try_element_at(creations, F.lit(-1))["call_id"].alias("last_creator"),
+    )
+
+
+def _state_after(summaries: Column) -> Column:
+    """A span's first import creates nothing if the collection is still live from the span before."""
+
+    def advance(state: Column, span: Column) -> Column:
+        n_created = span["n_created"] - (state["live"] & span["starts_with_import"]).cast("int")
+        creator = F.when(n_created > 0, span["last_creator"]).otherwise(state["live_call_id"])
+        following = F.struct(
+            span["span"].alias("span"),
+            span["ends_live"].alias("live"),
+            (state["n_created"] + n_created).alias("n_created"),
+            F.when(span["ends_live"], creator).alias("live_call_id"),
+        )
+        return F.when(state["span"] == span["span"], state).otherwise(following)
+
+    fields = "struct<span: bigint, live: boolean, n_created: bigint, live_call_id: bigint>"
+    return F.aggregate(summaries, F.struct(*map(F.lit, (None, False, 0, None))).cast(fields), advance)

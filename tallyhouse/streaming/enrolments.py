@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numeric import rounded_ratio
 from tallyhouse.operators.aggregates import total
 from tallyhouse.operators.lookups import within_span
-from tallyhouse.operators.merge import latest_rows
 from tallyhouse.plans.university.loads import ENROLMENTS, with_outcome
 from tallyhouse.plans.university.records import ENROLMENT_KEY, MARK_RANGE, PASS_MARK, VERSION_ORDER, within
 from tallyhouse.session import run_concurrently
@@ -19,8 +18,8 @@ from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import Snapshot, Transaction
 from tallyhouse.streaming.counters import add_counts, revise
+from tallyhouse.streaming.runner import StatefulStep
 
-MARKS = KeyedTable("marks", ENROLMENT_KEY, VERSION_ORDER)
 COURSE_FIGURES = KeyedTable("course_figures", ("course_id",), ("as_of",))
 MONTHLY_OUTCOMES = KeyedTable("monthly_outcomes", ("month", "outcome"), ("as_of",))
 
@@ -35,22 +34,31 @@ def current_enrolments(snapshot: Snapshot) -> DataFrame:
     return ENROLMENTS.read(snapshot).select(*ENROLMENT_KEY, "entry_id", "mark", "grade", "stueval", "recorded_at")
 
 
-def update_course_figures(records: Catalog, change: Transaction, entries: DataFrame) -> None:
+def update_course_figures(records: Catalog) -> StatefulStep:
     """Keep each course's head count, minimum mark and pass rate current.
 
-    A course's row holds how many students have each mark, and an amendment moves one student from the old mark to the
-    new. Even a minimum can be taken back this way, and a large course is never counted again from its enrolments.
+    A course's state is how many students have each mark, and an amendment moves one student from the old mark to the
+    new. Even a minimum can be taken back this way, and a batch reads only the enrolments and courses that it touches.
     """
-    versions = entries.select(*ENROLMENT_KEY, *VERSION_ORDER, within("mark", MARK_RANGE))
-    change.create(MARKS.name, versions.schema)
-    stored = change.read(MARKS.name)
-    arrived = MARKS.upsert(change, versions)
-    tallies = _moves(within_span(stored, arrived, "student_id"), arrived)
-    if COURSE_FIGURES.name in change:
-        touched = COURSE_FIGURES.read(change, only=arrived)
-        tallies = tallies.unionByName(touched.select("course_id", F.inline("mark_counts")))
-    codes = records.course_subjects.select("course_id", "code")
-    revise(change, COURSE_FIGURES, _figures(tallies).join(codes, "course_id", "left"))
+    marks = range(MARK_RANGE[0], MARK_RANGE[1] + 1)
+
+    def aggregate(entries: DataFrame) -> DataFrame:
+        def students(condition: Column) -> Column:
+            return total(F.when(condition, F.col("n")))
+
+        held_marks = [F.when(students(F.col("mark") == mark) > 0, mark) for mark in marks]
+        return _moves(entries).groupBy("course_id").agg(
+            F.sum("n").alias("n_students"),
+            students(F.col("mark").isNotNull()).alias("attempts"),
+            students(F.col("mark") >= PASS_MARK).alias("passes"),
+            F.coalesce(*held_marks).alias("min_mark"),
+        )
+
+    def commit(change: Transaction, figures: DataFrame) -> None:
+        coded = figures.join(records.course_subjects.select("course_id", "code"), "course_id", "left")
+        revise(change, COURSE_FIGURES, coded.withColumn("pass_rate", rounded_ratio("passes", "attempts", 4, 2)))
+
+    return StatefulStep(aggregate, commit)
 
 
 def current_course_figures(snapshot: Snapshot) -> DataFrame:
@@ -84,23 +92,15 @@ def current_outcome_counts(snapshot: Snapshot) -> DataFrame:
     return MONTHLY_OUTCOMES.read(snapshot).drop("as_of")
 
 
-def _moves(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """For each version that takes effect, one student more at its mark and one less at the mark that it replaces."""
-    key, version = list(ENROLMENT_KEY), F.struct(*VERSION_ORDER, "mark")
-    replaced = latest_rows(stored.join(arrived, key, "left_semi"), key, VERSION_ORDER)
-    paired = arrived.join(replaced.select(*key, version.alias("before")), key, "left")
-    came, went = F.struct("mark", F.lit(1).alias("n")), F.struct("before.mark", F.lit(-1).alias("n"))
-    moves = F.when(F.col("before").isNull(), F.array(came)).when(version > F.col("before"), F.array(came, went))
-    return paired.select("course_id", F.inline(moves))
-
-
-def _figures(tallies: DataFrame) -> DataFrame:
-    per_mark = tallies.groupBy("course_id", "mark").agg(F.sum("n").alias("n")).where(F.col("n") > 0)
-    figures = per_mark.groupBy("course_id").agg(
-        F.sum("n").alias("n_students"),
-        total(F.when(F.col("mark").isNotNull(), F.col("n"))).alias("attempts"),
-        total(F.when(F.col("mark") >= PASS_MARK, F.col("n"))).alias("passes"),
-        F.min("mark").alias("min_mark"),
-        F.collect_list(F.struct("mark", "n")).alias("mark_counts"),
-    )
-    return figures.withColumn("pass_rate", rounded_ratio("passes", "attempts", 4, 2))
+def _moves(entries: DataFrame) -> DataFrame:
+    """For each enrolment in a batch, one student more at its latest mark and one less at the mark that it had before.
+
+    A stream's current time is fixed for a batch, also when that is run again, so it tells which versions are new.
+    """
+    versions = F.collect_set(F.struct(*VERSION_ORDER, within("mark", MARK_RANGE), "batch")).alias("versions")
+    stamped = entries.withColumn("batch", F.current_timestamp())
+    enrolments = stamped.groupBy(*ENROLMENT_KEY).agg(versions).withColumn("batch", F.current_timestamp())
+    before = F.array_max(F.filter("versions", lambda each: each["batch"] != F.col("batch")))
+    came = F.struct(F.array_max("versions")["mark"].alias("mark"), F.lit(1).alias("n"))
+    went = F.struct(before["mark"].alias("mark"), F.when(before.isNull(), 0).otherwise(-1).alias("n"))
+    return enrolments.select("course_id", F.inline(F.array(came, went)))

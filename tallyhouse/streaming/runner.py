@@ -3,16 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.sources.schemas import TABLE_SCHEMAS
-from tallyhouse.sources.scratch import scratch_scope
+from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.store import TableStore, Transaction
 
 BatchStep = Callable[[Transaction, DataFrame], object]
 
+# Spark refuses an aggregate of an aggregate in update mode because the second could count a key's updates twice. The
+# second aggregates here are written for that: they add up differences, or keep the newest update.
+_CHAINING_CHECK = "spark.sql.streaming.statefulOperator.checkCorrectness.enabled"
+
+
+class StatefulStep(NamedTuple):
+    """Streaming aggregates that keep their state in Spark's state store, and a step for the rows that change."""
+
+    aggregate: Callable[[DataFrame], DataFrame]
+    commit: BatchStep
+
 
 def read_feed(spark: SparkSession, landing: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with a table's declared schema."""
@@ -20,18 +32,29 @@ def read_feed(spark: SparkSession, landing: str, table: str, files_per_batch: in
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(landing)
 
 
-def start_stream(feed: DataFrame, store: TableStore, step: BatchStep, every: str | None = None) -> StreamingQuery:
+def start_stream(
+    feed: DataFrame, store: TableStore, step: BatchStep | StatefulStep, every: str | None = None
+) -> StreamingQuery:
     """Apply ``step`` to each batch in one commit: at an interval such as ``"1 minute"``, or until the feed is drained.
 
-    Progress is saved inside the store, so starting again resumes. The commit also records the batch's number, and a
-    batch that Spark delivers again after a crash is skipped.
+    Progress and state are saved inside the store, so starting again resumes. The commit also records the batch's
+    number, and a batch that Spark delivers again after a crash only brings the state store up to date.
     """
+    aggregate, commit = step if isinstance(step, StatefulStep) else (None, step)
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(), store.transaction() as change:
+            rows = materialize(batch) if aggregate else batch
             if change.properties.get("batch_id") != batch_id:
-                step(change, batch)
+                commit(change, rows)
                 change.properties["batch_id"] = batch_id
 
-    writer = feed.writeStream.foreachBatch(commit_batch).option("checkpointLocation", f"{store.root}/_progress")
-    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    writer = (aggregate(feed) if aggregate else feed).writeStream.outputMode("update").foreachBatch(commit_batch)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    settings = feed.sparkSession.conf
+    before = settings.get(_CHAINING_CHECK)
+    settings.set(_CHAINING_CHECK, "false")
+    try:
+        return writer.start(checkpointLocation=f"{store.root}/_progress")
+    finally:
+        settings.set(_CHAINING_CHECK, before)

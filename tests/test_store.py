@@ -69,16 +69,15 @@ def test_declared_types_and_defaults(store):
     assert (store.read("t").columns, rows(store.read("t"))) == (["other"], [])
 
 
-def test_delete_rewrites_only_the_files_that_hold_a_key(spark, store):
+def test_a_delete_leaves_one_part_and_lists_no_files(spark, store):
     with store.transaction() as change:
         change.append("t", numbers(-1))
         change.append("t", spark.range(0, 6, numPartitions=3).toDF("n"))
-    files = set(store.read("t").inputFiles())
     for key in (0, 2, 3, 9):
         with store.transaction() as change:
             change.delete("t", numbers(key))
     assert bag(store.read("t")) == bag([(-1,), (1,), (4,), (5,)])
-    assert len(files & set(store.read("t").inputFiles())) == 2
+    assert [Path(path).is_dir() for path in store.snapshot().paths("t")] == [True]
 
 
 def test_removing_the_stale_paths_leaves_exactly_the_current_rows(spark, store):
@@ -108,7 +107,7 @@ def test_upserts_keep_the_latest_row_while_parts_are_folded(store, monkeypatch):
             table.upsert(change, frame("k int, at int", [(at % 2, at), (9, -at)]))
             n_parts.append(len(change.paths("t")))
     assert n_parts == [1, 1, 2, 1, 2, 2]
-    assert bag(table.read(store.snapshot())) == bag([(0, 2), (1, 7), (9, 0)])
+    assert bag(table.read(store.snapshot())) == bag(store.read("t")) == bag([(0, 2), (1, 7), (9, 0)])
     assert bag(table.read(store.snapshot(), only=frame("k int", [(0,), (9,)]))) == bag([(0, 2), (9, 0)])
 
 

@@ -74,7 +74,8 @@ def test_the_earliest_import_wins_even_if_it_arrives_last(run_with_crashes):
     assert bag(result) == bag(observations(first_imports(frame("indicator_calls", CALLS))).select(*result.columns))
 
 
-def test_collection_states(run_with_crashes):
+@pytest.mark.parametrize("span", [600, 10**6])
+def test_collection_states(run_with_crashes, span):
     successful = {row.call_id for row in successful_imports(import_attempts(frame("indicator_calls", CALLS))).collect()}
     live, created, deleted = {}, Counter(), Counter()
     for call in in_call_order(CALLS):
@@ -85,7 +86,7 @@ def test_collection_states(run_with_crashes):
         elif call["verb"] == "delete" and code in live:
             del live[code]
             deleted[code] += 1
-    result = calls.current_states(run_with_crashes("indicator_calls", CALLS, calls.track_collections))
+    result = calls.current_states(run_with_crashes("indicator_calls", CALLS, calls.track_collections(span)))
     assert bag(result) == bag((code, code in live, created[code], deleted[code], live.get(code)) for code in created)
 
 
@@ -114,7 +115,7 @@ def test_amendments_take_back_what_earlier_rows_added(run_with_crashes, records)
         rate = (Decimal(passes) / len(marks)).quantize(Decimal("0.01"), ROUND_HALF_UP) if marks else None
         return course, codes.get(course), len(given), len(marks), passes, min(marks, default=None), rate
 
-    snapshot = run_with_crashes("course_enrolments", ENTRIES, partial(enrolments.update_course_figures, records))
+    snapshot = run_with_crashes("course_enrolments", ENTRIES, enrolments.update_course_figures(records))
     assert bag(enrolments.current_course_figures(snapshot)) == bag(figures(*course) for course in courses.items())
 
 
@@ -125,3 +126,24 @@ def test_each_entry_is_screened_once(run_with_crashes, records):
     assert bag(snapshot.read("quarantine")) == bag(tuple(row) for row in judged if row.outcome != "accepted")
     months = Counter((row.recorded_at.date().replace(day=1), row.outcome) for row in judged)
     assert bag(enrolments.current_outcome_counts(snapshot)) == bag((*key, count) for key, count in months.items())
+
+
+@pytest.mark.parametrize("table", ["indicator_calls", "course_enrolments"])
+def test_a_batch_touches_only_its_own_keys_however_large_the_state(spark, tmp_path, records, table):
+    """Every batch has 50 keys from all over the range of the earlier ones."""
+    is_log, keys = table == "indicator_calls", Random(0).sample(range(150), 150)
+    landing, store = tmp_path / "landing", TableStore(spark, str(tmp_path / "store"))
+    landing.mkdir()
+    for batch in range(3):
+        own = keys[batch::3]
+        imports = [CALLS[0] | {"verb": "import", "indicator_code": str(key), "response": "[{},[{}]]"} for key in own]
+        entries = [ENTRIES[0] | {"student_id": key, "course_id": key} for key in own]
+        pq.write_table(arrow_table(table, imports if is_log else entries), landing / f"{batch}.parquet")
+    step = calls.track_collections() if is_log else enrolments.update_course_figures(records)
+    query = start_stream(read_feed(spark, str(landing), table, files_per_batch=1), store, step)
+    query.awaitTermination()
+    batches = [progress.stateOperators for progress in query.recentProgress]
+    states = [{(state.numRowsUpdated, state.numRowsTotal) for state in operators} for operators in batches]
+    assert states == [{(50, 50)}, {(50, 100)}, {(50, 150)}]
+    parts = store.snapshot().paths((calls.STATES if is_log else enrolments.COURSE_FIGURES).name)
+    assert [spark.read.parquet(part).count() for part in parts] == [50] * 3
