@@ -1,8 +1,9 @@
 """Suggesting the subjects that a continuing student is likely to take next.
 
-Each semester of a student's history is represented by one of its subjects, its *anchor*. For every anchor, the model
-ranks next semester's subjects by how much that anchor's students took them, recent years counting most. With one
-anchor per semester the work grows with the enrolments, where relating all of a student's subjects would square them.
+Label propagation over everything that anyone took sorts students and subjects into *fields* of study: a student joins
+the field that their subjects point to most clearly, and a subject the field that most of its students are in. Each
+field then ranks next semester's subjects by how much its students took them, recent years counting most. A pass costs
+one row per student and subject, where relating each student's subjects to each other would square that.
 """
 
 from __future__ import annotations
@@ -10,70 +11,81 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import join_for_grouping, join_null_safe, summary_for_join
+from tallyhouse.operators.lookups import join_lookup, join_requests
 from tallyhouse.operators.numbering import with_row_number
 from tallyhouse.plans.university.records import attendance
 from tallyhouse.sources.catalog import Catalog
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import RollingTable, materialize
 
 # Taking a subject counts this much less for every year since.
 _YEARLY_DECAY = 0.5
 
-# A ranking by plain popularity, filed under the null anchor, has this small a say. It fills up short lists.
-_POPULARITY_SAY = 1e-3
+# Decimals add up to the same sum in any order, so that equal scores stay equal.
+_EXACT = "decimal(18,15)"
 
 
 def suggest_subjects(records: Catalog, current: tuple[int, str], upcoming: tuple[int, str], k: int = 5) -> DataFrame:
     """The ``k`` best subjects of the ``upcoming`` year and term for each student of the ``current`` one.
 
-    Subjects that the student has taken are never suggested, and no enrolment after the current year is looked at.
+    Subjects that the student has taken are never suggested, and no enrolment after the current year is looked at. If a
+    student's field has too few others, the most popular of all fill the list.
     """
     year, term = current
     courses = records.course_terms
-    past = courses.where(F.col("year") <= year)
-    history = attendance(records, past, "subject_id", "semester_id", "year", "term")
-    offered = courses.where((F.col("year") == upcoming[0]) & (F.col("term") == upcoming[1]))
-    candidates = materialize(offered.select("subject_id").distinct())
-    taken = materialize(
-        join_for_grouping(history, candidates, ["subject_id"], "left_semi")
-        .groupBy("student_id", "subject_id")
-        .agg(F.pow(F.lit(_YEARLY_DECAY), year - F.max("year")).alias("weight"))
-    )
-    anchor = F.min_by("subject_id", F.xxhash64("student_id", "semester_id", "subject_id")).alias("anchor")
-    is_current = F.bool_or((F.col("year") == year) & (F.col("term") == term)).alias("is_current")
-    semesters = materialize(history.groupBy("student_id", "semester_id").agg(anchor, is_current))
-    anchors = semesters.select("student_id", "anchor")
-    students = semesters.where("is_current").select("student_id").distinct()
-    advisers = anchors.join(students, "student_id", "left_semi").unionByName(students, allowMissingColumns=True)
-
-    votes = _nominations(advisers, _rankings(anchors, taken, candidates), taken, k)
-    scores = votes.groupBy("student_id", "subject_id").agg(F.sum("vote").alias("score"))
-    position = F.row_number().over(Window.partitionBy("student_id").orderBy(F.desc("score"), "subject_id"))
-    return scores.select("student_id", position.alias("position"), "subject_id").where(F.col("position") <= k)
-
-
-def _rankings(anchors: DataFrame, taken: DataFrame, candidates: DataFrame) -> DataFrame:
-    """All rankings laid end to end and numbered by ``slot``, so that the top of any one is a range of numbers."""
-    with_anchor = anchors.join(taken, "student_id").select("anchor", "subject_id", "weight")
-    overall = taken.drop("student_id").unionByName(candidates.withColumn("weight", F.lit(1.0)))
-    uptake = with_anchor.unionByName(overall, allowMissingColumns=True)
-    weights = uptake.groupBy("anchor", "subject_id").agg(F.sum("weight").alias("weight"))
-    return with_row_number(weights, ["anchor", F.desc("weight"), "subject_id"], "slot")
-
-
-def _nominations(advisers: DataFrame, rankings: DataFrame, taken: DataFrame, k: int) -> DataFrame:
-    """Each of a student's anchors votes for its best subjects, read deep enough to hold ``k`` that are new to them."""
-    extent = [F.min("slot").alias("first"), F.max("slot").alias("last"), F.sum("weight").alias("whole")]
-    n_taken = summary_for_join(taken, ["student_id"], F.count("*").alias("n_taken"))
-    deepest = F.least(F.col("first") + F.coalesce("n_taken", F.lit(0)) + (k - 1), F.col("last"))
-    say = F.when(F.col("anchor").isNull(), _POPULARITY_SAY).otherwise(1.0)
-    # Decimals add up to the same score in any order, so that equal scores stay equal.
-    vote = (say * F.try_divide("weight", "whole")).cast("decimal(18,15)")
-    return (
-        join_null_safe(advisers, summary_for_join(rankings, ["anchor"], *extent), ["anchor"])
-        .join(n_taken, "student_id", "left")
-        .withColumn("slot", F.explode(F.sequence("first", deepest)))
-        .join(rankings.drop("anchor"), "slot")
-        .join(taken, ["student_id", "subject_id"], "left_anti")
-        .select("student_id", "subject_id", vote.alias("vote"))
+    attended = attendance(records, courses.where(F.col("year") <= year), "subject_id", "year", "term")
+    history = materialize(
+        attended.groupBy("student_id", "subject_id").agg(
+            F.pow(F.lit(_YEARLY_DECAY), year - F.max("year")).cast(_EXACT).alias("weight"),
+            F.bool_or((F.col("year") == year) & (F.col("term") == term)).alias("is_current"),
+        )
     )
+    offered = courses.where((F.col("year") == upcoming[0]) & (F.col("term") == upcoming[1]))
+    candidates, fields = offered.select("subject_id").distinct(), fields_of_study(history)
+    taken = materialize(join_lookup(history, candidates, "subject_id", "left_semi").join(fields, "student_id"))
+    n_taken = taken.groupBy("student_id").agg(F.count("*").alias("n_taken"))
+    continuing = fields.join(history.where("is_current"), "student_id", "left_semi")
+    students = materialize(continuing.join(n_taken, "student_id", "left").fillna(0, "n_taken"))
+
+    in_field = materialize(_leading_new(students, taken, taken, k))
+    served = in_field.groupBy("student_id").count().where(F.col("count") >= k)
+    short = students.join(served, "student_id", "left_anti")
+    overall = taken.unionByName(candidates.withColumn("weight", F.lit(0)), allowMissingColumns=True)
+    popular = _leading_new(short.withColumn("field", F.lit(0)), overall.withColumn("field", F.lit(0)), taken, k)
+
+    both = in_field.withColumn("filler", F.lit(False)).unionByName(popular.withColumn("filler", F.lit(True)))
+    ranked = both.groupBy("student_id", "subject_id").agg(F.min(F.struct("filler", "slot")).alias("rank"))
+    position = F.row_number().over(Window.partitionBy("student_id").orderBy("rank"))
+    return ranked.select("student_id", position.alias("position"), "subject_id").where(F.col("position") <= k)
+
+
+def fields_of_study(history: DataFrame, n_passes: int = 5) -> DataFrame:
+    """Each student's ``field``, from distinct pairs of ``student_id`` and ``subject_id``.
+
+    At first each subject is a field, and a rare one has the most say. Later its say is the share of its students that
+    are in its field, so a subject that everybody takes pulls no fields together.
+    """
+    rarity = (1 / F.count("*")).cast(_EXACT).alias("say")
+    subjects, table = history.groupBy("subject_id").agg(F.col("subject_id").alias("field"), rarity), RollingTable()
+    strongest = F.max_by("field", F.struct("n", F.bitwise_not("field"))).alias("field")
+    for _ in range(n_passes):
+        votes = join_lookup(history, subjects, "subject_id").groupBy("student_id", "field").agg(F.sum("say").alias("n"))
+        students = table.advance(votes.groupBy("student_id").agg(strongest))
+        takers = history.join(students, "student_id").groupBy("subject_id", "field").agg(F.count("*").alias("n"))
+        subjects = takers.groupBy("subject_id").agg(strongest, (F.max("n") / F.sum("n")).cast(_EXACT).alias("say"))
+    return students
+
+
+def _leading_new(students: DataFrame, uptake: DataFrame, taken: DataFrame, k: int) -> DataFrame:
+    """The first ``k`` or more subjects that each student hasn't taken, in their field's ranking by ``uptake``.
+
+    All rankings are laid end to end and numbered by ``slot``. A student can have taken only ``n_taken`` of a ranking's
+    subjects, so reading that many more than ``k`` is exact.
+    """
+    weights = uptake.groupBy("field", "subject_id").agg(F.sum("weight").alias("weight"))
+    rankings = with_row_number(weights, ["field", F.desc("weight"), "subject_id"], "slot")
+    extents = rankings.groupBy("field").agg(F.min("slot").alias("first"), F.max("slot").alias("last"))
+    deepest = F.least(F.col("first") + F.col("n_taken") + (k - 1), F.col("last"))
+    slots = F.explode(F.sequence("first", deepest)).alias("slot")
+    read = join_requests(students, extents, ["field"], row_id="student_id").select("student_id", slots)
+    named = join_requests(read, rankings.select("slot", "subject_id"), ["slot"], row_id="student_id")
+    return named.join(taken, ["student_id", "subject_id"], "left_anti")

@@ -79,13 +79,13 @@ def test_forecast_beats_the_last_value_without_seeing_the_last_year(spark):
 
 def check_suggestions(suggestions: list[tuple], folder: str) -> list[bool]:
     """Check that each list is complete and valid. Returns, per student who took a new subject, whether theirs hit."""
-    database = duckdb_over(folder)
+    tables = duckdb_over(folder)
     courses = "courses JOIN semesters USING (semester_id)"
-    offers = database.sql(f"SELECT subject_id FROM {courses} WHERE acad_year = 2013 AND term = 'S1'")
+    offers = tables.sql(f"SELECT subject_id FROM {courses} WHERE acad_year = 2013 AND term = 'S1'")
     offered = {subject for (subject,) in offers.fetchall()}
     taken = f"SELECT student_id, subject_id, acad_year, term FROM {courses} JOIN course_enrolments USING (course_id)"
     history, upcoming, students, lists = defaultdict(set), defaultdict(set), set(), defaultdict(dict)
-    for student, subject, year, term in database.sql(f"{taken} WHERE acad_year IS NOT NULL").fetchall():
+    for student, subject, year, term in tables.sql(f"{taken} WHERE acad_year IS NOT NULL").fetchall():
         if year <= 2012:
             history[student].add(subject)
         if (year, term) == (2012, "S2"):
