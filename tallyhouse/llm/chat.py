@@ -2,7 +2,7 @@
 
 A finite-state machine, whose state is the role that spoke last, checks the order of the turns and emits each turn as
 text segments that are flagged for the loss. Conversations are worked on in blocks of turns, and only each block's
-first and last role pass between blocks, so a conversation of any length is spread over many tasks.
+first and last role pass between blocks, so a conversation with very many numbered turns is spread over many tasks.
 """
 
 from __future__ import annotations

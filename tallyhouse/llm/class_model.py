@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 from math import log10
 
 import numpy as np
@@ -31,6 +32,8 @@ from tallyhouse.sources.scratch import materialize
 SMOOTHING = 0.5
 
 _ENDING_LENGTH = 3
+# Only such words are collected, so that their number also bounds their bytes.
+_IS_SHORT = "octet_length(word) <= 64"
 _PARTS = "n_tokens bigint, n_known bigint, log_counts double, log_classes double, rest array<string>"
 
 
@@ -105,7 +108,7 @@ def score_texts(docs: DataFrame, model: ClassModel, n_broadcast: int = 250_000)
     A null or empty text is one end token. Texts are scored whole. Every row, repeated or not, gives one row, and
     other columns are ignored. A model of no texts knows no token.
     """
-    common = _commonest(model.vocabulary, n_broadcast)
+    common = _common_bands(model.vocabulary, n_broadcast)
     shared = share(docs.sparkSession, (common, model.n_texts, model.units, model.classes, model.log_steps))
     parts = F.inline(F.array(map_texts("text", lambda: partial(_score_parts, *shared()), _PARTS)))
     rows = materialize(docs.select("doc_id", parts).withColumn("row", F.monotonically_increasing_id()))
@@ -127,8 +130,15 @@ def score_texts(docs: DataFrame, model: ClassModel, n_broadcast: int = 250_000)
 
 
 def _commonest(counts: DataFrame, n: int) -> pa.Table:
-    """The first n words by count, of those short enough that their number also bounds their bytes."""
-    return counts.where(F.octet_length("word") <= 64).orderBy(F.desc("count"), "word").limit(n).toArrow()
+    return counts.where(_IS_SHORT).orderBy(F.desc("count"), "word").limit(n).toArrow()
+
+
+def _common_bands(counts: DataFrame, n: int) -> pa.Table:
+    """Up to n of the commonest words without a sort: as many whole bands of similar counts as fit."""
+    banded = counts.where(_IS_SHORT).withColumn("band", F.floor(8 * F.log2("count")))
+    sizes = sorted(banded.groupBy("band").agg(F.count("*")).collect(), reverse=True)
+    fitting = [band for (band, _), total in zip(sizes, accumulate(size for _, size in sizes)) if total <= n]
+    return banded.where(F.col("band").isin(fitting)).drop("band").toArrow().combine_chunks()
 
 
 def _summed(partial_counts: DataFrame, n_keys: int) -> np.ndarray:

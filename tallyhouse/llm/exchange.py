@@ -52,7 +52,8 @@ def _add(pairs: np.ndarray, target: int, after: np.ndarray, before: np.ndarray,
 def _gains(pairs: np.ndarray, after: np.ndarray, before: np.ndarray, loops: float) -> np.ndarray:
     """The gain in log-likelihood from adding a word with these neighbours to each class."""
     diagonal = pairs.diagonal()
-    crossing = sum(_growth(lines[n > 0], n[n > 0, None]).sum(axis=0) for lines, n in ((pairs.T, after), (pairs, before)))
+    sides = (pairs.T, after), (pairs, before)
+    crossing = sum(_growth(lines[added > 0], added[added > 0, None]).sum(axis=0) for lines, added in sides)
     within = _growth(diagonal, after + before + loops) - _growth(diagonal, after) - _growth(diagonal, before)
     return crossing + within - 2 * _growth(pairs.sum(axis=1) + before, after.sum() + loops)
 

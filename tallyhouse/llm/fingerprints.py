@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import column
 from tallyhouse.llm.expressions import let, text_or_empty
-from tallyhouse.operators.joins import partners_in_group, summary_for_join
+from tallyhouse.operators.joins import partners_in_group
+from tallyhouse.operators.lookups import with_group_summary
 from tallyhouse.sources.scratch import materialize
 
 # Articles and forms of "to be" and "to have" in English, German, French and Spanish.
@@ -112,20 +113,26 @@ def matching_pairs(prints: DataFrame, threshold: float = 0.8) -> tuple[DataFrame
 
     sets = distinct.select("key", _signatures("fingerprint").alias("signatures"))
     entries = sets.select("key", F.size("signatures").alias("size"), F.explode("signatures").alias("signature"))
-    counted = entries.join(summary_for_join(entries, ["signature"], F.count("*").alias("n")), "signature")
-    ranked = counted.withColumn("rarity", F.row_number().over(Window.partitionBy("key").orderBy("n", "signature")))
-    index = ranked.where((F.col("n") > 1) & (F.col("rarity") <= (1 - threshold) * F.col("size") + 1 + _SLACK))
+    counted = with_group_summary(entries, ["signature"], "key", F.count("*").alias("n"))
+    n_rarer = F.row_number().over(Window.partitionBy("key").orderBy("n", "signature")) - 1
+    ranked = counted.withColumn("left", F.col("size") - n_rarer + _SLACK)
     own = F.floor(F.log("size") / (_SLACK - log(threshold)))
-    index = materialize(index.select("signature", F.explode(F.array(own, own + 1)).alias("partition"), "key"))
-
-    candidates = partners_in_group(index, ["partition", "signature"], "key").select("a.key", "b.key").toDF("a", "b")
+    partitions = F.posexplode(F.array(own, own + 1)).alias("step", "partition")
+    index = ranked.where((F.col("n") > 1) & (F.col("left") >= threshold * F.col("size")))
+    index = materialize(index.select("signature", partitions, "key", "size", "left"))
+
+    # From their first shared signature on, both sides of a match have enough left for the overlap that it takes.
+    overlap = threshold / (1 + threshold) * (F.col("a.size") + F.col("b.size"))
+    is_possible = (F.least("a.left", "b.left") >= overlap) & (F.least("a.step", "b.step") == 0)
+    met = partners_in_group(index, ["partition", "signature"], "key").where(is_possible)
+    candidates = met.select("a.key", "b.key").toDF("a", "b")
     ends = [distinct.toDF(side, f"{side}_id", f"{side}_print") for side in ("a", "b")]
     pairs = candidates.distinct().join(ends[0], "a").join(ends[1], "b").select(
         F.least("a_id", "b_id").alias("source"),
         F.greatest("a_id", "b_id").alias("target"),
         F.explode(F.array(likeness("a_print", "b_print", threshold))).alias("likeness"),
     )
-    members = stored.join(distinct.drop("fingerprint"), "key").select("doc_id", "representative").distinct()
+    members = with_group_summary(stored, ["key"], "doc_id", firsts[0]).select("doc_id", "representative").distinct()
     return pairs.where(F.col("likeness") >= threshold), members
 
 

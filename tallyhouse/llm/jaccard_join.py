@@ -17,13 +17,13 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import map_texts
 from tallyhouse.llm.parity import LINKS, SKETCHED, Similarity
 from tallyhouse.operators.graphs import connected_components
-from tallyhouse.operators.joins import summary_for_join
+from tallyhouse.operators.lookups import join_lookup, with_group_summary
 from tallyhouse.sources.scratch import materialize
 
 # What a set adds to the load of a tile besides its shingles. It bounds the number of tiny sets in one.
@@ -46,15 +46,14 @@ def similarity_classes(
     """
     similarity = _similarity(width, threshold)
     sets = _uncleared_sets(docs, similarity)
-    leaders = _leaders(sets)
-    members = _group_members(sets, leaders, tile_shingles)
+    members = _group_members(sets, tile_shingles)
 
     def links_within(tiled: DataFrame) -> DataFrame:
         return _tiles(tiled, sets).applyInArrow(lambda tile: similarity.spanning_links(tile), LINKS).drop("similarity")
 
     deals = F.transform(F.sequence(F.lit(1), F.least("n_tiles", F.lit(2))), lambda deal: _tile(deal, _dealt(deal)))
     dealt = members.select("hub", "row", F.col("doc_id").alias("label"), F.inline(deals))
-    copies = _with_leader(sets, leaders).toDF("source", "target")
+    copies = _representatives(sets).toDF("source", "target")
     components = connected_components(links_within(dealt).unionByName(copies))
     crowded = members.where(F.col("n_tiles") > 1)
     if not crowded.isEmpty():
@@ -73,13 +72,12 @@ def similar_pairs(
     """
     similarity = _similarity(width, threshold)
     sets = _uncleared_sets(docs, similarity)
-    leaders = _leaders(sets)
-    members = _group_members(sets, leaders, tile_shingles)
+    members = _group_members(sets, tile_shingles)
     tiled = members.select("hub", "row", "doc_id", F.inline(_meetings(_dealt(0), F.col("n_tiles"), F.col("n_tiles"))))
     links = _tiles(tiled, sets).applyInArrow(lambda tile: similarity.all_links(tile), LINKS)
     pairs = links.select(F.least("source", "target"), F.greatest("source", "target"), "similarity").distinct()
     cleared = sets.where("digest IS NULL AND n_shingles > 0 AND doc_id IS NOT NULL").select("doc_id", "doc_id")
-    return pairs.toDF(*links.columns), _with_leader(sets, leaders).union(cleared).toDF("doc_id", "representative")
+    return pairs.toDF(*links.columns), _representatives(sets).union(cleared).toDF("doc_id", "representative")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -97,48 +95,54 @@ def _similarity(width: int, threshold: float) -> Similarity:
 
 def _uncleared_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Every document as a numbered ``row``. Those that may have a partner keep their shingles and open sketches."""
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    sketched = map_texts("text", lambda: similarity.sketch, SKETCHED)
-    cells = texts.select("doc_id", F.inline(sketched["sketches"])).select("doc_id", "band", F.explode("cells"))
-    holders = cells.groupBy("col").agg(F.count("*").alias("n"), *[F.min(name).alias(name) for name in cells.columns[:2]])
-    own_cells = holders.where("n = 1").groupBy("doc_id", "band").count()
-    by_band = own_cells.groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("band", "count"))).alias("own"))
-    # Counts for a repeated id would be sums over its texts, so such rows are never cleared.
-    repeated = texts.groupBy("doc_id").count().where("count > 1")
-    counted = texts.join(materialize(by_band.join(repeated, "doc_id", "left_anti")), "doc_id", "left")
 
     def is_open(sketch: Column) -> Column:
-        n_own = F.coalesce(F.col("own")[sketch["band"]], F.lit(0))
+        n_own = F.coalesce(F.col("own_cells")[sketch["band"]], F.lit(0))
         return F.col("doc_id").isNotNull() & (n_own <= sketch["slack"])
 
-    rows = counted.select("doc_id", "own", F.inline(F.array(sketched)))
-    rows = rows.withColumn("sketches", F.filter("sketches", is_open)).drop("own")
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+    sketched = map_texts("text", lambda: similarity.sketch, SKETCHED)
+    counted = texts.join(materialize(_own_cell_counts(texts, sketched["sketches"])), "doc_id", "left")
+    rows = counted.select("doc_id", "own_cells", F.inline(F.array(sketched)))
+    rows = rows.withColumn("sketches", F.filter("sketches", is_open)).drop("own_cells")
     rows = rows.withColumn("shingles", F.when(F.size("sketches") > 0, F.col("shingles")))
     return materialize(rows.withColumns({"digest": F.unhex(F.md5("shingles")), "row": F.monotonically_increasing_id()}))
 
 
-def _leaders(sets: DataFrame) -> DataFrame:
-    """The lowest ``doc_id`` with each distinct set, and its ``row``."""
-    firsts = F.min("doc_id").alias("leader"), F.min_by("row", "doc_id").alias("row")
-    return summary_for_join(sets.where(F.col("digest").isNotNull()), ["digest"], *firsts)
+def _own_cell_counts(texts: DataFrame, sketches: Column) -> DataFrame:
+    """For each document, by band, how many of its cells nobody else has.
+
+    The counts for a repeated id would be sums over its texts, so it gets none and is never cleared.
+    """
+    cells = texts.select("doc_id", F.inline(sketches)).select("doc_id", "band", F.explode("cells").alias("cell"))
+    holder = F.min("doc_id").alias("doc_id"), F.min("band").alias("band")
+    unique = cells.groupBy("cell").agg(F.count("*").alias("n"), *holder).where("n = 1")
+    counts = unique.groupBy("doc_id", "band").count()
+    by_band = F.map_from_entries(F.collect_list(F.struct("band", "count"))).alias("own_cells")
+    repeated = texts.groupBy("doc_id").count().where("count > 1")
+    return counts.groupBy("doc_id").agg(by_band).join(repeated, "doc_id", "left_anti")
 
 
-def _with_leader(sets: DataFrame, leaders: DataFrame) -> DataFrame:
-    return sets.select("digest", "doc_id").join(leaders, "digest").select("doc_id", "leader")
+def _representatives(sets: DataFrame) -> DataFrame:
+    """Each uncleared document with the lowest id that has the same set."""
+    lowest = F.min("doc_id").alias("representative")
+    return with_group_summary(sets.select("digest", "doc_id").dropna(), ["digest"], "doc_id", lowest).drop("digest")
 
 
-def _group_members(sets: DataFrame, leaders: DataFrame, tile_shingles: int) -> DataFrame:
+def _group_members(sets: DataFrame, tile_shingles: int) -> DataFrame:
     """The representatives in the group of each ``hub``, and the ``n_tiles`` that the group needs."""
-    load = (F.col("n_shingles") + _LOAD_PER_SET).alias("load")
-    sketches = sets.join(leaders, "row", "left_semi").select("row", F.inline("sketches"))
+    distinct = sets.dropna(subset=["digest"]).groupBy("digest").agg(F.min_by("row", "doc_id").alias("row"))
+    sketches = sets.join(distinct, "row", "left_semi").select("row", F.inline("sketches"))
     n_spare = (F.size("cells") - F.col("slack") - 1).alias("n_spare")
     cells = sketches.select("row", "band", n_spare, "cells").withColumn("cell", F.explode("cells")).drop("cells")
-    shared = summary_for_join(cells, ["cell"], F.count("*").alias("n"), F.min("row").alias("hub")).where("n > 1")
+    counted = with_group_summary(cells, ["cell"], "row", F.count("*").alias("n"), F.min("row").alias("hub"))
     commonness = F.rank().over(Window.partitionBy("row", "band").orderBy(F.desc("n"), "cell"))
-    rarest = cells.join(shared, "cell").withColumn("commonness", commonness).where("commonness > n_spare")
-    members = materialize(rarest.select("hub", "row").distinct().join(sets.select("row", "doc_id", load), "row"))
-    groups = summary_for_join(members, ["hub"], F.count("*").alias("n"), _n_tiles("load", tile_shingles))
-    return members.join(groups.where("n > 1").drop("n"), "hub")
+    rarest = counted.where("n > 1").withColumn("commonness", commonness).where("commonness > n_spare")
+
+    loads = sets.dropna(subset=["digest"]).select("row", "doc_id", (F.col("n_shingles") + _LOAD_PER_SET).alias("load"))
+    members = rarest.select("hub", "row").distinct().join(loads, "row")
+    sizes = F.count("*").alias("n"), F.ceil(F.sum("load") / tile_shingles).alias("n_tiles")
+    return materialize(with_group_summary(members, ["hub"], "row", *sizes).where("n > 1").drop("n"))
 
 
 def _stray_tiles(members: DataFrame, components: DataFrame, tile_shingles: int) -> DataFrame:
@@ -148,11 +152,11 @@ def _stray_tiles(members: DataFrame, components: DataFrame, tile_shingles: int)
     main = F.max(F.struct("load", "label"))
     n_stray = F.ceil((F.sum("load") - main["load"]) / tile_shingles).alias("n_stray")
     n_main = F.ceil(main["load"] / tile_shingles).alias("n_main")
-    groups = summary_for_join(loads, ["hub"], main["label"].alias("main"), n_stray, n_main).where("n_stray > 0")
+    groups = loads.groupBy("hub").agg(main["label"].alias("main"), n_stray, n_main).where("n_stray > 0")
     among_main = F.col("n_stray") + _dealt(0, "n_main")
     hand = F.when(F.col("label") == F.col("main"), among_main).otherwise(_dealt(0, "n_stray"))
     meetings = _meetings(hand, F.col("n_stray"), F.col("n_stray") + F.col("n_main"))
-    return labelled.join(groups, "hub").select("hub", "row", "label", F.inline(meetings))
+    return join_lookup(labelled, groups, "hub").select("hub", "row", "label", F.inline(meetings))
 
 
 def _meetings(hand: Column, n_hosts: Column, n_hands: Column) -> Column:
@@ -165,7 +169,7 @@ def _tile(first: Column, second: Column, is_guest: Column | bool = False) -> Col
     return F.struct(first.alias("first"), second.alias("second"), F.lit(is_guest).alias("is_guest"))
 
 
-def _tiles(tiled: DataFrame, sets: DataFrame):
+def _tiles(tiled: DataFrame, sets: DataFrame) -> GroupedData:
     return tiled.join(sets.select("row", "shingles").dropna(), "row").groupBy("hub", "first", "second")
 
 
@@ -173,10 +177,6 @@ def _dealt(deal: Column | int, n_hands: str = "n_tiles") -> Column:
     return F.pmod(F.xxhash64(F.lit(deal), "row"), F.col(n_hands))
 
 
-def _n_tiles(load: str, tile_shingles: int) -> Column:
-    return F.ceil(F.sum(load) / tile_shingles).alias("n_tiles")
-
-
 def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Add each document's component so far as its ``label``."""
     joined = rows.join(components.toDF("doc_id", "label"), "doc_id", "left")

@@ -38,7 +38,9 @@ def corpus(seed: int) -> list[str | None]:
     return random.sample(texts, len(texts))
 
 
-@pytest.mark.parametrize(("width", "threshold", "tile"), [(3, 0.9, 1500), (5, 0.8, 700), (1, 0.4, 250_000), (2, 1, 500)])
+@pytest.mark.parametrize(
+    ("width", "threshold", "tile"), [(3, 0.9, 1500), (5, 0.8, 700), (1, 0.4, 250_000), (2, 1, 500)]
+)
 def test_classes_equal_those_of_comparing_all_pairs(width, threshold, tile):
     texts = corpus(width)
     sets = [shingles(text, width) for text in texts]

@@ -39,7 +39,8 @@ def test_paths_are_as_good_as_the_best_of_all_labellings():
         for start, stop in pairwise(bounds):
 
             def value(path):
-                return sum(scores[at, label] for at, label in enumerate(path, start)) - penalty * sum(np.diff(path) != 0)
+                n_switches = sum(np.diff(path) != 0)
+                return sum(scores[at, label] for at, label in enumerate(path, start)) - penalty * n_switches
 
             assert value(labels[start:stop]) == pytest.approx(max(map(value, product(range(3), repeat=stop - start))))
 

@@ -55,7 +55,8 @@ def test_the_mix_holds_the_planned_words(docs):
 def test_repeated_rows_unweighted_sources_and_a_long_text():
     rows = [(1, "a", "w w")] * 5 + [(2, "b", "w " * 99_990), (3, "c", ""), (None, "d", "w " * 100)]
     plan = plan_mix(frame(SCHEMA, rows), weights(a=7.0, b=993.0, c=float("nan"), d=None), share=1000 / 100_100)
-    assert bag(plan.select("source", "taken")) == bag([("a", 2)] * 3 + [("a", 1), ("a", 0), ("b", 993), ("c", 0), ("d", 0)])
+    taken = [("a", 2)] * 3 + [("a", 1), ("a", 0), ("b", 993), ("c", 0), ("d", 0)]
+    assert bag(plan.select("source", "taken")) == bag(taken)
 
 
 def test_no_rows_give_none():
