@@ -7,6 +7,8 @@ and an empty table stays empty. Texts are always used whole.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,5 +63,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a folder's documents. Each result is written to shared scratch space and read from there."""
     docs, table = read_corpus_table(spark, sf_dir), RollingTable()
     for _, stage in STAGES:
-        docs = table.advance(stage(spark, docs, sf_dir))
+        docs = table.advance(docs, partial(stage, spark, sf_dir=sf_dir))
     return docs
