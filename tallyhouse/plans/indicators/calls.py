@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.specs import is_sort_spec, top_spec_count
 from tallyhouse.operators.merge import assign_ids, earliest_rows
+from tallyhouse.operators.sizing import spread
 from tallyhouse.plans.indicators.responses import YEARS, entries_of, with_records
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import Snapshot, TableStore
 
 CALL_ORDER = ("called_at", "call_id")
@@ -64,7 +66,7 @@ def with_import_content(calls: DataFrame, years: tuple[int, int] = YEARS, keep_z
         "indicator_value": F.get("records", 0)["indicator"]["value"],
         "entries": entries_of(F.col("records"), years, keep_zero),
     }
-    parsed = with_records(calls, F.when(worth_parsing, F.col("response")))
+    parsed = with_records(spread(calls), F.when(worth_parsing, F.col("response")))
     return parsed.withColumns(content).drop("response", "records")
 
 
@@ -79,13 +81,21 @@ def successful_imports(attempts: DataFrame) -> DataFrame:
     return attempts.where("importable").drop("importable")
 
 
-def entries_by_id(headers: DataFrame, attempts: DataFrame) -> DataFrame:
-    """One row per entry of the calls that created ``headers``, under the collection's ``id``.
+def sifted_attempts(attempts: DataFrame) -> DataFrame:
+    """Each attempt once without its entries and, marked ``is_first``, each code's earliest success with them.
 
-    Choosing and numbering collections on their headers alone lets the bulky entries be shuffled just once, here.
+    One aggregate gives both, so each task drops the entries of copies and of later calls before the shuffle.
     """
-    contents = successful_imports(attempts).select("call_id", "entries").dropDuplicates(["call_id"])
-    return contents.join(headers.select("call_id", "id"), "call_id").select("id", F.inline("entries"))
+    roles = F.when(F.col("importable"), F.lit([False, True])).otherwise(F.lit([False]))
+    is_first, rows = F.col("is_first"), attempts.withColumn("is_first", F.explode(roles))
+    rows = rows.withColumns({"entries": F.when(is_first, F.col("entries")), "own": F.when(~is_first, F.col("call_id"))})
+    return earliest_rows(rows, ["indicator_code", "own"], CALL_ORDER).drop("own")
+
+
+def entries_by_id(headers: DataFrame, imports: DataFrame) -> DataFrame:
+    """One row per entry of the calls that created ``headers``, under the collection's ``id``."""
+    winners = imports.select("call_id", "entries").join(headers.select("call_id", "id"), "call_id")
+    return winners.dropDuplicates(["call_id"]).select("id", F.inline("entries"))
 
 
 def first_imports(calls: DataFrame, with_entries: bool = True) -> DataFrame:
@@ -94,9 +104,17 @@ def first_imports(calls: DataFrame, with_entries: bool = True) -> DataFrame:
     return earliest_rows(imports if with_entries else imports.drop("entries"), ["indicator_code"], CALL_ORDER)
 
 
-def numbered_imports(calls: DataFrame, with_entries: bool = True) -> DataFrame:
-    """``first_imports`` with the ``id`` that each gets in an empty store."""
-    return assign_ids(first_imports(calls, with_entries), CALL_ORDER)
+def numbered_headers(calls: DataFrame) -> DataFrame:
+    """The headers of ``first_imports``, with the ``id`` that each gets in an empty store."""
+    return assign_ids(first_imports(calls, with_entries=False), CALL_ORDER)
+
+
+def requested_collections(calls: DataFrame, verb: str) -> DataFrame:
+    """Those ``first_imports`` that a call with ``verb`` names, with their ``id``. No entries pass the sort."""
+    collections = materialize(first_imports(calls))
+    ids = assign_ids(collections.select(*CALL_ORDER), CALL_ORDER).select("call_id", "id")
+    named = calls.where(F.col("verb") == verb).select("indicator_code").distinct()
+    return collections.join(named, "indicator_code", "left_semi").join(ids, "call_id")
 
 
 def observations(collections: DataFrame) -> DataFrame:

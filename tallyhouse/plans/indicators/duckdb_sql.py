@@ -150,3 +150,69 @@ FIRST_LOGGED_IMPORTS = with_log("""
 NUMBERED_CODES = """
     SELECT row_number() OVER (ORDER BY min(call_id)) AS id, indicator_code, min(call_id) AS first_call
     FROM indicator_calls WHERE indicator_code IS NOT NULL GROUP BY indicator_code"""
+
+PAGED_ENTRIES = rf"""
+    WITH parsed AS (
+        SELECT *, if(json_valid(response), response, NULL) AS body FROM indicator_pages WHERE {_VALID_CODE}),
+    usable AS (
+        SELECT *, TRY_CAST(body ->> '$[0].page' AS BIGINT) AS page, TRY_CAST(body ->> '$[0].pages' AS BIGINT) AS pages,
+               json_extract(body, '$[1][*]') AS list
+        FROM parsed
+        WHERE json_type(body, '$[0].page') LIKE '%BIGINT' AND json_type(body, '$[0].pages') LIKE '%BIGINT'),
+    counted AS (
+        SELECT * FROM usable WHERE len(list) > 0
+        QUALIFY row_number() OVER (PARTITION BY fetch_id, indicator_code, page ORDER BY fetched_at, landing_id) = 1),
+    complete AS (
+        SELECT fetch_id, indicator_code FROM counted GROUP BY ALL
+        HAVING list_sort(list(page)) = range(1, count(*) + 1) AND list(DISTINCT pages) = [count(*)]),
+    created AS (
+        SELECT row_number() OVER (ORDER BY fetched_at, landing_id) AS id, indicator_code,
+               list[1] ->> '$.indicator.value' AS indicator_value, fetch_id
+        FROM (SELECT * FROM counted JOIN complete USING (fetch_id, indicator_code) WHERE page = 1
+              QUALIFY row_number() OVER (PARTITION BY indicator_code ORDER BY fetched_at, landing_id) = 1)),
+    records AS (
+        SELECT created.*, page::INT AS page, unnest(list) AS record, generate_subscripts(list, 1) AS place
+        FROM created JOIN counted USING (fetch_id, indicator_code))
+    SELECT * EXCLUDE (record, place), (row_number() OVER (PARTITION BY id ORDER BY page, place) - 1)::INT AS pos,
+           record ->> '$.country.value' AS country,
+           TRY_CAST(regexp_extract(record ->> 'date', '^\d{{4}}') AS INT) AS year, (record ->> 'value')::DOUBLE AS value
+    FROM records QUALIFY value <> 0 AND year BETWEEN 2012 AND 2017"""
+
+
+def store_answers(requests: str) -> str:
+    """The answers that the store left by a replay gives to ``requests``, a query that may read ``created``."""
+    return with_log(f"""
+    WITH created AS (
+        SELECT *, row_number() OVER (ORDER BY called_at, call_id) AS id, {_STAMP} AS creation_time
+        FROM successes SEMI JOIN (FROM changes WHERE effective) USING (call_id)),
+    live AS (
+        SELECT id, call_id AS creator, indicator_code AS indicator, indicator_value, creation_time FROM created c
+        WHERE NOT EXISTS (FROM calls d WHERE verb = 'delete' AND d.indicator_code = c.indicator_code
+                          AND (d.called_at, d.call_id) > (c.called_at, c.call_id))),
+    stored AS (SELECT * EXCLUDE (call_id) FROM live JOIN kept ON call_id = creator),
+    asked AS (
+        SELECT *, {_TOP_COUNT} AS n, CASE verb
+            WHEN 'list' THEN if({_GOOD_SORT}, 200, 400)
+            WHEN 'get' THEN if(id IN (SELECT id FROM live), 200, 404)
+            WHEN 'value' THEN if(EXISTS (
+                FROM stored s WHERE s.id = r.id AND year = obs_year AND s.country = r.country), 200, 404)
+            ELSE CASE WHEN NOT EXISTS (FROM stored s WHERE s.id = r.id AND year = obs_year) THEN 404
+                      WHEN {_TOP_COUNT} IS NULL THEN 400 ELSE 200 END END AS status
+        FROM ({requests}) r),
+    ranks AS (
+        SELECT *, MAP {{'id': id, 'indicator': rank() OVER (ORDER BY indicator),
+                       'creation_time': rank() OVER (ORDER BY creation_time)}} AS by_key FROM live),
+    items AS (
+        SELECT call_id, ranks.* EXCLUDE (by_key), row_number() OVER (PARTITION BY call_id ORDER BY [
+            by_key[ltrim(token, '+-')] * if(token[1] = '-', -1, 1) FOR token IN string_split(sort_spec, ',')],
+            ranks.id) AS position
+        FROM asked, ranks WHERE verb = 'list' AND status = 200
+        UNION ALL BY NAME
+        SELECT call_id, s.*, row_number() OVER (
+            PARTITION BY call_id ORDER BY if(verb = 'rank', -sign(n) * value, 0), pos) AS position
+        FROM asked a JOIN stored s USING (id)
+        WHERE status = 200 AND (verb = 'get' OR year = obs_year AND (verb = 'rank' OR s.country = a.country))
+        QUALIFY CASE verb WHEN 'value' THEN position = 1 WHEN 'rank' THEN n = 0 OR position <= abs(n) ELSE true END)
+    SELECT call_id, verb, status, coalesce(position, 0) AS position, items.id, indicator, indicator_value,
+           creation_time, items.country, year, value
+    FROM asked LEFT JOIN items USING (call_id)""")

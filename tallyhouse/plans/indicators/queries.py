@@ -8,8 +8,9 @@ from tallyhouse.plans.indicators import reads, revisions
 from tallyhouse.plans.indicators.calls import (
     calls_with_verb,
     first_imports,
-    numbered_imports,
+    numbered_headers,
     observations,
+    requested_collections,
     screen_calls,
 )
 from tallyhouse.plans.indicators.replay import replay_calls
@@ -24,6 +25,14 @@ def import_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     return _empty_store(spark).import_calls(_calls(spark, data_dir))
 
 
+def paged_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the series that come in several pages into an empty store, and return the entries that it then holds."""
+    store = _empty_store(spark)
+    store.import_pages(read_table(spark, data_dir, "indicator_pages"))
+    header = "id", "indicator_code", "indicator_value", "fetch_id"
+    return store.observations(*header).select(*header, "page", "pos", "country", "year", "value")
+
+
 def stored_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every collection's non-empty observations to a table, and return that table."""
     entries = observations(first_imports(_calls(spark, data_dir)).drop("called_at", "call_id"))
@@ -32,14 +41,12 @@ def stored_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collection_listing(spark: SparkSession, data_dir: str, order: str = "-creation_time,+indicator") -> DataFrame:
     """All collections, by default newest first."""
-    return reads.list_collections(numbered_imports(_calls(spark, data_dir), with_entries=False), order)
+    return reads.list_collections(numbered_headers(_calls(spark, data_dir)), order)
 
 
 def fetched_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each collection that a ``get`` call names as a JSON document, and list the documents' entries."""
-    calls = _calls(spark, data_dir)
-    named = calls.where("verb = 'get'").select("indicator_code").distinct()
-    requested = numbered_imports(calls).join(named, "indicator_code", "left_semi")
+    requested = requested_collections(_calls(spark, data_dir), "get")
     return reads.document_rows(reads.export_documents(requested, scratch_folder(spark, "documents")))
 
 
@@ -54,7 +61,7 @@ def value_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to all point lookups."""
     calls = _calls(spark, data_dir)
     requests = calls_with_verb(calls, "value", "indicator_code", "country", "obs_year")
-    return reads.lookup_values(observations(numbered_imports(calls)), requests)
+    return reads.lookup_values(observations(requested_collections(calls, "value")), requests)
 
 
 def rank_answers(spark: SparkSession, data_dir: str) -> DataFrame:

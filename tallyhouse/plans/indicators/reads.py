@@ -1,6 +1,6 @@
 """Reading collections. Each function answers any number of requests at once.
 
-A collection's entries come from a single response, so no group or window over one collection can outgrow a row.
+A collection is one series of countries and years, so a group or window over one collection stays small.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import iso_stamp
 from tallyhouse.functions.specs import top_spec_count
 from tallyhouse.operators.joins import lookup_first
+from tallyhouse.operators.lookups import join_requests
 from tallyhouse.operators.ranking import sort_by_spec
 from tallyhouse.plans.indicators.calls import SORT_KEYS
 from tallyhouse.plans.indicators.responses import YEARS
@@ -78,28 +79,11 @@ def lookup_values(observations: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def rank_years(observations: DataFrame, requests: DataFrame) -> DataFrame:
-    """Answer requests (``call_id``, ``indicator_code``, ``obs_year``, ``top_spec``) with one year's entries.
-
-    Without a spec all come in source order; ``N`` or ``+N`` gives the N largest and ``-N`` the N smallest, ties in
-    source order. A bad spec gives no rows. Each year is sorted once, however many requests there are for it.
-    """
-
-    def ordered_by(key: Column) -> Column:
-        return F.sort_array(F.collect_list(F.struct(key.alias("key"), "pos", "country", "value")))
-
-    years = observations.groupBy("indicator_code", "indicator_value", F.col("year").alias("obs_year")).agg(
-        ordered_by(F.lit(0.0)).alias("as_given"),
-        ordered_by(-F.col("value")).alias("largest"),
-        ordered_by(F.col("value")).alias("smallest"),
-    )
-    asked = requests.select("call_id", "indicator_code", "obs_year", top_spec_count("top_spec").alias("n"))
-    answer = (
-        F.when(F.col("n") == 0, F.col("as_given"))
-        .when(F.col("n") > 0, F.slice("largest", 1, F.col("n")))
-        .when(F.col("n") < 0, F.slice("smallest", 1, -F.col("n")))
-    )
-    answers = asked.join(years, ["indicator_code", "obs_year"])
-    return answers.select("*", F.posexplode(answer).alias("place", "entry")).select(
+    """Answer requests (``call_id``, ``indicator_code``, ``obs_year``, ``top_spec``) with one year's entries."""
+    years = year_orders(observations, "indicator_code", "indicator_value")
+    asked = requests.select("call_id", "indicator_code", "obs_year", "top_spec")
+    answers = join_requests(asked, years, ["indicator_code", "obs_year"], row_id="call_id")
+    return answers.select("*", F.posexplode(ranked_entries()).alias("place", "entry")).select(
         "call_id",
         (F.col("place") + 1).alias("position"),
         F.col("indicator_code").alias("indicator"),
@@ -109,6 +93,27 @@ def rank_years(observations: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def year_orders(entries: DataFrame, *collection: str) -> DataFrame:
+    """Each collection's entries for each ``obs_year``, as one list in source order."""
+    as_given = F.sort_array(F.collect_list(F.struct("pos", "country", "year", "value"))).alias("as_given")
+    return entries.groupBy(*collection, F.col("year").alias("obs_year")).agg(as_given)
+
+
+def ranked_entries() -> Column:
+    """What a request's ``top_spec`` selects from a row of ``year_orders``; null for a bad spec.
+
+    Without a spec all entries come in source order. ``N`` or ``+N`` gives the N largest and ``-N`` the N smallest,
+    ties in source order.
+    """
+    n = top_spec_count("top_spec")
+
+    def best(sign: int) -> Column:
+        keyed = F.transform("as_given", lambda entry: F.struct(-sign * entry["value"], entry.alias("entry")))
+        return F.slice(F.sort_array(keyed)["entry"], 1, sign * n)
+
+    return F.when(n == 0, F.col("as_given")).when(n > 0, best(1)).when(n < 0, best(-1))
+
+
 def year_table(observations: DataFrame, years: tuple[int, int] = YEARS) -> DataFrame:
     """One row per indicator and country, with each year's first value in a column such as ``y2014``."""
     names = {year: f"y{year}" for year in range(years[0], years[1] + 1)}

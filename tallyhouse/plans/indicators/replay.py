@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import summary_for_join
+from tallyhouse.operators.lookups import join_lookup
 from tallyhouse.operators.merge import assign_ids
 from tallyhouse.operators.numbering import with_total_before
 from tallyhouse.plans.indicators.calls import CALL_ORDER, entries_by_id, with_import_content, with_refusal
@@ -20,6 +20,7 @@ from tallyhouse.sources.scratch import materialize
 OK, CREATED, BAD_REQUEST, NOT_FOUND = 200, 201, 400, 404
 
 _SPELL = ["indicator_code", "spell"]
+_QUESTION = ["id", "verb", "obs_year", "country"]
 
 
 def with_spell(calls: DataFrame) -> DataFrame:
@@ -37,20 +38,6 @@ def lifetimes(timeline: DataFrame, *details: str) -> DataFrame:
     return spells.where(F.col("creator").isNotNull()).select(*_SPELL, "creator.*", "deleted")
 
 
-def collection_states(changes: DataFrame) -> DataFrame:
-    """Per code, from its distinct import and delete calls: whether it is live, and how often it came and went."""
-    return (
-        lifetimes(with_spell(changes))
-        .groupBy("indicator_code")
-        .agg(
-            F.bool_or(~F.col("deleted")).alias("live"),
-            F.count("*").alias("n_created"),
-            F.count_if("deleted").alias("n_deleted"),
-            F.max(F.when(~F.col("deleted"), F.col("call_id"))).alias("live_call_id"),
-        )
-    )
-
-
 def replay_calls(calls: DataFrame, store: CollectionStore) -> DataFrame:
     """Give every call the HTTP ``status`` that it would get at its moment, and the ``id`` of the collection it reached.
 
@@ -59,19 +46,18 @@ def replay_calls(calls: DataFrame, store: CollectionStore) -> DataFrame:
     parsed = materialize(with_import_content(with_refusal(calls)).drop("top_spec", "sort_spec", "given"))
     timeline = with_spell(parsed.drop("entries").distinct())
     collections = assign_ids(lifetimes(timeline, "indicator_value"), CALL_ORDER)
-    entries = materialize(entries_by_id(collections, parsed))
+    entries = materialize(entries_by_id(collections, parsed.where("importable")))
     live = collections.where(~F.col("deleted")).drop("spell", "deleted")
     store.restore(live, entries.join(live, "id", "left_semi"), highest_id=collections.count())
 
     creators = collections.select(*_SPELL, "id", F.struct(*CALL_ORDER).alias("creator"))
     live_id = F.when(F.col("creator") <= F.struct(*CALL_ORDER), F.col("id"))
     asked_country = F.when(F.col("verb") == "value", F.col("country")).otherwise("")
-    answered = (
-        timeline.join(creators, _SPELL, "left")
-        .withColumns({"id": live_id, "country": asked_country})
-        .join(_answerable(entries), ["id", "verb", "obs_year", "country"], "left")
-        .withColumn("status", _status())
-    )
+    # A listing has no code and a miss no id. The salted joins deal such rows out freely.
+    addressed = join_lookup(timeline, creators, _SPELL, "left").withColumns({"id": live_id, "country": asked_country})
+    asked = addressed.where(F.col("verb").isin("value", "rank")).select(*_QUESTION).dropna().distinct()
+    with_data = asked.join(_answerable(entries), _QUESTION, "left_semi").withColumn("has_data", F.lit(True))
+    answered = join_lookup(addressed, with_data, _QUESTION, "left").withColumn("status", _status())
     reached = F.col("status").isin(OK, CREATED) & (F.col("verb") != "list")
     return answered.select("call_id", "verb", "status", F.when(reached, F.col("id")).alias("id"))
 
@@ -82,8 +68,7 @@ def _answerable(entries: DataFrame) -> DataFrame:
         F.struct(F.lit("value").alias("verb"), F.col("country")),
         F.struct(F.lit("rank").alias("verb"), F.lit("").alias("country")),
     )
-    answerable = entries.select("id", F.col("year").alias("obs_year"), F.inline(questions))
-    return summary_for_join(answerable, answerable.columns, F.lit(True).alias("has_data"))
+    return entries.select("id", F.col("year").alias("obs_year"), F.inline(questions)).distinct()
 
 
 def _status() -> Column:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import leading_year
 from tallyhouse.operators.columns import has_value, with_computed_once
-from tallyhouse.operators.sizing import spread
 from tallyhouse.sources.json_files import read_json
 
 RECORDS_SCHEMA = """array<struct<
@@ -32,11 +31,17 @@ def with_records(df: DataFrame, response: Column) -> DataFrame:
     is_whole = F.get("_marked", 1) == F.array(F.lit(_END_MARKER))
     is_quoted = response.contains('"[') & F.get_json_object(response, "$[1][0]").isNull()
     parsed = F.from_json(F.when(is_whole & second.startswith("[") & ~is_quoted, second), RECORDS_SCHEMA, _STRICT_JSON)
-    split = spread(df).withColumn("_marked", F.from_json(marked, "array<array<string>>", _STRICT_JSON))
+    split = df.withColumn("_marked", F.from_json(marked, "array<array<string>>", _STRICT_JSON))
     records = F.when(F.forall("_parsed", lambda record: record.isNotNull()), F.col("_parsed"))
     return with_computed_once(split.withColumn("_parsed", parsed), "records", records).drop("_marked", "_parsed")
 
 
+def paging_of(response: Column) -> Column:
+    """The ``page`` and ``pages`` that a response's header states. Each is null unless it is a JSON integer."""
+    header = F.when(response.rlike(r"\A\s*\[\s*\{"), F.get_json_object(response, "$[0]"))
+    return F.from_json(header, "page bigint, pages bigint", _STRICT_JSON)
+
+
 def entries_of(records: Column, years: tuple[int, int] = YEARS, keep_zero: bool = False) -> Column:
     """The records worth storing, as ``pos``, ``country``, ``year`` and ``value``.
 

@@ -8,26 +8,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import iso_stamp
-from tallyhouse.operators.merge import absent_rows, assign_ids, earliest_rows
+from tallyhouse.operators.joins import join_null_safe
+from tallyhouse.operators.lookups import join_lookup
+from tallyhouse.operators.merge import absent_rows, assign_ids, delete_by_key, earliest_rows
 from tallyhouse.operators.ranking import top_bottom
-from tallyhouse.plans.indicators import reads
+from tallyhouse.plans.indicators import pages, reads
 from tallyhouse.plans.indicators.calls import (
     CALL_ORDER,
     calls_with_verb,
-    entries_by_id,
     import_attempts,
     is_valid_code,
-    successful_imports,
+    sifted_attempts,
 )
 from tallyhouse.plans.indicators.responses import YEARS
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import TableStore, Transaction
 
+# Only a series that came in pages has a fetch_id, and a page for each entry.
 SCHEMAS = {
     "headers": """
-        id bigint, indicator_code string, indicator_value string, called_at timestamp_ntz, call_id bigint, run int""",
-    "entries": "id bigint, pos int, country string, year int, value double",
+        id bigint, indicator_code string, indicator_value string, called_at timestamp_ntz, call_id bigint, run int,
+        fetch_id bigint""",
+    "entries": "id bigint, pos int, country string, year int, value double, page int",
 }
 
 
@@ -59,18 +62,38 @@ class CollectionStore:
         collection's ``id``, ``uri`` and ``creation_time``. An existing collection is never refreshed, so runs may
         overlap. ``run`` is kept in the new headers.
         """
-        attempts = materialize(import_attempts(calls, years, keep_zero))
+        attempts = materialize(sifted_attempts(import_attempts(calls, years, keep_zero)))
+        firsts = attempts.where("is_first").drop("is_first", "importable")
         with self.tables.transaction() as change:
             highest_before = change.properties["highest_id"]
-            candidates = successful_imports(attempts).drop("entries")
-            new = absent_rows(change.read("headers"), candidates, ["indicator_code"], CALL_ORDER)
-            created = assign_ids(new, CALL_ORDER, after=highest_before)
-            if n_created := created.count():
-                change.append("entries", entries_by_id(created, attempts))
-                change.append("headers", created.withColumn("run", F.lit(run)))
-                change.properties["highest_id"] += n_created
+            new = delete_by_key(firsts.drop("entries"), change.read("headers").select("indicator_code"))
+            created = assign_ids(new, CALL_ORDER, after=highest_before).withColumn("run", F.lit(run))
+            _add(change, created, firsts.join(created, "call_id").select("id", F.inline("entries")))
             return _import_statuses(attempts, change.read("headers"), highest_before)
 
+    def import_pages(self, landed: DataFrame, years: tuple[int, int] = YEARS, keep_zero: bool = False) -> None:
+        """Create a collection for each code that the store lacks, from the complete fetch with the earliest page 1.
+
+        A fetch that is incomplete or has an invalid code stores nothing and is listed in ``rejected_fetches``, until a
+        later run is given all its pages. Importing the same pages again changes nothing.
+        """
+        counted = materialize(pages.counted_pages(landed, years, keep_zero))
+        fetches = materialize(pages.judge_fetches(counted))
+        complete = fetches.where(F.col("reason").isNull()).drop("reason")
+        rejected = fetches.where(F.col("reason").isNotNull()).select(*pages.FETCH, "reason")
+        with self.tables.transaction() as change:
+            new = absent_rows(change.read("headers"), complete, ["indicator_code"], pages.LANDING_ORDER)
+            created = assign_ids(new, pages.LANDING_ORDER, after=change.properties["highest_id"])
+            headers = created.withColumnRenamed("fetched_at", "called_at").drop("landing_id")
+            _add(change, headers, pages.entries_across_pages(counted, created))
+
+            change.create("rejected_fetches", rejected.schema)
+            listed, completed = change.read("rejected_fetches"), complete.select(*pages.FETCH)
+            if not listed.join(completed, pages.FETCH, "left_semi").isEmpty():
+                change.delete("rejected_fetches", completed)
+            if not (unlisted := join_null_safe(rejected, listed, pages.FETCH, "left_anti")).isEmpty():
+                change.append("rejected_fetches", unlisted)
+
     def delete_calls(self, calls: DataFrame) -> DataFrame:
         """Remove the collections that delete calls name, together with their entries.
 
@@ -135,10 +158,10 @@ class CollectionStore:
         rows = headers.join(snapshot.read("entries"), "id", "left")
         return rows.groupBy(*headers.columns).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
 
-    def observations(self) -> DataFrame:
-        """Every entry with its collection's id, code and label: the input of the functions in ``reads``."""
+    def observations(self, *header: str) -> DataFrame:
+        """Every entry with some columns of its header, by default its id, code and label: the input of ``reads``."""
         snapshot = self.tables.snapshot()
-        labels = snapshot.read("headers").select("id", "indicator_code", "indicator_value")
+        labels = snapshot.read("headers").select(*header or ("id", "indicator_code", "indicator_value"))
         return labels.join(snapshot.read("entries"), "id")
 
     def value(self, collection_id: int, year: int, country: str) -> DataFrame:
@@ -153,7 +176,14 @@ class CollectionStore:
         return top_bottom(self._year(collection_id, year), "value", spec, source_order=["pos"]).drop("pos")
 
     def _year(self, collection_id: int, year: int) -> DataFrame:
-        return self.observations().where((F.col("id") == collection_id) & (F.col("year") == year))
+        return self.observations().where((F.col("id") == collection_id) & (F.col("year") == year)).drop("page")
+
+
+def _add(change: Transaction, headers: DataFrame, entries: DataFrame) -> None:
+    if n_created := headers.count():
+        change.append("entries", entries)
+        change.append("headers", headers)
+        change.properties["highest_id"] += n_created
 
 
 def _remove(change: Transaction, collections: DataFrame) -> None:
@@ -163,7 +193,7 @@ def _remove(change: Transaction, collections: DataFrame) -> None:
 
 def _import_statuses(attempts: DataFrame, headers: DataFrame, highest_before: int) -> DataFrame:
     stored = headers.select("indicator_code", "id", "called_at", F.col("call_id").alias("created_by"))
-    calls = attempts.select("call_id", "indicator_code", "importable").distinct()
+    calls = attempts.where(~F.col("is_first")).select("call_id", "indicator_code", "importable")
     status = (
         F.when(~is_valid_code(F.col("indicator_code")), "invalid")
         .when(~F.col("importable"), "not_found")
@@ -171,7 +201,7 @@ def _import_statuses(attempts: DataFrame, headers: DataFrame, highest_before: in
         .otherwise("exists")
     )
     collection_id = F.when(F.col("importable"), F.col("id"))
-    return calls.join(stored, "indicator_code", "left").select(
+    return join_lookup(calls, stored, "indicator_code", "left").select(
         "call_id",
         "indicator_code",
         status.alias("status"),

@@ -28,6 +28,7 @@ def write_tables(folder: Path, seed: int) -> str:
     """Write all input tables into a folder and return its path."""
     rng = Random(seed)
     tables = {**film_tables(rng), "indicator_calls": call_log(rng), **university_tables(rng)}
+    tables["indicator_pages"] = landed_pages(rng)
     for name, records in tables.items():
         pq.write_table(arrow_table(name, records), folder / f"{name}.parquet")
     return str(folder)
@@ -103,6 +104,29 @@ def call_log(rng: Random, n_calls: int = 400) -> list[dict]:
     return _with_copies(rng, calls)
 
 
+def landed_pages(rng: Random, n_fetches: int = 90) -> list[dict]:
+    def response(page: int, pages: int) -> str | None:
+        records = [
+            {
+                "indicator": {"value": rng.choice(TEXTS)},
+                "country": {"value": rng.choice(TEXTS)},
+                "date": rng.choice(["2012", "2016Q3", "2018"]),
+                "value": rng.choice([None, 0, 1, 2.5]),
+            }
+            for _ in range(rng.choice([0, *[1, 4, 6] * 4]))
+        ]
+        header = {"page": rng.choice([page] * 30 + [str(page), float(page), page + 1, None])}
+        text = json.dumps([header | {"pages": rng.choice([pages] * 30 + [pages + 1, str(pages), True])}, records])
+        return rng.choice([text] * 20 + [None, "<html>", text[:-1]])
+
+    landings = []
+    for fetch in range(n_fetches):
+        code, pages = rng.choice([*"ABCDEFGHIJKLMa", None, " ", "A?"]), rng.randint(1, 3)
+        numbers = [page for page in range(1, pages + 1) for _ in range(rng.choice([0, 1, 1, 1, 1, 2, 2]))]
+        landings += [(fetch // 2, datetime(2020, 3, rng.randint(2, 5)), code, response(n, pages)) for n in numbers]
+    return _with_copies(rng, [(n, *landing) for n, landing in enumerate(rng.sample(landings, len(landings)))])
+
+
 def in_call_order(calls: list[dict]) -> list[dict]:
     """Each call of a log once, in the order in which they take effect."""
     return sorted({call["call_id"]: call for call in calls}.values(), key=itemgetter("called_at", "call_id"))

@@ -12,6 +12,7 @@ import pytest
 from tallyhouse.plans.indicators import reads
 from tallyhouse.plans.indicators.calls import screen_calls
 from tallyhouse.plans.indicators.replay import replay_calls
+from tallyhouse.plans.indicators.requests import answer_requests
 from tallyhouse.plans.indicators.responses import parse_envelopes
 from tallyhouse.plans.indicators.store import CollectionStore
 from tests.messy import call_log, in_call_order
@@ -136,7 +137,7 @@ def test_a_single_collection_is_addressed_by_its_id(store):
 def test_zeros_and_other_years_are_kept_on_request(store):
     calls = log(("import", "X", response(("A", "1999", 0), ("A", "2012", 1))))
     store.import_calls(calls, years=(1990, 1999), keep_zero=True)
-    assert rows(store.tables.read("entries")) == [(1, 0, "A", 1999, 0.0)]
+    assert rows(store.tables.read("entries")) == [(1, 0, "A", 1999, 0.0, None)]
 
 
 def test_a_stop_between_the_two_writes_loses_nothing_and_skips_no_id(store, monkeypatch):
@@ -210,3 +211,38 @@ def test_replay_agrees_with_answering_the_calls_one_by_one(store, tmp_path, conf
     stored = set(rows(store.tables.read("entries").select("id", "year", "country")))
     assert stored == {(number, *entry) for number, entries in live.values() for entry in entries}
     assert store.tables.snapshot().properties["highest_id"] == sum(status == 201 for _, status, _ in answers.values())
+
+
+def test_a_series_is_stored_only_once_all_its_pages_are_there(spark, tmp_path):
+    def page(landing: int, fetch: int, code: str | None, number: int) -> tuple:
+        records = f'[{{"date":"2015","value":0}},{{"date":"2015","value":{10 * fetch + number}}}]'
+        return landing, fetch, datetime(2020, 3, 2), code, f'[{{"page":{number},"pages":2}},{records}]'
+
+    store = CollectionStore.open(spark, str(tmp_path))
+    landed = [page(1, 1, "X", 2), page(2, 2, "X", 1), page(3, 3, None, 1)]
+    store.import_pages(frame("indicator_pages", landed))
+    rejected = [(1, "X", "incomplete"), (2, "X", "incomplete"), (3, None, "invalid_code")]
+    assert store.list().isEmpty() and bag(store.tables.read("rejected_fetches")) == bag(rejected)
+
+    versions = set()
+    for _ in range(2):
+        store.import_pages(frame("indicator_pages", [*landed, page(4, 1, "X", 1)]))
+        versions.add(store.tables.snapshot().version)
+    assert len(versions) == 1 and bag(store.tables.read("rejected_fetches")) == bag(rejected[1:])
+    assert bag(store.observations().select("id", "page", "pos", "value")) == bag([(1, 1, 1, 11.0), (1, 2, 3, 12.0)])
+
+    asked = [("list", None, None, None), ("get", 1, None, None), ("get", 2, None, None), ("value", 1, 2015, None)]
+    asked += [("rank", 1, 2015, "+1"), ("rank", 1, 2015, "0"), ("rank", 1, 2016, "0")]
+    schema = "call_id bigint, verb string, id bigint, obs_year int, top_spec string, country string, sort_spec string"
+    answers = answer_requests(str(tmp_path), frame(schema, [(n, *request) for n, request in enumerate(asked)]))
+    assert sorted(rows(answers.select("call_id", "status", "position", "value"))) == [
+        (0, 200, 1, None),
+        (1, 200, 1, 11.0),
+        (1, 200, 2, 12.0),
+        (2, 404, 0, None),
+        (3, 404, 0, None),
+        (4, 200, 1, 12.0),
+        (5, 400, 0, None),
+        (6, 404, 0, None),
+    ]
+    assert versions == {store.tables.snapshot().version}
