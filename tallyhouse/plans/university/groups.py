@@ -1,112 +1,149 @@
-"""Groups of subjects, programs or students, as program rules and quotas use them.
-
-A row of the groups table has the columns of ``GROUPS_SCHEMA``:
-
-* ``kind`` is ``subject``, ``program`` or ``student``.
-* ``defined_by`` says where the group's own members come from. ``enumerated`` groups have them in a table of
-  ``group_id`` and ``member_id``. For ``pattern`` groups, ``definition`` holds comma-separated codes in which ``#``
-  stands for any one character; a student's code is their campus number. For ``query`` groups it is a SQL query over
-  ``subjects``, ``programs`` and ``people`` that returns ids. Null means that the group only combines its subgroups.
-* ``parent_id`` makes the group a subgroup. A parent holds what any of its own definition and its subgroups holds, or,
-  if its ``logic`` is ``and``, what all of them hold. The members of a ``negated`` subgroup are taken away instead.
+"""Nested groups of subjects, streams (majors), programs or students, as program rules and quotas use them.
+
+* ``defined_by`` says where a group's own members come from. ``enumerated`` groups list them in ``group_members``. A
+  ``pattern`` definition holds comma-separated codes in which ``_`` stands for one character and ``%`` for any number;
+  a student's code is their campus number. A ``query`` definition is SQL that returns ids, or stream codes.
+* A group's parts are its own members, if it lists or defines any, and its subgroups of the same kind. It holds what any
+  part holds or, if its ``logic`` is ``and``, what all of them hold.
+* A ``negated`` group holds everything else of its kind instead, at the top as well as inside another group.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.graphs import chain_ends
-from tallyhouse.operators.joins import join_for_grouping, union_all
-from tallyhouse.sources.catalog import Catalog, literal_rows
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.lookups import join_lookup, join_requests
+from tallyhouse.plans.university.stored_queries import query_key, run_stored_queries
+from tallyhouse.sources.catalog import Catalog
+from tallyhouse.sources.scratch import RollingTable, materialize
+
+KINDS = ("subject", "stream", "program", "student")
+
 
-GROUPS_SCHEMA = """
-    group_id string, kind string, defined_by string, definition string, logic string, negated boolean,
-    parent_id string"""
+class Expansion(NamedTuple):
+    """The ``members`` of all groups that can be resolved, and the ``problems`` of the others."""
 
-# Each different stored query becomes a branch of one plan, which can only be so wide.
-MAX_STORED_QUERIES = 1000
+    members: DataFrame
+    problems: DataFrame
 
 
-def expand_groups(records: Catalog, groups: DataFrame, listed: DataFrame) -> DataFrame:
-    """Resolve every group into rows of ``group_id``, ``kind``, ``member_id`` and ``code``.
+def expand_groups(records: Catalog, chunk_size: int = 64) -> Expansion:
+    """Resolve ``academic_groups`` into rows of ``group_id``, ``kind``, ``member_id`` (null for streams) and ``code``.
 
-    All groups of one depth are resolved together, deepest first. Raises ``ValueError`` if groups contain each other.
+    A group with an unknown kind, logic or way of definition, with an invalid query, or that contains itself, has no
+    members and is no part of its parent. Unknown members are ignored. Stored queries run ``chunk_size`` at a time.
     """
-    groups = materialize(groups)
-    placed = materialize(_with_depth_and_quorum(groups))
-    deepest, n_circular = placed.agg(F.max("depth"), F.count_if(F.col("depth").isNull())).first()
-    if n_circular:
-        raise ValueError(f"{n_circular} groups are part of, or inside, a group that contains itself")
-
-    objects = _objects(records)
-    enumerated = listed.join(groups.where(F.col("defined_by") == "enumerated"), "group_id", "left_semi")
-    own = materialize(union_all([enumerated, _matching(groups, objects), _queried(groups, records)]).distinct())
-    levels: list[DataFrame] = []
-    for depth in range(deepest or 0, -1, -1):
-        votes = own.withColumn("against", F.lit(False))
-        if levels:
-            votes = votes.unionByName(levels[-1].selectExpr("parent_id AS group_id", "member_id", "negated AS against"))
-        cast = join_for_grouping(votes, placed.where(F.col("depth") == depth), ["group_id"])
-        admitted = ((F.count("*") >= F.col("quorum")) & ~F.bool_or("against")).alias("admitted")
-        levels.append(materialize(cast.groupBy(*placed.columns, "member_id").agg(admitted).where("admitted")))
-    return union_all(levels).join(objects, ["kind", "member_id"]).select("group_id", "kind", "member_id", "code")
+    objects = materialize(_objects(records))
+    groups, own = _defined_groups(records, objects, chunk_size)
+    sound = groups.where(F.col("problem").isNull())
+    sets, circular = _resolve(sound, own)
+
+    heads = sets.where(F.col("member").isNull()).join(sound, "group_id").select("group_id", "kind", "inverted")
+    listed = join_lookup(sets.dropna(subset=["member"]).drop("inverted"), heads, "group_id")
+    everything = join_requests(objects, heads.where("inverted"), ["kind"], row_id="member")
+    members = union_all(
+        [
+            listed.where(~F.col("inverted")).join(objects, ["kind", "member"]),
+            everything.join(listed.where("inverted"), ["group_id", "member"], "left_anti"),
+        ]
+    )
+    problems = groups.select("group_id", "problem").dropna().union(circular.withColumn("problem", F.lit("circular")))
+    return Expansion(members.select("group_id", "kind", "member_id", "code"), problems)
 
 
 def _objects(records: Catalog) -> DataFrame:
-    students = records.people.where("is_student")
-    return (
+    """Everything that a group can hold. ``member`` is its id as text, or a stream's code."""
+    with_ids = (
         records.subjects.selectExpr("'subject' AS kind", "subject_id AS member_id", "subject_code AS code")
         .union(records.programs.selectExpr("'program'", "program_id", "program_code"))
-        .union(students.selectExpr("'student'", "person_id", "CAST(campus_no AS string)"))
+        .union(records.students.selectExpr("'student'", "person_id", "CAST(campus_no AS string)"))
     )
-
-
-def _with_depth_and_quorum(groups: DataFrame) -> DataFrame:
-    """Each group's ``depth`` below its outermost group, and the ``quorum`` of its parts that must hold a member."""
-    groups = groups.fillna(False, ["negated"])
-    depths = chain_ends(groups.selectExpr("group_id AS node", "parent_id AS parent"))
-    subgroups = groups.where(~F.col("negated")).groupBy(F.col("parent_id").alias("group_id")).count()
-    n_parts = F.coalesce("count", F.lit(0)) + F.col("defined_by").isNotNull().cast("int")
-    quorum = F.when(F.col("logic") == "and", n_parts).otherwise(1).alias("quorum")
-    return (
-        groups.join(depths.selectExpr("node AS group_id", "steps AS depth"), "group_id")
-        .join(subgroups, "group_id", "left")
-        .select("group_id", "kind", "negated", "parent_id", "depth", quorum)
+    streams = records.streams.select("stream_code").dropna().distinct().selectExpr("'stream'", "NULL", "stream_code")
+    return with_ids.union(streams).withColumn("member", F.coalesce(F.col("member_id").cast("string"), "code"))
+
+
+def _defined_groups(records: Catalog, objects: DataFrame, chunk_size: int) -> tuple[DataFrame, DataFrame]:
+    """The groups, with their ``problem`` and whether each ``has_own`` members, and a table of those members."""
+    way, kind = F.col("defined_by"), F.col("kind")
+    groups = records.academic_groups.withColumn("query_key", F.when(way == "query", query_key("definition")))
+    tables = {name: records[name] for name in ("subjects", "programs", "people", "program_enrolments")}
+    tables["streams"] = records.streams.drop("enrolment_id").distinct()
+    results = run_stored_queries(groups.where(way == "query").select("definition"), tables, chunk_size)
+    queried = join_lookup(results.dropna(subset=["member"]), groups, "query_key")
+
+    ids = F.when(kind == "subject", F.col("subject_id")).when(kind == "program", F.col("program_id"))
+    member = F.when(kind == "stream", F.col("stream_code")).otherwise(ids.cast("string"))
+    listed = join_lookup(records.group_members, groups.where(way == "enumerated"), "group_id")
+    found = [listed.withColumn("member", member), _matching(groups.where(way == "pattern"), objects), queried]
+    own = materialize(union_all(rows.select("group_id", "member") for rows in found).dropna().distinct())
+
+    invalid_query = F.concat_ws(": ", F.lit("invalid query"), "error")
+    problem = (
+        F.when(~kind.isin(*KINDS), "unknown kind")
+        .when(~F.col("logic").isin("and", "or"), "unknown logic")
+        .when(~way.isin("enumerated", "pattern", "query"), "unknown way of definition")
+        .when((way == "query") & ~F.col("is_text").eqNullSafe(kind == "stream"), invalid_query)
     )
+    has_own = F.when(way == "enumerated", F.col("count").isNotNull()).otherwise(F.col("definition").rlike(r"[^\s,]"))
+    checked = join_lookup(groups, results.where(F.col("member").isNull()), "query_key", "left")
+    sized = checked.join(own.groupBy("group_id").count(), "group_id", "left")
+    described = sized.withColumns({"problem": problem, "has_own": has_own}).fillna(False, ["negated", "has_own"])
+    return materialize(described.select("group_id", "kind", "logic", "negated", "parent_id", "has_own", "problem")), own
 
 
 def _matching(groups: DataFrame, objects: DataFrame) -> DataFrame:
     """The members of pattern groups.
 
-    Patterns are not tried one by one. Each code is masked once per placing of wildcards that is in use, and then
-    joins the patterns that equal it.
+    Patterns aren't tried one by one. A code meets only those whose first run of plain characters it has in the same
+    place, by a join on that run.
     """
-    texts = groups.where(F.col("defined_by") == "pattern").withColumn("text", F.explode(F.split("definition", ",")))
-    patterns = texts.select("group_id", "kind", F.trim("text").alias("pattern"))
-    mask = F.regexp_replace("pattern", "[^#]", ".").alias("mask")
-    masks = patterns.select("kind", F.length("pattern").alias("length"), mask).distinct()
-    masked = F.zip_with(
-        F.split("code", ""), F.split("mask", ""), lambda letter, cover: F.when(cover == "#", cover).otherwise(letter)
-    )
-    candidates = objects.withColumn("length", F.length("code")).join(masks, ["kind", "length"])
-    matches = candidates.withColumn("pattern", F.array_join(masked, "")).join(patterns, ["kind", "pattern"])
-    return matches.select("group_id", "member_id")
-
-
-def _queried(groups: DataFrame, records: Catalog) -> DataFrame:
-    """The members of query groups. A definition is run as a subquery, so it can't be a command."""
-    spark = groups.sparkSession
-    stored = groups.where(F.col("defined_by") == "query").select("group_id", "definition").dropna()
-    texts = [row.definition for row in stored.select("definition").distinct().take(MAX_STORED_QUERIES + 1)]
-    if len(texts) > MAX_STORED_QUERIES:
-        raise ValueError(f"More than {MAX_STORED_QUERIES} different stored queries")
-    tables = {name: records[name] for name in ("subjects", "programs", "people")}
-    scope = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
-    results = [literal_rows(spark, [], "definition string, member_id bigint")]
-    for text in texts:
-        subquery = text.replace("{", "{{").replace("}", "}}")
-        ids = spark.sql(f"WITH {scope} SELECT * FROM (\n{subquery}\n) AS members(member_id)", **tables)
-        results.append(ids.withColumn("definition", F.lit(text)))
-    return stored.join(union_all(results), "definition").select("group_id", "member_id")
+    items = groups.select("group_id", "kind", F.explode(F.split("definition", ",")).alias("item"))
+    uses = items.select("group_id", "kind", F.trim("item").alias("pattern")).where("pattern <> ''")
+    skipped, run = (F.regexp_extract("pattern", "^(_*)([^_%]*)", part) for part in (1, 2))
+    anchors = {"start": F.length(skipped) + 1, "length": F.length(run), "run": run}
+    patterns = uses.select("kind", "pattern").distinct().withColumns(anchors)
+    placed = join_lookup(objects, patterns.select("kind", "start", "length").distinct(), "kind")
+    met = join_lookup(placed.withColumn("run", F.substr("code", "start", "length")), patterns, ["kind", *anchors])
+    matches = met.where(F.like("code", F.replace("pattern", F.lit("\\"), F.lit("\\\\"))))
+    return join_lookup(matches, uses, ["kind", "pattern"]).select("group_id", "member")
+
+
+def _resolve(groups: DataFrame, own: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Combine parts from the innermost groups outwards. Returns the sets, and the groups that contain themselves.
+
+    A complement is never spelled out here. A set is a head row without a ``member``, which says if it is ``inverted``,
+    and a row for each exception to that. A part sends its group the same rows as votes: its head counts 1 for everyone
+    if it is inverted, and each exception counts 1 or -1 for one member.
+    """
+    parents = groups.select(F.col("group_id").alias("parent_id"), "kind", F.col("group_id").alias("whole"))
+    wholes = parents.join(groups.select("parent_id").distinct(), "parent_id", "left_semi")
+    pending = materialize(join_lookup(groups, wholes, ["parent_id", "kind"], "left"))
+    heads = pending.selectExpr("group_id", "CAST(NULL AS string) AS member", "0 AS vote", "INT(has_own) AS n_parts")
+    votes = heads.union(own.selectExpr("group_id", "member", "1", "0"))
+    levels, table = [], RollingTable()
+    while True:
+        waiting = pending.select(F.col("whole").alias("group_id")).distinct()
+        ready = pending.join(waiting, "group_id", "left_anti")
+        if levels and ready.isEmpty():
+            return union_all(levels).drop("whole"), pending.select("group_id")
+        levels.append(materialize(_count_votes(ready, votes)))
+        vote = "CASE WHEN member IS NULL THEN INT(inverted) WHEN inverted THEN -1 ELSE 1 END"
+        parts = levels[-1].dropna(subset=["whole"])
+        votes = votes.union(parts.selectExpr("whole", "member", vote, "INT(member IS NULL)"))
+        pending = table.advance(pending.join(waiting, "group_id", "left_semi"))
+
+
+def _count_votes(groups: DataFrame, votes: DataFrame) -> DataFrame:
+    is_head = F.col("member").isNull()
+    totals = votes.where(is_head).groupBy("group_id").agg(F.sum("vote").alias("base"), F.sum("n_parts").alias("n"))
+    quorum = F.when(F.col("logic") == "and", F.greatest("n", F.lit(1))).otherwise(1)
+    lack = (quorum - F.col("base")).alias("lack")
+    rules = groups.join(totals, "group_id").select("group_id", "whole", "negated", lack)
+    rules = rules.withColumn("inverted", (F.col("lack") <= 0) != F.col("negated"))
+    tallies = join_lookup(votes.where(~is_head), rules, "group_id").groupBy(*rules.columns, "member")
+    exceptions = tallies.agg(F.sum("vote").alias("votes")).where("(votes >= lack) <> (0 >= lack)")
+    return exceptions.unionByName(rules, allowMissingColumns=True).select("group_id", "member", "inverted", "whole")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.university import enrolment, hierarchies, loads, progress, timetable
+from tallyhouse.plans.university.groups import expand_groups
 from tallyhouse.plans.university.publishing import STANDARD_REPORTS, run_reports
 from tallyhouse.plans.university.records import open_records
 from tallyhouse.sources.scratch import scratch_folder
@@ -201,3 +202,8 @@ def equivalence_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def prerequisite_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that each subject code requires, directly or not."""
     return hierarchies.prerequisite_closure(open_records(spark, data_dir).subjects)
+
+
+def group_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The members of all groups of subjects, majors, programs and students."""
+    return expand_groups(open_records(spark, data_dir)).members
