@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.rules import exactly_one
 from tallyhouse.operators import audit
-from tallyhouse.operators.joins import summary_for_join, union_all
+from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.university import constraints
 from tallyhouse.sources.catalog import Catalog
 from tallyhouse.sources.scratch import materialize, scratch_scope
@@ -42,15 +42,17 @@ def ambiguous_variations(records: Catalog) -> DataFrame:
 
 
 def inconsistent_credit(records: Catalog) -> DataFrame:
-    """The external subjects that were credited as more than one subject code, with the students who got each.
+    """The external subjects for which students got different sets of subject codes, with the students who got each.
 
-    Students who bring the same subject from elsewhere should be given the same credit for it.
+    Students who bring the same subject from elsewhere should be given the same credit for it. Their sets of codes are
+    all equal exactly if each code went to all of them, so no set has to be gathered.
     """
-    decisions = records.variations.dropna(subset=["ext_equiv", "subject_code"])
-    n_students = F.count_distinct("student_id").alias("n_students")
-    outcomes = materialize(decisions.groupBy("ext_equiv", "subject_code").agg(n_students))
-    variety = summary_for_join(outcomes, ["ext_equiv"], F.count("*").alias("n_codes"))
-    return outcomes.join(variety.where(F.col("n_codes") > 1), "ext_equiv")
+    decisions = records.variations.select("ext_equiv", "subject_code", "student_id").dropna().distinct()
+    outcomes = decisions.groupBy("ext_equiv", "subject_code").agg(F.count("*").alias("n_students"))
+    variety = outcomes.groupBy("ext_equiv").agg(F.count("*").alias("n_codes"), F.min("n_students").alias("fewest"))
+    everyone = decisions.groupBy("ext_equiv").agg(F.count_distinct("student_id").alias("everyone"))
+    uneven = variety.join(everyone, "ext_equiv").where("fewest < everyone").select("ext_equiv", "n_codes")
+    return outcomes.join(uneven, "ext_equiv")
 
 
 def check_keys(records: Catalog, output: str) -> DataFrame:
@@ -63,11 +65,37 @@ def check_foreign_keys(records: Catalog, output: str) -> DataFrame:
     return _publish_violations(audit.audit_foreign_keys(records, constraints.FOREIGN_KEYS), output, "missing_keys")
 
 
+def further_rules(records: Catalog) -> audit.Findings:
+    """The list of terms, ``LIST_KEYS`` and ``FURTHER_FOREIGN_KEYS``: what each ``rule`` checked, and what breaks it."""
+    foreign = audit.audit_foreign_keys(records, constraints.FURTHER_FOREIGN_KEYS)
+    terms = records.semesters.select(F.lit("semesters.term").alias("rule"), "term").dropna()
+    breaches = [
+        foreign.violations,
+        terms.where(~F.col("term").isin(constraints.TERM_NAMES)).groupBy("rule", "term").count(),
+        *(audit.key_breaches(records[key.table], key) for key in constraints.LIST_KEYS),
+    ]
+    checked = [
+        foreign.summary.select("column_path", "n_checked"),
+        terms.agg(F.lit("semesters.term"), F.count("*")),
+        *(records[key.table].agg(F.lit(key.name), F.count("*")) for key in constraints.LIST_KEYS),
+    ]
+    violations = materialize(union_all(rows.toDF("rule", "value", "n_violations") for rows in breaches))
+    totals = violations.groupBy("rule").agg(F.sum("n_violations").alias("n_violations"))
+    summary = union_all(rows.toDF("rule", "n_checked") for rows in checked).join(totals, "rule", "left").fillna(0)
+    return audit.Findings(summary, violations)
+
+
+def check_further_rules(records: Catalog, output: str) -> DataFrame:
+    """Publish what breaks one of ``further_rules`` as ``further_breaches``, and return the summary."""
+    return _publish_violations(further_rules(records), output, "further_breaches")
+
+
 @scratch_scope()
 def run_audits(records: Catalog, output: str) -> Snapshot:
     """Run every audit and publish all summaries and findings in one commit."""
     keys = audit.audit_keys(records, constraints.KEYS)
     foreign_keys = audit.audit_foreign_keys(records, constraints.FOREIGN_KEYS)
+    further = further_rules(records)
     tables = {
         "missing_values": missing_values(records),
         "rule_breaches": rule_breaches(records),
@@ -78,6 +106,8 @@ def run_audits(records: Catalog, output: str) -> Snapshot:
         "repeated_keys": keys.violations,
         "foreign_key_summary": foreign_keys.summary,
         "missing_keys": foreign_keys.violations,
+        "further_rule_summary": further.summary,
+        "further_breaches": further.violations,
     }
     return TableStore(keys.summary.sparkSession, output).publish(tables)
 

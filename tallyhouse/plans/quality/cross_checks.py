@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import union_all
-from tallyhouse.operators.reconcile import count_differences, reconcile_many, reconcile_value, register_verdict_function
+from tallyhouse.operators.reconcile import (
+    count_differences,
+    reconcile_functions,
+    reconcile_many,
+    reconcile_value,
+    register_verdict_function,
+)
 from tallyhouse.plans.university.records import (
     ENROLMENT_KEY,
     MARK_RANGE,
@@ -14,6 +20,8 @@ from tallyhouse.plans.university.records import (
     RATING_RANGE,
     VERSION_ORDER,
     attendance,
+    with_course,
+    within,
 )
 from tallyhouse.sources.catalog import Catalog
 from tallyhouse.sources.scratch import materialize
@@ -90,6 +98,34 @@ def register_semester_checks(records: Catalog) -> None:
     )
 
 
+def register_semester_functions(records: Catalog) -> None:
+    """Publish ``semester_students(id)`` and ``semester_top_mark(id)`` to SQL. Both cover all versions in the feed.
+
+    Spark inlines them, and turns their calls on a whole table into one aggregate and a join.
+    """
+    entries = records.course_enrolments.select(*ENROLMENT_KEY, within("mark", MARK_RANGE))
+    with_course(entries, records.courses, "semester_id").createOrReplaceTempView("semester_entries")
+    for name, value in {"semester_students": "count(DISTINCT student_id)", "semester_top_mark": "max(mark)"}.items():
+        entries.sparkSession.sql(
+            f"""CREATE OR REPLACE TEMPORARY FUNCTION {name}(semester BIGINT) RETURNS BIGINT
+                RETURN SELECT {value} FROM semester_entries WHERE semester_id = semester"""
+        )
+
+
+def check_semester_functions(records: Catalog) -> DataFrame:
+    """Check each semester's SQL functions: its students against those in a program, its top mark and fees against 100.
+
+    The library publishes no ``semester_fees``, so unless its user does, that function is reported as missing. A
+    semester without a year should have neither a mark nor fees.
+    """
+    register_semester_functions(records)
+    in_programs = records.program_enrolments.groupBy("semester_id").agg(F.count_distinct("student_id").alias("n"))
+    counted = records.semesters.join(in_programs, "semester_id", "left")
+    heads = counted.select("semester_id", F.coalesce("n", F.lit(0)).cast("string").alias("expected"))
+    hundred = records.semesters.select("semester_id", F.when(F.col("acad_year").isNotNull(), "100").alias("expected"))
+    return reconcile_functions({"semester_students": heads, "semester_top_mark": hundred, "semester_fees": hundred})
+
+
 def _first_and_last(feed: DataFrame, *names: str) -> DataFrame:
     """Per enrolment, some columns of its earliest version as ``first`` and of its latest as ``last``."""
     first, last = (pick(F.struct(*VERSION_ORDER, *names)).dropFields(*VERSION_ORDER) for pick in (F.min, F.max))

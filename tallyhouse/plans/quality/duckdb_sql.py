@@ -22,9 +22,11 @@ def _over_lists(queries: Iterable[str]) -> str:
     WITH affiliations AS (SELECT person_id, unnest(people.affiliations, max_depth := 2) FROM people),
     classes AS (SELECT unnest(courses.classes, max_depth := 2) FROM courses),
     variations AS (
-        SELECT enrolment_id, student_id, generate_subscripts(e.variations, 1) AS place,
+        SELECT enrolment_id, student_id, program_id, generate_subscripts(e.variations, 1) AS place,
                unnest(e.variations, max_depth := 2)
-        FROM program_enrolments e)
+        FROM program_enrolments e),
+    streams AS (SELECT enrolment_id, unnest(e.streams, max_depth := 2) FROM program_enrolments e),
+    owners AS (SELECT unit_code, unnest(orgunits.owners) AS owner FROM orgunits)
     {" UNION ALL ".join(queries)}"""
 
 
@@ -89,7 +91,12 @@ INCONSISTENT_CREDIT = _over_lists(
     [
         """SELECT ext_equiv, subject_code, count(DISTINCT student_id) AS n_students,
                   count(*) OVER (PARTITION BY ext_equiv) AS n_codes
-           FROM variations WHERE ext_equiv IS NOT NULL AND subject_code IS NOT NULL GROUP BY 1, 2 QUALIFY n_codes > 1"""
+           FROM variations WHERE subject_code IS NOT NULL AND ext_equiv IN (
+               SELECT ext_equiv FROM (
+                   SELECT ext_equiv, list_sort(list(DISTINCT subject_code)) AS codes
+                   FROM variations WHERE subject_code IS NOT NULL GROUP BY ext_equiv, student_id)
+               GROUP BY 1 HAVING count(DISTINCT codes) > 1)
+           GROUP BY 1, 2"""
     ]
 )
 
@@ -168,3 +175,47 @@ _IN_PROGRAMS = "SELECT student_id FROM program_enrolments p WHERE p.semester_id
 SEMESTER_CHECKS = with_verdict(
     f"SELECT semester_id, semester_name AS test, {differences(_IN_COURSES, _IN_PROGRAMS)} FROM semesters s", "result"
 )
+
+_STUDENTS, _STAFF = "SELECT person_id FROM people WHERE is_student", "SELECT person_id FROM people WHERE is_staff"
+
+FURTHER_RULES = _over_lists(
+    [
+        f"""SELECT '{rule or f"{table}.{name}"}' AS rule, count({name}) AS n_checked,
+                   count({name}) FILTER ({name} NOT IN ({allowed})) AS n_violations FROM {table}"""
+        for rule, table, name, allowed in [
+            (None, "semesters", "term", "'S1', 'S2', 'X1', 'X2'"),
+            ("orgunits.owners", "owners", "owner", "SELECT unit_code FROM orgunits"),
+            (None, "variations", "subject_code", "SELECT subject_code FROM subjects"),
+            (None, "variations", "int_equiv", "SELECT subject_code FROM subjects"),
+            (None, "course_enrolments", "student_id", _STUDENTS),
+            (None, "program_enrolments", "student_id", _STUDENTS),
+            (None, "course_staff", "staff_id", _STAFF),
+            (None, "program_enrolments", "advisor_id", _STAFF),
+            (None, "people", "supervisor_id", _STAFF),
+        ]
+    ]
+    + [
+        f"""SELECT '{table}.key', count(*), count(*) - (
+                SELECT count(*) FROM (SELECT DISTINCT {key} FROM {table}) WHERE COLUMNS(*) IS NOT NULL) FROM {table}"""
+        for table, key in {
+            "owners": "unit_code, owner",
+            "streams": "enrolment_id, stream_code",
+            "variations": "student_id, program_id, subject_code",
+        }.items()
+    ]
+)
+
+SEMESTER_FUNCTION_CHECKS = """
+    WITH entries AS (FROM course_enrolments JOIN courses USING (course_id)),
+    cases AS (
+        SELECT semester_id, unnest(['semester_students', 'semester_top_mark', 'semester_fees']) AS function_name,
+               unnest([(SELECT count(DISTINCT student_id) FROM entries WHERE semester_id = s.semester_id),
+                       (SELECT max(mark) FROM entries WHERE semester_id = s.semester_id AND mark BETWEEN 0 AND 100),
+                       NULL]) AS actual,
+               unnest([(SELECT count(DISTINCT student_id) FROM program_enrolments WHERE semester_id = s.semester_id),
+                       100 + 0 * acad_year, 100 + 0 * acad_year]) AS wanted
+        FROM semesters s)
+    SELECT semester_id, function_name, actual, wanted::VARCHAR AS expected,
+           CASE WHEN function_name = 'semester_fees' THEN 'No semester_fees function; did it load correctly?'
+                WHEN actual IS NOT DISTINCT FROM wanted THEN 'correct' ELSE 'incorrect result' END AS result
+    FROM cases"""

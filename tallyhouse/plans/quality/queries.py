@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.quality import audits, cross_checks
+from tallyhouse.plans.quality.consistency import publish_consistent
 from tallyhouse.plans.university.records import open_records
 from tallyhouse.sources.scratch import scratch_folder
 
@@ -63,3 +64,18 @@ def semester_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per semester, the students in courses against the students in programs, selected from a SQL function."""
     cross_checks.register_semester_checks(open_records(spark, data_dir))
     return spark.sql("SELECT * FROM semester_checks()")
+
+
+def semester_function_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The value of each named SQL function for each semester, against what is expected."""
+    return cross_checks.check_semester_functions(open_records(spark, data_dir))
+
+
+def further_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Breaches of the rules on terms, unit owners, majors, variations, and who must be a student or on the staff."""
+    return audits.check_further_rules(open_records(spark, data_dir), scratch_folder(spark, "audit"))
+
+
+def consistent_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the tables so that they keep all rules together, and tell what became of each row."""
+    return publish_consistent(spark, data_dir, scratch_folder(spark, "consistent"))

@@ -6,13 +6,18 @@ from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.profile import profile_tables
-from tallyhouse.operators.reconcile import Check
+from tallyhouse.operators.reconcile import Check, compare_lines
 from tallyhouse.plans.university import reports
+from tallyhouse.plans.university.loads import restore_records
 from tallyhouse.plans.university.records import HELPER_VIEWS, open_records
-from tallyhouse.session import run_concurrently
-from tallyhouse.sources.catalog import Catalog, register_views
+from tallyhouse.session import QUERY_ERRORS, root_cause, run_concurrently
+from tallyhouse.sources.catalog import Catalog, literal_rows, register_views
+from tallyhouse.sources.dumps import read_dump
+from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.store import TableStore
 
 Report = Callable[[Catalog], DataFrame]
@@ -39,11 +44,10 @@ STANDARD_REPORTS: dict[str, Report] = {
 def register_report_views(records: Catalog, edition: Mapping[str, Report] = STANDARD_REPORTS) -> dict[str, DataFrame]:
     """Register the helper views, and on top of them one view per report, for use from SQL.
 
-    The views show the input files as they are now; register them again after those have changed.
+    Nothing is computed yet. The views list the input files as they are now; register them again after a change.
     """
     layered = records.extended(register_views({name: records[name] for name in HELPER_VIEWS}))
-    built = run_concurrently(records.people.sparkSession, [partial(report, layered) for report in edition.values()])
-    return register_views(dict(zip(edition, built)))
+    return register_views({name: report(layered) for name, report in edition.items()})
 
 
 def run_reports(
@@ -57,6 +61,31 @@ def run_reports(
     return profile_tables({name: published.read(name) for name in edition}).withColumnRenamed("table_name", "report")
 
 
+def check_restored_reports(
+    spark: SparkSession, dump_dir: str, expected_dir: str, output: str, edition: Mapping[str, Report] = STANDARD_REPORTS
+) -> DataFrame:
+    """Restore all dumps, run the reports on them, and compare each with the dump ``<expected_dir>/<report>``.
+
+    Publishes the restored tables, ``report_verdicts``, and ``report_lines``, which it returns: each distinct row of
+    either side with its counts. A report that raises an error has the result ``failed``, and the others go on.
+    """
+    records, store = restore_records(spark, dump_dir, output), TableStore(spark, output)
+
+    def check(name: str) -> DataFrame:
+        try:
+            actual = edition[name](records)
+            lines, error = compare_lines(actual, read_dump(spark, f"{expected_dir}/{name}", actual.schema)), None
+        except (*QUERY_ERRORS, ValueError) as failure:
+            schema = "line string, n_actual bigint, n_expected bigint, result string"
+            lines, error = literal_rows(spark, [(None, 0, 0, "failed")], schema), root_cause(failure)
+        return lines.select(F.lit(name).alias("report"), "*", F.lit(error).cast("string").alias("error"))
+
+    with scratch_scope():
+        checked = union_all(run_concurrently(spark, [partial(check, name) for name in edition]))
+        verdicts = checked.select("report", "result", "error").distinct()
+        return store.publish({"report_lines": checked.drop("error"), "report_verdicts": verdicts}).read("report_lines")
+
+
 def report_checks(edition: Mapping[str, Report] = STANDARD_REPORTS) -> list[Check]:
     """The checks, for ``reconcile_all``, that compare each report view with a table named ``<view>_expected``."""
     return [Check(name, f"{name}_expected") for name in edition]

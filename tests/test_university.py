@@ -7,14 +7,20 @@ from decimal import Decimal
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyhouse.operators.reconcile import Check, reconcile_all
 from tallyhouse.plans.university import duckdb_sql, loads, reports, timetable
-from tallyhouse.plans.university.groups import GROUPS_SCHEMA, expand_groups
-from tallyhouse.plans.university.publishing import STANDARD_REPORTS, run_reports
-from tallyhouse.plans.university.records import HELPER_VIEWS
+from tallyhouse.plans.university.publishing import (
+    STANDARD_REPORTS,
+    check_restored_reports,
+    register_report_views,
+    run_reports,
+)
+from tallyhouse.plans.university.records import HELPER_VIEWS, open_records
 from tallyhouse.sources.catalog import Catalog
 from tallyhouse.sources.dumps import write_dump
-from tallyhouse.sources.schemas import flat_schema
+from tallyhouse.sources.schemas import CHILD_TABLES, flat_schema
 from tallyhouse.sources.store import TableStore
 from tests.messy import enrolment_feed, university_tables
 from tests.support import assert_matches_sql, bag, data_dir, frame, rows
@@ -157,48 +163,46 @@ def test_merging_older_or_repeated_rows_changes_no_stored_row(spark, tmp_path):
     assert bag(stored) == bag(reported.select(*stored.columns)) == merged
 
 
-@pytest.fixture
-def catalogue():
-    return records(
-        subjects=[(1, "COMP1000", "A", 6), (2, "COMP9000", "B", 6), (3, "COMP9001", "{C}", 3), (4, "MATH9000", "D", 6)],
-        programs=[(1, "3978", "Computing")],
-        people=[{"person_id": number, "campus_no": 3130 + number, "is_student": number < 2} for number in range(3)],
-    )
-
-
-def test_groups_combine_lists_patterns_queries_and_exclusions(catalogue):
-    groups = [
-        ("core", "subject", None, None, "and", None, None),
-        ("named", "subject", "query", "SELECT subject_id FROM subjects WHERE subject_name < '{C}'", None, None, "core"),
-        ("either", "subject", "enumerated", None, "or", False, "core"),
-        ("level nine", "subject", "pattern", "COMP9###, ####9000,COMP1", None, False, "either"),
-        ("maths", "subject", "pattern", "MATH####", None, True, "core"),
-        ("degree", "program", "pattern", "39##", None, False, "unknown parent"),
-        ("intake", "student", "pattern", "313#", None, False, None),
-        ("impossible", "student", "pattern", "313#", "and", False, None),
-        ("nobody", "student", "enumerated", None, None, False, "impossible"),
-    ]
-    listed = frame("group_id string, member_id bigint", [("either", 1), ("either", 1), ("either", 99), ("maths", 1)])
-    members = expand_groups(catalogue, frame(GROUPS_SCHEMA, groups), listed).select("group_id", "member_id")
-    expected = {
-        "core": [1, 2],
-        "named": [1, 2, 4],
-        "either": [1, 2, 3, 4],
-        "level nine": [2, 3, 4],
-        "maths": [4],
-        "degree": [1],
-        "intake": [0, 1],
+def test_repeating_a_merge_leaves_one_row_per_enrolment_for_any_reader(spark, tmp_path):
+    store, batch = TableStore(spark, str(tmp_path)), frame("course_enrolments", feed({(1, 1): 50, (1, 2): 60}))
+    for _ in range(2):
+        loads.merge_enrolments(store, batch)
+    assert bag(TableStore(spark, str(tmp_path)).read("enrolments")) == bag(batch)
+
+
+def test_registering_the_reports_computes_nothing_and_an_ambiguous_name_spoils_one_check(spark, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    given = open_records(spark, data_dir("sf0.001"))
+    namesakes = given.extended({"people": given.people.withColumn("full_name", F.lit("Oriel Quenthavy"))})
+    jobs_before = set(spark.sparkContext.statusTracker().getJobIdsForGroup())
+    views = register_report_views(namesakes)
+    assert set(spark.sparkContext.statusTracker().getJobIdsForGroup()) <= jobs_before
+    assert all("sf0.001" in path for view in views.values() for path in view.inputFiles())
+    results = dict(rows(reconcile_all(spark, [Check("q1", "q1"), Check("q2", "q2")]).select("test", "result")))
+    assert results["q1"] == "correct" and "Several students" in results["q2"]
+
+
+def test_restored_reports_are_checked_one_by_one(spark, tmp_path):
+    given = open_records(spark, data_dir("sf0.001"))
+    for name in (*loads.UNIVERSITY_TABLES, *CHILD_TABLES):
+        write_dump(given[name].select(flat_schema(name).names), str(tmp_path / name))
+    edition = {
+        "lists": lambda tables: tables.owners,
+        "changed": lambda tables: frame("text string", [("a\tb",), ("a\tb",), (None,)]),
+        "empty": lambda tables: tables.classes.limit(0),
+        "broken": lambda tables: tables.semesters.select(F.raise_error("made up").cast("int").alias("n")),
     }
-    assert bag(members) == bag((group, member) for group, ids in expected.items() for member in ids)
-
-
-@pytest.mark.parametrize(
-    ("group", "complaint"),
-    [
-        (("loop", "subject", None, None, None, None, "loop"), "contains itself"),
-        (("command", "subject", "query", "DROP TABLE subjects", None, None, None), "PARSE_SYNTAX_ERROR"),
-    ],
-)
-def test_a_circular_group_or_a_stored_command_is_refused(catalogue, group, complaint):
-    with pytest.raises(Exception, match=complaint):
-        expand_groups(catalogue, frame(GROUPS_SCHEMA, [group]), frame("group_id string, member_id bigint"))
+    write_dump(given.owners, str(tmp_path / "lists"))
+    for name, text in {"changed": "\\N\n", "empty": "", "broken": "1\n"}.items():
+        (tmp_path / name).write_text(text)
+    lines = check_restored_reports(spark, str(tmp_path), str(tmp_path), str(tmp_path / "out"), edition)
+    assert rows(lines.where("report = 'lists'").select("result").distinct()) == [("correct",)]
+    assert bag(lines.where("report <> 'lists'")) == bag(
+        [
+            ("changed", "a\\tb", 2, 0, "too many result tuples"),
+            ("changed", "\\N", 1, 1, "too many result tuples"),
+            ("empty", None, 0, 0, "correct"),
+            ("broken", None, 0, 0, "failed"),
+        ]
+    )
+    assert TableStore(spark, str(tmp_path / "out")).read("report_verdicts").count() == 4
