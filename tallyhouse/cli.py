@@ -14,17 +14,20 @@ from tallyhouse.plans.films import queries as film_queries
 from tallyhouse.plans.films.batch import run_film_job
 from tallyhouse.plans.indicators import explore as indicator_examples
 from tallyhouse.plans.indicators import queries as indicator_queries
+from tallyhouse.plans.indicators.reads import as_documents, document_rows
+from tallyhouse.plans.indicators.requests import answer_requests
 from tallyhouse.plans.indicators.store import CollectionStore
 from tallyhouse.plans.learning import queries as learning_queries
 from tallyhouse.plans.quality import queries as quality_queries
 from tallyhouse.plans.quality.audits import run_audits
+from tallyhouse.plans.quality.consistency import publish_consistent
 from tallyhouse.plans.university import explore as university_examples
 from tallyhouse.plans.university import loads
 from tallyhouse.plans.university import queries as university_queries
-from tallyhouse.plans.university.publishing import run_reports
+from tallyhouse.plans.university.publishing import check_restored_reports, run_reports
 from tallyhouse.plans.university.records import open_records
 from tallyhouse.session import build_session
-from tallyhouse.sources.catalog import read_table
+from tallyhouse.sources.catalog import literal_rows, read_table
 from tallyhouse.sources.store import TableStore
 from tallyhouse.streaming import calls, enrolments
 from tallyhouse.streaming.runner import read_feed, start_stream
@@ -46,6 +49,13 @@ _ARGUMENT_HELP = {
     "movies": "the movies export: a CSV file or a folder of them",
     "credits": "the credits export: a CSV file or a folder of them",
     "dumps": "the folder that holds one dump per table, named after the table",
+    "expected": "the folder that holds one dump of expected rows per report, named q1 to q12",
+    "requests": "a Parquet table of call_id, verb, id, obs_year, country, top_spec and sort_spec",
+    "collection": "the id of a collection",
+    "year": "a year, such as 2015",
+    "country": "a country's name",
+    "order": "signed keys out of id, creation_time and indicator, such as --order=-creation_time,+indicator",
+    "top": "N for the largest N values or -N for the smallest",
     "job": "collections, collection-states, call-counts, enrolments, course-figures or screening",
     "landing": "the folder in which new Parquet files arrive",
     "every": "the time between batches, such as '1 minute'",
@@ -104,6 +114,40 @@ def import_calls(data: str, store: str) -> None:
     _show_counts(CollectionStore.open(spark, store).import_calls(read_table(spark, data, "indicator_calls")), "status")
 
 
+def import_pages(data: str, store: str) -> None:
+    """Import the series that were fetched in several pages into a store of collections."""
+    spark = build_session()
+    collections = CollectionStore.open(spark, store)
+    collections.import_pages(read_table(spark, data, "indicator_pages"))
+    _show_counts(collections.tables.read("rejected_fetches"), "reason")
+
+
+def list_collections(store: str, order: str | None = None) -> None:
+    """Show the first collections of a store."""
+    _saved_collections(store).list(order).show(truncate=False)
+
+
+def get(store: str, collection: str) -> None:
+    """Show a collection's first entries."""
+    wanted = literal_rows(build_session(), [(int(collection),)], "id bigint")
+    document_rows(as_documents(_saved_collections(store).fetch(wanted))).show()
+
+
+def value(store: str, collection: str, year: str, country: str) -> None:
+    """Show a collection's value for a year and country."""
+    _saved_collections(store).value(int(collection), int(year), country).show()
+
+
+def rank(store: str, collection: str, year: str, top: str | None = None) -> None:
+    """Show a collection's countries for a year, in source order or as the top or bottom N."""
+    _saved_collections(store).rank(int(collection), int(year), top).show(100)
+
+
+def answer(store: str, requests: str, output: str) -> None:
+    """Answer a whole table of requests from a store of collections, and write the answers to a new folder."""
+    answer_requests(store, build_session().read.parquet(requests)).write.parquet(output)
+
+
 def delete_calls(data: str, store: str) -> None:
     """Apply the deletes in a call log to a store of collections."""
     spark = build_session()
@@ -115,6 +159,18 @@ def restore(dumps: str, output: str) -> None:
     loads.restore_dumps(build_session(), dumps, output)
 
 
+def check_restore(dumps: str, expected: str, output: str) -> None:
+    """Restore all dumps, child tables included, and check the twelve reports on them against expected dumps."""
+    spark = build_session()
+    check_restored_reports(spark, dumps, expected, output)
+    TableStore(spark, output).read("report_verdicts").show(truncate=False)
+
+
+def load_all(data: str, output: str) -> None:
+    """Load all university tables under all constraints, and quarantine bad rows and what depends on them."""
+    publish_consistent(build_session(), data, output).groupBy("table_name").pivot("outcome").sum("n_rows").show()
+
+
 def load_enrolments(data: str, output: str) -> None:
     """Load the enrolment feed under the constraints, and quarantine what breaks them."""
     records = open_records(build_session(), data)
@@ -134,18 +190,20 @@ def audit(data: str, output: str) -> None:
 def stream(job: str, landing: str, store: str, data: str | None = None, every: str | None = None) -> None:
     """Run a streaming job on a landing folder until it is drained or, with --every, until it is stopped."""
     spark = build_session()
+    records = open_records(spark, data)
     jobs = {
         "collections": ("indicator_calls", calls.import_collections),
-        "collection-states": ("indicator_calls", calls.track_collections),
+        "collection-states": ("indicator_calls", calls.track_collections()),
         "call-counts": ("indicator_calls", calls.count_calls),
         "enrolments": ("course_enrolments", enrolments.upsert_enrolments),
     }
-    with_static_tables = {"course-figures": enrolments.update_course_figures, "screening": enrolments.screen_entries}
-    for name, step in with_static_tables.items():
-        if job == name and not data:
-            raise SystemExit(f"The {name} job needs --data, the folder with the static tables")
-        jobs[name] = ("course_enrolments", partial(step, open_records(spark, data)))
-    table, step = _choose(jobs, job)
+    with_static_tables = {
+        "course-figures": ("course_enrolments", enrolments.update_course_figures(records)),
+        "screening": ("course_enrolments", partial(enrolments.screen_entries, records)),
+    }
+    if job in with_static_tables and not data:
+        raise SystemExit(f"The {job} job needs --data, the folder with the static tables")
+    table, step = _choose(jobs | with_static_tables, job)
     start_stream(read_feed(spark, landing, table), TableStore(spark, store), step, every).awaitTermination()
 
 
@@ -156,8 +214,16 @@ _COMMANDS = (
     stale,
     films,
     import_calls,
+    import_pages,
+    list_collections,
+    get,
+    value,
+    rank,
+    answer,
     delete_calls,
     restore,
+    check_restore,
+    load_all,
     load_enrolments,
     reports,
     audit,
@@ -180,6 +246,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     chosen.pop("command")(**chosen)
 
 
+def _saved_collections(store: str) -> CollectionStore:
+    tables = TableStore(build_session(), store)
+    if "headers" not in tables.snapshot():
+        raise SystemExit(f"{store} holds no store of collections")
+    return CollectionStore(tables)
+
+
 def _choose(choices: dict, name: str):
     if name not in choices:
         raise SystemExit(f"Unknown name {name!r}; choose from: {', '.join(choices)}")
