@@ -3,10 +3,13 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of input tables. All but the
 last return the columns that they were given. Null and empty texts go in the first stage, repeated rows in the third,
 and an empty table stays empty. Texts are always used whole.
+
+Usage: spark-submit corpus_pipeline.py DATA OUTPUT
 """
 
 from __future__ import annotations
 
+import sys
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +21,7 @@ from tallyhouse.llm.mixing import cycled_weights, mix_sources
 from tallyhouse.llm.packing import cut_pieces, place_pieces
 from tallyhouse.llm.quality_rules import keep_good
 from tallyhouse.llm.queries import END_OF_DOCUMENT, SEQUENCE_LENGTH, SOURCE_WEIGHTS, read_corpus_table
+from tallyhouse.session import build_session
 from tallyhouse.sources.scratch import RollingTable
 
 MIN_LANGUAGE_SCORE = 0.6
@@ -65,3 +69,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = table.advance(docs, partial(stage, spark, sf_dir=sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    if len(sys.argv) != 3:
+        raise SystemExit(__doc__)
+    run(build_session(), sys.argv[1]).write.parquet(sys.argv[2])
