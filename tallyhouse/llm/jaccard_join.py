@@ -132,11 +132,12 @@ def _uncleared_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _own_cell_counts(texts: DataFrame, sketches: Column) -> DataFrame:
     """For each document, by band, how many of its cells nobody else has.
 
-    The counts for a repeated id would be sums over its texts, so it gets none and is never cleared.
+    Cells are counted by 48 of their bits, since a collision can only make one look shared. The counts for a repeated
+    id would be sums over its texts, so it gets none and is never cleared.
     """
     cells = texts.select("doc_id", F.inline(sketches)).select("doc_id", "band", F.explode("cells").alias("cell"))
     holder = F.min("doc_id").alias("doc_id"), F.min("band").alias("band")
-    unique = cells.groupBy("cell").agg(F.count("*").alias("n"), *holder).where("n = 1")
+    unique = cells.groupBy(F.col("cell").bitwiseAND(2**48 - 1)).agg(F.count("*").alias("n"), *holder).where("n = 1")
     counts = unique.groupBy("doc_id", "band").count()
     by_band = F.map_from_entries(F.collect_list(F.struct("band", "count"))).alias("own_cells")
     repeated = texts.groupBy("doc_id").count().where("count > 1")
