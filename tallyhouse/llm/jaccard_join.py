@@ -122,7 +122,9 @@ def _uncleared_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     sketched = map_texts("text", lambda: similarity.sketch, SKETCHED)
-    counted = texts.join(materialize(_own_cell_counts(texts, sketched["sketches"])), "doc_id", "left")
+    # The counts grow with the corpus, so they are never broadcast. Hashing them spares a sort of the texts.
+    counts = materialize(_own_cell_counts(texts, sketched["sketches"])).hint("shuffle_hash")
+    counted = texts.join(counts, "doc_id", "left")
     rows = counted.select("doc_id", "own_cells", F.inline(F.array(sketched)))
     rows = rows.withColumn("sketches", F.filter("sketches", is_open)).drop("own_cells")
     rows = rows.withColumn("shingles", F.when(F.size("sketches") > 0, F.col("shingles")))
