@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import column
-from tallyhouse.llm.expressions import is_drawn, let, match_count, text_or_empty, with_fields, word_count
+from tallyhouse.llm.expressions import WORD, is_drawn, let, match_count, text_or_empty, with_fields
 
 # A rule says whether a text is rejected. It gets a function that gives the text's measures by name.
 Rule = Callable[[Callable[[str], Column]], Column]
@@ -29,13 +29,9 @@ class RuleEstimate(NamedTuple):
     nanoseconds: float
 
 
-def repeated_words(text: Column, width: int = REPEAT_WINDOW) -> Column:
+def repeated_words(words: Column, width: int = REPEAT_WINDOW) -> Column:
     """The words in windows of ``width`` words that occur more than once. Windows are compared by a 64-bit hash."""
 
-    def hashed_windows(words: Column) -> Column:
-        firsts = F.slice(words, 1, F.greatest(F.size(words) - (width - 1), F.lit(0)))
-        return F.transform(firsts, lambda _, start: F.xxhash64(*[words[start + step] for step in range(width)]))
-
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, at: Column) -> Column:
             return window["hash"].isin(F.get(ordered, at - 1)["hash"], F.get(ordered, at + 1)["hash"])
@@ -51,24 +47,25 @@ def repeated_words(text: Column, width: int = REPEAT_WINDOW) -> Column:
         has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
         return F.when(has_repeats, let(let(F.sort_array(numbered), repeated_starts), covered)).otherwise(0)
 
-    return let(let(F.regexp_extract_all(text, F.lit(r"\S+"), 0), hashed_windows), count)
+    firsts = F.slice(words, 1, F.greatest(F.size(words) - (width - 1), F.lit(0)))
+    return let(F.transform(firsts, lambda _, start: F.xxhash64(*[words[start + at] for at in range(width)])), count)
 
 
 def _lines(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
 
 
-# In these patterns \s is ASCII white space, so \S+ is a word.
-MEASURES: Mapping[str, Callable[[Column], Column]] = {
-    "n_words": word_count,
-    "word_chars": lambda text: F.length(F.regexp_replace(F.replace(text, F.lit(" ")), r"\s", "")),
-    "n_symbols": lambda text: match_count(text, "[#*$%&|<>]"),
-    "n_lines": lambda text: F.size(_lines(text)),
-    "n_dup_lines": lambda text: let(_lines(text), lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
-    "n_repeat_words": repeated_words,
-    "n_echo_words": lambda text: match_count(text, r"(?<!\S)(\S++)(?=\s++\1(?!\S))"),
-    "n_letterless_words": lambda text: match_count(text, r"(?<!\S)[^\s\p{L}]++(?!\S)"),
-    "n_capital_runs": lambda text: match_count(text, r"\p{Lu}{2,}+"),
+# Each measure as a function of a text and its words. In the patterns, \s is ASCII white space.
+MEASURES: Mapping[str, Callable[[Column, Column], Column]] = {
+    "n_words": lambda _, words: F.size(words),
+    "word_chars": lambda _, words: F.length(F.concat_ws("", words)),
+    "n_symbols": lambda text, _: match_count(text, "[#*$%&|<>]"),
+    "n_lines": lambda text, _: F.size(_lines(text)),
+    "n_dup_lines": lambda text, _: let(_lines(text), lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
+    "n_repeat_words": lambda _, words: repeated_words(words),
+    "n_echo_words": lambda _, words: F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
+    "n_letterless_words": lambda text, _: match_count(F.concat(F.lit(" "), text), r"\s[^\s\p{L}]++(?!\S)"),
+    "n_capital_runs": lambda text, _: match_count(text, r"\p{Lu}\p{Lu}++"),
 }
 
 # Most of these follow Rae et al., "Scaling Language Models" (2021). A repeated header or footer alone isn't junk.
@@ -93,7 +90,7 @@ def judge_quality(
     """Add the ``reported`` measures, ``rejected_by`` (the first rule of the cascade to reject, or null) and ``kept``.
 
     Reported measures are computed once and shared by the rules; any other only when a text reaches a rule that asks
-    for it. A rule may also ask for the ``text`` itself, and doesn't reject if its answer is null.
+    for it. A rule may also ask for the ``text`` or its ``words``, and doesn't reject if its answer is null.
 
     A null text counts as empty: all its measures are 0, so by default it is too short. Texts are measured whole.
     Every row, repeated or not, gives one row, and no rows give none.
@@ -109,9 +106,8 @@ def judge_quality(
 
 def keep_good(docs: DataFrame, rules: Mapping[str, Rule] = DEFAULT_RULES, sample_size: int = 2000) -> DataFrame:
     """The rows that ``judge_quality`` keeps, unchanged."""
-    shared = ["n_words"]
-    order = [estimate.name for estimate in order_rules(docs, rules, shared, sample_size)]
-    return docs.where(_with_measures(shared, lambda of: _first_rejection(rules, order, of).isNull()))
+    order = [estimate.name for estimate in order_rules(docs, rules, sample_size=sample_size)]
+    return docs.where(_with_measures((), lambda of: _first_rejection(rules, order, of).isNull()))
 
 
 def order_rules(
@@ -156,10 +152,13 @@ def _first_rejection(rules: Mapping[str, Rule], order: Sequence[str], of: Callab
 def _with_measures(shared: Sequence[str], body: Callable[[Callable[[str], Column]], Column]) -> Column:
     """An expression on a text's measures, of which the ``shared`` ones are computed beforehand."""
 
-    def measured(text: Column) -> Column:
-        return F.struct(text.alias("text"), *[MEASURES[name](text).cast("bigint").alias(name) for name in shared])
+    def measure(name: str, known: Column) -> Column:
+        return MEASURES[name](known["text"], known["words"]).cast("bigint").alias(name)
 
-    def measure(known: Column, name: str) -> Column:
-        return known[name] if name in ("text", *shared) else MEASURES[name](known["text"]).cast("bigint")
+    def with_shared(split: Column) -> Column:
+        return F.struct(*[split[name].alias(name) for name in given], *[measure(name, split) for name in shared])
 
-    return let(measured(text_or_empty()), lambda known: body(lambda name: measure(known, name)))
+    given = {"text": text_or_empty(), "words": F.regexp_extract_all(text_or_empty(), F.lit(WORD), 0)}
+    measured = let(F.struct(*[value.alias(name) for name, value in given.items()]), with_shared)
+    ready = {*given, *shared}
+    return let(measured, lambda known: body(lambda name: known[name] if name in ready else measure(name, known)))
