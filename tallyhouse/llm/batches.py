@@ -16,7 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.expressions import text_or_empty
+from tallyhouse.llm.expressions import decodable_text
 
 T = TypeVar("T")
 
@@ -50,7 +50,7 @@ def map_texts(
             function = function or start()
             yield from map(function, slices(batch, slice_bytes))
 
-    return F.arrow_udf(apply, result_type)(text_or_empty(text))
+    return F.arrow_udf(apply, result_type)(decodable_text(text))
 
 
 def share(spark: SparkSession, model: T) -> Callable[[], T]:

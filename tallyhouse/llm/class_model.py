@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import Words, bounds_of, lists, map_texts, records, share, slices, split_words
 from tallyhouse.llm.exchange import class_bigrams, exchange_classes
-from tallyhouse.llm.expressions import text_or_empty
+from tallyhouse.llm.expressions import decodable_text
 from tallyhouse.sources.scratch import materialize
 
 # What is added to every count, and is all that an unknown word gets.
@@ -77,7 +77,7 @@ def learn_class_model(docs: DataFrame, n_classes: int = 64, n_words: int = 2048,
     """
     if n_classes < 2:
         raise ValueError("There must be a class for the end of a text and at least one for words")
-    texts = docs.select(text_or_empty().alias("text"))
+    texts = docs.select(decodable_text().alias("text"))
     partial_counts = texts.mapInArrow(_word_counts, "word string, count bigint")
     vocabulary = materialize(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
 

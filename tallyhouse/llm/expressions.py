@@ -18,6 +18,11 @@ def text_or_empty(text: Column | str = "text") -> Column:
     return F.coalesce(column(text).cast("string"), F.lit(""))
 
 
+def decodable_text(text: Column | str = "text") -> Column:
+    """``text_or_empty`` with any bytes that aren't UTF-8 replaced by U+FFFD, since Python would fail on them."""
+    return F.make_valid_utf8(text_or_empty(text))
+
+
 def match_count(text: Column, pattern: str) -> Column:
     """The number of matches of a regular expression."""
     return F.regexp_count(text, F.lit(pattern)).cast("bigint")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import SLICE_BYTES, Words, lists, map_texts, records, run_starts, share, slices
-from tallyhouse.llm.expressions import is_drawn, text_or_empty, with_fields
+from tallyhouse.llm.expressions import decodable_text, is_drawn, with_fields
 from tallyhouse.llm.letters import N_SCRIPTS, Alphabet, hashed_ngrams
 
 UNDETERMINED = "und"
@@ -62,7 +62,7 @@ def learn_languages(labelled: DataFrame, docs_per_language: int = 4000) -> Langu
 
     Rows without a label, and labels without a word, teach nothing. Raises ``ValueError`` beyond ``MAX_LANGUAGES``.
     """
-    labelled = labelled.where(F.col("lang").isNotNull()).select("doc_id", "lang", text_or_empty().alias("text"))
+    labelled = labelled.where(F.col("lang").isNotNull()).select("doc_id", "lang", decodable_text().alias("text"))
     sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES + 1).collect()
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"There are more than {MAX_LANGUAGES} different values of lang")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import map_texts, run_starts, share, slices
-from tallyhouse.llm.expressions import text_or_empty, with_fields
+from tallyhouse.llm.expressions import decodable_text, with_fields
 from tallyhouse.llm.letters import Alphabet, hashed_ngrams
 
 # Neutral words for groups of people. Those in one line can stand for each other in a sentence.
@@ -162,7 +162,7 @@ def training_sample(docs: DataFrame, labels: DataFrame, n_rows: int, n_bytes: in
     clean = drawn.where("toxic = 0").orderBy("draw").limit(n_rows - n_rows // 4)
     chosen = clean.union(drawn.where("toxic = 1").orderBy("draw").limit(n_rows // 4))
     allowance = F.when(F.col("toxic") == 1, n_bytes // 4).otherwise(n_bytes - n_bytes // 4)
-    examples = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
+    examples = docs.select("doc_id", decodable_text().alias("text")).join(F.broadcast(chosen), "doc_id")
     distinct = examples.groupBy("text").agg(F.max("toxic").alias("toxic"), F.min("draw").alias("draw"))
     filled = F.sum(F.octet_length("text")).over(Window.partitionBy("toxic").orderBy("draw"))
     fitting = distinct.where(F.octet_length("text") <= allowance).withColumn("filled", filled)

@@ -63,6 +63,12 @@ def test_long_texts_repeated_rows_and_clashing_columns():
     assert count_tokens(documents([])).collect() == []
 
 
+def test_bytes_that_are_not_utf8_count_as_the_replacement_character(spark):
+    # Deliberately corrupted text, made up for this test.
+    corrupted = spark.range(1).selectExpr("CAST(X'61FF2062' AS string) AS text")
+    assert count_tokens(corrupted).select("n_tokens").first()[0] == len(encode("a\ufffd b"))
+
+
 def test_a_full_cache_changes_no_result(monkeypatch):
     monkeypatch.setattr("tallyhouse.llm.tokenizer._CACHE_BYTES", 2000)
     small = ChunkCache(ChunkEncoder(read_tokenizer()))
