@@ -36,7 +36,9 @@ def within(name: str, bounds: tuple[int, int]) -> Column:
 
 def current_results(feed: DataFrame, *values: Column | str) -> DataFrame:
     """Each enrolment once, with some values of its latest version."""
-    versions = feed.select(*ENROLMENT_KEY, *VERSION_ORDER, *values)
+    # A later join would add this filter to just one of two uses of the result, and they couldn't share a shuffle.
+    keyed = feed.where("student_id IS NOT NULL AND course_id IS NOT NULL")
+    versions = keyed.select(*ENROLMENT_KEY, *VERSION_ORDER, *values)
     return latest_rows(versions, ENROLMENT_KEY, VERSION_ORDER).drop(*VERSION_ORDER)
 
 

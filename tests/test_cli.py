@@ -39,3 +39,20 @@ def test_a_stream_drains_its_landing_folder(spark, tmp_path):
 def test_bad_arguments_end_with_a_message(arguments):
     with pytest.raises(SystemExit):
         main(arguments)
+
+
+def test_a_saved_store_is_read_by_id(tmp_path, capsys):
+    store = str(tmp_path)
+    with pytest.raises(SystemExit, match="no store of collections"):
+        main(["get", store, "1"])
+    main(["import-pages", data_dir("sf0.001"), store])
+    reads = {
+        "/collections/1": ["list-collections", store, "--order=+id"],
+        "entry_no": ["get", store, "1"],
+        "country": ["rank", store, "1", "2015", "--top=-2"],
+        "value": ["value", store, "1", "2015", "Nowhere"],
+    }
+    for expected, command in reads.items():
+        capsys.readouterr()
+        main(command)
+        assert expected in capsys.readouterr().out

@@ -23,7 +23,11 @@ from tests.support import bag, data_dir
 
 def plan(df: DataFrame) -> str:
     """The plan as it would run, or as it did run if the frame has been collected."""
-    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return whole_plan(df).split("== Initial Plan ==")[0]
+
+
+def whole_plan(df: DataFrame) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.fixture(autouse=True)
@@ -124,3 +128,10 @@ def test_the_calls_of_one_code_are_replayed_in_several_tasks(spark, configure):
     timeline = with_spell(calls)
     assert len(timeline.inputFiles()) == 4
     assert timeline.where("spell <> call_id DIV 10").isEmpty()
+
+
+@pytest.mark.parametrize("report", [university.best_minimum, university.top_students])
+def test_a_report_that_keeps_ties_resolves_the_feed_once(spark, report):
+    result = report(spark, data_dir("sf0.01"))
+    result.collect()
+    assert plan(result).count("partial_max(struct(recorded_at") <= 1 and "ReusedExchange" in whole_plan(result)
