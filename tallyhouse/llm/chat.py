@@ -19,6 +19,9 @@ from tallyhouse.llm.expressions import let, text_or_empty
 # The state before the first turn.
 START = None
 
+# A conversation with more turns than this is rendered in several rows.
+PART_TURNS = 10_000
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -85,7 +88,7 @@ def format_turns(turns: DataFrame, template: ChatTemplate = CHATML, block_turns:
 
     Returns ``conv_id``, ``position`` (from 0), ``segments`` (each a ``text`` and its ``loss`` flag) and ``fault``,
     which is null, ``out_of_order`` or ``unfinished``. Faulty turns are formatted like any other, and the machine goes
-    on from their role.
+    on from their role. ``block`` and ``is_only_block`` tell ``render_conversations`` which turns are together already.
 
     A null text or role counts as empty, and a null id is a conversation like any other. Turns without a number come
     last, and ties go by role and text. A repeated row is a repeated turn. Texts are kept whole, other columns are
@@ -119,18 +122,26 @@ def format_turns(turns: DataFrame, template: ChatTemplate = CHATML, block_turns:
         (F.col("n_before") + F.col("index")).alias("position"),
         _segments(template, role, F.col("text")).alias("segments"),
         F.when(~_is_allowed(template, state, role), "out_of_order").when(ends_badly, "unfinished").alias("fault"),
+        "block",
+        (F.col("in_last_block") & (F.col("n_before") == 0)).alias("is_only_block"),
     )
 
 
-def render_conversations(formatted: DataFrame, part_turns: int = 10_000) -> DataFrame:
+def render_conversations(formatted: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     """Join the turns of ``format_turns`` into one row per ``conv_id`` and ``part`` of up to ``part_turns`` turns.
 
     Returns the part's ``segments``, their joined ``text``, and ``n_faults``, which is 0 if its turns are in order.
+    Only the conversations that span several blocks are shuffled again.
     """
-    turns = F.sort_array(F.collect_list(F.struct("position", "segments")))
-    parts = formatted.groupBy("conv_id", F.floor(F.col("position") / part_turns).alias("part"))
-    joined = parts.agg(F.flatten(turns["segments"]).alias("segments"), F.count("fault").alias("n_faults"))
-    return joined.withColumn("text", F.array_join("segments.text", ""))
+
+    def joined(rows: DataFrame, *together: str) -> DataFrame:
+        turns = F.sort_array(F.collect_list(F.struct("position", "segments")))
+        parts = rows.groupBy(*together, "conv_id", F.floor(F.col("position") / part_turns).alias("part"))
+        return parts.agg(F.flatten(turns["segments"]).alias("segments"), F.count("fault").alias("n_faults"))
+
+    in_place = joined(formatted.where("is_only_block"), "block").drop("block")
+    gathered = joined(formatted.where("NOT is_only_block"))
+    return in_place.unionByName(gathered).withColumn("text", F.array_join("segments.text", ""))
 
 
 def read_turns(text: Column | str = "text", template: ChatTemplate = CHATML) -> Column:

@@ -27,7 +27,8 @@ def test_the_template_is_followed_and_the_loss_covers_the_answer():
 def test_the_machine_finds_the_same_faults_in_blocks_of_any_size(block_turns):
     faults = {"suaua": ".....", "uatta": ".....", "uau": "..u", "aua": "o..", "uuasa": ".o.oo", "u?a": ".oo", "s": "u"}
     turns = [(n, turn - 3, ROLES[role], "") for n, roles in enumerate(faults) for turn, role in enumerate(roles)]
-    found = sorted(rows(format_turns(frame(TURNS, turns), block_turns=block_turns).drop("segments")))
+    formatted = format_turns(frame(TURNS, turns), block_turns=block_turns)
+    found = sorted(rows(formatted.select("conv_id", "position", "fault")))
     names = {".": None, "o": "out_of_order", "u": "unfinished"}
     assert found == [(n, at, names[mark]) for n, marks in enumerate(faults.values()) for at, mark in enumerate(marks)]
 
