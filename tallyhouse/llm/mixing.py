@@ -1,8 +1,8 @@
 """Mixing sources to target weights, exact to the word. Built-in functions only.
 
-Each source is put in a random but repeatable order, by a hash of the ids, and read in whole epochs and one part of
-an epoch until its budget is used up. Only ids and sizes are sorted. A large source spans many ranges of that sort,
-each of which is summed by itself, so no task holds a whole source.
+Each source is put in a random but repeatable order, by a hash of ids and texts, and read in whole epochs and one part
+of an epoch until its budget is used up. Only ids and sizes are sorted. A large source, or a mass of repeats of one row,
+spans many ranges of that sort, each of which is summed by itself, so no task holds all of it.
 """
 
 from __future__ import annotations
@@ -35,20 +35,13 @@ def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs
     words for the last part of an epoch, their sum ``taken``, and the ``draw`` that orders the source.
 
     A null or empty text has size 0 and gives nothing. Null is a source like any other. A source without a positive
-    weight gets nothing, and weights given twice add up. Every row counts, repeated or not, and ties in the draw go by
-    id and size, so reruns agree. Other columns are ignored, and no rows give none.
+    weight gets nothing, and weights given twice add up. Every row counts, whether its id is null, shared or its own.
+    Only repeats of a row tie in the draw, so reruns agree. Other columns are ignored, and no rows give none.
     """
-    sizes = materialize(docs.select(_group(), _draw(seed), "doc_id", word_count().alias("size")))
+    measured = docs.select(_group(), _draw(seed), "doc_id", word_count().alias("size"))
+    sizes = materialize(measured.withColumn("origin", F.spark_partition_id()))
     targets = _source_targets(sizes, weights, share, max_epochs)
-    ranges = materialize(sizes.repartitionByRange("group", "draw").withColumn("range", F.spark_partition_id()))
-
-    range_sizes = ranges.groupBy("group", "range").agg(F.sum("size").alias("size"))
-    offsets = range_sizes.select("group", "range", _size_before(["group"], ["range"]).alias("offset"))
-    summed = ranges.withColumn("before", _size_before(["group", "range"], ["draw", "doc_id", "size"]))
-    located = summed.join(offsets.join(targets, "group"), ["group", "range"])
-
-    left = F.col("remainder") - F.col("offset") - F.col("before")
-    cut = located.withColumn("extra", F.greatest(F.least(left, F.col("size")), F.lit(0)))
+    cut = _cut_at_remainder(sizes.repartitionByRange("group", "draw", "origin").drop("origin"), targets)
     taken = (F.col("epochs") * F.col("size") + F.col("extra")).alias("taken")
     return cut.select("doc_id", "group.source", "size", "source_size", "target", "epochs", "extra", taken, "draw")
 
@@ -58,22 +51,36 @@ def mix_sources(
 ) -> DataFrame:
     """The mix of ``plan_mix``: each row once for every epoch that it is in, with the same columns.
 
-    The one text at which a source's budget ends is cut after its last word that fits; if its row is repeated, all
-    the repeats are cut alike. Rows without words are left out. A row finds its fate from its source's cut alone, so
-    texts are only shuffled if the table of sources is too large to broadcast.
+    The one text at which a source's budget ends is cut after its last word that fits. If its row is repeated, only as
+    many repeats are taken as the budget has room for. Rows without words are left out. Every other row finds its fate
+    from its source's cut alone, so its text is only shuffled if the table of sources is too large to broadcast.
     """
-    last = F.when(F.col("extra") > 0, F.struct(_position("draw"), (F.col("size") - F.col("extra")).alias("dropped")))
     plan = plan_mix(docs, weights, share, max_epochs, seed)
-    cuts = materialize(plan.groupBy(_group()).agg(F.max("epochs").alias("epochs"), F.max(last).alias("last")))
-    rows = docs.where(F.col("text").rlike(r"\S")).select(_group(), _position(_draw(seed)), F.struct("*").alias("row"))
+    draws = plan.groupBy(_group(), "epochs", "draw").agg(F.sum("extra").alias("remainder"))
+    last = F.max(F.when(F.col("remainder") > 0, F.struct("draw", "remainder"))).alias("last")
+    cuts = materialize(draws.groupBy("group", "epochs").agg(last))
+    rows = docs.where(F.col("text").rlike(r"\S")).select(_group(), _draw(seed), F.struct("*").alias("row"))
+    located = join_lookup(rows, cuts, "group")
+
+    n_copies = F.col("epochs") + F.when(F.col("draw") < F.col("last.draw"), 1).otherwise(0)
+    whole = located.where(n_copies > 0).withColumn("epoch", F.explode(F.sequence(F.lit(1), n_copies))).select("row")
 
-    n_copies = F.col("epochs") + F.when(F.col("position") <= F.col("last.position"), 1).otherwise(0)
-    located = join_lookup(rows, cuts, "group").where(n_copies > 0)
-    copies = located.withColumn("epoch", F.explode(F.sequence(F.lit(1), n_copies)))
-    is_last = (F.col("epoch") > F.col("epochs")) & (F.col("position") == F.col("last.position"))
-    text, dropped = F.col("row.text"), F.col("last.dropped")
-    shortened = F.when(is_last & (dropped > 0), _without_last_words(text, dropped)).otherwise(text)
-    return copies.select(F.col("row").withField("text", shortened).alias("row")).select("row.*")
+    text, extra = F.col("row.text"), F.col("extra")
+    at_cut = located.where(F.col("draw") == F.col("last.draw")).select("group", "draw", "row")
+    endings = _cut_at_remainder(at_cut.withColumn("size", word_count(text)), cuts.select("group", "last.remainder"))
+    shortened = F.when(extra < F.col("size"), _first_words(text, extra)).otherwise(text)
+    return whole.union(endings.where(extra > 0).select(F.col("row").withField("text", shortened))).select("row.*")
+
+
+def _cut_at_remainder(ordered: DataFrame, budgets: DataFrame) -> DataFrame:
+    """Add the ``extra`` words that each row gives until its group has its ``remainder``, partition after partition."""
+    ranges = materialize(ordered.withColumn("range", F.spark_partition_id()))
+    range_sizes = ranges.groupBy("group", "range").agg(F.sum("size").alias("size"))
+    offsets = range_sizes.select("group", "range", _size_before(["group"], ["range"]).alias("offset"))
+    summed = ranges.withColumn("before", _size_before(["group", "range"], ["draw", "size"]))
+    located = summed.join(offsets.join(budgets, "group"), ["group", "range"])
+    left = F.col("remainder") - F.col("offset") - F.col("before")
+    return located.withColumn("extra", F.greatest(F.least(left, F.col("size")), F.lit(0)))
 
 
 def _source_targets(sizes: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:
@@ -107,11 +114,7 @@ def _group() -> Column:
 
 
 def _draw(seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), "doc_id").alias("draw")
-
-
-def _position(draw: Column | str) -> Column:
-    return F.struct(draw, "doc_id").alias("position")
+    return F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw")
 
 
 def _size_before(keys: list[str], order: list[str]) -> Column:
@@ -119,6 +122,6 @@ def _size_before(keys: list[str], order: list[str]) -> Column:
     return F.sum("size").over(so_far) - F.col("size")
 
 
-def _without_last_words(text: Column, n_words: Column) -> Column:
+def _first_words(text: Column, n_words: Column) -> Column:
     spaced_words = F.regexp_extract_all(text, F.lit(r"\G\s*+\S+"), 0)
-    return F.array_join(F.slice(spaced_words, 1, (F.size(spaced_words) - n_words).cast("int")), "")
+    return F.array_join(F.slice(spaced_words, 1, n_words.cast("int")), "")

@@ -59,5 +59,16 @@ def test_repeated_rows_unweighted_sources_and_a_long_text():
     assert bag(plan.select("source", "taken")) == bag(taken)
 
 
+@pytest.mark.parametrize(
+    "rows",
+    [[(1, 3), (1, 197)], [(1, 8)] * 25, [(None, 3), (None, 17)] * 10],
+    ids=["texts that share an id", "repeated rows", "missing ids"],
+)
+def test_the_mix_meets_its_budget_whatever_the_ids(rows):
+    docs = frame(SCHEMA, [(doc_id, "a", "w " * size) for doc_id, size in rows]).repartition(3)
+    mixed = mix_sources(docs, weights(a=1.0), share=1.25).collect()
+    assert sum(len(words_of(row.text)) for row in mixed) == 250
+
+
 def test_no_rows_give_none():
     assert mix_sources(frame(SCHEMA), cycled_weights(frame(SCHEMA), (1,))).collect() == []
