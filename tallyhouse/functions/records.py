@@ -18,7 +18,8 @@ from tallyhouse.functions.names import column
 
 _GAP = r"[ \t\r\n]*+"
 _COLON = f"{_GAP}:{_GAP}"
-_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_EXPONENT = "(?:[eE][+-]?[0-9]++)?+"
+_NUMBER = rf"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+{_EXPONENT}"
 
 _JSON_TEXT = r'"[^"\\\x00-\x1f]*(?:\\(?:["\\/bfnrt]|u\p{XDigit}{4})[^"\\\x00-\x1f]*)*+"'
 _JSON_FIELD = f"{_JSON_TEXT}{_COLON}(?:{_JSON_TEXT}|{_NUMBER}|null|true|false){_GAP}"
@@ -29,11 +30,21 @@ _PYTHON_ESCAPE = r"\\(?:x\p{XDigit}{2}|u\p{XDigit}{4}|U00(?:0\p{XDigit}|10)\p{XD
 _PYTHON_TEXT = "|".join(
     rf"{quote}[^{quote}\\\r\n\x00]*(?:{_PYTHON_ESCAPE}[^{quote}\\\r\n\x00]*)*+{quote}" for quote in "'\""
 )
-_PYTHON_VALUE = f"{_PYTHON_TEXT}|{_NUMBER}|None|True|False"
+_PYTHON_VALUE = rf"{_PYTHON_TEXT}|{_NUMBER}|None|True|False|-?\.[0-9]++{_EXPONENT}"
+# Python 2 wrote a u before each text.
+_TEXT_PREFIX = """(?:[uU](?=['"]))?+"""
 
 # Each copied value is marked with \N, an escape that no readable cell holds. These replacements then respell Python's
-# bare words, fill in absent fields and take the marks off all other values.
-_RESPELLINGS = {r":\NNone": ":null", r":\NTrue": ":true", r":\NFalse": ":false", r":\N ": ":null", r":\N": ":"}
+# bare words and bare fractions, fill in absent fields and take the marks off all other values.
+_RESPELLINGS = {
+    r":\NNone": ":null",
+    r":\NTrue": ":true",
+    r":\NFalse": ":false",
+    r":\N.": ":0.",
+    r":\N-.": ":-0.",
+    r":\N ": ":null",
+    r":\N": ":",
+}
 
 
 def decode_records(cell: Column | str, fields: str) -> Column:
@@ -68,9 +79,9 @@ def _python_as_json(cell: Column, names: Sequence[str]) -> Column:
     Each match is one record and starts where the last one ended. The closing bracket is copied only from the very end
     of the cell, and at the first flaw the rest is swallowed without it.
     """
-    wanted = [f"""(?:'{key}'|"{key}"){_COLON}({_PYTHON_VALUE})""" for key in map(re.escape, names)]
-    field = "|".join([*wanted, f"(?:{_PYTHON_TEXT}){_COLON}(?:{_PYTHON_VALUE})"])
-    record = rf"\{{{_GAP}(?:(?:{field}){_GAP}(?:,{_GAP}|(?=\}})))*+\}}{_GAP}"
+    wanted = [f"""(?:'{key}'|"{key}"){_COLON}{_TEXT_PREFIX}({_PYTHON_VALUE})""" for key in map(re.escape, names)]
+    field = "|".join([*wanted, f"(?:{_PYTHON_TEXT}){_COLON}{_TEXT_PREFIX}(?:{_PYTHON_VALUE})"])
+    record = rf"\{{{_GAP}(?:{_TEXT_PREFIX}(?:{field}){_GAP}(?:,{_GAP}|(?=\}})))*+\}}{_GAP}"
     before, after = rf"(?:\A{_GAP}\[{_GAP}|(?!\A))", rf"(?:,?{_GAP}(\]){_GAP}\z|,{_GAP})"
     copies = ",".join(rf'"{name}":\\N${group} ' for group, name in enumerate(names, start=1))
     text = F.regexp_replace(cell, rf"(?s)\G(?:{before}{record}{after}|.+)", f"{{{copies}}}${len(names) + 1},")

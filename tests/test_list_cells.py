@@ -45,11 +45,17 @@ def test_hand_written_literals_decode_as_python_reads_them():
         "[ {'name' : 'a,]' , } ,\n]",
         "[{'name': 'raw\ttab, joined \\\nline'}]",
         '[{"name": "None", "flag": None}]',
+        """[{u'other': U"u'", u'name': u'caf\\xe9'}]""",
     ]
     expected = [[record["name"] for record in ast.literal_eval(cell)] for cell in cells]
     assert values_of(decode_field("x", "name"), "string", cells) == expected
 
 
+def test_fractions_need_no_leading_zero():
+    cell = "[{'share': .5}, {'share': -.25e1, 'other': .1}, {'share': 0.75}]"
+    assert values_of(decode_records("x", "share double")["share"], "string", [cell]) == [[0.5, -2.5, 0.75]]
+
+
 def test_anything_but_one_whole_list_of_flat_records_is_unreadable():
     whole = "[{'name': 'a', 'id': None}]"
     cut_off = [whole[:length] for length in range(len(whole))]
@@ -66,6 +72,8 @@ def test_anything_but_one_whole_list_of_flat_records_is_unreadable():
         "[{'name': null}]",
         '[{"name": null},]',
         "[{'name': Nonesuch}]",
+        "[{'name': uNone}]",
+        "[{'name': .}]",
         "[{'name': '\\x4'}]",
         "[{'name': print('never run')}]",
     ]
