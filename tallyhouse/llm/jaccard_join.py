@@ -72,10 +72,15 @@ def similar_pairs(
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """One unchanged row for each class of ``similarity_classes``, that with the lowest id."""
+    """One unchanged row for each class of ``similarity_classes``, that with the lowest id.
+
+    Of rows that share this id, the one with the longest text stays, and ties go by a hash of the text, so that a
+    retried task keeps the same text. A row without an id is in no class and is left out.
+    """
     kept = similarity_classes(docs, width, threshold).where("doc_id = component_id").select("doc_id")
     rows = docs.select("doc_id", F.struct("*").alias("row")).join(kept, "doc_id", "left_semi")
-    return rows.dropDuplicates(["doc_id"]).select("row.*")
+    preference = F.struct(F.octet_length("row.text"), F.xxhash64("row.text"))
+    return rows.groupBy("doc_id").agg(F.max_by("row", preference).alias("row")).select("row.*")
 
 
 def _similarity(width: int, threshold: float) -> Similarity:

@@ -86,6 +86,11 @@ def test_long_texts_repeated_ids_and_missing_ids():
     assert bag(drop_near_duplicates(docs)) == bag(docs.where("doc_id IN (1, 3, 4)").distinct())
 
 
+def test_the_longest_text_of_a_repeated_id_stays():
+    docs = frame("doc_id bigint, text string", [(1, None), (1, "a b"), (1, "c d e"), (1, "f"), (2, None)])
+    assert bag(drop_near_duplicates(docs)) == bag([(1, "c d e"), (2, None)])
+
+
 def test_no_rows_and_no_words():
     assert similarity_classes(documents([])).collect() == []
     assert bag(similarity_classes(documents([None, ""]))) == bag([(0, 0, 0), (1, 0, 1)])
