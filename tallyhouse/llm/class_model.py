@@ -3,10 +3,10 @@
 P(word | previous word) = P(class | previous class) * P(word | class), both with additive smoothing. A text's tokens
 are its words, with A to Z in lower case, and one end token.
 
-Every word of the corpus has its own count. For clustering, a frequent word is a unit by itself, while a rare one, which
-has too few neighbours to tell, goes with the others that end in the same letters. The bigrams of these units are
-counted over all texts, and make a matrix of fixed size. The vocabulary grows with the corpus and stays a table: its
-commonest words, the hot keys, are broadcast, and all others are joined.
+Every word of the corpus has its own count. For clustering, every word that is seen ``min_count`` times is a unit by
+itself, however many there are. A rarer one, which has too few neighbours to tell, goes with the others that end in the
+same letters, and so does an unknown word. The vocabulary and the bigrams of the units grow with the corpus and stay
+tables. The commonest words, the hot keys, are broadcast, and all others are joined.
 """
 
 from __future__ import annotations
@@ -23,10 +23,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import Words, bounds_of, lists, map_texts, records, share, slices, split_words
-from tallyhouse.llm.exchange import class_bigrams, exchange_classes
+from tallyhouse.llm.batches import Words, bounds_of, lists, map_texts, pack, records, share, slices, split_words, unpack
+from tallyhouse.llm.exchange import exchange_classes, exchange_in_table, table_bigrams
 from tallyhouse.llm.expressions import decodable_text
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.llm.jaccard_join import _shuffles_released
+from tallyhouse.llm.neighbours import count_neighbours
+from tallyhouse.sources.scratch import RollingTable, materialize, scratch_scope
 
 # What is added to every count, and is all that an unknown word gets.
 SMOOTHING = 0.5
@@ -34,30 +36,29 @@ SMOOTHING = 0.5
 _ENDING_LENGTH = 3
 # Only such words are collected, so that their number also bounds their bytes.
 _IS_SHORT = "octet_length(word) <= 64"
-_PARTS = "n_tokens bigint, n_known bigint, log_counts double, log_classes double, rest array<string>"
+_PARTS = "n_tokens bigint, n_known bigint, log_counts double, path binary, rest array<string>"
 
 
 @dataclass(frozen=True)
-class Units:
-    """Unit 0 is the text boundary. Then come the frequent ``words``, the ``endings``, and one for all other words."""
+class Pools:
+    """The units that aren't single words: 0 for the text boundary, the ``endings``, and one for rarer endings."""
 
-    words: pa.Array
     endings: pa.Array
 
     def __len__(self) -> int:
-        return len(self.words) + len(self.endings) + 2
+        return len(self.endings) + 2
 
     def of(self, words: pa.Array) -> np.ndarray:
-        """The unit of each word, known or not."""
-        own = pc.index_in(words, self.words).fill_null(-1).to_numpy()
+        """The unit that each word has if it is rare or unknown."""
         ending = pc.index_in(pc.utf8_slice_codeunits(words, -_ENDING_LENGTH), self.endings)
-        return 1 + np.where(own >= 0, own, len(self.words) + ending.fill_null(len(self.endings)).to_numpy())
+        return 1 + ending.fill_null(len(self.endings)).to_numpy()
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """The ``word`` and ``count`` table, the class of each unit, and the smoothed probabilities of the classes.
+    """The ``word``, ``count`` and ``unit`` table, the class of each unit, and the classes' smoothed probabilities.
 
+    The ``unit`` is null for a word that is in one of the ``pools``.
     ``log_steps[a, b]`` is log10 of P(b | a) over the smoothed size of b. A word's smoothed count completes it.
     """
 
@@ -65,13 +66,25 @@ class ClassModel:
     n_texts: int
     n_tokens: int
     n_types: int
-    units: Units
+    pools: Pools
     classes: np.ndarray
     log_steps: np.ndarray
 
 
-def learn_class_model(docs: DataFrame, n_classes: int = 64, n_words: int = 2048, n_endings: int = 1024) -> ClassModel:
-    """Learn from all whole texts. What is collected is bounded by the square of ``n_words + n_endings``.
+def learn_class_model(
+    docs: DataFrame,
+    n_classes: int = 64,
+    n_words: int = 2048,
+    n_endings: int = 1024,
+    min_count: int = 5,
+    tolerance: float = 0.001,
+    n_broadcast: int = 250_000,
+) -> ClassModel:
+    """Learn from all whole texts, clustering each word that is seen ``min_count`` times by its own neighbours.
+
+    ``n_words`` and ``n_endings`` only size the rough clustering from which the sweeps over all units start. These go
+    on until perplexity falls by less than the share ``tolerance``. The rough matrix, the endings and a few numbers
+    per unit are held in memory. ``n_broadcast`` bounds the words that are broadcast and changes no result.
 
     A null or empty text is one end token, repeated rows count each time, and ties in frequency go by code point.
     """
@@ -79,24 +92,39 @@ def learn_class_model(docs: DataFrame, n_classes: int = 64, n_words: int = 2048,
         raise ValueError("There must be a class for the end of a text and at least one for words")
     texts = docs.select(decodable_text().alias("text"))
     partial_counts = texts.mapInArrow(_word_counts, "word string, count bigint")
-    vocabulary = materialize(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
-
-    frequent = _commonest(vocabulary, n_words)
-    rare = vocabulary.where(F.col("count") <= (pc.min(frequent["count"]).as_py() or F.col("count")))
-    endings = rare.groupBy(F.right("word", F.lit(_ENDING_LENGTH)).alias("word")).agg(F.sum("count").alias("count"))
-    units = Units(frequent["word"].combine_chunks(), _commonest(endings, n_endings)["word"].combine_chunks())
-
-    bigrams = _summed(texts.mapInArrow(partial(_bigram_counts, units), "key int, n bigint"), len(units) ** 2)
-    bigrams = bigrams.reshape(len(units), len(units))
-    types = _summed(vocabulary.mapInArrow(partial(_type_counts, units), "key int, n bigint"), len(units))
-    classes = exchange_classes(bigrams, n_classes)
-    pairs = class_bigrams(bigrams, classes, n_classes)
+    with _shuffles_released(docs.sparkSession):
+        counts = materialize(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
+
+    rare = counts.where(F.col("count") < min_count)
+    endings = _by_ending(rare).where(F.col("count") >= min_count).select("word")
+    pools = Pools(endings.toArrow()["word"].combine_chunks().sort())
+    single, n_units = _numbered(counts.where(F.col("count") >= min_count), len(pools))
+    n_running = counts.agg(F.sum("count")).first()[0] or 0
+
+    def paths(texts: DataFrame) -> DataFrame:
+        return _paths(texts, single, pools, n_broadcast).select("path", "found")
+
+    def bigrams(texts: DataFrame) -> DataFrame:
+        stored = RollingTable().advance(texts, paths)
+        return count_neighbours(stored, lambda batch: _completed(*batch.columns)[0], n_units, n_running)
+
+    with scratch_scope():
+        with _shuffles_released(docs.sparkSession):
+            neighbours = RollingTable().advance(docs.select("text"), bigrams)
+        groups, n_groups = _rough_groups(counts, single, pools, n_units, n_words, n_endings)
+        rough = exchange_classes(table_bigrams(neighbours, groups, n_groups), n_classes)
+        start = rough.astype(np.min_scalar_type(-n_classes))[groups]
+        classes, pairs = exchange_in_table(neighbours, start, n_classes, tolerance)
+
+    types = np.ones(n_units)
+    types[: len(pools)] = _summed(rare.mapInArrow(partial(_type_counts, pools), "key int, n bigint"), len(pools))
     transitions = (pairs + SMOOTHING) / (pairs + SMOOTHING).sum(axis=1, keepdims=True)
     # Besides its known words, a class emits one more token: the end in class 0, and the unknown word elsewhere.
     sizes = pairs.sum(axis=0) + SMOOTHING * (np.bincount(classes, types, n_classes) + 1)
-    n_texts = int(bigrams[0].sum())
+    n_texts = int(pairs[0].sum())
     n_types = int(types.sum()) + bool(n_texts)
-    return ClassModel(vocabulary, n_texts, int(pairs.sum()), n_types, units, classes, np.log10(transitions / sizes))
+    vocabulary = single.unionByName(rare, allowMissingColumns=True)
+    return ClassModel(vocabulary, n_texts, int(pairs.sum()), n_types, pools, classes, np.log10(transitions / sizes))
 
 
 def score_texts(docs: DataFrame, model: ClassModel, n_broadcast: int = 250_000) -> DataFrame:
@@ -108,27 +136,79 @@ def score_texts(docs: DataFrame, model: ClassModel, n_broadcast: int = 250_000)
     A null or empty text is one end token. Texts are scored whole. Every row, repeated or not, gives one row, and
     other columns are ignored. A model of no texts knows no token.
     """
-    common = _common_bands(model.vocabulary, n_broadcast)
-    shared = share(docs.sparkSession, (common, model.n_texts, model.units, model.classes, model.log_steps))
-    parts = F.inline(F.array(map_texts("text", lambda: partial(_score_parts, *shared()), _PARTS)))
-    rows = materialize(docs.select("doc_id", parts).withColumn("row", F.monotonically_increasing_id()))
+    shared = share(docs.sparkSession, (model.classes, model.log_steps))
 
-    found = rows.select("row", F.explode("rest").alias("word")).join(model.vocabulary, "word")
-    rest = found.groupBy("row").agg(F.count("*").alias("n"), F.sum(F.log10(F.col("count") + SMOOTHING)).alias("logs"))
-    joined = rows.withColumn("rest", F.size("rest")).join(rest, "row", "left").fillna(0, ["n", "logs"])
-    log_counts = F.col("log_counts") + F.col("logs") + (F.col("rest") - F.col("n")) * log10(SMOOTHING)
+    def log_classes(paths: pa.Array, found: pa.Array) -> pa.Array:
+        classes, log_steps = shared()
+        path, bounds = _completed(paths, found, classes)
+        return pa.array(np.add.reduceat(log_steps[np.roll(path, 1), path], bounds[:-1]))
+
+    paths = _paths(docs.select("doc_id", "text"), model.vocabulary, model.pools, n_broadcast, model.classes)
+    log_counts = F.col("log_counts") + log10(model.n_texts + SMOOTHING)
     score = log_counts + F.col("log_classes")
     unigram_size = model.n_tokens + SMOOTHING * (model.n_types + 1)
-    return joined.select(
+    return paths.withColumn("log_classes", F.arrow_udf(log_classes, "double")("path", "found")).select(
         "doc_id",
         "n_tokens",
-        (F.col("n_known") + F.col("n")).alias("n_known"),
+        (F.col("n_known") + int(model.n_texts > 0)).alias("n_known"),
         (log_counts - F.col("n_tokens") * log10(unigram_size)).alias("unigram_score"),
         score.alias("score"),
         F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),
     )
 
 
+def _numbered(counts: DataFrame, first: int) -> tuple[DataFrame, int]:
+    """The words with a ``unit`` that counts up from ``first`` in their order, and the number after the last."""
+    stored = materialize(counts.orderBy("word").withColumn("id", F.monotonically_increasing_id()))
+    part = F.shiftright("id", 33).cast("int")
+    sizes = dict(stored.groupBy(part).count().collect())
+    starts = list(accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0) + 1)), initial=first))
+    unit = F.get(F.lit(starts), part) + F.col("id") % 2**33
+    return stored.select("word", "count", unit.cast("int").alias("unit")), starts[-1]
+
+
+def _rough_groups(
+    counts: DataFrame, single: DataFrame, pools: Pools, n_units: int, n_words: int, n_endings: int
+) -> tuple[np.ndarray, int]:
+    """Each unit's group at the start, and the number of groups: the commonest words alone, and the rest by ending."""
+    frequent = _commonest(single, n_words)
+    others = counts.where(F.col("count") <= (pc.min(frequent["count"]).as_py() or F.col("count")))
+    rough = Pools(_commonest(_by_ending(others), n_endings)["word"].combine_chunks())
+    group = map_texts("word", lambda: lambda words: pa.array(rough.of(words)), "int")
+    by_ending = single.select("unit", group.alias("group")).toArrow()
+    groups = np.zeros(n_units, np.int32)
+    groups[1 : len(pools)] = np.append(rough.of(pools.endings), len(rough) - 1)
+    groups[by_ending["unit"].to_numpy()] = by_ending["group"].to_numpy()
+    groups[frequent["unit"].to_numpy()] = len(rough) + np.arange(len(frequent))
+    return groups, len(rough) + len(frequent)
+
+
+def _paths(
+    docs: DataFrame, vocabulary: DataFrame, pools: Pools, n_broadcast: int, classes: np.ndarray | None = None
+) -> DataFrame:
+    """In place of each text, its ``n_tokens``, the ``n_known`` and ``log_counts`` of its words, and their ``path``.
+
+    A path has each token's unit, or its class if ``classes`` are given. What the join ``found`` completes it.
+    """
+    shared = share(docs.sparkSession, (_common_bands(vocabulary, n_broadcast), pools, classes))
+    parts = F.inline(F.array(map_texts("text", lambda: partial(_path_parts, *shared()), _PARTS)))
+    rows = materialize(docs.select("*", parts).drop("text").withColumn("row", F.monotonically_increasing_id()))
+
+    found = rows.select("row", F.posexplode("rest").alias("place", "word")).join(vocabulary, "word")
+    rest = found.repartition("row").groupBy("row").agg(
+        F.count("*").alias("n"),
+        F.sum(F.log10(F.col("count") + SMOOTHING)).alias("logs"),
+        F.collect_list(F.shiftleft(F.col("place").cast("bigint"), 32) + F.col("unit")).alias("found"),
+    )
+    joined = rows.withColumn("rest", F.size("rest")).join(rest, "row", "left").fillna(0, ["n", "logs"])
+    log_counts = F.col("log_counts") + F.col("logs") + (F.col("rest") - F.col("n")) * log10(SMOOTHING)
+    return joined.withColumns({"n_known": F.col("n_known") + F.col("n"), "log_counts": log_counts})
+
+
+def _by_ending(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(F.right("word", F.lit(_ENDING_LENGTH)).alias("word")).agg(F.sum("count").alias("count"))
+
+
 def _commonest(counts: DataFrame, n: int) -> pa.Table:
     return counts.where(_IS_SHORT).orderBy(F.desc("count"), "word").limit(n).toArrow()
 
@@ -157,17 +237,9 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words.distinct, "count": np.bincount(words.index)})
 
 
-def _bigram_counts(units: Units, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(len(units) ** 2, np.int64)
-    for words in _words_of(batches):
-        tokens = _with_boundaries(units.of(words.distinct), words)
-        np.add.at(counts, tokens[:-1] * len(units) + tokens[1:], 1)
-    yield _nonzero(counts)
-
-
-def _type_counts(units: Units, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _type_counts(pools: Pools, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield _nonzero(np.bincount(units.of(batch["word"])))
+        yield _nonzero(np.bincount(pools.of(batch["word"])))
 
 
 def _nonzero(counts: np.ndarray) -> pa.RecordBatch:
@@ -175,25 +247,31 @@ def _nonzero(counts: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"key": keys.astype(np.int32), "n": counts[keys]})
 
 
-def _with_boundaries(by_word: np.ndarray, words: Words) -> np.ndarray:
-    """A value for each word of the texts, with a 0 before the first text and after each."""
-    return np.insert(by_word[words.index], words.bounds, 0)
-
-
-def _score_parts(
-    common: pa.Table, n_texts: int, units: Units, classes: np.ndarray, log_steps: np.ndarray, texts: pa.Array
-) -> pa.Array:
-    """All of each text's score but the counts of the ``rest`` of its words, which aren't among the common ones."""
+def _path_parts(common: pa.Table, pools: Pools, classes: np.ndarray | None, texts: pa.Array) -> pa.Array:
+    """What the common words tell of each text. In its path, the ``rest`` have their pool's value with a minus sign."""
     words = split_words(texts)
-    counts = common["count"].take(pc.index_in(words.distinct, common["word"])).fill_null(0).to_numpy()
+    known = common.select(["count", "unit"]).take(pc.index_in(words.distinct, common["word"]))
+    counts, units = (column.fill_null(0).to_numpy() for column in known.columns)
+    units = np.where(units > 0, units, pools.of(words.distinct)).astype(np.int32)
+    values = units if classes is None else classes[units]
+    path = np.insert(np.where(counts > 0, values, -values)[words.index], words.bounds[1:], 0)
     log_counts = np.where(counts > 0, np.log10(counts + SMOOTHING), 0)[words.index]
     is_rest = (counts == 0)[words.index]
-    rest_bounds, n_tokens = bounds_of(is_rest)[words.bounds], np.diff(words.bounds) + 1
-    path = _with_boundaries(classes[units.of(words.distinct)], words)
+    rest_bounds, n_words = bounds_of(is_rest)[words.bounds], np.diff(words.bounds)
     return records(
-        n_tokens=n_tokens,
-        n_known=n_tokens - np.diff(rest_bounds) - (n_texts == 0),
-        log_counts=np.bincount(words.owners(), log_counts, len(texts)) + log10(n_texts + SMOOTHING),
-        log_classes=np.add.reduceat(log_steps[path[:-1], path[1:]], bounds_of(n_tokens)[:-1]),
+        n_tokens=n_words + 1,
+        n_known=n_words - np.diff(rest_bounds),
+        log_counts=np.bincount(words.owners(), log_counts, len(texts)).astype(float),
+        path=pack(path, bounds_of(n_words + 1)).cast(pa.binary()),
         rest=lists(words.distinct.take(words.index[is_rest]), rest_bounds),
     )
+
+
+def _completed(paths: pa.Array, found: pa.Array, classes: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The paths as one array, with the joined words that have a unit of their own put in, and their bounds in it."""
+    signed, bounds = unpack(paths, np.int32 if classes is None else classes.dtype)
+    path, rest = np.abs(signed), np.flatnonzero(signed < 0)
+    places, units = np.divmod(found.flatten().to_numpy(), 2**32)
+    firsts = np.repeat(np.searchsorted(rest, bounds[:-1]), pc.list_value_length(found).fill_null(0).to_numpy())
+    path[rest[firsts + places]] = units if classes is None else classes[units]
+    return path, bounds

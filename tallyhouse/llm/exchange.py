@@ -5,7 +5,23 @@ After Martin, Liermann and Ney, "Algorithms for Bigram and Trigram Word Clusteri
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
+
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.llm.batches import run_starts
+from tallyhouse.llm.neighbours import Neighbours, read_neighbours
+
+# A move is large if it takes or adds this share of a class's tokens.
+_LARGE_SHARE = 0.05
+# Some small moves wait for a later sweep, or two neighbours could keep trading places.
+_MOVING_SHARE = 0.85
+_MOVES = "unit int, target int, size float, gain float"
 
 
 def exchange_classes(bigrams: np.ndarray, n_classes: int, max_sweeps: int = 12) -> np.ndarray:
@@ -43,6 +59,116 @@ def class_bigrams(bigrams: np.ndarray, classes: np.ndarray, n_classes: int) -> n
     return membership.T @ bigrams @ membership
 
 
+def exchange_in_table(
+    neighbours: DataFrame, classes: np.ndarray, n_classes: int, tolerance: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Improve the ``classes`` of all units of a table of neighbours. Also returns their class bigrams.
+
+    In a sweep, tasks find each unit's best class given those of all others. Moves that are good alone can be bad
+    together, so they are halved until the recounted likelihood rises; the others are weighed again in the next sweep.
+    Sweeps end when no move helps, or when making most moves gains under ``tolerance`` nats per token.
+    """
+    pairs = table_bigrams(neighbours, classes, n_classes)
+    random = np.random.default_rng(0)
+    while True:
+        with _scan(neighbours, classes, partial(_best_moves, pairs), _MOVES) as moves:
+            units, targets, sizes, gains = (column.to_numpy() for column in moves.toArrow().sort_by("unit").columns)
+        chosen = _compatible(np.array([classes[units], targets]), sizes, gains, pairs.sum(axis=1), random)
+        while len(chosen):
+            moved = classes.copy()
+            moved[units[chosen]] = targets[chosen]
+            recounted = table_bigrams(neighbours, moved, n_classes)
+            if (gain := _likelihood(recounted) - _likelihood(pairs)) > 0:
+                classes, pairs = moved, recounted
+                break
+            chosen = chosen[: len(chosen) // 2]
+        if not len(chosen) or (2 * len(chosen) > len(units) and gain < tolerance * pairs.sum()):
+            return classes, pairs
+
+
+def table_bigrams(neighbours: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
+    """How often each class is followed by each, from a table of neighbours."""
+    pairs = np.zeros((n_classes, n_classes))
+    with _scan(neighbours, classes, partial(_pair_counts, n_classes), "key int, n bigint") as counts:
+        for batch in counts.groupBy("key").agg(F.sum("n").alias("n")).toArrow().to_batches():
+            pairs.put(batch["key"].to_numpy(), batch["n"].to_numpy())
+    return pairs
+
+
+@contextmanager
+def _scan(neighbours: DataFrame, classes: np.ndarray, work: Callable, schema: str) -> Iterator[DataFrame]:
+    """What ``work`` yields, given the classes and a task's neighbours. The frame is valid in the ``with`` block."""
+    shared = neighbours.sparkSession.sparkContext.broadcast(classes)
+    try:
+        yield neighbours.mapInArrow(lambda batches: work(shared.value, read_neighbours(batches)), schema)
+    finally:
+        shared.destroy()
+
+
+def _pair_counts(n_classes: int, classes: np.ndarray, chunks: Iterator[Neighbours]) -> Iterator[pa.RecordBatch]:
+    sums = np.zeros(n_classes**2, np.int64)
+    for chunk in chunks:
+        after = (chunk.lines & 1) == 0
+        firsts = classes[chunk.units].astype(np.int64)[chunk.lines[after] >> 1]
+        np.add.at(sums, firsts * n_classes + classes[chunk.others[after]], chunk.counts[after].astype(np.int64))
+    keys = np.flatnonzero(sums)
+    yield pa.record_batch({"key": keys.astype(np.int32), "n": sums[keys]})
+
+
+def _best_moves(pairs: np.ndarray, classes: np.ndarray, chunks: Iterator[Neighbours]) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks:
+        own, rows = classes[chunk.units], np.arange(len(chunk.units))
+        after, before = chunk.by_class(classes, len(pairs))
+        gains = _gains_of_many(pairs, own, after, before, chunk.loops())
+        best = 1 + gains[:, 1:].argmax(axis=1)
+        gain = gains[rows, best] - gains[rows, own]
+        columns = np.int32(chunk.units), np.int32(best), np.float32(after.sum(axis=1)), np.float32(gain)
+        yield pa.record_batch(list(columns), ["unit", "target", "size", "gain"]).filter((own > 0) & (gain > 1e-6))
+
+
+def _compatible(
+    ends: np.ndarray, sizes: np.ndarray, gains: np.ndarray, totals: np.ndarray, random: np.random.Generator
+) -> np.ndarray:
+    """The moves to try together, in random order: most small ones, and the best large one from or to each class."""
+    is_large = sizes > _LARGE_SHARE * totals[ends].min(axis=0)
+    is_chosen = ~is_large & (random.permutation(len(sizes)) < _MOVING_SHARE * len(sizes))
+    touched = set()
+    for move in np.flatnonzero(is_large)[np.argsort(-gains[is_large], kind="stable")]:
+        if touched.isdisjoint(both := ends[:, move].tolist()):
+            touched.update(both)
+            is_chosen[move] = True
+    return random.permutation(np.flatnonzero(is_chosen))
+
+
+def _gains_of_many(
+    pairs: np.ndarray, own: np.ndarray, after: np.ndarray, before: np.ndarray, loops: np.ndarray
+) -> np.ndarray:
+    """A row of ``_gains`` for each word, as if it alone had been taken out of its ``own`` class in ``pairs``."""
+    rows, diagonal, totals, sizes = np.arange(len(own)), pairs.diagonal(), pairs.sum(axis=1), after.sum(axis=1)
+    gains = _growth(diagonal, after + before + loops[:, None]) - 2 * _growth(totals, sizes[:, None])
+    within = after[rows, own] + before[rows, own] - loops
+    staying = 2 * _growth(totals[own], -sizes) - _growth(diagonal[own], -within)
+    for lines, added, opposite in ((pairs.T, after, before), (pairs, before, after)):
+        inside = added[rows, own] - loops
+        near = np.flatnonzero(inside)
+        gains[near] += _growth(lines[own[near]] - opposite[near], inside[near, None])
+        words, others = np.nonzero((added > 0) & (np.arange(len(pairs)) != own[:, None]))
+        counts = added[words, others]
+        staying -= np.bincount(words, _growth(lines[others, own[words]], -counts), len(own))
+        # Many words meet the same class equally often, and share these logarithms.
+        cases, index = np.unique(counts.astype(np.int64) * len(pairs) + others, return_inverse=True)
+        crossing = _growth(lines[cases % len(pairs)], cases[:, None] // len(pairs))
+        crossing[np.arange(len(cases)), cases % len(pairs)] = 0
+        starts = run_starts(words)
+        gains[words[starts]] += np.add.reduceat(crossing.T.take(index, axis=1), starts, axis=1).T
+    gains[rows, own] = staying
+    return gains
+
+
+def _likelihood(pairs: np.ndarray) -> float:
+    return _growth(0, pairs).sum() - 2 * _growth(0, pairs.sum(axis=1)).sum()
+
+
 def _add(pairs: np.ndarray, target: int, after: np.ndarray, before: np.ndarray, loops: float) -> None:
     pairs[target, :] += after
     pairs[:, target] += before

@@ -9,9 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyhouse.llm import queries
-from tallyhouse.llm.class_model import learn_class_model, score_texts
-from tallyhouse.llm.exchange import class_bigrams, exchange_classes
+from tallyhouse.llm import neighbours, queries
+from tallyhouse.llm.class_model import ClassModel, learn_class_model, score_texts
+from tallyhouse.llm.exchange import class_bigrams, exchange_classes, exchange_in_table
 from tests.llm.corpus import ODD_TEXTS, by_id, cluttered, documents, prose, words_of
 from tests.support import data_dir
 
@@ -23,6 +23,11 @@ def likelihood(bigrams: np.ndarray, classes: np.ndarray) -> float:
     return sum(n * np.log(n) for n in pairs.ravel() if n) - 2 * sum(n * np.log(n) for n in pairs.sum(axis=0) if n)
 
 
+def classes_of(model: ClassModel, words: list[str]) -> np.ndarray:
+    units = {row.word: row.unit for row in model.vocabulary.collect()}
+    return model.classes[[units.get(word) or pool for word, pool in zip(words, model.pools.of(pa.array(words)))]]
+
+
 def test_no_single_move_improves_the_classes():
     tokens, bigrams = [0, *Random(0).choices(range(15), range(1, 16), k=400), 0], np.zeros((15, 15))
     for pair in pairwise(tokens):
@@ -33,15 +38,51 @@ def test_no_single_move_improves_the_classes():
     assert max(likelihood(bigrams, moved) for moved in moves) == pytest.approx(likelihood(bigrams, classes))
 
 
+def test_sweeps_over_a_table_go_on_until_no_single_move_improves_a_poor_start(spark):
+    tokens, bigrams = [0, *Random(0).choices(range(9), range(1, 10), k=400), 0], np.zeros((9, 9))
+    for pair in pairwise(tokens):
+        bigrams[pair] += 1
+    table = neighbours.count_neighbours(spark.range(1), lambda _: np.array(tokens[1:]), 9, 401).localCheckpoint()
+    start = np.array([0, 1, 2, 3, 1, 2, 3, 1, 2])
+    classes, pairs = exchange_in_table(table, start, 4, tolerance=0)
+    assert (pairs == class_bigrams(bigrams, classes, 4)).all()
+    assert likelihood(bigrams, classes) > likelihood(bigrams, start)
+    moves = [np.where(np.arange(9) == row, target, classes) for row in range(1, 9) for target in range(1, 4)]
+    assert max(likelihood(bigrams, moved) for moved in moves) == pytest.approx(likelihood(bigrams, classes))
+
+
 def test_parts_of_speech_become_classes_and_word_order_counts():
     random = Random(1)
     model = learn_class_model(documents(" ".join(map(random.choice, KINDS * 4)) for _ in range(40)), n_classes=4)
-    classes = [set(model.classes[model.units.of(pa.array(kind))]) for kind in KINDS]
+    classes = [set(classes_of(model, kind)) for kind in KINDS]
     assert sorted(map(tuple, classes)) == [(1,), (2,), (3,)]
     fluent, jumbled = by_id(score_texts(documents(["The owl hears", "hears owl the"]), model))
     assert fluent.unigram_score == pytest.approx(jumbled.unigram_score) and fluent.perplexity < jumbled.perplexity / 10
 
 
+def test_thousands_of_words_with_one_ending_are_told_apart_by_their_neighbours():
+    # Made-up words. Whether one follows "the" or "to" is all that tells its kind.
+    texts = [f"the n{n:04}ing to v{n:04}ing" for n in range(2500)]
+    model = learn_class_model(documents(texts * 5), n_classes=5)
+    found = by_id(score_texts(documents([*texts, "the v2499ing to n2499ing"]), model, n_broadcast=10))
+    assert [row.score for row in found[:-1]] == pytest.approx([2 * log10(1 / 2500)] * 2500, abs=0.01)
+    assert found[-1].perplexity > 10 * found[-2].perplexity
+
+
+def test_no_single_move_improves_classes_learnt_in_blocks_whatever_is_broadcast(monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_TOKENS", 100)
+    random, words, bigrams = Random(3), [f"w{n}" for n in range(15)], np.zeros((15, 15))
+    texts = [random.choices(range(1, 15), k=30) for _ in range(15)]
+    for pair in (pair for text in texts for pair in pairwise([0, *text, 0])):
+        bigrams[pair] += 1
+    docs = documents(" ".join(words[n] for n in text) for text in texts)
+    joined, broadcast = (learn_class_model(docs, 5, n_words=8, tolerance=0, n_broadcast=n) for n in (4, 99))
+    assert joined.classes.tolist() == broadcast.classes.tolist() and joined.n_tokens == bigrams.sum()
+    classes = np.array([0, *classes_of(joined, words[1:])])
+    moves = [np.where(np.arange(15) == row, target, classes) for row in range(1, 15) for target in range(1, 5)]
+    assert max(likelihood(bigrams, moved) for moved in moves) == pytest.approx(likelihood(bigrams, classes))
+
+
 @pytest.mark.parametrize("n_broadcast", [0, 7, 250_000])
 def test_scores_equal_a_direct_computation(n_broadcast):
     random = Random(2)
@@ -49,7 +90,7 @@ def test_scores_equal_a_direct_computation(n_broadcast):
     texts = [*training, *training[:9], prose(random, 20_000)]
     model = learn_class_model(cluttered(documents(training)), n_classes=6, n_words=20, n_endings=10)
     vocabulary = sorted({word for text in texts for word in words_of(text, lower=True)})
-    class_of = {"": 0, **dict(zip(vocabulary, model.classes[model.units.of(pa.array(vocabulary))]))}
+    class_of = {"": 0, **dict(zip(vocabulary, classes_of(model, vocabulary)))}
     steps = [pair for text in training for pair in pairwise(["", *words_of(text, lower=True), ""])]
     counts, moves = Counter(word for _, word in steps), Counter((class_of[a], class_of[b]) for a, b in steps)
     sizes, types = Counter(class_of[word] for _, word in steps), Counter(class_of[word] for word in counts)
