@@ -34,6 +34,9 @@ STOP_WORDS = frozenset(
     y o no del al con por para se lo su""".split()
 )
 
+# Anchors are sparse in a text that has more words than this for each distinct anchored signature.
+WORDS_PER_ANCHOR = 50
+
 # Rounding must not prune a pair that is exactly at a threshold.
 _SLACK = 1e-9
 
@@ -48,8 +51,9 @@ def fingerprint(
     """A whole text's distinct signatures, as sorted 48-bit hexadecimal hashes with a space between them.
 
     Words are lower-cased runs of letters and digits. A chain takes every ``distance``-th content word, and is shorter
-    at the end of the text. In a text without anchors every word is one, and a text without words is its own one
-    signature. A null or empty text has the empty fingerprint. Equal texts have equal fingerprints, in any corpus.
+    at the end of the text. Where anchors are sparse or absent, every word starts a chain as well, so that one line of
+    prose can't stand for a whole body. A text without words is its own one signature. A null or empty text has the
+    empty fingerprint. Equal texts have equal fingerprints, in any corpus.
     """
 
     def signatures(words: Column) -> Column:
@@ -68,10 +72,14 @@ def fingerprint(
             places = F.array_compact(F.transform(words, lambda word, place: F.when(is_common(word), place)))
             return F.array_compact(F.transform(places, spot))
 
-        anchored = let(F.filter(words, lambda word: ~is_common(word)), spots)
-        unanchored = F.transform(words, lambda word, place: chain(word, words, place + 1))
+        def covering(found: Column) -> Column:
+            unanchored = F.transform(words, lambda word, place: chain(word, words, place + 1))
+            is_sparse = F.size(found) < F.size(words) / WORDS_PER_ANCHOR
+            return F.when(is_sparse, F.concat(found, unanchored)).otherwise(found)
+
+        anchored = F.array_distinct(let(F.filter(words, lambda word: ~is_common(word)), spots))
         wordless = F.array_compact(F.array(F.when(whole != "", F.xxhash64(whole))))
-        return _or_else(anchored, _or_else(unanchored, wordless))
+        return _or_else(let(anchored, covering), wordless)
 
     whole = text_or_empty(text)
     hashes = let(F.regexp_extract_all(F.lower(whole), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0), signatures)

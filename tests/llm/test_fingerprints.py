@@ -19,7 +19,8 @@ def spot_signatures(text: str | None, length: int = 2, distance: int = 1) -> fro
         return words[at], *following[distance - 1 :: distance][:length]
 
     anchored = {chain(at, ANCHORS | STOP_WORDS) for at, word in enumerate(words) if word in ANCHORS}
-    return frozenset(anchored or {chain(at, frozenset()) for at in range(len(words))} or [text] * bool(text))
+    unanchored = {chain(at, frozenset()) for at in range(len(words)) if 50 * len(anchored) < len(words)}
+    return frozenset(anchored | unanchored or [text] * bool(text))
 
 
 def jaccard(a: frozenset, b: frozenset) -> float:
@@ -46,6 +47,16 @@ def test_menus_around_an_article_do_not_change_its_fingerprint():
     assert prints[0] == prints[1] and len(prints[0].split()) == 3 and prints[2:] == ["", ""]
 
 
+@pytest.mark.parametrize("n_footers", [1, 10])
+def test_a_shared_footer_does_not_stand_for_a_body_without_anchors(n_footers):
+    # The bodies and the licence line are made up for the test.
+    footer = " This page is licensed under the Open Sample Terms." * n_footers
+    one, other = (" ".join(f"{stem}{n}" for n in range(200)) + footer for stem in ("kala", "vesi"))
+    pairs = frame("doc_id bigint, a string, b string", [(0, one, other), (1, one, one.replace("kala100", "muu"))])
+    unrelated, near = (row[1] for row in by_id(pairs.select("doc_id", likeness(fingerprint("a"), fingerprint("b")))))
+    assert unrelated < 0.1 and 0.9 < near < 1
+
+
 def test_pairs_are_pruned_by_length():
     prints = frame("a string, b string", [("1 2 3 4 5", "1 2 3 4"), ("1 2 3 4 5", "1 2 3"), (None, "")])
     assert [row[0] for row in prints.select(likeness("a", "b", threshold=0.8)).collect()] == [0.8, 0.0, 1.0]
