@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.sources.files import TemporaryFolder
 
 _SCOPED_FOLDERS: ContextVar[list[TemporaryFolder]] = ContextVar("scoped_folders")
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -42,6 +43,17 @@ def scratch_scope() -> Iterator[None]:
             folder.discard()
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete each step's shuffle files once its table is written, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a frame once into a scratch table and go on from there.
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -61,6 +63,31 @@ def bag(source: DataFrame | Iterable[tuple]) -> Counter:
     return Counter(rows(source) if isinstance(source, DataFrame) else source)
 
 
+@contextmanager
+def jobs_started(spark: SparkSession) -> Iterator[list[int]]:
+    """After a ``with`` block, the ids of the Spark jobs that it started."""
+    group, jobs, context = uuid4().hex, [], spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs.extend(context.statusTracker().getJobIdsForGroup(group))
+
+
+def shuffled_rows(df: DataFrame, name: str) -> list[int]:
+    """Run a frame, and tell how many rows went through each of its shuffles that carries a column."""
+    df.collect()
+    nodes, counts = [df._jdf.queryExecution().executedPlan().executedPlan()], []
+    for node in nodes:
+        if node.nodeName() == "Exchange" and name in node.schema().fieldNames():
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        children = map(node.children().apply, range(node.children().size()))
+        nodes.extend([node.plan()] if node.nodeName().endswith("QueryStage") else children)
+    return counts
+
+
 def assert_matches_sql(df: DataFrame, sql: str, folder: str) -> int:
     """Check a frame's column names, types and rows against DuckDB's, and return the number of rows."""
     cursor = duckdb_over(folder).cursor()
