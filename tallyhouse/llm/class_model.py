@@ -26,9 +26,8 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.batches import Words, bounds_of, lists, map_texts, pack, records, share, slices, split_words, unpack
 from tallyhouse.llm.exchange import exchange_classes, exchange_in_table, table_bigrams
 from tallyhouse.llm.expressions import decodable_text
-from tallyhouse.llm.jaccard_join import _shuffles_released
 from tallyhouse.llm.neighbours import count_neighbours
-from tallyhouse.sources.scratch import RollingTable, materialize, scratch_scope
+from tallyhouse.sources.scratch import RollingTable, materialize, scratch_scope, shuffles_released
 
 # What is added to every count, and is all that an unknown word gets.
 SMOOTHING = 0.5
@@ -92,7 +91,7 @@ def learn_class_model(
         raise ValueError("There must be a class for the end of a text and at least one for words")
     texts = docs.select(decodable_text().alias("text"))
     partial_counts = texts.mapInArrow(_word_counts, "word string, count bigint")
-    with _shuffles_released(docs.sparkSession):
+    with shuffles_released(docs.sparkSession):
         counts = materialize(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
 
     rare = counts.where(F.col("count") < min_count)
@@ -109,7 +108,7 @@ def learn_class_model(
         return count_neighbours(stored, lambda batch: _completed(*batch.columns)[0], n_units, n_running)
 
     with scratch_scope():
-        with _shuffles_released(docs.sparkSession):
+        with shuffles_released(docs.sparkSession):
             neighbours = RollingTable().advance(docs.select("text"), bigrams)
         groups, n_groups = _rough_groups(counts, single, pools, n_units, n_words, n_endings)
         rough = exchange_classes(table_bigrams(neighbours, groups, n_groups), n_classes)

@@ -1,4 +1,4 @@
-"""What two of the text queries return, as DuckDB SQL over a view named ``documents``."""
+"""What some of the text queries return, as DuckDB SQL over views named ``documents`` and ``benchmark``."""
 
 _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
 _LOWER_WORDS = _WORDS.replace("text", "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')")
@@ -45,3 +45,26 @@ reached AS (
     SELECT doc_id, doc_id AS other FROM split
     UNION SELECT doc_id, target FROM reached JOIN links ON source = other)
 SELECT doc_id, n AS n_shingles, min(other) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL"""
+
+_TERMS = _LOWER_WORDS.replace(r"\x20\x09-\x0D", r"\x00-\x2F\x3A-\x60\x7B-\x7F")
+
+BENCHMARK_OVERLAP = f"""
+WITH texts AS (SELECT doc_id, {_TERMS} AS words FROM documents),
+items AS (SELECT item_id, {_TERMS} AS words FROM benchmark),
+windows AS (
+    SELECT item_id, least(len(words), 10) AS n,
+        unnest([words[first:first + 9] FOR first IN generate_series(1, greatest(len(words) - 9, 1))]) AS passage
+    FROM items WHERE len(words) > 0),
+placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
+runs AS (
+    SELECT doc_id, place,
+        list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ten
+    FROM placed),
+passages AS (SELECT doc_id, place, ten[:n] AS passage FROM runs, (SELECT DISTINCT n FROM windows)),
+covered AS (SELECT doc_id, item_id, unnest(range(place, place + n)) AS hit FROM passages JOIN windows USING (passage)),
+found AS (
+    SELECT doc_id, count(DISTINCT hit) AS n, list_sort(list_distinct(list(item_id::VARCHAR))) AS ids
+    FROM covered GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words, coalesce(n, 0) AS n_hit, coalesce(len(ids), 0) AS n_items,
+    sha256(coalesce(array_to_string(ids, ','), '')) AS items_sha256, n_hit > 0 AS contaminated
+FROM texts LEFT JOIN found USING (doc_id)"""

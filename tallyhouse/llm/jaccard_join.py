@@ -15,25 +15,21 @@ Words are runs of anything but ASCII white space, with A to Z in lower case. Shi
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from fractions import Fraction
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import map_texts
 from tallyhouse.llm.parity import LINKS, SKETCHED, Similarity
 from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.lookups import join_lookup, with_group_summary
-from tallyhouse.sources.scratch import RollingTable, materialize
+from tallyhouse.sources.scratch import RollingTable, materialize, shuffles_released
 
 # What a set adds to the load of a tile besides its shingles. It bounds the number of tiny sets in one.
 _LOAD_PER_SET = 100
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def similarity_classes(
     docs: DataFrame, width: int = 5, threshold: float = 0.8, tile_shingles: int = 250_000
@@ -49,7 +45,7 @@ def similarity_classes(
     are one document with the links of all their texts, and a row without an id has no component. Other columns are
     ignored, and no rows give none.
     """
-    with _shuffles_released(docs.sparkSession):
+    with shuffles_released(docs.sparkSession):
         return RollingTable().advance(docs, partial(_classes, _similarity(width, threshold), tile_shingles))
 
 
@@ -89,17 +85,6 @@ def _similarity(width: int, threshold: float) -> Similarity:
     return Similarity(width, Fraction(threshold).limit_denominator(10**6))
 
 
-@contextmanager
-def _shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Have Spark delete each step's shuffle files once its table is written, not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-
-
 def _classes(similarity: Similarity, tile_shingles: int, docs: DataFrame) -> DataFrame:
     sets = _uncleared_sets(docs, similarity)
     members = _group_members(sets, tile_shingles)

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.alignment import align_tokenizers
 from tallyhouse.llm.class_model import learn_class_model, score_texts
+from tallyhouse.llm.decontamination import measure_contamination
 from tallyhouse.llm.expressions import fold, text_or_empty
 from tallyhouse.llm.jaccard_join import similarity_classes
 from tallyhouse.llm.language_id import identify_languages, learn_languages
 from tallyhouse.llm.mixing import cycled_weights, plan_mix
 from tallyhouse.llm.packing import cut_pieces, place_pieces
+from tallyhouse.llm.postings import PostingIndex
 from tallyhouse.llm.quality_rules import DEFAULT_RULES, judge_quality
 from tallyhouse.llm.token_counts import count_tokens
 from tallyhouse.llm.toxicity import learn_toxicity, score_toxicity
@@ -91,3 +94,23 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum in place of its ids."""
     pieces = cut_pieces(read_corpus_table(spark, data_dir), SEQUENCE_LENGTH, END_OF_DOCUMENT)
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in ten-word passages of ``benchmark``, and a checksum of those items."""
+    index = PostingIndex.build(read_corpus_table(spark, data_dir))
+    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return measure_contamination(index, read_corpus_table(spark, data_dir, "benchmark"), width=10).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of each document under the two default tokenizers line up, with a checksum of their groups."""
+    alignment = align_tokenizers(read_corpus_table(spark, data_dir), condense=lambda groups: F.sha2(groups, 256))
+    return alignment.documents.withColumnRenamed("groups", "groups_sha256")

@@ -49,24 +49,34 @@ def read_tokenizer(path: str | None = None) -> str:
 
 
 class ChunkCache:
-    """Applies a function from chunks to 32-bit numbers to whole texts, and remembers its results up to a fixed size."""
+    """Applies a function from chunks to 32-bit numbers to whole texts, and remembers its results up to a fixed size.
 
-    def __init__(self, compute: Callable[[list[bytes]], Iterable[bytes]]):
+    ``inseparable`` is a 256 by 256 table of the pairs of bytes between which no chunk may end.
+    """
+
+    def __init__(
+        self,
+        compute: Callable[[list[bytes]], Iterable[bytes]],
+        inseparable: np.ndarray | None = None,
+        max_bytes: int | None = None,
+    ):
         self._compute = compute
+        self._inseparable = inseparable
+        self._max_bytes = max_bytes or _CACHE_BYTES
         self._known: dict[bytes, bytes] = {}
         self._size = 0
 
     def gather(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all chunks in order, and each text's bounds among them."""
         data, text_bounds = unpack(texts)
-        cuts = _chunk_bounds(data, text_bounds)
+        cuts = _chunk_bounds(data, text_bounds, self._inseparable)
         chunks = index_words(pack(data, cuts), np.searchsorted(cuts, text_bounds))
         distinct = chunks.distinct.to_numpy(zero_copy_only=False).tolist()
         numbers, bounds = unpack(pa.array(self._look_up(distinct), pa.large_binary()).take(chunks.index), "<i4")
         return numbers, bounds[chunks.bounds]
 
     def _look_up(self, chunks: list[bytes]) -> list[bytes]:
-        while self._size > _CACHE_BYTES:
+        while self._size > self._max_bytes:
             # Frequent chunks turn up early, so the older ones are the ones to keep.
             self._known = dict(islice(self._known.items(), len(self._known) * 3 // 4))
             self._size = _footprint(self._known)
@@ -105,7 +115,7 @@ def _footprint(entries: dict[bytes, bytes]) -> int:
     return sum(map(len, entries)) + sum(map(len, entries.values())) + _BYTES_PER_ENTRY * len(entries)
 
 
-def _chunk_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+def _chunk_bounds(data: np.ndarray, text_bounds: np.ndarray, inseparable: np.ndarray | None) -> np.ndarray:
     """Cut UTF-8 between texts, and where ASCII white space or, after a letter a to z, punctuation ends a word."""
     blank = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
     is_cut = np.zeros(len(data) + 1, bool)
@@ -116,5 +126,8 @@ def _chunk_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     is_cut[unsure[np.isin(last_three, wide) | np.isin(last_three & 0xFFFF, wide)]] = False
     signs = np.flatnonzero(np.logical_or.reduce([data[1:] == sign for sign in _PUNCTUATION.encode()]))
     is_cut[signs + 1] = (data[signs] >= ord("a")) & (data[signs] <= ord("z"))
+    if inseparable is not None:
+        inner = np.flatnonzero(is_cut)
+        is_cut[inner[inseparable[data[inner - 1], data[inner]]]] = False
     is_cut[text_bounds] = True
     return np.flatnonzero(is_cut)
