@@ -61,6 +61,18 @@ def chain_totals(links: DataFrame) -> DataFrame:
     return ending.unionByName(looping, allowMissingColumns=True)
 
 
+def chain_depths(links: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``depth``: the steps along ``parent`` to an end, or to a node that is ``on_loop``."""
+    links = links.select("node", "parent", F.lit(0).alias("weight"))
+    walks, depth = _double_walks(links), (F.col("length") - 1).alias("depth")
+    depths = walks.where(F.col("next").isNull()).select("node", depth, F.lit(False).alias("on_loop"))
+    endless = walks.where(F.col("next").isNotNull()).select("node", _on_loop().alias("on_loop"))
+    if endless.isEmpty():
+        return depths
+    cut = endless.join(links, "node").withColumn("parent", F.when(~F.col("on_loop"), F.col("parent")))
+    return depths.union(_double_walks(cut).select("node", depth).join(endless, "node"))
+
+
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """The transitive closure of ``source`` to ``target``, with the least number of ``hops``.
 

@@ -1,58 +1,79 @@
 """Nested groups of subjects, streams (majors), programs or students, as program rules and quotas use them.
 
 * ``defined_by`` says where a group's own members come from. ``enumerated`` groups list them in ``group_members``. A
-  ``pattern`` definition holds comma-separated codes in which ``_`` stands for one character and ``%`` for any number;
-  a student's code is their campus number. A ``query`` definition is SQL that returns ids, or stream codes.
-* A group's parts are its own members, if it lists or defines any, and its subgroups of the same kind. It holds what any
-  part holds or, if its ``logic`` is ``and``, what all of them hold.
+  ``pattern`` definition holds comma-separated codes in which ``_`` stands for one character and ``%`` for any number.
+  A ``query`` definition is SQL that returns ids, or stream codes. Students have no code and are never listed.
+* A group also holds what any of its subgroups of the same kind holds or, if its ``logic`` is ``and``, what all hold.
 * A ``negated`` group holds everything else of its kind instead, at the top as well as inside another group.
 """
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.graphs import chain_depths
 from tallyhouse.operators.joins import union_all
-from tallyhouse.operators.lookups import join_lookup, join_requests
+from tallyhouse.operators.lookups import join_lookup
+from tallyhouse.operators.skew import join_requests
 from tallyhouse.plans.university.stored_queries import query_key, run_stored_queries
-from tallyhouse.sources.catalog import Catalog
-from tallyhouse.sources.scratch import RollingTable, materialize
+from tallyhouse.session import run_concurrently
+from tallyhouse.sources.catalog import Catalog, literal_rows
+from tallyhouse.sources.scratch import materialize
 
 KINDS = ("subject", "stream", "program", "student")
+WAYS = ("enumerated", "pattern", "query")
+
+# The column in which ``group_members`` lists each kind.
+MEMBER_COLUMNS = {"subject": "subject_id", "program": "program_id", "stream": "stream_code"}
+
+_SETS = "group_id bigint, member string, whole bigint, inverted boolean, problem string"
 
 
 class Expansion(NamedTuple):
-    """The ``members`` of all groups that can be resolved, and the ``problems`` of the others."""
+    """The ``members`` of the groups that can be resolved, and all ``groups``, the others with their ``problem``."""
 
     members: DataFrame
-    problems: DataFrame
+    groups: DataFrame
+
+    def listing(self) -> DataFrame:
+        """The members with the ``status`` ``resolved``, and a row without one for each empty or ``broken`` group."""
+        status = F.when(F.col("problem").isNull(), "resolved").otherwise("broken").alias("status")
+        bare = self.groups.where("n_members = 0").select("group_id", "kind", status)
+        return self.members.withColumn("status", F.lit("resolved")).unionByName(bare, allowMissingColumns=True)
 
 
 def expand_groups(records: Catalog, chunk_size: int = 64) -> Expansion:
     """Resolve ``academic_groups`` into rows of ``group_id``, ``kind``, ``member_id`` (null for streams) and ``code``.
 
-    A group with an unknown kind, logic or way of definition, with an invalid query, or that contains itself, has no
-    members and is no part of its parent. Unknown members are ignored. Stored queries run ``chunk_size`` at a time.
+    A group is broken if it has an unknown kind or way of definition, no pattern, an invalid query or a broken
+    subgroup, or if it contains itself. Unknown members are ignored. Stored queries run ``chunk_size`` at a time.
     """
     objects = materialize(_objects(records))
-    groups, own = _defined_groups(records, objects, chunk_size)
-    sound = groups.where(F.col("problem").isNull())
-    sets, circular = _resolve(sound, own)
-
-    heads = sets.where(F.col("member").isNull()).join(sound, "group_id").select("group_id", "kind", "inverted")
-    listed = join_lookup(sets.dropna(subset=["member"]).drop("inverted"), heads, "group_id")
-    everything = join_requests(objects, heads.where("inverted"), ["kind"], row_id="member")
-    members = union_all(
-        [
-            listed.where(~F.col("inverted")).join(objects, ["kind", "member"]),
-            everything.join(listed.where("inverted"), ["group_id", "member"], "left_anti"),
-        ]
-    )
-    problems = groups.select("group_id", "problem").dropna().union(circular.withColumn("problem", F.lit("circular")))
-    return Expansion(members.select("group_id", "kind", "member_id", "code"), problems)
+    steps = partial(_defined_groups, records, objects, chunk_size), partial(_nesting, records.academic_groups)
+    (defined, own), nesting = run_concurrently(objects.sparkSession, steps)
+    problem = F.coalesce("problem", F.when(F.col("on_loop"), "circular"))
+    groups = materialize(defined.join(nesting, "group_id").withColumn("problem", problem), by="depth")
+    sets = _resolve(groups, own)
+
+    exceptions = sets.dropna(subset=["member"]).select("group_id", "member", "inverted")
+    heads = sets.where(F.col("member").isNull()).join(groups.select("group_id", "kind"), "group_id")
+    totals = objects.groupBy("kind").count().agg(F.map_from_entries(F.collect_list(F.struct("kind", "count")))).scalar()
+    sized = heads.join(exceptions.groupBy("group_id").count(), "group_id", "left").fillna(0, "count")
+    n_members = F.when(F.col("inverted"), F.zeroifnull(totals[F.col("kind")]) - F.col("count")).otherwise(F.col("count"))
+    heads = materialize(sized.select("group_id", "kind", "inverted", "problem", n_members.alias("n_members")))
+
+    plain, inverted = (heads.where(F.col("inverted") == flag).select("group_id", "kind") for flag in (False, True))
+    listed = join_requests(exceptions.where(~F.col("inverted")).drop("inverted"), plain, ["group_id"], "member")
+    everything = join_requests(objects, inverted, ["kind"], "member", size=F.lit(1))
+    members = [
+        join_requests(listed, objects, ["kind", "member"], "group_id"),
+        everything.join(exceptions.where("inverted"), ["group_id", "member"], "left_anti"),
+    ]
+    return Expansion(union_all(members).select("group_id", "kind", "member_id", "code"), heads.drop("inverted"))
 
 
 def _objects(records: Catalog) -> DataFrame:
@@ -60,39 +81,45 @@ def _objects(records: Catalog) -> DataFrame:
     with_ids = (
         records.subjects.selectExpr("'subject' AS kind", "subject_id AS member_id", "subject_code AS code")
         .union(records.programs.selectExpr("'program'", "program_id", "program_code"))
-        .union(records.students.selectExpr("'student'", "person_id", "CAST(campus_no AS string)"))
+        .union(records.students.selectExpr("'student'", "person_id", "NULL"))
     )
     streams = records.streams.select("stream_code").dropna().distinct().selectExpr("'stream'", "NULL", "stream_code")
     return with_ids.union(streams).withColumn("member", F.coalesce(F.col("member_id").cast("string"), "code"))
 
 
+def _nesting(groups: DataFrame) -> DataFrame:
+    """Each group with the ``whole`` of its own kind that it is part of, its ``depth``, and whether it is ``on_loop``."""
+    wholes = groups.selectExpr("group_id AS parent_id", "kind", "group_id AS parent")
+    parts = join_requests(groups, wholes, ["parent_id", "kind"], "group_id", "left")
+    links = materialize(parts.selectExpr("group_id AS node", "parent"))
+    return links.join(chain_depths(links), "node").withColumnsRenamed({"node": "group_id", "parent": "whole"})
+
+
 def _defined_groups(records: Catalog, objects: DataFrame, chunk_size: int) -> tuple[DataFrame, DataFrame]:
-    """The groups, with their ``problem`` and whether each ``has_own`` members, and a table of those members."""
+    """The groups with the ``problem`` of their own definition, and their own members, which may repeat."""
     way, kind = F.col("defined_by"), F.col("kind")
     groups = records.academic_groups.withColumn("query_key", F.when(way == "query", query_key("definition")))
     tables = {name: records[name] for name in ("subjects", "programs", "people", "program_enrolments")}
-    tables["streams"] = records.streams.drop("enrolment_id").distinct()
+    tables["streams"] = materialize(records.streams.drop("enrolment_id").distinct())
     results = run_stored_queries(groups.where(way == "query").select("definition"), tables, chunk_size)
-    queried = join_lookup(results.dropna(subset=["member"]), groups, "query_key")
+    askers, answers = groups.select("group_id", "kind", "query_key").dropna(), results.select("query_key", "member")
+    queried = join_requests(askers, answers.dropna().distinct(), ["query_key"], "group_id", size=F.lit(1))
 
-    ids = F.when(kind == "subject", F.col("subject_id")).when(kind == "program", F.col("program_id"))
-    member = F.when(kind == "stream", F.col("stream_code")).otherwise(ids.cast("string"))
+    member = F.coalesce(*[F.when(kind == own, F.col(name).cast("string")) for own, name in MEMBER_COLUMNS.items()])
     listed = join_lookup(records.group_members, groups.where(way == "enumerated"), "group_id")
     found = [listed.withColumn("member", member), _matching(groups.where(way == "pattern"), objects), queried]
-    own = materialize(union_all(rows.select("group_id", "member") for rows in found).dropna().distinct())
+    named = union_all(rows.select("group_id", "kind", "member") for rows in found)
 
     invalid_query = F.concat_ws(": ", F.lit("invalid query"), "error")
     problem = (
         F.when(~kind.isin(*KINDS), "unknown kind")
-        .when(~F.col("logic").isin("and", "or"), "unknown logic")
-        .when(~way.isin("enumerated", "pattern", "query"), "unknown way of definition")
+        .when(~way.isin(*WAYS), "unknown way of definition")
+        .when((way == "pattern") & F.col("definition").isNull(), "no pattern")
         .when((way == "query") & ~F.col("is_text").eqNullSafe(kind == "stream"), invalid_query)
     )
-    has_own = F.when(way == "enumerated", F.col("count").isNotNull()).otherwise(F.col("definition").rlike(r"[^\s,]"))
     checked = join_lookup(groups, results.where(F.col("member").isNull()), "query_key", "left")
-    sized = checked.join(own.groupBy("group_id").count(), "group_id", "left")
-    described = sized.withColumns({"problem": problem, "has_own": has_own}).fillna(False, ["negated", "has_own"])
-    return materialize(described.select("group_id", "kind", "logic", "negated", "parent_id", "has_own", "problem")), own
+    described = checked.fillna(False, "negated").select("group_id", "kind", "logic", "negated", problem.alias("problem"))
+    return described, join_lookup(named, objects, ["kind", "member"], "left_semi").drop("kind")
 
 
 def _matching(groups: DataFrame, objects: DataFrame) -> DataFrame:
@@ -109,41 +136,36 @@ def _matching(groups: DataFrame, objects: DataFrame) -> DataFrame:
     placed = join_lookup(objects, patterns.select("kind", "start", "length").distinct(), "kind")
     met = join_lookup(placed.withColumn("run", F.substr("code", "start", "length")), patterns, ["kind", *anchors])
     matches = met.where(F.like("code", F.replace("pattern", F.lit("\\"), F.lit("\\\\"))))
-    return join_lookup(matches, uses, ["kind", "pattern"]).select("group_id", "member")
+    return join_lookup(matches, uses, ["kind", "pattern"])
 
 
-def _resolve(groups: DataFrame, own: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Combine parts from the innermost groups outwards. Returns the sets, and the groups that contain themselves.
+def _resolve(groups: DataFrame, own: DataFrame) -> DataFrame:
+    """The sets of all groups, from the deepest outwards. A level reads only its own rows and the level below.
 
     A complement is never spelled out here. A set is a head row without a ``member``, which says if it is ``inverted``,
-    and a row for each exception to that. A part sends its group the same rows as votes: its head counts 1 for everyone
-    if it is inverted, and each exception counts 1 or -1 for one member.
+    and a row for each exception to that.
     """
-    parents = groups.select(F.col("group_id").alias("parent_id"), "kind", F.col("group_id").alias("whole"))
-    wholes = parents.join(groups.select("parent_id").distinct(), "parent_id", "left_semi")
-    pending = materialize(join_lookup(groups, wholes, ["parent_id", "kind"], "left"))
-    heads = pending.selectExpr("group_id", "CAST(NULL AS string) AS member", "0 AS vote", "INT(has_own) AS n_parts")
-    votes = heads.union(own.selectExpr("group_id", "member", "1", "0"))
-    levels, table = [], RollingTable()
-    while True:
-        waiting = pending.select(F.col("whole").alias("group_id")).distinct()
-        ready = pending.join(waiting, "group_id", "left_anti")
-        if levels and ready.isEmpty():
-            return union_all(levels).drop("whole"), pending.select("group_id")
-        levels.append(materialize(_count_votes(ready, votes)))
-        vote = "CASE WHEN member IS NULL THEN INT(inverted) WHEN inverted THEN -1 ELSE 1 END"
-        parts = levels[-1].dropna(subset=["whole"])
-        votes = votes.union(parts.selectExpr("whole", "member", vote, "INT(member IS NULL)"))
-        pending = table.advance(pending.join(waiting, "group_id", "left_semi"))
-
-
-def _count_votes(groups: DataFrame, votes: DataFrame) -> DataFrame:
-    is_head = F.col("member").isNull()
-    totals = votes.where(is_head).groupBy("group_id").agg(F.sum("vote").alias("base"), F.sum("n_parts").alias("n"))
+    own = materialize(join_lookup(own, groups.select("group_id", "depth"), "group_id"), by="depth")
+    levels = [literal_rows(groups.sparkSession, [], _SETS)]
+    for depth in range(groups.agg(F.max("depth")).first()[0] or 0, -1, -1):
+        at_depth = F.col("depth") == depth
+        levels.append(materialize(_count_votes(groups.where(at_depth), own.where(at_depth), levels[-1])))
+    return union_all(levels)
+
+
+def _count_votes(groups: DataFrame, own: DataFrame, parts: DataFrame) -> DataFrame:
+    """The sets of some groups. An inverted part votes for everyone, and an exception for or against one member."""
+    is_head, whole = F.col("member").isNull(), F.col("whole").alias("group_id")
+    totals = F.count("*").alias("n"), F.count_if("inverted").alias("base"), F.count("problem").alias("n_broken")
+    counted = groups.join(parts.where(is_head).groupBy(whole).agg(*totals), "group_id", "left")
     quorum = F.when(F.col("logic") == "and", F.greatest("n", F.lit(1))).otherwise(1)
-    lack = (quorum - F.col("base")).alias("lack")
-    rules = groups.join(totals, "group_id").select("group_id", "whole", "negated", lack)
-    rules = rules.withColumn("inverted", (F.col("lack") <= 0) != F.col("negated"))
-    tallies = join_lookup(votes.where(~is_head), rules, "group_id").groupBy(*rules.columns, "member")
-    exceptions = tallies.agg(F.sum("vote").alias("votes")).where("(votes >= lack) <> (0 >= lack)")
-    return exceptions.unionByName(rules, allowMissingColumns=True).select("group_id", "member", "inverted", "whole")
+    problem = F.coalesce("problem", F.when(F.col("n_broken") > 0, "broken subgroup")).alias("problem")
+    rules = counted.select("group_id", "whole", "negated", problem, (quorum - F.zeroifnull("base")).alias("lack"))
+    rules = rules.withColumn("inverted", F.expr("problem IS NULL AND (lack <= 0) <> negated"))
+
+    votes = parts.where(~is_head).selectExpr("whole", "member", "if(inverted, -1, 1)", "false")
+    votes = own.selectExpr("group_id", "member", "0 AS vote", "true AS is_own").union(votes)
+    tallies = votes.groupBy("group_id", "member").agg(F.sum("vote").alias("votes"), F.bool_or("is_own").alias("is_own"))
+    judged = join_lookup(tallies, rules.where(F.col("problem").isNull()), "group_id")
+    exceptions = judged.where("(is_own OR votes >= lack) <> (lack <= 0)")
+    return exceptions.unionByName(rules, allowMissingColumns=True).select(parts.columns)

@@ -205,5 +205,5 @@ def prerequisite_closure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The members of all groups of subjects, majors, programs and students."""
-    return expand_groups(open_records(spark, data_dir)).members
+    """The members of all groups of subjects, majors, programs and students, and the groups that are broken."""
+    return expand_groups(open_records(spark, data_dir)).listing()

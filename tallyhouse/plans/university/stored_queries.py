@@ -6,6 +6,7 @@ import re
 from collections.abc import Mapping
 from functools import partial
 from itertools import batched
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +18,62 @@ from tallyhouse.sources.scratch import scratch_folder
 
 _RESULTS = "query_key string, is_text boolean, member string, error string"
 
-# Calls of Java methods, and the clause that could spell their names indirectly. Planning alone might run these.
-_REFLECTION = re.compile(r"(java_method|reflect|identifier)[`\s]*(\(|/\*|--)", re.IGNORECASE)
-# The lines of an analysed plan that read a table, view or file, or that run a script or a user's function.
-_OUTSIDE = re.compile(r"(?m)^[\s:|+-]*(View|Relation\w*|ScriptTransformation|SubqueryAlias \S+\.\S+) |Hive\w+#")
+# The built-in functions that call Java methods.
+_REFLECTIVE = ("java_method", "reflect", "try_reflect")
+# In the JSON of a parsed plan: one of those, a function of the shared catalog, a computed name, or a script.
+_CALLS_OUT = re.compile(
+    rf'\.UnresolvedFunction","num-children":\d+,"nameParts":"\[({"|".join(_REFLECTIVE)}|[^"]*, [^"]*)\]"'
+    r'|"class":"[\w.]*(WithUnresolvedIdentifier|ScriptTransformation)"',
+    re.IGNORECASE,
+)
+# The lines of an analysed plan that read a table, view or file, or that run a user's function.
+_OUTSIDE = re.compile(r"(?m)^[\s:|+-]*(View|Relation\w*|SubqueryAlias \S+\.\S+) |Hive\w+#")
+
+
+class Sandbox:
+    """A session of its own for stored queries, with the caller's settings but none of its views or functions.
+
+    It substitutes no ``${...}``, so a text runs exactly as it was checked. The functions that call Java methods are
+    removed from it, so that no spelling of their names can reach them.
+    """
+
+    def __init__(self, spark: SparkSession, tables: Mapping[str, DataFrame]):
+        self._session, self._names = spark.newSession(), ", ".join(tables)
+        for name, value in spark.conf.getAll.items():
+            if spark.conf.isModifiable(name):
+                self._session.conf.set(name, value)
+        self._session.conf.set("spark.sql.variable.substitute", "false")
+        state = self._session._jsparkSession.sessionState()
+        self._parser = state.sqlParser()
+        for name in _REFLECTIVE:
+            state.functionRegistry().dropFunction(self._parser.parseFunctionIdentifier(name))
+        for name, table in tables.items():
+            table.createGlobalTempView(handover := f"handover_{uuid4().hex}")
+            self._session.table(f"global_temp.{handover}").createTempView(name)
+            spark.catalog.dropGlobalTempView(handover)
+        self._stand_ins = ", ".join(
+            f"{name} AS (SELECT {', '.join(f'CAST(NULL AS {kind}) AS {column}' for column, kind in table.dtypes)})"
+            for name, table in tables.items()
+        )
+
+    def query(self, text: str) -> DataFrame:
+        """The result of one read-only query that returns a column of integers or text and reads only the tables.
+
+        Its functions are checked as Spark parses them, before any is looked up. Spark then plans it over stand-ins that
+        read nothing, so whatever that plan reads is out of bounds. A query that fails a check raises ``ValueError`` or
+        one of Spark's own errors.
+        """
+        text = text.strip().removesuffix(";")
+        if _CALLS_OUT.search(self._parser.parseQuery(text).toJSON()):
+            raise ValueError("A stored query may not call code outside SQL")
+        subquery = f"SELECT * FROM (\n{text}\n)"
+        (plans,) = self._session.sql(f"EXPLAIN EXTENDED WITH {self._stand_ins} {subquery}").collect()
+        if _OUTSIDE.search(plans[0]):
+            raise ValueError(f"A stored query may read only {self._names}")
+        result = self._session.sql(subquery)
+        if len(result.schema) != 1 or not isinstance(result.schema[0].dataType, (IntegralType, StringType)):
+            raise ValueError("A stored query must return one column of integers or text")
+        return result
 
 
 def query_key(text: str) -> Column:
@@ -32,16 +85,16 @@ def run_stored_queries(texts: DataFrame, tables: Mapping[str, DataFrame], chunk_
     """Run each distinct text of a one-column frame over ``tables``, any number of them, a chunk at a time.
 
     Each query has one row without a ``member``, which holds its ``error`` or tells whether its result ``is_text``. Its
-    distinct non-null values follow as text. A query that is refused or fails spoils only itself.
+    non-null values follow as text, repeats included. Each is a job of its own, so one that fails spoils only itself.
     """
     spark = texts.sparkSession
-    folder = scratch_folder(spark, "queries")
+    folder, sandbox = scratch_folder(spark, "queries"), Sandbox(spark, tables)
 
     def run(text: str, key: str) -> tuple:
         try:
-            result = checked_query(spark, text, tables).toDF("member")
+            result = sandbox.query(text).toDF("member")
             members = result.select(F.lit(key).alias("query_key"), F.col("member").cast("string"))
-            members.dropna().distinct().write.parquet(f"{folder}/members-{key}")
+            members.dropna().write.parquet(f"{folder}/members-{key}")
         except (*QUERY_ERRORS, ValueError) as error:
             return key, None, None, root_cause(error)
         return key, isinstance(result.schema[0].dataType, StringType), None, None
@@ -51,29 +104,3 @@ def run_stored_queries(texts: DataFrame, tables: Mapping[str, DataFrame], chunk_
         outcomes = run_concurrently(spark, [partial(run, *row) for row in chunk])
         literal_rows(spark, outcomes, _RESULTS).write.parquet(f"{folder}/outcomes-{number}")
     return spark.read.schema(_RESULTS).parquet(folder, recursiveFileLookup=True)
-
-
-def checked_query(spark: SparkSession, text: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The result of one read-only query that returns a column of integers or text and reads nothing but ``tables``.
-
-    Spark first plans it over stand-ins that read nothing, so whatever that plan reads is out of bounds. Anything else
-    raises ``ValueError`` or one of Spark's own errors.
-    """
-    text = text.strip().removesuffix(";")
-    if _REFLECTION.search(text):
-        raise ValueError("A stored query may not call code outside SQL")
-    subquery = f"SELECT * FROM (\n{text}\n)"
-    stand_ins = ", ".join(
-        f"{name} AS (SELECT {', '.join(f'CAST(NULL AS {kind}) AS {column}' for column, kind in table.dtypes)})"
-        for name, table in tables.items()
-    )
-    schema = spark.sql(f"WITH {stand_ins} {subquery}").schema
-    if len(schema) != 1 or not isinstance(schema[0].dataType, (IntegralType, StringType)):
-        raise ValueError("A stored query must return one column of integers or text")
-    # Parsed by itself as well, since a text with stray brackets could pass inside another query.
-    spark.sql(f"EXPLAIN {text}")
-    plans = spark.sql(f"EXPLAIN EXTENDED WITH {stand_ins} {subquery}").first()[0]
-    if _OUTSIDE.search(plans):
-        raise ValueError(f"A stored query may read only {', '.join(tables)}")
-    scope = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
-    return spark.sql(f"WITH {scope} " + subquery.replace("{", "{{").replace("}", "}}"), **tables)

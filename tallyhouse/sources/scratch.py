@@ -54,14 +54,14 @@ def shuffles_released(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute a frame once into a scratch table and go on from there.
+def materialize(df: DataFrame, by: str | None = None) -> DataFrame:
+    """Compute a frame once into a scratch table, partitioned ``by`` a column if one is given, and go on from there.
 
     This cuts the lineage and survives the loss of executors, like ``checkpoint()``. A written table also lets later
     steps read single columns, and gives the planner a measured size where a checkpoint keeps the old estimate, which
     in a loop of joins grows without bound.
     """
-    return _write(df, _new_folder(df.sparkSession, "step"))
+    return _write(df, _new_folder(df.sparkSession, "step"), by)
 
 
 class RollingTable:
@@ -89,6 +89,6 @@ def _new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
     return folder
 
 
-def _write(df: DataFrame, folder: TemporaryFolder) -> DataFrame:
-    df.write.parquet(folder.path, mode="append")
+def _write(df: DataFrame, folder: TemporaryFolder, by: str | None = None) -> DataFrame:
+    df.write.parquet(folder.path, mode="append", partitionBy=by)
     return df.sparkSession.read.schema(df.schema).parquet(folder.path)

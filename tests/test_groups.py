@@ -8,7 +8,7 @@ from random import Random
 import pytest
 
 from tallyhouse.plans.university.groups import expand_groups
-from tallyhouse.plans.university.stored_queries import checked_query
+from tallyhouse.plans.university.stored_queries import Sandbox
 from tallyhouse.session import QUERY_ERRORS
 from tests.support import bag, frame, rows
 from tests.test_university import records
@@ -39,51 +39,83 @@ def catalogue(groups: list[tuple], members: list[tuple]):
 
 def test_nested_groups_equal_their_evaluation_with_sets():
     random, groups = Random(3), []
-    for number in range(70):
+    valid = [text for text, members in QUERIES.items() if members is not None]
+    for number in range(150):
         way = random.choice(["enumerated", "pattern", "query"])
-        definition = random.choice(PATTERNS if way == "pattern" else list(QUERIES))
-        logic, negated = random.choice([None, "and", "or"]), random.choice([None, False, True])
+        definition = random.choice(PATTERNS if way == "pattern" else [*QUERIES, *valid * 6])
+        logic, negated = random.choice([None, "and", "and", "or", "AND"]), random.choice([None, False, True])
         groups.append((number, None, "subject", logic, way, negated, number // 3 - 4, definition))
-    listed = [(random.randrange(75), random.randint(1, 6)) for _ in range(120)]
+    listed = [(random.randrange(155), random.randint(1, 6)) for _ in range(150)]
 
     def evaluate(number: int) -> set[int] | None:
         _, _, _, logic, way, negated, _, definition = groups[number]
-        if way == "query":
-            parts = [QUERIES[definition]]
-        elif way == "pattern" and definition:
+        if way == "query" or (way == "pattern" and definition is None):
+            own = QUERIES[definition]
+        elif way == "pattern":
             patterns = [re.escape(item.strip()).replace("_", ".").replace("%", ".*") for item in definition.split(",")]
-            parts = [{member for member, code in CODES.items() if re.fullmatch("|".join(patterns), code)}]
+            own = {member for member, code in CODES.items() if re.fullmatch("|".join(patterns), code)}
         else:
-            own = {member for group, member in listed if group == number and way == "enumerated"}
-            parts = [own & CODES.keys()] if own else []
-        if None in parts:
+            own = {member for group, member in listed if group == number} & CODES.keys()
+        parts = [evaluate(child[0]) for child in groups if child[6] == number]
+        if None in (own, *parts):
             return None
-        parts += [part for child in groups if child[6] == number and (part := evaluate(child[0])) is not None]
-        combined = (set.intersection if logic == "and" else set.union)(*parts or [set()])
+        combined = own | (set.intersection if logic == "and" else set.union)(*parts or [set()])
         return CODES.keys() - combined if negated else combined
 
-    members, problems = expand_groups(catalogue(groups, listed), chunk_size=2)
     expected = {number: evaluate(number) for number in range(len(groups))}
-    assert bag(members) == bag((n, "subject", member, CODES[member]) for n in expected for member in expected[n] or ())
-    assert {row.group_id for row in problems.collect()} == {n for n in expected if expected[n] is None}
+    assert bag(expand_groups(catalogue(groups, listed), chunk_size=2).listing()) == bag(
+        (number, "subject", member, CODES.get(member), "broken" if members is None else "resolved")
+        for number, members in expected.items()
+        for member in members or [None]
+    )
 
 
 def test_every_kind_is_resolved_and_broken_groups_are_reported():
     groups = [
         (1, None, "stream", None, "query", False, None, "SELECT stream_code FROM streams WHERE stream_name = 'a'"),
         (2, None, "stream", None, "enumerated", True, None, None),
-        (3, None, "student", None, "pattern", False, 1, "313_"),
+        (3, None, "student", None, "query", False, 1, "SELECT person_id FROM people"),
         (4, None, "program", None, "enumerated", False, 5, None),
         (5, None, "program", None, "enumerated", False, 6, None),
         (6, None, "program", None, "enumerated", False, 5, None),
-        (7, None, "Subject", None, "enumerated", True, None, None),
-        (8, None, "subject", "AND", "enumerated", True, None, None),
+        (7, None, "Subject", None, "enumerated", True, 1, None),
+        (8, None, "subject", "and", "enumerated", True, None, None),
+        (9, None, "subject", None, "pattern", False, 8, None),
+        (10, None, "student", None, "pattern", False, None, "%"),
+        (11, None, "program", None, "enumerated", False, 4, None),
     ]
-    members, problems = expand_groups(catalogue(groups, [(2, None, None, "A"), (2, 1, None, None), (4, None, 1, None)]))
+    members, judged = expand_groups(catalogue(groups, [(2, None, None, "A"), (2, 1, None, None), (11, None, 1, None)]))
     streams = [(1, "stream", None, "A"), (2, "stream", None, "B")]
-    students = [(3, "student", 0, "3130"), (3, "student", 1, "3131")]
-    assert bag(members) == bag([*streams, *students, (4, "program", 1, "3978")])
-    assert dict(rows(problems)) == {5: "circular", 6: "circular", 7: "unknown kind", 8: "unknown logic"}
+    students = [(3, "student", 0, None), (3, "student", 1, None)]
+    assert bag(members) == bag([*streams, *students, (4, "program", 1, "3978"), (11, "program", 1, "3978")])
+    problems = {5: "circular", 6: "circular", 7: "unknown kind", 8: "broken subgroup", 9: "no pattern"}
+    assert dict(rows(judged.select("group_id", "problem").dropna())) == problems
+
+
+@pytest.fixture(scope="module")
+def sandbox(spark):
+    return Sandbox(spark, {"allowed": frame("n int", [(1,)])})
+
+
+@pytest.mark.parametrize("literal", ["${system:java.version}", "java_method(", "{allowed}; -- reflect("])
+def test_a_literal_stays_as_it_is_written(sandbox, literal):
+    assert rows(sandbox.query(f"SELECT '{literal}' FROM allowed; ")) == [(literal,)]
+
+
+@pytest.mark.parametrize(
+    "template",
+    [
+        "SELECT java_${x}method(%s)",
+        "SELECT * FROM VALUES (java_method(%s))",
+        "SELECT max(n) OVER w FROM allowed WINDOW w AS (ORDER BY reflect(%s))",
+        "SELECT n FROM allowed LIMIT length(nvl(try_reflect(%s), 'a'))",
+        "EXECUTE IMMEDIATE \"SELECT java_method(%s)\"",
+    ],
+)
+def test_no_java_method_runs(spark, sandbox, template):
+    with pytest.raises((*QUERY_ERRORS, ValueError)):
+        sandbox.query(template % "'java.lang.System', 'setProperty', 'stored.query.ran', 'yes'").collect()
+    assert rows(spark.sql("SELECT java_method('java.lang.System', 'getProperty', 'stored.query.ran', 'no')")) == [("no",)]
 
 
 @pytest.mark.parametrize(
@@ -102,9 +134,9 @@ def test_every_kind_is_resolved_and_broken_groups_are_reported():
         "DROP VIEW secrets",
     ],
 )
-def test_a_stored_query_is_kept_to_its_tables(spark, tmp_path, text):
+def test_a_stored_query_is_kept_to_its_tables(spark, sandbox, tmp_path, text):
     frame("n int", [(7,)]).createOrReplaceTempView("secrets")
     spark.table("secrets").write.parquet(str(tmp_path / "secrets"))
     with pytest.raises((*QUERY_ERRORS, ValueError)):
-        checked_query(spark, text.format(folder=tmp_path / "secrets"), {"allowed": frame("n int", [(1,)])})
+        sandbox.query(text.format(folder=tmp_path / "secrets"))
     assert spark.catalog.tableExists("secrets")
