@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse.functions.names import column
+from tallyhouse.operators.columns import with_computed_once
+from tallyhouse.sources.csv_splits import field_text, read_records, written_fields
+from tallyhouse.sources.schemas import as_struct
+from tallyhouse.sources.scratch import materialize
 
 # A quote inside a quoted field is doubled, and no other character escapes anything.
 _DIALECT = {
@@ -33,18 +37,29 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.options(**_DIALECT, lineSep="\n").csv(path)
 
 
-def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | str | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str | list[str], schema: StructType | str | None = None, split: bool = True
+) -> DataFrame:
     """Read CSV files whose fields may span lines. A wrong header or a malformed record is an error.
 
-    Without a schema, one extra pass over all records finds each column's type, and every empty field is null.
-    A file with multi-line fields can't be split, so a large export should consist of many files. Their records may
-    end in LF or in CRLF, but all alike.
+    Without a schema, one extra pass over all records finds each column's type, and every empty field is null. Records
+    may end in LF or in CRLF, but all alike.
+
+    A file of any size is read by many tasks (see ``csv_splits``), which takes a second scan and a shuffle. An export
+    that already consists of many files is read faster without ``split``, one task to a file. Only that way tolerates
+    a quote inside an unquoted field.
     """
     ending = _line_ending(spark, path)
     reader = spark.read.options(**_DIALECT, lineSep=ending, multiLine=True, mode="FAILFAST", enforceSchema=False)
+    if schema is not None and split:
+        return _parsed(read_records(spark, path, ending), as_struct(schema))
     if schema is not None:
         return reader.schema(schema).csv(path, nullValue=_NULL_MARKER)
-    return with_inferred_types(reader.csv(path))
+    text = reader.csv(path)
+    if split:
+        fields = _parsed(read_records(spark, path, ending), text.schema)
+        text = materialize(fields.select(*[F.nullif(column(name), F.lit("")).alias(name) for name in text.columns]))
+    return with_inferred_types(text)
 
 
 def with_inferred_types(text: DataFrame) -> DataFrame:
@@ -57,6 +72,32 @@ def with_inferred_types(text: DataFrame) -> DataFrame:
     return text.select(*[column(name).cast(kind).alias(name) for name, kind in zip(text.columns, types)])
 
 
+def _parsed(records: DataFrame, schema: StructType) -> DataFrame:
+    """The rows of ``read_records``. Fields that aren't text are converted by Spark's CSV parser, as in a whole file."""
+    record, fields = F.col("record"), F.col("fields")
+    is_whole = (F.size(fields) == len(schema)) & (F.array_join(fields, ",") == record)
+    names = F.transform(fields, lambda field: F.lower(F.coalesce(field_text(field), F.lit(""))))
+    # Spark names a column without a header _c0, _c1 and so on.
+    wanted = F.lit(["" if name == f"_c{place}" else name.lower() for place, name in enumerate(schema.names)])
+
+    def refusal(reason: str) -> Column:
+        return F.raise_error(F.concat(F.lit(reason), F.left(record, F.lit(200))))
+
+    is_data = (
+        F.when(~is_whole, refusal(f"A CSV record doesn't have {len(schema)} well-quoted fields: "))
+        .when(~F.col("is_header"), True)
+        .when(names != wanted, refusal("A CSV header doesn't match the schema: "))
+    )
+    typed = {place: field.dataType for place, field in enumerate(schema) if not isinstance(field.dataType, StringType)}
+    # A first field that is never empty keeps the parser from taking the line for a blank one.
+    line = F.concat_ws(",", F.lit("x"), *[fields[place] for place in typed])
+    kinds = StructType([StructField(f"at{place}", kind) for place, kind in {"": StringType(), **typed}.items()])
+    converted = F.from_csv(line, kinds.toDDL(), {"escape": '"', "mode": "FAILFAST", "nullValue": _NULL_MARKER})
+    rows = with_computed_once(records, "fields", written_fields(record)).where(is_data).withColumn("typed", converted)
+    values = [F.col(f"typed.at{place}") if place in typed else field_text(fields[place]) for place in range(len(schema))]
+    return rows.select(*values).toDF(*schema.names)
+
+
 def _line_ending(spark: SparkSession, path: str | list[str]) -> str:
     """How a header ends. Left to find that out by itself, the reader would also turn CRLF inside quotes into LF."""
     header = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0").first()

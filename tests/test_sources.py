@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import partial
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
@@ -19,7 +20,10 @@ PIECES = ["", " ", '"', ",", "\\", "\t", "\n", "\r", "N", "n", "#", "\x00", "
 TEXTS = [None, "x" * 70_000, *sorted({"".join(pieces) for pieces in product(PIECES, repeat=3)})]
 
 
-@pytest.mark.parametrize(("write", "read"), [(write_csv, read_csv), (write_dump, read_dump), (write_json, read_json)])
+@pytest.mark.parametrize(
+    ("write", "read"),
+    [(write_csv, read_csv), (write_csv, partial(read_csv, split=False)), (write_dump, read_dump), (write_json, read_json)],
+)
 def test_every_value_survives_the_file(spark, tmp_path, write, read):
     schema = "first string, n bigint, x double, flag boolean, day date, last string"
     numbers = [(2**63 - 1, 0.1 + 0.2, True, date(1500, 3, 1)), (-1, 5e-324, False, date(2020, 2, 29)), (None,) * 4]
@@ -28,11 +32,12 @@ def test_every_value_survives_the_file(spark, tmp_path, write, read):
     assert bag(read(spark, str(tmp_path / "out"), schema)) == bag(records)
 
 
-def test_csv_types_are_inferred_from_all_records(spark, tmp_path):
+@pytest.mark.parametrize("split", [False, True])
+def test_csv_types_are_inferred_from_all_records(spark, tmp_path, split):
     lines = ["whole,wide,late_float,late_text,day,flag,suffix,blank"]
     lines += ["1,1,1,1,2015-03-04,true,3d,"] * 2000 + [f'-2,{10**30},1e3,x,2015-03-05,false,4f,""']
     (tmp_path / "export.csv").write_bytes("\r\n".join(lines).encode())
-    types = [kind for _, kind in read_csv(spark, str(tmp_path)).dtypes]
+    types = [kind for _, kind in read_csv(spark, str(tmp_path), split=split).dtypes]
     assert types == ["bigint", "decimal(38,0)", "double", "string", "string", "string", "string", "string"]
 
 
@@ -40,6 +45,8 @@ def test_csv_types_are_inferred_from_all_records(spark, tmp_path):
 def test_csv_with_a_wrong_header_or_record_fails(spark, tmp_path, text):
     (tmp_path / "export.csv").write_text(text)
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_csv(spark, str(tmp_path), "a int, b int", split=False).collect()
+    with pytest.raises(Exception, match="CSV header|CSV record|MALFORMED_RECORD"):
         read_csv(spark, str(tmp_path), "a int, b int").collect()
 
 
@@ -81,14 +88,15 @@ def test_a_scope_removes_only_the_folders_made_inside_it(spark):
     assert outside.exists() and not inside.exists()
 
 
-def test_line_breaks_in_fields_survive_a_file_whose_records_end_in_crlf(spark, tmp_path):
+@pytest.mark.parametrize("split", [False, True])
+def test_line_breaks_in_fields_survive_a_file_whose_records_end_in_crlf(spark, tmp_path, split):
     (tmp_path / "a.csv").write_bytes(b'n,s\r\n1,"x\r\ny"\r\n2,"x\ny\r"\r\n3,bare\r\n4,\r\n5,""\r\n6,"\r\n"')
     (tmp_path / "b.csv").write_bytes(b'n,s\n7,"x\r\ny"\n8,bare\n')
     texts = ["x\r\ny", "x\ny\r", "bare", None, "", "\r\n", "x\r\ny", "bare"]
-    with_crlf, with_lf = (read_csv(spark, str(tmp_path / name), "n int, s string") for name in ("a.csv", "b.csv"))
+    with_crlf, with_lf = (read_csv(spark, f"{tmp_path}/{name}.csv", "n int, s string", split) for name in "ab")
     assert bag(with_crlf.union(with_lf)) == bag(enumerate(texts, 1))
     with pytest.raises(Exception, match="CSV header"):
-        read_csv(spark, str(tmp_path), "n int, s string").collect()
+        read_csv(spark, str(tmp_path), "n int, s string", split=False).collect()
 
 
 @pytest.mark.parametrize(
