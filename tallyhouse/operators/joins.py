@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import column
-from tallyhouse.operators.lookups import join_requests, join_tiled
+from tallyhouse.operators.lookups import join_tiled
 from tallyhouse.operators.sizing import shuffle_partitions
+from tallyhouse.operators.skew import join_requests
 from tallyhouse.sources.scratch import materialize
 
 

@@ -2,7 +2,8 @@
 
 Adaptive execution splits a hot key by the compressed size of its input. It overlooks a mass of identical rows, and
 small rows that each have many matches. These joins salt their keys instead. They are lazy and the same at every size,
-and whether a side is small enough to broadcast is left to Spark.
+and whether a side is small enough to broadcast is left to Spark. They read their inputs once; ``skew.join_requests``
+reads them twice, and in return splits a key as far as it takes and repeats no other.
 """
 
 from __future__ import annotations
@@ -31,18 +32,6 @@ def join_lookup(
     return salted.join(_repeated(lookup, n_salts), [*keys, "_salt"], how).drop("_salt")
 
 
-def join_requests(
-    requests: DataFrame, answers: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner"
-) -> DataFrame:
-    """An inner or left join of small rows that have large answers, salted by ``row_id``.
-
-    The number of tasks is fixed, or Spark would merge them by the size of the requests before the answers are added.
-    """
-    salted = requests.withColumn("_salt", _salt(keys, F.hash(row_id), N_SALTS))
-    dealt = salted.repartition(shuffle_partitions(requests), *keys, "_salt")
-    return dealt.join(_repeated(answers, N_SALTS), [*keys, "_salt"], how).drop("_salt")
-
-
 def with_group_summary(df: DataFrame, keys: Sequence[str], row_id: str, *aggregates: Column) -> DataFrame:
     """Each row with a non-null key beside aggregates of its group, as a window would give them, but salted.
 

@@ -12,9 +12,12 @@ alike on any amount of data. It reads its inputs once more: materialize one that
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tallyhouse.functions.names import column
 from tallyhouse.operators.sizing import shuffle_partitions
@@ -37,21 +40,28 @@ def join_requests(
     unnested, or 1. Leave it out if a key has at most one small answer; the census then needn't read the answers.
 
     Requests are dealt by ``row_id`` and their partition, which a retried task repeats. The number of tasks is fixed,
-    or Spark would merge them by the size of the requests before the answers are added.
+    or Spark would merge them by the size of the requests before the answers are added. Keys are compared in the types
+    that the requests have, and null matches nothing.
     """
+    typed_keys = _typed_keys(keys, requests)
+    # With one key of the same type on both sides, Spark has nothing to fold or convert, and keeps the partitioning.
+    kinds = [*(requests.schema[key].dataType for key in keys), IntegerType(), IntegerType()]
+    tile_type = StructType([StructField(str(place), kind) for place, kind in enumerate(kinds)]).toNullable()
+    tile = F.struct(*typed_keys, "_row", "_column").cast(tile_type).alias("_tile")
     grids = F.broadcast(hot_keys(requests, answers, keys, size, split_answers=how == "inner"))
 
     def tiled(rows: DataFrame, own: str, every: str, seed: Sequence[str]) -> DataFrame:
-        placed = rows.join(grids, _key_hash(keys, requests) == F.col("_hash"), "left")
+        placed = rows.join(grids, F.xxhash64(*typed_keys) == F.col("_hash"), "left")
         n_own, n_every = F.col(f"_n{own}s"), F.coalesce(f"_n{every}s", F.lit(1))
         dealt = F.when(n_own > 1, F.pmod(F.hash(*map(column, seed), F.spark_partition_id()), n_own)).otherwise(0)
         copies = placed.withColumn(own, dealt).withColumn(every, F.explode(F.sequence(F.lit(0), n_every - 1)))
-        return copies.select(*map(column, rows.columns), "_row", "_column")
+        return copies.select(*map(column, rows.columns), tile)
 
-    tile = [*keys, "_row", "_column"]
-    left = tiled(requests, "_row", "_column", [row_id]).repartition(shuffle_partitions(requests), *map(column, tile))
-    right = tiled(answers, "_column", "_row", keys if size is None else answers.columns)
-    return left.join(right, tile, how).drop("_row", "_column")
+    keyed = answers.where(reduce(and_, [key.isNotNull() for key in typed_keys]))
+    left = tiled(requests, "_row", "_column", [row_id]).repartition(shuffle_partitions(requests), "_tile")
+    right = tiled(keyed, "_column", "_row", keys if size is None else answers.columns).drop(*keys)
+    joined = left.join(right, "_tile", how).drop("_tile")
+    return joined.select(*map(column, keys), *[column(name) for name in joined.columns if name not in keys])
 
 
 def hot_keys(
@@ -61,8 +71,9 @@ def hot_keys(
 
     All the work makes ``TILES_PER_TASK`` tiles per task, so fewer keys than that can exceed one. This bounds the
     result whatever the data. A grid is shaped so that it repeats few rows, and has no more bands than rows to deal.
+    Keys that share a hash merely share a grid.
     """
-    hashed = _key_hash(keys, requests).alias("_hash")
+    hashed = F.xxhash64(*_typed_keys(keys, requests)).alias("_hash")
     asked = requests.select(hashed, F.lit(1).alias("asked"))
     if size is None:
         census = asked.groupBy("_hash").agg(F.count("*").alias("n_asked"), *map(F.expr, ("1 AS n_given", "1 AS size")))
@@ -84,6 +95,5 @@ def hot_keys(
     return hot.select("_hash", n_rows.cast("int").alias("_n_rows"), n_columns.cast("int").alias("_n_columns"))
 
 
-def _key_hash(keys: Sequence[str], typed_like: DataFrame) -> Column:
-    """A fixed-size stand-in for a key. Keys that share one merely share a grid."""
-    return F.xxhash64(*[column(key).try_cast(typed_like.schema[key].dataType) for key in keys])
+def _typed_keys(keys: Sequence[str], requests: DataFrame) -> list[Column]:
+    return [column(key).try_cast(requests.schema[key].dataType) for key in keys]

@@ -11,6 +11,7 @@ from tallyhouse.plans.indicators.calls import (
     numbered_headers,
     observations,
     requested_collections,
+    requested_imports,
     screen_calls,
 )
 from tallyhouse.plans.indicators.replay import replay_calls
@@ -68,7 +69,7 @@ def rank_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to all ranking calls."""
     calls = _calls(spark, data_dir)
     requests = calls_with_verb(calls, "rank", "indicator_code", "obs_year", "top_spec")
-    return reads.rank_years(observations(first_imports(calls)), requests)
+    return reads.rank_years(observations(requested_imports(calls, "rank")), requests)
 
 
 def replayed_statuses(spark: SparkSession, data_dir: str) -> DataFrame:

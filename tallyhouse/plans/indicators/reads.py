@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import iso_stamp
 from tallyhouse.functions.specs import top_spec_count
 from tallyhouse.operators.joins import lookup_first
-from tallyhouse.operators.lookups import join_requests
 from tallyhouse.operators.ranking import sort_by_spec
+from tallyhouse.operators.skew import join_requests
 from tallyhouse.plans.indicators.calls import SORT_KEYS
 from tallyhouse.plans.indicators.responses import YEARS
 from tallyhouse.sources.store import TableStore
@@ -82,7 +82,7 @@ def rank_years(observations: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer requests (``call_id``, ``indicator_code``, ``obs_year``, ``top_spec``) with one year's entries."""
     years = year_orders(observations, "indicator_code", "indicator_value")
     asked = requests.select("call_id", "indicator_code", "obs_year", "top_spec")
-    answers = join_requests(asked, years, ["indicator_code", "obs_year"], row_id="call_id")
+    answers = join_requests(asked, years, ["indicator_code", "obs_year"], "call_id", size=F.size("as_given"))
     return answers.select("*", F.posexplode(ranked_entries()).alias("place", "entry")).select(
         "call_id",
         (F.col("place") + 1).alias("position"),

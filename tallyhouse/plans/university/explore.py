@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numeric import int_percent, rounded_ratio
 from tallyhouse.operators import aggregates, joins, merge, ranking
+from tallyhouse.operators.bloom import likely_matches
 from tallyhouse.operators.lookups import join_lookup
 from tallyhouse.operators.nesting import list_rows
 from tallyhouse.plans.university.progress import TERMS
-from tallyhouse.plans.university.records import PASS_MARK, VERSION_ORDER, attendance, open_records, pass_counts
+from tallyhouse.plans.university.records import PASS_MARK, VERSION_ORDER, open_records, pass_counts, with_course
 from tallyhouse.sources.catalog import read_table, register_views
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.store import TableStore
@@ -125,8 +126,10 @@ def people_who_taught(spark: SparkSession, data_dir: str) -> DataFrame:
 def active_program_enrolments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The program enrolments whose student took a course in that same semester."""
     records, semester = open_records(spark, data_dir), ["student_id", "semester_id"]
-    studied = attendance(records, records.courses, "semester_id").select(*semester).distinct()
-    return records.program_enrolments.join(studied, semester, "left_semi").select("enrolment_id", *semester)
+    enrolled = records.program_enrolments.select("enrolment_id", *semester)
+    feed = likely_matches(records.course_enrolments, enrolled, ["student_id"])
+    studied = likely_matches(with_course(feed, records.courses, "semester_id"), enrolled, semester)
+    return enrolled.join(studied.select(*semester).distinct(), semester, "left_semi").select(enrolled.columns)
 
 
 def unstaffed_courses(spark: SparkSession, data_dir: str) -> DataFrame:

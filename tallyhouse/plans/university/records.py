@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numeric import int_percent, rounded_ratio
 from tallyhouse.operators.aggregates import success_rate
+from tallyhouse.operators.bloom import likely_matches
 from tallyhouse.operators.lookups import join_lookup
 from tallyhouse.operators.merge import latest_rows
 from tallyhouse.sources.catalog import Catalog
@@ -43,10 +44,18 @@ def current_results(feed: DataFrame, *values: Column | str) -> DataFrame:
 
 
 def marks_in(records: Catalog, courses: DataFrame, students: DataFrame | None = None) -> DataFrame:
-    """The view ``marks`` for some courses and students. The feed is narrowed to them before versions are resolved."""
-    feed = join_lookup(records.course_enrolments, courses.select("course_id"), "course_id", "left_semi")
-    if students is not None:
-        feed = join_lookup(feed, students.select("student_id"), "student_id", "left_semi")
+    """The view ``marks`` for some courses and students. The feed is narrowed to them before versions are resolved.
+
+    Bloom filters drop nearly all other entries as they are read, so they aren't shuffled even where the courses and
+    students are too many to broadcast.
+    """
+    sides = {"course_id": courses, "student_id": students}
+    wanted = {key: rows.select(key) for key, rows in sides.items() if rows is not None}
+    feed = records.course_enrolments
+    for key, ids in wanted.items():
+        feed = likely_matches(feed, ids, [key])
+    for key, ids in wanted.items():
+        feed = join_lookup(feed, ids, key, "left_semi")
     return current_results(feed, within("mark", MARK_RANGE))
 
 

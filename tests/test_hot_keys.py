@@ -17,8 +17,9 @@ from tallyhouse.plans.learning.fail_risk import describe_enrolments
 from tallyhouse.plans.university import explore
 from tallyhouse.plans.university import queries as university
 from tallyhouse.plans.university.records import open_records
-from tests.support import data_dir, frame
+from tests.support import data_dir, shuffled_rows
 from tests.test_plans import plan
+from tests.test_skew import N_TASKS, imbalance
 
 
 @pytest.fixture(autouse=True)
@@ -38,13 +39,15 @@ def largest_share(hot_rows: DataFrame) -> float:
 
 
 @pytest.mark.parametrize("answer", [rank_years, lookup_values])
-def test_the_answers_for_a_hot_code_come_from_several_tasks(spark, answer):
-    schema = "id int, indicator_code string, indicator_value string, pos int, country string, year int, value double"
-    observations = frame(schema, [(1, "0", "Label", pos, "A", 2015, 1.0) for pos in range(3)])
+@pytest.mark.parametrize("n_collections", [1, 9000])
+def test_the_answers_for_a_hot_code_are_spread_evenly(spark, configure, answer, n_collections):
+    configure({"spark.sql.shuffle.partitions": str(N_TASKS), "spark.sql.adaptive.coalescePartitions.enabled": "true"})
+    entry = "'Label' AS indicator_value", "explode(array(0, 1, 2)) AS pos", "'A' AS country", "2015 AS year", "1D AS value"
+    observations = spark.range(n_collections).selectExpr("id", "string(id) AS indicator_code", *entry)
     code = "string(if(id % 3 = 0, 0, id)) AS indicator_code"
     arguments = code, "2015 AS obs_year", "'' AS top_spec", "'A' AS country"
-    requests = spark.range(0, 900, numPartitions=1).selectExpr("id AS call_id", *arguments)
-    assert largest_share(answer(observations, requests)) < 0.7
+    requests = spark.range(0, 9000, numPartitions=1).selectExpr("id AS call_id", *arguments)
+    assert imbalance(answer(observations, requests)) <= 3
 
 
 @pytest.mark.parametrize("hot", ["NULL", "0"])
@@ -74,9 +77,32 @@ def test_the_staff_with_one_supervisor_or_none_are_in_several_tasks(spark, tmp_p
 )
 def test_a_key_that_may_be_hot_is_only_joined_with_a_salt(spark, query, hot_keys):
     joins = re.findall(r"Join \[(.*?)\]", re.sub(r"#\d+L?", "", plan(query(spark, data_dir("sf0.001")))))
-    assert all(keys not in joins and f"{keys}, _salt" in joins for keys in hot_keys)
+    assert all(keys not in joins and {f"{keys}, _salt", f"xxhash64({keys}, 42)"} & {*joins} for keys in hot_keys)
 
 
 def test_the_intake_is_filtered_before_marks_are_resolved(spark):
     text = plan(university.intake_standing(spark, data_dir("sf0.001")))
     assert re.search(r"partial_max\(struct.*Join \[student_id[^\n]*LeftSemi", text, re.DOTALL)
+
+
+def test_the_entries_of_other_semesters_and_intakes_are_dropped_before_any_shuffle(spark):
+    folder = data_dir("sf0.01")
+    records = open_records(spark, folder)
+    feed = records.course_enrolments.join(records.course_terms.where("year = 2011 AND term = 'S1'"), "course_id")
+    intake = records.people.where("string(campus_no) LIKE '313%'").selectExpr("person_id AS student_id")
+    n_wanted = feed.join(intake, "student_id").count()
+    n_shuffled = max(shuffled_rows(university.intake_standing(spark, folder), "entry_id"))
+    assert 0 < n_wanted <= n_shuffled < n_wanted + 0.01 * records.course_enrolments.count()
+
+
+def test_the_entries_of_students_without_a_program_are_dropped_before_any_shuffle(spark, tmp_path):
+    tables = {
+        "course_enrolments": spark.range(20_000).selectExpr("id AS student_id", "0L AS course_id"),
+        "courses": spark.range(1).selectExpr("id AS course_id", "id AS semester_id"),
+        "program_enrolments": spark.range(200).selectExpr("id AS enrolment_id", "id AS student_id", "id % 2 AS semester_id"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    active = explore.active_program_enrolments(spark, str(tmp_path))
+    assert max(shuffled_rows(active, "student_id")) < 500
+    assert sorted(row.enrolment_id for row in active.collect()) == list(range(0, 200, 2))
