@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import iso_stamp
 from tallyhouse.functions.specs import is_sort_spec, top_spec_count
 from tallyhouse.operators.joins import lookup_first, union_all
-from tallyhouse.operators.lookups import join_requests
 from tallyhouse.operators.ranking import sort_by_spec
+from tallyhouse.operators.skew import join_requests
 from tallyhouse.plans.indicators.calls import SORT_KEYS
 from tallyhouse.plans.indicators.reads import ranked_entries, year_orders
 from tallyhouse.plans.indicators.replay import BAD_REQUEST, NOT_FOUND, OK
@@ -24,7 +24,7 @@ _ENTRY = ("country", "year", "value")
 
 
 def answer_requests(store_dir: str, requests: DataFrame) -> DataFrame:
-    """Answer requests from the store in a folder, which is only read.
+    """Answer requests from the store in a folder, which is only read. Ranges of ids that none names are skipped.
 
     A request has a unique ``call_id``, a ``verb`` and, as that needs them, an ``id``, ``obs_year``, ``country``,
     ``top_spec`` and ``sort_spec``. Each gives its HTTP ``status`` and one row per item, with a ``position`` from 1:
@@ -36,18 +36,19 @@ def answer_requests(store_dir: str, requests: DataFrame) -> DataFrame:
         raise FileNotFoundError(f"{store_dir} holds no store of collections")
     requests = materialize(requests)
     headers = snapshot.read("headers").select("id", "indicator_code", "indicator_value", iso_stamp("called_at"))
-    headers, entries = headers.toDF(*_HEADER), snapshot.read("entries")
+    headers = headers.toDF(*_HEADER)
+    entries = snapshot.read("entries", ranges=snapshot.ranges_of("entries", requests))
 
-    def asked(verb: str, *arguments: str) -> tuple[DataFrame, DataFrame]:
-        """The requests with a verb, and the headers of the collections that they name, joined with their entries."""
-        own = requests.where(F.col("verb") == verb).select("call_id", "id", *arguments)
-        return own, headers.join(own.select("id").distinct(), "id", "left_semi").join(entries, "id", "left")
+    def asked(verb: str, *arguments: str) -> DataFrame:
+        return requests.where(F.col("verb") == verb).select("call_id", *arguments)
 
+    named = headers.join(requests.select("id").distinct(), "id", "left_semi")
+    observations = materialize(named.join(entries, "id", "left"))
     outcomes = [
-        *_listings(requests.where("verb = 'list'").select("call_id", "sort_spec"), headers),
-        _fetches(*asked("get")),
-        _values(*asked("value", "country", "obs_year")),
-        _rankings(*asked("rank", "obs_year", "top_spec")),
+        *_listings(asked("list", "sort_spec"), headers),
+        _fetches(asked("get", "id"), observations),
+        _values(asked("value", "id", "country", "obs_year"), observations),
+        _rankings(asked("rank", "id", "obs_year", "top_spec"), observations),
     ]
     return union_all(outcomes)
 
@@ -62,7 +63,8 @@ def _listings(requests: DataFrame, headers: DataFrame) -> list[DataFrame]:
 
     def listing(text: str) -> DataFrame:
         numbered = sort_by_spec(headers, text, SORT_KEYS, tie_break="id").withColumn("order", F.lit(text))
-        return _rows(join_requests(numbered, sound, ["order"], row_id="id"), "list", F.lit(OK), F.col("position"))
+        answered = join_requests(sound.where(F.col("order") == text), numbered, ["order"], "call_id", size=F.lit(1))
+        return _rows(answered, "list", F.lit(OK), F.col("position"))
 
     unanswered = requests if headers.isEmpty() else requests.where(~is_sound)
     without_items = _rows(unanswered, "list", F.when(is_sound, OK).otherwise(BAD_REQUEST))
@@ -70,10 +72,10 @@ def _listings(requests: DataFrame, headers: DataFrame) -> list[DataFrame]:
 
 
 def _fetches(requests: DataFrame, observations: DataFrame) -> DataFrame:
-    entry = F.when(F.col("pos").isNotNull(), F.struct("pos", *_ENTRY))
-    documents = observations.groupBy(*_HEADER).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    answered = join_requests(requests, documents, ["id"], "call_id", "left")
-    return _items(answered, "get", F.when(F.col("entries").isNull(), NOT_FOUND).otherwise(OK), F.col("entries"))
+    wanted = observations.join(requests.select("id").distinct(), "id", "left_semi")
+    place = F.when(F.col("pos").isNotNull(), F.row_number().over(Window.partitionBy("id").orderBy("pos")))
+    answered = join_requests(requests, wanted.withColumn("place", place), ["id"], "call_id", "left", size=F.lit(1))
+    return _rows(answered, "get", F.when(F.col("indicator").isNull(), NOT_FOUND).otherwise(OK), F.col("place"))
 
 
 def _values(requests: DataFrame, observations: DataFrame) -> DataFrame:
@@ -84,15 +86,12 @@ def _values(requests: DataFrame, observations: DataFrame) -> DataFrame:
 
 
 def _rankings(requests: DataFrame, observations: DataFrame) -> DataFrame:
-    answered = join_requests(requests, year_orders(observations, *_HEADER), ["id", "obs_year"], "call_id", "left")
+    years = year_orders(observations, *_HEADER)
+    answered = join_requests(requests, years, ["id", "obs_year"], "call_id", "left", size=F.size("as_given"))
     status = F.when(F.col("as_given").isNull(), NOT_FOUND).when(top_spec_count("top_spec").isNull(), BAD_REQUEST)
-    return _items(answered, "rank", status.otherwise(OK), ranked_entries())
-
-
-def _items(answered: DataFrame, verb: str, status: Column, entries: Column) -> DataFrame:
-    items = answered.select("call_id", *_HEADER, status.alias("status"), entries.alias("entries"))
-    unnested = items.select("*", F.posexplode_outer("entries").alias("place", "entry")).select("*", "entry.*")
-    return _rows(unnested, verb, F.col("status"), F.col("place") + 1)
+    items = answered.select("call_id", *_HEADER, status.otherwise(OK).alias("status"), ranked_entries().alias("items"))
+    unnested = items.select("*", F.posexplode_outer("items").alias("place", "entry")).select("*", "entry.*")
+    return _rows(unnested, "rank", F.col("status"), F.col("place") + 1)
 
 
 def _rows(items: DataFrame, verb: str, status: Column, position: Column | None = None) -> DataFrame:

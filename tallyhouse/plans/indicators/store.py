@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import iso_stamp
 from tallyhouse.operators.joins import join_null_safe
-from tallyhouse.operators.lookups import join_lookup
 from tallyhouse.operators.merge import absent_rows, assign_ids, delete_by_key, earliest_rows
 from tallyhouse.operators.ranking import top_bottom
+from tallyhouse.operators.skew import join_requests
 from tallyhouse.plans.indicators import pages, reads
 from tallyhouse.plans.indicators.calls import (
     CALL_ORDER,
@@ -22,6 +22,7 @@ from tallyhouse.plans.indicators.calls import (
 )
 from tallyhouse.plans.indicators.responses import YEARS
 from tallyhouse.session import run_concurrently
+from tallyhouse.sources.layouts import IdRanges
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import TableStore, Transaction
 
@@ -33,25 +34,35 @@ SCHEMAS = {
     "entries": "id bigint, pos int, country string, year int, value double, page int",
 }
 
+# With a thousand entries to a collection, a range of entries then has about 100 MB.
+IDS_PER_RANGE = 10_000
+
+_LABELS = ("id", "indicator_code", "indicator_value")
+
 
 class CollectionStore:
     """One header per collection, its entries, and the highest id ever given.
 
     The three change in one commit. A reader never sees a header without its entries, a run that stops part way
     changes nothing and uses up no id, and the id of a deleted collection is not given again.
+
+    Both tables are partitioned by ranges of ``ids_per_range`` ids, which is fixed when the store is created. A read by
+    id opens only the ranges that it names, and a delete writes anew only those that lose a collection.
     """
 
-    def __init__(self, tables: TableStore):
+    def __init__(self, tables: TableStore, ids_per_range: int = IDS_PER_RANGE):
+        if ids_per_range < 1:
+            raise ValueError("A range must hold at least one id")
         self.tables = tables
         with tables.transaction() as change:
             change.properties.setdefault("highest_id", 0)
             for name, schema in SCHEMAS.items():
-                change.create(name, schema)
+                change.create(name, schema, layout=IdRanges("id", ids_per_range))
 
     @classmethod
-    def open(cls, spark: SparkSession, root: str) -> CollectionStore:
+    def open(cls, spark: SparkSession, root: str, ids_per_range: int = IDS_PER_RANGE) -> CollectionStore:
         """Open the store in a folder, creating its tables if they are absent."""
-        return cls(TableStore(spark, root))
+        return cls(TableStore(spark, root), ids_per_range)
 
     def import_calls(
         self, calls: DataFrame, run: int | None = None, years: tuple[int, int] = YEARS, keep_zero: bool = False
@@ -105,8 +116,7 @@ class CollectionStore:
             stored = change.read("headers").select("indicator_code", "id")
             first_deletes = earliest_rows(deletes, ["indicator_code"], CALL_ORDER)
             removed = materialize(first_deletes.join(stored, "indicator_code").select("call_id", "id"))
-            with_entries = removed.join(change.read("entries"), "id", "left")
-            _remove(change, removed)
+            with_entries = removed.join(_remove(change, removed), "id", "left")
         sizes = with_entries.groupBy("call_id", "id").agg(F.count("pos").alias("entries_removed"))
         return deletes.join(sizes, "call_id", "left").select(
             "call_id",
@@ -119,19 +129,30 @@ class CollectionStore:
     def delete(self, ids: DataFrame) -> DataFrame:
         """Remove the collections in a column ``id``. Returns each distinct id as ``deleted`` or ``not_found``."""
         with self.tables.transaction() as change:
-            stored = change.read("headers").select("id", F.lit("deleted").alias("status"))
+            headers = change.read("headers", ranges=change.ranges_of("headers", ids))
+            stored = headers.select("id", F.lit("deleted").alias("status"))
             outcomes = materialize(ids.select("id").distinct().join(stored, "id", "left"))
-            _remove(change, outcomes)
+            _remove(change, outcomes.dropna())
         return outcomes.fillna("not_found", ["status"])
 
     def restore(self, headers: DataFrame, entries: DataFrame, highest_id: int) -> None:
         """Replace the store's whole content."""
         with self.tables.transaction() as change:
             for name, rows in {"entries": entries, "headers": headers}.items():
-                change.create(name, SCHEMAS[name], replace=True)
+                change.create(name, SCHEMAS[name], replace=True, layout=change.layout(name))
                 change.append(name, rows)
             change.properties["highest_id"] = highest_id
 
+    def repartition(self, ids_per_range: int) -> None:
+        """Write the whole store anew with ranges of another width, which also merges the files of small imports."""
+        if ids_per_range < 1:
+            raise ValueError("A range must hold at least one id")
+        with self.tables.transaction() as change:
+            for name, schema in SCHEMAS.items():
+                rows = change.read(name)
+                change.create(name, schema, replace=True, layout=IdRanges("id", ids_per_range))
+                change.append(name, rows)
+
     def list(self, order: str | None = None) -> DataFrame:
         """All collections in an order given as text; see ``reads.list_collections``."""
         return reads.list_collections(self.tables.read("headers"), order)
@@ -153,15 +174,17 @@ class CollectionStore:
     def fetch(self, wanted: DataFrame) -> DataFrame:
         """The collections named by a column ``id`` or ``indicator_code``, each with its ``entries`` in source order."""
         snapshot = self.tables.snapshot()
-        headers = snapshot.read("headers").join(wanted, wanted.columns, "left_semi")
+        ranges = snapshot.ranges_of("headers", wanted) if "id" in wanted.columns else None
+        headers = snapshot.read("headers", ranges=ranges).join(wanted, wanted.columns, "left_semi")
+        entries = snapshot.read("entries", ranges=snapshot.ranges_of("entries", headers))
         entry = F.when(F.col("pos").isNotNull(), F.struct("pos", "country", "year", "value"))
-        rows = headers.join(snapshot.read("entries"), "id", "left")
+        rows = headers.join(entries, "id", "left")
         return rows.groupBy(*headers.columns).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
 
     def observations(self, *header: str) -> DataFrame:
         """Every entry with some columns of its header, by default its id, code and label: the input of ``reads``."""
         snapshot = self.tables.snapshot()
-        labels = snapshot.read("headers").select(*header or ("id", "indicator_code", "indicator_value"))
+        labels = snapshot.read("headers").select(*header or _LABELS)
         return labels.join(snapshot.read("entries"), "id")
 
     def value(self, collection_id: int, year: int, country: str) -> DataFrame:
@@ -176,7 +199,10 @@ class CollectionStore:
         return top_bottom(self._year(collection_id, year), "value", spec, source_order=["pos"]).drop("pos")
 
     def _year(self, collection_id: int, year: int) -> DataFrame:
-        return self.observations().where((F.col("id") == collection_id) & (F.col("year") == year)).drop("page")
+        snapshot = self.tables.snapshot()
+        headers, entries = (snapshot.read(name, ranges=snapshot.ranges_of(name, collection_id)) for name in SCHEMAS)
+        observations = headers.select(*_LABELS).join(entries.drop("page"), "id")
+        return observations.where((F.col("id") == collection_id) & (F.col("year") == year))
 
 
 def _add(change: Transaction, headers: DataFrame, entries: DataFrame) -> None:
@@ -186,9 +212,13 @@ def _add(change: Transaction, headers: DataFrame, entries: DataFrame) -> None:
         change.properties["highest_id"] += n_created
 
 
-def _remove(change: Transaction, collections: DataFrame) -> None:
-    ids = collections.select("id")
-    run_concurrently(ids.sparkSession, [partial(change.delete, name, ids) for name in SCHEMAS])
+def _remove(change: Transaction, stored: DataFrame) -> DataFrame:
+    """Delete collections that the store is known to hold. Returns the entries that their ranges had before."""
+    ids = stored.select("id")
+    ranges = change.ranges_of("headers", ids)
+    before = change.read("entries", ranges=ranges)
+    run_concurrently(ids.sparkSession, [partial(change.delete, name, ids, ranges) for name in SCHEMAS])
+    return before
 
 
 def _import_statuses(attempts: DataFrame, headers: DataFrame, highest_before: int) -> DataFrame:
@@ -201,7 +231,7 @@ def _import_statuses(attempts: DataFrame, headers: DataFrame, highest_before: in
         .otherwise("exists")
     )
     collection_id = F.when(F.col("importable"), F.col("id"))
-    return join_lookup(calls, stored, "indicator_code", "left").select(
+    return join_requests(calls, stored, ["indicator_code"], "call_id", "left").select(
         "call_id",
         "indicator_code",
         status.alias("status"),

@@ -15,6 +15,10 @@ class Folder:
         self._path = self._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The folder's absolute path, with its file system."""
+        return self._system.makeQualified(self._path).toString()
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file of this name."""
         return self._system.exists(self._child(name))

@@ -4,7 +4,10 @@ Plain Spark writes can't replace a table safely or update two tables as one. Her
 a *part*, and takes effect only when a small commit file lists it::
 
     <root>/<table>/<part>/...        ordinary Parquet, CSV or JSON files
-    <root>/_commits/<version>.json   each table's schema, key and parts, with the number of appends that each part holds
+    <root>/_commits/<version>.json   each table's schema, key, layout and parts, with the appends that each part holds
+
+A table that is partitioned by ``IdRanges`` is replaced range by range: the commit lists the ranges of each part that
+still count.
 
 A job that stops part way leaves the last commit as it was, and a frame that is being read stays valid because nothing
 is overwritten or deleted. A store expects one writer at a time.
@@ -13,7 +16,7 @@ is overwritten or deleted. A store expects one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
@@ -23,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.columns import conform
-from tallyhouse.operators.joins import join_for_grouping, summary_for_join
+from tallyhouse.operators.joins import join_for_grouping, summary_for_join, union_all
 from tallyhouse.operators.lookups import within_span
 from tallyhouse.operators.merge import delete_by_key, earliest_rows, latest_rows
 from tallyhouse.session import run_concurrently
@@ -31,6 +34,7 @@ from tallyhouse.sources.catalog import literal_rows
 from tallyhouse.sources.csv_files import read_csv, write_csv
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.json_files import read_json, write_json
+from tallyhouse.sources.layouts import RANGE, Buckets, IdRanges, read_ranges, written_ranges
 from tallyhouse.sources.schemas import as_struct
 
 # This many small parts are folded into one, then this many of those, and so on.
@@ -38,7 +42,7 @@ FOLD_WIDTH = 8
 
 _READERS = {
     "parquet": lambda spark, paths, schema: spark.read.schema(schema).parquet(*paths),
-    "csv": read_csv,
+    "csv": partial(read_csv, split=False),
     "json": read_json,
 }
 _WRITERS = {"parquet": lambda df, path: df.write.parquet(path), "csv": write_csv, "json": write_json}
@@ -64,34 +68,55 @@ class Snapshot:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
+    def layout(self, name: str) -> IdRanges | Buckets | None:
+        """How a table's rows are spread over its files, if in any particular way."""
+        settings = self._tables[name].get("layout")
+        return settings and (IdRanges if "width" in settings else Buckets)(**settings)
+
     def paths(self, name: str) -> list[str]:
         """The folders that hold a table's rows. Those of a table with a key may hold older versions as well."""
-        return [f"{self.store.root}/{name}/{part}" for part in self._tables[name]["parts"]]
+        return self._paths(name, self._tables[name]["parts"])
 
-    def read(self, name: str, only: DataFrame | None = None) -> DataFrame:
+    def read(self, name: str, only: DataFrame | None = None, ranges: Collection[int] | None = None) -> DataFrame:
         """The rows of a table; of one with a key, the row that counts for each key.
 
-        With ``only``, just the rows whose key occurs there. Files are skipped by the first key column.
+        With ``only``, just the rows whose key occurs there. Files are skipped by the first key column. With
+        ``ranges``, as ``ranges_of`` gives them, the folders of all others aren't even listed.
         """
         table = self._tables[name]
-        rows = self._read_parts(name, table["parts"])
+        rows = self._read_parts(name, table["parts"], ranges)
         if only is not None:
             keys = table["key"]["columns"]
             nearby = within_span(rows, only, keys[0])
             rows = join_for_grouping(nearby, summary_for_join(only, keys), keys, "left_semi").select(*rows.columns)
         return self._current(name, rows) if len(table["parts"]) > 1 else rows
 
+    def ranges_of(self, name: str, ids: DataFrame | int) -> set[int] | None:
+        """The stored ranges in which an id, or those in a frame, would lie; None if the table has no ``IdRanges``.
+
+        What is collected is bounded by the number of the table's last range, however many ids there are.
+        """
+        if not isinstance(layout := self.layout(name), IdRanges):
+            return None
+        stored = {number for numbers in self._tables[name]["ranges"].values() for number in numbers}
+        if not isinstance(ids, DataFrame):
+            return stored & {max(ids, 0) // layout.width}
+        numbers = ids.where(layout.number() <= max(stored, default=-1)).select(layout.number()).distinct()
+        return stored & {number for (number,) in numbers.collect()}
+
     def stale_paths(self) -> list[str]:
         """What lies in the tables' folders without being part of this commit: old versions and unfinished writes.
 
         Those of the newest commit can be removed while no job is using the store. The library leaves that to its user.
         """
-        return sorted(
-            f"{self.store.root}/{name}/{part}"
-            for name, table in self._tables.items()
-            for part in Folder(self.store.spark, f"{self.store.root}/{name}").names()
-            if part not in table["parts"]
-        )
+        spark, stale = self.store.spark, []
+        for name, table in self._tables.items():
+            root = f"{self.store.root}/{name}"
+            stale += [f"{root}/{part}" for part in Folder(spark, root).names() if part not in table["parts"]]
+            for part, current in table.get("ranges", {}).items():
+                replaced = set(written_ranges(spark, f"{root}/{part}")).difference(current)
+                stale += [f"{root}/{part}/{RANGE}={number}" for number in replaced]
+        return sorted(stale)
 
     def _current(self, name: str, rows: DataFrame) -> DataFrame:
         if not (key := self._tables[name].get("key")):
@@ -101,11 +126,25 @@ class Snapshot:
     def _schema(self, name: str) -> StructType:
         return StructType.fromJson(self._tables[name]["schema"])
 
-    def _read_parts(self, name: str, parts: Iterable[str]) -> DataFrame:
-        paths = [f"{self.store.root}/{name}/{part}" for part in parts]
-        if not paths:
-            return literal_rows(self.store.spark, [], self._schema(name))
-        return _READERS[self._tables[name]["format"]](self.store.spark, paths, self._schema(name))
+    def _paths(self, name: str, parts: Iterable[str], ranges: Collection[int] | None = None) -> list[str]:
+        if not isinstance(self.layout(name), IdRanges):
+            return [f"{self.store.root}/{name}/{part}" for part in parts]
+        return [
+            f"{self.store.root}/{name}/{part}/{RANGE}={number}"
+            for part in parts
+            for number in self._tables[name]["ranges"][part]
+            if ranges is None or number in ranges
+        ]
+
+    def _read_parts(self, name: str, parts: Iterable[str], ranges: Collection[int] | None = None) -> DataFrame:
+        spark, schema, layout = self.store.spark, self._schema(name), self.layout(name)
+        if not (paths := self._paths(name, parts, ranges)):
+            return literal_rows(spark, [], schema)
+        if isinstance(layout, IdRanges):
+            return read_ranges(spark, f"{self.store.root}/{name}", paths, schema, ranges)
+        if isinstance(layout, Buckets):
+            return union_all(layout.read(spark, path, schema) for path in paths)
+        return _READERS[self._tables[name]["format"]](spark, paths, schema)
 
 
 class Transaction(Snapshot):
@@ -119,6 +158,7 @@ class Transaction(Snapshot):
         file_format: str = "parquet",
         replace: bool = False,
         key: TableKey | None = None,
+        layout: IdRanges | Buckets | None = None,
     ) -> None:
         """Declare an empty table. An existing one is left as it is, unless ``replace`` is set."""
         if replace or name not in self:
@@ -127,27 +167,33 @@ class Transaction(Snapshot):
                 "defaults": dict(defaults or {}),
                 "format": file_format,
                 "key": key and key._asdict(),
+                "layout": layout and layout._asdict(),
                 "parts": {},
+                "ranges": {},
             }
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows, converted to the table's types, and return them as written. A new table takes their types."""
         self.create(name, rows.schema)
-        table = self._tables[name]
-        typed = conform(rows, self._schema(name), table["defaults"])
-        part = self.store.write_part(name, self._current(name, typed), table["format"])
-        table["parts"][part] = 1
-        return self._read_parts(name, [part])
+        typed = conform(rows, self._schema(name), self._tables[name]["defaults"])
+        return self._read_parts(name, [self._add_part(name, self._current(name, typed), n_appends=1)])
 
     def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Make ``rows``, with their own types, the whole table, and return them as written."""
         self.create(name, rows.schema, file_format=file_format, replace=True)
         return self.append(name, rows)
 
-    def delete(self, name: str, keys: DataFrame) -> None:
-        """Remove the rows that equal a row of ``keys`` in its columns, by an anti join into a new version."""
-        if parts := list(self._tables[name]["parts"]):
-            self._rewrite(name, parts, lambda rows: delete_by_key(self._current(name, rows), keys))
+    def delete(self, name: str, keys: DataFrame, ranges: Collection[int] | None = None) -> None:
+        """Remove the rows that equal a row of ``keys`` in its columns, by an anti join into a new version.
+
+        Of a table with ``IdRanges``, only the ranges that hold such a row are written anew. A caller that knows these
+        ``ranges`` saves the search for them.
+        """
+        if ranges is None and isinstance(layout := self.layout(name), IdRanges):
+            nearby = self.read(name, ranges=self.ranges_of(name, keys) if layout.column in keys.columns else None)
+            ranges = self.ranges_of(name, nearby.join(keys, keys.columns, "left_semi"))
+        if parts := [part for part in self._tables[name]["parts"] if self._paths(name, [part], ranges)]:
+            self._rewrite(name, parts, lambda rows: delete_by_key(self._current(name, rows), keys), ranges)
 
     def compact(self, name: str) -> None:
         """Fold the newest parts together once there are enough that stem from equally many appends.
@@ -158,10 +204,29 @@ class Transaction(Snapshot):
         while len(newest := list(appends)[-FOLD_WIDTH:]) == FOLD_WIDTH and appends[newest[0]] <= appends[newest[-1]]:
             self._rewrite(name, newest, partial(self._current, name))
 
-    def _rewrite(self, name: str, parts: list[str], change: Callable[[DataFrame], DataFrame]) -> None:
-        table = self._tables[name]
-        new_part = self.store.write_part(name, change(self._read_parts(name, parts)), table["format"])
-        table["parts"][new_part] = sum(table["parts"].pop(part) for part in parts)
+    def _add_part(self, name: str, rows: DataFrame, n_appends: int) -> str:
+        table, layout = self._tables[name], self.layout(name)
+        part = self.store.write_part(name, rows, table["format"], layout)
+        table["parts"][part] = n_appends
+        if isinstance(layout, IdRanges):
+            table["ranges"][part] = written_ranges(self.store.spark, f"{self.store.root}/{name}/{part}")
+        return part
+
+    def _rewrite(
+        self,
+        name: str,
+        parts: list[str],
+        change: Callable[[DataFrame], DataFrame],
+        ranges: Collection[int] | None = None,
+    ) -> None:
+        """Put one new part in the place of some parts, or of just some of their ranges."""
+        appends, held = self._tables[name]["parts"], self._tables[name].get("ranges", {})
+        self._add_part(name, change(self._read_parts(name, parts, ranges)), sum(map(appends.get, parts)))
+        for part in parts:
+            if others := [number for number in held.pop(part, []) if ranges is not None and number not in ranges]:
+                held[part] = others
+            else:
+                del appends[part]
 
 
 class TableStore:
@@ -200,10 +265,11 @@ class TableStore:
             run_concurrently(self.spark, writes)
         return self.snapshot()
 
-    def write_part(self, name: str, rows: DataFrame, file_format: str) -> str:
+    def write_part(self, name: str, rows: DataFrame, file_format: str, layout: IdRanges | Buckets | None = None) -> str:
         """Write rows to a new part, which no commit lists yet, and return its name."""
-        part = uuid4().hex
-        _WRITERS[file_format](rows, f"{self.root}/{name}/{part}")
+        # Named like a partition, the parts of a partitioned table can be read in one scan.
+        part = ("part=" if isinstance(layout, IdRanges) else "") + uuid4().hex
+        (layout.write if layout else _WRITERS[file_format])(rows, f"{self.root}/{name}/{part}")
         return part
 
     def _newest_commit(self) -> tuple[int, dict]:
