@@ -8,36 +8,42 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.films import casts, charts
 from tallyhouse.plans.films.preparation import FilmTables, finished_films
+from tallyhouse.plans.films.stored import store_films
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources.csv_files import read_csv
 from tallyhouse.sources.schemas import TABLE_SCHEMAS
-from tallyhouse.sources.scratch import materialize, scratch_scope
+from tallyhouse.sources.scratch import materialize, scratch_folder, scratch_scope
 from tallyhouse.sources.store import Snapshot, TableStore
 
 
-def read_exports(spark: SparkSession, movies_csv: str, credits_csv: str) -> FilmTables:
-    """Open the two CSV exports with their declared schemas."""
-    return FilmTables(
-        read_csv(spark, movies_csv, TABLE_SCHEMAS["movies"]), read_csv(spark, credits_csv, TABLE_SCHEMAS["credits"])
-    )
+def read_exports(spark: SparkSession, movies_csv: str, credits_csv: str, split: bool = True) -> FilmTables:
+    """Open the two CSV exports with their declared schemas. ``split`` is as in ``read_csv``."""
+    paths = {"movies": movies_csv, "credits": credits_csv}
+    return FilmTables(*[read_csv(spark, path, TABLE_SCHEMAS[name], split) for name, path in paths.items()])
 
 
-def join_exports(spark: SparkSession, movies_csv: str, credits_csv: str, output: str) -> DataFrame:
+def join_exports(spark: SparkSession, movies_csv: str, credits_csv: str, output: str, split: bool = True) -> DataFrame:
     """Join the exports on the columns they share, publish the result as the CSV table ``joined`` and read it back."""
-    joined = read_exports(spark, movies_csv, credits_csv).joined()
+    joined = read_exports(spark, movies_csv, credits_csv, split).joined()
     return TableStore(spark, output).publish({"joined": joined}, formats={"joined": "csv"}).read("joined")
 
 
 @scratch_scope()
-def run_film_job(spark: SparkSession, movies_csv: str, credits_csv: str, output: str) -> Snapshot:
+def store_exports(spark: SparkSession, movies_csv: str, credits_csv: str, store: str, split: bool = True) -> FilmTables:
+    """Parse the CSV exports once and keep them in a store, bucketed by id, on which every film query can run."""
+    exports = read_exports(spark, movies_csv, credits_csv, split)
+    parsed = run_concurrently(spark, [partial(materialize, exports.movies), partial(materialize, exports.credits)])
+    return store_films(FilmTables(*parsed), store)
+
+
+@scratch_scope()
+def run_film_job(spark: SparkSession, movies_csv: str, credits_csv: str, output: str, split: bool = True) -> Snapshot:
     """Publish the joined exports, the finished film table, the ten largest casts and the data of three charts.
 
     The six tables replace those of an earlier run in one commit, so a run that stops part way changes nothing. The
-    CSV text is parsed once and the casts are decoded once; every output reads only its own columns of the result.
+    CSV text is parsed and bucketed once and the casts are decoded once; every output reads only its own columns.
     """
-    exports = read_exports(spark, movies_csv, credits_csv)
-    parse = [partial(materialize, exports.movies), partial(materialize, exports.credits)]
-    raw = FilmTables(*run_concurrently(spark, parse))
+    raw = store_exports(spark, movies_csv, credits_csv, scratch_folder(spark, "exports"), split)
     clean_credits, genres, countries = run_concurrently(
         spark,
         [

@@ -44,6 +44,8 @@ _FILMS = f"""(
 
 PREPARED_FILMS = f"SELECT * REPLACE (trunc({_SCALED})::SMALLINT AS popularity) FROM {_FILMS}"
 
+BUCKETED_FILMS = PREPARED_FILMS
+
 FINISHED_FILMS = f"""
     SELECT * REPLACE (
         {_joined_field("cast_list", "character")} AS cast_list, strftime({_RELEASED}, '%d/%m/%Y') AS release_date)

@@ -10,13 +10,13 @@ from tallyhouse.functions.numeric import nan_to_null
 from tallyhouse.functions.records import decode_field, decode_records, first_field, pluck_sorted
 from tallyhouse.operators import aggregates, columns, numbering, ranking
 from tallyhouse.operators.sizing import spread
-from tallyhouse.plans.films.preparation import KEPT_COLUMNS, FilmTables
-from tallyhouse.sources.catalog import read_table
+from tallyhouse.plans.films.preparation import KEPT_COLUMNS
+from tallyhouse.plans.films.stored import open_export, open_films
 
 
 def analysis_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movies with only those of the analysis's columns that they have."""
-    return columns.keep_columns(read_table(spark, data_dir, "movies"), KEPT_COLUMNS)
+    return columns.keep_columns(open_export(spark, data_dir, "movies"), KEPT_COLUMNS)
 
 
 def keyed_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,22 +47,22 @@ def whole_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def credited_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two exports joined on the columns that they share."""
-    return FilmTables.from_parquet(spark, data_dir).joined()
+    return open_films(spark, data_dir).joined()
 
 
 def ids_without_movie(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct ids that have credits but no movie."""
-    return read_table(spark, data_dir, "credits").select("movie_id").subtract(_movies(spark, data_dir).distinct())
+    return open_export(spark, data_dir, "credits").select("movie_id").subtract(_movies(spark, data_dir).distinct())
 
 
 def language_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movies per original language."""
-    return aggregates.value_counts(read_table(spark, data_dir, "movies"), "original_language")
+    return aggregates.value_counts(open_export(spark, data_dir, "movies"), "original_language")
 
 
 def language_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each original language's percentage of the movies."""
-    return aggregates.value_shares(read_table(spark, data_dir, "movies"), "original_language")
+    return aggregates.value_shares(open_export(spark, data_dir, "movies"), "original_language")
 
 
 def runtime_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +98,7 @@ def busiest_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 def crew_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every crew record of the credits as a typed row."""
     records = decode_records("crew_list", "id bigint, name string, dept string, job string")
-    return spread(read_table(spark, data_dir, "credits")).select("movie_id", F.inline(records))
+    return spread(open_export(spark, data_dir, "credits")).select("movie_id", F.inline(records))
 
 
 def company_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,4 +125,4 @@ def release_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _movies(spark: SparkSession, data_dir: str, *selected: Column | str) -> DataFrame:
-    return read_table(spark, data_dir, "movies").select("movie_id", *selected)
+    return open_export(spark, data_dir, "movies").select("movie_id", *selected)

@@ -7,7 +7,7 @@ means that none was reported. Either export may repeat an id, and every pair the
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,10 +45,14 @@ KEPT_COLUMNS = (
 
 @dataclass(frozen=True)
 class FilmTables:
-    """The two exports, and the ways of looking at them as films."""
+    """The two exports, and the ways of looking at them as films.
+
+    They are ``co_located`` if both are bucketed by id alike. Nothing is then salted or dealt out anew.
+    """
 
     movies: DataFrame
     credits: DataFrame
+    co_located: bool = field(default=False, kw_only=True)
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, data_dir: str) -> FilmTables:
@@ -69,11 +73,11 @@ class FilmTables:
         Totals over this frame equal those over ``films()``, but an id that both exports repeat m and n times costs
         m + n rows instead of m * n.
         """
-        return _with_matches(_budgeted(self.movies), self.credits)
+        return self._with_matches(_budgeted(self.movies), self.credits)
 
     def weighted_credits(self) -> DataFrame:
         """Each ``credits`` row that is part of a film, once, with ``n_films``."""
-        return _with_matches(self.credits, _budgeted(self.movies))
+        return self._with_matches(self.credits, _budgeted(self.movies))
 
     def with_clean_cast(self) -> FilmTables:
         """Replace ``cast_list`` by its character names, sorted and comma-joined; an unreadable cell becomes null.
@@ -81,7 +85,12 @@ class FilmTables:
         Done before the join, this decodes each cell once and shuffles a fraction of its text.
         """
         characters = pluck_sorted(decode_records("cast_list", "character string"), "character")
-        return FilmTables(self.movies, spread(self.credits).withColumn("cast_list", characters))
+        credits = self.credits if self.co_located else spread(self.credits)
+        return replace(self, credits=credits.withColumn("cast_list", characters))
+
+    def _with_matches(self, rows: DataFrame, others: DataFrame) -> DataFrame:
+        counts = others.groupBy("movie_id").agg(F.count("*").alias("n_films"))
+        return rows.join(counts, "movie_id") if self.co_located else join_lookup(rows, counts, "movie_id")
 
 
 def prepare(tables: FilmTables) -> DataFrame:
@@ -118,10 +127,6 @@ def measure_summary(tables: FilmTables) -> DataFrame:
     return summarize(scaled, ["budget", "success_impact", "popularity"], weight="n_films")
 
 
-def _with_matches(rows: DataFrame, others: DataFrame) -> DataFrame:
-    return join_lookup(rows, others.groupBy("movie_id").agg(F.count("*").alias("n_films")), "movie_id")
-
-
 def _budgeted(rows: DataFrame) -> DataFrame:
     kept = drop_zero(keep_columns(rows, KEPT_COLUMNS), "budget")
     return set_key(with_relative_gain(kept, "revenue", "budget", "success_impact"), "movie_id")

@@ -1,4 +1,4 @@
-"""The film analyses, run on a folder of Parquet tables."""
+"""The film analyses, run on a folder of Parquet tables or on a store of bucketed exports."""
 
 from __future__ import annotations
 
@@ -7,93 +7,98 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import natural_join, union_all
 from tallyhouse.plans.films import casts, charts, preparation
-from tallyhouse.plans.films.preparation import FilmTables
-from tallyhouse.sources.catalog import read_table
+from tallyhouse.plans.films.stored import open_export, open_films, store_films
+from tallyhouse.sources.scratch import scratch_folder
 
 
 def prepared_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """Films with a budget, with their success and their popularity on a scale from 0 to 100."""
-    return preparation.prepare(FilmTables.from_parquet(spark, data_dir))
+    return preparation.prepare(open_films(spark, data_dir))
+
+
+def bucketed_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store both exports bucketed by id, and prepare the films from that store without shuffling either."""
+    return preparation.prepare(store_films(open_films(spark, data_dir), scratch_folder(spark, "exports")))
 
 
 def finished_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prepared films with cleaned casts, newest first."""
-    return preparation.finished_films(FilmTables.from_parquet(spark, data_dir).with_clean_cast())
+    return preparation.finished_films(open_films(spark, data_dir).with_clean_cast())
 
 
 def clean_casts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each film's character names, sorted and comma-joined."""
-    return FilmTables.from_parquet(spark, data_dir).with_clean_cast().films().select("movie_id", "title", "cast_list")
+    return open_films(spark, data_dir).with_clean_cast().films().select("movie_id", "title", "cast_list")
 
 
 def largest_casts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten titles with the most characters."""
-    return casts.top_by_cast(FilmTables.from_parquet(spark, data_dir).with_clean_cast())
+    return casts.top_by_cast(open_films(spark, data_dir).with_clean_cast())
 
 
 def films_by_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """All films ranked by release date, newest first."""
-    return preparation.release_ranking(FilmTables.from_parquet(spark, data_dir))
+    return preparation.release_ranking(open_films(spark, data_dir))
 
 
 def measure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary figures of budget, success and rescaled popularity."""
-    return preparation.measure_summary(FilmTables.from_parquet(spark, data_dir))
+    return preparation.measure_summary(open_films(spark, data_dir))
 
 
 def genre_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genre's share of all film-genre pairs."""
-    return charts.genre_share(FilmTables.from_parquet(spark, data_dir))
+    return charts.genre_share(open_films(spark, data_dir))
 
 
 def country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Films per production country."""
-    return charts.country_counts(FilmTables.from_parquet(spark, data_dir))
+    return charts.country_counts(open_films(spark, data_dir))
 
 
 def language_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating against success, labelled by original language."""
-    return charts.language_series(FilmTables.from_parquet(spark, data_dir))
+    return charts.language_series(open_films(spark, data_dir))
 
 
 def spoken_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating against success, labelled by first spoken language."""
-    return charts.spoken_series(FilmTables.from_parquet(spark, data_dir))
+    return charts.spoken_series(open_films(spark, data_dir))
 
 
 def sampled_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to a hundred random points per original language."""
-    return charts.sampled_series(FilmTables.from_parquet(spark, data_dir))
+    return charts.sampled_series(open_films(spark, data_dir))
 
 
 def success_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of success per original language."""
-    return charts.success_quantiles(FilmTables.from_parquet(spark, data_dir))
+    return charts.success_quantiles(open_films(spark, data_dir))
 
 
 def genre_year_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most successful films of every genre and year."""
-    return charts.genre_year_leaders(FilmTables.from_parquet(spark, data_dir))
+    return charts.genre_year_leaders(open_films(spark, data_dir))
 
 
 def cast_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cast record of the credits as a typed row."""
-    return casts.cast_records(read_table(spark, data_dir, "credits"))
+    return casts.cast_records(open_export(spark, data_dir, "credits"))
 
 
 def top_character_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent tokens of the cleaned casts."""
-    return casts.top_tokens(FilmTables.from_parquet(spark, data_dir).with_clean_cast())
+    return casts.top_tokens(open_films(spark, data_dir).with_clean_cast())
 
 
 def frequent_characters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock characters, found with a sketch."""
-    return casts.frequent_characters(read_table(spark, data_dir, "credits"))
+    return casts.frequent_characters(open_export(spark, data_dir, "credits"))
 
 
 def list_cell_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many cells of each nested text column can be decoded."""
-    return casts.list_cell_health(FilmTables.from_parquet(spark, data_dir))
+    return casts.list_cell_health(open_films(spark, data_dir))
 
 
 def title_and_date_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +106,7 @@ def title_and_date_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This shows what matching without ids would gain and mix up. ``null_safe`` tells which rule gave a row.
     """
-    movies = read_table(spark, data_dir, "movies")
+    movies = open_export(spark, data_dir, "movies")
     budgets = movies.select("movie_id", "title", "release_date", "budget")
     votes = movies.select("title", "release_date", "vote_count")
     return union_all(
