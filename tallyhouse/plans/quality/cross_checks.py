@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.reconcile import (
     count_differences,
+    differing_rows,
     reconcile_functions,
     reconcile_many,
     reconcile_value,
@@ -50,6 +51,12 @@ def compare_versions(feed: DataFrame) -> DataFrame:
     return reconcile_many(tables, comparisons)
 
 
+def amended_results(feed: DataFrame) -> DataFrame:
+    """The results that amendments brought in (``excess``) and those that they displaced (``missing``)."""
+    ends = materialize(_first_and_last(feed, "mark", "grade"))
+    return differing_rows(ends.select(*ENROLMENT_KEY, "last.*"), ends.select(*ENROLMENT_KEY, "first.*"))
+
+
 def spot_checks(feed: DataFrame) -> DataFrame:
     """Compare single figures of the raw feed with expected values, of which null means "there should be none"."""
     ungraded_ratings = feed.where(F.col("grade").isNull() & F.col("stueval").between(*RATING_RANGE))
@@ -86,7 +93,7 @@ def register_semester_checks(records: Catalog) -> None:
     """
     in_courses = attendance(records, records.courses, "semester_id").select("semester_id", "student_id")
     in_programs = records.program_enrolments.select("semester_id", "student_id")
-    differences = count_differences(in_courses, in_programs, per=["semester_id"])
+    differences = count_differences(in_courses, in_programs, per=["semester_id"], n_buckets=None)
     every_semester = records.semesters.select("semester_id", "semester_name").join(differences, "semester_id", "left")
     every_semester.fillna(0).createOrReplaceTempView("semester_differences")
     register_verdict_function(every_semester.sparkSession)
