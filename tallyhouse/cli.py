@@ -9,9 +9,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.reconcile import differing_rows
 from tallyhouse.plans.films import explore as film_examples
 from tallyhouse.plans.films import queries as film_queries
-from tallyhouse.plans.films.batch import run_film_job
+from tallyhouse.plans.films.batch import run_film_job, store_exports
 from tallyhouse.plans.indicators import explore as indicator_examples
 from tallyhouse.plans.indicators import queries as indicator_queries
 from tallyhouse.plans.indicators.reads import as_documents, document_rows
@@ -56,6 +57,10 @@ _ARGUMENT_HELP = {
     "country": "a country's name",
     "order": "signed keys out of id, creation_time and indicator, such as --order=-creation_time,+indicator",
     "top": "N for the largest N values or -N for the smallest",
+    "width": "the number of consecutive ids in one partition",
+    "max_share": "the share of a rule's values, from 0 to 1, that may break it before the load is refused",
+    "actual": "a Parquet file or folder",
+    "wanted": "a Parquet file or folder with the same number of columns",
     "job": "collections, collection-states, call-counts, enrolments, course-figures or screening",
     "landing": "the folder in which new Parquet files arrive",
     "every": "the time between batches, such as '1 minute'",
@@ -108,6 +113,11 @@ def films(movies: str, credits: str, output: str) -> None:
     run_film_job(build_session(), movies, credits, output).read("top_cast").orderBy("position").show()
 
 
+def store_films(movies: str, credits: str, store: str) -> None:
+    """Keep two CSV exports in a store, bucketed by id. Film queries take that store as their data and skip the shuffle."""
+    store_exports(build_session(), movies, credits, store)
+
+
 def import_calls(data: str, store: str) -> None:
     """Import the responses in a call log into a store of collections."""
     spark = build_session()
@@ -154,6 +164,16 @@ def delete_calls(data: str, store: str) -> None:
     _show_counts(CollectionStore.open(spark, store).delete_calls(read_table(spark, data, "indicator_calls")), "status")
 
 
+def delete(store: str, collection: str) -> None:
+    """Remove one collection. Only its range of ids is written anew."""
+    _saved_collections(store).delete(literal_rows(build_session(), [(int(collection),)], "id bigint")).show()
+
+
+def repartition(store: str, width: str) -> None:
+    """Write a store of collections anew with another number of ids to a range."""
+    _saved_collections(store).repartition(int(width))
+
+
 def restore(dumps: str, output: str) -> None:
     """Load the university's tab-separated dumps into typed tables."""
     loads.restore_dumps(build_session(), dumps, output)
@@ -166,6 +186,12 @@ def check_restore(dumps: str, expected: str, output: str) -> None:
     TableStore(spark, output).read("report_verdicts").show(truncate=False)
 
 
+def load_extracts(data: str, output: str, max_share: str | None = None) -> None:
+    """Publish the university tables as flat ones, and count missing values and rule breaches in the same pass."""
+    loaded = loads.load_extracts(open_records(build_session(), data), output, float(max_share or 1))
+    loaded.read("load_audit").show(100, truncate=False)
+
+
 def load_all(data: str, output: str) -> None:
     """Load all university tables under all constraints, and quarantine bad rows and what depends on them."""
     publish_consistent(build_session(), data, output).groupBy("table_name").pivot("outcome").sum("n_rows").show()
@@ -187,6 +213,13 @@ def audit(data: str, output: str) -> None:
     run_audits(open_records(build_session(), data), output).read("rule_breaches").show(truncate=False)
 
 
+def compare(actual: str, wanted: str, output: str) -> None:
+    """Compare two tables as sets of rows, and publish the excess and the missing ones as the table differences."""
+    spark = build_session()
+    differences = differing_rows(spark.read.parquet(actual), spark.read.parquet(wanted))
+    _show_counts(TableStore(spark, output).publish({"differences": differences}).read("differences"), "difference")
+
+
 def stream(job: str, landing: str, store: str, data: str | None = None, every: str | None = None) -> None:
     """Run a streaming job on a landing folder until it is drained or, with --every, until it is stopped."""
     spark = build_session()
@@ -213,6 +246,7 @@ _COMMANDS = (
     show,
     stale,
     films,
+    store_films,
     import_calls,
     import_pages,
     list_collections,
@@ -221,12 +255,16 @@ _COMMANDS = (
     rank,
     answer,
     delete_calls,
+    delete,
+    repartition,
     restore,
     check_restore,
+    load_extracts,
     load_all,
     load_enrolments,
     reports,
     audit,
+    compare,
     stream,
 )
 
@@ -240,7 +278,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options.description = command.__doc__
         options.set_defaults(command=command)
         for name, parameter in inspect.signature(command).parameters.items():
-            flag = name if parameter.default is parameter.empty else f"--{name}"
+            flag = name if parameter.default is parameter.empty else f"--{name.replace('_', '-')}"
             options.add_argument(flag, help=_ARGUMENT_HELP[name])
     chosen = vars(parser.parse_args(arguments))
     chosen.pop("command")(**chosen)

@@ -219,3 +219,45 @@ SEMESTER_FUNCTION_CHECKS = """
            CASE WHEN function_name = 'semester_fees' THEN 'No semester_fees function; did it load correctly?'
                 WHEN actual IS NOT DISTINCT FROM wanted THEN 'correct' ELSE 'incorrect result' END AS result
     FROM cases"""
+
+AMENDED_RESULTS = f"""
+    SELECT *, 'excess' AS difference FROM (({_LAST}) EXCEPT ({_FIRST}))
+    UNION ALL SELECT *, 'missing' FROM (({_FIRST}) EXCEPT ({_LAST}))"""
+
+AUDITED_LOAD = f"SELECT 'domain' AS audit, * FROM ({RULE_BREACHES}) UNION ALL SELECT 'not_null', * FROM ({MISSING_VALUES})"
+
+_GROUP_FAULTS = {
+    "bad_kind": "kind NOT IN ('subject', 'stream', 'program', 'student')",
+    "bad_logic": "logic NOT IN ('and', 'or')",
+    "bad_defined_by": "defined_by NOT IN ('enumerated', 'pattern', 'query')",
+    "long_name": "length(group_name) > 128",
+    "long_definition": "length(definition) > 16384",
+    "no_definition": "definition IS NULL AND (defined_by IN ('pattern', 'query') OR kind = 'student')",
+    "bad_student_name": """kind = 'student' AND (group_name IS NULL OR EXISTS (
+        FROM academic_groups o WHERE o.kind = 'student' AND o.group_name = g.group_name AND o.group_id <> g.group_id))""",
+    "unknown_parent": "parent_id NOT IN (SELECT group_id FROM academic_groups)",
+    "parent_kind": "EXISTS (FROM academic_groups p WHERE p.group_id = g.parent_id AND p.kind <> g.kind)",
+}
+_MEMBER_FAULTS = {
+    "unknown_group": "group_id NOT IN (SELECT group_id FROM academic_groups)",
+    "unknown_subject": "subject_id IS NOT NULL AND subject_id NOT IN (SELECT subject_id FROM subjects)",
+    "unknown_program": "program_id IS NOT NULL AND program_id NOT IN (SELECT program_id FROM programs)",
+    "unknown_stream": """stream_code IS NOT NULL AND NOT EXISTS (
+        FROM (SELECT unnest(streams) AS major FROM program_enrolments) WHERE major.stream_code = m.stream_code)""",
+    "repeated_member": "n_rows > 1",
+    "member_kind": """EXISTS (FROM academic_groups g WHERE g.group_id = m.group_id AND NOT CASE kind
+        WHEN 'subject' THEN subject_id IS NOT NULL AND program_id IS NULL AND stream_code IS NULL
+        WHEN 'program' THEN subject_id IS NULL AND program_id IS NOT NULL AND stream_code IS NULL
+        WHEN 'stream' THEN subject_id IS NULL AND program_id IS NULL AND stream_code IS NOT NULL ELSE false END)""",
+}
+
+GROUP_BREACHES = " UNION ALL ".join(
+    [
+        f"SELECT '{rule}' AS rule, * FROM (SELECT *, count(*) AS n_rows FROM group_members GROUP BY ALL) m WHERE {fault}"
+        for rule, fault in _MEMBER_FAULTS.items()
+    ]
+    + [
+        f"SELECT '{rule}', group_id, NULL, NULL, NULL, 1 FROM academic_groups g WHERE {fault}"
+        for rule, fault in _GROUP_FAULTS.items()
+    ]
+)

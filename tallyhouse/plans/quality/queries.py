@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.quality import audits, cross_checks
+from tallyhouse.plans.quality import audits, cross_checks, group_audit
 from tallyhouse.plans.quality.consistency import publish_consistent
+from tallyhouse.plans.university.loads import load_extracts
 from tallyhouse.plans.university.records import open_records
 from tallyhouse.sources.scratch import scratch_folder
 
@@ -50,6 +51,11 @@ def version_comparisons(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_checks.compare_versions(open_records(spark, data_dir).course_enrolments)
 
 
+def amended_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows in which the feed's latest results differ from its first ones."""
+    return cross_checks.amended_results(open_records(spark, data_dir).course_enrolments)
+
+
 def spot_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single figures of the feed compared with expected values."""
     return cross_checks.spot_checks(open_records(spark, data_dir).course_enrolments)
@@ -79,3 +85,13 @@ def further_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def consistent_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the tables so that they keep all rules together, and tell what became of each row."""
     return publish_consistent(spark, data_dir, scratch_folder(spark, "consistent"))
+
+
+def audited_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the tables as flat ones, and return the missing values and rule breaches counted while writing them."""
+    return load_extracts(open_records(spark, data_dir), scratch_folder(spark, "extracts")).read("load_audit")
+
+
+def group_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The academic groups and listed members that break a value rule, a key or a reference."""
+    return group_audit.group_breaches(open_records(spark, data_dir))

@@ -29,6 +29,7 @@ def write_tables(folder: Path, seed: int) -> str:
     rng = Random(seed)
     tables = {**film_tables(rng), "indicator_calls": call_log(rng), **university_tables(rng)}
     tables["indicator_pages"] = landed_pages(rng)
+    tables |= group_tables(rng)
     for name, records in tables.items():
         pq.write_table(arrow_table(name, records), folder / f"{name}.parquet")
     return str(folder)
@@ -255,5 +256,25 @@ def university_tables(rng: Random) -> dict[str, list]:
     }
 
 
+def group_tables(rng: Random) -> dict[str, list]:
+    groups = [
+        {
+            "group_id": group_id,
+            "group_name": rng.choice([None, "Core", "core", f"Set {group_id}", "😀" * 128, "x" * 129]),
+            "kind": rng.choice(["subject", "stream", "program", "student", "student", "Subject"]),
+            "logic": rng.choice([None, "and", "or", "AND"]),
+            "defined_by": rng.choice(["enumerated", "pattern", "query", "list"]),
+            "parent_id": rng.choice([None, 0, rng.randrange(70)]),
+            "definition": rng.choice([None, "", "é" * 16384, "%" * 16385]),
+        }
+        for group_id in range(60)
+    ]
+    members = [
+        (rng.randrange(64), *(rng.choice([None, None, *values]) for values in ([1, 99], [2, 99], ["", "A"])))
+        for _ in range(200)
+    ]
+    return {"academic_groups": groups, "group_members": _with_copies(rng, members)}
+
+
 def _with_copies(rng: Random, records: list) -> list:
     return records + rng.sample(records, len(records) // 8)
