@@ -18,9 +18,17 @@ from tallyhouse.functions.names import column
 _BITS_PER_KEY = 4
 _KEYS_PER_WORD = 4
 
+# 16 MiB, which suit eight million keys.
+MAX_WORDS = 2**21
 
-def likely_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], max_words: int = 2**21) -> DataFrame:
-    """All rows whose ``keys`` occur in ``wanted``, and a few others. The rows aren't shuffled, and no job is started.
+
+def likely_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], max_words: int = MAX_WORDS) -> DataFrame:
+    """All rows whose ``keys`` occur in ``wanted``, and a few others. No row is shuffled, and no job is started."""
+    return rows.where(may_match(rows, wanted, keys, max_words))
+
+
+def may_match(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], max_words: int = MAX_WORDS) -> Column:
+    """The condition of ``likely_matches``. It is never null, and the same each time that it is computed.
 
     The filter has a word for every four distinct keys, up to ``max_words``. Beyond that it lets more rows through.
     Only its words are gathered in one task and sent to all. ``wanted`` is read twice.
@@ -38,4 +46,4 @@ def likely_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], max_
     marks = wanted.select(word_among(n_words).alias("word"), bits.alias("bits")).union(blank.selectExpr("*", "0L"))
     words = marks.groupBy("word").agg(F.bit_or("bits").alias("bits"))
     bloom = words.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]).scalar()
-    return rows.where(F.get(bloom, word_among(F.size(bloom))).bitwiseAND(bits) == bits)
+    return F.get(bloom, word_among(F.size(bloom))).bitwiseAND(bits) == bits

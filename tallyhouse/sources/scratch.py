@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import setting
 from tallyhouse.sources.files import TemporaryFolder
 
 _SCOPED_FOLDERS: ContextVar[list[TemporaryFolder]] = ContextVar("scoped_folders")
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -43,15 +43,9 @@ def scratch_scope() -> Iterator[None]:
             folder.discard()
 
 
-@contextmanager
-def shuffles_released(spark: SparkSession) -> Iterator[None]:
+def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark delete each step's shuffle files once its table is written, not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
 def materialize(df: DataFrame, by: str | None = None) -> DataFrame:
@@ -82,6 +76,11 @@ class RollingTable:
             previous.discard()
         return written
 
+    def discard(self) -> None:
+        """Remove the newest version too. Frames that read it must not be used any more."""
+        if self._folder:
+            self._folder.discard()
+
 
 def _new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
     folder = TemporaryFolder(spark, shared_root(spark), label)
