@@ -6,6 +6,7 @@ Running text repeats its words, so costly work is done once for each distinct wo
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from itertools import pairwise
 from typing import NamedTuple, TypeVar
 
@@ -17,6 +18,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.expressions import decodable_text
+from tallyhouse.session import setting
 
 T = TypeVar("T")
 
@@ -53,6 +55,11 @@ def map_texts(
     return F.arrow_udf(apply, result_type)(decodable_text(text))
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark hand tasks 4 MB at a time. Both the JVM and Python keep the memory that their largest batch took."""
+    return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
+
 def share(spark: SparkSession, model: T) -> Callable[[], T]:
     """Broadcast a model of bounded size together with the code of its classes. Tasks call the result to get it."""
     return once_per_worker(spark, lambda: model)
@@ -77,6 +84,20 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
         yield texts[start:stop]
 
 
+def whole_runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """The rows of batches that are sorted by a column, cut anew so that equal values are in one batch."""
+    held = []
+    for batch in filter(len, batches):
+        keys = batch[key].to_numpy()
+        cut = int(np.searchsorted(keys, keys[-1]))
+        if cut or (held and held[-1][key][0].as_py() != keys[0]):
+            yield pa.concat_batches([*held, batch[:cut]])
+            held = []
+        held.append(batch[cut:])
+    if held:
+        yield pa.concat_batches(held)
+
+
 def split_words(texts: pa.Array) -> Words:
     """Lower-case A to Z and split at ASCII white space."""
     parts = pc.ascii_split_whitespace(pc.ascii_lower(texts))

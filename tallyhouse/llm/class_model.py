@@ -5,8 +5,8 @@ are its words, with A to Z in lower case, and one end token.
 
 Every word of the corpus has its own count. For clustering, every word that is seen ``min_count`` times is a unit by
 itself, however many there are. A rarer one, which has too few neighbours to tell, goes with the others that end in the
-same letters, and so does an unknown word. The vocabulary and the bigrams of the units grow with the corpus and stay
-tables. The commonest words, the hot keys, are broadcast, and all others are joined.
+same letters, and so does an unknown word. The vocabulary, the bigrams and the classes of the units grow with the corpus
+and stay tables. A bounded number of the commonest, the hot keys, are broadcast, and all others are joined.
 """
 
 from __future__ import annotations
@@ -22,17 +22,35 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from tallyhouse.llm.batches import Words, bounds_of, lists, map_texts, pack, records, share, slices, split_words, unpack
-from tallyhouse.llm.exchange import exchange_classes, exchange_in_table, table_bigrams
+from xxhash import xxh3_64_intdigest
+
+from tallyhouse.llm.batches import (
+    Words,
+    bounds_of,
+    lists,
+    map_texts,
+    pack,
+    records,
+    share,
+    slices,
+    small_batches,
+    split_words,
+    unpack,
+)
+from tallyhouse.llm.exchange import exchange_classes, exchange_in_table
 from tallyhouse.llm.expressions import decodable_text
-from tallyhouse.llm.neighbours import count_neighbours
-from tallyhouse.sources.scratch import RollingTable, materialize, scratch_scope, shuffles_released
+from tallyhouse.llm.neighbours import Neighbours, count_neighbours, first_classes
+from tallyhouse.operators.numbering import with_row_number
+from tallyhouse.operators.sizing import shuffle_partitions
+from tallyhouse.operators.skew import TILES_PER_TASK
+from tallyhouse.sources.catalog import literal_rows
+from tallyhouse.sources.scratch import RollingTable, materialize, shuffles_released
 
 # What is added to every count, and is all that an unknown word gets.
 SMOOTHING = 0.5
 
 _ENDING_LENGTH = 3
+_N_ENDING_HASHES = 2**18
 # Only such words are collected, so that their number also bounds their bytes.
 _IS_SHORT = "octet_length(word) <= 64"
 _PARTS = "n_tokens bigint, n_known bigint, log_counts double, path binary, rest array<string>"
@@ -40,24 +58,20 @@ _PARTS = "n_tokens bigint, n_known bigint, log_counts double, path binary, rest
 
 @dataclass(frozen=True)
 class Pools:
-    """The units that aren't single words: 0 for the text boundary, the ``endings``, and one for rarer endings."""
-
-    endings: pa.Array
+    """A positive number for each hash of an ending: the unit, or the class, of rare and unknown words that end so."""
 
-    def __len__(self) -> int:
-        return len(self.endings) + 2
+    values: np.ndarray
 
     def of(self, words: pa.Array) -> np.ndarray:
-        """The unit that each word has if it is rare or unknown."""
-        ending = pc.index_in(pc.utf8_slice_codeunits(words, -_ENDING_LENGTH), self.endings)
-        return 1 + ending.fill_null(len(self.endings)).to_numpy()
+        """The number for each word."""
+        return self.values[_ending_hashes(words)]
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """The ``word``, ``count`` and ``unit`` table, the class of each unit, and the classes' smoothed probabilities.
+    """The ``word``, ``count`` and ``class`` table, and the classes' smoothed probabilities.
 
-    The ``unit`` is null for a word that is in one of the ``pools``.
+    The ``class`` is null for a word that has it from the ``pools``.
     ``log_steps[a, b]`` is log10 of P(b | a) over the smoothed size of b. A word's smoothed count completes it.
     """
 
@@ -66,7 +80,6 @@ class ClassModel:
     n_tokens: int
     n_types: int
     pools: Pools
-    classes: np.ndarray
     log_steps: np.ndarray
 
 
@@ -78,52 +91,51 @@ def learn_class_model(
     min_count: int = 5,
     tolerance: float = 0.001,
     n_broadcast: int = 250_000,
+    n_shared: int = 2**21,
 ) -> ClassModel:
     """Learn from all whole texts, clustering each word that is seen ``min_count`` times by its own neighbours.
 
     ``n_words`` and ``n_endings`` only size the rough clustering from which the sweeps over all units start. These go
-    on until perplexity falls by less than the share ``tolerance``. The rough matrix, the endings and a few numbers
-    per unit are held in memory. ``n_broadcast`` bounds the words that are broadcast and changes no result.
+    on until perplexity falls by less than the share ``tolerance``. ``n_broadcast`` bounds the words that are broadcast
+    and ``n_shared`` the units whose class is. Neither changes a result.
 
     A null or empty text is one end token, repeated rows count each time, and ties in frequency go by code point.
     """
-    if n_classes < 2:
-        raise ValueError("There must be a class for the end of a text and at least one for words")
-    texts = docs.select(decodable_text().alias("text"))
-    partial_counts = texts.mapInArrow(_word_counts, "word string, count bigint")
-    with shuffles_released(docs.sparkSession):
+    if not 2 <= n_classes < 2**14 or n_words + n_endings >= 2**14:
+        raise ValueError("There must be at least two classes, and under 16,384 classes or rough groups")
+    spark, texts, bigrams = docs.sparkSession, docs.select(decodable_text().alias("text")), RollingTable()
+    with shuffles_released(spark), small_batches(spark):
+        partial_counts = texts.mapInArrow(_word_counts, "word string, count bigint")
         counts = materialize(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
-
-    rare = counts.where(F.col("count") < min_count)
-    endings = _by_ending(rare).where(F.col("count") >= min_count).select("word")
-    pools = Pools(endings.toArrow()["word"].combine_chunks().sort())
-    single, n_units = _numbered(counts.where(F.col("count") >= min_count), len(pools))
-    n_running = counts.agg(F.sum("count")).first()[0] or 0
-
-    def paths(texts: DataFrame) -> DataFrame:
-        return _paths(texts, single, pools, n_broadcast).select("path", "found")
-
-    def bigrams(texts: DataFrame) -> DataFrame:
-        stored = RollingTable().advance(texts, paths)
-        return count_neighbours(stored, lambda batch: _completed(*batch.columns)[0], n_units, n_running)
-
-    with scratch_scope():
-        with shuffles_released(docs.sparkSession):
-            neighbours = RollingTable().advance(docs.select("text"), bigrams)
-        groups, n_groups = _rough_groups(counts, single, pools, n_units, n_words, n_endings)
-        rough = exchange_classes(table_bigrams(neighbours, groups, n_groups), n_classes)
-        start = rough.astype(np.min_scalar_type(-n_classes))[groups]
+        rare = counts.where(F.col("count") < min_count)
+        pools = _pools(rare, min_count)
+        n_pools = int(pools.values.max()) + 1
+        frequent = counts.where(F.col("count") >= min_count)
+        single = with_row_number(frequent, [F.desc("count"), "word"], "unit", after=n_pools - 1)
+        single = single.selectExpr("word", "count", "INT(unit) AS unit")
+        units = materialize(_units(single.unionByName(rare, allowMissingColumns=True), pools, n_words, n_endings))
+
+        def neighbours_in(texts: DataFrame) -> DataFrame:
+            paths = RollingTable().advance(texts, lambda own: _paths(own, single, pools, n_broadcast)["path", "found"])
+            return count_neighbours(paths, lambda batch: _completed(*batch.columns)[0], _spread(units), n_shared)
+
+        neighbours = Neighbours(bigrams.advance(texts, neighbours_in), n_shared)
+        groups = units.selectExpr("unit", "group AS class")
+        rough = exchange_classes(neighbours.class_bigrams(groups, 2 + n_endings + n_words), n_classes)
+        start = groups.withColumn("class", F.get(F.from_json(F.lit(str(rough.tolist())), "array<int>"), "class"))
         classes, pairs = exchange_in_table(neighbours, start, n_classes, tolerance)
+        bigrams.discard()
+        types = _summed(classes.join(units, "unit").selectExpr("class AS key", "n_types AS n"), n_classes)
+        classed = materialize(single.join(classes, "unit").drop("unit"))
 
-    types = np.ones(n_units)
-    types[: len(pools)] = _summed(rare.mapInArrow(partial(_type_counts, pools), "key int, n bigint"), len(pools))
     transitions = (pairs + SMOOTHING) / (pairs + SMOOTHING).sum(axis=1, keepdims=True)
     # Besides its known words, a class emits one more token: the end in class 0, and the unknown word elsewhere.
-    sizes = pairs.sum(axis=0) + SMOOTHING * (np.bincount(classes, types, n_classes) + 1)
+    sizes = pairs.sum(axis=0) + SMOOTHING * (types + 1)
     n_texts = int(pairs[0].sum())
     n_types = int(types.sum()) + bool(n_texts)
-    vocabulary = single.unionByName(rare, allowMissingColumns=True)
-    return ClassModel(vocabulary, n_texts, int(pairs.sum()), n_types, pools, classes, np.log10(transitions / sizes))
+    pooled = Pools(first_classes(classes, n_pools).astype(np.min_scalar_type(-n_classes))[pools.values])
+    vocabulary = classed.unionByName(rare, allowMissingColumns=True)
+    return ClassModel(vocabulary, n_texts, int(pairs.sum()), n_types, pooled, np.log10(transitions / sizes))
 
 
 def score_texts(docs: DataFrame, model: ClassModel, n_broadcast: int = 250_000) -> DataFrame:
@@ -135,14 +147,14 @@ def score_texts(docs: DataFrame, model: ClassModel, n_broadcast: int = 250_000)
     A null or empty text is one end token. Texts are scored whole. Every row, repeated or not, gives one row, and
     other columns are ignored. A model of no texts knows no token.
     """
-    shared = share(docs.sparkSession, (model.classes, model.log_steps))
+    shared, class_type = share(docs.sparkSession, model.log_steps), model.pools.values.dtype
 
     def log_classes(paths: pa.Array, found: pa.Array) -> pa.Array:
-        classes, log_steps = shared()
-        path, bounds = _completed(paths, found, classes)
-        return pa.array(np.add.reduceat(log_steps[np.roll(path, 1), path], bounds[:-1]))
+        path, bounds = _completed(paths, found, class_type)
+        return pa.array(np.add.reduceat(shared()[np.roll(path, 1), path], bounds[:-1]))
 
-    paths = _paths(docs.select("doc_id", "text"), model.vocabulary, model.pools, n_broadcast, model.classes)
+    with small_batches(docs.sparkSession):
+        paths = _paths(docs.select("doc_id", "text"), model.vocabulary, model.pools, n_broadcast)
     log_counts = F.col("log_counts") + log10(model.n_texts + SMOOTHING)
     score = log_counts + F.col("log_classes")
     unigram_size = model.n_tokens + SMOOTHING * (model.n_types + 1)
@@ -156,40 +168,47 @@ def score_texts(docs: DataFrame, model: ClassModel, n_broadcast: int = 250_000)
     )
 
 
-def _numbered(counts: DataFrame, first: int) -> tuple[DataFrame, int]:
-    """The words with a ``unit`` that counts up from ``first`` in their order, and the number after the last."""
-    stored = materialize(counts.orderBy("word").withColumn("id", F.monotonically_increasing_id()))
-    part = F.shiftright("id", 33).cast("int")
-    sizes = dict(stored.groupBy(part).count().collect())
-    starts = list(accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0) + 1)), initial=first))
-    unit = F.get(F.lit(starts), part) + F.col("id") % 2**33
-    return stored.select("word", "count", unit.cast("int").alias("unit")), starts[-1]
-
-
-def _rough_groups(
-    counts: DataFrame, single: DataFrame, pools: Pools, n_units: int, n_words: int, n_endings: int
-) -> tuple[np.ndarray, int]:
-    """Each unit's group at the start, and the number of groups: the commonest words alone, and the rest by ending."""
-    frequent = _commonest(single, n_words)
-    others = counts.where(F.col("count") <= (pc.min(frequent["count"]).as_py() or F.col("count")))
-    rough = Pools(_commonest(_by_ending(others), n_endings)["word"].combine_chunks())
-    group = map_texts("word", lambda: lambda words: pa.array(rough.of(words)), "int")
-    by_ending = single.select("unit", group.alias("group")).toArrow()
-    groups = np.zeros(n_units, np.int32)
-    groups[1 : len(pools)] = np.append(rough.of(pools.endings), len(rough) - 1)
-    groups[by_ending["unit"].to_numpy()] = by_ending["group"].to_numpy()
-    groups[frequent["unit"].to_numpy()] = len(rough) + np.arange(len(frequent))
-    return groups, len(rough) + len(frequent)
-
-
-def _paths(
-    docs: DataFrame, vocabulary: DataFrame, pools: Pools, n_broadcast: int, classes: np.ndarray | None = None
-) -> DataFrame:
+def _pools(rare: DataFrame, min_count: int) -> Pools:
+    """Unit 0 is the text boundary. Endings that are seen often enough have units from 2, and all others share 1."""
+    is_unit = _summed(rare.mapInArrow(_ending_counts, "key int, n bigint"), _N_ENDING_HASHES) >= max(min_count, 1)
+    return Pools(np.where(is_unit, 1 + np.cumsum(is_unit), 1).astype(np.int32))
+
+
+def _units(words: DataFrame, pools: Pools, n_words: int, n_endings: int) -> DataFrame:
+    """Each ``unit`` with its tokens (``size``), its ``n_types``, and its ``group`` in the rough clustering.
+
+    The ``n_words`` commonest words are a group each, and the others are grouped by the commonest of their endings.
+    """
+    shared, rank = share(words.sparkSession, pools), F.col("unit") - (int(pools.values.max()) + 1)
+    ended = words.withColumn("ending", F.right("word", F.lit(_ENDING_LENGTH)))
+    sizes = ended.where(F.coalesce(rank >= n_words, F.lit(True))).groupBy("ending").agg(F.sum("count").alias("n"))
+    endings = sizes.orderBy(F.desc("n"), "ending").limit(n_endings).toArrow()["ending"]
+    places = words.sparkSession.createDataFrame(pa.table({"ending": endings, "place": np.arange(len(endings))}))
+    group = F.when(rank < n_words, 2 + n_endings + rank).otherwise(F.coalesce(2 + F.col("place"), F.lit(1)))
+    unit = F.coalesce("unit", map_texts("word", lambda: lambda own: pa.array(shared().of(own)), "int"))
+    placed = ended.join(F.broadcast(places), "ending", "left").withColumns({"group": group.cast("int"), "unit": unit})
+    usual = F.max(F.struct("count", "group"))["group"].alias("group")
+    units = placed.groupBy("unit").agg(F.sum("count").alias("size"), F.count("*").alias("n_types"), usual)
+    always = units.union(literal_rows(words.sparkSession, [(0, 0, 0, 0), (1, 0, 0, 1)], units.schema))
+    return always.groupBy("unit").agg(*[F.max(name).alias(name) for name in units.columns[1:]])
+
+
+def _spread(units: DataFrame) -> np.ndarray:
+    """Over how many rows the neighbours of each of the first units go, so that none has more than a tile's share."""
+    n_tiles = TILES_PER_TASK * shuffle_partitions(units)
+    n_rows = F.ceil(F.try_divide("size", units.agg(F.sum("size")).scalar()) * n_tiles)
+    common = dict(units.select("unit", n_rows.alias("n")).where("n > 1").collect()) | {0: n_tiles}
+    return np.array([common.get(unit, 1) for unit in range(max(common) + 1)])
+
+
+def _paths(docs: DataFrame, vocabulary: DataFrame, pools: Pools, n_broadcast: int) -> DataFrame:
     """In place of each text, its ``n_tokens``, the ``n_known`` and ``log_counts`` of its words, and their ``path``.
 
-    A path has each token's unit, or its class if ``classes`` are given. What the join ``found`` completes it.
+    A path has each token's number from the last column of the vocabulary, or else from the pools. What the join
+    ``found`` completes it.
     """
-    shared = share(docs.sparkSession, (_common_bands(vocabulary, n_broadcast), pools, classes))
+    vocabulary = vocabulary.toDF("word", "count", "value")
+    shared = share(docs.sparkSession, (_common_bands(vocabulary, n_broadcast), pools))
     parts = F.inline(F.array(map_texts("text", lambda: partial(_path_parts, *shared()), _PARTS)))
     rows = materialize(docs.select("*", parts).drop("text").withColumn("row", F.monotonically_increasing_id()))
 
@@ -197,21 +216,13 @@ def _paths(
     rest = found.repartition("row").groupBy("row").agg(
         F.count("*").alias("n"),
         F.sum(F.log10(F.col("count") + SMOOTHING)).alias("logs"),
-        F.collect_list(F.shiftleft(F.col("place").cast("bigint"), 32) + F.col("unit")).alias("found"),
+        F.collect_list(F.shiftleft(F.col("place").cast("bigint"), 32) + F.col("value")).alias("found"),
     )
     joined = rows.withColumn("rest", F.size("rest")).join(rest, "row", "left").fillna(0, ["n", "logs"])
     log_counts = F.col("log_counts") + F.col("logs") + (F.col("rest") - F.col("n")) * log10(SMOOTHING)
     return joined.withColumns({"n_known": F.col("n_known") + F.col("n"), "log_counts": log_counts})
 
 
-def _by_ending(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(F.right("word", F.lit(_ENDING_LENGTH)).alias("word")).agg(F.sum("count").alias("count"))
-
-
-def _commonest(counts: DataFrame, n: int) -> pa.Table:
-    return counts.where(_IS_SHORT).orderBy(F.desc("count"), "word").limit(n).toArrow()
-
-
 def _common_bands(counts: DataFrame, n: int) -> pa.Table:
     """Up to n of the commonest words without a sort: as many whole bands of similar counts as fit."""
     banded = counts.where(_IS_SHORT).withColumn("band", F.floor(8 * F.log2("count")))
@@ -236,23 +247,23 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words.distinct, "count": np.bincount(words.index)})
 
 
-def _type_counts(pools: Pools, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _ending_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield _nonzero(np.bincount(pools.of(batch["word"])))
+        yield pa.record_batch({"key": _ending_hashes(batch["word"]), "n": batch["count"]})
 
 
-def _nonzero(counts: np.ndarray) -> pa.RecordBatch:
-    keys = np.flatnonzero(counts)
-    return pa.record_batch({"key": keys.astype(np.int32), "n": counts[keys]})
+def _ending_hashes(words: pa.Array) -> np.ndarray:
+    endings = pc.utf8_slice_codeunits(words, -_ENDING_LENGTH).cast(pa.binary()).dictionary_encode()
+    hashes = np.fromiter(map(xxh3_64_intdigest, endings.dictionary.to_pylist()), np.uint64) % _N_ENDING_HASHES
+    return hashes.astype(np.int32)[endings.indices.to_numpy()]
 
 
-def _path_parts(common: pa.Table, pools: Pools, classes: np.ndarray | None, texts: pa.Array) -> pa.Array:
+def _path_parts(common: pa.Table, pools: Pools, texts: pa.Array) -> pa.Array:
     """What the common words tell of each text. In its path, the ``rest`` have their pool's value with a minus sign."""
     words = split_words(texts)
-    known = common.select(["count", "unit"]).take(pc.index_in(words.distinct, common["word"]))
-    counts, units = (column.fill_null(0).to_numpy() for column in known.columns)
-    units = np.where(units > 0, units, pools.of(words.distinct)).astype(np.int32)
-    values = units if classes is None else classes[units]
+    known = common.select(["count", "value"]).take(pc.index_in(words.distinct, common["word"]))
+    counts, values = (column.fill_null(0).to_numpy() for column in known.columns)
+    values = np.where(values > 0, values, pools.of(words.distinct)).astype(pools.values.dtype)
     path = np.insert(np.where(counts > 0, values, -values)[words.index], words.bounds[1:], 0)
     log_counts = np.where(counts > 0, np.log10(counts + SMOOTHING), 0)[words.index]
     is_rest = (counts == 0)[words.index]
@@ -266,11 +277,11 @@ def _path_parts(common: pa.Table, pools: Pools, classes: np.ndarray | None, text
     )
 
 
-def _completed(paths: pa.Array, found: pa.Array, classes: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The paths as one array, with the joined words that have a unit of their own put in, and their bounds in it."""
-    signed, bounds = unpack(paths, np.int32 if classes is None else classes.dtype)
+def _completed(paths: pa.Array, found: pa.Array, kind: type | np.dtype = np.int32) -> tuple[np.ndarray, np.ndarray]:
+    """The paths as one array, with the joined words that have a value of their own put in, and their bounds in it."""
+    signed, bounds = unpack(paths, kind)
     path, rest = np.abs(signed), np.flatnonzero(signed < 0)
-    places, units = np.divmod(found.flatten().to_numpy(), 2**32)
+    places, values = np.divmod(found.flatten().to_numpy(), 2**32)
     firsts = np.repeat(np.searchsorted(rest, bounds[:-1]), pc.list_value_length(found).fill_null(0).to_numpy())
-    path[rest[firsts + places]] = units if classes is None else classes[units]
+    path[rest[firsts + places]] = values
     return path, bounds

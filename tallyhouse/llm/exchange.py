@@ -5,23 +5,24 @@ After Martin, Liermann and Ney, "Algorithms for Bigram and Trigram Word Clusteri
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import run_starts
-from tallyhouse.llm.neighbours import Neighbours, read_neighbours
+from tallyhouse.llm.neighbours import Neighbours, read_profiles
+from tallyhouse.sources.scratch import RollingTable
 
 # A move is large if it takes or adds this share of a class's tokens.
 _LARGE_SHARE = 0.05
 # Some small moves wait for a later sweep, or two neighbours could keep trading places.
 _MOVING_SHARE = 0.85
-_MOVES = "unit int, target int, size float, gain float"
+_MOVES = "unit int, class int, target int, is_large boolean, gain double"
 
 
 def exchange_classes(bigrams: np.ndarray, n_classes: int, max_sweeps: int = 12) -> np.ndarray:
@@ -60,84 +61,66 @@ def class_bigrams(bigrams: np.ndarray, classes: np.ndarray, n_classes: int) -> n
 
 
 def exchange_in_table(
-    neighbours: DataFrame, classes: np.ndarray, n_classes: int, tolerance: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Improve the ``classes`` of all units of a table of neighbours. Also returns their class bigrams.
+    neighbours: Neighbours, classes: DataFrame, n_classes: int, tolerance: float
+) -> tuple[DataFrame, np.ndarray]:
+    """Improve a table of each ``unit`` and its ``class``. Also returns the class bigrams.
 
     In a sweep, tasks find each unit's best class given those of all others. Moves that are good alone can be bad
     together, so they are halved until the recounted likelihood rises; the others are weighed again in the next sweep.
     Sweeps end when no move helps, or when making most moves gains under ``tolerance`` nats per token.
     """
-    pairs = table_bigrams(neighbours, classes, n_classes)
-    random = np.random.default_rng(0)
-    while True:
-        with _scan(neighbours, classes, partial(_best_moves, pairs), _MOVES) as moves:
-            units, targets, sizes, gains = (column.to_numpy() for column in moves.toArrow().sort_by("unit").columns)
-        chosen = _compatible(np.array([classes[units], targets]), sizes, gains, pairs.sum(axis=1), random)
-        while len(chosen):
-            moved = classes.copy()
-            moved[units[chosen]] = targets[chosen]
-            recounted = table_bigrams(neighbours, moved, n_classes)
+    pairs, table = neighbours.class_bigrams(classes, n_classes), RollingTable()
+    for sweep in count():
+        with neighbours.profiles(classes, n_classes) as profiles:
+            moves = table.advance(profiles.mapInArrow(partial(_best_moves, pairs), _MOVES))
+        for is_chosen, are_most in _selections(moves, sweep):
+            classes = moves.select("unit", F.when(is_chosen, F.col("target")).otherwise(F.col("class")).alias("class"))
+            recounted = neighbours.class_bigrams(classes, n_classes)
             if (gain := _likelihood(recounted) - _likelihood(pairs)) > 0:
-                classes, pairs = moved, recounted
+                pairs = recounted
                 break
-            chosen = chosen[: len(chosen) // 2]
-        if not len(chosen) or (2 * len(chosen) > len(units) and gain < tolerance * pairs.sum()):
+        else:
+            return moves.select("unit", "class"), pairs
+        if are_most and gain < tolerance * pairs.sum():
             return classes, pairs
 
 
-def table_bigrams(neighbours: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
-    """How often each class is followed by each, from a table of neighbours."""
-    pairs = np.zeros((n_classes, n_classes))
-    with _scan(neighbours, classes, partial(_pair_counts, n_classes), "key int, n bigint") as counts:
-        for batch in counts.groupBy("key").agg(F.sum("n").alias("n")).toArrow().to_batches():
-            pairs.put(batch["key"].to_numpy(), batch["n"].to_numpy())
-    return pairs
-
-
-@contextmanager
-def _scan(neighbours: DataFrame, classes: np.ndarray, work: Callable, schema: str) -> Iterator[DataFrame]:
-    """What ``work`` yields, given the classes and a task's neighbours. The frame is valid in the ``with`` block."""
-    shared = neighbours.sparkSession.sparkContext.broadcast(classes)
-    try:
-        yield neighbours.mapInArrow(lambda batches: work(shared.value, read_neighbours(batches)), schema)
-    finally:
-        shared.destroy()
-
-
-def _pair_counts(n_classes: int, classes: np.ndarray, chunks: Iterator[Neighbours]) -> Iterator[pa.RecordBatch]:
-    sums = np.zeros(n_classes**2, np.int64)
-    for chunk in chunks:
-        after = (chunk.lines & 1) == 0
-        firsts = classes[chunk.units].astype(np.int64)[chunk.lines[after] >> 1]
-        np.add.at(sums, firsts * n_classes + classes[chunk.others[after]], chunk.counts[after].astype(np.int64))
-    keys = np.flatnonzero(sums)
-    yield pa.record_batch({"key": keys.astype(np.int32), "n": sums[keys]})
-
-
-def _best_moves(pairs: np.ndarray, classes: np.ndarray, chunks: Iterator[Neighbours]) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks:
-        own, rows = classes[chunk.units], np.arange(len(chunk.units))
-        after, before = chunk.by_class(classes, len(pairs))
-        gains = _gains_of_many(pairs, own, after, before, chunk.loops())
+def _best_moves(pairs: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every unit with its best class as ``target``, which is its own unless another gains."""
+    totals = pairs.sum(axis=1)
+    for units, own, after, before, loops in read_profiles(batches, len(pairs)):
+        rows, gains = np.arange(len(units)), _gains_of_many(pairs, own, after, before, loops)
         best = 1 + gains[:, 1:].argmax(axis=1)
         gain = gains[rows, best] - gains[rows, own]
-        columns = np.int32(chunk.units), np.int32(best), np.float32(after.sum(axis=1)), np.float32(gain)
-        yield pa.record_batch(list(columns), ["unit", "target", "size", "gain"]).filter((own > 0) & (gain > 1e-6))
+        target = np.where((own > 0) & (gain > 1e-6), best, own).astype(np.int32)
+        is_large = after.sum(axis=1) > _LARGE_SHARE * np.minimum(totals[own], totals[target])
+        yield pa.record_batch({"unit": units, "class": own, "target": target, "is_large": is_large, "gain": gain})
 
 
-def _compatible(
-    ends: np.ndarray, sizes: np.ndarray, gains: np.ndarray, totals: np.ndarray, random: np.random.Generator
-) -> np.ndarray:
-    """The moves to try together, in random order: most small ones, and the best large one from or to each class."""
-    is_large = sizes > _LARGE_SHARE * totals[ends].min(axis=0)
-    is_chosen = ~is_large & (random.permutation(len(sizes)) < _MOVING_SHARE * len(sizes))
-    touched = set()
-    for move in np.flatnonzero(is_large)[np.argsort(-gains[is_large], kind="stable")]:
-        if touched.isdisjoint(both := ends[:, move].tolist()):
-            touched.update(both)
-            is_chosen[move] = True
-    return random.permutation(np.flatnonzero(is_chosen))
+def _selections(moves: DataFrame, sweep: int) -> Iterator[tuple[Column, bool]]:
+    """Ever fewer moves to try together, and whether they are most of all.
+
+    First come most small moves and the best large one from or to each class, last the very best alone. One row is
+    collected for each two classes.
+    """
+    kinds = moves.where("target <> class").groupBy("class", "target", "is_large")
+    bests = kinds.agg(F.max(F.struct("gain", "unit")).alias("best"), F.count("*").alias("n")).collect()
+    bests.sort(key=lambda kind: kind.best, reverse=True)
+    touched, large = set(), []
+    for kind in bests:
+        if kind.is_large and touched.isdisjoint(kind[:2]):
+            touched.update(kind[:2])
+            large.append(kind.best.unit)
+    n_chosen = len(large) + _MOVING_SHARE * sum(kind.n for kind in bests if not kind.is_large)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(sweep), "unit"), 11) / float(2**53)
+    share = 1.0
+    while share * n_chosen > 1:
+        is_small = ~F.col("is_large") & (draw < share * _MOVING_SHARE)
+        certain = [bests[0].best.unit, *large[: int(share * len(large))]]
+        yield is_small | F.col("unit").isin(certain), 2 * share * n_chosen > sum(kind.n for kind in bests)
+        share /= 2
+    if bests:
+        yield F.col("unit") == bests[0].best.unit, False
 
 
 def _gains_of_many(

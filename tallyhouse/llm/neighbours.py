@@ -1,119 +1,191 @@
-"""Bigram counts of numbered units, as a table in which each row holds all neighbours of a block of units.
+"""Bigram counts of numbered units as a table of adjacency lists, and those counts summed by class.
 
-Unit ``u`` is in block ``u % n_blocks``. There it has two lines: the units that follow it, and those that precede it.
+Units are numbered from the commonest down. A row holds neighbours of one ``unit``, each as twice its number, plus 1 if
+it comes before the unit. A very common unit has several rows. Neighbours among the first ``n_shared`` units are packed
+into ``others`` and ``counts``, and get their classes from a broadcast of that bounded size. The ``rest`` are joined.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
-from io import BytesIO
-from itertools import groupby, pairwise
-from typing import NamedTuple
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import bounds_of, run_starts
+from tallyhouse.llm.batches import bounds_of, lists, pack, records, run_starts, unpack, whole_runs
+from tallyhouse.operators.sizing import shuffle_partitions
 
-# There is a block for every so many tokens, and a task counts about as many at a time.
-BLOCK_TOKENS = 2**20
+# A task counts about this many tokens at a time.
+RUN_TOKENS = 2**20
 
-_CHUNK_UNITS = 512
-_PIECE = "block int, gaps binary, counts binary"
-_BLOCK = "units binary, lengths binary, others binary, counts binary"
+# Tasks work on this many units at a time, which fit the processor's cache.
+CHUNK_UNITS = 512
 
-
-class Neighbours(NamedTuple):
-    """``others[i]`` stands ``counts[i]`` times next to ``units[lines[i] // 2]``: after it if the line is even."""
-
-    units: np.ndarray
-    lines: np.ndarray
-    others: np.ndarray
-    counts: np.ndarray
-
-    def by_class(self, classes: np.ndarray, n_classes: int) -> np.ndarray:
-        """Two matrices with a row per unit: how often each class comes after it, and how often before it."""
-        sums = np.bincount(self.lines * n_classes + classes[self.others], self.counts, 2 * len(self.units) * n_classes)
-        return sums.reshape(-1, 2, n_classes).swapaxes(0, 1)
-
-    def loops(self) -> np.ndarray:
-        """How often each unit follows itself."""
-        is_loop = self.others == self.units[self.lines >> 1]
-        return np.bincount(self.lines[is_loop], self.counts[is_loop], 2 * len(self.units))[::2]
+_PIECE = "line int, others binary, counts binary"
+_ROW = "unit int, others binary, counts binary, rest array<struct<other: bigint, n: bigint>>"
+_SLOT_BITS = 16
 
 
 def count_neighbours(
-    rows: DataFrame, tokens_of: Callable[[pa.RecordBatch], np.ndarray], n_units: int, n_tokens: int
+    rows: DataFrame, tokens_of: Callable[[pa.RecordBatch], np.ndarray], n_rows: np.ndarray, n_shared: int
 ) -> DataFrame:
-    """The table of all bigrams. ``tokens_of`` gives the units of a batch's texts, each text ending in unit 0."""
-    n_blocks = min(n_tokens // BLOCK_TOKENS + 1, n_units)
-    pieces = rows.mapInArrow(partial(_pieces, tokens_of, n_units, n_blocks), _PIECE)
-    gathered = pieces.repartition(n_blocks, "block").sortWithinPartitions("block")
-    return gathered.mapInArrow(partial(_blocks, n_units, n_blocks), _BLOCK)
-
-
-def read_neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[Neighbours]:
-    """The rows of such a table, a few units at a time."""
-    for row in _rows(batches):
-        units, lengths, others, counts = map(_load, row.values())
-        bounds = bounds_of(lengths)
-        for start, stop in pairwise([*range(0, len(units), _CHUNK_UNITS), len(units)]):
-            lines = np.repeat(np.arange(2 * (stop - start)), lengths[2 * start : 2 * stop])
-            span = slice(bounds[2 * start], bounds[2 * stop])
-            yield Neighbours(units[start:stop], lines, others[span], counts[span])
-    # The worker outlives its task, and would otherwise hold the freed blocks while it is idle.
-    pa.default_memory_pool().release_unused()
+    """The table of all bigrams. ``tokens_of`` gives the units of a batch's texts, each text ending in unit 0.
+
+    ``n_rows`` tells over how many rows each of the first units is spread. All later ones have one.
+    """
+    first_lines = bounds_of(n_rows)
+    pieces = rows.mapInArrow(partial(_pieces, tokens_of, first_lines), _PIECE)
+    gathered = pieces.repartition(shuffle_partitions(rows), "line").sortWithinPartitions("line")
+    return gathered.mapInArrow(partial(_added_up, first_lines, n_shared), _ROW)
+
+
+class Neighbours:
+    """A stored table of ``count_neighbours``. Its methods take the ``class`` of each ``unit`` as a table too."""
+
+    def __init__(self, table: DataFrame, n_shared: int):
+        self._packed, self._n_shared = table.drop("rest"), n_shared
+        rest = table.select("unit", F.inline("rest"))
+        self._rest = rest.limit(0) if rest.isEmpty() else rest
+
+    def class_bigrams(self, classes: DataFrame, n_classes: int) -> np.ndarray:
+        """How often each class is followed by each."""
+        own, other = F.col("class"), F.col("other_class")
+        key = F.when(F.col("is_before"), other * n_classes + own).otherwise(own * n_classes + other)
+        # A bigram whose first unit alone isn't shared is counted from its second.
+        is_counted = f"if(unit < {self._n_shared}, is_rare OR NOT is_before, is_rare AND NOT is_before)"
+        rest = self._rest_by_class(classes).where(is_counted)
+        pairs = np.zeros((n_classes, n_classes))
+        with self._scan(classes, partial(_pair_counts, n_classes), "key int, n bigint") as counts:
+            sums = counts.union(rest.join(classes, "unit").select(key, "n")).groupBy("key").agg(F.sum("n").alias("n"))
+            for batch in sums.toArrow().to_batches():
+                pairs.put(batch["key"].to_numpy(), batch["n"].to_numpy())
+        return pairs
+
+    @contextmanager
+    def profiles(self, classes: DataFrame, n_classes: int) -> Iterator[DataFrame]:
+        """The input of ``read_profiles``, in which each unit's few rows are together. It is valid in the block."""
+        slots = F.array(F.expr(f"other_class + {n_classes} * INT(is_before)"), F.when(F.col("is_loop"), 2 * n_classes))
+        entry = F.unhex(F.lpad(F.hex(F.shiftleft("n", _SLOT_BITS) + F.col("slot")), 16, "0"))
+        rest = self._rest_by_class(classes).withColumn("slot", F.explode(F.array_compact(slots))).select("unit", entry)
+        with self._scan(classes, partial(_by_class, n_classes), "unit int, profile binary") as summed:
+            rows = summed.union(rest).unionByName(classes, allowMissingColumns=True)
+            yield rows.repartition(shuffle_partitions(rows), "unit").sortWithinPartitions("unit")
+
+    def _rest_by_class(self, classes: DataFrame) -> DataFrame:
+        joined = self._rest.withColumn("at", F.shiftright("other", 1)).join(classes.toDF("at", "other_class"), "at")
+        kinds = "other % 2 = 1 AS is_before", "other = 2L * unit AS is_loop", f"at >= {self._n_shared} AS is_rare"
+        return joined.groupBy("unit", "other_class", *map(F.expr, kinds)).agg(F.sum("n").alias("n"))
+
+    @contextmanager
+    def _scan(self, classes: DataFrame, work: Callable, schema: str) -> Iterator[DataFrame]:
+        shared = classes.sparkSession.sparkContext.broadcast(first_classes(classes, self._n_shared))
+        try:
+            yield self._packed.mapInArrow(lambda batches: work(shared.value, batches), schema)
+        finally:
+            shared.destroy()
+
+
+def first_classes(classes: DataFrame, n_units: int) -> np.ndarray:
+    """The classes of the first ``n_units`` units, up to the last of them that the table has."""
+    found = classes.where(F.col("unit") < n_units).select("unit", F.col("class").cast("smallint")).toArrow()
+    units, values = (column.to_numpy() for column in found.columns)
+    array = np.zeros(units.max(initial=0) + 1, values.dtype)
+    array[units] = values
+    return array
+
+
+def read_profiles(batches: Iterator[pa.RecordBatch], n_classes: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Some units, their classes, how often each class comes after and before each, and how often each follows itself."""
+    width = 2 * n_classes + 1
+    for batch in whole_runs(batches, "unit"):
+        starts = run_starts(units := batch["unit"].to_numpy())
+        own = np.maximum.reduceat(batch["class"].fill_null(0).to_numpy(), starts)
+        entries, bounds = unpack(batch["profile"].fill_null(b""), ">i8")
+        for chunk, span, owners in _chunks(bounds[np.append(starts, len(batch))]):
+            counts, slots = np.divmod(entries[span], 2**_SLOT_BITS)
+            sums = np.bincount(owners * width + slots, counts, len(own[chunk]) * width).reshape(-1, width)
+            yield units[starts[chunk]], own[chunk], sums[:, :n_classes], sums[:, n_classes:-1], sums[:, -1]
 
 
 def _pieces(
-    tokens_of: Callable[[pa.RecordBatch], np.ndarray], n_units: int, n_blocks: int, batches: Iterator[pa.RecordBatch]
+    tokens_of: Callable[[pa.RecordBatch], np.ndarray], first_lines: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    block_keys = 2 * n_units * (n_units // n_blocks + 1)
+    """The bigram counts of each run of tokens, by ``line``: the number of the row that they belong in."""
+    n_lines, added_lines = np.append(np.diff(first_lines), 1), first_lines - np.arange(len(first_lines))
     for batch in batches:
         tokens = np.insert(tokens_of(batch), 0, 0)
-        for first in range(0, len(tokens) - 1, BLOCK_TOKENS):
-            run = tokens[first : first + BLOCK_TOKENS + 1].astype(np.int64)
-            line = run % n_blocks * block_keys + run // n_blocks * (2 * n_units)
-            keys, counts = np.unique(np.append(line[:-1] + run[1:], line[1:] + n_units + run[:-1]), return_counts=True)
-            pieces = []
-            for start, stop in pairwise([*run_starts(keys // block_keys), len(keys)]):
-                block = keys[start] // block_keys
-                gaps = np.diff(keys[start:stop], prepend=block * block_keys)
-                pieces.append({"block": np.int32(block), "gaps": _dump(gaps), "counts": _dump(counts[start:stop])})
-            yield pa.RecordBatch.from_pylist(pieces)
-
-
-def _blocks(n_units: int, n_blocks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block, pieces in groupby(_rows(batches), lambda piece: piece["block"]):
-        held, n_new = [], 0
-        for piece in pieces:
-            held.append((np.cumsum(_load(piece["gaps"]), dtype=np.int64), _load(piece["counts"]).astype(np.int64)))
-            if (n_new := n_new + len(held[-1][0])) > BLOCK_TOKENS:
-                held, n_new = [_added_up(held)], 0
-        keys, counts = _added_up(held)
-        units = np.arange(block, n_units, n_blocks)
-        lengths = np.bincount(keys // n_units, minlength=2 * len(units))
-        columns = {"units": units, "lengths": lengths, "others": keys % n_units, "counts": counts}
-        yield pa.record_batch({name: [_dump(numbers)] for name, numbers in columns.items()})
-
-
-def _added_up(pieces: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, counts = map(np.concatenate, zip(*pieces))
-    order = np.argsort(keys, kind="stable")
-    starts = run_starts(keys[order])
-    return keys[order[starts]], np.add.reduceat(counts[order], starts)
-
-
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    return (batch.slice(n, 1).to_pylist()[0] for batch in batches for n in range(len(batch)))
-
-
-def _dump(numbers: np.ndarray) -> bytes:
-    np.save(buffer := BytesIO(), numbers.astype(np.min_scalar_type(numbers.max())))
-    return buffer.getvalue()
-
-
-def _load(data: bytes) -> np.ndarray:
-    return np.load(BytesIO(data))
+        for first in range(0, len(tokens) - 1, RUN_TOKENS):
+            run = tokens[first : first + RUN_TOKENS + 1].astype(np.int64)
+            lines, spread = run + added_lines.take(run, mode="clip"), n_lines.take(run, mode="clip")
+            after = (lines[:-1] + run[1:] % spread[:-1]) << 32 | 2 * run[1:]
+            before = (lines[1:] + run[:-1] % spread[1:]) << 32 | 2 * run[:-1] + 1
+            keys, counts = np.unique(np.append(after, before), return_counts=True)
+            bounds = np.append(run_starts(keys >> 32), len(keys))
+            packed = {"others": pack(keys.astype(np.uint32), bounds), "counts": pack(counts.astype(np.uint32), bounds)}
+            yield pa.record_batch({"line": np.int32(keys[bounds[:-1]] >> 32), **packed})
+
+
+def _added_up(first_lines: np.ndarray, n_shared: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in whole_runs(batches, "line"):
+        (others, bounds), (counts, _) = (unpack(batch[name], np.uint32) for name in ("others", "counts"))
+        lines = batch["line"].to_numpy().astype(np.int64)
+        keys = np.repeat(lines << 32, np.diff(bounds)) | others
+        order = np.argsort(keys, kind="stable")
+        starts = run_starts(keys[order])
+        keys, counts = keys[order[starts]], np.add.reduceat(counts[order], starts, dtype=np.int64)
+        lines, others = lines[run_starts(lines)], keys.astype(np.uint32)
+        bounds = np.append(np.searchsorted(keys, lines << 32), len(keys))
+        is_rest = (others >> 1 >= n_shared) | (counts >= 2**32)
+        rest_bounds = bounds_of(is_rest)[bounds]
+        units = np.searchsorted(first_lines, lines, "right") - 1 + np.maximum(lines - first_lines[-1], 0)
+        yield pa.record_batch(
+            {
+                "unit": np.int32(units),
+                "others": pack(others[~is_rest], bounds - rest_bounds),
+                "counts": pack(counts[~is_rest].astype(np.uint32), bounds - rest_bounds),
+                "rest": lists(records(other=others[is_rest].astype(np.int64), n=counts[is_rest]), rest_bounds),
+            }
+        )
+
+
+def _pair_counts(n_classes: int, classes: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums = np.zeros(n_classes**2, np.int64)
+    for units, owners, others, counts in _entries(batches):
+        counted = np.flatnonzero((others & 1 == 0) & (units < len(classes))[owners])
+        firsts = classes.take(units, mode="clip").astype(np.int64) * n_classes
+        np.add.at(sums, firsts[owners[counted]] + classes[others[counted] >> 1], counts[counted].astype(np.int64))
+    keys = np.flatnonzero(sums)
+    yield from pa.table({"key": keys.astype(np.int32), "n": sums[keys]}).to_batches(2**16)
+
+
+def _by_class(n_classes: int, classes: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row's sums by slot: the classes after the unit, those before it, and the unit after itself."""
+    width = 2 * n_classes + 1
+    slots = np.stack([classes, classes + n_classes], axis=1).ravel()
+    for units, owners, others, counts in _entries(batches):
+        sums = np.bincount(owners * width + slots[others], counts, len(units) * width).astype(np.int64)
+        loops = np.flatnonzero(others == (2 * units.astype(np.uint32))[owners])
+        sums[owners[loops] * width + width - 1] = counts[loops]
+        filled = np.flatnonzero(sums)
+        entries = (sums[filled] << _SLOT_BITS | filled % width).astype(">i8")
+        bounds = np.searchsorted(filled, np.arange(len(units) + 1) * width)
+        yield pa.record_batch({"unit": units, "profile": pack(entries.view(np.uint8), 8 * bounds)})
+
+
+def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """The units of a few rows, and the row, the neighbour and the count of each of their packed entries."""
+    for batch in batches:
+        (others, bounds), (counts, _) = (unpack(batch[name], np.uint32) for name in ("others", "counts"))
+        for chunk, span, owners in _chunks(bounds):
+            yield batch["unit"].to_numpy()[chunk], owners, others[span], counts[span]
+
+
+def _chunks(bounds: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray]]:
+    for start, stop in pairwise([*range(0, len(bounds) - 1, CHUNK_UNITS), len(bounds) - 1]):
+        owners = np.repeat(np.arange(stop - start), np.diff(bounds[start : stop + 1]))
+        yield slice(start, stop), slice(bounds[start], bounds[stop]), owners

@@ -12,8 +12,9 @@ import pytest
 from tallyhouse.llm import neighbours, queries
 from tallyhouse.llm.class_model import ClassModel, learn_class_model, score_texts
 from tallyhouse.llm.exchange import class_bigrams, exchange_classes, exchange_in_table
+from tallyhouse.sources.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, by_id, cluttered, documents, prose, words_of
-from tests.support import data_dir
+from tests.support import bag, data_dir, frame
 
 KINDS = [["the", "a", "one"], ["cat", "dog", "hen", "owl"], ["sees", "hears", "likes"]]
 
@@ -24,8 +25,8 @@ def likelihood(bigrams: np.ndarray, classes: np.ndarray) -> float:
 
 
 def classes_of(model: ClassModel, words: list[str]) -> np.ndarray:
-    units = {row.word: row.unit for row in model.vocabulary.collect()}
-    return model.classes[[units.get(word) or pool for word, pool in zip(words, model.pools.of(pa.array(words)))]]
+    classes = {word: own for word, _, own in model.vocabulary.collect()}
+    return np.array([classes.get(word) or pooled for word, pooled in zip(words, model.pools.of(pa.array(words)))])
 
 
 def test_no_single_move_improves_the_classes():
@@ -38,13 +39,17 @@ def test_no_single_move_improves_the_classes():
     assert max(likelihood(bigrams, moved) for moved in moves) == pytest.approx(likelihood(bigrams, classes))
 
 
-def test_sweeps_over_a_table_go_on_until_no_single_move_improves_a_poor_start(spark):
+@pytest.mark.parametrize("n_shared", [4, 9])
+def test_sweeps_over_a_table_go_on_until_no_single_move_improves_a_poor_start(spark, n_shared):
     tokens, bigrams = [0, *Random(0).choices(range(9), range(1, 10), k=400), 0], np.zeros((9, 9))
     for pair in pairwise(tokens):
         bigrams[pair] += 1
-    table = neighbours.count_neighbours(spark.range(1), lambda _: np.array(tokens[1:]), 9, 401).localCheckpoint()
+    table = materialize(neighbours.count_neighbours(spark.range(1), lambda _: np.array(tokens[1:]), [2, 1, 3], n_shared))
+    assert [row.unit for row in table.orderBy("unit").collect()] == [0, 0, 1, 2, 2, *range(2, 9)]
     start = np.array([0, 1, 2, 3, 1, 2, 3, 1, 2])
-    classes, pairs = exchange_in_table(table, start, 4, tolerance=0)
+    given = frame("unit int, class int", enumerate(start.tolist()))
+    found, pairs = exchange_in_table(neighbours.Neighbours(table, n_shared), given, 4, tolerance=0)
+    classes = np.array([own for _, own in sorted(found.collect())])
     assert (pairs == class_bigrams(bigrams, classes, 4)).all()
     assert likelihood(bigrams, classes) > likelihood(bigrams, start)
     moves = [np.where(np.arange(9) == row, target, classes) for row in range(1, 9) for target in range(1, 4)]
@@ -70,14 +75,14 @@ def test_thousands_of_words_with_one_ending_are_told_apart_by_their_neighbours()
 
 
 def test_no_single_move_improves_classes_learnt_in_blocks_whatever_is_broadcast(monkeypatch):
-    monkeypatch.setattr(neighbours, "BLOCK_TOKENS", 100)
+    monkeypatch.setattr(neighbours, "RUN_TOKENS", 100)
     random, words, bigrams = Random(3), [f"w{n}" for n in range(15)], np.zeros((15, 15))
     texts = [random.choices(range(1, 15), k=30) for _ in range(15)]
     for pair in (pair for text in texts for pair in pairwise([0, *text, 0])):
         bigrams[pair] += 1
     docs = documents(" ".join(words[n] for n in text) for text in texts)
-    joined, broadcast = (learn_class_model(docs, 5, n_words=8, tolerance=0, n_broadcast=n) for n in (4, 99))
-    assert joined.classes.tolist() == broadcast.classes.tolist() and joined.n_tokens == bigrams.sum()
+    joined, broadcast = (learn_class_model(docs, 5, n_words=8, tolerance=0, n_broadcast=n, n_shared=n) for n in (4, 99))
+    assert bag(joined.vocabulary) == bag(broadcast.vocabulary) and joined.n_tokens == bigrams.sum()
     classes = np.array([0, *classes_of(joined, words[1:])])
     moves = [np.where(np.arange(15) == row, target, classes) for row in range(1, 15) for target in range(1, 5)]
     assert max(likelihood(bigrams, moved) for moved in moves) == pytest.approx(likelihood(bigrams, classes))
@@ -108,6 +113,11 @@ def test_scores_equal_a_direct_computation(n_broadcast):
         assert tuple(row)[1:5] == pytest.approx((len(tokens), sum(word in counts for word in tokens), unigram, score))
 
 
+def test_equally_frequent_words_take_the_classes_in_the_order_of_their_code_points():
+    model = learn_class_model(documents(["é z b"] * 5), n_classes=4, n_words=3, n_endings=1)
+    assert classes_of(model, ["b", "z", "é"]).tolist() == [1, 2, 3]
+
+
 def test_empty_tables_and_repeated_rows():
     model, docs = learn_class_model(documents([]), n_words=5, n_endings=5), documents(["two words"])
     found = score_texts(docs.union(docs), model).collect()
