@@ -19,12 +19,11 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.batches import SLICE_BYTES, Words, lists, map_texts, records, run_starts, share, slices
 from tallyhouse.llm.expressions import decodable_text, is_drawn, with_fields
 from tallyhouse.llm.letters import N_SCRIPTS, Alphabet, hashed_ngrams
+from tallyhouse.operators.lookups import join_lookup
+from tallyhouse.sources.scratch import materialize
 
 UNDETERMINED = "und"
 
-# A model takes 512 KiB per language, so this bounds what is collected and broadcast.
-MAX_LANGUAGES = 512
-
 _ORDERS = (1, 2, 3, 4)
 _HASH_BITS = 17
 _N_FEATURES = 2**_HASH_BITS
@@ -39,57 +38,62 @@ _RESULT = "lang_pred string, score double, spans array<struct<start bigint, leng
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """For each language, the log-probability of each hashed n-gram and whether it is written in each script."""
+    """For each language, the hashed n-grams that it was seen with, and whether it is written in each script.
+
+    An n-gram's gain is its log-probability less that of an unseen one, which is the same in every language.
+    """
 
     languages: list[str]
-    ngram_scores: np.ndarray
+    ngram_gains: list[tuple[np.ndarray, np.ndarray]]
     candidates: np.ndarray
     alphabet: Alphabet
 
     def word_scores(self, words: pa.Array, scripts: np.ndarray) -> np.ndarray:
         """How far each language is behind the best one, for each word."""
-        scores = np.zeros((len(self.languages), len(words)))
+        scores, gain_of = np.zeros((len(self.languages), len(words))), np.zeros(_N_FEATURES, np.float32)
         for owners, features in hashed_ngrams(words, _ORDERS, _HASH_BITS):
-            for total, ngram_scores in zip(scores, self.ngram_scores):
-                total += np.bincount(owners, ngram_scores[features], len(words)) / len(_ORDERS)
+            for total, (seen, gains) in zip(scores, self.ngram_gains):
+                gain_of[seen] = gains
+                total += np.bincount(owners, gain_of[features], len(words)) / len(_ORDERS)
+                gain_of[seen] = 0
         allowed = self.candidates[:, scripts]
         behind = scores - scores.max(axis=0, where=allowed, initial=-np.inf)
         return np.where(allowed, np.maximum(behind, -_MAX_EVIDENCE), -_RULED_OUT).T.astype(np.float32, order="C")
 
 
-def learn_languages(labelled: DataFrame, docs_per_language: int = 4000) -> LanguageProfiles:
+def learn_languages(labelled: DataFrame, docs_per_language: int = 4000, max_rows: int = 1_000_000) -> LanguageProfiles:
     """Learn from the ``text`` and ``lang`` of about ``docs_per_language`` whole documents of each language.
 
-    Rows without a label, and labels without a word, teach nothing. Raises ``ValueError`` beyond ``MAX_LANGUAGES``.
+    There may be any number of languages. If they would bring more than ``max_rows`` documents, they share that many
+    equally. Only the n-grams of this sample are kept, so it bounds the model too. Rows without a label, and labels
+    without a word, teach nothing.
     """
     labelled = labelled.where(F.col("lang").isNotNull()).select("doc_id", "lang", decodable_text().alias("text"))
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES + 1).collect()
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"There are more than {MAX_LANGUAGES} different values of lang")
-    names, alphabet = [name for name, _ in sizes], Alphabet()
-    number = (F.array_position(F.lit(names).cast("array<string>"), F.col("lang")) - 1).cast("int")
-    chances = F.lit([docs_per_language / size for _, size in sizes]).cast("array<double>")
-    sample = labelled.where(is_drawn(F.get(chances, number))).select(number.alias("language"), "text")
-    partial_counts = sample.mapInArrow(partial(_feature_counts, alphabet), "language bigint, feature bigint, n double")
-    found = partial_counts.groupBy("language", "feature").agg(F.sum("n").alias("n")).toArrow()
-
-    counts = np.zeros((len(names), _N_FEATURES + N_SCRIPTS))
-    counts[found["language"].to_numpy(), found["feature"].to_numpy()] = found["n"].to_numpy()
-    learned = np.flatnonzero(counts.any(axis=1))
-    ngrams, scripts = counts[learned, :_N_FEATURES], counts[learned, _N_FEATURES:]
-    # Smoothing by share, not by count, makes an unseen n-gram cost the same in every language.
-    ngram_scores = np.log(ngrams / ngrams.sum(axis=1, keepdims=True) + 0.1 / _N_FEATURES).astype(np.float32)
-    candidates = scripts >= _MIN_SCRIPT_SHARE * scripts.sum(axis=1, keepdims=True)
+    sizes, alphabet = materialize(labelled.groupBy("lang").count()), Alphabet()
+    quota = min(docs_per_language, max_rows / max(sizes.count(), 1))
+    sample = join_lookup(labelled, sizes, "lang").where(is_drawn(quota / F.col("count"))).select("lang", "text")
+    partial_counts = sample.mapInArrow(partial(_feature_counts, alphabet), "lang string, feature int, n double")
+    counts = partial_counts.groupBy("lang", "feature").agg(F.sum("n").alias("n"))
+    seen = counts.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("feature", "n"))).alias("seen"))
+    found = seen.join(sizes, "lang").toArrow().sort_by([("count", "descending"), ("lang", "ascending")])
+
+    gains, candidates = [], np.zeros((len(found), N_SCRIPTS), bool)
+    for own, is_candidate in zip(found["seen"], candidates):
+        features, n = (values.to_numpy() for values in own.values.flatten())
+        cut = np.searchsorted(features, _N_FEATURES)
+        # Smoothing by share, not by count, makes an unseen n-gram cost the same in every language.
+        gains.append((features[:cut].copy(), np.log1p(10 * _N_FEATURES * n[:cut] / n[:cut].sum()).astype(np.float32)))
+        is_candidate[features[cut:] - _N_FEATURES] = n[cut:] >= _MIN_SCRIPT_SHARE * n[cut:].sum()
     candidates[:, ~candidates.any(axis=0)] = True
-    return LanguageProfiles([names[at] for at in learned], ngram_scores, candidates, alphabet)
+    return LanguageProfiles(found["lang"].to_pylist(), gains, candidates, alphabet)
 
 
 def identify_languages(docs: DataFrame, profiles: LanguageProfiles, switch_penalty: float = 10.0) -> DataFrame:
     """Add ``lang_pred``, ``score`` and ``spans``, from the whole text and nothing else. Nothing is shuffled.
 
     ``spans`` cover the text, each with a ``start`` from 0 and a ``length`` in characters, and its ``lang``.
-    ``lang_pred`` is the language with the most letters; a tie goes to the one with more training documents. ``score``
-    is its share of the letters times its probability for those words. ``switch_penalty`` is in nats.
+    ``lang_pred`` is the language with the most letters; a tie goes to the one with more training documents, and then
+    by name. ``score`` is its share of the letters times its probability for those words. The penalty is in nats.
 
     A text that is null or has no letter is ``und``, with score 0 and no spans, as is every text if no language was
     learned. Every row, repeated or not, gives one row.
@@ -129,16 +133,17 @@ def best_paths(scores: np.ndarray, words: Words, penalty: float) -> np.ndarray:
 def _feature_counts(alphabet: Alphabet, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts by language of hashed n-grams and, numbered after those, of scripts."""
     for batch in batches:
-        for language in batch["language"].unique().to_pylist():
+        for language in batch["lang"].unique().to_pylist():
             counts = np.zeros(_N_FEATURES + N_SCRIPTS)
-            for texts in slices(batch["text"].filter(pc.equal(batch["language"], language))):
+            for texts in slices(batch["text"].filter(pc.equal(batch["lang"], language))):
                 words, _ = alphabet.split(texts)
                 uses = np.bincount(words.index)
                 counts[_N_FEATURES:] += np.bincount(alphabet.describe(words.distinct)[0], uses, N_SCRIPTS)
                 for owners, features in hashed_ngrams(words.distinct, _ORDERS, _HASH_BITS):
                     counts[:_N_FEATURES] += np.bincount(features, uses[owners], _N_FEATURES)
             found = np.flatnonzero(counts)
-            yield pa.record_batch({"language": np.full(len(found), language), "feature": found, "n": counts[found]})
+            names = pa.repeat(language, len(found))
+            yield pa.record_batch({"lang": names, "feature": found.astype(np.int32), "n": counts[found]})
 
 
 def _label(profiles: LanguageProfiles, penalty: float, texts: pa.Array) -> pa.Array:

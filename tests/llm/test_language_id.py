@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+from collections import Counter
 from itertools import pairwise, product
+from math import exp, log
 from random import Random
 
 import numpy as np
@@ -67,6 +69,42 @@ def test_odd_texts_have_a_defined_result(profiles):
     assert found[8].lang_pred == "south"
 
 
+def test_predictions_equal_naive_bayes_and_the_best_of_all_labellings():
+    training = {"one": "abba cab bab ab dab", "two": "dad cad add ad cab bad"}
+    texts = ["ab", "cab", "dad ab add", "abba bab dad add ad", "bad dab"]
+    labelled = frame("doc_id bigint, lang string, text string", [(0, *pair) for pair in training.items()])
+    found = by_id(identify_languages(documents(texts), learn_languages(labelled), switch_penalty=7))
+
+    def ngrams(word: str) -> list[str]:
+        return [f" {word} "[at : at + n] for n in (1, 2, 3, 4) for at in range(min(len(word) + 3 - n, len(word) + 1))]
+
+    def behind(word: str) -> dict[str, float]:
+        seen = {name: Counter(gram for own in text.split() for gram in ngrams(own)) for name, text in training.items()}
+        sums = {name: sum(log(n[g] / n.total() + 0.1 / 2**17) for g in ngrams(word)) / 4 for name, n in seen.items()}
+        return {name: max(value - max(sums.values()), -6) for name, value in sums.items()}
+
+    for words, row in zip(map(str.split, texts), found, strict=True):
+
+        def value(path: tuple[str, ...]) -> float:
+            return sum(behind(word)[name] for word, name in zip(words, path)) - 7 * sum(a != b for a, b in pairwise(path))
+
+        best = max(product(training, repeat=len(words)), key=value)
+        own = {name: [word for word, label in zip(words, best) if label == name] for name in training}
+        main = max(training, key=lambda name: len("".join(own[name])))
+        odds = {name: exp(sum(behind(word)[name] for word in own[main])) for name in training}
+        share = len("".join(own[main])) / len("".join(words))
+        assert (row.lang_pred, row.score) == (main, pytest.approx(share * odds[main] / sum(odds.values()), rel=1e-4))
+
+
+def test_any_number_of_languages_is_learned_and_ties_go_to_the_one_with_more_documents():
+    words = [chr(0x4E00 + 2 * n) * 2 + chr(0x4E01 + 2 * n) for n in range(600)]
+    labelled = frame("doc_id bigint, text string, lang string", [(n, words[n], f"l{n}") for n in [*range(600), 8]])
+    texts = [*words, f"{words[7]} {words[8]}", f"{words[5]} {words[4]}"]
+    found = by_id(identify_languages(documents(texts), learn_languages(labelled), switch_penalty=1))
+    assert [row.lang_pred for row in found] == [f"l{n}" for n in [*range(600), 8, 4]]
+    assert 20 < len(learn_languages(labelled, max_rows=50).languages) < 80
+
+
 def test_empty_tables(profiles):
     nothing = learn_languages(frame("doc_id bigint, text string, lang string"))
     assert identify_languages(documents(["some words"]), nothing).first().lang_pred == "und"
