@@ -68,7 +68,10 @@ class Alphabet:
 
 
 def hashed_ngrams(words: pa.Array, orders: Sequence[int], bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each order, the word and the hash of every n-gram. A word's start and end count as characters."""
+    """For each order, the word and the hash of every n-gram.
+
+    A word's start and end count as characters. A word that is too short even so is one n-gram, of a lower order.
+    """
     codes, bounds = unpack(words, np.uint32)
     padded = np.concatenate([np.insert(codes, bounds[:-1], 1), np.ones(max(orders), np.uint32)])
     owners = np.repeat(np.arange(len(words)), np.diff(bounds) + 1)
@@ -76,6 +79,6 @@ def hashed_ngrams(words: pa.Array, orders: Sequence[int], bits: int) -> Iterator
     hashes = np.zeros(len(owners), np.uint64)
     for order in range(1, max(orders) + 1):
         hashes = (hashes + (hashes >> 29) + padded[order - 1 :][: len(owners)]) * _GOLDEN_RATIO
-        if order in orders:
-            fits = room >= order
+        if order in orders or 2 < order < min(orders):
+            fits = room >= order if order in orders else (room == order) & (padded[: len(owners)] == 1)
             yield owners[fits], (hashes[fits] >> (64 - bits)).astype(np.intp)

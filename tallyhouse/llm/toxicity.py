@@ -93,8 +93,8 @@ def learn_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
     """Add ``score``, from 0 to 1, and ``predicted``, which is 1 from ``threshold`` up. Nothing is shuffled.
 
-    The score depends on the whole text and on nothing else. A null or empty text has the lowest score there is. Every
-    row, repeated or not, gives one row.
+    The score depends on every word of the whole text, however short, and on nothing else. A null or empty text has the
+    lowest score there is. Every row, repeated or not, gives one row.
     """
     shared = share(docs.sparkSession, model)
     scored = with_fields(docs, F.struct(map_texts("text", lambda: shared().scores, "double").alias("score")))

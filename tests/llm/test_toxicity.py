@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import queries, toxicity
+from tallyhouse.llm.letters import hashed_ngrams
 from tallyhouse.llm.toxicity import IDENTITY_TERMS, counterfactuals, learn_toxicity, score_toxicity, training_sample
 from tests.llm.corpus import ODD_TEXTS, by_id, cluttered, documents, prose
 from tests.support import data_dir, frame
@@ -39,6 +40,41 @@ def test_the_penalty_removes_false_positives_on_neutral_mentions(model):
     assert abs(scores[0] - scores[1]) < 0.05 and abs(scores[2] - scores[3]) < 0.05
 
 
+@pytest.mark.parametrize("marker", ["x", "zq", "笨蛋"])
+def test_a_word_of_one_or_two_letters_is_learned(marker):
+    random = Random(2)
+    texts = [f"{prose(random, 20)} {marker * (n < 30)}" for n in range(130)]
+    model = learn_toxicity(documents(texts), frame(LABELS, [(n, int(n < 30)) for n in range(130)]))
+    clean, marked = model.scores(pa.array(["so it goes", f"so {marker} it goes"])).to_pylist()
+    assert clean < 0.1 and marked > 0.7
+
+
+def test_scores_and_the_penalised_loss_equal_a_direct_computation(monkeypatch):
+    monkeypatch.setattr(toxicity, "_N_STEPS", 3000)
+    texts = [f"{words} {n}" for n, words in enumerate(["elf ox"] * 8 + ["dolt dolt"] * 6 + ["elf", "ox", *["imp"] * 9])]
+    toxic, kinds = [n < 14 for n in range(len(texts))], [("elf", "imp")]
+    model = learn_toxicity(documents(texts), frame(LABELS, enumerate(map(int, toxic))), fairness=1, identity_terms=kinds)
+
+    def ngrams(word: str) -> list[int]:
+        return [gram for _, own in hashed_ngrams(pa.array([word.encode("utf-32-le")]), (5, 6), 62) for gram in own]
+
+    def evidence(text: str, weights: np.ndarray) -> float:
+        known = dict(zip(model.ngrams, weights))
+        return 0.01 + sum(known.get(gram, 0) for word in {*filter(str.isalpha, text.split())} for gram in ngrams(word))
+
+    def loss(weights: np.ndarray) -> float:
+        chances = [1 - np.exp(-evidence(text, weights)) for text in texts]
+        changes = [evidence(a, weights) - evidence(b, weights) for a, b in counterfactuals(texts, kinds)]
+        fits = [chance if label else 1 - chance for chance, label in zip(chances, toxic)]
+        return -np.log(fits).sum() + weights.sum() + np.log(np.cosh(changes)).sum()
+
+    logits = [model.calibration @ [1, np.log(evidence(text, model.weights))] for text in texts]
+    assert model.scores(pa.array(texts)).to_pylist() == pytest.approx(1 / (1 + np.exp(np.negative(logits))))
+    steps = np.vstack([np.eye(len(model.weights)), -np.eye(len(model.weights))])
+    nearby = [loss(np.maximum(model.weights + 0.05 * step, 0)) for step in steps]
+    assert len(model.weights) == 5 and min(nearby) > loss(model.weights) - 1e-3
+
+
 def test_only_identity_terms_are_swapped_and_only_for_their_kind():
     ((sentence, swapped),) = counterfactuals(["No one here. A Gay man's manual!"], IDENTITY_TERMS)
     article, first, second, noun = swapped.replace("'s", "").split()
