@@ -9,9 +9,10 @@ from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
-# Patterns tell this many lengths apart. For longer sequences, neighbouring lengths are fitted together.
-MAX_LENGTH_CLASSES = 1024
+# Patterns are enumerated for this many lengths at a time.
+_LEADERS = 64
 
 
 class Layout(NamedTuple):
@@ -29,53 +30,41 @@ def plan_layouts(histogram: np.ndarray) -> list[Layout]:
     may use up pieces that would have filled gaps elsewhere. So the triples are left to best fit too if that saves
     sequences.
     """
-    capacity = len(histogram) - 1
-    step = -(-capacity // MAX_LENGTH_CLASSES)
-    size = capacity // step
-    patterns = filling_patterns(size)
-    demand = np.bincount(-(-np.arange(capacity + 1) // step), histogram)[: size + 1]
-    repeats = np.rint(fit_repeats(patterns, demand)).astype(np.int64)
+    patterns, fitted = fit_repeats(histogram.astype(float))
+    repeats = np.rint(fitted).astype(np.int64)
     plans = []
     for allowed in (True, patterns[:, 2] == 0):
-        chosen = np.flatnonzero((repeats > 0) & allowed)
         remaining = histogram.tolist()
-        layouts = [each for row in chosen for each in _take(patterns[row].tolist(), int(repeats[row]), step, remaining)]
-        plans.append(best_fit(layouts, remaining))
+        chosen = sorted(np.flatnonzero((repeats > 0) & allowed), key=lambda row: patterns[row, ::-1].tolist())
+        layouts = [_take(patterns[row].tolist(), int(repeats[row]), remaining) for row in chosen]
+        plans.append(best_fit([layout for layout in layouts if layout.repeats], remaining))
     return min(plans, key=lambda plan: sum(layout.repeats for layout in plan))
 
 
-def filling_patterns(size: int) -> np.ndarray:
-    """Every way to write ``size`` as a sum of three numbers, in descending order. A 0 is an empty place."""
-    middle, least = np.tril_indices(size // 2 + 1)
-    patterns = np.column_stack([size - middle - least, middle, least])
-    return patterns[patterns[:, 0] >= middle]
+def fit_repeats(demand: np.ndarray, tolerance: float = 0.05) -> tuple[np.ndarray, np.ndarray]:
+    """Patterns of three exact lengths that fill a sequence, in which 0 is an empty place, and how often to use each.
 
-
-def fit_repeats(patterns: np.ndarray, demand: np.ndarray, tolerance: float = 0.05) -> np.ndarray:
-    """Non-negative least squares by Lawson and Hanson's active set, which uses at most one pattern per length.
-
-    The inverse of the active patterns' Gram matrix is updated as patterns come and go. The fit ends when no pattern
-    would lower the error faster than ``tolerance``.
+    This is non-negative least squares by Lawson and Hanson's active set, which uses at most one pattern per length.
+    The inverse of the active patterns' Gram matrix is updated as patterns come and go, so the time grows with the cube
+    of their number. The fit ends when no pattern would lower the error faster than ``tolerance``.
     """
-    size, places = len(demand), np.ascontiguousarray(patterns.T)
-    counted = np.arange(size) > 0
-    wanted = (demand * counted)[places].sum(axis=0)
-    n_pieces = counted[places].sum(axis=0)
-    active, repeats, inverse = np.empty(0, int), np.empty(0), np.zeros((size, size))
+    size, counted = len(demand), np.arange(len(demand)) > 0
+    active, repeats, inverse = np.empty((0, 3), int), np.empty(0), np.zeros((0, 0))
     for _ in range(10 * size):
-        supply = np.bincount(patterns[active].ravel(), np.repeat(repeats, len(places)), size)
-        slopes = ((demand - supply) * counted)[places].sum(axis=0) / n_pieces
-        best, n = slopes.argmax(), len(active)
-        entering = np.bincount(patterns[best], minlength=size) * counted
-        overlaps = entering[patterns[active]].sum(axis=1).astype(float)
+        supply, n = np.bincount(active.ravel(), np.repeat(repeats, 3), size), len(active)
+        if (best := _steep_pattern((demand - supply) * counted, tolerance)) is None:
+            break
+        entering = np.bincount(best, minlength=size) * counted
+        overlaps = entering[active].sum(axis=1).astype(float)
         direction = np.append(inverse[:n, :n] @ overlaps, -1)
-        novelty = entering @ entering - overlaps @ direction[:n]
-        if slopes[best] <= tolerance or novelty < 1e-9:
+        if (novelty := entering @ entering - overlaps @ direction[:n]) < 1e-9:
             break
+        if n == len(inverse):
+            inverse = np.pad(inverse, (0, n // 2 + 1))
         inverse[n, :] = inverse[:, n] = 0
         inverse[: n + 1, : n + 1] += np.outer(direction, direction / novelty)
-        active, repeats = _solve_active(np.append(active, best), np.append(repeats, 0), inverse, wanted)
-    return np.bincount(active, repeats, len(patterns))
+        active, repeats = _solve_active(np.vstack([active, best]), np.append(repeats, 0), inverse, demand * counted)
+    return active, repeats
 
 
 def best_fit(layouts: list[Layout], remaining: list[int]) -> list[Layout]:
@@ -100,14 +89,36 @@ def best_fit(layouts: list[Layout], remaining: list[int]) -> list[Layout]:
     return [layout for same_room in by_room[:capacity] for layout in same_room]
 
 
+def _steep_pattern(unmet: np.ndarray, tolerance: float) -> list[int] | None:
+    """A pattern whose lengths have a mean unmet demand above ``tolerance``, if there is any.
+
+    One of its lengths must be above that itself. Patterns are therefore enumerated on demand, for the most wanted
+    lengths first, and the best of the first lot that has one is taken.
+    """
+    capacity, is_piece = len(unmet) - 1, np.minimum(np.arange(len(unmet)), 1.0)
+    # Row a, column b of these tables is about the third length, capacity - a - b.
+    third_unmet, third_is_piece = (
+        sliding_window_view(np.append(values[::-1], np.full(capacity, beyond)), capacity // 2 + 1)
+        for values, beyond in ((unmet, -np.inf), (is_piece, 1))
+    )
+    wanted = np.argsort(-unmet, kind="stable")[: np.count_nonzero(unmet > tolerance)]
+    for leaders in np.split(wanted, range(_LEADERS, len(wanted), _LEADERS)):
+        sums = unmet[leaders, None] + unmet[: capacity // 2 + 1] + third_unmet[leaders]
+        slopes = sums / (1 + is_piece[: capacity // 2 + 1] + third_is_piece[leaders])
+        if slopes.max(initial=-np.inf) > tolerance:
+            row, second = np.unravel_index(slopes.argmax(), slopes.shape)
+            return sorted([leaders[row], second, capacity - leaders[row] - second], reverse=True)
+    return None
+
+
 def _solve_active(
-    active: np.ndarray, repeats: np.ndarray, inverse: np.ndarray, wanted: np.ndarray
+    active: np.ndarray, repeats: np.ndarray, inverse: np.ndarray, demand: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Move towards the active patterns' unconstrained fit, and drop each pattern whose count reaches 0 on the way."""
     while True:
         n = len(active)
         block = inverse[:n, :n]
-        solution = block @ wanted[active]
+        solution = block @ demand[active].sum(axis=1)
         negative = np.flatnonzero(solution < 0)
         if not len(negative):
             return active, solution
@@ -120,16 +131,10 @@ def _solve_active(
         active, repeats = active[:-1], repeats[:-1]
 
 
-def _take(pattern: list[int], repeats: int, step: int, remaining: list[int]) -> list[Layout]:
-    """Repeat a pattern of length classes as far as the remaining pieces go, and take those out."""
-    layouts = []
-    classes = [range(number * step, (number - 1) * step, -1) for number in pattern if number]
-    while True:
-        contents = Counter(max(lengths, key=remaining.__getitem__) for lengths in classes)
-        possible = min(repeats, *(remaining[length] // n for length, n in contents.items()))
-        if not possible:
-            return layouts
-        for length, n in contents.items():
-            remaining[length] -= possible * n
-        layouts.append(Layout(possible, tuple(contents.items())))
-        repeats -= possible
+def _take(pattern: list[int], repeats: int, remaining: list[int]) -> Layout:
+    """Repeat a pattern as far as the remaining pieces go, and take those out."""
+    contents = Counter(filter(None, pattern))
+    possible = min(repeats, *(remaining[length] // n for length, n in contents.items()))
+    for length, n in contents.items():
+        remaining[length] -= possible * n
+    return Layout(possible, tuple(contents.items()))

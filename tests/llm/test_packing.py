@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from itertools import combinations_with_replacement
 from random import Random
 from zlib import crc32
 
@@ -9,7 +10,7 @@ import pytest
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.packing import assemble_sequences, cut_pieces, place_pieces
-from tallyhouse.llm.patterns import best_fit, filling_patterns, fit_repeats, plan_layouts
+from tallyhouse.llm.patterns import best_fit, fit_repeats, plan_layouts
 from tests.llm.corpus import ODD_TEXTS, cluttered, documents, prose
 from tests.llm.test_token_counts import encode
 from tests.support import bag, data_dir, frame
@@ -31,14 +32,35 @@ def assert_gapless(placed, capacity: int) -> int:
 
 
 def test_the_fit_meets_the_conditions_of_a_non_negative_optimum():
-    patterns, demand = filling_patterns(40), np.random.default_rng(0).integers(0, 500, 41).astype(float)
+    patterns = [pattern for pattern in combinations_with_replacement(range(40, -1, -1), 3) if sum(pattern) == 40]
+    demand = np.random.default_rng(0).integers(0, 500, 41).astype(float)
     matrix = np.array([np.bincount(pattern, minlength=41)[1:] for pattern in patterns]).T
-    repeats = fit_repeats(patterns, demand, tolerance=1e-8)
+    used, counts = fit_repeats(demand, tolerance=1e-8)
+    repeats = np.bincount([patterns.index(tuple(pattern)) for pattern in used], counts, len(patterns))
     slopes = matrix.T @ (demand[1:] - matrix @ repeats)
-    assert len(patterns) == round(43**2 / 12) and (patterns.sum(axis=1) == 40).all()
+    assert len(patterns) == round(43**2 / 12)
     assert repeats.min() >= 0 and slopes.max() < 1e-6 and np.abs(slopes[repeats > 0]).max() < 1e-6
 
 
+def test_long_sequences_are_fitted_on_exact_lengths():
+    histogram = np.zeros(2049, int)
+    histogram[[921, 615, 512]] = 10**6
+    assert plan_layouts(histogram) == [(10**6, ((921, 1), (615, 1), (512, 1)))]
+
+
+def test_small_plans_are_within_one_sequence_of_the_best_of_all_packings():
+    def fewest(lengths: list[int], loads: tuple[int, ...] = ()) -> int:
+        if not lengths:
+            return len(loads)
+        first, *rest = lengths
+        options = {tuple(sorted((*loads[:n], load + first, *loads[n + 1 :]))) for n, load in enumerate((*loads, 0))}
+        return min(fewest(rest, option) for option in options if max(option) <= 20)
+
+    cases = [Random(seed).choices(range(3, 14), k=8) for seed in range(60)]
+    excess = [n_sequences(plan_layouts(np.bincount(lengths, minlength=21))) - fewest(lengths) for lengths in cases]
+    assert {*excess} <= {0, 1} and sum(excess) <= 3
+
+
 @pytest.mark.parametrize("capacity", [1, 2, 7, 64, 2050])
 def test_a_plan_holds_every_piece_once(capacity):
     random = np.random.default_rng(capacity)
