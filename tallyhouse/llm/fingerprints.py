@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import column
 from tallyhouse.llm.expressions import let, text_or_empty
+from tallyhouse.operators.bloom import likely_matches
 from tallyhouse.operators.joins import partners_in_group
-from tallyhouse.operators.lookups import with_group_summary
+from tallyhouse.operators.skew import join_requests
 from tallyhouse.sources.scratch import materialize
 
 # Articles and forms of "to be" and "to have" in English, German, French and Spanish.
@@ -34,12 +35,17 @@ STOP_WORDS = frozenset(
     y o no del al con por para se lo su""".split()
 )
 
-# Anchors are sparse in a text that has more words than this for each distinct anchored signature.
-WORDS_PER_ANCHOR = 50
+# Where no common word is within this reach, one word in so many is an anchor by its hash. That is as dense as prose.
+# Its chain is the run of words up to the next such word.
+REACH = 5
+WORDS_PER_ANCHOR = 8
+LONGEST_RUN = 32
 
 # Rounding must not prune a pair that is exactly at a threshold.
 _SLACK = 1e-9
 
+_LIST = ["partition", "signature"]
+
 
 def fingerprint(
     text: Column | str = "text",
@@ -51,9 +57,10 @@ def fingerprint(
     """A whole text's distinct signatures, as sorted 48-bit hexadecimal hashes with a space between them.
 
     Words are lower-cased runs of letters and digits. A chain takes every ``distance``-th content word, and is shorter
-    at the end of the text. Where anchors are sparse or absent, every word starts a chain as well, so that one line of
-    prose can't stand for a whole body. A text without words is its own one signature. A null or empty text has the
-    empty fingerprint. Equal texts have equal fingerprints, in any corpus.
+    at the end of the text. Stretches without common words, such as lists or another language, have anchors by hash,
+    so that one line of prose can't stand for a whole body. Whether a word is an anchor depends on the few words around
+    it alone. A text without any is its own one signature, and a null or empty text has the empty fingerprint. Equal
+    texts have equal fingerprints, in any corpus.
     """
 
     def signatures(words: Column) -> Column:
@@ -72,14 +79,18 @@ def fingerprint(
             places = F.array_compact(F.transform(words, lambda word, place: F.when(is_common(word), place)))
             return F.array_compact(F.transform(places, spot))
 
-        def covering(found: Column) -> Column:
-            unanchored = F.transform(words, lambda word, place: chain(word, words, place + 1))
-            is_sparse = F.size(found) < F.size(words) / WORDS_PER_ANCHOR
-            return F.when(is_sparse, F.concat(found, unanchored)).otherwise(found)
+        def is_drawn(word: Column) -> Column:
+            return F.crc32(word) % WORDS_PER_ANCHOR == 0
+
+        def by_hash(word: Column, place: Column) -> Column:
+            first, following = F.greatest(place - REACH, F.lit(0)), F.slice(words, place + 2, LONGEST_RUN)
+            is_bare = ~F.exists(F.slice(words, first + 1, place + REACH + 1 - first), is_common)
+            length = F.array_position(F.array_append(F.transform(following, is_drawn), True), True).cast("int")
+            return F.when(is_drawn(word) & is_bare, F.xxhash64(F.slice(words, place + 1, length)))
 
-        anchored = F.array_distinct(let(F.filter(words, lambda word: ~is_common(word)), spots))
-        wordless = F.array_compact(F.array(F.when(whole != "", F.xxhash64(whole))))
-        return _or_else(let(anchored, covering), wordless)
+        anchored = let(F.filter(words, lambda word: ~is_common(word)), spots)
+        itself = F.array_compact(F.array(F.when(whole != "", F.xxhash64(whole))))
+        return _or_else(F.concat(anchored, F.array_compact(F.transform(words, by_hash))), itself)
 
     whole = text_or_empty(text)
     hashes = let(F.regexp_extract_all(F.lower(whole), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0), signatures)
@@ -112,36 +123,82 @@ def matching_pairs(prints: DataFrame, threshold: float = 0.8) -> tuple[DataFrame
     rarest signatures are indexed as a match can't all miss, and long index lists are cut into tiles. Empty and null
     fingerprints and rows without an id are left out, repeated rows count once, and other columns are ignored.
     """
+    distinct, members = _distinct_prints(prints)
+    met = partners_in_group(_pruned_index(distinct, threshold), _LIST, "row").where(_may_match(threshold))
+    owners = join_requests(members, distinct.select("key", "representative"), ["key"], "doc_id")
+    return _verified(met, distinct, threshold).drop("pair"), owners.drop("key").distinct()
+
+
+def matched_documents(prints: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Each ``doc_id`` whose fingerprint another id shares, or which has a match in the sense of ``matching_pairs``.
+
+    The result is exact, but pairs aren't listed. A fingerprint is first compared with one member of each of its
+    index lists, which settles a mass of near copies in linear time. Only those that are left meet all the members of
+    their lists. Inputs are treated as in ``matching_pairs``.
+    """
+    distinct, members = _distinct_prints(prints)
+    index = _pruned_index(distinct, threshold)
+    a, b = (index.select(*_LIST, F.struct("left", "size", "step", "row").alias(side)) for side in "ab")
+
+    def matched(askers: DataFrame, others: DataFrame) -> DataFrame:
+        met = join_requests(askers, others, _LIST, "a", size=F.lit(1)).where("a.row <> b.row")
+        pairs = _verified(met.where(_may_match(threshold)), distinct, threshold)
+        return pairs.select(F.explode("pair").alias("row"))
+
+    shared = distinct.join(members.groupBy("key").count().where("count > 1"), "key", "left_semi").select("row")
+    settled = materialize(matched(a, b.groupBy(_LIST).agg(F.max("b").alias("b"))).union(shared).distinct())
+    unsettled = materialize(a.join(settled, F.col("a.row") == F.col("row"), "left_anti"))
+    keys = distinct.join(matched(unsettled, b).union(settled), "row", "left_semi").select("key")
+    return join_requests(members, keys, ["key"], "doc_id", "left_semi").select("doc_id").distinct()
+
+
+def _distinct_prints(prints: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each fingerprint once, with its ``key``, a ``row`` number and its ``representative``, and each id's ``key``."""
+    filled = prints.where((F.col("fingerprint") != "") & F.col("doc_id").isNotNull())
+    keyed = filled.select("doc_id", "fingerprint", F.unhex(F.md5("fingerprint")).alias("key"))
+    distinct = keyed.groupBy("key", "fingerprint").agg(F.min("doc_id").alias("representative"))
+    numbered = distinct.withColumn("row", F.monotonically_increasing_id())
+    return materialize(numbered), materialize(keyed.drop("fingerprint").distinct())
+
+
+def _pruned_index(distinct: DataFrame, threshold: float) -> DataFrame:
+    """The rarest signatures of each ``row``, in its own length ``partition`` and, one ``step`` on, in the next.
+
+    ``left`` counts the signature and those that are commoner. One that no other fingerprint has is rarer than all, and
+    needs no entry.
+    """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
-    filled = prints.where((F.col("fingerprint") != "") & F.col("doc_id").isNotNull())
-    stored = materialize(filled.select("doc_id", "fingerprint", F.md5("fingerprint").alias("key")))
-    firsts = F.min("doc_id").alias("representative"), F.first("fingerprint").alias("fingerprint")
-    distinct = materialize(stored.groupBy("key").agg(*firsts))
-
-    sets = distinct.select("key", _signatures("fingerprint").alias("signatures"))
-    entries = sets.select("key", F.size("signatures").alias("size"), F.explode("signatures").alias("signature"))
-    counted = with_group_summary(entries, ["signature"], "key", F.count("*").alias("n"))
-    n_rarer = F.row_number().over(Window.partitionBy("key").orderBy("n", "signature")) - 1
-    ranked = counted.withColumn("left", F.col("size") - n_rarer + _SLACK)
+    sets = distinct.select("row", _signatures("fingerprint").alias("signatures"))
+    entries = sets.select("row", F.size("signatures").alias("size"), F.explode("signatures").alias("signature"))
+    entries = entries.withColumn("signature", F.xxhash64("signature"))
+    counts = materialize(entries.groupBy("signature").count().where("count > 1"))
+    counted = join_requests(likely_matches(entries, counts, ["signature"]), counts, ["signature"], "row")
+    left = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("count"), "signature")) + _SLACK
     own = F.floor(F.log("size") / (_SLACK - log(threshold)))
     partitions = F.posexplode(F.array(own, own + 1)).alias("step", "partition")
-    index = ranked.where((F.col("n") > 1) & (F.col("left") >= threshold * F.col("size")))
-    index = materialize(index.select("signature", partitions, "key", "size", "left"))
+    index = counted.withColumn("left", left).where(F.col("left") >= threshold * F.col("size"))
+    return materialize(index.select("signature", partitions, "row", "size", "left"))
+
 
-    # From their first shared signature on, both sides of a match have enough left for the overlap that it takes.
+def _may_match(threshold: float) -> Column:
+    """From their first shared signature on, both sides of a match have enough left for the overlap that it takes."""
     overlap = threshold / (1 + threshold) * (F.col("a.size") + F.col("b.size"))
-    is_possible = (F.least("a.left", "b.left") >= overlap) & (F.least("a.step", "b.step") == 0)
-    met = partners_in_group(index, ["partition", "signature"], "key").where(is_possible)
-    candidates = met.select("a.key", "b.key").toDF("a", "b")
-    ends = [distinct.toDF(side, f"{side}_id", f"{side}_print") for side in ("a", "b")]
-    pairs = candidates.distinct().join(ends[0], "a").join(ends[1], "b").select(
-        F.least("a_id", "b_id").alias("source"),
-        F.greatest("a_id", "b_id").alias("target"),
-        F.explode(F.array(likeness("a_print", "b_print", threshold))).alias("likeness"),
+    return (F.least("a.left", "b.left") >= overlap) & (F.least("a.step", "b.step") == 0)
+
+
+def _verified(met: DataFrame, distinct: DataFrame, threshold: float) -> DataFrame:
+    """The ``pair`` of rows, the two representatives and the ``likeness`` of those that met in the index and match."""
+    candidates = met.select(F.sort_array(F.array("a.row", "b.row")).alias("pair")).distinct()
+    ends = materialize(candidates.withColumn("row", F.explode("pair")))
+    printed = join_requests(ends, likely_matches(distinct, ends, ["row"]), ["row"], "pair")
+    both = printed.groupBy("pair").agg(
+        F.min("representative").alias("source"),
+        F.max("representative").alias("target"),
+        F.collect_list("fingerprint").alias("prints"),
     )
-    members = with_group_summary(stored, ["key"], "doc_id", firsts[0]).select("doc_id", "representative").distinct()
-    return pairs.where(F.col("likeness") >= threshold), members
+    measured = F.explode(F.array(likeness(F.col("prints")[0], F.col("prints")[1], threshold)))
+    return both.withColumn("likeness", measured).where(F.col("likeness") >= threshold).drop("prints")
 
 
 def _signatures(prints: Column | str) -> Column:

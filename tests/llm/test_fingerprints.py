@@ -1,12 +1,13 @@
 from __future__ import annotations
 
 import re
-from itertools import combinations
+from itertools import combinations, takewhile
 from random import Random
+from zlib import crc32
 
 import pytest
 
-from tallyhouse.llm.fingerprints import ANCHORS, STOP_WORDS, fingerprint, likeness, matching_pairs
+from tallyhouse.llm.fingerprints import ANCHORS, STOP_WORDS, fingerprint, likeness, matched_documents, matching_pairs
 from tests.llm.corpus import ODD_TEXTS, by_id, cluttered, documents, edited, prose
 from tests.support import bag, frame
 
@@ -18,9 +19,13 @@ def spot_signatures(text: str | None, length: int = 2, distance: int = 1) -> fro
         following = [word for word in words[at + 1 : at + 200] if word not in skipped]
         return words[at], *following[distance - 1 :: distance][:length]
 
+    def draw(word: str) -> int:
+        return crc32(word.encode()) % 8
+
     anchored = {chain(at, ANCHORS | STOP_WORDS) for at, word in enumerate(words) if word in ANCHORS}
-    unanchored = {chain(at, frozenset()) for at in range(len(words)) if 50 * len(anchored) < len(words)}
-    return frozenset(anchored | unanchored or [text] * bool(text))
+    bare = [at for at in range(len(words)) if (ANCHORS | STOP_WORDS).isdisjoint(words[max(at - 5, 0) : at + 6])]
+    by_hash = {(words[at], *takewhile(draw, words[at + 1 : at + 33])) for at in bare if draw(words[at]) == 0}
+    return frozenset(anchored | by_hash or [text] * bool(text))
 
 
 def jaccard(a: frozenset, b: frozenset) -> float:
@@ -57,6 +62,14 @@ def test_a_shared_footer_does_not_stand_for_a_body_without_anchors(n_footers):
     assert unrelated < 0.1 and 0.9 < near < 1
 
 
+@pytest.mark.parametrize("n_anchors", [0, 1, 2, 3, 12])
+def test_one_more_word_hardly_changes_a_fingerprint_however_dense_the_anchors(n_anchors):
+    words = ["the" if n % 8 == 0 and n < 8 * n_anchors else f"kala{n}" for n in range(160)]
+    texts = [(n, " ".join(words[:n]), " ".join(words[: n + 1])) for n in range(90, 160)]
+    found = frame("doc_id bigint, a string, b string", texts).select(likeness(fingerprint("a"), fingerprint("b")))
+    assert min(row[0] for row in found.collect()) > 0.7
+
+
 def test_pairs_are_pruned_by_length():
     prints = frame("a string, b string", [("1 2 3 4 5", "1 2 3 4"), ("1 2 3 4 5", "1 2 3"), (None, "")])
     assert [row[0] for row in prints.select(likeness("a", "b", threshold=0.8)).collect()] == [0.8, 0.0, 1.0]
@@ -73,7 +86,10 @@ def test_the_matcher_finds_what_comparing_all_pairs_does(threshold):
     pairs, members = matching_pairs(prints.union(prints), threshold)
     values = [(a, b, jaccard(sets[a], sets[b])) for a, b in combinations(sorted(set(leaders.values())), 2)]
     assert bag(pairs) == bag(pair for pair in values if pair[2] >= threshold) and bag(members) == bag(leaders.items())
+    matched = {n for pair in combinations(leaders, 2) if jaccard(*(sets[n] for n in pair)) >= threshold for n in pair}
+    assert bag(matched_documents(prints.union(prints), threshold)) == bag(zip(matched))
 
 
 def test_no_rows_give_no_pairs():
     assert [part.collect() for part in matching_pairs(frame("doc_id bigint, fingerprint string"))] == [[], []]
+    assert matched_documents(frame("doc_id bigint, fingerprint string", [(None, "A"), (1, "A"), (2, None)])).isEmpty()
