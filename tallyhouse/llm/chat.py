@@ -131,7 +131,8 @@ def render_conversations(formatted: DataFrame, part_turns: int = PART_TURNS) ->
     """Join the turns of ``format_turns`` into one row per ``conv_id`` and ``part`` of up to ``part_turns`` turns.
 
     Returns the part's ``segments``, their joined ``text``, and ``n_faults``, which is 0 if its turns are in order.
-    Only the conversations that span several blocks are shuffled again.
+    Only the conversations that span several blocks are shuffled again. A repeated turn is rendered each time, and no
+    turns give no rows.
     """
 
     def joined(rows: DataFrame, *together: str) -> DataFrame:

@@ -19,7 +19,10 @@ from tallyhouse.sources.scratch import materialize
 
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """A ``weight`` for each ``source``: the values of ``cycle`` in turn, with sources by code point and null last."""
+    """A ``weight`` for each ``source``: the values of ``cycle`` in turn, with sources by code point and null last.
+
+    A source has one row however many documents, repeated or not, name it. No documents give no rows.
+    """
     numbered = with_row_number(docs.select("source").distinct(), [F.col("source").asc_nulls_last()], "place")
     weight = F.get(F.lit([float(value) for value in cycle]), ((F.col("place") - 1) % len(cycle)).cast("int"))
     return numbered.select("source", weight.alias("weight"))

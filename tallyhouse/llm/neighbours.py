@@ -100,7 +100,7 @@ def first_classes(classes: DataFrame, n_units: int) -> np.ndarray:
 
 
 def read_profiles(batches: Iterator[pa.RecordBatch], n_classes: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Some units, their classes, how often each class comes after and before each, and how often each follows itself."""
+    """Some units, their classes, how often each class comes after and before them, and they after themselves."""
     width = 2 * n_classes + 1
     for batch in whole_runs(batches, "unit"):
         starts = run_starts(units := batch["unit"].to_numpy())

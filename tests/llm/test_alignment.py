@@ -21,7 +21,7 @@ from tests.llm.corpus import ODD_TEXTS, by_id, cluttered, documents, prose
 from tests.support import bag, data_dir, frame
 
 PATHS = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in DEFAULT_FILES]
-PIECES = [" ", "  ", "\n", "\r", "\t", ";", ".", ",", "'s", "'", "a", "The", "é", "漢", "😀", "1", "\xa0", "<s>", "<0x41>"]
+PIECES = [*" \n\r\t;.,'aé漢😀1\xa0", "  ", "'s", "The", "<s>", "<0x41>"]
 
 
 @cache

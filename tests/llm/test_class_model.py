@@ -44,7 +44,8 @@ def test_sweeps_over_a_table_go_on_until_no_single_move_improves_a_poor_start(sp
     tokens, bigrams = [0, *Random(0).choices(range(9), range(1, 10), k=400), 0], np.zeros((9, 9))
     for pair in pairwise(tokens):
         bigrams[pair] += 1
-    table = materialize(neighbours.count_neighbours(spark.range(1), lambda _: np.array(tokens[1:]), [2, 1, 3], n_shared))
+    counted = neighbours.count_neighbours(spark.range(1), lambda _: np.array(tokens[1:]), [2, 1, 3], n_shared)
+    table = materialize(counted)
     assert [row.unit for row in table.orderBy("unit").collect()] == [0, 0, 1, 2, 2, *range(2, 9)]
     start = np.array([0, 1, 2, 3, 1, 2, 3, 1, 2])
     given = frame("unit int, class int", enumerate(start.tolist()))

@@ -17,7 +17,8 @@ from tests.support import assert_matches_sql, bag, data_dir, frame
 
 RANDOM = Random(0)
 PASSAGE = prose(RANDOM, 14)
-ITEMS = [*ODD_TEXTS, PASSAGE, PASSAGE, "a a a a a", "Éé", "b_a", *(" ".join(RANDOM.choices("abc", k=7)) for _ in range(6))]
+ITEMS = [*ODD_TEXTS, PASSAGE, PASSAGE, "a a a a a", "Éé", "b_a"]
+ITEMS += [" ".join(RANDOM.choices("abc", k=7)) for _ in range(6)]
 TEXTS = [
     *ODD_TEXTS,
     "éé ONE",

@@ -86,7 +86,8 @@ def test_predictions_equal_naive_bayes_and_the_best_of_all_labellings():
     for words, row in zip(map(str.split, texts), found, strict=True):
 
         def value(path: tuple[str, ...]) -> float:
-            return sum(behind(word)[name] for word, name in zip(words, path)) - 7 * sum(a != b for a, b in pairwise(path))
+            n_switches = sum(a != b for a, b in pairwise(path))
+            return sum(behind(word)[name] for word, name in zip(words, path)) - 7 * n_switches
 
         best = max(product(training, repeat=len(words)), key=value)
         own = {name: [word for word, label in zip(words, best) if label == name] for name in training}

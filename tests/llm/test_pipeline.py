@@ -44,6 +44,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert_gapless(packed, 1024)
 
 
+def test_a_very_long_text_is_packed_whole_and_a_row_without_an_id_is_not(spark, tmp_path):
+    long = speech("north", 60_000)
+    frame(SCHEMA, [(1, long, "north"), (None, speech("north", 150, 1))]).write.parquet(f"{tmp_path}/documents.parquet")
+    packed = corpus_pipeline.run(spark, str(tmp_path)).groupBy("doc_id").sum("length")
+    assert packed.collect() == [(1, len(encode(long)) + 1)]
+
+
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     frame(SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

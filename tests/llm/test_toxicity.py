@@ -53,7 +53,8 @@ def test_scores_and_the_penalised_loss_equal_a_direct_computation(monkeypatch):
     monkeypatch.setattr(toxicity, "_N_STEPS", 3000)
     texts = [f"{words} {n}" for n, words in enumerate(["elf ox"] * 8 + ["dolt dolt"] * 6 + ["elf", "ox", *["imp"] * 9])]
     toxic, kinds = [n < 14 for n in range(len(texts))], [("elf", "imp")]
-    model = learn_toxicity(documents(texts), frame(LABELS, enumerate(map(int, toxic))), fairness=1, identity_terms=kinds)
+    labels = frame(LABELS, enumerate(map(int, toxic)))
+    model = learn_toxicity(documents(texts), labels, fairness=1, identity_terms=kinds)
 
     def ngrams(word: str) -> list[int]:
         return [gram for _, own in hashed_ngrams(pa.array([word.encode("utf-32-le")]), (5, 6), 62) for gram in own]
