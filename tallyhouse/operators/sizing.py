@@ -14,3 +14,9 @@ def spread(scan: DataFrame) -> DataFrame:
     """Deal out a scan that has too few splits to fill the cores, before costly work on each row."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if not scan.isStreaming and 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether Spark's estimate of a frame's size is well within its limit for broadcasts. No job is started."""
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return 2 * int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit

@@ -48,7 +48,8 @@ def join_requests(
     kinds = [*(requests.schema[key].dataType for key in keys), IntegerType(), IntegerType()]
     tile_type = StructType([StructField(str(place), kind) for place, kind in enumerate(kinds)]).toNullable()
     tile = F.struct(*typed_keys, "_row", "_column").cast(tile_type).alias("_tile")
-    grids = F.broadcast(hot_keys(requests, answers, keys, size, split_answers=how == "inner"))
+    keyed = answers.where(reduce(and_, [key.isNotNull() for key in typed_keys]))
+    grids = F.broadcast(hot_keys(requests, keyed, keys, size, split_answers=how == "inner"))
 
     def tiled(rows: DataFrame, own: str, every: str, seed: Sequence[str]) -> DataFrame:
         placed = rows.join(grids, F.xxhash64(*typed_keys) == F.col("_hash"), "left")
@@ -57,7 +58,6 @@ def join_requests(
         copies = placed.withColumn(own, dealt).withColumn(every, F.explode(F.sequence(F.lit(0), n_every - 1)))
         return copies.select(*map(column, rows.columns), tile)
 
-    keyed = answers.where(reduce(and_, [key.isNotNull() for key in typed_keys]))
     left = tiled(requests, "_row", "_column", [row_id]).repartition(shuffle_partitions(requests), "_tile")
     right = tiled(keyed, "_column", "_row", keys if size is None else answers.columns).drop(*keys)
     joined = left.join(right, "_tile", how).drop("_tile")

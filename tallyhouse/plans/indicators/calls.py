@@ -114,21 +114,13 @@ def requested_collections(calls: DataFrame, verb: str) -> DataFrame:
 
     All collections count for the ids, but no entries pass the sort, and those of the others aren't written down.
     """
-    marked = first_imports(calls).join(_named_codes(calls, verb), "indicator_code", "left")
+    named = calls.where(F.col("verb") == verb).select("indicator_code").distinct()
+    marked = first_imports(calls).join(named.withColumn("is_named", F.lit(True)), "indicator_code", "left")
     collections = materialize(marked.withColumn("entries", F.when(F.col("is_named"), F.col("entries"))))
     ids = assign_ids(collections.select(*CALL_ORDER), CALL_ORDER).select("call_id", "id")
     return collections.where("is_named").drop("is_named").join(ids, "call_id")
 
 
-def requested_imports(calls: DataFrame, verb: str) -> DataFrame:
-    """``requested_collections`` without their ids, written down so that the responses are parsed only once."""
-    return materialize(first_imports(calls).join(_named_codes(calls, verb), "indicator_code", "left_semi"))
-
-
 def observations(collections: DataFrame) -> DataFrame:
     """Collections in long form: one row per entry, with the collection's other columns repeated."""
     return collections.select(*[name for name in collections.columns if name != "entries"], F.inline("entries"))
-
-
-def _named_codes(calls: DataFrame, verb: str) -> DataFrame:
-    return calls.where(F.col("verb") == verb).select("indicator_code").distinct().withColumn("is_named", F.lit(True))

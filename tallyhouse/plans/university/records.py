@@ -14,6 +14,7 @@ from tallyhouse.operators.aggregates import success_rate
 from tallyhouse.operators.bloom import likely_matches
 from tallyhouse.operators.lookups import join_lookup
 from tallyhouse.operators.merge import latest_rows
+from tallyhouse.operators.sizing import fits_broadcast
 from tallyhouse.sources.catalog import Catalog
 
 # An enrolment is a student in a course. The feed may hold several versions of it, and the last in this order counts.
@@ -46,14 +47,14 @@ def current_results(feed: DataFrame, *values: Column | str) -> DataFrame:
 def marks_in(records: Catalog, courses: DataFrame, students: DataFrame | None = None) -> DataFrame:
     """The view ``marks`` for some courses and students. The feed is narrowed to them before versions are resolved.
 
-    Bloom filters drop nearly all other entries as they are read, so they aren't shuffled even where the courses and
-    students are too many to broadcast.
+    The other entries aren't shuffled: where the courses or students are too many for Spark to broadcast, a Bloom filter
+    drops nearly all of them as they are read.
     """
     sides = {"course_id": courses, "student_id": students}
     wanted = {key: rows.select(key) for key, rows in sides.items() if rows is not None}
     feed = records.course_enrolments
     for key, ids in wanted.items():
-        feed = likely_matches(feed, ids, [key])
+        feed = feed if fits_broadcast(ids) else likely_matches(feed, ids, [key])
     for key, ids in wanted.items():
         feed = join_lookup(feed, ids, key, "left_semi")
     return current_results(feed, within("mark", MARK_RANGE))

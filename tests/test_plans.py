@@ -50,6 +50,12 @@ def test_no_filter_repeats_a_costly_decoding(spark, query, n_parses):
     assert plan(query(spark, data_dir("sf0.01"))).count("from_json(") == n_parses
 
 
+def test_the_census_of_a_ranking_shares_its_parse_of_the_responses(spark):
+    result = indicators.rank_answers(spark, data_dir("sf0.001"))
+    result.collect()
+    assert plan(result).count("from_json(") <= 2 and "ReusedExchange" in whole_plan(result)
+
+
 def test_versions_are_combined_before_the_shuffle(spark):
     text = plan(open_records(spark, data_dir("sf0.01")).marks)
     assert text.count("Exchange") == 1 and text.index("Exchange") < text.index("partial_max")
