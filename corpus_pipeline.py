@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of input tables. All but the
 last return the columns that they were given. Null and empty texts go in the first stage, repeated rows in the third,
-and an empty table stays empty. Texts are always used whole.
+and an empty table stays empty. Texts are always used whole, however long. Extra columns pass through unchanged, even
+if an operator uses their names.
 
 Usage: spark-submit corpus_pipeline.py DATA OUTPUT
 """
@@ -28,29 +29,41 @@ MIN_LANGUAGE_SCORE = 0.6
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are mainly in one of the languages that the labelled ones teach."""
+    """Keep the documents that are mainly in one of the languages that the labelled ones teach.
+
+    A text without letters goes, and so does one that two languages tie for. Repeated rows and null ids pass as others.
+    """
     rows = identify_languages(docs.select("text", F.struct("*").alias("row")), learn_languages(docs))
     return rows.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select("row.*")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that no quality rule rejects."""
+    """Keep the documents that no quality rule rejects. A row is judged by its text alone, and null is too short."""
     return keep_good(docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of documents that are linked by sharing 80% of their five-word shingles."""
+    """Keep the lowest id of each group of documents that are linked by sharing 80% of their five-word shingles.
+
+    Of rows with one id the longest text stays, ties going by its hash. A row without an id goes.
+    """
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample and repeat documents so that the sources have their weights, in as many words as came in."""
+    """Sample and repeat documents so that the sources have their weights, in as many words as came in.
+
+    Null is a source like any other. Documents are taken in the order of a hash, and one without words gives nothing.
+    """
     mixed = mix_sources(docs, cycled_weights(docs, SOURCE_WEIGHTS))
     return mixed.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else mixed
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each piece of each document with its token ids, its sequence and its offset there."""
+    """Each piece of each document with its token ids, its sequence and its offset there.
+
+    A null text is the end id alone, a repeated row is packed each time, and ties in length go by a hash.
+    """
     return place_pieces(cut_pieces(docs, SEQUENCE_LENGTH, END_OF_DOCUMENT), SEQUENCE_LENGTH)
 
 

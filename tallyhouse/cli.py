@@ -114,7 +114,7 @@ def films(movies: str, credits: str, output: str) -> None:
 
 
 def store_films(movies: str, credits: str, store: str) -> None:
-    """Keep two CSV exports in a store, bucketed by id. Film queries take that store as their data and skip the shuffle."""
+    """Keep two CSV exports in a store, bucketed by id. Film queries run on it without shuffling them."""
     store_exports(build_session(), movies, credits, store)
 
 

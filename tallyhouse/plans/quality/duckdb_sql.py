@@ -224,7 +224,8 @@ AMENDED_RESULTS = f"""
     SELECT *, 'excess' AS difference FROM (({_LAST}) EXCEPT ({_FIRST}))
     UNION ALL SELECT *, 'missing' FROM (({_FIRST}) EXCEPT ({_LAST}))"""
 
-AUDITED_LOAD = f"SELECT 'domain' AS audit, * FROM ({RULE_BREACHES}) UNION ALL SELECT 'not_null', * FROM ({MISSING_VALUES})"
+AUDITED_LOAD = f"""
+    SELECT 'domain' AS audit, * FROM ({RULE_BREACHES}) UNION ALL SELECT 'not_null', * FROM ({MISSING_VALUES})"""
 
 _GROUP_FAULTS = {
     "bad_kind": "kind NOT IN ('subject', 'stream', 'program', 'student')",
@@ -234,10 +235,12 @@ _GROUP_FAULTS = {
     "long_definition": "length(definition) > 16384",
     "no_definition": "definition IS NULL AND (defined_by IN ('pattern', 'query') OR kind = 'student')",
     "bad_student_name": """kind = 'student' AND (group_name IS NULL OR EXISTS (
-        FROM academic_groups o WHERE o.kind = 'student' AND o.group_name = g.group_name AND o.group_id <> g.group_id))""",
+        FROM academic_groups o
+        WHERE o.kind = 'student' AND o.group_name = g.group_name AND o.group_id <> g.group_id))""",
     "unknown_parent": "parent_id NOT IN (SELECT group_id FROM academic_groups)",
     "parent_kind": "EXISTS (FROM academic_groups p WHERE p.group_id = g.parent_id AND p.kind <> g.kind)",
 }
+_LISTED = "SELECT *, count(*) AS n_rows FROM group_members GROUP BY ALL"
 _MEMBER_FAULTS = {
     "unknown_group": "group_id NOT IN (SELECT group_id FROM academic_groups)",
     "unknown_subject": "subject_id IS NOT NULL AND subject_id NOT IN (SELECT subject_id FROM subjects)",
@@ -253,7 +256,7 @@ _MEMBER_FAULTS = {
 
 GROUP_BREACHES = " UNION ALL ".join(
     [
-        f"SELECT '{rule}' AS rule, * FROM (SELECT *, count(*) AS n_rows FROM group_members GROUP BY ALL) m WHERE {fault}"
+        f"SELECT '{rule}' AS rule, * FROM ({_LISTED}) m WHERE {fault}"
         for rule, fault in _MEMBER_FAULTS.items()
     ]
     + [

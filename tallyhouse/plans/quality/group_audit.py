@@ -62,7 +62,8 @@ def _of_members(records: Catalog) -> list[DataFrame]:
 
     def unknown(kind: str, table: DataFrame) -> DataFrame:
         name = MEMBER_COLUMNS[kind]
-        orphans = join_requests(members.dropna(subset=[name]), table.select(name).distinct(), [name], "row", "left_anti")
+        known = table.select(name).distinct()
+        orphans = join_requests(members.dropna(subset=[name]), known, [name], "row", "left_anti")
         return _breaking(orphans, {f"unknown_{kind}": F.lit(True)})
 
     filled = F.array_compact(F.array(*[F.when(F.col(name).isNotNull(), kind) for kind, name in MEMBER_COLUMNS.items()]))

@@ -63,7 +63,8 @@ def expand_groups(records: Catalog, chunk_size: int = 64) -> Expansion:
     heads = sets.where(F.col("member").isNull()).join(groups.select("group_id", "kind"), "group_id")
     totals = objects.groupBy("kind").count().agg(F.map_from_entries(F.collect_list(F.struct("kind", "count")))).scalar()
     sized = heads.join(exceptions.groupBy("group_id").count(), "group_id", "left").fillna(0, "count")
-    n_members = F.when(F.col("inverted"), F.zeroifnull(totals[F.col("kind")]) - F.col("count")).otherwise(F.col("count"))
+    n_objects = F.zeroifnull(totals[F.col("kind")])
+    n_members = F.when(F.col("inverted"), n_objects - F.col("count")).otherwise(F.col("count"))
     heads = materialize(sized.select("group_id", "kind", "inverted", "problem", n_members.alias("n_members")))
 
     plain, inverted = (heads.where(F.col("inverted") == flag).select("group_id", "kind") for flag in (False, True))
@@ -88,7 +89,7 @@ def _objects(records: Catalog) -> DataFrame:
 
 
 def _nesting(groups: DataFrame) -> DataFrame:
-    """Each group with the ``whole`` of its own kind that it is part of, its ``depth``, and whether it is ``on_loop``."""
+    """Each group with the ``whole`` of its kind that it is part of, its ``depth``, and whether it is ``on_loop``."""
     wholes = groups.selectExpr("group_id AS parent_id", "kind", "group_id AS parent")
     parts = join_requests(groups, wholes, ["parent_id", "kind"], "group_id", "left")
     links = materialize(parts.selectExpr("group_id AS node", "parent"))
@@ -118,8 +119,8 @@ def _defined_groups(records: Catalog, objects: DataFrame, chunk_size: int) -> tu
         .when((way == "query") & ~F.col("is_text").eqNullSafe(kind == "stream"), invalid_query)
     )
     checked = join_lookup(groups, results.where(F.col("member").isNull()), "query_key", "left")
-    described = checked.fillna(False, "negated").select("group_id", "kind", "logic", "negated", problem.alias("problem"))
-    return described, join_lookup(named, objects, ["kind", "member"], "left_semi").drop("kind")
+    described = checked.select("group_id", "kind", "logic", "negated", problem.alias("problem"))
+    return described.fillna(False, "negated"), join_lookup(named, objects, ["kind", "member"], "left_semi").drop("kind")
 
 
 def _matching(groups: DataFrame, objects: DataFrame) -> DataFrame:

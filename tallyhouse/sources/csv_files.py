@@ -94,7 +94,7 @@ def _parsed(records: DataFrame, schema: StructType) -> DataFrame:
     kinds = StructType([StructField(f"at{place}", kind) for place, kind in {"": StringType(), **typed}.items()])
     converted = F.from_csv(line, kinds.toDDL(), {"escape": '"', "mode": "FAILFAST", "nullValue": _NULL_MARKER})
     rows = with_computed_once(records, "fields", written_fields(record)).where(is_data).withColumn("typed", converted)
-    values = [F.col(f"typed.at{place}") if place in typed else field_text(fields[place]) for place in range(len(schema))]
+    values = [F.col(f"typed.at{at}") if at in typed else field_text(fields[at]) for at in range(len(schema))]
     return rows.select(*values).toDF(*schema.names)
 
 

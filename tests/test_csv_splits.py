@@ -14,7 +14,8 @@ from tests.support import bag, rows
 
 SCHEMA = "first string, n bigint, `the day` date, last string"
 # Fields that look like whole records or like the header when a task starts among their lines.
-PIECES = ['"', '""', ",", "\n", "\n\n", "\r\n", "\\", "é😀", "\uffff", " ", "\na,1,2020-01-01,b\n", "first,n,the day,last"]
+PIECES = ['"', '""', ",", "\n", "\n\n", "\r\n", "\\", "é😀", "\uffff", " "]
+PIECES += ["\na,1,2020-01-01,b\n", "first,n,the day,last"]
 
 
 @pytest.fixture
@@ -46,7 +47,8 @@ def test_no_task_gets_much_of_a_single_file(spark, tmp_path, small_splits, confi
     configure({"spark.sql.shuffle.partitions": "16", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     n_records = len(write_export(tmp_path / "export.csv", 1200, "\n"))
     for split, largest in ((False, n_records), (True, pytest.approx(0, abs=n_records / 8))):
-        sizes = [n for _, n in rows(read_csv(spark, str(tmp_path), SCHEMA, split).groupBy(F.spark_partition_id()).count())]
+        read = read_csv(spark, str(tmp_path), SCHEMA, split)
+        sizes = [n for _, n in rows(read.groupBy(F.spark_partition_id()).count())]
         assert sum(sizes) == n_records and max(sizes) == largest
 
 

@@ -115,7 +115,8 @@ def test_a_literal_stays_as_it_is_written(sandbox, literal):
 def test_no_java_method_runs(spark, sandbox, template):
     with pytest.raises((*QUERY_ERRORS, ValueError)):
         sandbox.query(template % "'java.lang.System', 'setProperty', 'stored.query.ran', 'yes'").collect()
-    assert rows(spark.sql("SELECT java_method('java.lang.System', 'getProperty', 'stored.query.ran', 'no')")) == [("no",)]
+    has_run = spark.sql("SELECT java_method('java.lang.System', 'getProperty', 'stored.query.ran', 'no')")
+    assert rows(has_run) == [("no",)]
 
 
 @pytest.mark.parametrize(

@@ -42,8 +42,8 @@ def largest_share(hot_rows: DataFrame) -> float:
 @pytest.mark.parametrize("n_collections", [1, 9000])
 def test_the_answers_for_a_hot_code_are_spread_evenly(spark, configure, answer, n_collections):
     configure({"spark.sql.shuffle.partitions": str(N_TASKS), "spark.sql.adaptive.coalescePartitions.enabled": "true"})
-    entry = "'Label' AS indicator_value", "explode(array(0, 1, 2)) AS pos", "'A' AS country", "2015 AS year", "1D AS value"
-    observations = spark.range(n_collections).selectExpr("id", "string(id) AS indicator_code", *entry)
+    entry = "'Label' AS indicator_value", "explode(array(0, 1, 2)) AS pos", "'A' AS country", "2015 AS year"
+    observations = spark.range(n_collections).selectExpr("id", "string(id) AS indicator_code", *entry, "1D AS value")
     code = "string(if(id % 3 = 0, 0, id)) AS indicator_code"
     arguments = code, "2015 AS obs_year", "'' AS top_spec", "'A' AS country"
     requests = spark.range(0, 9000, numPartitions=1).selectExpr("id AS call_id", *arguments)
@@ -96,10 +96,11 @@ def test_the_entries_of_other_semesters_and_intakes_are_dropped_before_any_shuff
 
 
 def test_the_entries_of_students_without_a_program_are_dropped_before_any_shuffle(spark, tmp_path):
+    in_programs = "id AS enrolment_id", "id AS student_id", "id % 2 AS semester_id"
     tables = {
         "course_enrolments": spark.range(20_000).selectExpr("id AS student_id", "0L AS course_id"),
         "courses": spark.range(1).selectExpr("id AS course_id", "id AS semester_id"),
-        "program_enrolments": spark.range(200).selectExpr("id AS enrolment_id", "id AS student_id", "id % 2 AS semester_id"),
+        "program_enrolments": spark.range(200).selectExpr(*in_programs),
     }
     for name, table in tables.items():
         table.write.parquet(str(tmp_path / f"{name}.parquet"))

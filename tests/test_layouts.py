@@ -139,4 +139,5 @@ def test_a_crowded_id_is_kept_out_of_the_buckets(spark, tmp_path):
     stored = store_films(given, str(tmp_path), n_buckets=8)
     sizes = rows(stored.bucketed.movies.groupBy(F.input_file_name()).count())
     assert len(sizes) == 8 and max(n for _, n in sizes) < 3000 / 8
-    assert bag(stored.joined()) == bag(given.joined()) and bag(stored.weighted_credits()) == bag(given.weighted_credits())
+    assert bag(stored.joined()) == bag(given.joined())
+    assert bag(stored.weighted_credits()) == bag(given.weighted_credits())

@@ -22,7 +22,12 @@ TEXTS = [None, "x" * 70_000, *sorted({"".join(pieces) for pieces in product(PIEC
 
 @pytest.mark.parametrize(
     ("write", "read"),
-    [(write_csv, read_csv), (write_csv, partial(read_csv, split=False)), (write_dump, read_dump), (write_json, read_json)],
+    [
+        (write_csv, read_csv),
+        (write_csv, partial(read_csv, split=False)),
+        (write_dump, read_dump),
+        (write_json, read_json),
+    ],
 )
 def test_every_value_survives_the_file(spark, tmp_path, write, read):
     schema = "first string, n bigint, x double, flag boolean, day date, last string"
