@@ -3,7 +3,8 @@
 Alike sets differ in at most ``slack`` cells of their sketches (see ``parity``), and sketches have more cells than that.
 
 1. A document with more than ``slack`` cells that nobody else has can't have a partner. One aggregate over all cells
-   clears most of the corpus in this way, whatever boilerplate it shares.
+   clears most of the corpus in this way, whatever boilerplate it shares. Cleared texts are sketched once and never
+   shuffled.
 2. Of the rest, equal sets are reduced to one representative.
 3. By the pigeonhole principle, partners share one of their ``slack + 1`` rarest cells. Each representative joins the
    group of the first holder, the hub, of each of these cells, so every linked pair is together in some group.
@@ -21,8 +22,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import map_texts
+from tallyhouse.llm.batches import map_texts, small_batches
 from tallyhouse.llm.parity import LINKS, SKETCHED, Similarity
+from tallyhouse.operators.bloom import likely_matches, may_match
 from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.lookups import join_lookup, with_group_summary
 from tallyhouse.sources.scratch import RollingTable, materialize, shuffles_released
@@ -45,7 +47,7 @@ def similarity_classes(
     are one document with the links of all their texts, and a row without an id has no component. Other columns are
     ignored, and no rows give none.
     """
-    with shuffles_released(docs.sparkSession):
+    with shuffles_released(docs.sparkSession), small_batches(docs.sparkSession):
         return RollingTable().advance(docs, partial(_classes, _similarity(width, threshold), tile_shingles))
 
 
@@ -73,10 +75,15 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     Of rows that share this id, the one with the longest text stays, and ties go by a hash of the text, so that a
     retried task keeps the same text. A row without an id is in no class and is left out.
     """
-    kept = similarity_classes(docs, width, threshold).where("doc_id = component_id").select("doc_id")
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(kept, "doc_id", "left_semi")
+    classes = similarity_classes(docs, width, threshold).dropna(subset=["doc_id"])
+    ids = classes.groupBy("doc_id", F.expr("doc_id = component_id AS is_kept")).count()
+    contested = materialize(ids.where("count > 1 OR NOT is_kept"))
+    rows = docs.select("doc_id", F.struct("*").alias("row")).dropna(subset=["doc_id"])
+    # Only the rows that may have to go are shuffled.
+    is_doubtful = may_match(rows, contested, ["doc_id"])
+    rivals = rows.where(is_doubtful).join(contested.where("NOT is_kept"), "doc_id", "left_anti")
     preference = F.struct(F.octet_length("row.text"), F.xxhash64("row.text"))
-    return rows.groupBy("doc_id").agg(F.max_by("row", preference).alias("row")).select("row.*")
+    return rows.where(~is_doubtful).union(rivals.groupBy("doc_id").agg(F.max_by("row", preference))).select("row.*")
 
 
 def _similarity(width: int, threshold: float) -> Similarity:
@@ -112,28 +119,40 @@ def _uncleared_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     sketched = map_texts("text", lambda: similarity.sketch, SKETCHED)
+    counts = materialize(_own_cell_counts(texts, sketched, similarity))
+    cleared, uncleared = counts.where("is_cleared").select("doc_id", "n_shingles"), counts.where("NOT is_cleared")
     # The counts grow with the corpus, so they are never broadcast. Hashing them spares a sort of the texts.
-    counts = materialize(_own_cell_counts(texts, sketched["sketches"])).hint("shuffle_hash")
-    counted = texts.join(counts, "doc_id", "left")
-    rows = counted.select("doc_id", "own_cells", F.inline(F.array(sketched)))
+    counted = likely_matches(texts, uncleared, ["doc_id"]).join(counts.hint("shuffle_hash"), "doc_id", "left")
+    rows = counted.where("is_cleared IS NOT TRUE").select("doc_id", "own_cells", F.inline(F.array(sketched)))
     rows = rows.withColumn("sketches", F.filter("sketches", is_open)).drop("own_cells")
     rows = rows.withColumn("shingles", F.when(F.size("sketches") > 0, F.col("shingles")))
+    rows = rows.unionByName(cleared, allowMissingColumns=True)
     return materialize(rows.withColumns({"digest": F.unhex(F.md5("shingles")), "row": F.monotonically_increasing_id()}))
 
 
-def _own_cell_counts(texts: DataFrame, sketches: Column) -> DataFrame:
-    """For each document, by band, how many of its cells nobody else has.
+def _own_cell_counts(texts: DataFrame, sketched: Column, similarity: Similarity) -> DataFrame:
+    """For each id, by band, how many of its cells nobody else has, whether it ``is_cleared``, and if so its size.
 
     Cells are counted by 48 of their bits, since a collision can only make one look shared. The counts for a repeated
     id would be sums over its texts, so it gets none and is never cleared.
     """
-    cells = texts.select("doc_id", F.inline(sketches)).select("doc_id", "band", F.explode("cells").alias("cell"))
-    holder = F.min("doc_id").alias("doc_id"), F.min("band").alias("band")
+    sets = texts.select("doc_id", F.inline(F.array(sketched)))
+    sketches = sets.select("doc_id", "n_shingles", F.size("sketches").alias("n_bands"), F.inline("sketches"))
+    # Cells are by far the most rows, so all that they carry besides the id is folded into one number.
+    cells = sketches.selectExpr("doc_id", "(n_shingles * 64 + n_bands) * 64 + band AS tag", "explode(cells) AS cell")
+    holder = F.min("doc_id").alias("doc_id"), F.min("tag").alias("tag")
     unique = cells.groupBy(F.col("cell").bitwiseAND(2**48 - 1)).agg(F.count("*").alias("n"), *holder).where("n = 1")
-    counts = unique.groupBy("doc_id", "band").count()
-    by_band = F.map_from_entries(F.collect_list(F.struct("band", "count"))).alias("own_cells")
-    repeated = texts.groupBy("doc_id").count().where("count > 1")
-    return counts.groupBy("doc_id").agg(by_band).join(repeated, "doc_id", "left_anti")
+    unfolded = "tag DIV 4096 AS n_shingles", "tag DIV 64 % 64 AS n_bands", "INT(tag % 64) AS band"
+    counts = unique.groupBy("doc_id", "tag").count().selectExpr("doc_id", "count", *unfolded)
+    spare = (1 - similarity.threshold) / similarity.threshold
+    exceeds_slack = F.expr(f"count * {spare.denominator} > least(n_shingles, shiftleft(1L, band)) * {spare.numerator}")
+    ids = texts.groupBy("doc_id").agg(F.count("*").alias("n_rows"))
+    counted = counts.join(ids.where("n_rows > 1"), "doc_id", "left_anti").groupBy("doc_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("band", "count"))).alias("own_cells"),
+        F.max("n_shingles").alias("n_shingles"),
+        (F.count_if(exceeds_slack) == F.max("n_bands")).alias("is_cleared"),
+    )
+    return ids.drop("n_rows").join(counted, "doc_id", "left").fillna(False, "is_cleared")
 
 
 def _representatives(sets: DataFrame) -> DataFrame:
@@ -183,7 +202,9 @@ def _tile(first: Column, second: Column, is_guest: Column | bool = False) -> Col
 
 
 def _tiles(tiled: DataFrame, sets: DataFrame) -> GroupedData:
-    return tiled.join(sets.select("row", "shingles").dropna(), "row").groupBy("hub", "first", "second")
+    tiled = materialize(tiled)
+    needed = likely_matches(sets.select("row", "shingles").dropna(), tiled, ["row"])
+    return tiled.join(needed, "row").groupBy("hub", "first", "second")
 
 
 def _dealt(deal: Column | int, n_hands: str = "n_tiles") -> Column:
