@@ -16,11 +16,14 @@ from tallyhouse.sources.keyed import KeyedTable, append_unseen
 from tallyhouse.sources.store import Snapshot, Transaction
 from tallyhouse.streaming.counters import add_counts, revise
 from tallyhouse.streaming.runner import StatefulStep
+from tallyhouse.streaming.timelines import fold_in_time_order
 
 COLLECTIONS = KeyedTable("collection_entries", ("indicator_code",), CALL_ORDER, keep_earliest=True)
 STATES = KeyedTable("collection_states", ("indicator_code",), ("as_of",))
 HOURLY_COUNTS = KeyedTable("hourly_counts", ("day", "window_start", "verb"), ("as_of",))
 
+_EFFECT = "struct<starts_with_import: boolean, live: boolean, n_created: bigint, live_call_id: bigint>"
+
 
 def import_collections(change: Transaction, calls: DataFrame) -> None:
     """Keep each code's entries from its earliest successful import, even if that call arrives after later ones."""
@@ -35,22 +38,18 @@ def current_entries(snapshot: Snapshot) -> DataFrame:
 def track_collections(span_seconds: int = 600) -> StatefulStep:
     """Keep track of which collections are live.
 
-    A late call can change the meaning of all later ones, so the imports and deletes are kept, without responses, by
-    code and span of time. A batch sums up the spans that it touches, and a code's state follows from its summaries.
+    A late call can change the meaning of all later ones, so each import and delete is kept once, without its response,
+    by code and span of time. A batch sums up only the spans that it touches (see ``timelines``).
     """
 
     def aggregate(calls: DataFrame) -> DataFrame:
         parsed = with_import_content(calls.where(F.col("verb").isin("import", "delete")))
-        effective = parsed.where(F.col("importable") | (F.col("verb") == "delete"))
-        span = F.expr(f"timestampdiff(SECOND, TIMESTAMP_NTZ '0001-01-01', called_at) DIV {span_seconds}").alias("span")
-        in_order = F.sort_array(F.collect_set(F.struct(*CALL_ORDER, "importable"))).alias("calls")
-        spans = effective.groupBy("indicator_code", span).agg(in_order)
-        return spans.groupBy("indicator_code").agg(F.collect_set(_span_summary()).alias("spans"))
+        effective = parsed.where(F.col("importable") | (F.col("verb") == "delete")).withColumn("summary", _effect())
+        return fold_in_time_order(effective, "indicator_code", CALL_ORDER, _one_after_another, span_seconds)
 
     def commit(change: Transaction, codes: DataFrame) -> None:
-        states = codes.select("indicator_code", F.inline(F.array(_state_after(F.sort_array("spans")))))
         n_deleted = (F.col("n_created") - F.col("live").cast("int")).alias("n_deleted")
-        created = states.where("n_created > 0")
+        created = codes.select("indicator_code", "summary.*").where("n_created > 0")
         revise(change, STATES, created.select("indicator_code", "live", "n_created", n_deleted, "live_call_id"))
 
     return StatefulStep(aggregate, commit)
@@ -83,33 +82,14 @@ def current_call_counts(snapshot: Snapshot) -> DataFrame:
     return HOURLY_COUNTS.read(snapshot).drop("day", "as_of")
 
 
-def _span_summary() -> Column:
-    """What a span's ``calls`` do if no collection is live before them. Its fullest summary sorts first."""
-    calls = F.col("calls")
-    creations = F.filter(calls, lambda call, at: call["importable"] & ((at == 0) | ~F.get(calls, at - 1)["importable"]))
-    return F.struct(
-        "span",
-        (-F.size(calls)).alias("precedence"),
-        calls[0]["importable"].alias("starts_with_import"),
-        F.element_at(calls, -1)["importable"].alias("ends_live"),
-        F.size(creations).alias("n_created"),
-        F.try_element_at(creations, F.lit(-1))["call_id"].alias("last_creator"),
-    )
-
-
-def _state_after(summaries: Column) -> Column:
-    """A span's first import creates nothing if the collection is still live from the span before."""
+def _effect() -> Column:
+    """What one import or delete does if no collection is live before it."""
+    imports = F.col("importable")
+    return F.struct(imports, imports, imports.cast("bigint"), F.when(imports, F.col("call_id"))).cast(_EFFECT)
 
-    def advance(state: Column, span: Column) -> Column:
-        n_created = span["n_created"] - (state["live"] & span["starts_with_import"]).cast("int")
-        creator = F.when(n_created > 0, span["last_creator"]).otherwise(state["live_call_id"])
-        following = F.struct(
-            span["span"].alias("span"),
-            span["ends_live"].alias("live"),
-            (state["n_created"] + n_created).alias("n_created"),
-            F.when(span["ends_live"], creator).alias("live_call_id"),
-        )
-        return F.when(state["span"] == span["span"], state).otherwise(following)
 
-    fields = "struct<span: bigint, live: boolean, n_created: bigint, live_call_id: bigint>"
-    return F.aggregate(summaries, F.struct(*map(F.lit, (None, False, 0, None))).cast(fields), advance)
+def _one_after_another(earlier: Column, later: Column) -> Column:
+    """The effect of two stretches of calls. An import that opens the later one creates nothing after a live end."""
+    n_added = later["n_created"] - (earlier["live"] & later["starts_with_import"]).cast("int")
+    creator = F.when(later["live"], F.when(n_added > 0, later["live_call_id"]).otherwise(earlier["live_call_id"]))
+    return F.struct(earlier["starts_with_import"], later["live"], earlier["n_created"] + n_added, creator).cast(_EFFECT)

@@ -11,12 +11,13 @@ from tallyhouse.functions.numeric import rounded_ratio
 from tallyhouse.operators.aggregates import total
 from tallyhouse.operators.lookups import within_span
 from tallyhouse.plans.university.loads import ENROLMENTS, with_outcome
-from tallyhouse.plans.university.records import ENROLMENT_KEY, MARK_RANGE, PASS_MARK, VERSION_ORDER, within
+from tallyhouse.plans.university.records import ENROLMENT_KEY, MARK_RANGE, PASS_MARK, within
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources.catalog import Catalog
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import Snapshot, Transaction
+from tallyhouse.streaming.amendments import STUDENTS_PER_BLOCK, mark_moves
 from tallyhouse.streaming.counters import add_counts, revise
 from tallyhouse.streaming.runner import StatefulStep
 
@@ -34,11 +35,11 @@ def current_enrolments(snapshot: Snapshot) -> DataFrame:
     return ENROLMENTS.read(snapshot).select(*ENROLMENT_KEY, "entry_id", "mark", "grade", "stueval", "recorded_at")
 
 
-def update_course_figures(records: Catalog) -> StatefulStep:
+def update_course_figures(records: Catalog, students_per_block: int = STUDENTS_PER_BLOCK) -> StatefulStep:
     """Keep each course's head count, minimum mark and pass rate current.
 
     A course's state is how many students have each mark, and an amendment moves one student from the old mark to the
-    new. Even a minimum can be taken back this way, and a batch reads only the enrolments and courses that it touches.
+    new. Even a minimum can be taken back this way, and a batch reads only the blocks and courses that it touches.
     """
     marks = range(MARK_RANGE[0], MARK_RANGE[1] + 1)
 
@@ -47,7 +48,8 @@ def update_course_figures(records: Catalog) -> StatefulStep:
             return total(F.when(condition, F.col("n")))
 
         held_marks = [F.when(students(F.col("mark") == mark) > 0, mark) for mark in marks]
-        return _moves(entries).groupBy("course_id").agg(
+        moves = mark_moves(entries.withColumn("mark", within("mark", MARK_RANGE)), students_per_block)
+        return moves.groupBy("course_id").agg(
             F.sum("n").alias("n_students"),
             students(F.col("mark").isNotNull()).alias("attempts"),
             students(F.col("mark") >= PASS_MARK).alias("passes"),
@@ -90,17 +92,3 @@ def screen_entries(records: Catalog, change: Transaction, entries: DataFrame) ->
 def current_outcome_counts(snapshot: Snapshot) -> DataFrame:
     """The counts kept by ``screen_entries``."""
     return MONTHLY_OUTCOMES.read(snapshot).drop("as_of")
-
-
-def _moves(entries: DataFrame) -> DataFrame:
-    """For each enrolment in a batch, one student more at its latest mark and one less at the mark that it had before.
-
-    A stream's current time is fixed for a batch, also when that is run again, so it tells which versions are new.
-    """
-    versions = F.collect_set(F.struct(*VERSION_ORDER, within("mark", MARK_RANGE), "batch")).alias("versions")
-    stamped = entries.withColumn("batch", F.current_timestamp())
-    enrolments = stamped.groupBy(*ENROLMENT_KEY).agg(versions).withColumn("batch", F.current_timestamp())
-    before = F.array_max(F.filter("versions", lambda each: each["batch"] != F.col("batch")))
-    came = F.struct(F.array_max("versions")["mark"].alias("mark"), F.lit(1).alias("n"))
-    went = F.struct(before["mark"].alias("mark"), F.when(before.isNull(), 0).otherwise(-1).alias("n"))
-    return enrolments.select("course_id", F.inline(F.array(came, went)))

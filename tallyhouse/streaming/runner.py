@@ -14,8 +14,8 @@ from tallyhouse.sources.store import TableStore, Transaction
 
 BatchStep = Callable[[Transaction, DataFrame], object]
 
-# Spark refuses an aggregate of an aggregate in update mode because the second could count a key's updates twice. The
-# second aggregates here are written for that: they add up differences, or keep the newest update.
+# Spark refuses an aggregate after another stateful step, since a watermark could drop the first one's rows or a key's
+# updates could count twice. These streams have no watermark, and they add up differences or keep the newest update.
 _CHAINING_CHECK = "spark.sql.streaming.statefulOperator.checkCorrectness.enabled"
 
 

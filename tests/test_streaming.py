@@ -104,7 +104,8 @@ def test_enrolment_upserts(run_with_crashes):
     assert bag(result) == bag(tuple(entry[name] for name in result.columns) for entry in latest_entries())
 
 
-def test_amendments_take_back_what_earlier_rows_added(run_with_crashes, records):
+@pytest.mark.parametrize("block", [2, 8192])
+def test_amendments_take_back_what_earlier_rows_added(run_with_crashes, records, block):
     courses, codes = defaultdict(list), dict(rows(records.course_subjects.select("course_id", "code")))
     for entry in latest_entries():
         courses[entry["course_id"]].append(entry["mark"])
@@ -115,7 +116,7 @@ def test_amendments_take_back_what_earlier_rows_added(run_with_crashes, records)
         rate = (Decimal(passes) / len(marks)).quantize(Decimal("0.01"), ROUND_HALF_UP) if marks else None
         return course, codes.get(course), len(given), len(marks), passes, min(marks, default=None), rate
 
-    snapshot = run_with_crashes("course_enrolments", ENTRIES, enrolments.update_course_figures(records))
+    snapshot = run_with_crashes("course_enrolments", ENTRIES, enrolments.update_course_figures(records, block))
     assert bag(enrolments.current_course_figures(snapshot)) == bag(figures(*course) for course in courses.items())
 
 
