@@ -22,13 +22,16 @@ from tallyhouse.plans.learning import queries as learning_queries
 from tallyhouse.plans.quality import queries as quality_queries
 from tallyhouse.plans.quality.audits import run_audits
 from tallyhouse.plans.quality.consistency import publish_consistent
+from tallyhouse.plans.quality.sql_checks import install_checks
 from tallyhouse.plans.university import explore as university_examples
 from tallyhouse.plans.university import loads
 from tallyhouse.plans.university import queries as university_queries
 from tallyhouse.plans.university.publishing import check_restored_reports, run_reports
 from tallyhouse.plans.university.records import open_records
+from tallyhouse.plans.university.sql_views import install_reports
 from tallyhouse.session import build_session
 from tallyhouse.sources.catalog import literal_rows, read_table
+from tallyhouse.sources.database import Database
 from tallyhouse.sources.store import TableStore
 from tallyhouse.streaming import calls, enrolments
 from tallyhouse.streaming.runner import read_feed, start_stream
@@ -61,6 +64,9 @@ _ARGUMENT_HELP = {
     "max_share": "the share of a rule's values, from 0 to 1, that may break it before the load is refused",
     "actual": "a Parquet file or folder",
     "wanted": "a Parquet file or folder with the same number of columns",
+    "database": "the name of a database in Spark's catalog",
+    "published": "a folder that the reports command wrote; the checks compare the views with it",
+    "location": "the database's folder, if it is new and isn't to lie in Spark's warehouse",
     "job": "collections, collection-states, call-counts, enrolments, course-figures or screening",
     "landing": "the folder in which new Parquet files arrive",
     "every": "the time between batches, such as '1 minute'",
@@ -208,6 +214,15 @@ def reports(data: str, output: str) -> None:
     run_reports(build_session(), data, output).show()
 
 
+def install(data: str, database: str, published: str | None = None, location: str | None = None) -> None:
+    """Define the university's tables, report views and check functions in the catalog, and print their SQL."""
+    spark = build_session()
+    target = Database(spark, database, location)
+    install_reports(target, data)
+    install_checks(target, TableStore(spark, published).snapshot() if published else None)
+    print(target.script())
+
+
 def audit(data: str, output: str) -> None:
     """Audit the university's constraints and publish the findings."""
     run_audits(open_records(build_session(), data), output).read("rule_breaches").show(truncate=False)
@@ -263,6 +278,7 @@ _COMMANDS = (
     load_all,
     load_enrolments,
     reports,
+    install,
     audit,
     compare,
     stream,

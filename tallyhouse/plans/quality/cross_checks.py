@@ -25,8 +25,22 @@ from tallyhouse.plans.university.records import (
     within,
 )
 from tallyhouse.sources.catalog import Catalog
+from tallyhouse.sources.database import SqlFunction
 from tallyhouse.sources.scratch import materialize
 
+SEMESTER_CHECKS = SqlFunction(
+    "semester_checks",
+    "",
+    "TABLE (semester_id BIGINT, test STRING, n_excess BIGINT, n_missing BIGINT, result STRING)",
+    """SELECT semester_id, semester_name, n_excess, n_missing, {db}diff_verdict(n_excess, n_missing)
+       FROM {db}semester_differences""",
+)
+_OF_SEMESTER = "FROM {db}semester_entries WHERE semester_id = semester"
+SEMESTER_FUNCTIONS = (
+    SqlFunction("semester_students", "semester BIGINT", "BIGINT", f"SELECT count(DISTINCT student_id) {_OF_SEMESTER}"),
+    SqlFunction("semester_top_mark", "semester BIGINT", "BIGINT", f"SELECT max(mark) {_OF_SEMESTER}"),
+)
+
 
 def compare_versions(feed: DataFrame) -> DataFrame:
     """Reconcile the feed's full history, its latest results and its first results with each other.
@@ -97,12 +111,7 @@ def register_semester_checks(records: Catalog) -> None:
     every_semester = records.semesters.select("semester_id", "semester_name").join(differences, "semester_id", "left")
     every_semester.fillna(0).createOrReplaceTempView("semester_differences")
     register_verdict_function(every_semester.sparkSession)
-    every_semester.sparkSession.sql(
-        """CREATE OR REPLACE TEMPORARY FUNCTION semester_checks()
-           RETURNS TABLE (semester_id BIGINT, test STRING, n_excess BIGINT, n_missing BIGINT, result STRING)
-           RETURN SELECT semester_id, semester_name, n_excess, n_missing, diff_verdict(n_excess, n_missing)
-                  FROM semester_differences"""
-    )
+    SEMESTER_CHECKS.register(every_semester.sparkSession)
 
 
 def register_semester_functions(records: Catalog) -> None:
@@ -112,11 +121,8 @@ def register_semester_functions(records: Catalog) -> None:
     """
     entries = records.course_enrolments.select(*ENROLMENT_KEY, within("mark", MARK_RANGE))
     with_course(entries, records.courses, "semester_id").createOrReplaceTempView("semester_entries")
-    for name, value in {"semester_students": "count(DISTINCT student_id)", "semester_top_mark": "max(mark)"}.items():
-        entries.sparkSession.sql(
-            f"""CREATE OR REPLACE TEMPORARY FUNCTION {name}(semester BIGINT) RETURNS BIGINT
-                RETURN SELECT {value} FROM semester_entries WHERE semester_id = semester"""
-        )
+    for function in SEMESTER_FUNCTIONS:
+        function.register(entries.sparkSession)
 
 
 def check_semester_functions(records: Catalog) -> DataFrame:

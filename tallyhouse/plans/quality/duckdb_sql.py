@@ -2,6 +2,8 @@
 
 from collections.abc import Iterable
 
+from tallyhouse.plans.university.duckdb_sql import report_views
+
 
 def with_verdict(counts: str, name: str) -> str:
     """Add a verdict column to a query that has ``n_excess`` and ``n_missing``."""
@@ -264,3 +266,10 @@ GROUP_BREACHES = " UNION ALL ".join(
         for rule, fault in _GROUP_FAULTS.items()
     ]
 )
+
+INSTALLED_REPORT_CHECKS = " UNION ALL ".join(
+    f"""SELECT '{name}' AS test, count(DISTINCT line) AS n_distinct, 0::BIGINT AS n_excess, 0::BIGINT AS n_missing,
+               'correct' AS result
+        FROM ({sql}) line"""
+    for name, (sql, _) in report_views().items()
+)

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.quality import audits, cross_checks, group_audit
 from tallyhouse.plans.quality.consistency import publish_consistent
+from tallyhouse.plans.quality.sql_checks import install_checks
 from tallyhouse.plans.university.loads import load_extracts
+from tallyhouse.plans.university.publishing import STANDARD_REPORTS
 from tallyhouse.plans.university.records import open_records
+from tallyhouse.plans.university.sql_views import install_reports
+from tallyhouse.sources.database import Database
 from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.store import TableStore
 
 
 def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,3 +102,12 @@ def audited_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The academic groups and listed members that break a value rule, a key or a reference."""
     return group_audit.group_breaches(open_records(spark, data_dir))
+
+
+def installed_report_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Install the reports as lasting views in a new database, and have it check them against a published edition."""
+    records, store = open_records(spark, data_dir), TableStore(spark, scratch_folder(spark, "reports"))
+    database = Database(spark, f"tallyhouse_{uuid4().hex}", scratch_folder(spark, "database"))
+    install_reports(database, data_dir)
+    install_checks(database, store.publish({name: report(records) for name, report in STANDARD_REPORTS.items()}))
+    return spark.table(f"{database.name}.check_all")
