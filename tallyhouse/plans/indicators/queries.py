@@ -14,6 +14,7 @@ from tallyhouse.plans.indicators.calls import (
     screen_calls,
 )
 from tallyhouse.plans.indicators.replay import replay_calls
+from tallyhouse.plans.indicators.shapes import response_shapes
 from tallyhouse.plans.indicators.store import CollectionStore
 from tallyhouse.sources.catalog import read_table
 from tallyhouse.sources.scratch import scratch_folder
@@ -97,6 +98,11 @@ def pending_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.pending_revisions(_calls(spark, data_dir))
 
 
+def provider_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shapes that the provider's headers and records have taken, with how often and when each was seen."""
+    return response_shapes(_calls(spark, data_dir))
+
+
 def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "indicator_calls")
 
