@@ -2,7 +2,7 @@
 
 Alike sets differ in at most ``slack`` cells of their sketches (see ``parity``), and sketches have more cells than that.
 
-1. A document with more than ``slack`` cells that nobody else has can't have a partner. One aggregate over all cells
+1. A document with more than ``slack`` cells that nobody else has can't have a partner. One count of all cells
    clears most of the corpus in this way, whatever boilerplate it shares. Cleared texts are sketched once and never
    shuffled.
 2. Of the rest, equal sets are reduced to one representative.
@@ -119,7 +119,7 @@ def _uncleared_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     sketched = map_texts("text", lambda: similarity.sketch, SKETCHED)
-    counts = materialize(_own_cell_counts(texts, sketched, similarity))
+    counts = materialize(_own_cell_counts(texts, similarity))
     cleared, uncleared = counts.where("is_cleared").select("doc_id", "n_shingles"), counts.where("NOT is_cleared")
     # The counts grow with the corpus, so they are never broadcast. Hashing them spares a sort of the texts.
     counted = likely_matches(texts, uncleared, ["doc_id"]).join(counts.hint("shuffle_hash"), "doc_id", "left")
@@ -130,18 +130,18 @@ def _uncleared_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(rows.withColumns({"digest": F.unhex(F.md5("shingles")), "row": F.monotonically_increasing_id()}))
 
 
-def _own_cell_counts(texts: DataFrame, sketched: Column, similarity: Similarity) -> DataFrame:
+def _own_cell_counts(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """For each id, by band, how many of its cells nobody else has, whether it ``is_cleared``, and if so its size.
 
-    Cells are counted by 48 of their bits, since a collision can only make one look shared. The counts for a repeated
-    id would be sums over its texts, so it gets none and is never cleared.
+    Nearly all cells are unique, so an aggregate would hold a task's whole input in memory to combine almost nothing.
+    Common cells are thinned out slice by slice instead, and the rest are sorted. The counts for a repeated id would be
+    sums over its texts, so it gets none and is never cleared.
     """
-    sets = texts.select("doc_id", F.inline(F.array(sketched)))
+    sets = texts.select("doc_id", F.inline(F.array(map_texts("text", lambda: similarity.census_sketch, SKETCHED))))
     sketches = sets.select("doc_id", "n_shingles", F.size("sketches").alias("n_bands"), F.inline("sketches"))
     # Cells are by far the most rows, so all that they carry besides the id is folded into one number.
     cells = sketches.selectExpr("doc_id", "(n_shingles * 64 + n_bands) * 64 + band AS tag", "explode(cells) AS cell")
-    holder = F.min("doc_id").alias("doc_id"), F.min("tag").alias("tag")
-    unique = cells.groupBy(F.col("cell").bitwiseAND(2**48 - 1)).agg(F.count("*").alias("n"), *holder).where("n = 1")
+    unique = cells.withColumn("n", F.count("*").over(Window.partitionBy("cell"))).where("n = 1")
     unfolded = "tag DIV 4096 AS n_shingles", "tag DIV 64 % 64 AS n_bands", "INT(tag % 64) AS band"
     counts = unique.groupBy("doc_id", "tag").count().selectExpr("doc_id", "count", *unfolded)
     spare = (1 - similarity.threshold) / similarity.threshold

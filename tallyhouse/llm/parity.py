@@ -47,6 +47,20 @@ class Similarity:
             sketches=lists(flat, bounds_of([len(plans[len(own)]) for own in sets])),
         )
 
+    def census_sketch(self, texts: pa.Array) -> pa.Array:
+        """``sketch`` for finding the cells that only one text has: without shingles, and with no cell more than twice.
+
+        Cells keep 48 of their bits, since a collision can only make one look shared.
+        """
+        n_shingles, shingles, sketches = self.sketch(texts).flatten()
+        band, slack, cells = sketches.values.flatten()
+        values = cells.values.to_numpy() & (2**48 - 1)
+        order, is_kept = np.argsort(values), np.ones(len(values), bool)
+        is_kept[order[2:]] = values[order[2:]] != values[order[:-2]]
+        thinned = lists(values[is_kept], bounds_of(is_kept)[cells.offsets.to_numpy()])
+        sketches = lists(records(band=band, slack=slack, cells=thinned), sketches.offsets.to_numpy())
+        return records(n_shingles=n_shingles, shingles=pa.nulls(len(texts), shingles.type), sketches=sketches)
+
     def all_links(self, tile: pa.Table) -> pa.Table:
         """Every pair of alike sets in a tile, by ``doc_id``."""
         sets, ids = _Tile(tile, self.threshold), tile["doc_id"].to_pylist()

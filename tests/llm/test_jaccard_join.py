@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 from random import Random
@@ -100,3 +101,14 @@ def test_the_query_matches_sql(spark):
     folder = data_dir("sf0.01")
     found = queries.near_duplicate_classes(spark, folder)
     assert assert_matches_sql(found, duckdb_sql.NEAR_DUPLICATE_CLASSES, folder) > 0
+
+
+def test_a_mass_of_copies_sends_each_of_its_cells_twice_and_other_cells_all_go():
+    def cells_of(sets: pa.Array) -> Counter:
+        return Counter(cell % 2**48 for own in sets.to_pylist() for band in own["sketches"] for cell in band["cells"])
+
+    copied, single = (" ".join(f"{stem}{number}" for number in range(200)) for stem in ("copy", "own"))
+    texts, similarity = pa.array([copied] * 300 + [single, ""]), Similarity(5, Fraction(4, 5))
+    expected = {cell: min(n, 2) for cell, n in cells_of(similarity.sketch(texts)).items()}
+    assert cells_of(similarity.census_sketch(texts)) == expected and set(expected.values()) == {1, 2}
+    assert not cells_of(similarity.census_sketch(pa.array([""])))
