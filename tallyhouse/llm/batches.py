@@ -5,6 +5,8 @@ Running text repeats its words, so costly work is done once for each distinct wo
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager
 from itertools import pairwise
@@ -60,6 +62,13 @@ def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
     return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "4m")
 
 
+def release_memory() -> None:
+    """Give back to the system what earlier tasks of this Python worker freed, which its allocators would hold on to."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def share(spark: SparkSession, model: T) -> Callable[[], T]:
     """Broadcast a model of bounded size together with the code of its classes. Tasks call the result to get it."""
     return once_per_worker(spark, lambda: model)

@@ -16,13 +16,14 @@ Words are runs of anything but ASCII white space, with A to Z in lower case. Shi
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import map_texts, small_batches
+from tallyhouse.llm.batches import map_texts, release_memory, small_batches
 from tallyhouse.llm.parity import LINKS, SKETCHED, Similarity
 from tallyhouse.operators.bloom import likely_matches, may_match
 from tallyhouse.operators.graphs import connected_components
@@ -137,7 +138,12 @@ def _own_cell_counts(texts: DataFrame, similarity: Similarity) -> DataFrame:
     Common cells are thinned out slice by slice instead, and the rest are sorted. The counts for a repeated id would be
     sums over its texts, so it gets none and is never cleared.
     """
-    sets = texts.select("doc_id", F.inline(F.array(map_texts("text", lambda: similarity.census_sketch, SKETCHED))))
+
+    def start() -> Callable:
+        release_memory()
+        return similarity.census_sketch
+
+    sets = texts.select("doc_id", F.inline(F.array(map_texts("text", start, SKETCHED))))
     sketches = sets.select("doc_id", "n_shingles", F.size("sketches").alias("n_bands"), F.inline("sketches"))
     # Cells are by far the most rows, so all that they carry besides the id is folded into one number.
     cells = sketches.selectExpr("doc_id", "(n_shingles * 64 + n_bands) * 64 + band AS tag", "explode(cells) AS cell")
