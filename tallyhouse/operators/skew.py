@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tallyhouse.functions.names import column
-from tallyhouse.operators.sizing import shuffle_partitions
+from tallyhouse.operators.sizing import fits_broadcast, shuffle_partitions
 
 # Tiles go to tasks by hash. With this many to a task, the fullest gets about twice the average at worst.
 TILES_PER_TASK = 12
@@ -64,6 +64,19 @@ def join_requests(
     return joined.select(*map(column, keys), *[column(name) for name in joined.columns if name not in keys])
 
 
+def join_long_lookup(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", row_id: str | None = None
+) -> DataFrame:
+    """A join with a ``lookup`` of one row per key that is about as long as ``rows``, and so too long to repeat.
+
+    Within Spark's limit it is broadcast as it is. Beyond that only its hot keys are repeated, by ``join_requests``.
+    Without a ``row_id``, the rows of a hot key are dealt by their partition alone.
+    """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), key, how)
+    return join_requests(rows, lookup, [key], row_id or key, how)
+
+
 def hot_keys(
     requests: DataFrame, answers: DataFrame, keys: Sequence[str], size: Column | None, split_answers: bool = True
 ) -> DataFrame:

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.records import decode_field, decode_records
 from tallyhouse.operators.aggregates import aggregate_rows, total
 from tallyhouse.operators.columns import drop_zero, explode_delimited
-from tallyhouse.operators.lookups import join_lookup
 from tallyhouse.operators.ranking import first_rows
 from tallyhouse.operators.sizing import spread
 from tallyhouse.operators.sketches import estimate_frequent
+from tallyhouse.operators.skew import join_long_lookup
 from tallyhouse.plans.films.preparation import FilmTables
 
 CAST_FIELDS = "character string, id bigint, name string, credited boolean, photo string"
@@ -38,7 +38,7 @@ def top_by_cast(cleaned: FilmTables, k: int = 10) -> DataFrame:
     n_tokens = F.array_size(F.split("cast_list", ","))
     per_id = cleaned.credits.groupBy("movie_id").agg(F.sum(n_tokens).alias("n_characters"))
     titles = drop_zero(cleaned.movies, "budget").select("movie_id", "title")
-    films = join_lookup(titles, per_id, "movie_id").dropna()
+    films = join_long_lookup(titles, per_id, "movie_id").dropna()
     per_title = films.groupBy("title").agg(F.sum("n_characters").alias("n_characters"))
     return first_rows(per_title, [F.desc("n_characters"), "title"], k)
 

@@ -20,6 +20,7 @@ from tallyhouse.operators.lookups import join_lookup
 from tallyhouse.operators.numbering import sort_evenly, with_total_before
 from tallyhouse.operators.profile import summarize
 from tallyhouse.operators.sizing import spread
+from tallyhouse.operators.skew import join_long_lookup
 from tallyhouse.sources.catalog import read_table
 
 # The columns that the analysis keeps.
@@ -90,7 +91,7 @@ class FilmTables:
 
     def _with_matches(self, rows: DataFrame, others: DataFrame) -> DataFrame:
         counts = others.groupBy("movie_id").agg(F.count("*").alias("n_films"))
-        return rows.join(counts, "movie_id") if self.co_located else join_lookup(rows, counts, "movie_id")
+        return rows.join(counts, "movie_id") if self.co_located else join_long_lookup(rows, counts, "movie_id")
 
 
 def prepare(tables: FilmTables) -> DataFrame:

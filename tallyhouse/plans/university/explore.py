@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numeric import int_percent, rounded_ratio
 from tallyhouse.operators import aggregates, joins, merge, ranking
 from tallyhouse.operators.bloom import likely_matches
-from tallyhouse.operators.lookups import join_lookup
 from tallyhouse.operators.nesting import list_rows
+from tallyhouse.operators.skew import join_long_lookup
 from tallyhouse.plans.university.progress import TERMS
 from tallyhouse.plans.university.records import PASS_MARK, VERSION_ORDER, open_records, pass_counts, with_course
 from tallyhouse.sources.catalog import read_table, register_views
@@ -96,7 +96,8 @@ def staff_supervisors(spark: SparkSession, data_dir: str) -> DataFrame:
     supervisors = people.selectExpr("person_id AS supervisor_id", "full_name AS supervisor")
     staff = people.where("is_staff").select("person_id", "full_name", "supervisor_id")
     named = supervisors.join(staff.select("supervisor_id").distinct(), "supervisor_id", "left_semi")
-    return join_lookup(staff, named, "supervisor_id", "left").select("person_id", "full_name", "supervisor")
+    supervised = join_long_lookup(staff, named, "supervisor_id", "left", row_id="person_id")
+    return supervised.select("person_id", "full_name", "supervisor")
 
 
 def courses_per_subject(spark: SparkSession, data_dir: str) -> DataFrame:

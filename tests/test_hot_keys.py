@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import natural_join
 from tallyhouse.plans.films import queries as films
+from tallyhouse.plans.films.preparation import FilmTables
 from tallyhouse.plans.indicators import queries as indicators
 from tallyhouse.plans.indicators.reads import lookup_values, rank_years
 from tallyhouse.plans.learning.fail_risk import describe_enrolments
@@ -64,6 +65,15 @@ def test_the_staff_with_one_supervisor_or_none_are_in_several_tasks(spark, tmp_p
     assert largest_share(explore.staff_supervisors(spark, str(tmp_path)).where("person_id % 3 = 0")) < 0.8
 
 
+def test_film_weights_repeat_no_cold_id_and_spread_a_hot_one(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "32"})
+    credits = spark.range(0, 9000, numPartitions=60).selectExpr("if(id % 3 = 0, 0, id) AS movie_id")
+    movies = spark.range(9000).selectExpr("id AS movie_id", "1D AS budget", "2D AS revenue")
+    weighted = FilmTables(movies, credits).weighted_credits()
+    assert 9000 <= sum(shuffled_rows(weighted, "n_films")) < 9200
+    assert largest_share(weighted.where("movie_id % 3 = 0")) < 0.2
+
+
 @pytest.mark.parametrize(
     ("query", "hot_keys"),
     [

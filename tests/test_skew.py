@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.bloom import likely_matches
-from tallyhouse.operators.skew import TILES_PER_TASK, hot_keys, join_requests
+from tallyhouse.operators.skew import TILES_PER_TASK, hot_keys, join_long_lookup, join_requests
 from tests.support import bag, frame, jobs_started, rows, shuffled_rows
 
 N_TASKS = 211
@@ -75,6 +75,15 @@ def test_only_the_hot_key_is_repeated_and_building_the_join_starts_no_job(spark)
     assert shuffled_rows(joined, "answer") == [4999 + n_tiles]
 
 
+@pytest.mark.parametrize(("limit", "n_shuffled"), [("10m", []), ("-1", [8999 + 4 * TILES_PER_TASK // 3])])
+def test_a_long_lookup_is_broadcast_as_it_is_or_has_only_its_hot_key_repeated(spark, configure, limit, n_shuffled):
+    configure({"spark.sql.autoBroadcastJoinThreshold": limit})
+    facts = spark.range(9000).selectExpr("if(id % 3 = 0, 0, id + 100) AS k")
+    lookup = spark.range(9000).selectExpr("id AS k", "id AS answer")
+    joined = join_long_lookup(facts, lookup, "k", "left")
+    assert shuffled_rows(joined, "answer") == n_shuffled and bag(joined) == bag(facts.join(lookup, "k", "left"))
+
+
 @pytest.mark.parametrize(("max_words", "most_strays"), [(2**21, 1000), (256, 20_000)])
 def test_the_bloom_filter_keeps_every_match_and_few_other_rows(spark, max_words, most_strays):
     table = spark.range(100_000).selectExpr("id", "string(id % 7) AS part")
