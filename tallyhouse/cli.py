@@ -9,6 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.changes import differing_values
 from tallyhouse.operators.reconcile import differing_rows
 from tallyhouse.plans.films import explore as film_examples
 from tallyhouse.plans.films import queries as film_queries
@@ -31,6 +32,7 @@ from tallyhouse.plans.university.records import open_records
 from tallyhouse.plans.university.sql_views import install_reports
 from tallyhouse.session import build_session
 from tallyhouse.sources.catalog import literal_rows, read_table
+from tallyhouse.sources.csv_files import sift_csv
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.store import TableStore
 from tallyhouse.streaming import calls, enrolments
@@ -52,6 +54,8 @@ _ARGUMENT_HELP = {
     "table": "the name of a table in the store",
     "movies": "the movies export: a CSV file or a folder of them",
     "credits": "the credits export: a CSV file or a folder of them",
+    "export": "a CSV file with a header, or a folder of them",
+    "columns": "the export's columns and their types, such as 'id bigint, title string'",
     "dumps": "the folder that holds one dump per table, named after the table",
     "expected": "the folder that holds one dump of expected rows per report, named q1 to q12",
     "requests": "a Parquet table of call_id, verb, id, obs_year, country, top_spec and sort_spec",
@@ -64,6 +68,7 @@ _ARGUMENT_HELP = {
     "max_share": "the share of a rule's values, from 0 to 1, that may break it before the load is refused",
     "actual": "a Parquet file or folder",
     "wanted": "a Parquet file or folder with the same number of columns",
+    "keys": "comma-separated columns of the first table; with them, the values that changed are listed",
     "database": "the name of a database in Spark's catalog",
     "published": "a folder that the reports command wrote; the checks compare the views with it",
     "location": "the database's folder, if it is new and isn't to lie in Spark's warehouse",
@@ -124,6 +129,13 @@ def store_films(movies: str, credits: str, store: str) -> None:
     store_exports(build_session(), movies, credits, store)
 
 
+def load_csv(export: str, columns: str, output: str) -> None:
+    """Publish a CSV export's sound records as the table rows, and its malformed ones as the table rejects."""
+    spark = build_session()
+    published = TableStore(spark, output).publish(sift_csv(spark, export, columns)._asdict())
+    _show_counts(published.read("rejects"), "reason")
+
+
 def import_calls(data: str, store: str) -> None:
     """Import the responses in a call log into a store of collections."""
     spark = build_session()
@@ -228,10 +240,11 @@ def audit(data: str, output: str) -> None:
     run_audits(open_records(build_session(), data), output).read("rule_breaches").show(truncate=False)
 
 
-def compare(actual: str, wanted: str, output: str) -> None:
+def compare(actual: str, wanted: str, output: str, keys: str | None = None) -> None:
     """Compare two tables as sets of rows, and publish the excess and the missing ones as the table differences."""
     spark = build_session()
-    differences = differing_rows(spark.read.parquet(actual), spark.read.parquet(wanted))
+    tables = spark.read.parquet(actual), spark.read.parquet(wanted)
+    differences = differing_values(*tables, keys.split(",")) if keys else differing_rows(*tables)
     _show_counts(TableStore(spark, output).publish({"differences": differences}).read("differences"), "difference")
 
 
@@ -262,6 +275,7 @@ _COMMANDS = (
     stale,
     films,
     store_films,
+    load_csv,
     import_calls,
     import_pages,
     list_collections,

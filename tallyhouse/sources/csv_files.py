@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -32,6 +34,13 @@ _NUMBER = r"\A(?:[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|In
 _WIDENING_TYPES = ("bigint", "decimal(38,0)", "double", "string")
 
 
+class Sifted(NamedTuple):
+    """The sound ``rows`` of an export, and its ``rejects``: each other ``record`` as written, with the ``reason``."""
+
+    rows: DataFrame
+    rejects: DataFrame
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a new folder of CSV files. Null becomes a bare empty field and empty text a pair of quotes."""
     df.write.options(**_DIALECT, lineSep="\n").csv(path)
@@ -46,8 +55,7 @@ def read_csv(
     may end in LF or in CRLF, but all alike.
 
     A file of any size is read by many tasks (see ``csv_splits``), which takes a second scan and a shuffle. An export
-    that already consists of many files is read faster without ``split``, one task to a file. Only that way tolerates
-    a quote inside an unquoted field.
+    that already consists of many files is read faster without ``split``, one task to a file.
     """
     ending = _line_ending(spark, path)
     reader = spark.read.options(**_DIALECT, lineSep=ending, multiLine=True, mode="FAILFAST", enforceSchema=False)
@@ -62,6 +70,24 @@ def read_csv(
     return with_inferred_types(text)
 
 
+def sift_csv(spark: SparkSession, path: str | list[str], schema: StructType | str) -> Sifted:
+    """Read CSV files in splits as ``read_csv`` does, but set the malformed records aside instead of failing.
+
+    The reason is ``quoting``, ``field count`` or, for a field that isn't of its column's type, ``value``. A quote that
+    is never closed takes the lines up to the next quote into its record. A wrong header is still an error. The files
+    are parsed once, into a scratch table that both results read.
+    """
+    schema = as_struct(schema)
+    records = read_records(spark, path, _line_ending(spark, path))
+    data = with_computed_once(records, "fields", written_fields(F.col("record"))).where(_is_data(schema))
+    reason = F.coalesce(_shape_fault(schema), F.when(F.col("typed.unread").isNotNull(), "value"))
+    judged = with_computed_once(data, "typed", _converted(schema, "PERMISSIVE")).withColumn("reason", reason)
+    is_sound = F.col("reason").isNull()
+    row, record = F.when(is_sound, F.struct(*_values(schema))), F.when(~is_sound, F.col("record"))
+    both = materialize(judged.select(row.alias("row"), record.alias("record"), "reason"))
+    return Sifted(both.where(is_sound).select("row.*"), both.where(~is_sound).drop("row"))
+
+
 def with_inferred_types(text: DataFrame) -> DataFrame:
     """Convert each text column to the narrowest number type that holds all its values, if there is one.
 
@@ -73,29 +99,48 @@ def with_inferred_types(text: DataFrame) -> DataFrame:
 
 
 def _parsed(records: DataFrame, schema: StructType) -> DataFrame:
-    """The rows of ``read_records``. Fields that aren't text are converted by Spark's CSV parser, as in a whole file."""
-    record, fields = F.col("record"), F.col("fields")
-    is_whole = (F.size(fields) == len(schema)) & (F.array_join(fields, ",") == record)
-    names = F.transform(fields, lambda field: F.lower(F.coalesce(field_text(field), F.lit(""))))
+    """The rows of ``read_records``, of which none may be malformed."""
+    refusal = _refusal(f"A CSV record doesn't have {len(schema)} well-quoted fields: ")
+    is_data = F.when(_shape_fault(schema).isNotNull(), refusal).otherwise(_is_data(schema))
+    rows = with_computed_once(records, "fields", written_fields(F.col("record"))).where(is_data)
+    return rows.withColumn("typed", _converted(schema, "FAILFAST")).select(*_values(schema))
+
+
+def _shape_fault(schema: StructType) -> Column:
+    """Why a ``record`` with its ``fields`` can't be a row; null if it can."""
+    is_cut = F.array_join("fields", ",") != F.col("record")
+    return F.when(is_cut, "quoting").when(F.size("fields") != len(schema), "field count")
+
+
+def _is_data(schema: StructType) -> Column:
+    """True for all but a header, which is an error unless it has the schema's names."""
+    names = F.transform("fields", lambda field: F.lower(F.coalesce(field_text(field), F.lit(""))))
     # Spark names a column without a header _c0, _c1 and so on.
     wanted = F.lit(["" if name == f"_c{place}" else name.lower() for place, name in enumerate(schema.names)])
+    is_wrong = (names != wanted) | _shape_fault(schema).isNotNull()
+    return F.when(~F.col("is_header"), True).when(is_wrong, _refusal("A CSV header doesn't match the schema: "))
 
-    def refusal(reason: str) -> Column:
-        return F.raise_error(F.concat(F.lit(reason), F.left(record, F.lit(200))))
 
-    is_data = (
-        F.when(~is_whole, refusal(f"A CSV record doesn't have {len(schema)} well-quoted fields: "))
-        .when(~F.col("is_header"), True)
-        .when(names != wanted, refusal("A CSV header doesn't match the schema: "))
-    )
+def _converted(schema: StructType, mode: str) -> Column:
+    """The ``fields`` that aren't text, as Spark's CSV parser converts them, and what it left ``unread``."""
     typed = {place: field.dataType for place, field in enumerate(schema) if not isinstance(field.dataType, StringType)}
     # A first field that is never empty keeps the parser from taking the line for a blank one.
-    line = F.concat_ws(",", F.lit("x"), *[fields[place] for place in typed])
+    line = F.concat_ws(",", F.lit("x"), *[F.get("fields", place) for place in typed])
     kinds = StructType([StructField(f"at{place}", kind) for place, kind in {"": StringType(), **typed}.items()])
-    converted = F.from_csv(line, kinds.toDDL(), {"escape": '"', "mode": "FAILFAST", "nullValue": _NULL_MARKER})
-    rows = with_computed_once(records, "fields", written_fields(record)).where(is_data).withColumn("typed", converted)
-    values = [F.col(f"typed.at{at}") if at in typed else field_text(fields[at]) for at in range(len(schema))]
-    return rows.select(*values).toDF(*schema.names)
+    options = {"escape": '"', "mode": mode, "nullValue": _NULL_MARKER, "columnNameOfCorruptRecord": "unread"}
+    return F.from_csv(line, kinds.add("unread", "string").toDDL(), options)
+
+
+def _values(schema: StructType) -> list[Column]:
+    def value(place: int, field: StructField) -> Column:
+        is_text = isinstance(field.dataType, StringType)
+        return field_text(F.get("fields", place)) if is_text else F.col(f"typed.at{place}")
+
+    return [value(place, field).alias(field.name) for place, field in enumerate(schema)]
+
+
+def _refusal(reason: str) -> Column:
+    return F.raise_error(F.concat(F.lit(reason), F.left("record", F.lit(200))))
 
 
 def _line_ending(spark: SparkSession, path: str | list[str]) -> str:

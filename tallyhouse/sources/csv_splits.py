@@ -1,53 +1,58 @@
 """Finding the records of CSV files whose fields may span lines, with a task for every split of a file.
 
 A task that starts in the middle of a file can't see whether it is inside a quoted field, so Spark's own reader gives
-such a file to one task. But quotes come in pairs, doubled ones included. A record of several lines therefore has an
-odd number of quotes in its first and its last line, and an even number in every other. The running count of these odd
-lines tells where any line stands: inside a record if the count is odd, and in the n-th such record if half of it is n.
+such a file to one task. Here each line is read both ways: it ``opens`` if it ends inside quotes when it begins a
+record, and it ``stays`` if it ends inside quotes when it begins in them. Where the two agree, the line settles the
+matter whatever came before. From there on, a line is inside quotes if the count of opening lines is odd.
 
-The count is a distributed prefix sum. One scan totals each split, a window over these totals gives each split its
-start, and a window within the split does the rest. Lines are shuffled once, by split, and those of the records that
-have several a second time.
+Only a quote at the start of a field opens one. So an inch mark in an unquoted title is plain text, as it is to a
+reader that goes through the file in order, and it doesn't turn the rest of the file inside out.
+
+The count is a distributed prefix sum. A whole split opens and stays just as a line does. One scan finds out how, a
+window over the splits tells how each begins, and the same window within the split does the rest. Lines are shuffled
+once, by split, and those of the records that have several a second time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 _SPLIT = ["file", "start", "length"]
 
+# A quoted field without its closing quote.
+_OPEN_FIELD = r'"(?:[^"]++|"")*+'
 # A comma and the field after it, quoted or bare, right where the field before ended.
-_FIELD = r'\G,("(?:[^"]++|"")*+"|[^,"]*+)'
+_FIELD = rf'\G,({_OPEN_FIELD}"|(?!")[^,]*+)'
+# Text that ends inside a quoted field. Whatever follows a closing quote belongs to that field.
+_ENDS_OPEN = rf'\A(?:(?>{_OPEN_FIELD}"|(?!"))[^,]*+,)*+{_OPEN_FIELD}\z'
 
 
 def read_records(spark: SparkSession, path: str | list[str], ending: str) -> DataFrame:
     """Each ``record`` of some files as text without its ``ending``, and whether it ``is_header``, a file's first."""
+    value = F.col("value")
     lines = spark.read.text(path, lineSep="\n").select(
         F.xxhash64("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("start"),
         F.col("_metadata.file_block_length").alias("length"),
         F.monotonically_increasing_id().alias("line"),
-        "value",
-        ((F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2).alias("odd"),
-    )
-    totals = lines.groupBy(_SPLIT).agg(F.sum("odd").alias("odd"))
-    starts = totals.select(*_SPLIT, _before(F.col("odd"), ["file"], "start").alias("earlier"))
-
-    is_filled = ~F.col("value").isin("", ending[:-1])
-    is_header = (F.col("start") == 0) & (_before(is_filled.cast("int"), _SPLIT, "line") == 0)
-    earlier = F.coalesce("earlier", F.raise_error(F.lit("The CSV files were split differently in two scans")))
-    placed = lines.join(starts, _SPLIT, "left").withColumns(
-        {"n_odd": earlier + _before(F.col("odd"), _SPLIT, "line"), "is_header": is_header}
+        value,
+        (value.contains('"') & value.rlike(_ENDS_OPEN)).alias("opens"),
+        (~value.contains('"') | F.concat(F.lit('"'), value).rlike(_ENDS_OPEN)).alias("stays"),
     )
+    is_filled = ~value.isin("", ending[:-1])
+    is_header = (F.col("start") == 0) & (F.count_if(is_filled).over(_up_to(_SPLIT, "line", -1)) == 0)
+    home = F.coalesce("home", F.raise_error(F.lit("The CSV files were split differently in two scans")))
+    housed = lines.join(_homes(lines), _SPLIT, "left").withColumn("is_header", is_header)
+    placed = _with_inside(housed, _SPLIT, "line", at_first=home < F.col("start"))
 
-    is_whole = (F.col("odd") == 0) & (F.col("n_odd") % 2 == 0)
+    is_whole = ~F.col("inside") & ~F.col("opens")
     joined = F.array_join(F.sort_array(F.collect_list(F.struct("start", "line", "value")))["value"], "\n")
-    long = placed.where(~is_whole).groupBy("file", F.expr("n_odd DIV 2"))
+    long = placed.withColumn("record", _record_key()).where(~is_whole).groupBy("file", "record")
     stitched = long.agg(joined.alias("value"), F.bool_or("is_header").alias("is_header")).select("value", "is_header")
     records = placed.where(is_whole & is_filled).select("value", "is_header").union(stitched)
-    has_return = F.lit(ending == "\r\n") & F.col("value").endswith("\r")
-    record = F.when(has_return, F.left("value", F.length("value") - 1)).otherwise(F.col("value"))
+    has_return = F.lit(ending == "\r\n") & value.endswith("\r")
+    record = F.when(has_return, F.left(value, F.length(value) - 1)).otherwise(value)
     return records.select(record.alias("record"), "is_header")
 
 
@@ -62,6 +67,35 @@ def field_text(field: Column) -> Column:
     return F.when(field.startswith('"'), unquoted).when(field != "", field)
 
 
-def _before(amount: Column, group: list[str], order: str) -> Column:
-    so_far = Window.partitionBy(group).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.sum(amount).over(so_far) - amount
+def _homes(lines: DataFrame) -> DataFrame:
+    """Each split with its ``home``: the start of the split in which the record of its first line begins."""
+    line, opens, stays, inside = map(F.col, ("line", "opens", "stays", "inside"))
+    splits = lines.groupBy(_SPLIT).agg(
+        F.max(F.when(opens == stays, line)).alias("settling"),
+        F.collect_list(F.when(opens, line)).alias("opening"),
+        (F.min(F.when(~stays, line)) < F.max(line)).alias("closes_early"),
+    )
+    is_odd = F.size(F.filter("opening", lambda at: at >= F.zeroifnull("settling"))) % 2 == 1
+    effects = splits.withColumns({"opens": is_odd, "stays": is_odd == F.col("settling").isNotNull()})
+    latest = F.max(F.when(~inside | F.col("closes_early"), F.col("start"))).over(_up_to(["file"], "start", -1))
+    home = F.when(inside, latest).otherwise(F.col("start"))
+    return _with_inside(effects, ["file"], "start", at_first=F.lit(False)).select(*_SPLIT, home.alias("home"))
+
+
+def _with_inside(parts: DataFrame, group: list[str], order: str, at_first: Column) -> DataFrame:
+    """Add whether each line or split begins ``inside`` quotes, given whether the first of its group does."""
+    earlier = _up_to(group, order, -1)
+    counted = parts.withColumn("n_opened", F.count_if("opens").over(earlier))
+    settled = F.max(F.when(F.col("opens") == F.col("stays"), F.col("n_opened"))).over(earlier)
+    return counted.withColumn("inside", (F.col("n_opened") + F.coalesce(settled, at_first.cast("int"))) % 2 == 1)
+
+
+def _record_key() -> Column:
+    """The split and line at which a line's record begins. A split's last record has no line: later splits join it."""
+    beginning = F.max(F.when(~F.col("inside"), F.col("line")))
+    own, last = (beginning.over(_up_to(_SPLIT, "line", end)) for end in (0, Window.unboundedFollowing))
+    return F.struct(F.nvl2(own, "start", "home").alias("split"), F.when(own < last, own).alias("line"))
+
+
+def _up_to(group: list[str], order: str, end: int) -> WindowSpec:
+    return Window.partitionBy(group).orderBy(order).rowsBetween(Window.unboundedPreceding, end)

@@ -9,7 +9,10 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.csv_files import read_csv
+from tallyhouse.cli import main
+from tallyhouse.sources.csv_files import read_csv, sift_csv
+from tallyhouse.sources.csv_splits import read_records
+from tallyhouse.sources.store import TableStore
 from tests.support import bag, rows
 
 SCHEMA = "first string, n bigint, `the day` date, last string"
@@ -66,8 +69,50 @@ def test_a_column_of_row_numbers_needs_no_name(spark, tmp_path):
     assert read_csv(spark, str(tmp_path)).first().asDict() == {"_c0": 0, "title": "Alone"}
 
 
-@pytest.mark.parametrize("body", ['1,5" disk\n2,3" disk\n', '1,"open\n2,b\n', '1,"a"b\n', "1,a,b\n"])
+@pytest.mark.parametrize("body", ['1,"open\n2,b\n', '1,"a"b\n', "1,a,b\n"])
 def test_quotes_that_would_merge_or_cut_records_are_an_error(spark, tmp_path, body):
     (tmp_path / "export.csv").write_text(f"n,s\n{body}")
     with pytest.raises(Exception, match="doesn't have 2 well-quoted fields"):
         read_csv(spark, str(tmp_path), "n int, s string").count()
+
+
+def test_a_quote_inside_an_unquoted_field_is_plain_text(spark, tmp_path, small_splits):
+    spellings = {'5" disk': '5" disk', 'a""b': 'a""b', 'end"': 'end"', '"two\n""lines"""': 'two\n"lines"', "x": "x"}
+    chosen = Random(0).choices(list(spellings), k=900)
+    (tmp_path / "export.csv").write_text("n,s\n" + "".join(f"{n},{field}\n" for n, field in enumerate(chosen)))
+    split, whole = (read_csv(spark, str(tmp_path), "n int, s string", split) for split in (True, False))
+    assert bag(split) == bag(whole) == bag(enumerate(map(spellings.get, chosen)))
+
+
+def test_any_text_is_cut_into_the_records_that_a_reader_in_order_finds(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "40", "spark.sql.files.openCostInBytes": "0"})
+    expected = []
+    for seed, quote_weight in enumerate([0.1, 0.5, 2, 5]):
+        text = "".join(Random(seed).choices('",\na', [quote_weight, 3, 2, 1], k=2000)) + "\n"
+        (tmp_path / f"{seed}.csv").write_text(text)
+        lines, n_read = text.splitlines(keepends=True), 0
+        for fields in (reader := csv.reader(lines)):
+            expected += [("".join(lines[n_read : reader.line_num])[:-1],)] if fields else []
+            n_read = reader.line_num
+    assert bag(read_records(spark, str(tmp_path), "\n").select("record")) == bag(expected)
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_malformed_records_are_set_aside_and_spoil_no_other(spark, tmp_path, small_splits, ending):
+    sound = {'1,"a\nb",2020-02-29': (1, "a\nb", date(2020, 2, 29)), ',"",': (None, "", None), '2,5",': (2, '5"', None)}
+    broken = {"3": "field count", "4,a,,": "field count", '5,"a\n"b,': "quoting", "x,a,": "value", "6,a,May": "value"}
+    records = Random(0).choices([*sound, *broken], k=900)
+    (tmp_path / "export.csv").write_text(ending.join(["n,reason,day", *records, '7,"cut off']), newline="")
+    sifted = sift_csv(spark, str(tmp_path), "n int, reason string, day date")
+    assert bag(sifted.rows) == bag(sound[record] for record in records if record in sound)
+    rejects = [(record, broken[record]) for record in records if record in broken]
+    assert bag(sifted.rejects) == bag([*rejects, ('7,"cut off', "quoting")])
+
+
+def test_a_load_publishes_rows_and_rejects_unless_the_header_is_wrong(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("n,s\n1,a\nx,b\n")
+    main(["load-csv", f"{tmp_path}/export.csv", "n int, s string", f"{tmp_path}/out"])
+    with pytest.raises(Exception, match="header doesn't match"):
+        main(["load-csv", f"{tmp_path}/export.csv", "s string, n int", f"{tmp_path}/out"])
+    store = TableStore(spark, f"{tmp_path}/out")
+    assert rows(store.read("rows")) == [(1, "a")] and rows(store.read("rejects")) == [("x,b", "value")]
