@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.changes import differing_values
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.reconcile import (
     count_differences,
@@ -71,6 +72,13 @@ def amended_results(feed: DataFrame) -> DataFrame:
     return differing_rows(ends.select(*ENROLMENT_KEY, "last.*"), ends.select(*ENROLMENT_KEY, "first.*"))
 
 
+def amended_values(feed: DataFrame) -> DataFrame:
+    """Each mark and grade that amendments changed, with its latest (``actual``) and its first (``expected``) value."""
+    ends = materialize(_first_and_last(feed, "mark", "grade"))
+    last, first = (ends.select(*ENROLMENT_KEY, f"{end}.*") for end in ("last", "first"))
+    return differing_values(last, first, ENROLMENT_KEY)
+
+
 def spot_checks(feed: DataFrame) -> DataFrame:
     """Compare single figures of the raw feed with expected values, of which null means "there should be none"."""
     ungraded_ratings = feed.where(F.col("grade").isNull() & F.col("stueval").between(*RATING_RANGE))

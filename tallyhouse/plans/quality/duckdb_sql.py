@@ -226,6 +226,14 @@ AMENDED_RESULTS = f"""
     SELECT *, 'excess' AS difference FROM (({_LAST}) EXCEPT ({_FIRST}))
     UNION ALL SELECT *, 'missing' FROM (({_FIRST}) EXCEPT ({_LAST}))"""
 
+AMENDED_VALUES = " UNION ALL ".join(
+    f"""SELECT student_id, course_id, 'changed' AS difference, '{name}' AS column_name,
+               l.{name}::VARCHAR AS actual, f.{name}::VARCHAR AS expected
+        FROM ({_LAST}) l JOIN ({_FIRST}) f USING (student_id, course_id)
+        WHERE l.{name} IS DISTINCT FROM f.{name}"""
+    for name in ("mark", "grade")
+)
+
 AUDITED_LOAD = f"""
     SELECT 'domain' AS audit, * FROM ({RULE_BREACHES}) UNION ALL SELECT 'not_null', * FROM ({MISSING_VALUES})"""
 

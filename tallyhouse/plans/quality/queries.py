@@ -63,6 +63,11 @@ def amended_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_checks.amended_results(open_records(spark, data_dir).course_enrolments)
 
 
+def amended_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each enrolment's mark and grade that has changed since its first version, with both values."""
+    return cross_checks.amended_values(open_records(spark, data_dir).course_enrolments)
+
+
 def spot_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single figures of the feed compared with expected values."""
     return cross_checks.spot_checks(open_records(spark, data_dir).course_enrolments)
