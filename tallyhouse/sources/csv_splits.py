@@ -37,8 +37,8 @@ def read_records(spark: SparkSession, path: str | list[str], ending: str) -> Dat
         F.col("_metadata.file_block_length").alias("length"),
         F.monotonically_increasing_id().alias("line"),
         value,
-        (value.contains('"') & value.rlike(_ENDS_OPEN)).alias("opens"),
-        (~value.contains('"') | F.concat(F.lit('"'), value).rlike(_ENDS_OPEN)).alias("stays"),
+        (_may_end_open(value) & value.rlike(_ENDS_OPEN)).alias("opens"),
+        (~value.contains('"') | (_may_end_open(value) & F.concat(F.lit('"'), value).rlike(_ENDS_OPEN))).alias("stays"),
     )
     is_filled = ~value.isin("", ending[:-1])
     is_header = (F.col("start") == 0) & (F.count_if(is_filled).over(_up_to(_SPLIT, "line", -1)) == 0)
@@ -67,6 +67,13 @@ def field_text(field: Column) -> Column:
     return F.when(field.startswith('"'), unquoted).when(field != "", field)
 
 
+def _may_end_open(line: Column) -> Column:
+    """Spares most lines the pattern: a last quote that follows plain text leaves no field open, read either way."""
+    from_last_quote = F.concat(F.lit('"'), F.substring_index(line, '"', -1))
+    after_comma, after_quote = (line.endswith(F.concat(F.lit(before), from_last_quote)) for before in ',"')
+    return after_comma | after_quote | (line == from_last_quote)
+
+
 def _homes(lines: DataFrame) -> DataFrame:
     """Each split with its ``home``: the start of the split in which the record of its first line begins."""
     line, opens, stays, inside = map(F.col, ("line", "opens", "stays", "inside"))
