@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tallyhouse.operators.lookups import join_lookup
+from tallyhouse.plans.university import explore
 from tallyhouse.plans.university.loads import with_outcome
 from tallyhouse.plans.university.records import open_records
 from tests.support import arrow_table
@@ -39,3 +40,7 @@ def test_a_lookup_that_fits_the_limit_only_without_its_copies_is_shuffled(spark,
 def test_the_references_of_a_load(spark, folder):
     records = open_records(spark, folder)
     assert not broadcasts_copies(with_outcome(records.course_enrolments, records))
+
+
+def test_the_courses_of_team_taught_subjects(spark, folder):
+    assert not broadcasts_copies(explore.team_taught_subjects(spark, folder))
