@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tallyhouse.operators.lookups import join_lookup
+from tallyhouse.plans.quality import queries as quality
 from tallyhouse.plans.university import explore
 from tallyhouse.plans.university.loads import with_outcome
 from tallyhouse.plans.university.records import open_records
@@ -44,3 +45,7 @@ def test_the_references_of_a_load(spark, folder):
 
 def test_the_courses_of_team_taught_subjects(spark, folder):
     assert not broadcasts_copies(explore.team_taught_subjects(spark, folder))
+
+
+def test_the_courses_behind_the_semester_functions(spark, folder):
+    assert not broadcasts_copies(quality.semester_function_checks(spark, folder))
