@@ -12,6 +12,7 @@ from tallyhouse.operators.lookups import join_lookup
 from tallyhouse.plans.quality import queries as quality
 from tallyhouse.plans.university import explore
 from tallyhouse.plans.university.loads import with_outcome
+from tallyhouse.plans.university.publishing import register_report_views
 from tallyhouse.plans.university.records import open_records
 from tests.support import arrow_table
 from tests.test_consistency import EXTRACTS
@@ -49,3 +50,8 @@ def test_the_courses_of_team_taught_subjects(spark, folder):
 
 def test_the_courses_behind_the_semester_functions(spark, folder):
     assert not broadcasts_copies(quality.semester_function_checks(spark, folder))
+
+
+def test_the_views_that_the_report_checks_compare(spark, folder):
+    views = register_report_views(open_records(spark, folder))
+    assert [name for name, view in views.items() if broadcasts_copies(view)] == []
