@@ -13,6 +13,7 @@ from tallyhouse.plans.quality import queries as quality
 from tallyhouse.plans.university import explore
 from tallyhouse.plans.university.loads import with_outcome
 from tallyhouse.plans.university.publishing import register_report_views
+from tallyhouse.plans.university.queries import report_sizes
 from tallyhouse.plans.university.records import open_records
 from tests.support import arrow_table
 from tests.test_consistency import EXTRACTS
@@ -55,3 +56,8 @@ def test_the_courses_behind_the_semester_functions(spark, folder):
 def test_the_views_that_the_report_checks_compare(spark, folder):
     views = register_report_views(open_records(spark, folder))
     assert [name for name, view in views.items() if broadcasts_copies(view)] == []
+
+
+def test_the_reports_that_a_run_publishes(spark, folder):
+    names = [row.report for row in report_sizes(spark, folder).collect()]
+    assert [broadcasts_copies(spark.table(name)) for name in names] == [False] * 12
