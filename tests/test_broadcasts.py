@@ -61,3 +61,7 @@ def test_the_views_that_the_report_checks_compare(spark, folder):
 def test_the_reports_that_a_run_publishes(spark, folder):
     names = [row.report for row in report_sizes(spark, folder).collect()]
     assert [broadcasts_copies(spark.table(name)) for name in names] == [False] * 12
+
+
+def test_the_courses_behind_the_table_of_semester_checks(spark, folder):
+    assert not broadcasts_copies(quality.semester_checks(spark, folder))
