@@ -1,7 +1,8 @@
 """Turning a stream of amended results into additions and retractions, which any later sum can simply add up.
 
-The state is the latest version of each enrolment and nothing else. It is kept by course and block of consecutive
-student ids, so a state row has a bounded size and the blocks of a huge course are spread over all tasks.
+The state is the latest version of each enrolment and nothing else. A state row holds what a block of consecutive
+student ids takes in one lane of the courses. Each row costs a call into Python, which small courses thus share, while
+a huge course is spread over all blocks and a student with very many courses over all lanes.
 """
 
 from __future__ import annotations
@@ -21,11 +22,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 STUDENTS_PER_BLOCK = 8192
 
+# A prime, so that course ids that rise in steps still fill all lanes.
+COURSE_LANES = 151
+
 _MOVES = "course_id bigint, mark bigint, n bigint"
 _STATE = "versions binary"
 
-# A version is four whole numbers. Among them, null is the lowest number, so that it comes first as it does in Spark.
-_FIELDS = ("student_id", "recorded_at", "entry_id", "mark")
+# A version is five whole numbers. Among them, null is the lowest number, so that it comes first as it does in Spark.
+_FIELDS = ("student_id", "recorded_at", "entry_id", "mark", "course_id")
+_STUDENT, _TIME, _ENTRY, _MARK, _COURSE = range(len(_FIELDS))
 _NULL = np.iinfo(np.int64).min
 
 
@@ -37,15 +42,17 @@ def mark_moves(entries: DataFrame, students_per_block: int = STUDENTS_PER_BLOCK)
     """
     micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', recorded_at)")
     block = F.expr(f"student_id DIV {students_per_block}").alias("block")
+    lane = F.pmod("course_id", F.lit(COURSE_LANES)).alias("lane")
     numbers = [F.coalesce(F.col(name).cast("bigint"), F.lit(_NULL)).alias(name) for name in _FIELDS]
-    versions = entries.withColumn("recorded_at", micros).select("course_id", block, *numbers)
-    blocks = versions.groupBy("course_id", "block")
+    versions = entries.withColumn("recorded_at", micros).select(lane, block, *numbers)
+    blocks = versions.groupBy("lane", "block")
     moves = blocks.applyInPandasWithState(_amend_block, _MOVES, _STATE, "append", GroupStateTimeout.NoTimeout)
-    return moves.withColumn("mark", F.nullif("mark", F.lit(_NULL)).cast("int"))
+    course, mark = (F.nullif(name, F.lit(_NULL)) for name in ("course_id", "mark"))
+    return moves.withColumns({"course_id": course, "mark": mark.cast("int")})
 
 
 def unpack_versions(packed: bytes) -> np.ndarray:
-    """A block's state as one row per student: the id, the time in microseconds, the entry's id and the mark."""
+    """A block's state as one row per enrolment: student, time in microseconds, entry, mark and course."""
     return np.frombuffer(packed, "<i8").reshape(-1, len(_FIELDS))
 
 
@@ -56,12 +63,19 @@ def _amend_block(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState)
     if np.array_equal(before, after):
         return
     state.update((after.astype("<i8").tobytes(),))
-    marks, places = np.unique(np.concatenate([before[:, -1], after[:, -1]]), return_inverse=True)
-    went, came = (np.bincount(side, minlength=len(marks)) for side in np.split(places, [len(before)]))
-    if (moved := came != went).any():
-        yield pd.DataFrame({"course_id": key[0], "mark": marks[moved], "n": (came - went)[moved]})
+    held = np.vstack([before, after])[:, [_COURSE, _MARK]]
+    order = np.lexsort(held.T)
+    ends = _run_ends(held[order])
+    changes = np.diff(np.cumsum(np.where(order < len(before), -1, 1))[ends], prepend=0)
+    if (moved := changes != 0).any():
+        courses, marks = held[order[ends][moved]].T
+        yield pd.DataFrame({"course_id": courses, "mark": marks, "n": changes[moved]})
 
 
 def _latest(versions: np.ndarray) -> np.ndarray:
-    in_order = versions[np.lexsort(versions.T[::-1])]
-    return in_order[np.append(in_order[1:, 0] != in_order[:-1, 0], True)]
+    in_order = versions[np.lexsort(versions.T[[_MARK, _ENTRY, _TIME, _STUDENT, _COURSE]])]
+    return in_order[_run_ends(in_order[:, [_COURSE, _STUDENT]])]
+
+
+def _run_ends(keys: np.ndarray) -> np.ndarray:
+    return np.append((keys[1:] != keys[:-1]).any(axis=1), True)

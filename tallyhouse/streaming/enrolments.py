@@ -40,20 +40,27 @@ def update_course_figures(records: Catalog, students_per_block: int = STUDENTS_P
 
     A course's state is how many students have each mark, and an amendment moves one student from the old mark to the
     new. Even a minimum can be taken back this way, and a batch reads only the blocks and courses that it touches.
+    Two marks share a sum, with 32 bits each, which keeps the aggregate narrow enough for Spark to compile it whole.
     """
-    marks = range(MARK_RANGE[0], MARK_RANGE[1] + 1)
+    even_marks = range(MARK_RANGE[0] // 2 * 2, MARK_RANGE[1] + 1, 2)
 
     def aggregate(entries: DataFrame) -> DataFrame:
         def students(condition: Column) -> Column:
             return total(F.when(condition, F.col("n")))
 
-        held_marks = [F.when(students(F.col("mark") == mark) > 0, mark) for mark in marks]
+        def lower_held(even: int) -> Column:
+            both = F.sum(F.when(F.col("even") == even, F.col("shifted")).otherwise(0))
+            return F.when(both.bitwiseAND(2**32 - 1) > 0, even).when(both > 0, even + 1)
+
         moves = mark_moves(entries.withColumn("mark", within("mark", MARK_RANGE)), students_per_block)
-        return moves.groupBy("course_id").agg(
+        # Moves are shuffled as they are: partial sums are far wider, and would combine few of them.
+        moves = moves.repartition("course_id")
+        paired = moves.selectExpr("*", "mark & -2 AS even", "shiftleft(n, 32 * (mark & 1)) AS shifted")
+        return paired.groupBy("course_id").agg(
             F.sum("n").alias("n_students"),
             students(F.col("mark").isNotNull()).alias("attempts"),
             students(F.col("mark") >= PASS_MARK).alias("passes"),
-            F.coalesce(*held_marks).alias("min_mark"),
+            F.coalesce(*map(lower_held, even_marks)).alias("min_mark"),
         )
 
     def commit(change: Transaction, figures: DataFrame) -> None:

@@ -100,3 +100,14 @@ def test_no_stream_reads_the_clock(spark, tmp_path, records):
     for table, step in zip(("indicator_calls", "course_enrolments"), steps):
         plan = step.aggregate(read_feed(spark, str(tmp_path), table))._jdf.queryExecution().analyzed()
         assert "current_timestamp" not in plan.toString()
+
+
+def test_small_courses_share_state_rows_and_keep_their_own_figures(store, records):
+    courses = [None, *range(-1000, 1000)]
+    first = [entry(number, 1, 0) | {"course_id": course} for number, course in enumerate(courses)]
+    amended = [entry(5000 + number, 1, number % 101) | {"course_id": course} for number, course in enumerate(courses)]
+    stream(store, "course_enrolments", [first, amended], enrolments.update_course_figures(records))
+    blocks, _ = saved_states(store)
+    assert len(blocks) < len(courses) / 10
+    figures = enrolments.current_course_figures(store.snapshot()).select("course_id", "n_students", "min_mark")
+    assert set(rows(figures)) == {(course, 1, number % 101) for number, course in enumerate(courses)}
