@@ -65,3 +65,7 @@ def test_the_reports_that_a_run_publishes(spark, folder):
 
 def test_the_courses_behind_the_table_of_semester_checks(spark, folder):
     assert not broadcasts_copies(quality.semester_checks(spark, folder))
+
+
+def test_the_courses_of_active_program_enrolments(spark, folder):
+    assert not broadcasts_copies(explore.active_program_enrolments(spark, folder))
