@@ -15,6 +15,8 @@ from tallyhouse.plans.university.loads import with_outcome
 from tallyhouse.plans.university.publishing import register_report_views
 from tallyhouse.plans.university.queries import report_sizes
 from tallyhouse.plans.university.records import open_records
+from tallyhouse.sources.store import TableStore
+from tallyhouse.streaming import enrolments
 from tests.support import arrow_table
 from tests.test_consistency import EXTRACTS
 from tests.test_plans import plan
@@ -69,3 +71,11 @@ def test_the_courses_behind_the_table_of_semester_checks(spark, folder):
 
 def test_the_courses_of_active_program_enrolments(spark, folder):
     assert not broadcasts_copies(explore.active_program_enrolments(spark, folder))
+
+
+def test_the_references_of_a_streamed_batch(spark, folder, tmp_path, monkeypatch):
+    records, judged = open_records(spark, folder), []
+    monkeypatch.setattr(enrolments, "materialize", lambda rows: judged.append(rows) or rows)
+    with TableStore(spark, str(tmp_path)).transaction() as change:
+        enrolments.screen_entries(records, change, records.course_enrolments)
+    assert list(map(broadcasts_copies, judged)) == [False]
