@@ -11,16 +11,19 @@ Every row gets the first of these outcomes that applies:
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.rules import exactly_one, max_length
 from tallyhouse.operators.audit import ForeignKey, Key
+from tallyhouse.operators.bloom import may_match
 from tallyhouse.operators.graphs import chain_totals
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.lookups import join_lookup
+from tallyhouse.operators.sizing import fits_broadcast
 from tallyhouse.plans.university import constraints
 from tallyhouse.plans.university.records import HELPER_VIEWS, VERSION_ORDER
 from tallyhouse.session import run_concurrently
@@ -61,9 +64,10 @@ def publish_consistent(spark: SparkSession, data_dir: str, output: str) -> DataF
 
     def outcomes(name: str) -> DataFrame:
         rows = published.read(name).withColumn("outcome", F.lit("loaded")).union(published.read(f"{name}_quarantine"))
-        return rows.select(F.lit(name).alias("table_name"), rows[0].cast("string").alias("row_id"), "outcome")
+        counts = rows.groupBy(rows[0].alias("row_id"), "outcome").agg(F.count("*").alias("n_rows"))
+        return counts.select(F.lit(name).alias("table_name"), F.col("row_id").cast("string"), "outcome", "n_rows")
 
-    return union_all(map(outcomes, judged)).groupBy("table_name", "row_id", "outcome").agg(F.count("*").alias("n_rows"))
+    return union_all(map(outcomes, judged))
 
 
 def _judge(sources: Catalog, judged: dict[str, DataFrame], name: str) -> DataFrame:
@@ -74,14 +78,12 @@ def _judge(sources: Catalog, judged: dict[str, DataFrame], name: str) -> DataFra
     if name in CHILD_TABLES:
         links.append(ForeignKey(name, columns[0], CHILD_TABLES[name], columns[0]))
 
-    rows = source.withColumns({"invalid": _breaks_a_rule(name, keys), "fault": F.lit(None).cast("string")})
-    rows = _with_duplicates(rows, keys, latest_wins=name == "course_enrolments")
     # The table's own rows count as loaded for now. What depends on those that aren't is found afterwards.
     targets = Catalog(HELPER_VIEWS).extended(judged | {name: source.withColumn("outcome", F.lit("loaded"))})
-    for link in links:
-        rows = _with_link_fault(rows, link, source, targets[link.target_table])
-    outcome = F.when(F.col("invalid"), "invalid").when(F.col("duplicate"), "duplicate")
-    rows = materialize(rows.select(*columns, F.coalesce(outcome, "fault", F.lit("loaded")).alias("outcome")))
+    faults = [_link_faults(link, source, targets[link.target_table]) for link in links]
+    rows = source.withColumn("invalid", _breaks_a_rule(name, keys))
+    with_outcome = _with_outcome if fits_broadcast(source) else _with_outcome_sifted
+    rows = materialize(with_outcome(rows, keys, faults, name == "course_enrolments").select(*columns, "outcome"))
     return materialize(_with_chains_rejected(rows, _CHAINS[name])) if name in _CHAINS else rows
 
 
@@ -111,6 +113,31 @@ def _breaks_a_rule(name: str, keys: list[Key]) -> Column:
     return ~F.coalesce(F.array_min(F.array(*rules)), F.lit(True))
 
 
+def _with_outcome(rows: DataFrame, keys: list[Key], faults: list[DataFrame], latest_wins: bool) -> DataFrame:
+    """Add the ``outcome``, by one join for each key and for each link's ``faults``."""
+    rows = _with_duplicates(rows, keys, latest_wins).withColumn("fault", F.lit(None).cast("string"))
+    worse = F.when(F.col("new_fault") == "orphan", "orphan").otherwise(F.coalesce("fault", "new_fault"))
+    for values in faults:
+        rows = join_lookup(rows, values, values.columns[0], "left").withColumn("fault", worse).drop("new_fault")
+    outcome = F.when(F.col("invalid"), "invalid").when(F.col("duplicate"), "duplicate")
+    return rows.withColumn("outcome", F.coalesce(outcome, "fault", F.lit("loaded")))
+
+
+def _with_outcome_sifted(rows: DataFrame, keys: list[Key], faults: list[DataFrame], latest_wins: bool) -> DataFrame:
+    """``_with_outcome`` for a large table. Rows with no contested key and no faulty link bypass all its shuffles."""
+    is_valid, faults = ~F.col("invalid"), list(map(materialize, faults))
+    doubts = [may_match(rows, values, values.columns[:1]) for values in faults if not values.isEmpty()]
+    contested = []
+    for key in keys:
+        values = materialize(rows.where(is_valid).groupBy(*key.columns).count().where("count > 1").dropna())
+        if not values.isEmpty():
+            contested.append(key)
+            doubts.append(may_match(rows, values, key.columns))
+    in_doubt = is_valid & reduce(or_, doubts, F.lit(False))
+    settled = rows.where(~in_doubt).withColumn("outcome", F.when(is_valid, "loaded").otherwise("invalid"))
+    return settled.union(_with_outcome(rows.where(in_doubt), contested, faults, latest_wins).select(settled.columns))
+
+
 def _with_duplicates(rows: DataFrame, keys: list[Key], latest_wins: bool) -> DataFrame:
     """Mark the rows that lose a key. Stored row numbers tell identical copies apart; only contested keys are joined."""
     if not keys:
@@ -126,14 +153,12 @@ def _with_duplicates(rows: DataFrame, keys: list[Key], latest_wins: bool) -> Dat
     return rows
 
 
-def _with_link_fault(rows: DataFrame, link: ForeignKey, source: DataFrame, target: DataFrame) -> DataFrame:
-    """Note in ``fault`` if a link makes a row an orphan or dependent. Only the values that do so are joined."""
+def _link_faults(link: ForeignKey, source: DataFrame, target: DataFrame) -> DataFrame:
+    """Each value of a link that makes a row an orphan or dependent, and which of the two as ``new_fault``."""
     named = target.groupBy(F.col(link.target_column).alias(link.column)).agg(F.bool_or(_is_loaded()).alias("loaded"))
     values = source.select(link.column).dropna().distinct().join(named, link.column, "left")
     fault = F.when(F.col("loaded").isNull(), "orphan").when(~F.col("loaded"), "dependent").alias("new_fault")
-    joined = join_lookup(rows, values.select(link.column, fault).dropna(), link.column, "left")
-    worse = F.when(F.col("new_fault") == "orphan", "orphan").otherwise(F.coalesce("fault", "new_fault"))
-    return joined.withColumn("fault", worse).drop("new_fault")
+    return values.select(link.column, fault).dropna()
 
 
 def _with_chains_rejected(rows: DataFrame, link: str) -> DataFrame:

@@ -6,9 +6,10 @@ from datetime import date, datetime
 
 import pyarrow.parquet as pq
 
-from tallyhouse.plans.quality.consistency import publish_consistent
+from tallyhouse.operators.audit import Key
+from tallyhouse.plans.quality.consistency import _with_outcome, _with_outcome_sifted, publish_consistent
 from tallyhouse.sources.store import TableStore
-from tests.support import arrow_table, bag, rows
+from tests.support import arrow_table, bag, frame, rows, shuffled_rows
 
 DAY = date(2011, 3, 1)
 
@@ -89,3 +90,14 @@ def test_each_row_gets_the_first_outcome_that_applies(spark, tmp_path):
     assert rows(published.read("course_enrolments")) == EXTRACTS["course_enrolments"][:1]
     set_aside = [(1, 1, "Tutor", "duplicate"), (1, 4, "Tutor", "dependent")]
     assert bag(published.read("course_staff_quarantine")) == bag(set_aside)
+
+
+def test_only_the_rows_in_doubt_are_shuffled_for_their_outcome(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    columns = "id", "if(id < 100, id DIV 2, nullif(id, 500)) AS code", "id % 1000 AS link", "0 AS place"
+    table = spark.range(10_000).selectExpr(*columns, "id % 7 = 0 AS invalid")
+    faults = frame("link bigint, new_fault string", [(3, "orphan"), (4, "dependent")])
+    rules = [Key("code", "table", ("code",), primary=False)], [faults], False
+    sifted = _with_outcome_sifted(table, *rules).select("id", "outcome")
+    assert max(shuffled_rows(sifted, "id")) < 1000
+    assert bag(sifted) == bag(_with_outcome(table, *rules).select("id", "outcome"))
