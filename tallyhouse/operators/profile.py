@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, IntegralType, NumericType
+from pyspark.sql.types import DataType, DecimalType, IntegralType, LongType, NumericType, StructField
 
 from tallyhouse.functions.names import column
 from tallyhouse.functions.numeric import nan_to_null
@@ -53,17 +53,7 @@ def describe_columns(df: DataFrame) -> DataFrame:
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Exact numbers of rows, nulls and distinct values for every column of some tables, in one scan of each."""
-
-    def counts(table: str, name: str) -> dict[str, Column | str]:
-        return {
-            "table_name": table,
-            "column_name": name,
-            "n_rows": F.count("*"),
-            "n_null": F.count_if(column(name).isNull()),
-            "n_distinct": F.count_distinct(column(name)),
-        }
-
-    return union_all(aggregate_rows(df, [counts(table, name) for name in df.columns]) for table, df in tables.items())
+    return union_all(_column_counts(table, df) for table, df in tables.items())
 
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -81,6 +71,38 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _column_counts(table: str, df: DataFrame) -> DataFrame:
+    """All columns share one aggregate with a key for each type, where ``count_distinct`` has one for each column.
+
+    Whole numbers that differ only in their last six bits share a group too, which has a bit for each of them.
+    """
+    kinds = [LongType() if isinstance(field.dataType, IntegralType) else field.dataType for field in df.schema]
+    keys = {kind: f"key{n}" for n, kind in enumerate(dict.fromkeys(kinds))}
+
+    def cell(place: int, field: StructField) -> Column:
+        value = column(field.name)
+        bit = F.when(value.isNotNull(), 1).cast("bigint")
+        if isinstance(field.dataType, IntegralType):
+            bit = F.call_function("shiftleft", bit, value.bitwiseAND(63).cast("int"))
+            value = F.shiftright(value.cast("bigint"), 6)
+        parts = [(value if kind == kinds[place] else F.lit(None).cast(kind)).alias(key) for kind, key in keys.items()]
+        return F.struct(F.lit(place).alias("place"), bit.alias("bit"), *parts)
+
+    cells = df.select(F.inline(F.array(*[cell(place, field) for place, field in enumerate(df.schema)])))
+    groups = cells.groupBy("place", *keys.values()).agg(F.count("*").alias("n"), F.bit_or("bit").alias("bits"))
+    sums = groups.groupBy("place").agg(
+        F.sum("n").alias("n_rows"),
+        F.sum(F.when(F.col("bits").isNull(), F.col("n"))).alias("n_null"),
+        F.sum(F.bit_count("bits")).alias("n_distinct"),
+    )
+
+    def counts(place: int, name: str) -> dict[str, Column | str]:
+        own = {count: total(F.when(F.col("place") == place, F.col(count))) for count in sums.columns[1:]}
+        return {"table_name": table, "column_name": name, **own}
+
+    return aggregate_rows(sums, [counts(place, name) for place, name in enumerate(df.columns)])
+
+
 def _kind(data_type: DataType) -> str:
     if isinstance(data_type, IntegralType) or (isinstance(data_type, DecimalType) and data_type.scale == 0):
         return "integer"
