@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.aggregates import nested_threshold
 from tallyhouse.operators.joins import natural_join
 from tallyhouse.plans.films import queries as films
 from tallyhouse.plans.films.preparation import FilmTables
@@ -117,3 +118,11 @@ def test_the_entries_of_students_without_a_program_are_dropped_before_any_shuffl
     active = explore.active_program_enrolments(spark, str(tmp_path))
     assert max(shuffled_rows(active, "student_id")) < 500
     assert sorted(row.enrolment_id for row in active.collect()) == list(range(0, 200, 2))
+
+
+def test_the_members_under_a_nested_threshold_are_narrowed_and_combined_before_any_shuffle(spark):
+    children = spark.range(1000).selectExpr("id AS child", "if(id < 10, -1, id) AS parent")
+    members = spark.range(0, 60_000, numPartitions=2).selectExpr("id % 1000 AS child", "id % 3 AS member")
+    parents = nested_threshold(children, members, "parent", "child", "member", min_children=10, min_members=3)
+    assert max(shuffled_rows(parents, "member")) < 1000
+    assert [tuple(row) for row in parents.collect()] == [(-1, 10)]
