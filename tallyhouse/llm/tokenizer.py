@@ -8,13 +8,16 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Callable, Iterable
 from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, decoders
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyhouse.llm.batches import bounds_of, index_words, pack, unpack
 
@@ -27,6 +30,12 @@ _PUNCTUATION = ",.!?"
 _CACHE_BYTES = 128 * 2**20
 _BYTES_PER_ENTRY = 130
 
+# A space and Latin, Greek or Cyrillic letters: one piece for the tokenizer's pattern in every version of Unicode.
+_PLAIN_WORD = "^ [A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f\u03a3-\u03ce\u0400-\u0481]+$"
+_WORDS_PER_RUN = 16
+# How a byte-level vocabulary writes a space.
+_SPACE = "\u0120"
+
 
 def read_tokenizer(path: str | None = None) -> str:
     """The text of a tokenizer's JSON file. The default is ``DEFAULT_FILE`` in the folder ``TOKENIZER_DIR``.
@@ -80,35 +89,61 @@ class ChunkCache:
             # Frequent chunks turn up early, so the older ones are the ones to keep.
             self._known = dict(islice(self._known.items(), len(self._known) * 3 // 4))
             self._size = _footprint(self._known)
-        missing = [chunk for chunk in chunks if chunk not in self._known]
+        found = list(map(self._known.get, chunks))
+        places = [place for place, numbers in enumerate(found) if numbers is None]
+        missing = [chunks[place] for place in places]
         computed = dict(zip(missing, self._compute(missing), strict=True))
         self._known.update(computed)
         self._size += _footprint(computed)
-        return list(map(self._known.__getitem__, chunks))
+        for place, numbers in zip(places, computed.values(), strict=True):
+            found[place] = numbers
+        return found
 
 
 class ChunkEncoder:
-    """The token ids of chunks, as the tokenizer gives them without adding special tokens."""
+    """The token ids of chunks, as the tokenizer gives them without adding special tokens.
+
+    Much of the tokenizer's time goes into setting up each input and matching its pattern. Plain words need no pattern,
+    and are handed over in runs, unless a token could span two of them or an added token lie inside one.
+    """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
-        for number, special in self._tokenizer.get_added_tokens_decoder().items():
+        self._unsplit = Tokenizer(self._tokenizer.model)
+        self._unsplit.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        vocabulary, added = self._tokenizer.get_vocab(), self._tokenizer.get_added_tokens_decoder()
+        spans_words = any(_SPACE in token.lstrip(_SPACE) and _ends_word(token) for token in vocabulary)
+        self._takes_runs = not spans_words and not any(special.content.isalpha() for special in added.values())
+        sizes = {number: len(token) for token, number in vocabulary.items()}
+        for number, special in added.items():
             sizes[number] = len(special.content.encode())
         self._token_bytes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
 
     def __call__(self, chunks: list[bytes]) -> list[bytes]:
-        words = [chunk.decode() for chunk in chunks]
-        groups = [words[start : start + 256] for start in range(0, len(words), 256)]
-        ids = np.concatenate([np.empty(0, "<u4"), *map(self._encode, groups)])
-        bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds_of(list(map(len, chunks))))
-        return pack(ids, bounds).to_numpy(zero_copy_only=False).tolist()
-
-    def _encode(self, words: list[str]) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)
-        return np.array(encoding.ids, "<u4")
+        words = pa.array(chunks, pa.large_binary()).cast(pa.large_string())
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False) & self._takes_runs
+        order, n_plain = np.argsort(~is_plain, kind="stable"), np.count_nonzero(is_plain)
+        data, ends = unpack(words.take(order))
+        runs = pack(data, ends[[*range(0, n_plain, _WORDS_PER_RUN), n_plain]]).cast(pa.large_string())
+        ids = np.append(_encode(self._unsplit, runs), _encode(self._tokenizer, words.take(order[n_plain:])))
+        bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), ends)
+        return pack(ids, bounds).take(np.argsort(order)).to_numpy(zero_copy_only=False).tolist()
+
+
+def _encode(tokenizer: Tokenizer, words: pa.Array) -> np.ndarray:
+    texts, ids = words.to_numpy(zero_copy_only=False).tolist(), [np.empty(0, "<u4")]
+    for start in range(0, len(texts), 64):
+        group = texts[start : start + 64]
+        (encoding,) = tokenizer.encode_batch_fast([group], is_pretokenized=True, add_special_tokens=False)
+        ids.append(np.array(encoding.ids, "<u4"))
+    return np.concatenate(ids)
+
+
+def _ends_word(token: str) -> bool:
+    """Whether a token has a space after something other than white space, be it only part of a character."""
+    return bool(re.search(r"\S ", decoders.ByteLevel().decode([token])))
 
 
 def _footprint(entries: dict[bytes, bytes]) -> int:
