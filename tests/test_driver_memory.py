@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import DataFrame
 
+from tallyhouse.operators import reconcile
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import TableStore
 from tests.test_plans import plan
@@ -25,3 +26,13 @@ def test_published_tables_broadcast_nothing_that_is_small_only_on_disk(spark, co
     assert ["BroadcastExchange" in text for text in plans] == [False]
     assert published.read("joined").count() == 20_000
     assert spark.conf.get("spark.sql.sources.fileCompressionFactor") == "1.0"
+
+
+def test_checked_views_broadcast_nothing_that_is_small_only_on_disk(spark, compressed, monkeypatch):
+    plans = []
+    monkeypatch.setattr(reconcile, "materialize", lambda rows: plans.append(plan(rows)) or materialize(rows))
+    compressed.join(compressed.select("child"), "child").createOrReplaceTempView("rejoined")
+    compressed.createOrReplaceTempView("rejoined_expected")
+    verdicts = reconcile.reconcile_all(spark, [reconcile.Check("rejoined", "rejoined_expected")])
+    assert "BroadcastExchange" not in plans[0]
+    assert [tuple(row) for row in verdicts.collect()] == [("rejoined", 0, 0, "correct")]
