@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tallyhouse.operators import reconcile
+from tallyhouse.operators.bloom import likely_matches
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import TableStore
 from tests.test_plans import plan
@@ -36,3 +37,11 @@ def test_checked_views_broadcast_nothing_that_is_small_only_on_disk(spark, compr
     verdicts = reconcile.reconcile_all(spark, [reconcile.Check("rejoined", "rejoined_expected")])
     assert "BroadcastExchange" not in plans[0]
     assert [tuple(row) for row in verdicts.collect()] == [("rejoined", 0, 0, "correct")]
+
+
+def test_a_plan_holds_one_copy_of_a_bloom_filter(spark):
+    kept = likely_matches(spark.range(10_000), spark.range(100), ["id"])
+    subqueries = kept._jdf.queryExecution().optimizedPlan().subqueries()
+    assert sum("array" in subqueries.apply(n).schema().simpleString() for n in range(subqueries.size())) == 1
+    found = {row.id for row in kept.collect()}
+    assert found >= set(range(100)) and len(found) < 300
