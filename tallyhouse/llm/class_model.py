@@ -29,6 +29,7 @@ from tallyhouse.llm.batches import (
     bounds_of,
     lists,
     map_texts,
+    once_per_worker,
     pack,
     records,
     share,
@@ -40,6 +41,7 @@ from tallyhouse.llm.batches import (
 from tallyhouse.llm.exchange import exchange_classes, exchange_in_table
 from tallyhouse.llm.expressions import decodable_text
 from tallyhouse.llm.neighbours import Neighbours, count_neighbours, first_classes
+from tallyhouse.llm.word_index import WordIndex
 from tallyhouse.operators.numbering import with_row_number
 from tallyhouse.operators.sizing import shuffle_partitions
 from tallyhouse.operators.skew import TILES_PER_TASK
@@ -117,7 +119,8 @@ def learn_class_model(
 
         def neighbours_in(texts: DataFrame) -> DataFrame:
             paths = RollingTable().advance(texts, lambda own: _paths(own, single, pools, n_broadcast)["path", "found"])
-            return count_neighbours(paths, lambda batch: _completed(*batch.columns)[0], _spread(units), n_shared)
+            n_rows, n_tokens = _spread(units), units.agg(F.sum("size")).first()[0]
+            return count_neighbours(paths, lambda batch: _completed(*batch.columns)[0], n_rows, n_shared, n_tokens)
 
         neighbours = Neighbours(bigrams.advance(texts, neighbours_in), n_shared)
         groups = units.selectExpr("unit", "group AS class")
@@ -208,11 +211,15 @@ def _paths(docs: DataFrame, vocabulary: DataFrame, pools: Pools, n_broadcast: in
     ``found`` completes it.
     """
     vocabulary = vocabulary.toDF("word", "count", "value")
-    shared = share(docs.sparkSession, (_common_bands(vocabulary, n_broadcast), pools))
-    parts = F.inline(F.array(map_texts("text", lambda: partial(_path_parts, *shared()), _PARTS)))
+    words, *common = (column.combine_chunks() for column in _common_bands(vocabulary, n_broadcast).columns)
+    # The place -1, of a word that isn't among them, gives zeros.
+    counts, values = (np.append(column.fill_null(0).to_numpy(), 0) for column in common)
+    shared = once_per_worker(docs.sparkSession, lambda: partial(_path_parts, WordIndex(words), counts, values, pools))
+    parts = F.inline(F.array(map_texts("text", shared, _PARTS)))
     rows = materialize(docs.select("*", parts).drop("text").withColumn("row", F.monotonically_increasing_id()))
 
-    found = rows.select("row", F.posexplode("rest").alias("place", "word")).join(vocabulary, "word")
+    sought = rows.select("row", F.posexplode("rest").alias("place", "word"))
+    found = sought.join(vocabulary.hint("shuffle_hash"), "word")
     rest = found.repartition("row").groupBy("row").agg(
         F.count("*").alias("n"),
         F.sum(F.log10(F.col("count") + SMOOTHING)).alias("logs"),
@@ -258,22 +265,23 @@ def _ending_hashes(words: pa.Array) -> np.ndarray:
     return hashes.astype(np.int32)[endings.indices.to_numpy()]
 
 
-def _path_parts(common: pa.Table, pools: Pools, texts: pa.Array) -> pa.Array:
+def _path_parts(common: WordIndex, counts: np.ndarray, values: np.ndarray, pools: Pools, texts: pa.Array) -> pa.Array:
     """What the common words tell of each text. In its path, the ``rest`` have their pool's value with a minus sign."""
     words = split_words(texts)
-    known = common.select(["count", "value"]).take(pc.index_in(words.distinct, common["word"]))
-    counts, values = (column.fill_null(0).to_numpy() for column in known.columns)
-    values = np.where(values > 0, values, pools.of(words.distinct)).astype(pools.values.dtype)
-    path = np.insert(np.where(counts > 0, values, -values)[words.index], words.bounds[1:], 0)
-    log_counts = np.where(counts > 0, np.log10(counts + SMOOTHING), 0)[words.index]
-    is_rest = (counts == 0)[words.index]
-    rest_bounds, n_words = bounds_of(is_rest)[words.bounds], np.diff(words.bounds)
+    places = common.places(words.distinct)
+    counts, values = counts[places], values[places].astype(pools.values.dtype)
+    pooled = np.flatnonzero(values == 0)
+    values[pooled] = pools.of(words.distinct.take(pooled))
+    signed = np.where(counts > 0, values, -values).take(words.index)
+    path, rest = np.insert(signed, words.bounds[1:], 0), np.flatnonzero((counts == 0).take(words.index))
+    log_counts = np.where(counts > 0, np.log10(counts + SMOOTHING), 0).take(words.index)
+    rest_bounds, n_words = np.searchsorted(rest, words.bounds), np.diff(words.bounds)
     return records(
         n_tokens=n_words + 1,
         n_known=n_words - np.diff(rest_bounds),
         log_counts=np.bincount(words.owners(), log_counts, len(texts)).astype(float),
         path=pack(path, bounds_of(n_words + 1)).cast(pa.binary()),
-        rest=lists(words.distinct.take(words.index[is_rest]), rest_bounds),
+        rest=lists(words.distinct.take(words.index[rest]), rest_bounds),
     )
 
 

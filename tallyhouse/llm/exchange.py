@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import run_starts
+from tallyhouse.llm.batches import bounds_of
 from tallyhouse.llm.neighbours import Neighbours, read_profiles
 from tallyhouse.sources.scratch import RollingTable
 
@@ -128,26 +128,43 @@ def _gains_of_many(
 ) -> np.ndarray:
     """A row of ``_gains`` for each word, as if it alone had been taken out of its ``own`` class in ``pairs``."""
     rows, diagonal, totals, sizes = np.arange(len(own)), pairs.diagonal(), pairs.sum(axis=1), after.sum(axis=1)
-    gains = _growth(diagonal, after + before + loops[:, None]) - 2 * _growth(totals, sizes[:, None])
+    distinct_sizes, size_index = np.unique(sizes, return_inverse=True)
+    gains = _growth(diagonal, after + before + loops[:, None])
+    gains -= (2 * _growth(totals, distinct_sizes[:, None]))[size_index]
     within = after[rows, own] + before[rows, own] - loops
     staying = 2 * _growth(totals[own], -sizes) - _growth(diagonal[own], -within)
     for lines, added, opposite in ((pairs.T, after, before), (pairs, before, after)):
         inside = added[rows, own] - loops
         near = np.flatnonzero(inside)
         gains[near] += _growth(lines[own[near]] - opposite[near], inside[near, None])
-        words, others = np.nonzero((added > 0) & (np.arange(len(pairs)) != own[:, None]))
-        counts = added[words, others]
-        staying -= np.bincount(words, _growth(lines[others, own[words]], -counts), len(own))
-        # Many words meet the same class equally often, and share these logarithms.
-        cases, index = np.unique(counts.astype(np.int64) * len(pairs) + others, return_inverse=True)
-        crossing = _growth(lines[cases % len(pairs)], cases[:, None] // len(pairs))
-        crossing[np.arange(len(cases)), cases % len(pairs)] = 0
-        starts = run_starts(words)
-        gains[words[starts]] += np.add.reduceat(crossing.T.take(index, axis=1), starts, axis=1).T
+
+    lines, added = np.vstack([pairs.T, pairs]), np.hstack([after, before])
+    added[rows, own] = added[rows, own + len(pairs)] = 0
+    filled, held = np.flatnonzero(added > 0), _n_log_n(lines)
+    words, counts = filled // len(lines), added.take(filled)
+    slots = filled - words * len(lines)
+    cells = slots * len(pairs) + own[words]
+    staying -= np.bincount(words, _n_log_n(lines.take(cells) - counts) - held.take(cells), len(own))
+    # Many words meet the same class equally often, and share these logarithms.
+    cases = pa.array(counts.astype(np.int64) * len(lines) + slots).dictionary_encode()
+    counts, slots = np.divmod(cases.dictionary.to_numpy(), len(lines))
+    crossing = _n_log_n(lines[slots] + counts[:, None].astype(float))
+    crossing -= held[slots]
+    crossing[np.arange(len(slots)), slots % len(pairs)] = 0
+    gains += _sums_of_rows(crossing, cases.indices.to_numpy(), np.bincount(words, minlength=len(own)))
     gains[rows, own] = staying
     return gains
 
 
+def _sums_of_rows(table: np.ndarray, index: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The sum of each run of ``table[index]``. The runs take one row each at a time, which stays within the cache."""
+    order = np.argsort(-lengths)
+    starts, sums = bounds_of(lengths)[order], np.zeros((len(lengths), table.shape[1]))
+    for place, n_longer in enumerate((len(lengths) - np.cumsum(np.bincount(lengths)[:-1])).tolist()):
+        sums[:n_longer] += table.take(index[starts[:n_longer] + place], axis=0)
+    return sums[np.argsort(order)]
+
+
 def _likelihood(pairs: np.ndarray) -> float:
     return _growth(0, pairs).sum() - 2 * _growth(0, pairs.sum(axis=1)).sum()
 
@@ -169,5 +186,8 @@ def _gains(pairs: np.ndarray, after: np.ndarray, before: np.ndarray, loops: floa
 
 def _growth(counts: np.ndarray, added: np.ndarray | float) -> np.ndarray:
     """By how much n log n grows, for whole numbers."""
-    grown = counts + added
-    return grown * np.log(np.maximum(grown, 1)) - counts * np.log(np.maximum(counts, 1))
+    return _n_log_n(counts + added) - _n_log_n(counts)
+
+
+def _n_log_n(counts: np.ndarray) -> np.ndarray:
+    return counts * np.log(np.maximum(counts, 1))

@@ -1,8 +1,9 @@
 """Bigram counts of numbered units as a table of adjacency lists, and those counts summed by class.
 
-Units are numbered from the commonest down. A row holds neighbours of one ``unit``, each as twice its number, plus 1 if
-it comes before the unit. A very common unit has several rows. Neighbours among the first ``n_shared`` units are packed
-into ``others`` and ``counts``, and get their classes from a broadcast of that bounded size. The ``rest`` are joined.
+Units are numbered from the commonest down. A row holds neighbours of one ``unit``, and a very common unit has several
+rows. Neighbours among the first ``n_shared`` units are packed into ``after`` and ``before``, with their counts in
+``n_after`` and ``n_before``, and get their classes from a broadcast of that bounded size. The ``rest`` are joined. Each
+of those is stored as twice its number, plus 1 if it comes before the unit.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import bounds_of, lists, pack, records, run_starts, unpack, whole_runs
 from tallyhouse.operators.sizing import shuffle_partitions
+from tallyhouse.operators.skew import TILES_PER_TASK
 
 # A task counts about this many tokens at a time.
 RUN_TOKENS = 2**20
@@ -26,21 +28,33 @@ RUN_TOKENS = 2**20
 # Tasks work on this many units at a time, which fit the processor's cache.
 CHUNK_UNITS = 512
 
-_PIECE = "line int, others binary, counts binary"
-_ROW = "unit int, others binary, counts binary, rest array<struct<other: bigint, n: bigint>>"
+# Rows are shuffled and added up in blocks that stand for about this many tokens at most.
+BLOCK_TOKENS = 2**18
+
+_PIECE = "block int, lines binary, lengths binary, others binary, counts binary"
+_PACKED = "unit int, after binary, n_after binary, before binary, n_before binary"
+_ROW = f"{_PACKED}, rest array<struct<other: bigint, n: bigint>>"
+_SIDES = ("after", "before")
 _SLOT_BITS = 16
+_LINE_BITS = 31
 
 
 def count_neighbours(
-    rows: DataFrame, tokens_of: Callable[[pa.RecordBatch], np.ndarray], n_rows: np.ndarray, n_shared: int
+    rows: DataFrame,
+    tokens_of: Callable[[pa.RecordBatch], np.ndarray],
+    n_rows: np.ndarray,
+    n_shared: int,
+    n_tokens: int = 0,
 ) -> DataFrame:
     """The table of all bigrams. ``tokens_of`` gives the units of a batch's texts, each text ending in unit 0.
 
-    ``n_rows`` tells over how many rows each of the first units is spread. All later ones have one.
+    ``n_rows`` tells over how many rows each of the first units is spread. All later ones have one. ``n_tokens``, about
+    how many there are in all, keeps the blocks small however few tasks there are. It changes no result.
     """
-    first_lines = bounds_of(n_rows)
-    pieces = rows.mapInArrow(partial(_pieces, tokens_of, first_lines), _PIECE)
-    gathered = pieces.repartition(shuffle_partitions(rows), "line").sortWithinPartitions("line")
+    first_lines, n_tasks = bounds_of(n_rows), shuffle_partitions(rows)
+    block_bits = max(TILES_PER_TASK * n_tasks, n_tokens // BLOCK_TOKENS).bit_length()
+    pieces = rows.mapInArrow(partial(_pieces, tokens_of, first_lines, block_bits), _PIECE)
+    gathered = pieces.repartition(n_tasks, "block").sortWithinPartitions("block")
     return gathered.mapInArrow(partial(_added_up, first_lines, n_shared), _ROW)
 
 
@@ -60,7 +74,8 @@ class Neighbours:
         is_counted = f"if(unit < {self._n_shared}, is_rare OR NOT is_before, is_rare AND NOT is_before)"
         rest = self._rest_by_class(classes).where(is_counted)
         pairs = np.zeros((n_classes, n_classes))
-        with self._scan(classes, partial(_pair_counts, n_classes), "key int, n bigint") as counts:
+        forward = self._packed.select("unit", "after", "n_after")
+        with self._scan(forward, classes, partial(_pair_counts, n_classes), "key int, n bigint") as counts:
             sums = counts.union(rest.join(classes, "unit").select(key, "n")).groupBy("key").agg(F.sum("n").alias("n"))
             for batch in sums.toArrow().to_batches():
                 pairs.put(batch["key"].to_numpy(), batch["n"].to_numpy())
@@ -72,7 +87,7 @@ class Neighbours:
         slots = F.array(F.expr(f"other_class + {n_classes} * INT(is_before)"), F.when(F.col("is_loop"), 2 * n_classes))
         entry = F.unhex(F.lpad(F.hex(F.shiftleft("n", _SLOT_BITS) + F.col("slot")), 16, "0"))
         rest = self._rest_by_class(classes).withColumn("slot", F.explode(F.array_compact(slots))).select("unit", entry)
-        with self._scan(classes, partial(_by_class, n_classes), "unit int, profile binary") as summed:
+        with self._scan(self._packed, classes, partial(_by_class, n_classes), "unit int, profile binary") as summed:
             rows = summed.union(rest).unionByName(classes, allowMissingColumns=True)
             yield rows.repartition(shuffle_partitions(rows), "unit").sortWithinPartitions("unit")
 
@@ -82,10 +97,10 @@ class Neighbours:
         return joined.groupBy("unit", "other_class", *map(F.expr, kinds)).agg(F.sum("n").alias("n"))
 
     @contextmanager
-    def _scan(self, classes: DataFrame, work: Callable, schema: str) -> Iterator[DataFrame]:
+    def _scan(self, packed: DataFrame, classes: DataFrame, work: Callable, schema: str) -> Iterator[DataFrame]:
         shared = classes.sparkSession.sparkContext.broadcast(first_classes(classes, self._n_shared))
         try:
-            yield self._packed.mapInArrow(lambda batches: work(shared.value, batches), schema)
+            yield packed.mapInArrow(lambda batches: work(shared.value, batches), schema)
         finally:
             shared.destroy()
 
@@ -106,86 +121,113 @@ def read_profiles(batches: Iterator[pa.RecordBatch], n_classes: int) -> Iterator
         starts = run_starts(units := batch["unit"].to_numpy())
         own = np.maximum.reduceat(batch["class"].fill_null(0).to_numpy(), starts)
         entries, bounds = unpack(batch["profile"].fill_null(b""), ">i8")
-        for chunk, span, owners in _chunks(bounds[np.append(starts, len(batch))]):
-            counts, slots = np.divmod(entries[span], 2**_SLOT_BITS)
-            sums = np.bincount(owners * width + slots, counts, len(own[chunk]) * width).reshape(-1, width)
+        for chunk, span, lengths in _chunks(bounds[np.append(starts, len(batch))]):
+            sums = _sums_by_slot(lengths, entries[span] & 2**_SLOT_BITS - 1, entries[span] >> _SLOT_BITS, width)
             yield units[starts[chunk]], own[chunk], sums[:, :n_classes], sums[:, n_classes:-1], sums[:, -1]
 
 
 def _pieces(
-    tokens_of: Callable[[pa.RecordBatch], np.ndarray], first_lines: np.ndarray, batches: Iterator[pa.RecordBatch]
+    tokens_of: Callable[[pa.RecordBatch], np.ndarray],
+    first_lines: np.ndarray,
+    block_bits: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """The bigram counts of each run of tokens, by ``line``: the number of the row that they belong in."""
+    """The bigram counts of each run of tokens, by line: the number of the row that they belong in.
+
+    Most lines get only a few counts from a run, so all whose numbers end in the same bits travel as one ``block``.
+    """
     n_lines, added_lines = np.append(np.diff(first_lines), 1), first_lines - np.arange(len(first_lines))
+    n_lines, added_lines = n_lines.astype(np.uint32), added_lines.astype(np.uint32)
     for batch in batches:
         tokens = np.insert(tokens_of(batch), 0, 0)
         for first in range(0, len(tokens) - 1, RUN_TOKENS):
-            run = tokens[first : first + RUN_TOKENS + 1].astype(np.int64)
+            run = tokens[first : first + RUN_TOKENS + 1].astype(np.uint32)
             lines, spread = run + added_lines.take(run, mode="clip"), n_lines.take(run, mode="clip")
-            after = (lines[:-1] + run[1:] % spread[:-1]) << 32 | 2 * run[1:]
-            before = (lines[1:] + run[:-1] % spread[1:]) << 32 | 2 * run[:-1] + 1
-            keys, counts = np.unique(np.append(after, before), return_counts=True)
-            bounds = np.append(run_starts(keys >> 32), len(keys))
-            packed = {"others": pack(keys.astype(np.uint32), bounds), "counts": pack(counts.astype(np.uint32), bounds)}
-            yield pa.record_batch({"line": np.int32(keys[bounds[:-1]] >> 32), **packed})
+            lines = np.append(lines[:-1] + run[1:] % spread[:-1], lines[1:] + run[:-1] % spread[1:])
+            keys = _rotated(lines, block_bits).astype(np.int64) << 32 | np.append(2 * run[1:], 2 * run[:-1] + 1)
+            keys, counts = np.unique(keys, return_counts=True)
+            lines = np.uint32(keys >> 32)
+            bounds = np.append(run_starts(lines), len(keys))
+            lines = lines[bounds[:-1]]
+            blocks = np.int32(lines >> _LINE_BITS - block_bits)
+            cuts = np.append(run_starts(blocks), len(blocks))
+            yield pa.record_batch(
+                {
+                    "block": blocks[cuts[:-1]],
+                    "lines": pack(_rotated(lines, _LINE_BITS - block_bits), cuts),
+                    "lengths": pack(np.diff(bounds).astype(np.uint32), cuts),
+                    "others": pack(keys.astype(np.uint32), bounds[cuts]),
+                    "counts": pack(counts.astype(np.uint32), bounds[cuts]),
+                }
+            )
+
+
+def _rotated(lines: np.ndarray, n_bits: int) -> np.ndarray:
+    """The numbers with their last bits moved to the front."""
+    return (lines & 2**n_bits - 1) << _LINE_BITS - n_bits | lines >> n_bits
 
 
 def _added_up(first_lines: np.ndarray, n_shared: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in whole_runs(batches, "line"):
-        (others, bounds), (counts, _) = (unpack(batch[name], np.uint32) for name in ("others", "counts"))
-        lines = batch["line"].to_numpy().astype(np.int64)
-        keys = np.repeat(lines << 32, np.diff(bounds)) | others
+    for batch in whole_runs(batches, "block"):
+        lines, lengths, others, counts = (unpack(packed, np.uint32)[0] for packed in batch.columns[1:])
+        keys = np.repeat(lines.astype(np.int64) << 32, lengths) | others
         order = np.argsort(keys, kind="stable")
         starts = run_starts(keys[order])
         keys, counts = keys[order[starts]], np.add.reduceat(counts[order], starts, dtype=np.int64)
-        lines, others = lines[run_starts(lines)], keys.astype(np.uint32)
-        bounds = np.append(np.searchsorted(keys, lines << 32), len(keys))
+        bounds = np.append(run_starts(keys >> 32), len(keys))
+        lines, others = keys[bounds[:-1]] >> 32, keys.astype(np.uint32)
         is_rest = (others >> 1 >= n_shared) | (counts >= 2**32)
-        rest_bounds = bounds_of(is_rest)[bounds]
         units = np.searchsorted(first_lines, lines, "right") - 1 + np.maximum(lines - first_lines[-1], 0)
-        yield pa.record_batch(
-            {
-                "unit": np.int32(units),
-                "others": pack(others[~is_rest], bounds - rest_bounds),
-                "counts": pack(counts[~is_rest].astype(np.uint32), bounds - rest_bounds),
-                "rest": lists(records(other=others[is_rest].astype(np.int64), n=counts[is_rest]), rest_bounds),
-            }
-        )
+        row = {"unit": np.int32(units)}
+        for is_before, side in enumerate(_SIDES):
+            own = np.flatnonzero(~is_rest & (others & 1 == is_before))
+            cuts = np.searchsorted(own, bounds)
+            row |= {side: pack(others[own] >> 1, cuts), f"n_{side}": pack(counts[own].astype(np.uint32), cuts)}
+        own = np.flatnonzero(is_rest)
+        rest = records(other=others[own].astype(np.int64), n=counts[own])
+        yield pa.record_batch({**row, "rest": lists(rest, np.searchsorted(own, bounds))})
 
 
 def _pair_counts(n_classes: int, classes: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sums = np.zeros(n_classes**2, np.int64)
-    for units, owners, others, counts in _entries(batches):
-        counted = np.flatnonzero((others & 1 == 0) & (units < len(classes))[owners])
-        firsts = classes.take(units, mode="clip").astype(np.int64) * n_classes
-        np.add.at(sums, firsts[owners[counted]] + classes[others[counted] >> 1], counts[counted].astype(np.int64))
-    keys = np.flatnonzero(sums)
+    # A spare last row takes the counts of the units whose own class isn't shared.
+    sums = np.zeros((n_classes + 1) * n_classes, np.int64)
+    for batch in batches:
+        for units, lengths, others, counts in _entries(batch, "after"):
+            own = np.where(units < len(classes), classes.take(units, mode="clip").astype(np.int64), n_classes)
+            np.add.at(sums, np.repeat(own * n_classes, lengths) + classes.take(others), counts.astype(np.int64))
+    keys = np.flatnonzero(sums[:-n_classes] > 0)
     yield from pa.table({"key": keys.astype(np.int32), "n": sums[keys]}).to_batches(2**16)
 
 
 def _by_class(n_classes: int, classes: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each row's sums by slot: the classes after the unit, those before it, and the unit after itself."""
     width = 2 * n_classes + 1
-    slots = np.stack([classes, classes + n_classes], axis=1).ravel()
-    for units, owners, others, counts in _entries(batches):
-        sums = np.bincount(owners * width + slots[others], counts, len(units) * width).astype(np.int64)
-        loops = np.flatnonzero(others == (2 * units.astype(np.uint32))[owners])
-        sums[owners[loops] * width + width - 1] = counts[loops]
-        filled = np.flatnonzero(sums)
-        entries = (sums[filled] << _SLOT_BITS | filled % width).astype(">i8")
-        bounds = np.searchsorted(filled, np.arange(len(units) + 1) * width)
-        yield pa.record_batch({"unit": units, "profile": pack(entries.view(np.uint8), 8 * bounds)})
-
-
-def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-    """The units of a few rows, and the row, the neighbour and the count of each of their packed entries."""
     for batch in batches:
-        (others, bounds), (counts, _) = (unpack(batch[name], np.uint32) for name in ("others", "counts"))
-        for chunk, span, owners in _chunks(bounds):
-            yield batch["unit"].to_numpy()[chunk], owners, others[span], counts[span]
+        for after, before in zip(*[_entries(batch, side) for side in _SIDES]):
+            sides = [_sums_by_slot(own, classes.take(others), n, n_classes) for _, own, others, n in (after, before)]
+            units, lengths, others, counts = after
+            loops = np.flatnonzero(others == np.repeat(units.astype(np.uint32), lengths))
+            n_loops = np.bincount(np.searchsorted(np.cumsum(lengths), loops, "right"), counts[loops], len(units))
+            sums = np.column_stack([*sides, n_loops]).ravel()
+            filled = np.flatnonzero(sums > 0)
+            entries = (sums[filled].astype(np.int64) << _SLOT_BITS | filled - filled // width * width).astype(">i8")
+            bounds = np.searchsorted(filled, np.arange(len(units) + 1) * width)
+            yield pa.record_batch({"unit": units, "profile": pack(entries.view(np.uint8), 8 * bounds)})
+
+
+def _sums_by_slot(lengths: np.ndarray, slots: np.ndarray, counts: np.ndarray, n_slots: int) -> np.ndarray:
+    """A row of sums for each run of entries."""
+    places = np.repeat(np.arange(len(lengths)) * n_slots, lengths) + slots
+    return np.bincount(places, counts, len(lengths) * n_slots).reshape(-1, n_slots)
+
+
+def _entries(batch: pa.RecordBatch, side: str) -> Iterator[tuple[np.ndarray, ...]]:
+    """The units of a few rows, how many packed neighbours each has on one side, and those with their counts."""
+    (others, bounds), (counts, _) = (unpack(batch[name], np.uint32) for name in (side, f"n_{side}"))
+    for chunk, span, lengths in _chunks(bounds):
+        yield batch["unit"].to_numpy()[chunk], lengths, others[span], counts[span]
 
 
 def _chunks(bounds: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray]]:
     for start, stop in pairwise([*range(0, len(bounds) - 1, CHUNK_UNITS), len(bounds) - 1]):
-        owners = np.repeat(np.arange(stop - start), np.diff(bounds[start : stop + 1]))
-        yield slice(start, stop), slice(bounds[start], bounds[stop]), owners
+        yield slice(start, stop), slice(bounds[start], bounds[stop]), np.diff(bounds[start : stop + 1])
