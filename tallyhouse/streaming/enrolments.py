@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numeric import rounded_ratio
 from tallyhouse.operators.aggregates import total
-from tallyhouse.operators.lookups import within_span
+from tallyhouse.operators.lookups import join_counted, within_span
 from tallyhouse.plans.university.loads import ENROLMENTS, with_outcome
 from tallyhouse.plans.university.records import ENROLMENT_KEY, MARK_RANGE, PASS_MARK, within
 from tallyhouse.session import run_concurrently
@@ -81,7 +81,7 @@ def screen_entries(records: Catalog, change: Transaction, entries: DataFrame) ->
     new = entries.distinct()
     if "accepted" in change:
         seen = change.read("accepted").select("entry_id").union(change.read("quarantine").select("entry_id"))
-        new = new.join(within_span(seen, entries, "entry_id"), "entry_id", "left_anti")
+        new = join_counted(new, within_span(seen, entries, "entry_id"), "entry_id", "left_anti", n_salts=1)
     judged = materialize(with_outcome(new, records))
     sound = F.col("outcome") == "accepted"
     month = F.trunc(F.col("recorded_at").cast("date"), "month").alias("month")
